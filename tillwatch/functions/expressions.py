@@ -1,0 +1,53 @@
+"""Helpers for composing expressions from SQL text."""
+
+from collections.abc import Iterable, Mapping, Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+Constant = str | int | float | None
+
+
+def named(**expressions: str) -> list[Column]:
+    """Turn ``name="SQL expression"`` pairs into columns for ``select`` or ``agg``."""
+    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+
+
+def evaluated_once(**expressions: str) -> str:
+    """Named expressions for ``selectExpr`` that are computed once per row, however they are used.
+
+    Catalyst copies a plain projection into every later filter on it. It doesn't look through a
+    generator, so this suits costly expressions such as JSON parsing.
+    """
+    fields = ", ".join(f"{sql} AS `{name}`" for name, sql in expressions.items())
+    return f"inline(array(struct({fields})))"
+
+
+def literal(value: Constant) -> str:
+    """Write a constant as SQL. Text is escaped, also against ``${...}`` substitution."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+        return f"'{escaped}'"
+    return f"{value!r}D" if isinstance(value, float) else str(value)
+
+
+def literals(values: Iterable[Constant]) -> str:
+    """Write constants as a comma-separated list, for ``IN (...)`` or ``array(...)``."""
+    return ", ".join(map(literal, values))
+
+
+def case_of(subject: str, choices: Mapping[str, Constant], default: Constant = None) -> str:
+    """Look ``subject`` up in a short fixed mapping; null and unlisted values give ``default``."""
+    if not choices:
+        return literal(default)
+    branches = " ".join(f"WHEN {literal(k)} THEN {literal(v)}" for k, v in choices.items())
+    return f"CASE {subject} {branches} ELSE {literal(default)} END"
+
+
+def over(keys: Sequence[str], order: str = "", frame: str = "") -> str:
+    """Write a window clause."""
+    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    ordering = f"ORDER BY {order}" if order else ""
+    return f"OVER ({partition} {ordering} {frame})"

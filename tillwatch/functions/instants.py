@@ -1,0 +1,100 @@
+"""Time expressions in UTC.
+
+Everything is computed from the epoch, so no result depends on the session's time zone or on its
+daylight saving. A *slot* is the number of an instant on a grid that starts at the epoch.
+"""
+
+from datetime import UTC, datetime, timedelta
+
+from tillwatch.functions.expressions import literal
+
+MINUTE = 60
+HOUR = 60 * MINUTE
+DAY = 24 * HOUR
+MICROS = 1_000_000
+
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_RFC_3339 = r"^\d{4}-\d\d-\d\d[Tt]\d\d:\d\d:\d\d(?:\.\d+)?(?:[Zz]|[+-]\d\d:\d\d)\z"
+
+
+def to_micros(moment: datetime) -> int:
+    """Microseconds since the epoch. A time without a zone is taken as UTC."""
+    aware = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+    return (aware - _EPOCH) // timedelta(microseconds=1)
+
+
+def from_micros(micros: int) -> datetime:
+    """The UTC time that lies ``micros`` after the epoch."""
+    return _EPOCH + timedelta(microseconds=micros)
+
+
+def instant(moment: datetime) -> str:
+    """Write a time as a constant, which Spark can push down to a scan."""
+    return f"timestamp_micros({to_micros(moment)})"
+
+
+def slot_floor(time: str, seconds: int | str) -> str:
+    """The last slot at or before ``time``."""
+    return f"floor(unix_seconds({time}) / ({seconds}))"
+
+
+def slot_ceil(time: str, seconds: int) -> str:
+    """The first slot at or after ``time``."""
+    return f"({slot_floor(f'timestamp_micros(unix_micros({time}) - 1)', seconds)} + 1)"
+
+
+def slot_time(slot: str, seconds: int) -> str:
+    """The timestamp of a slot."""
+    return f"timestamp_seconds(({slot}) * {seconds})"
+
+
+def shifted(time: str, seconds: int | str) -> str:
+    """``time`` moved by a number of elapsed seconds."""
+    return f"timestamp_micros(unix_micros({time}) + ({seconds}) * {MICROS}L)"
+
+
+def seconds_between(start: str, end: str) -> str:
+    """Elapsed seconds, with fractions."""
+    return f"((unix_micros({end}) - unix_micros({start})) / {MICROS})"
+
+
+def time_then_id(time: str, identifier: str) -> str:
+    """One number that orders by a time, then by a bigint id.
+
+    Unlike a struct it has a fixed width, so ``max_by`` on it stays a hash aggregation.
+    """
+    return f"(CAST(unix_micros({time}) AS decimal(18, 0)) * {2**64}BD + {identifier})"
+
+
+def utc_date(time: str) -> str:
+    """The UTC calendar date."""
+    return f"date_from_unix_date(CAST({slot_floor(time, DAY)} AS int))"
+
+
+def utc_hour(time: str) -> str:
+    """The UTC hour, 0 to 23."""
+    return f"CAST(pmod({slot_floor(time, HOUR)}, 24) AS int)"
+
+
+def utc_weekday(time: str) -> str:
+    """The UTC day of the week, Sunday 0 to Saturday 6."""
+    return f"(dayofweek({utc_date(time)}) - 1)"
+
+
+def week_start(date: str) -> str:
+    """The Monday on or before a date."""
+    return f"date_sub({date}, weekday({date}))"
+
+
+def utc_text(time: str) -> str:
+    """Text such as ``2026-07-01 08:05:09 UTC``, with fractions cut."""
+    second = f"pmod(unix_seconds({time}), {DAY})"
+    return (
+        f"format_string('%s %02d:%02d:%02d UTC', CAST({utc_date(time)} AS string), "
+        f"{second} div {HOUR}, {second} div {MINUTE} % 60, {second} % 60)"
+    )
+
+
+def parse_rfc3339(text: str) -> str:
+    """Read an RFC 3339 time, cut to microseconds. Any other text gives null."""
+    return f"IF({text} RLIKE {literal(_RFC_3339)}, try_cast(upper({text}) AS timestamp), NULL)"
