@@ -3,6 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.odd_tables import odd_tables
+from tests.support import write_tables
 from tillwatch.session import build_session
 
 
@@ -11,7 +13,9 @@ def spark(tmp_path_factory):
     """A session in a zone with daylight saving and a half-hour offset, which must not matter."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = build_session(local_cores=4, **settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -24,10 +28,26 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root) -> str:
+def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_tables(spark, tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(spark, tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request) -> str:
+    """The sample tables, and then the odd ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def without_broadcasts(spark):
     """Make every join take the path that it takes when both sides are large."""

@@ -1,12 +1,16 @@
 """Building small inputs, and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -15,15 +19,46 @@ from tillwatch.sources.inputs import SCHEMAS, declared_rows, input_path
 START = datetime(2026, 7, 1, tzinfo=UTC)
 
 
-def at(seconds: float) -> datetime:
-    """A time that many seconds after midnight on the first day."""
-    return START + timedelta(seconds=seconds)
+def at(seconds: float = 0, **more: float) -> datetime:
+    """A time that long after midnight on the first day."""
+    return START + timedelta(seconds=seconds, **more)
 
 
-def table_of(spark: SparkSession, table: str, records: Iterable[dict]) -> DataFrame:
-    """Rows of an input table; columns that a record leaves out are null."""
+def purchase(transaction_id: str | None, **changes) -> dict:
+    """A valid transaction, for the source table or with a ``feed_id`` for the feed."""
+    return {
+        "transaction_id": transaction_id,
+        "pos_id": "POS_1",
+        "product_id": "SKU_1",
+        "product_name": "Milk",
+        "category": "dairy",
+        "quantity": 2,
+        "unit_price": Decimal(50),
+        "total_amount": Decimal(100),
+        "region": "HN",
+        "store_type": "supermarket",
+        "event_time": at(),
+        "received_at": at(),
+    } | changes
+
+
+def table_of(spark: SparkSession, table: str, rows: Iterable[dict]) -> DataFrame:
+    """Rows of an input table; columns that a row leaves out are null."""
     names = StructType.fromDDL(SCHEMAS[table]).names
-    return declared_rows(spark, ([r.get(name) for name in names] for r in records), SCHEMAS[table])
+    return declared_rows(spark, ([row.get(name) for name in names] for row in rows), SCHEMAS[table])
+
+
+def write_tables(spark: SparkSession, folder: Path, **tables: list[dict]) -> str:
+    """Make a data folder. The tables that aren't given are empty."""
+    for table in SCHEMAS:
+        rows = table_of(spark, table, tables.get(table, []))
+        pq.write_table(rows.toArrow(), input_path(folder, table))
+    return str(folder)
+
+
+def input_records(data_dir: str, table: str) -> list[dict]:
+    """All rows of a table in a data folder."""
+    return pq.read_table(input_path(data_dir, table)).to_pylist()
 
 
 def records(rows: DataFrame) -> list[dict]:
@@ -33,26 +68,38 @@ def records(rows: DataFrame) -> list[dict]:
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """All rows, or some of their columns, in a fixed order."""
-    return in_order(tuple(r.values()) for r in records(rows.select(*columns or ["*"])))
+    return in_order(tuple(row.values()) for row in records(rows.select(*columns or ["*"])))
+
+
+def values(rows: DataFrame, column: str) -> list:
+    """One column, sorted."""
+    return [value for (value,) in tuples(rows, column)]
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Sort rows that may hold nulls. Floats decide last, as they may differ in the last digit."""
 
     def key(row):
-        return sorted(((isinstance(v, float), n, v is None, v) for n, v in enumerate(row)))
+        return sorted((isinstance(v, float), n, v is None, v) for n, v in enumerate(row))
 
     return sorted(rows, key=key)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, in full."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB over the tables of a data folder."""
     with duckdb.connect() as database:
-        database.sql("SET TimeZone = 'UTC'")
+        database.execute("SET TimeZone = 'UTC'")
         for table in SCHEMAS:
             path = Path(input_path(data_dir, table))
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(table)
         return database.sql(sql).to_arrow_table()
 
 
@@ -66,6 +113,14 @@ def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
     assert len(got) == len(wanted)
 
 
+def assert_near_rank(estimate, ordered: list, fraction: float) -> None:
+    """An estimated percentile lies within 1% of the ranks of the true one."""
+    count = len(ordered)
+    lowest = max(1, math.floor((fraction - 0.01) * count))
+    highest = min(count, math.ceil((fraction + 0.01) * count) + 1)
+    assert ordered[lowest - 1] <= estimate <= ordered[highest - 1]
+
+
 def _same(one, other) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12)

@@ -4,132 +4,134 @@ Spans are in microseconds and carry ``details``: the project and annotations at
 """
 
 from pyspark.sql import DataFrame
-
-from tillwatch.alerts.routing import ALERT, GROUP, ROUTING, Routing
-from tillwatch.functions.arithmetic import floor_div
-from tillwatch.functions.expressions import case_of, literals, named
-from tillwatch.functions.instants import HOUR, MICROS, slot_time, time_then_id
+from pyspark.sql import functions as F
+
+from tillwatch.alerts.routing import ALERT, GROUP, Routing
+from tillwatch.alerts.settings import STANDARD
+from tillwatch.functions.arithmetic import ceil_div
+from tillwatch.functions.columns import one_row_each, record
+from tillwatch.functions.times import HOUR, MICROS, slot_time, time_then_id
+from tillwatch.operators.joins import union_all
 from tillwatch.operators.running import running
-from tillwatch.operators.spans import chain_spans, union_spans
+from tillwatch.operators.spans import chain_spans, of_first, of_last, union_spans
 from tillwatch.sources.scratch import materialize
 
 BLOCK_MICROS = HOUR * MICROS
+SPAN = [*ALERT, "span_start", "span_end"]
 
 
 def post_spans(
-    posts: DataFrame, routing: Routing = ROUTING, not_before: int | None = None
+    posts: DataFrame, routing: Routing = STANDARD.routing, not_before: int | None = None
 ) -> DataFrame:
     """Each post as a span: a firing one lasts until it times out, any other is empty.
 
     Posts from before ``not_before`` take effect only then.
     """
-    start = "unix_micros(received_at)"
-    if not_before is not None:
-        start = f"greatest({start}, {not_before})"
-    lasts = f"IF(post_status = 'firing', {routing.resolve_seconds * MICROS}, 0)"
-    return posts.selectExpr(
-        "alertname",
-        "coalesce(severity, '') AS severity",
-        "subject",
-        f"{start} AS span_start",
-        f"{start} + {lasts} AS span_end",
-        f"{time_then_id('received_at', 'post_id')} AS post_order",
-        "struct(project, annotations.summary, annotations.description, annotations.runbook, "
-        "annotations.dashboard) AS details",
+    start = F.greatest(F.unix_micros("received_at"), F.lit(not_before))
+    lasts = F.when(F.col("post_status") == "firing", routing.resolve_seconds * MICROS).otherwise(0)
+    return posts.fillna({"severity": ""}).select(
+        *ALERT,
+        start.alias("span_start"),
+        (start + lasts).alias("span_end"),
+        time_then_id("received_at", "post_id").alias("post_order"),
+        F.struct("project", "annotations.*").alias("details"),
     )
 
 
 def join_post_spans(spans: DataFrame, *carried: str) -> DataFrame:
-    """Join the spans of posts into episodes, keeping the first value of the ``carried`` columns."""
+    """Join the spans of posts into episodes, keeping the first value of the ``carried`` columns.
+
+    Of an alert's posts at the same instant, the last decides.
+    """
     kept = ("details", *carried)
-    is_firing = "max_by(span_end, post_order) > span_start"
-    per_instant = spans.groupBy(*ALERT, "span_start").agg(
-        *named(
-            **{column: f"max_by({column}, post_order)" for column in ("span_end", *kept)},
-            firing_posts=f"IF({is_firing}, count_if(span_end > span_start), 0)",
-            timed_out=is_firing,
+    is_firing = F.col("span_end") > F.col("span_start")
+    per_instant = (
+        spans.groupBy(*ALERT, "span_start")
+        .agg(
+            *(F.max_by(column, "post_order").alias(column) for column in ("span_end", *kept)),
+            F.count_if(is_firing).alias("firing_posts"),
         )
+        .withColumn("firing_posts", F.when(is_firing, F.col("firing_posts")).otherwise(0))
+        .withColumn("timed_out", is_firing)
     )
-    summaries = dict.fromkeys(kept, "first") | {"firing_posts": "sum", "timed_out": "last"}
+    summaries = dict.fromkeys(kept, of_first) | {"firing_posts": F.sum, "timed_out": of_last}
     return chain_spans(per_instant, ALERT, BLOCK_MICROS, **summaries)
 
 
-def alert_spans(posts: DataFrame, routing: Routing = ROUTING) -> DataFrame:
+def alert_spans(posts: DataFrame, routing: Routing = STANDARD.routing) -> DataFrame:
     """The maximal spans in which each alert is active."""
     return join_post_spans(post_spans(posts, routing))
 
 
 def episodes(spans: DataFrame) -> DataFrame:
     """Each span as an episode, with how it ended and how often it was posted."""
-    return spans.selectExpr(
+    return spans.select(
         *ALERT,
-        "timestamp_micros(span_start) AS starts_at",
-        "timestamp_micros(span_end) AS ends_at",
-        "IF(timed_out, 'timeout', 'resolved') AS ended_by",
+        F.timestamp_micros("span_start").alias("starts_at"),
+        F.timestamp_micros("span_end").alias("ends_at"),
+        F.when(F.col("timed_out"), "timeout").otherwise("resolved").alias("ended_by"),
         "firing_posts",
     )
 
 
-def inhibition(spans: DataFrame, routing: Routing = ROUTING) -> DataFrame:
+def inhibition(spans: DataFrame, routing: Routing = STANDARD.routing) -> DataFrame:
     """How much of each episode that can be inhibited was, and when it first was not.
 
     Inhibiting alerts are merged into periods first. Both ends of an episode then look up how much
     such time has passed so far, and the difference is the overlap.
     """
-    spans = materialize(spans.select(*ALERT, "span_start", "span_end"))
-    silenced = case_of("severity", routing.inhibits)
-    inhibiting = spans.where(f"{silenced} IS NOT NULL").selectExpr(
-        "alertname", f"{silenced} AS severity", "span_start", "span_end"
+    spans = materialize(spans.select(*SPAN))
+    start, end, at = F.col("span_start"), F.col("span_end"), F.col("at")
+    inhibiting = spans.withColumn("severity", routing.silenced()).where("severity IS NOT NULL")
+    periods = union_spans(inhibiting, GROUP, BLOCK_MICROS).select(
+        *GROUP, start.alias("at"), end.alias("period_end")
     )
-    periods = union_spans(inhibiting, GROUP, BLOCK_MICROS).selectExpr(
-        *GROUP, "span_start AS at", "span_end AS period_end"
-    )
-    ends = spans.where(f"severity IN ({literals([None, *routing.inhibits.values()])})").selectExpr(
-        "*", "stack(2, span_start, -1, span_end, 1) AS (at, sign)"
+    episode_ends = spans.where(F.col("severity").isin(*routing.inhibits.values())).select(
+        "*", one_row_each(record(at=start, sign=-1), record(at=end, sign=1))
     )
     placed = running(
-        periods.unionByName(ends, allowMissingColumns=True),
+        union_all([periods, episode_ends]),
         GROUP,
-        "at",
+        at,
         BLOCK_MICROS,
-        begun=("sum", "coalesce(period_end - at, 0)"),
-        inhibited_until=("max", "period_end"),
+        length_of_periods=(F.sum, F.zeroifnull(F.col("period_end") - at)),
+        inhibited_until=(F.max, F.col("period_end")),
     )
-    free_at = "greatest(inhibited_until, at)"
+
+    free_at = F.greatest("inhibited_until", at)
+    inhibited_so_far = F.col("length_of_periods") - (free_at - at)
+    overlap, first_free = F.sum(F.col("sign") * inhibited_so_far), F.min(free_at)
+    extent = F.when(overlap == 0, "none").when(first_free >= end, "full").otherwise("some")
     return (
         placed.where("sign IS NOT NULL")
-        .groupBy(*ALERT, "span_start", "span_end")
-        .agg(*named(overlap=f"sum(sign * (begun - ({free_at} - at)))", free=f"min({free_at})"))
-        .selectExpr(
-            "alertname",
-            "subject",
-            "timestamp_micros(span_start) AS starts_at",
-            "timestamp_micros(span_end) AS ends_at",
-            f"overlap / {MICROS} AS inhibited_seconds",
-            "CASE WHEN overlap = 0 THEN 'none' WHEN free >= span_end THEN 'full' ELSE 'some' END "
-            "AS inhibition",
-            "IF(free < span_end, timestamp_micros(free), NULL) AS first_free_at",
+        .groupBy(*SPAN)
+        .agg(
+            F.timestamp_micros(start).alias("starts_at"),
+            F.timestamp_micros(end).alias("ends_at"),
+            (overlap / MICROS).alias("inhibited_seconds"),
+            extent.alias("inhibition"),
+            F.when(first_free < end, F.timestamp_micros(first_free)).alias("first_free_at"),
         )
+        .drop("severity", "span_start", "span_end")
     )
 
 
-def active_groups(spans: DataFrame, routing: Routing = ROUTING) -> DataFrame:
+def active_groups(spans: DataFrame, routing: Routing = STANDARD.routing) -> DataFrame:
     """The groups with an active alert at each multiple of the check interval, and their routes.
 
     ``subjects`` is one text per group and instant, so it grows with the alerts that are active at
     once. Leave it out of the selection, and Spark computes only the map-side counts.
     """
     step = routing.check_seconds * MICROS
-    first, last = f"{floor_div('span_start - 1', step)} + 1", floor_div("span_end - 1", step)
-    members = named(
-        alerts="CAST(count(*) AS int)",
-        subjects="array_join(sort_array(collect_list(subject)), ',')",
-    )
+    first, last = ceil_div("span_start", step), ceil_div("span_end", step) - 1
     route = {name: routing.setting(name) for name in ("receiver", "wait_seconds", "repeat_seconds")}
     return (
-        spans.where(f"{first} <= {last}")
-        .selectExpr(*ALERT, f"explode(sequence({first}, {last})) AS slot")
-        .groupBy(*named(eval_time=slot_time("slot", routing.check_seconds)), *GROUP)
-        .agg(*members)
-        .select("*", *named(**route))
+        spans.where(first <= last)
+        .select(*ALERT, F.explode(F.sequence(first, last)).alias("slot"))
+        .groupBy(slot_time(F.col("slot"), routing.check_seconds).alias("eval_time"), *GROUP)
+        .agg(
+            F.count("*").cast("int").alias("alerts"),
+            F.array_join(F.sort_array(F.collect_list("subject")), ",").alias("subjects"),
+        )
+        .withColumns(route)
     )

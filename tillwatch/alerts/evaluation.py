@@ -1,131 +1,135 @@
-"""Evaluating rules on scraped samples: values, states, changes of state and fired alerts."""
+"""Evaluating rules on scraped samples: values, states, changes of state and fired alerts.
 
-import re
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+A *breach* is a maximal span of slots in which a rule is true for one label set.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
-from tillwatch.alerts.rules import RULES, SIGNALS, Rule, per_rule
-from tillwatch.functions.expressions import literal, named, over
-from tillwatch.functions.instants import slot_time
-from tillwatch.metrics.ranges import BLOCK_SLOTS, LABELS, STEP_SECONDS, Signal, signal_values
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillwatch.alerts.routing import GROUP
+from tillwatch.alerts.rules import RuleGroup
+from tillwatch.alerts.settings import STANDARD
+from tillwatch.functions.columns import one_row_each, record
+from tillwatch.functions.times import slot_time
+from tillwatch.metrics.ranges import BLOCK_SLOTS, LABELS, STEP_SECONDS, signal_values
 from tillwatch.operators.spans import chain_spans
 from tillwatch.sources.tables import StoredTable
 
 ANNOTATIONS = ["team", "project", "summary", "description", "runbook", "dashboard"]
 
 
-@dataclass(frozen=True)
-class RuleGroup:
-    """Rules that are evaluated together, every 30 seconds, in one pass over the samples."""
+def timeline(samples: DataFrame, rules: RuleGroup = STANDARD.rules) -> DataFrame:
+    """Each rule's value, state and description at every instant at which it has a value."""
+    return _states(samples, rules).select(
+        "alertname",
+        *LABELS,
+        _time_of(F.col("slot")).alias("eval_time"),
+        "rule_value",
+        "alert_state",
+        F.when(F.col("breached"), rules.described("rule_value")).alias("description"),
+    )
+
 
-    rules: Sequence[Rule] = RULES
-    signals: Mapping[str, Signal] = field(default_factory=lambda: SIGNALS)
+def alerts_from_samples(samples: DataFrame, rules: RuleGroup = STANDARD.rules) -> DataFrame:
+    """One row for each time that a rule fired, with its times, value and annotations."""
+    return fired_alerts(_breaches(samples, rules), LABELS, rules)
 
-    @property
-    def used_signals(self) -> dict[str, Signal]:
-        """The signals that occur in the value of a rule."""
-        words = {word for rule in self.rules for word in re.findall(r"\w+", rule.value)}
-        return {name: signal for name, signal in self.signals.items() if name in words}
 
-    @property
-    def memory_seconds(self) -> int:
-        """For how long a sample can influence a change of state."""
-        longest_range = max(signal.seconds for signal in self.used_signals.values())
-        return longest_range + max(rule.hold_seconds for rule in self.rules) + STEP_SECONDS
+def state_changes(samples: DataFrame, rules: RuleGroup = STANDARD.rules) -> DataFrame:
+    """Every change between inactive, pending and firing, up to the last one after the data."""
+    start, end = F.col("span_start"), F.col("span_end")
+    fires = start + rules.setting("hold_slots")
+    changes = one_row_each(
+        record(new_state="pending", slot=F.when(start < fires, start)),
+        record(new_state="firing", slot=F.when(fires < end, fires)),
+        record(new_state="inactive", slot=end),
+    )
+    return (
+        _breaches(samples, rules)
+        .select("alertname", *LABELS, changes)
+        .where("slot IS NOT NULL")
+        .select("alertname", *LABELS, _time_of(F.col("slot")).alias("changed_at"), "new_state")
+    )
+
 
-    def timeline(self, samples: DataFrame) -> DataFrame:
-        """Each rule's value, state and description at every instant at which it has a value."""
-        described = per_rule(self.rules, lambda rule: rule.described("rule_value"))
-        return self._states(samples).selectExpr(
+def fired_alerts(breaches: DataFrame, labels: Sequence[str], rules: RuleGroup) -> DataFrame:
+    """Turn the breaches that outlast their rule's hold into annotated alerts."""
+    start, end = F.col("span_start"), F.col("span_end")
+    fires = start + rules.setting("hold_slots")
+    annotations = {name: rules.setting(name) for name in ANNOTATIONS}
+    return (
+        breaches.where(fires < end)
+        .select(
             "alertname",
-            *LABELS,
-            f"{slot_time('slot', STEP_SECONDS)} AS eval_time",
-            "rule_value",
-            "alert_state",
-            f"IF(alert_state = 'inactive', NULL, {described}) AS description",
+            rules.setting("severity").alias("severity"),
+            *labels,
+            _time_of(start).alias("active_at"),
+            _time_of(fires).alias("fired_at"),
+            _time_of(end).alias("resolved_at"),
+            "fired_value",
         )
+        .withColumns(annotations | {"description": rules.described("fired_value")})
+    )
 
-    def alerts(self, samples: DataFrame) -> DataFrame:
-        """One row for each time that a rule fired, with its times, value and annotations."""
-        return fired_alerts(self._breaches(samples), LABELS, self.rules)
 
-    def state_changes(self, samples: DataFrame) -> DataFrame:
-        """Every change between inactive, pending and firing, up to the last one after the data."""
-        hold = per_rule(self.rules, lambda rule: rule.hold_slots)
-        changes = (
-            "stack(3, 'pending', IF(fires > span_start, span_start, NULL), "
-            "'firing', IF(fires < span_end, fires, NULL), 'inactive', span_end) AS (new_state, slot)"
-        )
-        changed_at = f"{slot_time('slot', STEP_SECONDS)} AS changed_at"
-        return (
-            self._breaches(samples)
-            .selectExpr("*", f"span_start + {hold} AS fires")
-            .selectExpr("*", changes)
-            .where("slot IS NOT NULL")
-            .selectExpr("alertname", *LABELS, changed_at, "new_state")
-        )
+def record_alerts(table: StoredTable, alerts: DataFrame, labels: Sequence[str]) -> None:
+    """Store alerts. One that is stored already is updated, as more data may have moved its end."""
+    table.replace_keys(alerts, ["alertname", *labels, "active_at"])
 
-    def _states(self, samples: DataFrame) -> DataFrame:
-        lead_in = max(rule.hold_slots for rule in self.rules)
-        values = ", ".join(
-            f"{literal(rule.name)}, CAST({rule.value} AS double), {rule.hold_slots}"
-            for rule in self.rules
-        )
-        breached = per_rule(self.rules, lambda rule: rule.breached_by("rule_value"))
-        in_order = over([*LABELS, "block", "alertname"], "slot")
-        continues = f"lag(IF(breached, slot, NULL)) {in_order} = slot - 1"
-        state = (
-            "CASE WHEN NOT breached THEN 'inactive' "
-            f"WHEN slot - max(breach_start) {in_order} >= hold THEN 'firing' ELSE 'pending' END"
-        )
-        return (
-            signal_values(samples, self.used_signals, lead_in)
-            .selectExpr("*", f"stack({len(self.rules)}, {values}) AS (alertname, rule_value, hold)")
-            .where("rule_value IS NOT NULL")
-            .selectExpr("*", f"{breached} AS breached")
-            .selectExpr("*", f"IF({continues}, NULL, slot) AS breach_start")
-            .selectExpr("*", f"{state} AS alert_state")
-            .where(f"slot >= block * {BLOCK_SLOTS}")
-        )
 
-    def _breaches(self, samples: DataFrame) -> DataFrame:
-        """The maximal runs of slots in which a rule is true, with its value when it fired."""
-        instants = (
-            self._states(samples)
-            .where("breached")
-            .selectExpr(
-                "alertname",
-                *LABELS,
-                "slot AS span_start",
-                "slot + 1 AS span_end",
-                "IF(alert_state = 'firing', struct(slot, rule_value), NULL) AS fired",
-            )
-        )
-        runs = chain_spans(instants, ["alertname", *LABELS], BLOCK_SLOTS, fired="min")
-        return runs.selectExpr("* EXCEPT (fired)", "fired.rule_value AS fired_value")
+def firing_spans(alerts: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Fired alerts as the spans that the router takes. Their labels become the subject."""
+    concerning = F.concat_ws(", ", *(F.nullif(label, F.lit("")) for label in labels))
+    summary = F.concat_ws(": ", "summary", concerning).alias("summary")
+    return alerts.select(
+        *GROUP,
+        F.to_json(F.struct(*labels)).alias("subject"),
+        F.unix_micros("fired_at").alias("span_start"),
+        F.unix_micros("resolved_at").alias("span_end"),
+        F.struct("project", summary, "description", "runbook", "dashboard").alias("details"),
+    )
 
 
-def fired_alerts(breaches: DataFrame, labels: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
-    """Turn the runs of true slots that outlast their rule's hold into annotated alerts."""
+def _states(samples: DataFrame, rules: RuleGroup) -> DataFrame:
+    """Each block starts a hold early, which is all that it needs to know of the ones before."""
+    slot, breached = F.col("slot"), F.col("breached")
+    in_order = Window.partitionBy(*LABELS, "block", "alertname").orderBy("slot")
+    was_breached = F.lag(F.when(breached, slot)).over(in_order).eqNullSafe(slot - 1)
+    state = (
+        F.when(~breached, "inactive")
+        .when(slot - F.col("true_since") >= rules.setting("hold_slots"), "firing")
+        .otherwise("pending")
+    )
+    longest_hold = max(rule.hold_slots for rule in rules.rules)
+    return (
+        signal_values(samples, rules.used_signals, lead_in_slots=longest_hold)
+        .select(*LABELS, "block", "slot", rules.outcomes())
+        .where("rule_value IS NOT NULL")
+        .withColumn("true_since", F.when(~was_breached, slot))
+        .withColumn("true_since", F.max("true_since").over(in_order))
+        .withColumn("alert_state", state)
+        .where(slot >= F.col("block") * BLOCK_SLOTS)
+    )
 
-    def constant(attribute: str) -> str:
-        return per_rule(rules, lambda rule: literal(getattr(rule, attribute)))
 
-    fires = f"span_start + {constant('hold_slots')}"
-    described = per_rule(rules, lambda rule: rule.described("fired_value"))
-    times = {"active_at": "span_start", "fired_at": fires, "resolved_at": "span_end"}
-    return breaches.where(f"{fires} < span_end").select(
-        "alertname",
-        *named(severity=constant("severity")),
-        *labels,
-        *named(**{name: slot_time(slot, STEP_SECONDS) for name, slot in times.items()}),
-        "fired_value",
-        *named(**{name: constant(name) for name in ANNOTATIONS} | {"description": described}),
+def _breaches(samples: DataFrame, rules: RuleGroup) -> DataFrame:
+    """All breaches, with the rule's value at the instant when it fired, if it did."""
+    firing = F.when(F.col("alert_state") == "firing", F.struct("slot", "rule_value"))
+    within_blocks = (
+        _states(samples, rules)
+        .where("breached")
+        .groupBy(*LABELS, "block", "alertname", "true_since")
+        .agg(
+            F.min("slot").alias("span_start"),
+            (F.max("slot") + 1).alias("span_end"),
+            F.min(firing).alias("fired"),
+        )
     )
+    breaches = chain_spans(within_blocks, ["alertname", *LABELS], BLOCK_SLOTS, fired=F.min)
+    return breaches.withColumn("fired_value", F.col("fired.rule_value")).drop("fired")
 
 
-def record_alerts(table: StoredTable, alerts: DataFrame, labels: Sequence[str]) -> None:
-    """Store alerts. One that is stored already is updated, as more data may have moved its end."""
-    table.replace_keys(alerts, ["alertname", *labels, "active_at"])
+def _time_of(slot: Column) -> Column:
+    return slot_time(slot, STEP_SECONDS)

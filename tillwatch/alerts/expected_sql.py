@@ -71,11 +71,13 @@ lines AS (
 instants (alertname, exporter, dag_id, t) AS (
     SELECT DISTINCT 'AirflowDagFailed', exporter, dag_id,
            unnest(generate_series(first_t, second + 300, 30))
-    FROM lines WHERE kind = 'ms' AND raw_name ~ 'airflow\.dagrun\.duration\.failed\.[^.]+'
+    FROM lines
+    WHERE kind = 'ms' AND regexp_full_match(raw_name, 'airflow\.dagrun\.duration\.failed\.[^.]+')
     UNION ALL
     SELECT 'PipelineSLOViolated', exporter, dag_id, t
     FROM (SELECT exporter, dag_id, number, unnest(generate_series(first_t, horizon, 30)) AS t
-          FROM lines WHERE kind = 'ms' AND raw_name ~ 'airflow\.dagrun\.duration\.success\.[^.]+')
+          FROM lines WHERE kind = 'ms'
+           AND regexp_full_match(raw_name, 'airflow\.dagrun\.duration\.success\.[^.]+'))
     GROUP BY ALL HAVING avg(number) > 300000
     UNION ALL
     SELECT 'HighDagTaskFailureRate', exporter, '', t
@@ -154,7 +156,8 @@ SELECT alertname, severity, subject, starts_at, status,
                  '*Dashboard:* ' || annotations.dashboard || chr(10), ''),
               strftime(timezone('UTC', starts_at), '*Started:* %Y-%m-%d %H:%M:%S UTC'), chr(10),
               if(status = 'firing', '',
-                 strftime(timezone('UTC', ends_at), '*Resolved:* %Y-%m-%d %H:%M:%S UTC') || chr(10)),
+                 strftime(timezone('UTC', ends_at), '*Resolved:* %Y-%m-%d %H:%M:%S UTC')
+                 || chr(10)),
               '---') AS body
 FROM (SELECT *, unnest(['firing', 'resolved']) AS status FROM episodes)
 JOIN posts USING (alertname, severity, subject) WHERE received_at = starts_at

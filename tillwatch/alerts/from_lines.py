@@ -5,118 +5,119 @@ the events themselves are counted. An exporter's rules end five minutes after it
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.alerts.evaluation import fired_alerts
-from tillwatch.alerts.rules import RUN_FAILED, RUNS_TOO_SLOW, SIGNALS, TASKS_FAILING, per_rule
-from tillwatch.functions.expressions import case_of, evaluated_once, literal, named
-from tillwatch.functions.instants import MINUTE, shifted, slot_ceil, slot_floor
+from tillwatch.alerts.rules import RuleGroup
+from tillwatch.alerts.settings import STANDARD
+from tillwatch.functions.columns import first_match, look_up, with_computed
+from tillwatch.functions.times import MICROS, MINUTE, shifted, slot_ceil, slot_floor
 from tillwatch.metrics.mapping import name_matches
 from tillwatch.metrics.ranges import BLOCK_SLOTS, STEP_SECONDS
 from tillwatch.metrics.statsd import parse_lines
-from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.joins import lookup_join, union_all
 from tillwatch.operators.running import running
-from tillwatch.operators.spans import chain_spans
+from tillwatch.operators.spans import chain_spans, of_first, per_position
 from tillwatch.sources.scratch import materialize
 
 LINE_LABELS = ["exporter", "dag_id"]
 LINGER_SECONDS = 5 * MINUTE
 
-# The lines behind each signal, as name pattern and type.
+# The lines that report each kind of event, as name pattern and type. A star is the workflow.
 _EVENTS = {
     "failed_runs": ("airflow.dagrun.duration.failed.*", "ms"),
     "successful_runs": ("airflow.dagrun.duration.success.*", "ms"),
     "failed_tasks": ("airflow.ti.failures", "c"),
     "successful_tasks": ("airflow.ti.successes", "c"),
 }
-_COUNTED = ("failed_runs", "failed_tasks", "successful_tasks")
-_RULES = (RUN_FAILED, RUNS_TOO_SLOW, TASKS_FAILING)
 
+# The signals that lines can supply: events in a trailing range, and totals since the start.
+_IN_RANGE = {"failed_runs", "failed_tasks", "successful_tasks"}
+_SINCE_START = {"run_seconds", "successful_runs"}
 
-def alerts_from_lines(lines: DataFrame) -> DataFrame:
-    """One row for each time that a rule fired; ``fired_value`` is the value that set it off."""
-    events = materialize(_events_per_slot(lines))
-    last_slot = slot_floor(shifted("max(last_seen)", LINGER_SECONDS), STEP_SECONDS)
-    horizons = events.groupBy("exporter").agg(*named(horizon=f"{last_slot} + 1"))
-    values = _counted_values(events).unionByName(_mean_durations(events))
 
-    # A true value lasts as long as it is valid; a false one ends the breach before it.
-    breached = per_rule(_RULES, lambda rule: rule.breached_by("rule_value"))
+def alerts_from_lines(lines: DataFrame, rules: RuleGroup = STANDARD.rules) -> DataFrame:
+    """One row for each time that a rule fired; ``fired_value`` is the value that set it off.
+
+    Rules that need other signals than lines can supply, such as ``up``, are left out.
+    """
+    in_range = rules.only(lambda rule: rules.signals_of(rule) <= _IN_RANGE)
+    since_start = rules.only(lambda rule: rules.signals_of(rule) <= _SINCE_START)
+    if not in_range.rules and not since_start.rules:
+        raise ValueError("none of the rules can be evaluated on metric lines")
+
+    events = materialize(_events_per_slot(lines, in_range))
+    outcomes = union_all(
+        evaluate(events, group)
+        for evaluate, group in [(_range_outcomes, in_range), (_total_outcomes, since_start)]
+        if group.rules
+    )
+    last_slot = slot_floor(shifted(F.max("last_seen"), LINGER_SECONDS), STEP_SECONDS)
+    horizons = events.groupBy("exporter").agg((last_slot + 1).alias("horizon"))
+
+    # A true outcome lasts as long as it is valid; a false one ends the breach before it.
+    slot = F.col("slot")
+    end = F.when(F.col("breached"), F.least("valid_until", "horizon")).otherwise(slot)
     spans = (
-        lookup_join(values, horizons, ["exporter"])
-        .where("slot < horizon")
-        .selectExpr(
-            "alertname",
-            *LINE_LABELS,
-            "slot AS span_start",
-            f"IF({breached}, least(valid_until, horizon), slot) AS span_end",
-            "rule_value AS fired_value",
-        )
+        lookup_join(outcomes, horizons, ["exporter"])
+        .where(slot < F.col("horizon"))
+        .withColumns({"span_start": slot, "span_end": end, "fired_value": F.col("rule_value")})
     )
-    breaches = chain_spans(spans, ["alertname", *LINE_LABELS], BLOCK_SLOTS, fired_value="first")
-    return fired_alerts(breaches, LINE_LABELS, _RULES)
+    breaches = chain_spans(spans, ["alertname", *LINE_LABELS], BLOCK_SLOTS, fired_value=of_first)
+    return fired_alerts(breaches, LINE_LABELS, rules)
 
 
-def _events_per_slot(lines: DataFrame) -> DataFrame:
+def _events_per_slot(lines: DataFrame, in_range: RuleGroup) -> DataFrame:
     """Sum up the lines that count at the same instants. Others only show that an exporter lives."""
-    signal = " ".join(
-        f"WHEN kind = '{kind}' AND {name_matches(pattern)} THEN '{name}'"
-        for name, (pattern, kind) in _EVENTS.items()
-    )
-    reach = case_of("signal", {name: SIGNALS[name].seconds for name in _COUNTED})
-    group = named(
-        dag_id="IF(signal IS NULL OR kind = 'c', '', substring_index(raw_name, '.', -1))",
-        first_slot=f"IF(signal IS NULL, NULL, {slot_ceil('received_at', STEP_SECONDS)})",
-        last_slot=slot_floor(shifted("received_at", reach), STEP_SECONDS),
+    kind, is_event = F.col("kind"), F.isnotnull("signal")
+    signal = first_match(
+        ((kind == wanted) & name_matches(pattern), name)
+        for name, (pattern, wanted) in _EVENTS.items()
     )
+    workflow = F.when(is_event & (kind == "ms"), F.substring_index("raw_name", ".", -1))
+    ranges = {name: signal.seconds * MICROS for name, signal in in_range.used_signals.items()}
+    in_range_until = F.timestamp_micros(F.unix_micros("received_at") + look_up("signal", ranges))
     return (
-        parse_lines(lines)
-        .where("kind IS NOT NULL")
-        .selectExpr("*", evaluated_once(signal=f"CASE {signal} END"))
-        .groupBy("exporter", "signal", *group)
+        with_computed(parse_lines(lines).where("kind IS NOT NULL"), signal=signal)
+        .groupBy(
+            "exporter",
+            "signal",
+            workflow.otherwise("").alias("dag_id"),
+            F.when(is_event, slot_ceil("received_at", STEP_SECONDS)).alias("span_start"),
+            (slot_floor(in_range_until, STEP_SECONDS) + 1).alias("span_end"),
+        )
         .agg(
-            *named(
-                events="sum(IF(kind = 'c', number, 1))",
-                total="sum(number)",
-                last_seen="max(received_at)",
-            )
+            F.sum(F.when(kind == "c", F.col("number")).otherwise(1)).alias("events"),
+            F.sum("number").alias("total"),
+            F.max("received_at").alias("last_seen"),
         )
     )
 
 
-def _counted_values(events: DataFrame) -> DataFrame:
-    """The instants at which a rule over a trailing range is true."""
-    signals = {name: f"sum(IF(signal = '{name}', events, 0))" for name in _COUNTED}
-    rules = (RUN_FAILED, TASKS_FAILING)
-    values = ", ".join(f"{literal(rule.name)}, {rule.value}" for rule in rules)
+def _range_outcomes(events: DataFrame, rules: RuleGroup) -> DataFrame:
+    """The instants at which a rule over trailing ranges is true."""
+    signals = (
+        F.sum(F.when(F.col("signal") == name, F.col("events")).otherwise(0)).alias(name)
+        for name in rules.used_signals
+    )
+    slot = F.col("position")
     return (
-        events.where("last_slot IS NOT NULL")
-        .selectExpr("*", "explode(sequence(first_slot, last_slot)) AS slot")
-        .groupBy(*LINE_LABELS, "slot")
-        .agg(*named(**signals))
-        .selectExpr(
-            *LINE_LABELS,
-            "slot",
-            "slot + 1 AS valid_until",
-            f"stack({len(rules)}, {values}) AS (alertname, rule_value)",
-        )
-        .where(per_rule(rules, lambda rule: rule.breached_by("rule_value")))
+        per_position(events.where("span_start < span_end"), LINE_LABELS, BLOCK_SLOTS, *signals)
+        .select(*LINE_LABELS, slot.alias("slot"), (slot + 1).alias("valid_until"), rules.outcomes())
+        .where("breached")
     )
 
 
-def _mean_durations(events: DataFrame) -> DataFrame:
-    """The mean of all successful runs so far, at the instants at which it changes."""
+def _total_outcomes(events: DataFrame, rules: RuleGroup) -> DataFrame:
+    """The outcome of each rule over all successful runs so far, whenever it may change."""
+    slot = F.col("span_start")
     so_far = running(
         events.where("signal = 'successful_runs'"),
         LINE_LABELS,
-        "first_slot",
+        slot,
         BLOCK_SLOTS,
-        milliseconds=("sum", "total"),
-        runs=("sum", "events"),
-    )
-    return so_far.selectExpr(
-        *LINE_LABELS,
-        "first_slot AS slot",
-        "CAST(NULL AS bigint) AS valid_until",
-        f"{literal(RUNS_TOO_SLOW.name)} AS alertname",
-        "milliseconds / runs / 1000 AS rule_value",
-    )
+        milliseconds=(F.sum, F.col("total")),
+        successful_runs=(F.sum, F.col("events")),
+    ).withColumn("run_seconds", F.col("milliseconds") / 1000)
+    until_changed = F.lit(None).cast("bigint").alias("valid_until")
+    return so_far.select(*LINE_LABELS, slot.alias("slot"), until_changed, rules.outcomes())

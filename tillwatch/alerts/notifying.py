@@ -7,15 +7,18 @@ messages go to an outbox table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.alerts import timers
-from tillwatch.alerts.episodes import BLOCK_MICROS
-from tillwatch.alerts.rendering import TITLE, alert_block
-from tillwatch.alerts.routing import ALERT, GROUP, ROUTING, Routing
-from tillwatch.functions.arithmetic import floor_div
-from tillwatch.functions.expressions import case_of, named
-from tillwatch.functions.instants import MICROS
-from tillwatch.operators.spans import union_spans
+from tillwatch.alerts.episodes import BLOCK_MICROS, SPAN
+from tillwatch.alerts.rendering import alert_block, title
+from tillwatch.alerts.routing import ALERT, GROUP, Routing
+from tillwatch.alerts.settings import STANDARD
+from tillwatch.functions.arithmetic import ceil_div, floor_div
+from tillwatch.functions.columns import one_row_each, record
+from tillwatch.functions.times import MICROS
+from tillwatch.operators.joins import union_all
+from tillwatch.operators.spans import of_first, union_spans
 from tillwatch.operators.sweep import sweep_groups
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import StoredTable
@@ -31,12 +34,12 @@ _OUTBOX = (
 class Outbox:
     """The messages to deliver. A message that lists many alerts takes several rows, its pages."""
 
-    def __init__(self, spark: SparkSession, path: str, routing: Routing = ROUTING):
+    def __init__(self, spark: SparkSession, path: str, routing: Routing = STANDARD.routing):
         self.table, self.routing = StoredTable(spark, path, _OUTBOX), routing
 
     def route(self, spans: DataFrame) -> None:
         """Write all messages that the active spans lead to, except those written before."""
-        spans = materialize(spans.select(*ALERT, "span_start", "span_end", "details"))
+        spans = materialize(spans.select(*SPAN, "details"))
         pages = message_pages(materialize(decide(spans, self.routing)), spans, self.routing)
         self.table.insert_absent(pages, [*GROUP, "sent_at"])
 
@@ -51,21 +54,33 @@ def decide(spans: DataFrame, routing: Routing, resume_at: int | None = None) ->
     To go on from ``resume_at``, pass the spans that outlast their group's last decision before it.
     Those that this decision listed as firing carry its time in ``notified_at``.
     """
-    checks = materialize(_checks(spans, routing, resume_at))
-    members = _active_at(spans.drop("details"), checks, "check_at", routing)
+    checks = _checks(spans, routing, resume_at)
+    if resume_at is not None:
+        notified = spans.where("notified_at IS NOT NULL")
+        last_sent = notified.selectExpr(*GROUP, "0L AS check_no", "notified_at AS check_at")
+        checks = checks.unionByName(last_sent.distinct())
+    checks = materialize(checks)
 
     # An alert that is active at a check is expected at the next; a mismatch is a change.
-    seen_and_expected = "stack(2, check_no, 1, check_no + 1, -1) AS (check_no, sign)"
+    number, is_seen = F.col("check_no"), F.col("is_seen")
+    seen_and_expected = one_row_each(
+        record(check_no=number, is_seen=True), record(check_no=number + 1, is_seen=False)
+    )
     comparisons = (
-        members.selectExpr(*ALERT, seen_and_expected)
+        _active_at(spans.select(*SPAN), checks, "check_at", routing)
+        .select(*ALERT, seen_and_expected)
         .groupBy(*ALERT, "check_no")
-        .agg(*named(active="max(sign) = 1", differs="sum(sign) != 0"))
+        .agg(F.bool_or(is_seen).alias("is_active"), (F.count("*") == 1).alias("has_changed"))
     )
     findings = (
-        comparisons.unionByName(checks, allowMissingColumns=True)
+        union_all([comparisons, checks])
         .groupBy(*GROUP, "check_no")
-        .agg(*named(at="max(check_at)", firing="count_if(active)", changed="bool_or(differs)"))
-        .selectExpr("*", f"{routing.setting('repeat_seconds')} * {MICROS}L AS repeat")
+        .agg(
+            F.max("check_at").alias("at"),
+            F.count_if("is_active").alias("firing"),
+            F.bool_or("has_changed").alias("changed"),
+            routing.micros("repeat_seconds").alias("repeat"),
+        )
     )
     return sweep_groups(
         findings,
@@ -78,60 +93,77 @@ def decide(spans: DataFrame, routing: Routing, resume_at: int | None = None) ->
 
 def message_pages(decisions: DataFrame, spans: DataFrame, routing: Routing) -> DataFrame:
     """The outbox rows of the decisions that send. A page holds about 50 alerts at most."""
-    sending = decisions.where("listed_at IS NOT NULL")
-    pages = f"ceil(listed_alerts / {ALERTS_PER_PAGE})"
-    header = named(
-        sent_at="timestamp_micros(check_at)", page=f"CAST(pmod(xxhash64(subject), {pages}) + 1 AS int)"
+    is_resolved = F.col("firing_alerts") == 0
+    page = F.pmod(F.xxhash64("subject"), ceil_div("listed_alerts", ALERTS_PER_PAGE)) + 1
+    blocks = F.collect_list(record(subject=F.col("subject"), text=alert_block(is_resolved)))
+    color = F.when(is_resolved, routing.setting("resolved_color"))
+    return (
+        _active_at(spans, decisions.where("listed_at IS NOT NULL"), "listed_at", routing)
+        .groupBy(*GROUP, "check_at", "firing_alerts", page.cast("int").alias("page"))
+        .agg(F.array_join(F.sort_array(blocks)["text"], "\n").alias("body"))
+        .withColumns(
+            {
+                "sent_at": F.timestamp_micros("check_at"),
+                "receiver": routing.setting("receiver"),
+                "title": title(),
+                "color": color.otherwise(routing.setting("firing_color")),
+            }
+        )
     )
-    blocks = f"collect_list(struct(subject, {alert_block('firing_alerts = 0')} AS block))"
-    firing_color, resolved_color = map(routing.setting, ("firing_color", "resolved_color"))
+
+
+def delivery_delays(spans: DataFrame, routing: Routing = STANDARD.routing) -> DataFrame:
+    """For each episode, the first message that listed it as firing, if one did.
+
+    None does if the episode is over before its group's next check, or inhibited until it ends.
+    """
+    spans = materialize(spans.select(*SPAN))
+    sent = decide(spans, routing).where("firing_alerts > 0").select(*GROUP, "check_at")
+    first_sent = F.min("check_at")
     return (
-        _active_at(spans, sending, "listed_at", routing)
-        .groupBy(*GROUP, "firing_alerts", *header)
-        .agg(*named(body=rf"array_join(sort_array({blocks}).block, '\n')"))
-        .selectExpr(
-            "*",
-            f"{routing.setting('receiver')} AS receiver",
-            f"{TITLE} AS title",
-            f"IF(firing_alerts > 0, {firing_color}, {resolved_color}) AS color",
+        union_all([spans, _active_at(spans, sent, "check_at", routing)])
+        .groupBy(*ALERT, "span_start")
+        .agg(
+            F.timestamp_micros("span_start").alias("starts_at"),
+            F.timestamp_micros(first_sent).alias("first_sent_at"),
+            ((first_sent - F.col("span_start")) / MICROS).alias("delay_seconds"),
         )
+        .drop("span_start")
     )
 
 
 def _checks(spans: DataFrame, routing: Routing, resume_at: int | None) -> DataFrame:
-    """Every check that takes place, numbered without gaps within its group."""
+    """Every check that takes place, numbered from 1 and without gaps within its group."""
     interval = routing.check_seconds * MICROS
-    due = f"span_start + {routing.setting('wait_seconds')} * {MICROS}L"
+    start, end, severity = F.col("span_start"), F.col("span_end"), F.col("severity")
+    due = start + routing.micros("wait_seconds")
     if resume_at is not None:
         # The checks since the last decision changed nothing: keep their rhythm and leave them out.
-        due = f"coalesce(notified_at, {due})"
-        due = f"greatest({due}, {resume_at} + pmod({due} - ({resume_at}), {interval}))"
-    opening = spans.selectExpr(*GROUP, "span_start", "span_end", f"{due} AS first_check")
-    busy = union_spans(opening, GROUP, BLOCK_MICROS, first_check="first")
-
-    silenced = f"CAST({case_of('severity', routing.inhibits)} AS string)"
-    edges = busy.selectExpr(
-        "alertname",
-        "stack(4, severity, span_start, 1, 0, first_check, severity, span_end, -1, 0, NULL, "
-        f"{silenced}, span_start, 0, 1, NULL, {silenced}, span_end, 0, -1, NULL) "
-        "AS (severity, at, activity, inhibition, first_check)",
-    ).where("severity IS NOT NULL")
+        due = F.coalesce("notified_at", due)
+        due = F.greatest(due, F.pmod(due - resume_at, F.lit(interval)) + resume_at)
+    busy = union_spans(spans.withColumn("due", due), GROUP, BLOCK_MICROS, due=of_first)
+
+    silenced = routing.silenced()
+    edges = one_row_each(
+        record(severity=severity, at=start, activity=1, inhibition=0, due=F.col("due")),
+        record(severity=severity, at=end, activity=-1, inhibition=0, due=None),
+        record(severity=silenced, at=start, activity=0, inhibition=1, due=None),
+        record(severity=silenced, at=end, activity=0, inhibition=-1, due=None),
+    )
     series = sweep_groups(
-        edges,
+        busy.select("alertname", edges).where("severity IS NOT NULL"),
         GROUP,
-        ["at", "activity", "inhibition", "first_check"],
+        ["at", "activity", "inhibition", "due"],
         timers.check_series,
         "first_no bigint, first_at bigint, checks bigint",
         interval=interval,
     )
-    checks = series.selectExpr("*", "explode(sequence(0, checks - 1)) AS nth").selectExpr(
-        *GROUP, "first_no + nth AS check_no", f"first_at + nth * {interval} AS check_at"
+    nth = F.col("nth")
+    return series.withColumn("nth", F.explode(F.sequence(F.lit(0), F.col("checks") - 1))).select(
+        *GROUP,
+        (F.col("first_no") + nth).alias("check_no"),
+        (F.col("first_at") + nth * interval).alias("check_at"),
     )
-    if resume_at is None:
-        return checks
-    notified = spans.where("notified_at IS NOT NULL")
-    last_sent = notified.selectExpr(*GROUP, "0L AS check_no", "notified_at AS check_at")
-    return checks.unionByName(last_sent.distinct())
 
 
 def _active_at(spans: DataFrame, instants: DataFrame, time: str, routing: Routing) -> DataFrame:
@@ -140,9 +172,10 @@ def _active_at(spans: DataFrame, instants: DataFrame, time: str, routing: Routin
     The join is on cells of one check interval, each of which holds only a few instants.
     """
     cell = routing.check_seconds * MICROS
-    cells = f"sequence({floor_div('span_start', cell)}, {floor_div('span_end - 1', cell)})"
+    start, end, at = F.col("span_start"), F.col("span_end"), F.col(time)
+    cells = F.sequence(floor_div(start, cell), floor_div(end - 1, cell))
     return (
-        spans.selectExpr("*", f"explode({cells}) AS cell")
-        .join(instants.selectExpr("*", f"{floor_div(time, cell)} AS cell"), [*GROUP, "cell"])
-        .where(f"span_start <= {time} AND {time} < span_end")
+        spans.withColumn("cell", F.explode(cells))
+        .join(instants.withColumn("cell", floor_div(at, cell)), [*GROUP, "cell"])
+        .where((start <= at) & (at < end))
     )

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.alerts import episodes
-from tillwatch.alerts.evaluation import ANNOTATIONS, RuleGroup, record_alerts
+from tillwatch.alerts.evaluation import ANNOTATIONS, alerts_from_samples, record_alerts, timeline
 from tillwatch.alerts.from_lines import LINE_LABELS, alerts_from_lines
-from tillwatch.alerts.notifying import Outbox
+from tillwatch.alerts.notifying import Outbox, delivery_delays
 from tillwatch.alerts.rendering import message_bodies
-from tillwatch.alerts.rules import RULES
+from tillwatch.alerts.settings import STANDARD
 from tillwatch.metrics.ranges import LABELS
 from tillwatch.sources.inputs import read_input
 from tillwatch.sources.scratch import scratch_folder
@@ -21,14 +21,15 @@ def _spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_rules_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each of the four service-level rules fired and resolved on the scraped samples."""
     table = StoredTable(spark, scratch_folder(spark, "alerts"))
-    record_alerts(table, RuleGroup().alerts(read_input(spark, data_dir, "metric_samples")), LABELS)
+    alerts = alerts_from_samples(read_input(spark, data_dir, "metric_samples"))
+    record_alerts(table, alerts, LABELS)
     return table.read().drop(*ANNOTATIONS)
 
 
 def alert_state_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value and state of the two warning rules, instant by instant."""
-    warnings = RuleGroup([rule for rule in RULES if rule.severity == "warning"])
-    return warnings.timeline(read_input(spark, data_dir, "metric_samples"))
+    warnings = STANDARD.rules.only(lambda rule: rule.severity == "warning")
+    return timeline(read_input(spark, data_dir, "metric_samples"), warnings)
 
 
 def slo_alerts_from_statsd(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +65,8 @@ def alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     outbox = Outbox(spark, scratch_folder(spark, "outbox"))
     outbox.route(_spans(spark, data_dir))
     return outbox.messages().drop("firing_alerts")
+
+
+def alert_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long grouping and inhibition held each episode back, and which were never reported."""
+    return delivery_delays(_spans(spark, data_dir))

@@ -1,36 +1,41 @@
 """The text of alert messages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.alerts.routing import ALERT
-from tillwatch.functions.instants import utc_text
-
-TITLE = (
-    "concat(IF(firing_alerts > 0, concat('[FIRING:', CAST(firing_alerts AS string), '] '), "
-    "'[RESOLVED] '), alertname)"
-)
-
-
-def alert_block(resolved: str) -> str:
-    """The SQL for the lines that a message shows for one span; ``resolved`` is a condition."""
-    lines = [
-        "'*Alert:* ' || coalesce(details.summary, '')",
-        "'*Severity:* `' || severity || '`'",
-        "'*Project:* ' || coalesce(details.project, '')",
-        "'*Description:*'",
-        "coalesce(details.description, '')",
-        "'*Runbook:* ' || nullif(details.runbook, '')",
-        "'*Dashboard:* ' || nullif(details.dashboard, '')",
-        f"'*Started:* ' || {utc_text('timestamp_micros(span_start)')}",
-        f"IF({resolved}, '*Resolved:* ' || {utc_text('timestamp_micros(span_end)')}, NULL)",
-        "'---'",
-    ]
-    return rf"concat_ws('\n', {', '.join(lines)})"
+from tillwatch.functions.times import utc_text
+
+
+def title() -> Column:
+    """A message's title, from its ``alertname`` and its number of ``firing_alerts``."""
+    firing = F.format_string("[FIRING:%d] %s", "firing_alerts", "alertname")
+    resolved = F.format_string("[RESOLVED] %s", "alertname")
+    return F.when(F.col("firing_alerts") > 0, firing).otherwise(resolved)
+
+
+def alert_block(is_resolved: Column) -> Column:
+    """The lines that a message shows for one span. A line whose value is null is left out."""
+    empty = F.lit("")
+    lines = {
+        "*Alert:* ": F.coalesce("details.summary", empty),
+        "*Severity:* ": F.concat(F.lit("`"), "severity", F.lit("`")),
+        "*Project:* ": F.coalesce("details.project", empty),
+        "*Description:*\n": F.coalesce("details.description", empty),
+        "*Runbook:* ": F.nullif("details.runbook", empty),
+        "*Dashboard:* ": F.nullif("details.dashboard", empty),
+        "*Started:* ": utc_text(F.timestamp_micros("span_start")),
+        "*Resolved:* ": F.when(is_resolved, utc_text(F.timestamp_micros("span_end"))),
+    }
+    captioned = (F.concat(F.lit(caption), value) for caption, value in lines.items())
+    return F.concat_ws("\n", *captioned, F.lit("---"))
 
 
 def message_bodies(spans: DataFrame) -> DataFrame:
     """The block of each episode, as its firing and its resolved message show it."""
-    block = alert_block("status = 'resolved'")
-    return spans.selectExpr("*", "explode(array('firing', 'resolved')) AS status").selectExpr(
-        *ALERT, "timestamp_micros(span_start) AS starts_at", "status", f"{block} AS body"
+    return spans.withColumn("status", F.explode(F.lit(["firing", "resolved"]))).select(
+        *ALERT,
+        F.timestamp_micros("span_start").alias("starts_at"),
+        "status",
+        alert_block(F.col("status") == "resolved").alias("body"),
     )

@@ -3,8 +3,10 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from tillwatch.functions.expressions import case_of
-from tillwatch.functions.instants import HOUR, MINUTE
+from pyspark.sql import Column
+
+from tillwatch.functions.columns import look_up
+from tillwatch.functions.times import MICROS
 
 # Alerts that agree in these are sent together; the subject tells them apart.
 GROUP = ["alertname", "severity"]
@@ -22,13 +24,6 @@ class Route:
     resolved_color: str = "good"
 
 
-def _standard_routes() -> dict[str, Route]:
-    return {
-        "critical": Route("slack-critical", 10, HOUR, "danger", resolved_color="danger"),
-        "warning": Route("slack-alerts", MINUTE, 4 * HOUR),
-    }
-
-
 @dataclass(frozen=True)
 class Routing:
     """Routes by severity, and the timings that all groups share.
@@ -36,16 +31,25 @@ class Routing:
     ``inhibits`` maps a severity to the one that it silences among alerts of the same name.
     """
 
-    routes: Mapping[str, Route] = field(default_factory=_standard_routes)
-    default_route: Route = Route("slack-alerts", 30, 4 * HOUR)
-    inhibits: Mapping[str, str] = field(default_factory=lambda: {"critical": "warning"})
-    check_seconds: int = 5 * MINUTE
-    resolve_seconds: int = 5 * MINUTE
+    routes: Mapping[str, Route]
+    default_route: Route
+    check_seconds: int
+    resolve_seconds: int
+    inhibits: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self):
+        if self.check_seconds < 1 or self.resolve_seconds < 1:
+            raise ValueError("check_seconds and resolve_seconds must be positive")
 
-    def setting(self, name: str) -> str:
-        """The SQL for one field of the route that the column ``severity`` selects."""
+    def setting(self, name: str) -> Column:
+        """One field of the route that the column ``severity`` selects."""
         choices = {severity: getattr(route, name) for severity, route in self.routes.items()}
-        return case_of("severity", choices, getattr(self.default_route, name))
+        return look_up("severity", choices, getattr(self.default_route, name))
 
+    def micros(self, name: str) -> Column:
+        """A :meth:`setting` in seconds, as microseconds."""
+        return self.setting(name).cast("bigint") * MICROS
 
-ROUTING = Routing()
+    def silenced(self) -> Column:
+        """The severity that the one in the column ``severity`` inhibits, or null."""
+        return look_up("severity", self.inhibits).cast("string")

@@ -1,20 +1,23 @@
-"""The service-level rules: what they watch, their limits and holds, and what they say."""
+"""Service-level rules: what they watch, their limits and holds, and what they say."""
 
+import operator
+import re
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-
-from tillwatch.functions.expressions import literal
-from tillwatch.functions.instants import MINUTE
-from tillwatch.metrics.ranges import STEP_SECONDS, Latest, Rise, Signal
-
-# The quantities that rule values are written in.
-SIGNALS: Mapping[str, Signal] = {
-    "failed_runs": Rise("airflow_dagrun_duration_failed_count", 5 * MINUTE),
-    "run_seconds": Latest("airflow_dagrun_duration_success_sum"),
-    "successful_runs": Latest("airflow_dagrun_duration_success_count"),
-    "up": Latest("up"),
-    "failed_tasks": Rise("airflow_ti_failures", 15 * MINUTE),
-    "successful_tasks": Rise("airflow_ti_successes", 15 * MINUTE),
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tillwatch.functions.columns import look_up, one_row_each, record
+from tillwatch.metrics.ranges import STEP_SECONDS, Signal
+
+_COMPARISONS = {
+    ">": operator.gt,
+    ">=": operator.ge,
+    "<": operator.lt,
+    "<=": operator.le,
+    "==": operator.eq,
+    "!=": operator.ne,
 }
 
 
@@ -41,6 +44,8 @@ class Rule:
     project: str = "retail-analytics"
 
     def __post_init__(self):
+        if self.comparison not in _COMPARISONS:
+            raise ValueError(f"{self.name} must compare with one of {' '.join(_COMPARISONS)}")
         if self.hold_seconds < 0 or self.hold_seconds % STEP_SECONDS:
             raise ValueError(f"the hold of {self.name} must be a multiple of {STEP_SECONDS} s")
 
@@ -49,63 +54,55 @@ class Rule:
         """The number of evaluations that the hold lasts."""
         return self.hold_seconds // STEP_SECONDS
 
-    def breached_by(self, value: str) -> str:
-        """The rule's condition on a value."""
-        return f"({value} {self.comparison} {literal(float(self.limit))})"
-
-    def described(self, value: str) -> str:
-        """The rule's description of a value."""
-        return f"format_string({literal(self.description)}, {value} * {self.shown_times})"
-
-
-RUN_FAILED = Rule(
-    name="AirflowDagFailed",
-    severity="critical",
-    value="failed_runs",
-    comparison=">",
-    limit=0,
-    hold_seconds=0,
-    summary="A workflow run failed",
-    description="Failed runs in the last five minutes: %.0f.",
-    runbook="Open the workflow's failed runs in the scheduler and read the first failed task's log.",
-)
-RUNS_TOO_SLOW = Rule(
-    name="PipelineSLOViolated",
-    severity="warning",
-    value="try_divide(run_seconds, successful_runs)",
-    comparison=">",
-    limit=300,
-    hold_seconds=MINUTE,
-    summary="Workflow runs take too long",
-    description="Successful runs take %.1f seconds on average.",
-)
-SCHEDULER_DOWN = Rule(
-    name="AirflowSchedulerDown",
-    severity="critical",
-    value="IF(scrape_job = 'airflow-statsd', up, NULL)",
-    comparison="=",
-    limit=0,
-    hold_seconds=2 * MINUTE,
-    summary="The scheduler cannot be reached",
-    description="Its metrics exporter doesn't answer scrapes.",
-    runbook="Read the log of the scheduler's container.",
-)
-TASKS_FAILING = Rule(
-    name="HighDagTaskFailureRate",
-    severity="warning",
-    value="try_divide(failed_tasks, failed_tasks + successful_tasks)",
-    comparison=">",
-    limit=0.2,
-    hold_seconds=5 * MINUTE,
-    summary="Many tasks are failing",
-    description="%.1f%% of the tasks of the last 15 minutes failed.",
-    shown_times=100,
-)
-
-RULES = (RUN_FAILED, RUNS_TOO_SLOW, SCHEDULER_DOWN, TASKS_FAILING)
-
-
-def per_rule(rules: Sequence[Rule], expression: Callable[[Rule], str | int]) -> str:
-    """The SQL that ``expression(rule)`` gives for the rule named in the column ``alertname``."""
-    branches = " ".join(f"WHEN {literal(rule.name)} THEN {expression(rule)}" for rule in rules)
-    return f"CASE alertname {branches} END"
+    def outcome(self) -> Column:
+        """The rule's name, value and truth on a row of signals."""
+        value = F.expr(self.value).cast("double")
+        breached = _COMPARISONS[self.comparison](value, float(self.limit))
+        return record(alertname=self.name, rule_value=value, breached=breached)
+
+
+@dataclass(frozen=True)
+class RuleGroup:
+    """Rules that are evaluated together, in one pass, and the signals that they may use."""
+
+    rules: Sequence[Rule]
+    signals: Mapping[str, Signal]
+
+    def __post_init__(self):
+        if len({rule.name for rule in self.rules}) < len(self.rules):
+            raise ValueError("every rule needs a name of its own")
+        for rule in self.rules:
+            if not self.signals_of(rule):
+                raise ValueError(f"the value of {rule.name} uses no declared signal")
+
+    def signals_of(self, rule: Rule) -> set[str]:
+        """The names of the signals that occur in a rule's value."""
+        return set(re.findall(r"\w+", rule.value)) & self.signals.keys()
+
+    def only(self, wanted: Callable[[Rule], bool]) -> "RuleGroup":
+        """The group of those rules that are wanted."""
+        return replace(self, rules=list(filter(wanted, self.rules)))
+
+    @property
+    def used_signals(self) -> dict[str, Signal]:
+        """The signals that at least one rule uses."""
+        used = set().union(*map(self.signals_of, self.rules))
+        return {name: signal for name, signal in self.signals.items() if name in used}
+
+    @property
+    def memory_seconds(self) -> int:
+        """For how long a sample can influence a change of state."""
+        longest_range = max(signal.seconds for signal in self.used_signals.values())
+        return longest_range + max(rule.hold_seconds for rule in self.rules) + STEP_SECONDS
+
+    def outcomes(self) -> Column:
+        """For ``select`` on rows of signals: one row per rule, with its :meth:`Rule.outcome`."""
+        return one_row_each(*(rule.outcome() for rule in self.rules))
+
+    def setting(self, name: str) -> Column:
+        """One field of the rule that the column ``alertname`` names."""
+        return look_up("alertname", {rule.name: getattr(rule, name) for rule in self.rules})
+
+    def described(self, value: str) -> Column:
+        """That rule's description of the value in a column."""
+        return F.printf(self.setting("description"), F.col(value) * self.setting("shown_times"))

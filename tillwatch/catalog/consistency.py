@@ -1,10 +1,11 @@
 """Checks on scanned schemas: drift over time, foreign keys, and mirrors that differ."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillwatch.catalog.scans import named_fields
-from tillwatch.functions.expressions import named
-from tillwatch.functions.instants import DAY, MICROS
+from tillwatch.catalog.fields import field_named, field_names, named_fields
+from tillwatch.functions.columns import record
+from tillwatch.functions.times import DAY, MICROS
 from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.running import running
 from tillwatch.sources.scratch import materialize
@@ -12,74 +13,83 @@ from tillwatch.sources.scratch import materialize
 
 def schema_changes(scans: DataFrame) -> DataFrame:
     """The columns added, dropped or retyped from each scan of a table to its next."""
+    typed_names = F.transform(
+        "table_fields",
+        lambda field: record(field_name=field["field_name"], data_type=field["data_type"]),
+    )
     versions = (
         scans.where("table_fields IS NOT NULL")
-        .selectExpr(
-            "table_fqn",
-            "scanned_at",
-            "table_fields.field_name AS names",
-            "table_fields.data_type AS types",
-        )
+        .select("table_fqn", "scanned_at", typed_names.alias("fields"))
         .distinct()
     )
-    compared = running(
+    beside_previous = running(
         versions,
         ["table_fqn"],
-        "unix_micros(scanned_at)",
+        F.unix_micros("scanned_at"),
         DAY * MICROS,
         inclusive=False,
-        old=("max", "struct(scanned_at, names, types)"),
+        previous=(F.max, F.struct("scanned_at", "fields")),
+    )
+
+    old, new = field_named("previous.fields", "field_name"), field_named("fields", "field_name")
+    kind = (
+        F.when(old.isNull(), "added")
+        .when(new.isNull(), "dropped")
+        .when(~old["data_type"].eqNullSafe(new["data_type"]), "retyped")
     )
-    old_at, new_at = "array_position(old.names, field_name)", "array_position(names, field_name)"
     return (
-        compared.where("old.names != names OR old.types != types")
-        .selectExpr("*", "explode(array_compact(array_union(old.names, names))) AS field_name")
-        .selectExpr(
+        beside_previous.where("previous.fields != fields")
+        .withColumn("field_name", F.explode(field_names("previous.fields", "fields")))
+        .select(
             "table_fqn",
             "scanned_at",
             "field_name",
-            "old.scanned_at AS previous_scan",
-            f"CASE WHEN {old_at} = 0 THEN 'added' WHEN {new_at} = 0 THEN 'dropped' "
-            "ELSE 'retyped' END AS change_kind",
-            f"get(old.types, CAST({old_at} AS int) - 1) AS old_type",
-            f"get(types, CAST({new_at} AS int) - 1) AS new_type",
+            F.col("previous.scanned_at").alias("previous_scan"),
+            kind.alias("change_kind"),
+            old["data_type"].alias("old_type"),
+            new["data_type"].alias("new_type"),
         )
-        .where("change_kind != 'retyped' OR old_type IS DISTINCT FROM new_type")
+        .where("change_kind IS NOT NULL")
     )
 
 
 def foreign_keys(tables: DataFrame) -> DataFrame:
     """Each foreign key of the current tables, and whether its target exists with the same type."""
-    tables = materialize(tables.selectExpr("table_fqn", f"{named_fields('table_fields')} AS fields"))
+    tables = materialize(tables.select("table_fqn", named_fields("table_fields").alias("fields")))
+    target_field = F.substring_index("refers_to", ".", -1)
+    target_table = F.left("refers_to", F.length("refers_to") - F.length(target_field) - 1)
     keys = (
-        tables.selectExpr("table_fqn", "inline(fields)")
+        tables.select("table_fqn", F.inline("fields"))
         .where("refers_to IS NOT NULL")
-        .selectExpr(
+        .select(
             "table_fqn",
             "field_name",
             "data_type",
-            "substring_index(refers_to, '.', -1) AS target_field",
-            "left(refers_to, length(refers_to) - length(target_field) - 1) AS target_table",
+            target_table.alias("target_table"),
+            target_field.alias("target_field"),
         )
     )
+
     # Each target is resolved once, however many keys point at it.
     target = ["target_table", "target_field"]
     targets = (
         keys.select(*target)
         .distinct()
-        .join(tables.selectExpr("table_fqn AS target_table", "*"), "target_table", "left")
-        .selectExpr(
+        .join(tables.withColumnRenamed("table_fqn", "target_table"), "target_table", "left")
+        .select(
             *target,
-            "table_fqn IS NOT NULL AS table_exists",
-            "get(filter(fields, field -> field.field_name = target_field), 0) AS found",
+            F.isnotnull("fields").alias("table_exists"),
+            field_named("fields", "target_field").alias("found"),
         )
     )
-    status = """
-        CASE WHEN NOT table_exists THEN 'missing_table'
-             WHEN found IS NULL THEN 'missing_field'
-             WHEN found.data_type IS DISTINCT FROM data_type THEN 'type_mismatch'
-             ELSE 'ok' END AS status"""
-    return lookup_join(keys, targets, target).selectExpr("table_fqn", "field_name", *target, status)
+    status = (
+        F.when(~F.col("table_exists"), "missing_table")
+        .when(F.isnull("found"), "missing_field")
+        .when(~F.equal_null("found.data_type", "data_type"), "type_mismatch")
+        .otherwise("ok")
+    )
+    resolved = lookup_join(keys, targets, target)
+    return resolved.select("table_fqn", "field_name", *target, status.alias("status"))
 
 
 def mirror_mismatches(tables: DataFrame) -> DataFrame:
@@ -88,19 +98,27 @@ def mirror_mismatches(tables: DataFrame) -> DataFrame:
     Copies are counted against each other, not compared in pairs.
     """
     copies = materialize(
-        tables.where("table_fields IS NOT NULL").selectExpr(
-            "substr(table_fqn, instr(table_fqn, '.') + 1) AS local_name",
-            f"{named_fields('table_fields')} AS fields",
+        tables.where("table_fields IS NOT NULL").select(
+            F.substr("table_fqn", F.instr("table_fqn", ".") + 1).alias("local_name"),
+            named_fields("table_fields").alias("fields"),
         )
     )
-    mirrored = copies.groupBy("local_name").agg(*named(copies="CAST(count(*) AS int)"))
-    agreement = named(
-        copies_with_field="CAST(count(*) AS int)",
-        distinct_types="CAST(count(DISTINCT lower(coalesce(data_type, ''))) AS int)",
+    mirrored = (
+        copies.groupBy("local_name")
+        .agg(F.count("*").cast("int").alias("copies"))
+        .where("copies > 1")
+    )
+    fields = (
+        copies.select("local_name", F.inline("fields"))
+        .fillna({"data_type": ""})
+        .groupBy("local_name", "field_name")
+        .agg(
+            F.count("*").cast("int").alias("copies_with_field"),
+            F.count_distinct(F.lower("data_type")).cast("int").alias("distinct_types"),
+        )
     )
-    fields = copies.selectExpr("local_name", "inline(fields)").groupBy("local_name", "field_name")
     return (
-        lookup_join(fields.agg(*agreement), mirrored.where("copies > 1"), ["local_name"])
+        lookup_join(fields, mirrored, ["local_name"])
         .where("copies_with_field < copies OR distinct_types > 1")
         .select("local_name", "field_name", "copies", "copies_with_field", "distinct_types")
     )

@@ -37,8 +37,9 @@ SELECT table_fqn, scanned_at, field_name, previous_scan,
             ELSE 'retyped' END AS change_kind, old_type, new_type
 FROM (SELECT table_fqn, scanned_at, previous_scan, field_name, data_type AS new_type,
              true AS is_there FROM fields WHERE previous_scan IS NOT NULL)
-FULL JOIN (SELECT table_fqn, next_scan AS scanned_at, fields.scanned_at AS previous_scan, field_name,
-                  data_type AS old_type, true AS was_there FROM fields WHERE next_scan IS NOT NULL)
+FULL JOIN (SELECT table_fqn, next_scan AS scanned_at, fields.scanned_at AS previous_scan,
+                  field_name, data_type AS old_type, true AS was_there
+           FROM fields WHERE next_scan IS NOT NULL)
 USING (table_fqn, scanned_at, previous_scan, field_name)
 WHERE change_kind != 'retyped' OR old_type IS DISTINCT FROM new_type"""
 
@@ -120,3 +121,12 @@ SELECT table_fqn, (SELECT max(depth) FROM depths WHERE node = table_fqn) AS wave
        (SELECT count(parent) FROM (FROM inputs EXCEPT FROM edges) WHERE child = table_fqn)::int
            AS unknown_inputs
 FROM model_nodes"""
+
+DOCUMENTATION_COVERAGE = f"""
+SELECT array_to_string(string_split(table_fqn, '.')[:2], '.') AS schema_name,
+       count(DISTINCT table_fqn) AS tables, count(*) FILTER (present) AS fields,
+       count(*) FILTER (status = 'documented') AS documented_fields,
+       count(*) FILTER (present AND test_count > 0) AS tested_fields,
+       count(*) FILTER (NOT present) AS vanished_fields,
+       round(100 * documented_fields / nullif(fields, 0), 2)::decimal(5, 2) AS documented_pct
+FROM (SELECT *, status != 'not_in_database' AS present FROM ({DOCUMENTATION})) GROUP BY 1"""

@@ -2,45 +2,41 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillwatch.catalog.scans import named_fields
-from tillwatch.functions.expressions import literals, named
+from tillwatch.catalog.fields import field_named, field_names
+from tillwatch.functions.arithmetic import percentage
+from tillwatch.functions.columns import distinct_values
 from tillwatch.operators.graphs import longest_depths
 from tillwatch.operators.joins import lookup_join
 from tillwatch.sources.scratch import materialize
 
-_INPUTS = "coalesce(array_distinct(array_compact(depends_on)), array())"
-
 
 def declared_edges(nodes: DataFrame) -> DataFrame:
     """An edge into each declared table from each table that it depends on, itself included."""
-    return nodes.selectExpr(f"explode({_INPUTS}) AS upstream", "table_fqn AS downstream")
+    inputs = F.explode(distinct_values("depends_on"))
+    return nodes.select(inputs.alias("upstream"), F.col("table_fqn").alias("downstream"))
 
 
 def select_by_tag(nodes: DataFrame, tags: Sequence[str]) -> DataFrame:
     """The models that each tag selects, with their tests and where their inputs come from."""
-    tests = (
-        "transform(filter(field_docs, doc -> doc.field_name IS NOT NULL AND doc.tests IS NOT NULL), "
-        "doc -> transform(array_compact(doc.tests), test -> array(doc.field_name, test)))"
-    )
-    selected = nodes.where("node_kind = 'model'").selectExpr(
-        f"explode(array_intersect(tags, array({literals(tags)}))) AS tag",
+    selected = nodes.where("node_kind = 'model'").select(
+        F.explode(F.array_intersect("tags", F.lit(list(tags)))).alias("tag"),
         "table_fqn",
         "built_as",
-        f"coalesce(array_size(array_distinct(flatten({tests}))), 0) AS test_count",
-        f"{_INPUTS} AS inputs",
-    )
-    members = selected.selectExpr("tag", "table_fqn AS input", "true AS inside")
-    needs = selected.selectExpr("* EXCEPT (inputs)", "explode_outer(inputs) AS input")
-    counts = named(
-        inputs_inside="CAST(count(inside) AS int)",
-        inputs_outside="CAST(count(input) - count(inside) AS int)",
+        F.array_size(_declared_tests()).alias("test_count"),
+        distinct_values("depends_on").alias("inputs"),
     )
+    members = selected.selectExpr("tag", "table_fqn AS input", "true AS is_inside")
+    needs = selected.withColumn("input", F.explode_outer("inputs")).drop("inputs")
     return (
         lookup_join(needs, members, ["tag", "input"], "left")
         .groupBy("tag", "table_fqn", "built_as", "test_count")
-        .agg(*counts)
+        .agg(
+            F.count("is_inside").cast("int").alias("inputs_inside"),
+            (F.count("input") - F.count("is_inside")).cast("int").alias("inputs_outside"),
+        )
     )
 
 
@@ -48,40 +44,74 @@ def build_order(nodes: DataFrame) -> DataFrame:
     """Each table's wave, after those of all its inputs. Tables on or behind a cycle are blocked."""
     known = nodes.selectExpr("table_fqn AS upstream")
     edges = materialize(lookup_join(declared_edges(nodes), known, ["upstream"]))
-    waves = longest_depths(nodes.selectExpr("table_fqn AS node"), edges)
-    parents = edges.groupBy(*named(node="downstream")).agg(*named(parents="count(*)"))
+    waves = longest_depths(nodes.selectExpr("table_fqn AS node"), edges).toDF("table_fqn", "wave")
+    parents = edges.groupBy(F.col("downstream").alias("table_fqn")).count()
+    unknown_inputs = F.array_size(distinct_values("depends_on")) - F.zeroifnull("count")
     return (
-        nodes.selectExpr("table_fqn AS node", f"size({_INPUTS}) AS inputs")
-        .join(waves, "node", "left")
-        .join(parents, "node", "left")
-        .selectExpr(
-            "node AS table_fqn",
-            "depth AS wave",
-            "depth IS NULL AS blocked",
-            "CAST(inputs - coalesce(parents, 0) AS int) AS unknown_inputs",
+        nodes.join(waves, "table_fqn", "left")
+        .join(parents, "table_fqn", "left")
+        .select(
+            "table_fqn",
+            "wave",
+            F.isnull("wave").alias("blocked"),
+            unknown_inputs.cast("int").alias("unknown_inputs"),
         )
     )
 
 
 def documentation(nodes: DataFrame, tables: DataFrame) -> DataFrame:
     """Every declared or scanned field of the declared tables, with its best description."""
-    declared = nodes.selectExpr("table_fqn", "coalesce(field_docs, array()) AS docs")
-    both = declared.join(tables, "table_fqn", "left").selectExpr(
-        "table_fqn", "docs", "coalesce(table_fields, array()) AS fields"
+    declared, scanned = F.col("declared"), F.col("scanned")
+    description = F.coalesce(_description_of(declared), _description_of(scanned))
+    status = (
+        F.when(scanned.isNull(), "not_in_database")
+        .when(description.isNull(), "undocumented")
+        .otherwise("documented")
     )
-    names = "array_compact(array_union(docs.field_name, fields.field_name))"
-    first = "get({0}, CAST(array_position({0}.field_name, field_name) AS int) - 1)".format
-    unless_blank = "IF(trim({0}.description) = '', NULL, {0}.description)".format
     return (
-        both.selectExpr("*", f"explode({names}) AS field_name")
-        .selectExpr("*", f"{first('docs')} AS doc", f"{first('fields')} AS scanned")
-        .selectExpr(
+        nodes.select("table_fqn", "field_docs")
+        .join(tables.select("table_fqn", "table_fields"), "table_fqn", "left")
+        .withColumn("field_name", F.explode(field_names("field_docs", "table_fields")))
+        .withColumn("declared", field_named("field_docs", "field_name"))
+        .withColumn("scanned", field_named("table_fields", "field_name"))
+        .select(
             "table_fqn",
             "field_name",
             "scanned.data_type",
-            f"coalesce({unless_blank('doc')}, {unless_blank('scanned')}) AS description",
-            "coalesce(array_size(array_distinct(array_compact(doc.tests))), 0) AS test_count",
-            "CASE WHEN scanned IS NULL THEN 'not_in_database' "
-            "WHEN description IS NULL THEN 'undocumented' ELSE 'documented' END AS status",
+            description.alias("description"),
+            F.array_size(distinct_values("declared.tests")).alias("test_count"),
+            status.alias("status"),
+        )
+    )
+
+
+def coverage(docs: DataFrame) -> DataFrame:
+    """Per ``service.schema``, how much of the :func:`documentation` is described and tested."""
+    exists = F.col("status") != "not_in_database"
+    return (
+        docs.groupBy(F.substring_index("table_fqn", ".", 2).alias("schema_name"))
+        .agg(
+            F.count_distinct("table_fqn").alias("tables"),
+            F.count_if(exists).alias("fields"),
+            F.count_if(F.col("status") == "documented").alias("documented_fields"),
+            F.count_if(exists & (F.col("test_count") > 0)).alias("tested_fields"),
+            F.count_if(~exists).alias("vanished_fields"),
         )
+        .withColumn("documented_pct", percentage("documented_fields", "fields"))
     )
+
+
+def _declared_tests() -> Column:
+    """The distinct pairs of field name and test in ``field_docs``."""
+
+    def tests_of(field: Column) -> Column:
+        name = field["field_name"]
+        tests = distinct_values(F.when(name.isNotNull(), field["tests"]))
+        return F.transform(tests, lambda test: F.array(name, test))
+
+    return distinct_values(F.flatten(F.transform("field_docs", tests_of)))
+
+
+def _description_of(field: Column) -> Column:
+    """Null if it is blank."""
+    return F.when(F.trim(field["description"]) != "", field["description"])

@@ -4,11 +4,12 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.catalog import consistency, manifest
 from tillwatch.catalog.scans import Catalog, current_tables
 from tillwatch.catalog.search import SearchIndex, find_terms
-from tillwatch.functions.instants import instant
+from tillwatch.functions.times import instant
 from tillwatch.sources.inputs import declared_rows, latest_time, read_input
 from tillwatch.sources.scratch import scratch_folder
 from tillwatch.sources.tables import StoredTable
@@ -33,8 +34,8 @@ def catalog_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
     scans = read_input(spark, data_dir, "schema_scans")
     week_ago = instant(latest_time(scans, "scanned_at") - timedelta(weeks=1))
     catalog = Catalog(spark, scratch_folder(spark, "catalog"))
-    catalog.harvest(scans.where(f"scanned_at <= {week_ago}"))
-    catalog.harvest(scans.where(f"scanned_at > {week_ago}"))
+    catalog.harvest(scans.where(F.col("scanned_at") <= week_ago))
+    catalog.harvest(scans.where(F.col("scanned_at") > week_ago))
     return catalog.columns()
 
 
@@ -63,7 +64,8 @@ def catalog_ranked_search(
 ) -> DataFrame:
     """The ten most relevant tables for each question, from an index of the whole catalog."""
     index = SearchIndex(spark, scratch_folder(spark, "search-index"))
-    index.build(_current(spark, data_dir, "description"), read_input(spark, data_dir, "model_nodes"))
+    nodes = read_input(spark, data_dir, "model_nodes")
+    index.build(_current(spark, data_dir, "description"), nodes)
     return index.search(declared_rows(spark, zip(questions), "question string"))
 
 
@@ -75,7 +77,15 @@ def docs_generate(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.read()
 
 
-def model_tag_selection(spark: SparkSession, data_dir: str, tags: Sequence[str] = _TAGS) -> DataFrame:
+def docs_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per schema, how many fields of the declared tables are described and tested."""
+    nodes = read_input(spark, data_dir, "model_nodes")
+    return manifest.coverage(manifest.documentation(nodes, _current(spark, data_dir)))
+
+
+def model_tag_selection(
+    spark: SparkSession, data_dir: str, tags: Sequence[str] = _TAGS
+) -> DataFrame:
     """The models that each tag selects, their tests, and the inputs they need from outside."""
     return manifest.select_by_tag(read_input(spark, data_dir, "model_nodes"), tags)
 

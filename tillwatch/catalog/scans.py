@@ -1,31 +1,25 @@
 """Schema scans, and the catalog that is merged from them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import named
 from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.ranking import last_row
 from tillwatch.sources.tables import StoredTable
 
-_DESCRIBED_BY = "service_name, engine_name, table_kind, description, table_fields"
-
-
-def named_fields(fields: str) -> str:
-    """The SQL for a list of fields without unnamed ones, and with the first of each name."""
-    return (
-        f"filter({fields}, (field, at) -> "
-        f"array_position({fields}.field_name, field.field_name) = at + 1)"
-    )
+_DESCRIBED_BY = ["service_name", "engine_name", "table_kind", "description", "table_fields"]
 
 
 def current_tables(scans: DataFrame, *columns: str) -> DataFrame:
-    """``table_fqn`` and ``columns`` of the tables whose latest scan is also their service's latest.
+    """``table_fqn`` and ``columns`` of the tables that their service's latest scan saw last.
 
     Rows of older scans only have to show their time, so their content stays out of the shuffle.
     """
-    content = f"IF(scanned_at = last_scan, struct({', '.join(columns)}), NULL) AS content"
-    marked = lookup_join(scans, _last_scans(scans), ["service_name"])
-    latest = last_row(marked.selectExpr("table_fqn", "scanned_at", content), ["table_fqn"], "scanned_at")
+    content = F.when(F.col("scanned_at") == F.col("last_scan"), F.struct(*columns))
+    sightings = lookup_join(scans, _last_scans(scans), ["service_name"]).select(
+        "table_fqn", "scanned_at", content.alias("content")
+    )
+    latest = last_row(sightings, ["table_fqn"], "scanned_at")
     return latest.where("content IS NOT NULL").select("table_fqn", "content.*")
 
 
@@ -38,48 +32,50 @@ class Catalog:
 
     def harvest(self, scans: DataFrame) -> None:
         """Merge scans in. Their order doesn't matter, nor does merging some of them again."""
-        sightings = scans.selectExpr(
-            "table_fqn",
-            "scanned_at AS first_seen",
-            "scanned_at AS last_seen",
-            *_DESCRIBED_BY.split(", "),
-        )
         service_scans = scans.select("service_name", "scanned_at")
         if self.services.exists():
             service_scans = service_scans.union(self.services.read())
+        self.services.replace(_last_scans(service_scans))
+
+        sightings = scans.selectExpr(
+            "table_fqn", *_DESCRIBED_BY, "scanned_at AS first_seen", "scanned_at AS last_seen"
+        )
         if self.tables.exists():
             sightings = sightings.unionByName(self.tables.read().drop("is_deleted"))
-
-        self.services.replace(_last_scans(service_scans))
-        merged = sightings.groupBy("table_fqn").agg(
-            *named(
-                latest=f"max_by(struct({_DESCRIBED_BY}), last_seen)",
-                first_seen="min(first_seen)",
-                last_seen="max(last_seen)",
+        tables = (
+            sightings.groupBy("table_fqn")
+            .agg(
+                F.max_by(F.struct(*_DESCRIBED_BY), "last_seen").alias("latest"),
+                F.min("first_seen").alias("first_seen"),
+                F.max("last_seen").alias("last_seen"),
             )
+            .select("table_fqn", "latest.*", "first_seen", "last_seen")
         )
-        tables = merged.select("table_fqn", "latest.*", "first_seen", "last_seen")
         self.tables.replace(
             lookup_join(tables, self.services.read(), ["service_name"]).selectExpr(
                 *tables.columns, "last_seen < last_scan AS is_deleted"
             )
         )
 
+    def current(self) -> DataFrame:
+        """The tables that haven't vanished, ready for the checks, the search and the docs."""
+        return self.tables.read().where("NOT is_deleted")
+
     def columns(self) -> DataFrame:
         """One row per column; a table without columns has one row with ordinal 0."""
         return (
             self.tables.read()
-            .selectExpr("*", "posexplode_outer(table_fields) AS (at, field)")
-            .selectExpr(
+            .select("*", F.posexplode_outer("table_fields").alias("index", "field"))
+            .select(
                 "table_fqn",
-                "coalesce(at + 1, 0) AS ordinal",
+                F.zeroifnull(F.col("index") + 1).alias("ordinal"),
                 "service_name",
                 "engine_name",
                 "table_kind",
-                "description AS table_description",
+                F.col("description").alias("table_description"),
                 "field.field_name",
                 "field.data_type",
-                "field.description AS field_description",
+                F.col("field.description").alias("field_description"),
                 "first_seen",
                 "last_seen",
                 "is_deleted",
@@ -88,4 +84,4 @@ class Catalog:
 
 
 def _last_scans(scans: DataFrame) -> DataFrame:
-    return scans.groupBy("service_name").agg(*named(last_scan="max(scanned_at)"))
+    return scans.groupBy("service_name").agg(F.max("scanned_at").alias("last_scan"))

@@ -3,15 +3,15 @@
 import unicodedata
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import literal, literals, named
-from tillwatch.operators.joins import lookup_join
+from tillwatch.functions.columns import ColumnOrName, is_true, one_row_each, record
 from tillwatch.operators.ranking import top_rows
 from tillwatch.sources.scratch import materialize, materialize_measured
 from tillwatch.sources.tables import StoredTable
 
-# BM25's usual constants: how fast repetition saturates, and how much length is held against a text.
+# BM25's usual constants: how fast repetition saturates, and how much length counts against a text.
 _K1, _B = 1.2, 0.75
 
 # What an occurrence counts, by where it is.
@@ -22,29 +22,32 @@ _FUZZY_LENGTHS = (4, 32)
 _FUZZY_SHARE = 0.6
 
 # Latin letters with accents, folded to their base letter; combining accents are dropped.
-_BASES = {
+_BASE_LETTERS = {
     chr(code): base
     for code in (*range(0xE0, 0x250), *range(0x1E00, 0x1F00))
     if (base := unicodedata.normalize("NFD", chr(code))[0]).isascii() and base.islower()
 } | {"đ": "d"}
-_COMBINING = "".join(map(chr, range(0x300, 0x370)))
-_WORD = r"[\p{L}\p{N}]+"
+_COMBINING_ACCENTS = "".join(map(chr, range(0x300, 0x370)))
 
 
 def find_terms(tables: DataFrame, terms: Sequence[str]) -> DataFrame:
     """The tables whose name, description or fields contain a term, in any case."""
-    holds = "(contains(lower({}), term) IS TRUE)".format
-    matching = f"field -> {holds('field.field_name')} OR {holds('field.description')}"
-    distinct_terms = literals(dict.fromkeys(term.lower() for term in terms))
+
+    def matches(text: ColumnOrName) -> Column:
+        return is_true(F.contains(F.lower(text), "term"))
+
+    fields = F.filter(
+        "table_fields", lambda field: matches(field["field_name"]) | matches(field["description"])
+    )
     return (
-        tables.selectExpr("*", f"explode(array({distinct_terms})) AS term")
-        .selectExpr(
+        tables.withColumn("term", F.explode(F.lit(sorted({term.lower() for term in terms}))))
+        .select(
             "term",
             "table_fqn",
             "engine_name",
-            f"{holds('table_fqn')} AS in_name",
-            f"{holds('description')} AS in_description",
-            f"coalesce(array_size(filter(table_fields, {matching})), 0) AS matching_fields",
+            matches("table_fqn").alias("in_name"),
+            matches("description").alias("in_description"),
+            F.zeroifnull(F.array_size(fields)).alias("matching_fields"),
         )
         .where("in_name OR in_description OR matching_fields > 0")
     )
@@ -59,83 +62,85 @@ class SearchIndex:
 
     def build(self, tables: DataFrame, nodes: DataFrame) -> None:
         """Index the current ``tables``, adding what the manifest ``nodes`` says about them."""
-        declared = nodes.selectExpr("table_fqn", "description AS declared", "field_docs")
-        texts = {
-            "name": "table_fqn",
-            "summary": "concat_ws(' ', array_distinct(array(description, declared)))",
-            "columns": "concat_ws(' ', table_fields.field_name, table_fields.description, "
-            "field_docs.description)",
-        }
-        length = " + ".join(f"{weight}D * size({part})" for part, weight in _WEIGHTS.items())
         documents, corpus = materialize_measured(
-            tables.join(declared, "table_fqn", "left")
-            .select("table_fqn", *named(**{part: _words(text) for part, text in texts.items()}))
-            .selectExpr("*", f"{length} AS length"),
-            tables="count(*)",
-            mean_length="greatest(avg(length), 1)",
+            _documents(tables, nodes), tables=F.count("*"), mean_length=F.avg("length")
         )
-        parts = ", ".join(f"{weight}D, {part}" for part, weight in _WEIGHTS.items())
-        damping = f"{_K1}D * (1 - {_B}D + {_B}D * length / {literal(corpus['mean_length'])})"
+        parts = (record(weight=weight, words=F.col(part)) for part, weight in _WEIGHTS.items())
+        frequency = F.sum("weight")
+        damping = _K1 * (1 - _B + _B * F.col("length") / (corpus["mean_length"] or 1))
         self.postings.replace(
-            documents.selectExpr("*", f"stack({len(_WEIGHTS)}, {parts}) AS (weight, words)")
-            .selectExpr("table_fqn", "length", "weight", "explode(words) AS word")
+            documents.select("table_fqn", "length", one_row_each(*parts))
+            .withColumn("word", F.explode("words"))
             .groupBy("word", "table_fqn", "length")
-            .agg(*named(strength=f"sum(weight) * {_K1 + 1}D / (sum(weight) + {damping})"))
+            .agg((frequency * (_K1 + 1) / (frequency + damping)).alias("strength"))
             .drop("length")
         )
-        rarity = f"ln(1 + ({corpus['tables']} - count(*) + 0.5D) / (count(*) + 0.5D))"
-        self.vocabulary.replace(self.postings.read().groupBy("word").agg(*named(rarity=rarity)))
+        holders = F.count("*")
+        rarity = F.log1p((corpus["tables"] - holders + 0.5) / (holders + 0.5))
+        self.vocabulary.replace(self.postings.read().groupBy("word").agg(rarity.alias("rarity")))
 
     def search(self, questions: DataFrame, limit: int = 10) -> DataFrame:
-        """The best ``limit`` tables for each ``question``.
-
-        A word that the index doesn't know is matched to those one typing error away. Such pairs
-        share a spelling with one letter left out, which makes the match an equi-join.
-        """
-        vocabulary = self.vocabulary.read()
-        asked = questions.select("question").distinct().selectExpr(
-            "question", f"explode(array_distinct({_words('question')})) AS asked"
-        )
-        spellings = vocabulary.selectExpr("*", f"explode({_spellings('word')}) AS spelling")
-        typed = asked.select("asked").distinct()
-        near = materialize(
-            typed.selectExpr("asked", f"explode({_spellings('asked')}) AS spelling")
-            .join(spellings, "spelling")
-            .where(_one_error_apart("asked", "word"))
-            .drop("spelling")
-            .distinct()
-        )
-        exact = near.where("asked = word")
-        guessed = near.join(exact, "asked", "left_anti").selectExpr(
-            "asked", "word", f"rarity * {_FUZZY_SHARE} AS rarity"
-        )
-        wanted = materialize(asked.join(exact.unionByName(guessed), "asked"))
+        """The best ``limit`` tables for each ``question``."""
+        words = F.explode(F.array_distinct(_words("question")))
+        asked = questions.select("question").distinct().withColumn("asked", words)
+        meant = materialize(asked.join(self._readings(asked.select("asked").distinct()), "asked"))
         scores = (
-            wanted.join(self.postings.read(), "word")
+            meant.join(self.postings.read(), "word")
             .groupBy("question", "table_fqn", "asked")
-            .agg(*named(score="max(rarity * strength)"))
+            .agg(F.max(F.col("rarity") * F.col("strength")).alias("score"))
             .groupBy("question", "table_fqn")
-            .agg(*named(score="round(sum(score), 6)", matched_words="CAST(count(*) AS int)"))
+            .agg(
+                F.round(F.sum("score"), 6).alias("score"),
+                F.count("*").cast("int").alias("matched_words"),
+            )
         )
-        best = top_rows(scores, ["question"], "score DESC, table_fqn", limit, "table_fqn")
+        best = top_rows(scores, ["question"], [F.desc("score"), "table_fqn"], limit, "table_fqn")
         return best.select("question", "position", "table_fqn", "score", "matched_words")
 
+    def _readings(self, typed: DataFrame) -> DataFrame:
+        """Each ``asked`` word as the index knows it, or else the words one typing error away.
 
-def _words(text: str) -> str:
-    accented, plain = literal("".join(_BASES) + _COMBINING), literal("".join(_BASES.values()))
-    return f"regexp_extract_all(translate(lower({text}), {accented}, {plain}), {literal(_WORD)}, 0)"
+        Such words share a spelling with one letter left out, which makes the match an equi-join.
+        """
+        known = self.vocabulary.read().withColumn("spelling", F.explode(_spellings("word")))
+        same_letters = F.sort_array(F.split("asked", "")) == F.sort_array(F.split("word", ""))
+        near = materialize(
+            typed.withColumn("spelling", F.explode(_spellings("asked")))
+            .join(known, "spelling")
+            .where((F.levenshtein("asked", "word") <= 1) | same_letters)
+            .drop("spelling")
+            .distinct()
+        )
+        exact = near.where("asked = word")
+        guessed = near.join(exact, "asked", "anti")
+        return exact.unionByName(guessed.withColumn("rarity", F.col("rarity") * _FUZZY_SHARE))
 
 
-def _spellings(word: str) -> str:
-    shortest, longest = _FUZZY_LENGTHS
-    shortened = f"transform(sequence(1, length({word})), at -> overlay({word}, '', at, 1))"
+def _documents(tables: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The words of each table, by where they occur, and their weighted number."""
+    declared = nodes.selectExpr("table_fqn", "description AS declared", "field_docs")
+    of_columns = ["table_fields.field_name", "table_fields.description", "field_docs.description"]
     return (
-        f"IF(length({word}) BETWEEN {shortest} AND {longest}, "
-        f"array_union(array({word}), {shortened}), array({word}))"
+        tables.join(declared, "table_fqn", "left")
+        .select(
+            "table_fqn",
+            _words("table_fqn").alias("name"),
+            _words(F.array_distinct(F.array("description", "declared"))).alias("summary"),
+            _words(*of_columns).alias("columns"),
+        )
+        .withColumn("length", sum(weight * F.size(part) for part, weight in _WEIGHTS.items()))
     )
 
 
-def _one_error_apart(one: str, other: str) -> str:
-    """For words that share a spelling: one letter is added, missing, wrong, or out of place."""
-    same_letters = f"sort_array(split({one}, '')) = sort_array(split({other}, ''))"
-    return f"levenshtein({one}, {other}) <= 1 OR {same_letters}"
+def _words(*texts: ColumnOrName) -> Column:
+    accented, bases = "".join(_BASE_LETTERS) + _COMBINING_ACCENTS, "".join(_BASE_LETTERS.values())
+    plain = F.translate(F.lower(F.concat_ws(" ", *texts)), accented, bases)
+    return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def _spellings(word: str) -> Column:
+    """The word itself and, if its length allows for an error, each with one letter left out."""
+    places = F.sequence(F.lit(1), F.length(word))
+    shortened = F.transform(places, lambda place: F.overlay(word, F.lit(""), place, 1))
+    tolerant = F.length(word).between(*_FUZZY_LENGTHS)
+    return F.when(tolerant, F.array_union(F.array(word), shortened)).otherwise(F.array(word))

@@ -1 +1 @@
-"""Builders of Spark SQL expressions. They take and return SQL text."""
+"""Column functions that Spark lacks, composed of built-in ones."""

@@ -1,23 +1,36 @@
 """Exact integer and decimal arithmetic."""
 
+from decimal import Decimal
 
-def floor_div(value: str, divisor: int) -> str:
-    """Divide a bigint and round down, also below zero, where ``div`` would round up."""
-    return f"((({value}) - pmod({value}, {divisor})) div {divisor})"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from tillwatch.functions.columns import ColumnOrName, as_column
 
-def rounded_ratio(numerator: str, denominator: str, precision: int, factor: int = 1) -> str:
-    """``factor * numerator / denominator`` as ``decimal(precision, 2)``, null for a zero divisor.
+
+def floor_div(value: ColumnOrName, divisor: int) -> Column:
+    """Divide a bigint and round down, also below zero."""
+    value, divisor = as_column(value), F.lit(divisor)
+    return F.call_function("div", value - F.pmod(value, divisor), divisor)
+
+
+def ceil_div(value: ColumnOrName, divisor: int) -> Column:
+    """Divide a bigint and round up."""
+    return floor_div(as_column(value) + (divisor - 1), divisor)
+
+
+def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, precision: int) -> Column:
+    """The quotient of two amounts that aren't negative, as ``decimal(precision, 2)``.
 
     Spark's decimal division rounds at six places, and rounding that result again can be a cent
-    off. This rounds once, half up, by integer division. Neither operand may be negative.
+    off. This rounds once, half up, by integer division. A zero divisor gives null.
     """
-    top = f"CAST({numerator} AS decimal(30, 2))"
-    bottom = f"CAST({denominator} AS decimal(30, 2))"
-    hundredths = f"({top} * {200 * factor} + {bottom}) div nullif({bottom} * 2, 0)"
-    return f"CAST(({hundredths}) * 0.01 AS decimal({precision}, 2))"
+    top = as_column(numerator).cast("decimal(32, 2)")
+    bottom = as_column(denominator).cast("decimal(32, 2)")
+    hundredths = F.call_function("div", top * 200 + bottom, F.nullifzero(bottom * 2))
+    return (hundredths * Decimal("0.01")).cast(f"decimal({precision}, 2)")
 
 
-def percentage(part: str, whole: str) -> str:
+def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part`` as a percentage of ``whole``, rounded half up to two decimals."""
-    return rounded_ratio(part, whole, precision=5, factor=100)
+    return rounded_ratio(as_column(part) * 100, whole, precision=5)

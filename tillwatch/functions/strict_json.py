@@ -1,18 +1,29 @@
 """JSON parsing that refuses what ``from_json`` alone would let through."""
 
-_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from tillwatch.functions.columns import ColumnOrName
 
-def json_objects(text: str, fields: str) -> str:
-    """Parse ``text`` into an array of structs; the brackets expose anything after an object."""
-    return f"from_json(concat('[', {text}, ']'), 'array<struct<{fields}>>', {_OPTIONS})"
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "_end_of_text"
 
 
-def only_object(objects: str) -> str:
+def json_objects(text: ColumnOrName, fields: str) -> Column:
+    """Parse ``text`` for :func:`only_object`, which is cheap to repeat on the result.
+
+    ``from_json`` ignores whatever follows a value. So the text is parsed as the first element of an
+    array, whose closing element is reached only if all of the text was consumed.
+    """
+    bracketed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]'))
+    return F.from_json(bracketed, f"array<struct<{fields}, {_END} boolean>>", _STANDARD_JSON)
+
+
+def only_object(objects: ColumnOrName) -> Column:
     """The struct from :func:`json_objects`, or null unless the text was exactly one object."""
-    return f"IF(size({objects}) = 1, {objects}[0], NULL)"
+    return F.when(F.get(objects, 1)[_END], F.get(objects, 0))
 
 
-def json_string(value: str) -> str:
+def json_string(value: Column) -> Column:
     """The text of a field declared as ``variant``, or null if it is not a JSON string."""
-    return f"IF(schema_of_variant({value}) = 'STRING', CAST({value} AS string), NULL)"
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

@@ -3,12 +3,12 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import named
-from tillwatch.functions.instants import HOUR, instant, seconds_between, time_then_id
+from tillwatch.functions.times import HOUR, instant, seconds_between, time_then_id
 from tillwatch.lineage.events import ENDS_RUN, IS_COMPLETE, observed_edges, with_edges
 from tillwatch.operators import graphs
-from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.joins import lookup_join, union_all
 from tillwatch.sources.scratch import materialize
 
 MAX_AGE_HOURS = 24
@@ -18,8 +18,25 @@ def closure(edges: DataFrame) -> DataFrame:
     """Every pair of a dataset and one downstream of it, with their distance."""
     paths = graphs.shortest_paths(edges)
     fed = paths.where("depth = 1").selectExpr("downstream AS upstream", "true AS is_fed").distinct()
-    return lookup_join(paths, fed, ["upstream"], "left").selectExpr(
-        "upstream", "downstream", "depth", "is_fed IS NULL AS from_root"
+    return lookup_join(paths, fed, ["upstream"], "left").select(
+        "upstream", "downstream", "depth", F.isnull("is_fed").alias("from_root")
+    )
+
+
+def neighbourhood(edges: DataFrame, datasets: DataFrame) -> DataFrame:
+    """What lies upstream and downstream of each ``dataset``, without the whole graph's closure."""
+    origins = datasets.selectExpr("dataset AS node").distinct()
+    reversed_edges = edges.selectExpr("downstream AS upstream", "upstream AS downstream")
+    return union_all(
+        graphs.paths_from(followed, origins)
+        .where("depth > 0")
+        .select(
+            F.col("upstream").alias("dataset"),
+            F.lit(direction).alias("direction"),
+            F.col("downstream").alias("related"),
+            "depth",
+        )
+        for direction, followed in {"upstream": reversed_edges, "downstream": edges}.items()
     )
 
 
@@ -30,7 +47,7 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def cycles(edges: DataFrame) -> DataFrame:
-    """The datasets that feed themselves through others, in groups named after their first member."""
+    """The datasets that feed themselves through others, in groups named after their first."""
     return _named_groups(graphs.cycle_groups(edges)).toDF("dataset", "cycle_id", "cycle_size")
 
 
@@ -39,60 +56,100 @@ def failure_impact(events: DataFrame) -> DataFrame:
     endings = materialize(
         events.where(ENDS_RUN).select("event_id", "event_type", "event_time", "inputs", "outputs")
     )
-    last_build_completed = f"max_by({IS_COMPLETE}, {time_then_id('event_time', 'event_id')})"
+    last_completed = F.max_by(F.expr(IS_COMPLETE), time_then_id("event_time", "event_id"))
     broken = (
-        endings.selectExpr("*", "explode(outputs) AS node")
+        endings.withColumn("node", F.explode("outputs"))
         .groupBy("node")
-        .agg(*named(sound=last_build_completed))
-        .where("NOT sound")
+        .agg(last_completed.alias("is_sound"))
+        .where("NOT is_sound")
     )
-    impact = named(
-        distance="min(depth)",
-        nearest_broken="min(struct(depth, upstream)).upstream",
-        broken_upstream="count_if(depth > 0)",
+    return (
+        graphs.paths_from(observed_edges(endings), broken)
+        .groupBy(F.col("downstream").alias("dataset"))
+        .agg(
+            F.min("depth").alias("distance"),
+            F.min(F.struct("depth", "upstream"))["upstream"].alias("nearest_broken"),
+            F.count_if(F.col("depth") > 0).alias("broken_upstream"),
+        )
+    )
+
+
+def change_impact(changes: DataFrame, events: DataFrame) -> DataFrame:
+    """The datasets downstream of each table that lost or retyped a column.
+
+    ``changes`` are the catalog's schema changes. A dataset that was not ``rebuilt_since`` the
+    table's latest such change has yet to show that it still builds.
+    """
+    changed = materialize(
+        changes.where("change_kind != 'added'")
+        .groupBy("table_fqn")
+        .agg(F.max("scanned_at").alias("changed_at"), F.count("*").alias("breaking_changes"))
+    )
+    builds = _latest_builds(events)
+    edges = with_edges(builds).select("upstream", "downstream").distinct()
+    reached = (
+        graphs.paths_from(edges, changed.selectExpr("table_fqn AS node"))
+        .where("depth > 0")
+        .selectExpr("upstream AS table_fqn", "downstream AS dataset", "depth AS distance")
+    )
+    dated = lookup_join(lookup_join(reached, changed, ["table_fqn"]), _built(builds), ["dataset"])
+    return dated.selectExpr(
+        *reached.columns, *changed.columns[1:], "last_built > changed_at AS rebuilt_since"
     )
-    reached = graphs.paths_from(observed_edges(endings), broken)
-    return reached.groupBy(*named(dataset="downstream")).agg(*impact)
 
 
 def declared_vs_observed(events: DataFrame, declared: DataFrame) -> DataFrame:
     """Each edge that the manifest declares or a completed run shows, and which of the two."""
-    edge = ["upstream", "downstream"]
     observed = with_edges(events.where(IS_COMPLETE).select("run_id", "inputs", "outputs"))
-    claims = observed.unionByName(declared.where("upstream != downstream"), allowMissingColumns=True)
+    runs, is_declared = F.count("run_id"), F.bool_or(F.isnull("run_id"))
     status = (
-        "CASE WHEN count(run_id) = 0 THEN 'declared_only' "
-        "WHEN count(run_id) = count(*) THEN 'observed_only' ELSE 'confirmed' END"
+        F.when(runs == 0, "declared_only").when(is_declared, "confirmed").otherwise("observed_only")
+    )
+    return (
+        union_all([observed, declared.where("upstream != downstream")])
+        .distinct()
+        .groupBy("upstream", "downstream")
+        .agg(status.alias("status"), runs.alias("runs"))
     )
-    return claims.distinct().groupBy(*edge).agg(*named(status=status, runs="count(run_id)"))
 
 
 def freshness(events: DataFrame, now: datetime, max_age_hours: float = MAX_AGE_HOURS) -> DataFrame:
     """Each built dataset's age, and how many of its direct inputs were built after it."""
-    # Runs that read and wrote the same datasets are folded together before any list is unrolled.
-    builds = materialize(
-        events.where(IS_COMPLETE).groupBy("inputs", "outputs").agg(*named(built="max(event_time)"))
+    builds = _latest_builds(events)
+    needs = (
+        builds.withColumn("dataset", F.explode("outputs"))
+        .select("dataset", F.explode_outer("inputs").alias("input"))
+        .distinct()
     )
-    outputs = builds.selectExpr("*", "explode(outputs) AS dataset")
-    input_ages = outputs.groupBy(*named(input="dataset")).agg(*named(input_built="max(built)"))
-    needs = outputs.selectExpr("dataset", "explode_outer(inputs) AS input").distinct()
-    own_ages = input_ages.toDF("dataset", "last_built")
-    compared = lookup_join(lookup_join(needs, input_ages, ["input"], "left"), own_ages, ["dataset"])
+    with_inputs = lookup_join(needs, _built(builds).toDF("input", "input_built"), ["input"], "left")
+
+    last_built = F.col("last_built")
+    age_hours = seconds_between(last_built, instant(now)) / HOUR
     return (
-        compared.groupBy("dataset", "last_built")
-        .agg(*named(newer_inputs="CAST(count_if(input_built > last_built) AS int)"))
-        .selectExpr(
-            "dataset",
-            "last_built",
-            f"{seconds_between('last_built', instant(now))} / {HOUR} AS age_hours",
-            f"age_hours > {max_age_hours} AS overdue",
-            "newer_inputs",
+        lookup_join(with_inputs, _built(builds), ["dataset"])
+        .groupBy("dataset", "last_built")
+        .agg(
+            age_hours.alias("age_hours"),
+            (age_hours > max_age_hours).alias("overdue"),
+            F.count_if(F.col("input_built") > last_built).cast("int").alias("newer_inputs"),
         )
     )
 
 
+def _latest_builds(events: DataFrame) -> DataFrame:
+    """Fold the runs that read and wrote the same datasets together, before any list is unrolled."""
+    completions = events.where(IS_COMPLETE).groupBy("inputs", "outputs")
+    return materialize(completions.agg(F.max("event_time").alias("last_built")))
+
+
+def _built(builds: DataFrame) -> DataFrame:
+    outputs = builds.withColumn("dataset", F.explode("outputs"))
+    return outputs.groupBy("dataset").agg(F.max("last_built").alias("last_built"))
+
+
 def _named_groups(labelled: DataFrame) -> DataFrame:
     """For groups of at least two: each node, its group's first node and the group's size."""
     labelled = materialize(labelled)
-    groups = labelled.groupBy("label").agg(*named(first="min(node)", size="count(*)"))
-    return lookup_join(labelled, groups.where("size > 1"), ["label"]).select("node", "first", "size")
+    groups = labelled.groupBy("label").agg(F.min("node").alias("first"), F.count("*").alias("size"))
+    members = lookup_join(labelled, groups.where("size > 1"), ["label"])
+    return members.select("node", "first", "size")

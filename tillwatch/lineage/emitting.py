@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.functions.instants import from_micros
+from tillwatch.functions.times import from_micros
 from tillwatch.sources.files import Folder
 from tillwatch.sources.inputs import SCHEMAS
 

@@ -1,55 +1,61 @@
 """Reading run events, and what they say about runs and edges."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import evaluated_once, named
-from tillwatch.functions.instants import parse_rfc3339, seconds_between
+from tillwatch.functions.columns import all_of, distinct_values, with_computed
 from tillwatch.functions.strict_json import json_objects, json_string, only_object
+from tillwatch.functions.times import parse_rfc3339, seconds_between
 
-IS_READABLE = " AND ".join(
-    f"{column} IS NOT NULL" for column in ("event_type", "event_time", "run_id", "job_name")
-)
 IS_COMPLETE = "event_type = 'COMPLETE'"
 ENDS_RUN = "event_type IN ('COMPLETE', 'FAIL', 'ABORT')"
-EVENT_ORDER = "struct(event_time, event_id)"
 
 _PAYLOAD = (
     "eventType variant, eventTime string, run struct<runId variant>, job struct<name variant>, "
     "inputs variant, outputs variant"
 )
+_DATASETS = "array<struct<namespace variant, name variant>>"
 
 
 def parse_events(raw: DataFrame) -> DataFrame:
-    """Add the fields of each payload. ``inputs`` and ``outputs`` become lists of distinct names."""
-    event = only_object("objects")
-    essentials = evaluated_once(
-        event_type=json_string(f"{event}.eventType"),
-        event_time=parse_rfc3339(f"{event}.eventTime"),
-        run_id=json_string(f"{event}.run.runId"),
-        job_name=json_string(f"{event}.job.name"),
-    )
+    """Add the fields of each payload, and whether it ``is_readable``.
+
+    It is if it has a type, a time, a run and a job. ``inputs`` and ``outputs`` become lists of
+    distinct dataset names.
+    """
+    event = only_object("_parsed")
+    essentials = {
+        "event_type": json_string(event["eventType"]),
+        "event_time": parse_rfc3339(event["eventTime"]),
+        "run_id": json_string(event["run"]["runId"]),
+        "job_name": json_string(event["job"]["name"]),
+    }
+    parsed = with_computed(raw, _parsed=json_objects("payload", _PAYLOAD))
     return (
-        raw.selectExpr("*", evaluated_once(objects=json_objects("payload", _PAYLOAD)))
-        .selectExpr("*", essentials)
-        .selectExpr(
-            "* EXCEPT (objects)",
-            f"{_datasets(f'{event}.inputs')} AS inputs",
-            f"{_datasets(f'{event}.outputs')} AS outputs",
-        )
+        with_computed(parsed, **essentials)
+        .withColumns({side: _datasets(event[side]) for side in ("inputs", "outputs")})
+        .withColumn("is_readable", all_of(map(F.isnotnull, essentials)))
+        .drop("_parsed")
     )
 
 
 def readable_events(raw: DataFrame) -> DataFrame:
-    """The events that have a type, a time, a run and a job."""
-    return parse_events(raw).where(IS_READABLE).drop("payload")
+    """The fields of the readable events."""
+    return parse_events(raw).where("is_readable").drop("payload", "is_readable")
+
+
+def event_order() -> Column:
+    """Events are ordered by their own time and then by id, never by their arrival."""
+    return F.struct("event_time", "event_id")
 
 
 def with_edges(events: DataFrame) -> DataFrame:
     """Replace ``inputs`` and ``outputs`` by one row per edge from an input to another output."""
     return (
-        events.selectExpr("*", "explode(inputs) AS upstream")
-        .selectExpr("* EXCEPT (inputs, outputs)", "explode(outputs) AS downstream")
+        events.withColumn("upstream", F.explode("inputs"))
+        .withColumn("downstream", F.explode("outputs"))
         .where("upstream != downstream")
+        .drop("inputs", "outputs")
     )
 
 
@@ -60,26 +66,27 @@ def observed_edges(events: DataFrame) -> DataFrame:
 
 def run_states(events: DataFrame) -> DataFrame:
     """One row per run, by event time and whatever the order of arrival."""
-    ending = f"IF({ENDS_RUN}, {EVENT_ORDER}, NULL)"
-    started = "min(IF(event_type = 'START', event_time, NULL))"
-    ended = f"max(IF({ENDS_RUN}, event_time, NULL))"
-    deliveries = events.groupBy("run_id", "event_type", "event_time").agg(
-        *named(job_name="max_by(job_name, event_id)", event_id="max(event_id)")
+    time, ends_run = F.col("event_time"), F.expr(ENDS_RUN)
+    started_at = F.min(F.when(F.col("event_type") == "START", time))
+    ended_at = F.max(F.when(ends_run, time))
+    ending = F.max_by("event_type", F.when(ends_run, event_order()))
+    delivered_once = events.groupBy("run_id", "event_type", "event_time").agg(
+        F.max_by("job_name", "event_id").alias("job_name"), F.max("event_id").alias("event_id")
     )
-    return deliveries.groupBy("run_id").agg(
-        *named(
-            job_name=f"max_by(job_name, {EVENT_ORDER})",
-            started_at=started,
-            ended_at=ended,
-            run_state=f"coalesce(max_by(event_type, {ending}), 'OPEN')",
-            duration_seconds=seconds_between(started, ended),
-            events="CAST(count(*) AS int)",
-        )
+    return delivered_once.groupBy("run_id").agg(
+        F.max_by("job_name", event_order()).alias("job_name"),
+        started_at.alias("started_at"),
+        ended_at.alias("ended_at"),
+        F.coalesce(ending, F.lit("OPEN")).alias("run_state"),
+        seconds_between(started_at, ended_at).alias("duration_seconds"),
+        F.count("*").cast("int").alias("events"),
     )
 
 
-def _datasets(entries: str) -> str:
+def _datasets(entries: Column) -> Column:
     """Entries that lack a string namespace or name are skipped; anything but a list is empty."""
-    typed = f"try_cast({entries} AS array<struct<namespace variant, name variant>>)"
-    name = f"concat({json_string('entry.namespace')}, '.', {json_string('entry.name')})"
-    return f"coalesce(array_distinct(array_compact(transform({typed}, entry -> {name}))), array())"
+
+    def name_of(entry: Column) -> Column:
+        return F.concat(json_string(entry["namespace"]), F.lit("."), json_string(entry["name"]))
+
+    return distinct_values(F.transform(entries.try_cast(_DATASETS), name_of))

@@ -1,5 +1,6 @@
 """What the lineage queries return, stated plainly in DuckDB's SQL for the tests."""
 
+from tillwatch.catalog.expected_sql import SCHEMA_CHANGES
 from tillwatch.logs.expected_sql import json_text, json_time
 
 
@@ -15,7 +16,8 @@ _GRAPH = f"""
 WITH RECURSIVE run_events AS (
     SELECT *, {json_text("body", "$.eventType")} AS event_type,
            {json_time("body", "$.eventTime")} AS event_time,
-           {json_text("body", "$.run.runId")} AS run_id, {json_text("body", "$.job.name")} AS job_name
+           {json_text("body", "$.run.runId")} AS run_id,
+           {json_text("body", "$.job.name")} AS job_name
     FROM (SELECT event_id, if(json_valid(payload), payload, NULL) AS body FROM lineage_events)
     WHERE event_type || run_id || job_name IS NOT NULL AND event_time IS NOT NULL),
 inputs AS {_datasets("inputs")},
@@ -47,7 +49,8 @@ RUN_STATES = f"""{_GRAPH}
 SELECT run_id, last(job_name ORDER BY event_time, event_id) AS job_name,
        min(event_time) FILTER (event_type = 'START') AS started_at,
        max(event_time) FILTER (is_end) AS ended_at,
-       coalesce(last(event_type ORDER BY event_time, event_id) FILTER (is_end), 'OPEN') AS run_state,
+       coalesce(last(event_type ORDER BY event_time, event_id) FILTER (is_end), 'OPEN')
+           AS run_state,
        (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS duration_seconds,
        count(DISTINCT (event_type, event_time))::int AS events
 FROM (SELECT *, event_type IN ('COMPLETE', 'FAIL', 'ABORT') AS is_end FROM run_events)
@@ -105,3 +108,13 @@ SELECT *, age_hours > 24 AS overdue,
        (SELECT count(*) FROM edges JOIN built ON built.dataset = upstream
         WHERE downstream = aged.dataset AND built.last_built > aged.last_built)::int AS newer_inputs
 FROM aged"""
+
+CHANGE_IMPACT = f"""{_GRAPH},
+changed AS (
+    SELECT table_fqn, max(scanned_at) AS changed_at, count(*) AS breaking_changes
+    FROM ({SCHEMA_CHANGES}) WHERE change_kind IN ('dropped', 'retyped') GROUP BY ALL)
+SELECT table_fqn, downstream AS dataset, depth AS distance, changed_at, breaking_changes,
+       EXISTS (FROM run_events JOIN outputs USING (event_id)
+               WHERE event_type = 'COMPLETE' AND outputs.dataset = downstream
+                 AND event_time > changed_at) AS rebuilt_since
+FROM changed JOIN paths ON upstream = table_fqn"""

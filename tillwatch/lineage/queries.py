@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.catalog.consistency import schema_changes
 from tillwatch.catalog.manifest import declared_edges
 from tillwatch.lineage import analysis
 from tillwatch.lineage.events import observed_edges, readable_events, run_states
@@ -46,6 +47,12 @@ def lineage_failure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.failure_impact(_events(spark, data_dir))
 
 
+def schema_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The datasets downstream of dropped or retyped columns, and whether they have built since."""
+    changes = schema_changes(read_input(spark, data_dir, "schema_scans"))
+    return analysis.change_impact(changes, _events(spark, data_dir))
+
+
 def lineage_declared_vs_observed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dependencies that runs confirm, never show, or add undeclared."""
     declared = declared_edges(read_input(spark, data_dir, "model_nodes"))

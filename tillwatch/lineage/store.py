@@ -1,63 +1,83 @@
 """The stored graph of all edges that runs have ever shown."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import named
-from tillwatch.lineage.events import IS_COMPLETE, IS_READABLE, parse_events, with_edges
-from tillwatch.sources.scratch import materialize
+from tillwatch.lineage.events import IS_COMPLETE, parse_events, with_edges
+from tillwatch.sources.scratch import materialize_measured
 from tillwatch.sources.tables import StoredTable
 
 _EDGE = ["upstream", "downstream"]
-_SIGHTINGS = {"first_seen": "min(first_seen)", "latest": "max(latest)"}
+_COMPLETION = ["event_id", "event_time", "run_id", "job_name", "inputs", "outputs"]
 
 
-def completed_events(raw: DataFrame, quarantine: StoredTable) -> DataFrame:
-    """Parse events once, add the unreadable ones to a quarantine and return the COMPLETE ones."""
-    parsed = materialize(
+def screen_events(raw: DataFrame, quarantine: StoredTable) -> tuple[DataFrame, Column]:
+    """Parse events once, and add the unreadable ones to a quarantine.
+
+    Returns the COMPLETE events, and a condition that only ids in the range of this load meet.
+    """
+    is_readable = F.col("is_readable")
+    parsed, ids = materialize_measured(
         parse_events(raw)
-        .where(f"{IS_COMPLETE} OR NOT ({IS_READABLE})")
-        .selectExpr("* EXCEPT (payload)", f"IF({IS_READABLE}, NULL, payload) AS payload")
+        .where(F.expr(IS_COMPLETE) | ~is_readable)
+        .withColumn("payload", F.when(~is_readable, F.col("payload"))),
+        lowest=F.min("event_id"),
+        highest=F.max("event_id"),
     )
-    quarantine.insert_absent(parsed.where(f"NOT ({IS_READABLE})").select(*raw.columns), ["event_id"])
-    return parsed.where(IS_READABLE).drop("payload")
+    same_ids = F.col("event_id").between(ids["lowest"], ids["highest"])
+    unreadable = parsed.where(~is_readable).select(*raw.columns)
+    quarantine.insert_absent(unreadable, ["event_id"], among=same_ids)
+    return parsed.where(is_readable).select(*_COMPLETION), same_ids
 
 
 class LineageStore:
-    """The tables ``edges``, ``edge_runs`` and ``quarantine`` below one folder.
+    """The tables ``edges``, ``completions`` and ``quarantine`` below one folder.
 
-    ``edge_runs`` remembers which run showed which edge, so that a run delivered again is not
-    counted again. Both tables are hashed into ``buckets`` folders by edge, and a merge rewrites
-    only those that it touches. A store keeps the number that it was created with.
+    ``completions`` only ever grows, in numbered loads. ``edges`` notes the last load that it
+    includes, so a stop between the two is made good by the next ingest.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
-        self.edges = StoredTable(spark, f"{folder}/edges", partition_by="bucket")
-        self.edge_runs = StoredTable(spark, f"{folder}/edge_runs", partition_by="bucket")
+    def __init__(self, spark: SparkSession, folder: str):
+        self.edges = StoredTable(spark, f"{folder}/edges")
+        self.completions = StoredTable(spark, f"{folder}/completions")
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
-        self._buckets = self.edge_runs.mark("buckets", buckets)
 
     def ingest(self, raw: DataFrame) -> None:
         """Merge events in. Neither their order nor merging some of them again matters."""
-        sightings = with_edges(completed_events(raw, self.quarantine)).selectExpr(
-            f"pmod(hash(upstream, downstream), {self._buckets}) AS bucket",
-            *_EDGE,
-            "run_id",
-            "event_time AS first_seen",
-            "struct(event_time, event_id, job_name) AS latest",
-        )
-        touched = self.edge_runs.upsert(
-            sightings,
-            lambda rows: rows.groupBy("bucket", *_EDGE, "run_id").agg(*named(**_SIGHTINGS)),
-            buckets=self._buckets,
-        )
-        edges = self.edge_runs.read(touched).groupBy("bucket", *_EDGE)
-        self.edges.replace(
-            edges.agg(*named(runs="count(*)", **_SIGHTINGS)).selectExpr(
-                "* EXCEPT (latest)", "latest.event_time AS last_seen", "latest.job_name AS last_job"
-            ),
-            touched,
+        events, same_ids = screen_events(raw, self.quarantine)
+        load = self.completions.mark("load", 0) + 1
+        numbered = events.withColumn("load", F.lit(load))
+        self.completions.insert_absent(numbered, ["event_id"], among=same_ids, load=load)
+
+        sightings = self._sightings_after(self.edges.mark("load", 0))
+        if self.edges.exists():
+            sightings = sightings.unionByName(self.edges.read())
+        merged = sightings.groupBy(*_EDGE).agg(
+            F.sum("runs").alias("runs"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("latest").alias("latest"),
         )
+        self.edges.replace(merged, load=load)
 
     def read(self) -> DataFrame:
         """Each edge with its number of runs, when it was seen, and the job that showed it last."""
-        return self.edges.read().drop("bucket")
+        latest = ["latest.event_time AS last_seen", "latest.job_name AS last_job"]
+        return self.edges.read().selectExpr(*_EDGE, "runs", "first_seen", *latest)
+
+    def _sightings_after(self, merged_load: int) -> DataFrame:
+        """One row per edge and run of the later loads; it counts unless that run had the edge."""
+        history, is_new = self.completions.read(), F.col("load") > merged_load
+        events = history.where(is_new)
+        if merged_load:
+            runs = events.select("run_id").distinct()
+            events = events.unionByName(history.where(~is_new).join(runs, "run_id", "semi"))
+        return (
+            with_edges(events)
+            .groupBy(*_EDGE, "run_id")
+            .agg(
+                F.bool_and(is_new).cast("bigint").alias("runs"),
+                F.min("event_time").alias("first_seen"),
+                F.max(F.struct("event_time", "event_id", "job_name")).alias("latest"),
+            )
+            .drop("run_id")
+        )

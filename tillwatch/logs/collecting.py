@@ -1,10 +1,11 @@
 """From raw container output to labelled log lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import evaluated_once, literal, named
-from tillwatch.functions.instants import HOUR, parse_rfc3339, shifted, utc_date
-from tillwatch.functions.strict_json import json_objects, json_string, only_object
+from tillwatch.functions.columns import any_of, first_match, with_computed
+from tillwatch.functions.times import HOUR, shifted, utc_date
+from tillwatch.logs.envelopes import unwrap
 
 # A container is collected if its name contains one of these.
 LISTED_CONTAINERS = (
@@ -42,23 +43,20 @@ LINE_SCHEMA = (
 )
 LINE_COLUMNS = [column.split()[0] for column in LINE_SCHEMA.split(", ")]
 
-_ENVELOPE = "log variant, stream string, time string"
-_IS_LISTED = " OR ".join(f"contains(container_name, {literal(n)})" for n in LISTED_CONTAINERS)
-_IS_READABLE = "line IS NOT NULL AND log_time IS NOT NULL"
-_IS_DEBUG = "level <=> 'DEBUG'"
-_IS_TOO_OLD = f"log_time < {shifted('received_at', -MAX_AGE_SECONDS)}"
-
 
 def with_outcome(raw: DataFrame) -> DataFrame:
     """Every raw row with its labels and its ``outcome``: stored, or why it is dropped."""
-    outcome = f"""
-        CASE WHEN NOT listed THEN 'not_listed'
-             WHEN NOT ({_IS_READABLE}) THEN 'unreadable'
-             WHEN {_IS_DEBUG} THEN 'debug_log_filtered'
-             WHEN {_IS_TOO_OLD} THEN 'too_old'
-             ELSE 'stored' END AS outcome"""
-    marked = raw.selectExpr("*", f"{_IS_LISTED} AS listed")
-    return _labelled(marked, "IF(listed, envelope, NULL)").selectExpr("*", outcome).drop("listed")
+    is_listed = F.col("_is_listed")
+    outcome = (
+        F.when(~is_listed, "not_listed")
+        .when(~_is_readable(), "unreadable")
+        .when(_is_debug(), "debug_log_filtered")
+        .when(_is_too_old(), "too_old")
+        .otherwise("stored")
+    )
+    marked = with_computed(raw, _is_listed=_is_listed())
+    unwrapped = unwrap(marked, F.when(is_listed, F.col("envelope")))
+    return _labelled(unwrapped).withColumn("outcome", outcome).drop("_is_listed")
 
 
 def readable_lines(raw: DataFrame, *columns: str) -> DataFrame:
@@ -67,49 +65,65 @@ def readable_lines(raw: DataFrame, *columns: str) -> DataFrame:
 
 
 def stored_lines(raw: DataFrame, *columns: str) -> DataFrame:
-    """``log_id`` and ``columns`` of each line that the store would keep, once.
+    """``log_id`` and ``columns`` (default: all) of each line that the store would keep, once.
 
     Only the named columns go through the shuffle that removes copies, and later filters on them
     are applied before it.
     """
-    kept = _readable(raw).where(f"NOT ({_IS_DEBUG}) AND NOT ({_IS_TOO_OLD})")
+    kept = _readable(raw).where(~_is_debug() & ~_is_too_old())
     return kept.select("log_id", *(columns or LINE_COLUMNS[1:])).distinct()
 
 
 def drop_counts(raw: DataFrame) -> DataFrame:
     """Account for every raw row, per container and outcome."""
-    (size,) = named(bytes="coalesce(octet_length(envelope), 0)")
-    totals = named(lines="count(*)", extra_copies="sum(count - 1)", envelope_bytes="sum(bytes)")
-    lines = with_outcome(raw).groupBy("log_id", "container_name", "outcome", size).count()
-    return lines.groupBy("container_name", "outcome").agg(*totals)
+    size = F.zeroifnull(F.octet_length("envelope")).alias("bytes")
+    return (
+        with_outcome(raw)
+        .groupBy("log_id", "container_name", "outcome", size)
+        .count()
+        .groupBy("container_name", "outcome")
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum(F.col("count") - 1).alias("extra_copies"),
+            F.sum("bytes").alias("envelope_bytes"),
+        )
+    )
 
 
 def _readable(raw: DataFrame) -> DataFrame:
-    return _labelled(raw.where(_IS_LISTED), "envelope").where(_IS_READABLE)
+    return _labelled(unwrap(raw.where(_is_listed()), F.col("envelope")).where(_is_readable()))
+
+
+def _labelled(unwrapped: DataFrame) -> DataFrame:
+    name = F.col("container_name")
+    level = F.regexp_extract("line", f"(?i){LEVEL_WORDS}", 0)
+    return with_computed(unwrapped, level=level).withColumns(
+        {
+            "level": F.nullif("level", F.lit("")),
+            "log_date": utc_date("log_time"),
+            "container": F.coalesce(_after("/", name), name),
+            "project": first_match((name.startswith(p), label) for p, label in PROJECTS.items()),
+            "service": F.coalesce(*(_after(prefix, name) for prefix in PROJECTS)),
+        }
+    )
 
 
-def _labelled(raw: DataFrame, envelope: str) -> DataFrame:
-    fields = only_object("objects")
-    unwrapped = evaluated_once(
-        line=json_string(f"{fields}.log"),
-        stream=f"{fields}.stream",
-        log_time=parse_rfc3339(f"{fields}.time"),
-    )
-    return (
-        raw.selectExpr("*", evaluated_once(objects=json_objects(envelope, _ENVELOPE)))
-        .selectExpr("*", unwrapped)
-        .selectExpr("*", evaluated_once(found=f"regexp_extract(line, '(?i){LEVEL_WORDS}', 0)"))
-        .selectExpr(
-            "* EXCEPT (objects, found)",
-            "nullif(found, '') AS level",
-            f"{utc_date('log_time')} AS log_date",
-            "substr(container_name, IF(startswith(container_name, '/'), 2, 1)) AS container",
-            f"{_by_prefix({p: literal(project) for p, project in PROJECTS.items()})} AS project",
-            f"{_by_prefix({p: f'substr(container_name, {len(p) + 1})' for p in PROJECTS})} AS service",
-        )
-    )
+def _after(prefix: str, name: Column) -> Column:
+    return F.when(name.startswith(prefix), F.substr(name, F.lit(len(prefix) + 1)))
+
+
+def _is_listed() -> Column:
+    name = F.col("container_name")
+    return any_of(name.contains(listed) for listed in LISTED_CONTAINERS)
+
+
+def _is_readable() -> Column:
+    return F.isnotnull("line") & F.isnotnull("log_time")
+
+
+def _is_debug() -> Column:
+    return F.col("level").eqNullSafe("DEBUG")
 
 
-def _by_prefix(values: dict[str, str]) -> str:
-    branches = (f"WHEN startswith(container_name, {literal(p)}) THEN {v}" for p, v in values.items())
-    return f"CASE {' '.join(branches)} END"
+def _is_too_old() -> Column:
+    return F.col("log_time") < shifted("received_at", -MAX_AGE_SECONDS)

@@ -1,15 +1,15 @@
 """Refreshing all nine panels of the log dashboard for one time range."""
 
 from datetime import datetime, timedelta
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import literal, named
-from tillwatch.functions.instants import instant
+from tillwatch.functions.times import instant
 from tillwatch.logs import panels
 from tillwatch.logs.search import within
 from tillwatch.logs.store import LogStore
+from tillwatch.operators.joins import union_all
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import StoredTable
 
@@ -20,47 +20,52 @@ def refresh_dashboard(store: LogStore, output: str, start: datetime, end: dateti
     Rates cover the five minutes before ``end``; the other panels cover the range. A list panel's
     figure is the number of lines that it shows.
     """
-    spark, stored = store.lines.spark, store.lines.read()
-    in_range = within(stored, start, end)
-    rate_start = end - timedelta(seconds=panels.RATE_SECONDS)
-
+    spark, lines = store.lines.spark, store.lines.read()
     lists = StoredTable(spark, f"{output}/lists", sort_by=["panel", "label", "position"])
-    shown = ["position", "log_id", "log_time", "level"]
-    errors = panels.error_stream(in_range).selectExpr(
-        "'error_stream' AS panel", "'' AS label", *shown, "formatted AS line"
+    lists.replace(_list_panels(within(lines, start, end)))
+    shown = lists.read().groupBy("panel", "label").agg(F.count("*").cast("double").alias("amount"))
+
+    figures = StoredTable(spark, f"{output}/figures")
+    figures.replace(union_all([*_chart_panels(lines, start, end), shown]))
+    return figures.read()
+
+
+def _list_panels(lines: DataFrame) -> DataFrame:
+    entry = ["position", "log_id", "log_time", "level"]
+    errors = panels.error_stream(lines).selectExpr(
+        "'error_stream' AS panel", "'' AS label", *entry, "formatted AS line"
     )
-    tails = panels.container_tails(in_range).selectExpr(
-        "'container_tail' AS panel", "container AS label", *shown, "line"
+    tails = panels.container_tails(lines).selectExpr(
+        "'container_tail' AS panel", "container AS label", *entry, "line"
     )
-    lists.replace(errors.unionByName(tails))
+    return errors.unionByName(tails)
+
 
+def _chart_panels(lines: DataFrame, start: datetime, end: datetime) -> list[DataFrame]:
+    """The four charts, from one pass over the store."""
+    rate_start, time = end - timedelta(seconds=panels.RATE_SECONDS), F.col("log_time")
     counts = materialize(
-        within(stored, min(start, rate_start), end)
+        within(lines, min(start, rate_start), end)
         .groupBy("project", "service", "container", "level")
         .agg(
-            *named(
-                lines=f"count_if(log_time > {instant(start)})",
-                recent=f"count_if(log_time > {instant(rate_start)})",
-            )
+            F.count_if(time > instant(start)).alias("in_range"),
+            F.count_if(time > instant(rate_start)).alias("recent"),
         )
     )
-    in_project, rate = counts.where("project IS NOT NULL"), f"sum(recent) / {panels.RATE_SECONDS}"
-    containers = _figure(in_project, "top_containers", "container", "sum(lines)")
-    parts = [
-        _figure(in_project, "volume_by_project", "project", rate),
-        _figure(counts.where("level = 'ERROR'"), "error_rate_by_service", "service", rate),
-        _figure(in_project, "level_distribution", "level", "sum(lines)"),
-        containers.orderBy(["amount", "label"], ascending=[0, 1]).limit(panels.TOP_CONTAINERS),
-        lists.read().groupBy("panel", "label").agg(*named(amount="CAST(count(*) AS double)")),
+    in_project, errors = counts.where("project IS NOT NULL"), counts.where("level = 'ERROR'")
+    total, rate = F.sum("in_range"), F.sum("recent") / panels.RATE_SECONDS
+    containers = _chart(in_project, "top_containers", "container", total)
+    return [
+        _chart(in_project, "volume_by_project", "project", rate),
+        _chart(errors, "error_rate_by_service", "service", rate),
+        _chart(in_project, "level_distribution", "level", total),
+        containers.orderBy(F.desc("amount"), "label").limit(panels.TOP_CONTAINERS),
     ]
-    figures = StoredTable(spark, f"{output}/figures")
-    figures.replace(reduce(DataFrame.unionByName, parts))
-    return figures.read()
 
 
-def _figure(counts: DataFrame, panel: str, label: str, amount: str) -> DataFrame:
+def _chart(counts: DataFrame, panel: str, label: str, amount: Column) -> DataFrame:
     return (
-        counts.groupBy(*named(panel=literal(panel), label=f"coalesce({label}, '')"))
-        .agg(*named(amount=f"CAST({amount} AS double)"))
+        counts.groupBy(F.lit(panel).alias("panel"), F.coalesce(label, F.lit("")).alias("label"))
+        .agg(amount.cast("double").alias("amount"))
         .where("amount > 0")
     )

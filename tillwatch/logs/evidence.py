@@ -3,68 +3,43 @@
 Both jobs are range joins whose two sides grow with the platform. Neither forms the pairs.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import literal, named, over
-from tillwatch.functions.instants import MICROS, MINUTE
+from tillwatch.functions.columns import one_row_each, record
+from tillwatch.functions.times import MICROS, MINUTE
 from tillwatch.operators.covering import aggregate_covering
-from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.joins import lookup_join, union_all
 from tillwatch.operators.running import running
+from tillwatch.operators.spans import cut_at_blocks
 from tillwatch.sources.scratch import materialize
 
 CONTEXT_SECONDS = 5 * MINUTE
 AFTERMATH_SECONDS = MINUTE
 
-_WORKFLOW_NAME = r"dag_id=(\w*)"
+# What precedes the name of a workflow in the scheduler's lines.
+WORKFLOW_MARKER = "dag_id="
 
+_ATTEMPT = ["attempt_id", "dag_id", "task_id"]
 
-def errors_before(
-    alerts: DataFrame, lines: DataFrame, seconds: int = CONTEXT_SECONDS
-) -> DataFrame:
+
+def errors_before(alerts: DataFrame, lines: DataFrame, seconds: int = CONTEXT_SECONDS) -> DataFrame:
     """Add the ERROR lines in ``(starts_at - seconds, starts_at]`` and the container with most."""
     reach = seconds * MICROS
-    bits = reach.bit_length()
-    alerts = materialize(alerts.selectExpr("*", "unix_micros(starts_at) AS point"))
+    block_bits = reach.bit_length()
+    points = materialize(alerts.withColumn("point", F.unix_micros("starts_at")))
+    errors = F.col("recent_errors")
     context = aggregate_covering(
-        _recent_error_counts(lines, reach, bits),
-        alerts,
-        bits,
-        errors=("sum", "recent_errors"),
-        loudest=("min", "struct(-recent_errors AS quietness, container_name)"),
-    )
-    return lookup_join(alerts, context, ["point"]).selectExpr(
-        "* EXCEPT (point, errors, loudest)",
-        "coalesce(errors, 0) AS error_lines",
-        "loudest.container_name AS top_container",
-    )
-
-
-def _recent_error_counts(lines: DataFrame, reach: int, bits: int) -> DataFrame:
-    """Per container, the spans in which its number of recent errors stays the same.
-
-    A line counts from its own time for ``reach`` microseconds. That stretch is cut at the edges of
-    blocks of ``2 ** bits``, so that each block can be summed up without the others.
-    """
-    changes = (
-        f"stack(2, greatest(at, shiftleft(block, {bits})), 1, "
-        f"least(at + {reach}, shiftleft(block + 1, {bits})), -1) AS (span_start, change)"
+        _recent_error_counts(lines, reach, 2**block_bits),
+        points,
+        block_bits,
+        error_lines=(F.sum, errors),
+        loudest=(F.min, record(rank=-errors, name=F.col("container_name"))),
     )
-    blocks = f"sequence(shiftright(at, {bits}), shiftright(at + {reach - 1}, {bits}))"
-    in_order = over(["container_name", "block"], "span_start")
-    return (
-        lines.where("level = 'ERROR'")
-        .selectExpr("container_name", "unix_micros(log_time) AS at")
-        .selectExpr("*", f"explode({blocks}) AS block")
-        .selectExpr("container_name", "block", changes)
-        .groupBy("container_name", "block", "span_start")
-        .agg(*named(change="sum(change)"))
-        .selectExpr(
-            "container_name",
-            "span_start",
-            f"lead(span_start) {in_order} AS span_end",
-            f"sum(change) {in_order} AS recent_errors",
-        )
-        .where("recent_errors > 0")
+    return lookup_join(points, context, ["point"]).select(
+        *alerts.columns,
+        F.zeroifnull("error_lines").alias("error_lines"),
+        F.col("loudest.name").alias("top_container"),
     )
 
 
@@ -74,36 +49,68 @@ def failed_attempt_evidence(task_runs: DataFrame, lines: DataFrame) -> DataFrame
     Both ends of each attempt are placed among the workflow's lines and told what lies ahead of
     them. The evidence is the difference between the two.
     """
-    naming = lines.where("contains(line, 'dag_id=')").selectExpr(
-        f"regexp_extract(line, {literal(_WORKFLOW_NAME)}, 1) AS dag_id",
-        "unix_micros(log_time) AS at",
+    naming = lines.where(F.col("line").contains(WORKFLOW_MARKER)).select(
+        F.regexp_extract("line", rf"{WORKFLOW_MARKER}(\w*)", 1).alias("dag_id"),
+        F.unix_micros("log_time").alias("at"),
         "log_id",
-        "level <=> 'ERROR' AS is_error",
-    )
-    opens = "unix_micros(started_at)"
-    closed = f"unix_micros(ended_at) + {AFTERMATH_SECONDS * MICROS + 1}"
-    # An attempt without a usable range takes part with weight 0.
-    ends = (
-        f"inline(IF({opens} < {closed}, "
-        f"array(struct({opens} AS at, 1 AS weight), struct({closed} AS at, -1 AS weight)), "
-        "array(struct(unix_micros(scheduled_at) AS at, 0 AS weight))))"
+        F.col("level").eqNullSafe("ERROR").alias("is_error"),
     )
-    attempt = ["attempt_id", "dag_id", "task_id"]
-    probes = task_runs.where("task_state = 'failed'").selectExpr(*attempt, ends)
+    is_error, weight = F.col("is_error"), F.col("weight")
     ahead = running(
-        materialize(naming).unionByName(probes, allowMissingColumns=True),
+        union_all([materialize(naming), _ends_of_failed_attempts(task_runs)]),
         ["dag_id"],
-        "at",
+        -F.col("at"),
         10 * MINUTE * MICROS,
-        backward=True,
-        lines_ahead=("sum", "IF(log_id IS NULL, 0, 1)"),
-        errors_ahead=("sum", "IF(is_error, 1, 0)"),
-        next_error=("min", "IF(is_error, struct(at, log_id), NULL)"),
+        lines_ahead=(F.sum, F.isnotnull("log_id").cast("int")),
+        errors_ahead=(F.sum, F.when(is_error, 1).otherwise(0)),
+        next_error=(F.min, F.when(is_error, F.struct("at", "log_id"))),
     )
-    errors = "sum(weight * errors_ahead)"
-    evidence = named(
-        lines="sum(weight * lines_ahead)",
-        error_lines=errors,
-        first_error_log_id=f"IF({errors} > 0, max_by(next_error.log_id, weight), NULL)",
+    errors = F.sum(weight * F.col("errors_ahead"))
+    return (
+        ahead.where("attempt_id IS NOT NULL")
+        .groupBy(*_ATTEMPT)
+        .agg(
+            F.sum(weight * F.col("lines_ahead")).alias("lines"),
+            errors.alias("error_lines"),
+            F.when(errors > 0, F.max_by("next_error.log_id", weight)).alias("first_error_log_id"),
+        )
     )
-    return ahead.where("attempt_id IS NOT NULL").groupBy(*attempt).agg(*evidence)
+
+
+def _recent_error_counts(lines: DataFrame, reach: int, block_size: int) -> DataFrame:
+    """Per container, the spans in which its number of recent errors stays the same.
+
+    A line counts from its own time for ``reach`` microseconds. That stretch is cut at the edges of
+    the blocks, so that each block can be summed up without the others.
+    """
+    at = F.unix_micros("log_time")
+    stretches = lines.where("level = 'ERROR'").select(
+        "container_name", at.alias("span_start"), (at + reach).alias("span_end")
+    )
+    changes = one_row_each(
+        record(at=F.col("span_start"), change=1), record(at=F.col("span_end"), change=-1)
+    )
+    in_order = Window.partitionBy("container_name", "block").orderBy("at")
+    return (
+        cut_at_blocks(stretches, block_size)
+        .select("container_name", "block", changes)
+        .groupBy("container_name", "block", "at")
+        .agg(F.sum("change").alias("change"))
+        .select(
+            "container_name",
+            F.col("at").alias("span_start"),
+            F.lead("at").over(in_order).alias("span_end"),
+            F.sum("change").over(in_order).alias("recent_errors"),
+        )
+        .where("recent_errors > 0")
+    )
+
+
+def _ends_of_failed_attempts(task_runs: DataFrame) -> DataFrame:
+    """Each start with weight 1 and each end with -1. An attempt without a range has weight 0."""
+    first = F.unix_micros("started_at")
+    beyond = F.unix_micros("ended_at") + (AFTERMATH_SECONDS * MICROS + 1)
+    ends = F.when(
+        first < beyond, F.array(record(at=first, weight=1), record(at=beyond, weight=-1))
+    ).otherwise(F.array(record(at=F.unix_micros("scheduled_at"), weight=0)))
+    return task_runs.where("task_state = 'failed'").select(*_ATTEMPT, F.inline(ends))

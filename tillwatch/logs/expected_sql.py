@@ -126,12 +126,14 @@ WHERE project = 'project-a' AND regexp_full_match(service, 'kafka.*|clickhouse')
 
 RETENTION_BY_DAY = f"""{_LINES}
 SELECT log_date, count(*) AS lines_before, count(*) FILTER (expired) AS lines_deleted,
-       count(*) FILTER (NOT expired) AS lines_kept, min(log_time) FILTER (NOT expired) AS oldest_kept
+       count(*) FILTER (NOT expired) AS lines_kept,
+       min(log_time) FILTER (NOT expired) AS oldest_kept
 FROM (SELECT *, log_time < now - INTERVAL 336 HOUR AS expired FROM stored) GROUP BY ALL"""
 
 LEVEL_AUDIT = rf"""{_LINES}
 SELECT coalesce(level, '') AS level,
-       replace(upper(regexp_extract(line, '(?i)\b(ERROR|WARN|WARNING|INFO|DEBUG|FATAL|CRITICAL)\b')),
+       replace(upper(regexp_extract(line,
+                                    '(?i)\b(ERROR|WARN|WARNING|INFO|DEBUG|FATAL|CRITICAL)\b')),
                'ING', '') AS word_level,
        count(*) AS lines, count(DISTINCT container_name) AS containers, min(log_id) AS first_log_id
 FROM judged WHERE outcome NOT IN ('not_listed', 'unreadable') GROUP BY 1, 2"""

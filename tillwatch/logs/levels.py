@@ -4,23 +4,17 @@ from datetime import datetime
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import case_of, literal, literals, named
-from tillwatch.functions.instants import instant
+from tillwatch.functions.columns import look_up
+from tillwatch.functions.times import instant
 from tillwatch.logs.collecting import LEVEL_WORDS
 from tillwatch.sources.scratch import materialize_measured
 
 _WHOLE_WORD = rf"(?i)(?<!\w)(?:WARNING|{LEVEL_WORDS})(?!\w)"
 _WORD_WITH_LEVEL = rf"(?i)(?<!\S)\S*?(?:{LEVEL_WORDS})\S*"
-_CLASSES = {
-    "DEBUG": "DEBUG",
-    "INFO": "INFO",
-    "WARN": "WARN",
-    "ERROR": "ERROR",
-    "FATAL": "ERROR",
-    "CRITICAL": "ERROR",
-}
+_SYNONYMS = {"FATAL": "ERROR", "CRITICAL": "ERROR"}
 
 # Words are hashed to this many features, which fixes the model's size at 2 MB.
 _FEATURES = 2**16
@@ -28,14 +22,17 @@ _FEATURES = 2**16
 
 def audit_levels(lines: DataFrame) -> DataFrame:
     """Count lines by the collector's level and the level that whole words would give."""
-    whole_word = f"upper(regexp_extract(line, {literal(_WHOLE_WORD)}, 0))"
-    levels = named(
-        level="coalesce(level, '')", word_level=f"replace({whole_word}, 'WARNING', 'WARN')"
+    whole_word = F.upper(F.regexp_extract("line", _WHOLE_WORD, 0))
+    word_level = F.replace(whole_word, F.lit("WARNING"), F.lit("WARN"))
+    return (
+        lines.fillna({"level": ""})
+        .groupBy("level", word_level.alias("word_level"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_distinct("container_name").alias("containers"),
+            F.min("log_id").alias("first_log_id"),
+        )
     )
-    figures = named(
-        lines="count(*)", containers="count(DISTINCT container_name)", first_log_id="min(log_id)"
-    )
-    return lines.groupBy(*levels).agg(*figures)
 
 
 def predict_levels(lines: DataFrame, recent_from: datetime) -> DataFrame:
@@ -45,26 +42,29 @@ def predict_levels(lines: DataFrame, recent_from: datetime) -> DataFrame:
     are hidden from it, as are numbers; lines that are then equal train as one weighted example.
     With nothing to learn from, every line is taken for INFO.
     """
-    hidden = f"lower(regexp_replace(line, {literal(_WORD_WITH_LEVEL)}, ''))"
-    worded = lines.selectExpr(
-        "log_id",
-        f"received_at >= {instant(recent_from)} AS recent",
-        f"{case_of('upper(level)', _CLASSES)} AS known_level",
-        f"array_distinct(regexp_extract_all({hidden}, {literal(r'[\p{L}\p{M}]+')}, 0)) AS words",
-    )
+    is_recent = F.col("received_at") >= instant(recent_from)
+    lines = lines.withColumn("known_level", look_up(F.upper("level"), _SYNONYMS, F.upper("level")))
     examples, seen = materialize_measured(
-        worded.where("NOT recent AND known_level IS NOT NULL")
-        .groupBy("words", "known_level")
-        .count(),
-        levels="array_sort(collect_set(known_level))",
+        lines.where(~is_recent & F.isnotnull("level"))
+        .groupBy("known_level", F.regexp_replace("line", "[0-9]+", "0").alias("line"))
+        .count()
+        .select("known_level", "count", _words()),
+        levels=F.array_sort(F.collect_set("known_level")),
     )
-    recent, levels = worded.where("recent"), f"array({literals(seen['levels'] or ['INFO'])})"
+    levels = F.lit(seen["levels"] or ["INFO"])
+    recent = lines.where(is_recent).select("log_id", "known_level", _words())
     if len(seen["levels"]) < 2:
-        return recent.selectExpr("log_id", "known_level", f"{levels}[0] AS predicted_level")
+        return recent.drop("words").withColumn("predicted_level", levels[0])
 
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_FEATURES)
-    labelled = examples.selectExpr("*", f"array_position({levels}, known_level) - 1 AS label")
-    model = NaiveBayes(weightCol="count", smoothing=0.001).fit(hashing.transform(labelled))
-    return model.transform(hashing.transform(recent)).selectExpr(
-        "log_id", "known_level", f"{levels}[CAST(prediction AS int)] AS predicted_level"
-    )
+    labelled = examples.withColumn("label", F.array_position(levels, F.col("known_level")) - 1)
+    learner = NaiveBayes(weightCol="count", smoothing=0.001, rawPredictionCol="", probabilityCol="")
+    predicted = learner.fit(hashing.transform(labelled)).transform(hashing.transform(recent))
+    level = F.get(levels, F.col("prediction").cast("int"))
+    return predicted.select("log_id", "known_level", level.alias("predicted_level"))
+
+
+def _words() -> Column:
+    visible = F.lower(F.regexp_replace("line", _WORD_WITH_LEVEL, ""))
+    words = F.regexp_extract_all(visible, F.lit(r"[\p{L}\p{M}]+"), 0)
+    return F.array_distinct(words).alias("words")

@@ -1,8 +1,9 @@
 """What the lines say: the most frequent errors, and the templates behind all messages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import evaluated_once, literal, named
+from tillwatch.functions.columns import with_computed
 from tillwatch.logs.collecting import LEVEL_WORDS
 from tillwatch.operators.joins import lookup_join
 from tillwatch.sources.scratch import materialize
@@ -22,14 +23,16 @@ def frequent_errors(lines: DataFrame, share: float = 0.01) -> DataFrame:
     frequent-items sketch of fixed size, whose counts are off by less than a tenth of the share. So
     no message at the share is missed, and none below half of it is reported.
     """
-    message = r"regexp_replace(substring_index(line, '\n', 1), '[0-9]+', '#')"
-    candidates, tracked = round(2 / share), round(40 / share)
+    message = F.regexp_replace(F.substring_index("line", "\n", 1), "[0-9]+", "#")
+    reported, tracked = F.lit(round(2 / share)), F.lit(round(40 / share))
     return (
-        lines.where("upper(level) IN ('ERROR', 'FATAL', 'CRITICAL')")
-        .selectExpr(f"approx_top_k({message}, {candidates}, {tracked}) AS top", "count(*) AS total")
-        .selectExpr("inline(top)", "total")
-        .where(f"count >= {0.75 * share} * total")
-        .selectExpr("item AS message", "count AS approx_lines", "total AS total_lines")
+        lines.where(F.upper("level").isin("ERROR", "FATAL", "CRITICAL"))
+        .select(
+            F.inline(F.call_function("approx_top_k", message, reported, tracked)),
+            F.count("*").alias("total_lines"),
+        )
+        .toDF("message", "approx_lines", "total_lines")
+        .where(F.col("approx_lines") >= 0.75 * share * F.col("total_lines"))
     )
 
 
@@ -41,53 +44,69 @@ def mine_templates(lines: DataFrame, min_variants: int = 4, passes: int = 2) ->
     Each row of a multi-line entry is learned on its own and shown once, so stack traces that differ
     only in depth share a template.
     """
-    masked = f"regexp_replace(line, {literal(_WORD_WITH_DIGIT)}, '{WILDCARD}')"
-    (rows,) = named(rows=rf"array_distinct(split(trim(TRAILING '\n' FROM {masked}), '\n'))")
+    # Lines that differ only in their numbers are counted together before any costlier step.
     entries = materialize(
-        lines.groupBy("service", rows).agg(*named(lines="count(*)", first_log_id="min(log_id)"))
+        lines.groupBy("service", F.regexp_replace("line", "[0-9]+", "0").alias("text")).agg(
+            F.count("*").alias("lines"), F.min("log_id").alias("first_log_id")
+        )
     )
-    shapes = entries.selectExpr("explode(rows) AS shape").distinct()
-    templates = shapes.selectExpr("shape", "shape AS template")
+    templates = _templates_of(entries.select("text").distinct(), min_variants, passes)
+    return (
+        lookup_join(entries.withColumn("text_id", F.sha1("text")), templates, ["text_id"])
+        .groupBy("template", "service")
+        .agg(F.sum("lines").alias("lines"), F.min("first_log_id").alias("first_log_id"))
+        .select(F.xxhash64("template").alias("template_id"), "*")
+    )
+
+
+def _templates_of(texts: DataFrame, min_variants: int, passes: int) -> DataFrame:
+    """The ``template`` of each distinct text, under the text's digest."""
+    masked = F.regexp_replace(F.rtrim("text", F.lit("\n")), _WORD_WITH_DIGIT, WILDCARD)
+    rows = F.posexplode(F.array_distinct(F.split(masked, "\n"))).alias("row_no", "shape")
+    rows = materialize(texts.select(F.sha1("text").alias("text_id"), rows))
+    learned = rows.select("shape").distinct().withColumn("template", F.col("shape"))
     for _ in range(passes):
-        templates = _generalise(templates, min_variants)
+        learned = _generalise(learned, min_variants)
 
-    entry = ["service", "lines", "first_log_id"]
-    entry_rows = entries.selectExpr(*entry, "posexplode(rows) AS (row_no, shape)")
-    in_order = "array_sort(collect_list(struct(row_no, template))).template"
+    in_order = F.sort_array(F.collect_list(F.struct("row_no", "template")))["template"]
     return (
-        lookup_join(entry_rows, templates, ["shape"])
-        .groupBy(*entry)
-        .agg(*named(template=rf"array_join(array_distinct({in_order}), '\n')"))
-        .groupBy("template", "service")
-        .agg(*named(lines="sum(lines)", first_log_id="min(first_log_id)"))
-        .selectExpr("xxhash64(template) AS template_id", "*")
+        lookup_join(rows, learned, ["shape"])
+        .groupBy("text_id")
+        .agg(F.array_join(F.array_distinct(in_order), "\n").alias("template"))
     )
 
 
-def _generalise(templates: DataFrame, min_variants: int) -> DataFrame:
+def _generalise(learned: DataFrame, min_variants: int) -> DataFrame:
     """Mask each word whose context, the rest of its row, occurs with enough different words.
 
     A context is the row's hash with that word's part taken out again, so the work is linear in the
     row's length and rows are never compared in pairs.
     """
-    tokens = f"regexp_extract_all(template, {literal(_WORD_OR_BREAK)}, 0)"
-    split = materialize(templates.selectExpr("shape", "sha1(shape) AS id", f"{tokens} AS tokens"))
-    whole = "reduce(transform(tokens, (word, at) -> xxhash64(at, word)), 0L, (a, b) -> a ^ b)"
+    tokens = F.regexp_extract_all("template", F.lit(_WORD_OR_BREAK), 0)
+    split = learned.select("shape", F.sha1("shape").alias("id"), tokens.alias("tokens"))
+    split = materialize(split)
+    parts = F.transform("tokens", lambda word, place: F.xxhash64(place, word))
+    row_hash = F.reduce(parts, F.lit(0).cast("bigint"), lambda one, other: one.bitwiseXOR(other))
+    context = F.col("row_hash").bitwiseXOR(F.xxhash64("place", "word"))
     words = (
-        split.selectExpr("id", "tokens", evaluated_once(whole=whole))
-        .selectExpr("id", "whole", "posexplode(tokens) AS (at, word)")
-        .where(f"word NOT RLIKE {literal(_NEVER_VARIABLE)}")
-        .selectExpr("id", "at", "word", "whole ^ xxhash64(at, word) AS context")
+        with_computed(split, row_hash=row_hash)
+        .select("id", "row_hash", F.posexplode("tokens").alias("place", "word"))
+        .where(~F.col("word").rlike(_NEVER_VARIABLE))
+        .select("id", "place", "word", context.alias("context"))
     )
     variable = (
         words.groupBy("context")
-        .agg(*named(variants="count(DISTINCT word)"))
-        .where(f"variants >= {min_variants}")
+        .agg(F.count_distinct("word").alias("variants"))
+        .where(F.col("variants") >= min_variants)
     )
     places = (
-        lookup_join(words, variable, ["context"]).groupBy("id").agg(*named(places="collect_set(at)"))
-    )
-    general = f"transform(tokens, (word, at) -> IF(array_contains(places, at), '{WILDCARD}', word))"
-    return split.join(places, "id", "left").selectExpr(
-        "shape", f"array_join({general}, '') AS template"
+        lookup_join(words, variable, ["context"])
+        .groupBy("id")
+        .agg(F.collect_set("place").alias("places"))
     )
+    template = F.array_join(F.transform("tokens", _masked_if_variable), "")
+    return split.join(places, "id", "left").select("shape", template.alias("template"))
+
+
+def _masked_if_variable(word: Column, place: Column) -> Column:
+    return F.when(F.array_contains("places", place), WILDCARD).otherwise(word)

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import literals, named, over
-from tillwatch.functions.instants import HOUR, MINUTE
+from tillwatch.functions.columns import one_row_each, record
+from tillwatch.functions.times import HOUR, MINUTE
 from tillwatch.operators.ranking import top_rows
 from tillwatch.operators.sliding import sliding_totals
 
@@ -22,54 +23,49 @@ WATCHED_CONTAINERS = (
     "gov-openmetadata-server",
 )
 
-_NEWEST_FIRST = "log_time DESC, log_id DESC"
 
-
-def project_counts(lines: DataFrame, step_seconds: int = MINUTE, **measures: str) -> DataFrame:
+def project_counts(lines: DataFrame, step_seconds: int = MINUTE, **measures: Column) -> DataFrame:
     """Lines, and further additive ``measures``, per project over a sliding five minutes."""
-    in_project = lines.where("project IS NOT NULL")
+    measures = {"lines": F.count("*"), **measures}
     return sliding_totals(
-        in_project, ["project"], "log_time", RATE_SECONDS, step_seconds, lines="count(*)", **measures
+        _in_projects(lines), ["project"], "log_time", RATE_SECONDS, step_seconds, **measures
     )
 
 
 def volume_by_project(lines: DataFrame, step_seconds: int = MINUTE) -> DataFrame:
     """Lines per second of each project, over a sliding five minutes."""
     counts = project_counts(lines, step_seconds)
-    return counts.selectExpr("*", f"lines / {RATE_SECONDS} AS lines_per_second")
+    return counts.withColumn("lines_per_second", F.col("lines") / RATE_SECONDS)
 
 
 def error_rate_by_service(lines: DataFrame, step_seconds: int = MINUTE) -> DataFrame:
     """ERROR lines per second of each service, over a sliding five minutes."""
     errors = lines.where("level = 'ERROR'").fillna({"service": ""})
     counts = sliding_totals(
-        errors, ["service"], "log_time", RATE_SECONDS, step_seconds, errors="count(*)"
+        errors, ["service"], "log_time", RATE_SECONDS, step_seconds, errors=F.count("*")
     )
-    return counts.selectExpr("*", f"errors / {RATE_SECONDS} AS errors_per_second")
+    return counts.withColumn("errors_per_second", F.col("errors") / RATE_SECONDS)
 
 
 def level_distribution(lines: DataFrame, step_seconds: int = 5 * MINUTE) -> DataFrame:
     """The mix of levels in the projects' lines, over a sliding hour."""
-    in_project = lines.where("project IS NOT NULL").fillna({"level": ""})
-    counts = sliding_totals(in_project, ["level"], "log_time", HOUR, step_seconds, lines="count(*)")
-    return counts.selectExpr("*", f"lines / sum(lines) {over(['eval_time'])} AS share")
+    counts = _hourly_lines(lines.fillna({"level": ""}), "level", step_seconds)
+    all_levels = F.sum("lines").over(Window.partitionBy("eval_time"))
+    return counts.withColumn("share", F.col("lines") / all_levels)
 
 
 def top_containers(lines: DataFrame, step_seconds: int = 5 * MINUTE) -> DataFrame:
     """The projects' ten busiest containers, over a sliding hour."""
-    in_project = lines.where("project IS NOT NULL")
-    counts = sliding_totals(
-        in_project, ["container"], "log_time", HOUR, step_seconds, lines="count(*)"
-    )
-    busiest = top_rows(counts, ["eval_time"], "lines DESC, container", TOP_CONTAINERS, "container")
+    counts = _hourly_lines(lines, "container", step_seconds)
+    busiest = top_rows(counts, ["eval_time"], [F.desc("lines"), "container"], TOP_CONTAINERS)
     return busiest.select("eval_time", "position", "container", "lines")
 
 
 def error_stream(lines: DataFrame, limit: int = MAX_LINES) -> DataFrame:
     """The newest errors and warnings of all services, each prefixed with its container."""
-    alarming = lines.where(f"level IN ({literals(ALARMING_LEVELS)})")
-    return top_rows(alarming, [], _NEWEST_FIRST, limit, "log_id").selectExpr(
-        "position", "log_id", "log_time", "level", "concat('[', container, '] ', line) AS formatted"
+    formatted = F.concat(F.lit("["), "container", F.lit("] "), "line")
+    return _newest(lines.where(F.col("level").isin(*ALARMING_LEVELS)), [], limit).select(
+        "position", "log_id", "log_time", "level", formatted.alias("formatted")
     )
 
 
@@ -77,23 +73,37 @@ def container_tails(
     lines: DataFrame, containers: Sequence[str] = WATCHED_CONTAINERS, limit: int = MAX_LINES
 ) -> DataFrame:
     """The newest lines of each of ``containers``."""
-    watched = lines.where(f"container IN ({literals(containers)})")
-    return top_rows(watched, ["container"], _NEWEST_FIRST, limit, "log_id").select(
+    return _newest(lines.where(F.col("container").isin(*containers)), ["container"], limit).select(
         "container", "position", "log_id", "log_time", "level", "line"
     )
 
 
 def label_values(lines: DataFrame) -> DataFrame:
     """The choices of the dashboard's selectors: projects, their services, and levels."""
-    choices = (
-        "stack(3, 'project', '', project, 'service', project, service, 'level', '', level) "
-        "AS (label, within_project, label_value)"
+    choices = one_row_each(
+        record(label="project", within_project="", label_value=F.col("project")),
+        record(label="service", within_project=F.col("project"), label_value=F.col("service")),
+        record(label="level", within_project="", label_value=F.col("level")),
     )
     return (
         lines.groupBy("project", "service", "level")
         .count()
-        .selectExpr(choices, "count")
+        .select(choices, "count")
         .where("label_value != ''")
         .groupBy("label", "within_project", "label_value")
-        .agg(*named(lines="sum(count)"))
+        .agg(F.sum("count").alias("lines"))
     )
+
+
+def _in_projects(lines: DataFrame) -> DataFrame:
+    return lines.where("project IS NOT NULL")
+
+
+def _hourly_lines(lines: DataFrame, label: str, step_seconds: int) -> DataFrame:
+    return sliding_totals(
+        _in_projects(lines), [label], "log_time", HOUR, step_seconds, lines=F.count("*")
+    )
+
+
+def _newest(lines: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    return top_rows(lines, keys, [F.desc("log_time"), F.desc("log_id")], limit, shard_by="log_id")

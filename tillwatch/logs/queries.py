@@ -1,5 +1,6 @@
 """Log queries over a folder of input tables. Those that need a store build it in scratch space."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.alerts.episodes import alert_spans
 from tillwatch.logs import collecting, evidence, levels, messages, panels, search
 from tillwatch.logs.dashboard import refresh_dashboard
+from tillwatch.logs.envelopes import possibly_containing
 from tillwatch.logs.store import LogStore
-from tillwatch.sources.inputs import latest_time, read_input
+from tillwatch.sources.inputs import latest_time, on_all_cores, read_input
 from tillwatch.sources.scratch import scratch_folder
 
 
@@ -16,8 +18,17 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "container_logs")
 
 
-def _lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return collecting.stored_lines(_raw(spark, data_dir), *columns)
+def _lines(
+    spark: SparkSession, data_dir: str, *columns: str, wanted: Sequence[str] = ()
+) -> DataFrame:
+    """The lines that a store would hold. Lines without a ``wanted`` text may be left out."""
+    raw = _raw(spark, data_dir)
+    raw = possibly_containing(raw, *wanted) if wanted else on_all_cores(raw)
+    return collecting.stored_lines(raw, *columns)
+
+
+def _readable(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return collecting.readable_lines(on_all_cores(_raw(spark, data_dir)), *columns)
 
 
 def _filled_store(spark: SparkSession, data_dir: str) -> LogStore:
@@ -29,7 +40,7 @@ def _filled_store(spark: SparkSession, data_dir: str) -> LogStore:
 def log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day-wise store after collecting all container output."""
     store = LogStore(spark, scratch_folder(spark, "log-store"))
-    store.ingest(_raw(spark, data_dir))
+    store.ingest(on_all_cores(_raw(spark, data_dir)))
     return store.lines.read()
 
 
@@ -54,14 +65,14 @@ def log_retention_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_range_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timeouts and refusals of the message broker and the sales database in the last 721 hours."""
     now = latest_time(_raw(spark, data_dir), "received_at")
-    shown = ["log_time", "service", "level", "line"]
+    shown, texts = ["log_time", "service", "level", "line"], ["timeout", "refused"]
     return search.search(
-        _lines(spark, data_dir, "log_date", "project", *shown),
+        _lines(spark, data_dir, "log_date", "project", *shown, wanted=texts),
         now - search.MAX_RANGE,
         now,
         equal={"project": "project-a"},
         matching={"service": "kafka.*|clickhouse"},
-        containing_any=["timeout", "refused"],
+        containing_any=texts,
     ).select("log_id", *shown)
 
 
@@ -77,7 +88,8 @@ def panel_volume_by_project(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_error_rate_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """ERROR lines per second of each service over a sliding five minutes."""
-    return panels.error_rate_by_service(_lines(spark, data_dir, "log_time", "service", "level"))
+    lines = _lines(spark, data_dir, "log_time", "service", "level", wanted=["ERROR"])
+    return panels.error_rate_by_service(lines)
 
 
 def panel_level_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +104,8 @@ def panel_top_containers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_error_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest 1000 errors and warnings of all services."""
-    return panels.error_stream(_lines(spark, data_dir, "log_time", "container", "level", "line"))
+    shown = ["log_time", "container", "level", "line"]
+    return panels.error_stream(_lines(spark, data_dir, *shown, wanted=panels.ALARMING_LEVELS))
 
 
 def panel_container_tails(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,15 +115,13 @@ def panel_container_tails(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_level_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the collector's levels differ from those that whole words would give."""
-    lines = collecting.readable_lines(_raw(spark, data_dir), "container_name", "level", "line")
-    return levels.audit_levels(lines)
+    return levels.audit_levels(_readable(spark, data_dir, "container_name", "level", "line"))
 
 
 def log_level_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A level for each line of the last six days, learned from the text of earlier lines."""
-    raw = _raw(spark, data_dir)
-    recent_from = latest_time(raw, "received_at") - timedelta(hours=144)
-    lines = collecting.readable_lines(raw, "received_at", "level", "line")
+    recent_from = latest_time(_raw(spark, data_dir), "received_at") - timedelta(hours=144)
+    lines = _readable(spark, data_dir, "received_at", "level", "line")
     return levels.predict_levels(lines, recent_from)
 
 
@@ -130,11 +141,11 @@ def alert_error_log_context(spark: SparkSession, data_dir: str) -> DataFrame:
     episodes = alert_spans(posts).selectExpr(
         "alertname", "subject", "timestamp_micros(span_start) AS starts_at"
     )
-    lines = _lines(spark, data_dir, "log_time", "container_name", "level")
+    lines = _lines(spark, data_dir, "log_time", "container_name", "level", wanted=["ERROR"])
     return evidence.errors_before(episodes, lines)
 
 
 def failed_task_log_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each failed task attempt with the log lines that named its workflow while it ran."""
-    lines = _lines(spark, data_dir, "log_time", "level", "line")
+    lines = _lines(spark, data_dir, "log_time", "level", "line", wanted=[evidence.WORKFLOW_MARKER])
     return evidence.failed_attempt_evidence(read_input(spark, data_dir, "task_runs"), lines)

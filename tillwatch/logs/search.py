@@ -6,8 +6,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import literal
-from tillwatch.functions.instants import instant, utc_date
+from tillwatch.functions.columns import any_of
+from tillwatch.functions.times import instant, utc_date
 
 MAX_RANGE = timedelta(hours=721)
 
@@ -16,11 +16,9 @@ def within(lines: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The lines in ``(start, end]``. In the store, only the folders of those days are read."""
     if not timedelta(0) < end - start <= MAX_RANGE:
         raise ValueError(f"the range must be positive and at most 721 hours, not {end - start}")
-    first, last = instant(start), instant(end)
-    return lines.where(
-        f"log_date BETWEEN {utc_date(first)} AND {utc_date(last)} "
-        f"AND log_time > {first} AND log_time <= {last}"
-    )
+    first, last, time = instant(start), instant(end), F.col("log_time")
+    on_those_days = F.col("log_date").between(utc_date(first), utc_date(last))
+    return lines.where(on_those_days & (time > first) & (time <= last))
 
 
 def search(
@@ -42,5 +40,5 @@ def search(
     for label, pattern in (matching or {}).items():
         hits = hits.where(F.col(label).rlike(rf"\A(?:{pattern})\z"))
     if containing_any:
-        hits = hits.where(" OR ".join(f"contains(line, {literal(t)})" for t in containing_any))
+        hits = hits.where(any_of(F.col("line").contains(text) for text in containing_any))
     return hits

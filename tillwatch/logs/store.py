@@ -1,15 +1,14 @@
 """The central log store: one folder per day, with a quarantine and counts of dropped lines."""
 
-from collections.abc import Collection
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import literal, named
 from tillwatch.logs.collecting import LINE_COLUMNS, LINE_SCHEMA, with_outcome
-from tillwatch.sources.retention import expire_before
+from tillwatch.sources import retention
 from tillwatch.sources.scratch import materialize_measured
-from tillwatch.sources.tables import StoredTable
+from tillwatch.sources.tables import StoredTable, partitions_of
 
 RETENTION = timedelta(days=14)
 
@@ -28,50 +27,38 @@ class LogStore:
         """Collect raw container output. Lines that are stored already are not added again.
 
         Envelopes are parsed once. The lines of each ``load`` are counted by outcome; by default a
-        load is named after the range of its ids.
+        load is named after its number of lines and the range of their ids.
         """
-        # Dropped lines are only counted, so their text stays out of the shuffle.
-        slimmed = with_outcome(raw).selectExpr(
-            *(column for column in LINE_COLUMNS if column != "line"),
-            "IF(outcome = 'stored', line, NULL) AS line",
-            "IF(outcome = 'unreadable', struct(container_name, received_at, envelope), NULL) AS raw",
-            "outcome",
-        )
+        is_kept, is_unreadable = F.col("outcome") == "stored", F.col("outcome") == "unreadable"
+        as_received = F.struct("container_name", "received_at", "envelope")
         rows, found = materialize_measured(
-            slimmed.distinct(),
-            days="collect_set(IF(outcome = 'stored', CAST(log_date AS string), NULL))",
-            lowest="coalesce(min(log_id), 0)",
-            highest="coalesce(max(log_id), 0)",
+            with_outcome(raw)
+            .select(*LINE_COLUMNS, "outcome", F.when(is_unreadable, as_received).alias("raw"))
+            # Dropped lines are only counted, so their text stays out of the shuffle.
+            .withColumn("line", F.when(is_kept, F.col("line")))
+            .distinct(),
+            days=partitions_of(F.when(is_kept, F.col("log_date"))),
+            lines=F.count("*"),
+            lowest=F.min("log_id"),
+            highest=F.max("log_id"),
         )
-        ids = f"log_id BETWEEN {found['lowest']} AND {found['highest']}"
-        kept = rows.where("outcome = 'stored'").select(*LINE_COLUMNS)
-        _add_new(self.lines, kept, ids, found["days"])
-        _add_new(self.quarantine, rows.where("outcome = 'unreadable'").select("log_id", "raw.*"), ids)
 
-        (label,) = named(load=literal(load or f"ids {found['lowest']} to {found['highest']}"))
-        counts = rows.groupBy(label, "outcome").agg(*named(lines="count(*)"))
+        # A copy has the day and id of its original, so only that part of a table is compared.
+        same_ids = F.col("log_id").between(found["lowest"], found["highest"])
+        self.lines.insert_absent(rows.where(is_kept), ["log_id"], found["days"], among=same_ids)
+        unreadable = rows.where(is_unreadable).select("log_id", "raw.*")
+        self.quarantine.insert_absent(unreadable, ["log_id"], among=same_ids)
+
+        load = load or "{lines} lines, ids {lowest} to {highest}".format(**found)
+        counts = rows.groupBy(F.lit(load).alias("load"), "outcome").agg(F.count("*").alias("lines"))
         self.outcomes.insert_absent(counts, ["load"])
 
-    def maintain(self, now: datetime, retention: timedelta = RETENTION) -> DataFrame:
+    def maintain(self, now: datetime, keep: timedelta = RETENTION) -> DataFrame:
         """Take out expired lines, merge each day's small files, and report per day."""
-        before = self.lines.read()
-        expire_before(self.lines, "log_time", now - retention)
-        self.lines.compact()
-        figures = named(
-            lines_before="count_if(log_time IS NULL)",
-            lines_deleted="count_if(log_time IS NULL) - count(log_time)",
-            lines_kept="count(log_time)",
-            oldest_kept="min(log_time)",
+        return retention.maintain(self.lines, "log_time", now - keep, ["log_date"]).selectExpr(
+            "log_date",
+            "before AS lines_before",
+            "before - kept AS lines_deleted",
+            "kept AS lines_kept",
+            "oldest_kept",
         )
-        after = self.lines.read().select("log_date", "log_time")
-        both = before.select("log_date").unionByName(after, allowMissingColumns=True)
-        return both.groupBy("log_date").agg(*figures)
-
-
-def _add_new(
-    table: StoredTable, rows: DataFrame, ids: str, days: Collection[str] | None = None
-) -> None:
-    """A copy has the day and id of its original, so only that part of the table is compared."""
-    if table.folders(days):
-        rows = rows.join(table.read(days).where(ids), "log_id", "left_anti")
-    table.append(rows)

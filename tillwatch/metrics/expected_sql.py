@@ -101,7 +101,8 @@ _FAILURE_COUNTERS = "metric IN ('airflow_dagrun_duration_failed_count', 'airflow
 EXTRAPOLATED_INCREASE = f"""
 WITH ranges AS (
     SELECT target_name, scrape_job, metric, dag_id, t, sum(step) AS raw_increase,
-           count(*) - 1 AS gaps, max(us) - min(us) AS span, arg_min(sample_value, us) AS first_value,
+           count(*) - 1 AS gaps, max(us) - min(us) AS span,
+           arg_min(sample_value, us) AS first_value,
            min(us) - (t - 300) * 1000000 AS head, t * 1000000 - max(us) AS tail
     FROM ({samples_in_range(_FAILURE_COUNTERS, 300)})
     GROUP BY target_name, scrape_job, metric, dag_id, t HAVING count(*) > 1),
@@ -128,7 +129,8 @@ slots AS (
     FROM expected LEFT JOIN seen USING (target_name, scrape_job, width, slot))
 SELECT target_name, scrape_job, count(*) AS expected_slots, count(*) FILTER (up) AS up_slots,
        count(*) FILTER (NOT up) AS down_slots, count(*) - count(up) AS missing_slots,
-       count(*) FILTER (up) / count(*) AS availability, max(outage * width) AS longest_outage_seconds
+       count(*) FILTER (up) / count(*) AS availability,
+       max(outage * width) AS longest_outage_seconds
 FROM (SELECT *, count(*) FILTER (up IS NOT TRUE) OVER (PARTITION BY target_name, scrape_job, run)
                     AS outage FROM slots)
 GROUP BY ALL"""
@@ -140,3 +142,14 @@ SELECT target_name, scrape_job, metric, dag_id, count(*) FILTER (expired) AS sam
 FROM (SELECT DISTINCT *, scraped_at < max(scraped_at) OVER () - INTERVAL 360 HOUR AS expired
       FROM metric_samples)
 GROUP BY ALL"""
+
+GAUGE_AVERAGES = f"""{_MAPPED},
+levels AS (
+    SELECT *, (lead(epoch_us(received_at)) OVER (PARTITION BY exporter, metric, labels
+                                                 ORDER BY received_at, line_id)
+               - epoch_us(received_at)) / 1e6 AS seconds
+    FROM mapped WHERE kind = 'g')
+SELECT exporter, metric, labels, coalesce(sum(seconds), 0) AS observed_seconds,
+       sum(number * seconds) / sum(seconds) AS mean_level, max(number) AS max_level,
+       coalesce(sum(seconds) FILTER (number = 0), 0) AS seconds_at_zero
+FROM levels WHERE seconds IS DISTINCT FROM 0 GROUP BY ALL"""

@@ -1,11 +1,11 @@
 """The export job: from raw metric lines to published series."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import named
 from tillwatch.metrics.histograms import bucket_tallies, cumulative_buckets
 from tillwatch.metrics.mapping import map_names
-from tillwatch.metrics.statsd import current_series, parse_lines
+from tillwatch.metrics.statsd import current_series, drop_reason, parse_lines
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import StoredTable
 
@@ -25,6 +25,6 @@ class SeriesExport:
         self.histograms.replace(cumulative_buckets(tallies))
         self.dropped.replace(
             tallies.where("metric IS NULL")
-            .groupBy("exporter", *named(reason="IF(kind IS NULL, 'malformed', 'unmapped')"))
-            .agg(*named(lines="sum(observations)"))
+            .groupBy("exporter", drop_reason())
+            .agg(F.sum("observations").alias("lines"))
         )

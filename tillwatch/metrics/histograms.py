@@ -1,12 +1,14 @@
 """Timer distributions: cumulative buckets and percentiles."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import named
-from tillwatch.metrics.mapping import name_matches
-from tillwatch.metrics.statsd import SERIES, TALLY, parse_lines
+from tillwatch.functions.sketches import percentiles
+from tillwatch.metrics.mapping import name_matches, name_segment
+from tillwatch.metrics.statsd import SERIES, parse_lines, tally
 
 _IS_HISTOGRAM = "kind = 'ms' AND size(buckets) > 0"
 _TASK_TIMER = "airflow.dag.*.*.duration"
@@ -14,8 +16,9 @@ _TASK_TIMER = "airflow.dag.*.*.duration"
 
 def bucket_tallies(mapped: DataFrame, keys: Sequence[str] = tuple(SERIES)) -> DataFrame:
     """Tally lines per key and, for histograms, per ``bucket``: the number of bounds exceeded."""
-    bucket = f"IF({_IS_HISTOGRAM}, size(filter(buckets, bound -> number / 1000 > bound)), NULL)"
-    return mapped.groupBy(*keys, "buckets", *named(bucket=bucket)).agg(*named(**TALLY))
+    exceeded = F.filter("buckets", lambda bound: F.col("number") / 1000 > bound)
+    bucket = F.when(F.expr(_IS_HISTOGRAM), F.size(exceeded))
+    return mapped.groupBy(*keys, "buckets", bucket.alias("bucket")).agg(*tally())
 
 
 def timer_tallies(mapped: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -28,64 +31,68 @@ def cumulative_buckets(tallies: DataFrame) -> DataFrame:
     series = ["exporter", "metric", "labels"]
     return (
         _histograms(tallies, series)
-        .selectExpr("*", "posexplode(counts) AS (at, cumulative_count)")
-        .selectExpr(
+        .select("*", F.posexplode("counts").alias("index", "cumulative_count"))
+        .select(
             *series,
-            "at + 1 AS bucket_no",
-            "get(buckets, at) AS upper_bound",
+            (F.col("index") + 1).alias("bucket_no"),
+            F.get("buckets", "index").alias("upper_bound"),
             "cumulative_count",
-            "observations AS total_count",
-            "total / 1000 AS total_seconds",
+            F.col("observations").alias("total_count"),
+            (F.col("total") / 1000).alias("total_seconds"),
         )
     )
 
 
 def bucket_quantiles(tallies: DataFrame) -> DataFrame:
     """The median and 95th percentile over all exporters, interpolated within their buckets."""
-    return _histograms(tallies, ["metric", "labels"]).selectExpr(
+    return _histograms(tallies, ["metric", "labels"]).select(
         "metric",
         "labels",
         "observations",
-        f"{_interpolated(0.5)} AS p50_seconds",
-        f"{_interpolated(0.95)} AS p95_seconds",
+        _interpolated(Decimal("0.5")).alias("p50_seconds"),
+        _interpolated(Decimal("0.95")).alias("p95_seconds"),
     )
 
 
 def task_duration_quantiles(lines: DataFrame) -> DataFrame:
-    """Percentiles of each task's duration from the raw timers, to a rank error of 0.1%."""
-    timers = parse_lines(lines.where("startswith(raw_line, 'airflow.dag.')")).where(
-        f"kind = 'ms' AND {name_matches(_TASK_TIMER)}"
-    )
-    task = named(dag_id="split_part(raw_name, '.', 3)", task_id="split_part(raw_name, '.', 4)")
-    figures = named(
-        observations="count(*)",
-        max_seconds="max(number / 1000)",
-        quantiles="percentile_approx(number / 1000, array(0.5D, 0.95D, 0.99D), 1000)",
+    """Approximate percentiles of each task's duration, from the raw timers."""
+    candidates = lines.where(F.col("raw_line").startswith(_TASK_TIMER.partition("*")[0]))
+    seconds = F.col("number") / 1000
+    return (
+        parse_lines(candidates)
+        .where((F.col("kind") == "ms") & name_matches(_TASK_TIMER))
+        .groupBy(name_segment(3).alias("dag_id"), name_segment(4).alias("task_id"))
+        .agg(
+            F.count("*").alias("observations"),
+            F.max(seconds).alias("max_seconds"),
+            *percentiles(seconds, p50_seconds=0.5, p95_seconds=0.95, p99_seconds=0.99),
+        )
     )
-    spread = named(p50_seconds="quantiles[0]", p95_seconds="quantiles[1]", p99_seconds="quantiles[2]")
-    return timers.groupBy(*task).agg(*figures).select("*", *spread).drop("quantiles")
 
 
 def _histograms(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, with its cumulative ``counts``. A key's list has one entry per bucket."""
-    totals = {"observations": "sum(observations)", "total": "sum(total)"}
-    counts = (
-        "transform(sequence(0, size(buckets)), at -> "
-        "reduce(filled, 0L, (n, one) -> n + IF(one.bucket <= at, one.observations, 0)))"
-    )
+    totals = [F.sum(name).alias(name) for name in ("observations", "total")]
+
+    def count_up_to(bucket: Column) -> Column:
+        counts = F.filter("filled", lambda one: one["bucket"] <= bucket)["observations"]
+        return F.reduce(counts, F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
+
     return (
         tallies.where("bucket IS NOT NULL")
         .groupBy(*keys, "buckets", "bucket")
-        .agg(*named(**totals))
+        .agg(*totals)
         .groupBy(*keys, "buckets")
-        .agg(*named(filled="collect_list(struct(bucket, observations))", **totals))
-        .selectExpr("*", f"{counts} AS counts")
+        .agg(F.collect_list(F.struct("bucket", "observations")).alias("filled"), *totals)
+        .withColumn("counts", F.transform(F.sequence(F.lit(0), F.size("buckets")), count_up_to))
     )
 
 
-def _interpolated(quantile: float) -> str:
-    rank = f"({quantile}BD * observations)"
-    at = f"size(filter(counts, n -> n < {rank}))"
-    lower, below = f"coalesce(get(buckets, {at} - 1), 0)", f"coalesce(get(counts, {at} - 1), 0)"
-    within = f"CAST({rank} - {below} AS double) / (counts[{at}] - {below})"
-    return f"coalesce({lower} + (get(buckets, {at}) - {lower}) * {within}, element_at(buckets, -1))"
+def _interpolated(quantile: Decimal) -> Column:
+    """The rank is a decimal, so that one which falls on a bound is not rounded past it."""
+    rank = F.col("observations") * quantile
+    bucket = F.size(F.filter("counts", lambda count: count < rank))
+    lower, below = (F.zeroifnull(F.get(column, bucket - 1)) for column in ("buckets", "counts"))
+    share = (rank - below).cast("double") / (F.get("counts", bucket) - below)
+    estimate = lower + (F.get("buckets", bucket) - lower) * share
+    return F.coalesce(estimate, F.element_at("buckets", -1))

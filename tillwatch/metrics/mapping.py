@@ -4,9 +4,10 @@ import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import evaluated_once, literal, literals, named
+from tillwatch.functions.columns import first_match, look_up, with_computed
 from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.ranking import first_row
 from tillwatch.sources.inputs import SCHEMAS, declared_rows
@@ -30,7 +31,7 @@ _RUN_BUCKETS = (10, 30, 60, 120, 300, 600, 1800, 3600)
 _DELAY_BUCKETS = (1, 5, 10, 30, 60, 120, 300)
 _TASK_BUCKETS = (5, 10, 30, 60, 120, 300, 600)
 _LOOP_BUCKETS = (0.1, 0.5, 1, 2, 5, 10)
-_STANDARD_RULES = (
+_STANDARD_FIELDS = (
     ("airflow.dagrun.duration.success.*", "airflow_dagrun_duration_success", _DAG, _RUN_BUCKETS),
     ("airflow.dagrun.duration.failed.*", "airflow_dagrun_duration_failed", _DAG, _RUN_BUCKETS),
     ("airflow.dagrun.schedule_delay.*", "airflow_dagrun_schedule_delay", _DAG, _DELAY_BUCKETS),
@@ -57,26 +58,28 @@ _STANDARD_RULES = (
     ("airflow.executor.queued_tasks", "airflow_executor_queued_tasks"),
     ("airflow.executor.running_tasks", "airflow_executor_running_tasks"),
 )
+STANDARD_RULES = tuple(Mapping(*fields) for fields in _STANDARD_FIELDS)
 
 
 def standard_mappings(spark: SparkSession) -> DataFrame:
     """The standard rules as a ``metric_mappings`` table."""
-    rows = ((order, *Mapping(*rule)) for order, rule in enumerate(_STANDARD_RULES, start=1))
+    rows = ((order, *rule) for order, rule in enumerate(STANDARD_RULES, start=1))
     return declared_rows(spark, rows, SCHEMAS["metric_mappings"])
 
 
-def name_regex(pattern: str) -> str:
-    """A pattern as a regular expression for whole names, with one group per star."""
-    segments = ("([^.]+)" if part == "*" else re.escape(part) for part in pattern.split("."))
-    return r"\A" + r"\.".join(segments) + r"\z"
-
-
-def name_matches(pattern: str) -> str:
-    """The condition that ``raw_name`` matches a pattern; a cheap test spares most rows the regex."""
+def name_matches(pattern: str) -> Column:
+    """Whether ``raw_name`` matches a pattern. A test of its prefix spares most rows the regex."""
+    name = F.col("raw_name")
     prefix, star, _ = pattern.partition("*")
     if not star:
-        return f"raw_name = {literal(pattern)}"
-    return f"(startswith(raw_name, {literal(prefix)}) AND raw_name RLIKE {literal(name_regex(pattern))})"
+        return name == pattern
+    segments = ("[^.]+" if part == "*" else re.escape(part) for part in pattern.split("."))
+    return name.startswith(prefix) & name.rlike(r"\A" + r"\.".join(segments) + r"\z")
+
+
+def name_segment(number: int) -> Column:
+    """A segment of ``raw_name``, counted from 1. The name must have that many."""
+    return F.substring_index(F.substring_index("raw_name", ".", number), ".", -1)
 
 
 def map_names(
@@ -86,61 +89,58 @@ def map_names(
 
     All three are null if no rule matches.
     """
-    rules = mappings.orderBy("rule_order").select(*Mapping._fields).take(max_inline_rules + 1)
-    if not 0 < len(rules) <= max_inline_rules:
+    listed = mappings.orderBy("rule_order").select(*Mapping._fields).take(max_inline_rules + 1)
+    if not 0 < len(listed) <= max_inline_rules:
         return lookup_join(rows, _matched_by_join(rows, mappings), ["raw_name"], "left")
-    branches = " ".join(_branch(Mapping(*rule)) for rule in rules)
-    matched = rows.selectExpr("*", evaluated_once(rule=f"CASE {branches} END"))
-    return matched.selectExpr("* EXCEPT (rule)", "rule.*")
-
 
-def _branch(rule: Mapping) -> str:
-    stars = [at for at, part in enumerate(rule.name_pattern.split("."), start=1) if part == "*"]
-    pairs = "".join(
-        f", concat({literal(label)}, '=', split_part(raw_name, '.', {at}))"
-        for label, at in zip(rule.label_names, stars)
-    )
+    rules = dict(enumerate(Mapping(*row) for row in listed))
+    matched = first_match((name_matches(rule.name_pattern), n) for n, rule in rules.items())
+    labels = {n: _labels(rule) for n, rule in rules.items() if rule.label_names}
+    buckets = {n: F.lit(rule.buckets) for n, rule in rules.items() if rule.buckets}
+    has_rule, no_buckets = F.isnotnull("_rule"), F.array().cast("array<double>")
     return (
-        f"WHEN {name_matches(rule.name_pattern)} THEN struct({literal(rule.metric)} AS metric, "
-        f"concat_ws(','{pairs}) AS labels, "
-        f"CAST(array({literals(rule.buckets)}) AS array<double>) AS buckets)"
+        with_computed(rows, _rule=matched)
+        .withColumns(
+            {
+                "metric": F.get(F.lit([rule.metric for rule in rules.values()]), "_rule"),
+                "labels": look_up("_rule", labels, F.when(has_rule, "")),
+                "buckets": look_up("_rule", buckets, F.when(has_rule, no_buckets)),
+            }
+        )
+        .drop("_rule")
     )
 
 
+def _labels(rule: Mapping) -> Column:
+    stars = (n for n, part in enumerate(rule.name_pattern.split("."), start=1) if part == "*")
+    pairs = zip(rule.label_names, map(name_segment, stars))
+    return F.concat_ws(",", *(F.concat(F.lit(f"{label}="), value) for label, value in pairs))
+
+
 def _matched_by_join(rows: DataFrame, mappings: DataFrame) -> DataFrame:
     """Match distinct names by equi-joins: star out a name as the rules of its length do.
 
     The work per name depends on the number of ways in which rules place stars, not on the number
     of rules.
     """
-    stars = "filter(sequence(1, size(parts)), at -> element_at(parts, at) = '*')"
-    layouts = (
-        mappings.selectExpr("split(name_pattern, '[.]') AS parts")
-        .groupBy(*named(length="size(parts)"))
-        .agg(*named(layouts=f"collect_set({stars})"))
-    )
-    names = (
-        rows.select("raw_name")
-        .distinct()
-        .selectExpr("raw_name", "split(raw_name, '[.]') AS parts", "size(parts) AS length")
-    )
-    starred = "transform(parts, (part, at) -> IF(array_contains(stars, at + 1), '*', part))"
-    candidates = (
+    pattern, name = F.split("name_pattern", "[.]"), F.split("raw_name", "[.]")
+    stars = F.array_compact(F.transform(pattern, lambda part, place: F.when(part == "*", place)))
+    rules = mappings.withColumns({"length": F.size(pattern), "stars": stars})
+    layouts = rules.groupBy("length").agg(F.collect_set("stars").alias("layouts"))
+    names = rows.select("raw_name").distinct().withColumn("length", F.size(name))
+
+    def starred(part: Column, place: Column) -> Column:
+        return F.when(F.array_contains("stars", place) & (part != ""), "*").otherwise(part)
+
+    def label(label_name: Column, place: Column) -> Column:
+        return F.concat(label_name, F.lit("="), F.get(name, place))
+
+    matches = (
         lookup_join(names, layouts, ["length"])
-        .selectExpr("raw_name", "parts", "explode(layouts) AS stars")
-        .selectExpr(
-            "raw_name",
-            "stars",
-            f"array_join({starred}, '.') AS name_pattern",
-            "transform(stars, at -> element_at(parts, at)) AS segments",
-        )
-        .where("NOT array_contains(segments, '')")
-    )
-    rules = mappings.selectExpr("*", "split(name_pattern, '[.]') AS parts").selectExpr(
-        "*", f"{stars} AS stars"
-    )
-    pairs = "zip_with(label_names, segments, (label, segment) -> concat(label, '=', segment))"
-    matches = candidates.join(rules, ["name_pattern", "stars"]).selectExpr(
-        "raw_name", "rule_order", "metric", f"array_join({pairs}, ',') AS labels", "buckets"
+        .select("raw_name", F.explode("layouts").alias("stars"))
+        .withColumn("name_pattern", F.array_join(F.transform(name, starred), "."))
+        .join(rules, ["name_pattern", "stars"])
+        .withColumn("labels", F.array_join(F.zip_with("label_names", "stars", label), ","))
+        .select("raw_name", "rule_order", "metric", "labels", "buckets")
     )
     return first_row(matches, ["raw_name"], "rule_order").drop("rule_order")

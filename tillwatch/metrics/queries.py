@@ -55,6 +55,11 @@ def metric_scrape_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return statsd.scrape_snapshots(_mapped(spark, data_dir))
 
 
+def gauge_time_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time-weighted mean of each gauge, to show which pools and executors run out of slots."""
+    return statsd.gauge_averages(_mapped(spark, data_dir))
+
+
 def scheduler_heartbeat_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of more than two minutes in which a scheduler sent no heartbeat."""
     return statsd.heartbeat_gaps(read_input(spark, data_dir, "statsd_lines"))
@@ -75,4 +80,4 @@ def metric_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     scraped = read_input(spark, data_dir, "metric_samples")
     store = samples.SampleStore(spark, scratch_folder(spark, "samples"))
     store.add(scraped)
-    return store.enforce_retention(latest_time(scraped, "scraped_at"))
+    return store.maintain(latest_time(scraped, "scraped_at"))

@@ -8,39 +8,37 @@ knows the few instants whose range holds it, so no grid of instants is ever join
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from tillwatch.functions.arithmetic import floor_div
-from tillwatch.functions.expressions import literal, literals, named, over
-from tillwatch.functions.instants import MICROS, MINUTE, shifted, slot_ceil, slot_floor, slot_time
+from tillwatch.functions.columns import look_up, record
+from tillwatch.functions.times import MICROS, MINUTE, shifted, slot_ceil, slot_floor, slot_time
 
 LABELS = ["target_name", "scrape_job", "dag_id"]
+SERIES = ["target_name", "scrape_job", "metric", "dag_id"]
 STEP_SECONDS = 30
 BLOCK_SLOTS = 720
 
-# NaN sorts above infinity in Spark, so this is false for it too.
-IS_FINITE = "abs(sample_value) < double('inf')"
-
 # The counters whose growth means that something failed.
 FAILURE_COUNTERS = ("airflow_dagrun_duration_failed_count", "airflow_ti_failures")
 
-_FIRST_SLOT = slot_ceil("scraped_at", STEP_SECONDS)
-
 
 @dataclass(frozen=True)
 class Latest:
     """A metric's latest value in ``[t - seconds, t]``."""
 
     metric: str
-    seconds: int = 5 * MINUTE
+    seconds: int
 
-    amount = "sample_value"
+    def amount(self) -> Column:
+        """What a sample adds to the signal."""
+        return F.col("sample_value")
 
-    @property
-    def last_slot(self) -> str:
+    def last_slot(self) -> Column:
         """The last instant at which a sample is in range and has no successor yet."""
-        in_range = slot_floor(shifted("scraped_at", self.seconds), STEP_SECONDS)
-        return f"least({in_range}, {slot_ceil('next_at', STEP_SECONDS)} - 1)"
+        superseded = slot_ceil("next_at", STEP_SECONDS)
+        return F.least(_last_slot_holding("scraped_at", self.seconds), superseded - 1)
 
 
 @dataclass(frozen=True)
@@ -50,17 +48,23 @@ class Rise:
     metric: str
     seconds: int
 
-    amount = "IF(sample_value < previous_value, sample_value, sample_value - previous_value)"
+    def amount(self) -> Column:
+        """What a sample adds to the signal."""
+        return _counter_step()
 
-    @property
-    def last_slot(self) -> str:
+    def last_slot(self) -> Column:
         """The last instant at which a sample's predecessor is still in range."""
-        return slot_floor(shifted("previous_at", self.seconds), STEP_SECONDS)
+        return _last_slot_holding("previous_at", self.seconds)
 
 
 Signal = Latest | Rise
 
 
+def usable_samples(samples: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """The samples of ``metrics`` that have a finite value. In Spark, NaN sorts above infinity."""
+    return samples.where(F.col("metric").isin(*metrics) & (F.abs("sample_value") < float("inf")))
+
+
 def signal_values(
     samples: DataFrame, signals: Mapping[str, Signal], lead_in_slots: int = 0
 ) -> DataFrame:
@@ -68,22 +72,24 @@ def signal_values(
 
     Each block also repeats the ``lead_in_slots`` before it, for callers that look back further.
     """
+    uses: dict[str, list[Column]] = {}
+    for number, signal in enumerate(signals.values()):
+        use = record(signal=number, amount=signal.amount(), last_slot=signal.last_slot())
+        uses.setdefault(signal.metric, []).append(use)
     reach = max(signal.seconds for signal in signals.values()) + lead_in_slots * STEP_SECONDS
-    metrics = sorted({signal.metric for signal in signals.values()})
-    uses = " ".join(
-        f"WHEN {literal(metric)} THEN array({_uses(metric, list(signals.values()))})"
-        for metric in metrics
-    )
-    first = f"greatest({_FIRST_SLOT}, block * {BLOCK_SLOTS} - {lead_in_slots})"
-    values = {name: f"sum(IF(signal = {n}, amount, NULL))" for n, name in enumerate(signals)}
-    contributions = _in_blocks(samples, metrics, reach).selectExpr(
-        "*", f"inline(CASE metric {uses} END)"
+
+    # Samples that count at the same instants are summed up before those are unrolled.
+    contributions = (
+        _in_blocks(samples, list(uses), reach)
+        .select("*", F.inline(look_up("metric", {m: F.array(*each) for m, each in uses.items()})))
+        .groupBy(*LABELS, "block", "signal", "first_slot", "last_slot")
+        .agg(F.sum("amount").alias("amount"))
     )
-    return (
-        _at_slots(contributions, first, "last_slot")
-        .groupBy(*LABELS, "block", "slot")
-        .agg(*named(**values))
+    values = (
+        F.sum(F.when(F.col("signal") == number, F.col("amount"))).alias(name)
+        for number, name in enumerate(signals)
     )
+    return _at_slots(contributions, lead_in_slots).groupBy(*LABELS, "block", "slot").agg(*values)
 
 
 def extrapolated_increase(
@@ -95,68 +101,73 @@ def extrapolated_increase(
     series is taken to start or end there, half a spacing beyond its sample. A counter is never
     extended backwards to below zero.
     """
-    rise = Rise(metrics[0], seconds)
-    pairs = _at_slots(
-        _in_blocks(samples, metrics, seconds),
-        f"greatest({_FIRST_SLOT}, block * {BLOCK_SLOTS})",
-        rise.last_slot,
+    pairs = _in_blocks(samples, metrics, seconds).withColumn(
+        "last_slot", _last_slot_holding("previous_at", seconds)
     )
-    range_end = f"slot * {STEP_SECONDS * MICROS}"
-    observed = named(
-        raw_increase=f"sum({rise.amount})",
-        steps="count(*)",
-        first_value="min_by(previous_value, previous_at)",
-        span="unix_micros(max(scraped_at)) - unix_micros(min(previous_at))",
-        head=f"unix_micros(min(previous_at)) - ({range_end} - {seconds * MICROS})",
-        tail=f"{range_end} - unix_micros(max(scraped_at))",
-    )
-    bridged = "IF({0} * steps * 10 >= span * 11, span / steps / 2, {0})".format
-    to_zero = "IF(raw_increase > 0 AND first_value >= 0, span * first_value / raw_increase, NULL)"
-    covered = f"span + least({bridged('head')}, {to_zero}) + {bridged('tail')}"
-    series = ["target_name", "scrape_job", "metric", "dag_id"]
-    return (
-        pairs.groupBy(*series, "block", "slot")
-        .agg(*observed)
-        .selectExpr(
-            *series,
-            f"{slot_time('slot', STEP_SECONDS)} AS eval_time",
-            "raw_increase",
-            f"raw_increase * ({covered}) / span AS increase",
-            f"increase / {seconds} AS rate_per_second",
+    observed = (
+        _at_slots(pairs)
+        .groupBy(*SERIES, "block", "slot")
+        .agg(
+            F.sum(_counter_step()).alias("raw_increase"),
+            F.count("*").alias("steps"),
+            F.min_by("previous_value", "previous_at").alias("first_value"),
+            F.unix_micros(F.min("previous_at")).alias("first_at"),
+            F.unix_micros(F.max("scraped_at")).alias("last_at"),
         )
     )
+    raw_increase, steps, first_value = F.col("raw_increase"), F.col("steps"), F.col("first_value")
+    span = F.col("last_at") - F.col("first_at")
+    range_end = F.col("slot") * (STEP_SECONDS * MICROS)
+
+    def bridged(gap: Column) -> Column:
+        return F.when(gap * steps * 10 >= span * 11, span / steps / 2).otherwise(gap)
+
+    to_zero = F.when((raw_increase > 0) & (first_value >= 0), span * first_value / raw_increase)
+    head = F.least(bridged(F.col("first_at") - (range_end - seconds * MICROS)), to_zero)
+    tail = bridged(range_end - F.col("last_at"))
+    return observed.select(
+        *SERIES,
+        slot_time(F.col("slot"), STEP_SECONDS).alias("eval_time"),
+        "raw_increase",
+        (raw_increase * (span + head + tail) / span).alias("increase"),
+    ).withColumn("rate_per_second", F.col("increase") / seconds)
 
 
 def _in_blocks(samples: DataFrame, metrics: Sequence[str], reach_seconds: int) -> DataFrame:
-    """Distinct finite samples in each block that they matter to, beside their neighbours."""
-    last_slot = slot_floor(shifted("scraped_at", max(reach_seconds, STEP_SECONDS)), STEP_SECONDS)
-    blocks = f"sequence({floor_div(_FIRST_SLOT, BLOCK_SLOTS)}, {floor_div(last_slot, BLOCK_SLOTS)})"
-    in_order = over([*LABELS, "block", "metric"], "scraped_at")
+    """Distinct usable samples in each block that they matter to, beside their neighbours."""
+    last_slot = _last_slot_holding("scraped_at", max(reach_seconds, STEP_SECONDS))
+    blocks = F.sequence(floor_div("first_slot", BLOCK_SLOTS), floor_div(last_slot, BLOCK_SLOTS))
+    in_order = Window.partitionBy(*LABELS, "block", "metric").orderBy("scraped_at")
     return (
-        samples.where(f"metric IN ({literals(metrics)}) AND {IS_FINITE}")
+        usable_samples(samples, metrics)
+        .select(*SERIES, "scraped_at", "sample_value")
         .distinct()
-        .selectExpr("*", f"explode({blocks}) AS block")
+        .withColumn("first_slot", slot_ceil("scraped_at", STEP_SECONDS))
+        .withColumn("block", F.explode(blocks))
         .repartition(*LABELS, "block")
-        .selectExpr(
-            "*",
-            f"lag(scraped_at) {in_order} AS previous_at",
-            f"lag(sample_value) {in_order} AS previous_value",
-            f"lead(scraped_at) {in_order} AS next_at",
+        .withColumns(
+            {
+                "previous_at": F.lag("scraped_at").over(in_order),
+                "previous_value": F.lag("sample_value").over(in_order),
+                "next_at": F.lead("scraped_at").over(in_order),
+            }
         )
     )
 
 
-def _at_slots(rows: DataFrame, first: str, last: str) -> DataFrame:
-    """Repeat each row for the slots from ``first`` to ``last`` that its block reaches."""
-    block_end = f"(block + 1) * {BLOCK_SLOTS} - 1"
-    return rows.where(f"{first} <= {last}").selectExpr(
-        "*", f"explode(sequence({first}, least({last}, {block_end}))) AS slot"
-    )
+def _at_slots(rows: DataFrame, lead_in_slots: int = 0) -> DataFrame:
+    """Repeat each row for the slots from ``first_slot`` to ``last_slot`` that its block reaches."""
+    block_start = F.col("block") * BLOCK_SLOTS
+    first = F.greatest("first_slot", block_start - lead_in_slots)
+    last = F.least("last_slot", block_start + (BLOCK_SLOTS - 1))
+    reaching = rows.where(first <= F.col("last_slot"))
+    return reaching.withColumn("slot", F.explode(F.sequence(first, last)))
 
 
-def _uses(metric: str, signals: Sequence[Signal]) -> str:
-    return ", ".join(
-        f"struct({number} AS signal, {signal.amount} AS amount, {signal.last_slot} AS last_slot)"
-        for number, signal in enumerate(signals)
-        if signal.metric == metric
-    )
+def _last_slot_holding(time: str, range_seconds: int) -> Column:
+    return slot_floor(shifted(time, range_seconds), STEP_SECONDS)
+
+
+def _counter_step() -> Column:
+    value, previous = F.col("sample_value"), F.col("previous_value")
+    return F.when(value < previous, value).otherwise(value - previous)

@@ -3,14 +3,16 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import case_of, named
-from tillwatch.functions.instants import slot_floor, utc_date
-from tillwatch.metrics.ranges import IS_FINITE
+from tillwatch.functions.columns import look_up
+from tillwatch.functions.times import slot_floor, utc_date
+from tillwatch.metrics.ranges import SERIES, usable_samples
 from tillwatch.operators.running import running
+from tillwatch.sources import retention
 from tillwatch.sources.inputs import SCHEMAS
-from tillwatch.sources.retention import expire_before
-from tillwatch.sources.tables import StoredTable
+from tillwatch.sources.scratch import materialize_measured
+from tillwatch.sources.tables import StoredTable, partitions_of
 
 RETENTION = timedelta(days=15)
 
@@ -18,7 +20,7 @@ RETENTION = timedelta(days=15)
 SCRAPE_INTERVALS = {"airflow-statsd": 10}
 DEFAULT_SCRAPE_INTERVAL = 15
 
-_SERIES = ["target_name", "scrape_job", "metric", "dag_id"]
+_SCRAPES_PER_BLOCK = 2048
 
 
 class SampleStore:
@@ -26,27 +28,26 @@ class SampleStore:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{SCHEMAS['metric_samples']}, scrape_date date"
-        self.table = StoredTable(spark, path, schema, "scrape_date", sort_by=["metric"])
+        self.table = StoredTable(spark, path, schema, "scrape_date", sort_by=["scraped_at"])
 
     def add(self, samples: DataFrame) -> None:
         """Store the samples that aren't there yet, comparing only the days that they fall on."""
-        rows = samples.distinct().selectExpr("*", f"{utc_date('scraped_at')} AS scrape_date")
+        rows, days = with_scrape_date(samples.distinct()), None
         if self.table.folders():
-            rows, days = self.table.with_partitions(rows)
-            rows = rows.join(self.table.read(days), [*_SERIES, "scraped_at"], "left_anti")
-        self.table.append(rows)
-
-    def enforce_retention(self, now: datetime, retention: timedelta = RETENTION) -> DataFrame:
-        """Take out the samples older than the retention, and report what each series keeps."""
-        before = self.table.read().select(*_SERIES)
-        expire_before(self.table, "scraped_at", now - retention)
-        after = self.table.read().select(*_SERIES, "scraped_at")
-        figures = named(
-            samples_deleted="count_if(scraped_at IS NULL) - count(scraped_at)",
-            samples_kept="count(scraped_at)",
-            oldest_kept="min(scraped_at)",
+            rows, found = materialize_measured(rows, days=partitions_of("scrape_date"))
+            days = found["days"]
+        self.table.insert_absent(rows, [*SERIES, "scraped_at"], days)
+
+    def maintain(self, now: datetime, keep: timedelta = RETENTION) -> DataFrame:
+        """Take out expired samples, merge each day's small files, and report per series."""
+        return retention.maintain(self.table, "scraped_at", now - keep, SERIES).selectExpr(
+            *SERIES, "before - kept AS samples_deleted", "kept AS samples_kept", "oldest_kept"
         )
-        return before.unionByName(after, allowMissingColumns=True).groupBy(*_SERIES).agg(*figures)
+
+
+def with_scrape_date(samples: DataFrame) -> DataFrame:
+    """Add the day under which the store keeps each sample."""
+    return samples.withColumn("scrape_date", utc_date("scraped_at"))
 
 
 def target_availability(samples: DataFrame) -> DataFrame:
@@ -55,29 +56,27 @@ def target_availability(samples: DataFrame) -> DataFrame:
     Missing slots are never generated: they follow from the distance between the present ones.
     """
     target = ["target_name", "scrape_job"]
-    interval = case_of("scrape_job", SCRAPE_INTERVALS, DEFAULT_SCRAPE_INTERVAL)
-    slots = (
-        samples.where(f"metric = 'up' AND {IS_FINITE}")
-        .groupBy(*target, *named(slot=slot_floor("scraped_at", interval)))
-        .agg(*named(is_up="bool_or(sample_value != 0)"))
-    )
-    placed = running(
-        slots,
+    interval = look_up("scrape_job", SCRAPE_INTERVALS, DEFAULT_SCRAPE_INTERVAL)
+    slot, is_up = F.col("slot"), F.col("is_up")
+    present = running(
+        usable_samples(samples, ["up"])
+        .groupBy(*target, slot_floor("scraped_at", interval).alias("slot"))
+        .agg(F.bool_or(F.col("sample_value") != 0).alias("is_up")),
         target,
-        "slot",
-        2048,
+        slot,
+        _SCRAPES_PER_BLOCK,
         inclusive=False,
-        last_up=("max", "IF(is_up, slot, NULL)"),
-        first_slot=("min", "slot"),
+        last_up=(F.max, F.when(is_up, slot)),
+        first_slot=(F.min, slot),
     )
-    expected = "(max(slot) - min(slot) + 1)"
-    outage = "IF(is_up, slot, slot + 1) - coalesce(last_up + 1, first_slot, slot)"
-    figures = named(
-        expected_slots=expected,
-        up_slots="count_if(is_up)",
-        down_slots="count_if(NOT is_up)",
-        missing_slots=f"{expected} - count(*)",
-        availability=f"count_if(is_up) / {expected}",
-        longest_outage_seconds=f"max({outage}) * {interval}",
+    outage_start = F.coalesce(F.col("last_up") + 1, "first_slot", slot)
+    outage_end = F.when(is_up, slot).otherwise(slot + 1)
+    expected = F.max(slot) - F.min(slot) + 1
+    return present.groupBy(*target).agg(
+        expected.alias("expected_slots"),
+        F.count_if(is_up).alias("up_slots"),
+        F.count_if(~is_up).alias("down_slots"),
+        (expected - F.count("*")).alias("missing_slots"),
+        (F.count_if(is_up) / expected).alias("availability"),
+        (F.max(outage_end - outage_start) * interval).alias("longest_outage_seconds"),
     )
-    return placed.groupBy(*target).agg(*figures)

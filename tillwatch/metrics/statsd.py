@@ -1,9 +1,10 @@
 """Raw StatsD lines, and the labelled series that they add up to."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import evaluated_once, literal, named
-from tillwatch.functions.instants import (
+from tillwatch.functions.columns import look_up, with_computed
+from tillwatch.functions.times import (
     HOUR,
     MICROS,
     seconds_between,
@@ -19,27 +20,24 @@ SCRAPE_SECONDS = 10
 HEARTBEAT_NAME = "airflow.scheduler_heartbeat"
 MAX_SILENCE_SECONDS = 120
 
-_LINE = r"\A[^:|]+:[0-9]+(?:\.[0-9]+)?\|(?:c|g|ms)\z"
-_GAUGE_ORDER = f"IF(kind = 'g', {time_then_id('received_at', 'line_id')}, NULL)"
-
-# What has to be kept of a set of lines so that such sets can be merged into series.
-TALLY = {
-    "observations": "count(*)",
-    "total": "sum(number)",
-    "gauge": f"max_by(number, {_GAUGE_ORDER})",
-    "gauge_order": f"max({_GAUGE_ORDER})",
-    "last_seen": "max(received_at)",
-}
+_WELL_FORMED = r"\A[^:|]+:[0-9]+(?:\.[0-9]+)?\|(?:c|g|ms)\z"
+_SCRAPES_PER_BLOCK = 2048
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Split ``name:number|type`` into ``raw_name``, ``number`` and ``kind``, null if malformed."""
-    checked = evaluated_once(text=f"IF(raw_line RLIKE {literal(_LINE)}, raw_line, NULL)")
-    return lines.selectExpr("*", checked).selectExpr(
-        "* EXCEPT (text, raw_line)",
-        "substring_index(text, ':', 1) AS raw_name",
-        "CAST(substring_index(substring_index(text, '|', 1), ':', -1) AS double) AS number",
-        "substring_index(text, '|', -1) AS kind",
+    raw_line = F.col("raw_line")
+    number = F.substring_index(F.substring_index("_checked", "|", 1), ":", -1)
+    return (
+        with_computed(lines, _checked=F.when(raw_line.rlike(_WELL_FORMED), raw_line))
+        .withColumns(
+            {
+                "raw_name": F.substring_index("_checked", ":", 1),
+                "number": number.cast("double"),
+                "kind": F.substring_index("_checked", "|", -1),
+            }
+        )
+        .drop("_checked", "raw_line")
     )
 
 
@@ -50,75 +48,130 @@ def mapped_lines(lines: DataFrame, mappings: DataFrame) -> DataFrame:
 
 def observations(mapped: DataFrame) -> DataFrame:
     """One typed observation per mapped line, with timers in seconds."""
-    return mapped.selectExpr(
-        "line_id",
-        "exporter",
-        "received_at",
-        "metric",
-        "labels",
-        "kind",
-        "IF(kind = 'ms', number / 1000, number) AS observed",
+    number = F.col("number")
+    observed = F.when(F.col("kind") == "ms", number / 1000).otherwise(number)
+    return mapped.select(
+        "line_id", "exporter", "received_at", "metric", "labels", "kind", observed.alias("observed")
     )
 
 
+def tally() -> list[Column]:
+    """The aggregates to keep of a set of lines, so that such sets can be merged into series."""
+    gauge_order = F.when(F.col("kind") == "g", time_then_id("received_at", "line_id"))
+    return [
+        F.count("*").alias("observations"),
+        F.sum("number").alias("total"),
+        F.max_by("number", gauge_order).alias("gauge"),
+        F.max(gauge_order).alias("gauge_order"),
+        F.max("received_at").alias("last_seen"),
+    ]
+
+
 def current_series(tallies: DataFrame) -> DataFrame:
     """Merge tallies into series: counters and timers add up, and a gauge keeps its last level."""
-    value = (
-        "CASE kind WHEN 'c' THEN sum(total) WHEN 'ms' THEN sum(total) / 1000 "
-        "ELSE max_by(gauge, gauge_order) END"
+    total = F.sum("total")
+    value = look_up("kind", {"c": total, "ms": total / 1000, "g": F.max_by("gauge", "gauge_order")})
+    return (
+        tallies.where("metric IS NOT NULL")
+        .groupBy(*SERIES)
+        .agg(
+            F.sum("observations").alias("observations"),
+            value.alias("metric_value"),
+            F.max("last_seen").alias("last_seen"),
+        )
     )
-    figures = named(observations="sum(observations)", metric_value=value, last_seen="max(last_seen)")
-    return tallies.where("metric IS NOT NULL").groupBy(*SERIES).agg(*figures)
+
+
+def drop_reason() -> Column:
+    """Why a line, or a tally of lines, has no metric."""
+    return F.when(F.isnull("kind"), "malformed").otherwise("unmapped").alias("reason")
 
 
 def dropped_names(lines: DataFrame, mappings: DataFrame) -> DataFrame:
     """The malformed lines, and the well-formed ones that no rule maps, by name."""
-    group = named(
-        reason="IF(raw_name IS NULL, 'malformed', 'unmapped')", raw_name="coalesce(raw_name, '')"
-    )
-    figures = named(
-        lines="count(*)",
-        exporters="count(DISTINCT exporter)",
-        first_seen="min(received_at)",
-        last_seen="max(received_at)",
+    return (
+        map_names(parse_lines(lines), mappings)
+        .where("metric IS NULL")
+        .fillna({"raw_name": ""})
+        .groupBy(drop_reason(), "raw_name")
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_distinct("exporter").alias("exporters"),
+            F.min("received_at").alias("first_seen"),
+            F.max("received_at").alias("last_seen"),
+        )
     )
-    dropped = map_names(parse_lines(lines), mappings).where("metric IS NULL")
-    return dropped.groupBy(*group).agg(*figures)
 
 
 def scrape_snapshots(mapped: DataFrame, scrape_seconds: int = SCRAPE_SECONDS) -> DataFrame:
     """The value of each counter and gauge at every scrape that follows one of its lines."""
     per_scrape = (
         mapped.where("kind != 'ms'")
-        .groupBy(*SERIES, *named(slot=slot_ceil("received_at", scrape_seconds)))
-        .agg(*named(amount=f"IF(kind = 'c', {TALLY['total']}, {TALLY['gauge']})"))
+        .groupBy(*SERIES, slot_ceil("received_at", scrape_seconds).alias("slot"))
+        .agg(*tally())
+        .select(*SERIES, "slot", F.coalesce("gauge", "total").alias("amount"))
+    )
+    slot, amount = F.col("slot"), F.col("amount")
+    value = F.when(F.col("kind") == "c", F.col("so_far")).otherwise(amount)
+    return running(per_scrape, SERIES, slot, _SCRAPES_PER_BLOCK, so_far=(F.sum, amount)).select(
+        *SERIES, slot_time(slot, scrape_seconds).alias("scrape_time"), value.alias("sample_value")
+    )
+
+
+def gauge_averages(mapped: DataFrame) -> DataFrame:
+    """Each gauge's mean level, weighted by how long each level lasted, and its time at zero.
+
+    A level lasts until the gauge's next line, so the last one has no weight. For a pool's open
+    slots, the time at zero is the time for which the pool was full.
+    """
+    gauge = ["exporter", "metric", "labels"]
+    time, level = F.col("received_at"), F.col("level")
+    levels = running(
+        mapped.where("kind = 'g'")
+        .groupBy(*gauge, "received_at")
+        .agg(F.max_by("number", "line_id").alias("level")),
+        gauge,
+        -F.unix_micros(time),
+        HOUR * MICROS,
+        inclusive=False,
+        next_time=(F.min, time),
     )
-    return running(per_scrape, SERIES, "slot", 2048, so_far=("sum", "amount")).selectExpr(
-        *SERIES,
-        f"{slot_time('slot', scrape_seconds)} AS scrape_time",
-        "IF(kind = 'c', so_far, amount) AS sample_value",
+    seconds = F.zeroifnull(seconds_between(time, "next_time"))
+    return levels.groupBy(*gauge).agg(
+        F.sum(seconds).alias("observed_seconds"),
+        F.try_divide(F.sum(level * seconds), F.sum(seconds)).alias("mean_level"),
+        F.max(level).alias("max_level"),
+        F.sum(F.when(level == 0, seconds).otherwise(0)).alias("seconds_at_zero"),
     )
 
 
 def heartbeat_gaps(lines: DataFrame, max_silence_seconds: int = MAX_SILENCE_SECONDS) -> DataFrame:
-    """The stretches between an exporter's heartbeats that are too long, and its lines in them."""
+    """The stretches between an exporter's heartbeats that are too long, and its lines in them.
+
+    Every instant with lines is told the heartbeat before it. The instants that share one are the
+    stretch up to and including the next.
+    """
+    has_beat = F.bool_or(F.col("raw_name").eqNullSafe(HEARTBEAT_NAME))
     instants = (
         parse_lines(lines)
         .groupBy("exporter", "received_at")
-        .agg(*named(others=f"IF(bool_or(raw_name <=> '{HEARTBEAT_NAME}'), 0, count(*))"))
+        .agg(F.when(has_beat, 0).otherwise(F.count("*")).alias("other_lines"))
     )
-    beat = "IF(others = 0, received_at, NULL)"
+    beat_time = F.when(F.col("other_lines") == 0, F.col("received_at"))
     since_beat = running(
         instants,
         ["exporter"],
-        "unix_micros(received_at)",
+        F.unix_micros("received_at"),
         HOUR * MICROS,
         inclusive=False,
-        silent_from=("max", beat),
+        silent_from=(F.max, beat_time),
     )
-    gap = seconds_between("silent_from", f"max({beat})")
     return (
         since_beat.groupBy("exporter", "silent_from")
-        .agg(*named(silent_until=f"max({beat})", gap_seconds=gap, other_lines="sum(others)"))
-        .where(f"gap_seconds > {max_silence_seconds}")
+        .agg(
+            F.max(beat_time).alias("silent_until"),
+            seconds_between("silent_from", F.max(beat_time)).alias("gap_seconds"),
+            F.sum("other_lines").alias("other_lines"),
+        )
+        .where(F.col("gap_seconds") > max_silence_seconds)
     )

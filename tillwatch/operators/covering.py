@@ -1,41 +1,46 @@
 """Aggregating the spans that cover each point, without pairing spans with points."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import named, over
+from tillwatch.functions.columns import Aggregate
 
 
 def aggregate_covering(
-    spans: DataFrame, points: DataFrame, block_bits: int, **aggregates: tuple[str, str]
+    spans: DataFrame, points: DataFrame, block_bits: int, **totals: tuple[Aggregate, Column]
 ) -> DataFrame:
     """For each distinct ``point``, aggregate the spans with ``span_start <= point < span_end``.
 
-    Each aggregate is ``name=(function, expression)`` with function ``sum``, ``min`` or ``max``; it
-    is null where no span covers the point. Spans must be non-empty and must not cross a multiple
-    of ``2 ** block_bits``.
+    Each total is ``name=(aggregate, value)`` with ``F.sum``, ``F.min`` or ``F.max``; it is null
+    where no span covers the point. Spans must be non-empty and must not cross a multiple of
+    ``2 ** block_bits``.
 
     A range join would make a row for every covering pair. Instead, halve a block again and again:
     every span straddles one first cut, and is the tail of the half before it plus the head of the
     half after it. Within a half, the tails (or heads) that cover a point are a sorted prefix, so a
     running aggregate finds them. The cost is two rows per span and ``block_bits`` per point.
     """
-    ends = spans.selectExpr(
-        "length(bin(span_start ^ (span_end - 1))) - 1 AS _level",
-        "explode(array_distinct(array(span_start, span_end - 1))) AS point",
-        *(f"{value} AS {name}" for name, (_, value) in aggregates.items()),
+    first, last = F.col("span_start"), F.col("span_end") - 1
+    highest_differing_bit = F.length(F.bin(first.bitwiseXOR(last))) - 1
+    span_ends = spans.select(
+        highest_differing_bit.alias("_level"),
+        F.explode(F.array_distinct(F.array(first, last))).alias("point"),
+        *(value.alias(name) for name, (_, value) in totals.items()),
     )
-    probes = (
-        points.select("point")
-        .distinct()
-        .selectExpr("point", f"explode(sequence(0, {block_bits - 1})) AS _level", "true AS _probe")
+    levels = F.explode(F.sequence(F.lit(0), F.lit(block_bits - 1)))
+    probes = points.select("point").distinct()
+    probes = probes.select("point", levels.alias("_level"), F.lit(True).alias("_is_probe"))
+
+    half = F.call_function("shiftright", "point", "_level")
+    towards_cut = Window.partitionBy("_level", "_half").orderBy(
+        F.when(F.col("_half") % 2 == 0, F.col("point")).otherwise(-F.col("point"))
     )
-    totals = {name: f"{function}({name})" for name, (function, _) in aggregates.items()}
-    towards_cut = over(["_level", "_half"], "IF(_half % 2 = 0, point, -point)")
+    combined = {name: aggregate(name) for name, (aggregate, _) in totals.items()}
     return (
-        ends.unionByName(probes, allowMissingColumns=True)
-        .selectExpr("*", "shiftright(point, _level) AS _half")
-        .selectExpr("point", "_probe", *(f"{t} {towards_cut} AS {n}" for n, t in totals.items()))
-        .where("_probe")
+        span_ends.unionByName(probes, allowMissingColumns=True)
+        .withColumn("_half", half)
+        .withColumns({name: total.over(towards_cut) for name, total in combined.items()})
+        .where("_is_probe")
         .groupBy("point")
-        .agg(*named(**totals))
+        .agg(*(total.alias(name) for name, total in combined.items()))
     )

@@ -7,14 +7,14 @@ tables directly, which is the shape in which adaptive execution splits the parti
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import named
-from tillwatch.sources.scratch import materialize, materialize_measured
+from tillwatch.functions.columns import one_row_each, record
+from tillwatch.operators.joins import union_all
+from tillwatch.sources.scratch import materialize, materialize_counted, materialize_measured
 
 _HOPS_PER_TURN = 4
-_TRIMS_PER_TURN = 2
-_BOTH_WAYS = "stack(2, upstream, downstream, downstream, upstream) AS (node, neighbour)"
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -23,14 +23,14 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     Once all distances up to ``d`` are known, any distance up to ``2d`` is a pair at exactly ``d``
     followed by a known pair. The number of turns is thus logarithmic in the depth.
     """
-    paths, reach = materialize(edges.selectExpr("upstream", "downstream", "1 AS depth")), 1
+    paths, reach = materialize(edges.select("upstream", "downstream", F.lit(1).alias("depth"))), 1
     while True:
-        heads = paths.where(f"depth = {reach}").selectExpr("upstream", "downstream AS via")
-        tails = paths.selectExpr("upstream AS via", "downstream", f"depth + {reach} AS depth")
+        heads = paths.where(F.col("depth") == reach).selectExpr("upstream", "downstream AS via")
+        tails = paths.withColumnRenamed("upstream", "via")
         longer = heads.join(tails, "via").where("upstream != downstream").drop("via")
-        paths, found = materialize_measured(_nearest([paths, longer]), deepest="max(depth)")
+        paths, deepest = _shortest_of([paths, longer.withColumn("depth", F.col("depth") + reach)])
         reach *= 2
-        if (found["deepest"] or 0) < reach:
+        if deepest < reach:
             return paths
 
 
@@ -44,40 +44,37 @@ def paths_from(edges: DataFrame, origins: DataFrame) -> DataFrame:
     paths = materialize(origins.selectExpr("node AS upstream", "node AS downstream", "0 AS depth"))
     reach = 0
     while True:
-        frontier, found_paths = paths.where(f"depth = {reach}"), [paths]
+        frontier, found = paths.where(F.col("depth") == reach), [paths]
         for _ in range(_HOPS_PER_TURN):
             ends = frontier.selectExpr("upstream", "downstream AS via", "depth + 1 AS depth")
             frontier = ends.join(steps, "via").drop("via").distinct()
-            found_paths.append(frontier)
-        paths, found = materialize_measured(_nearest(found_paths), deepest="max(depth)")
+            found.append(frontier)
+        paths, deepest = _shortest_of(found)
         reach += _HOPS_PER_TURN
-        if (found["deepest"] or 0) < reach:
+        if deepest < reach:
             return paths
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:
     """Each ``node`` on an edge, with a ``label`` shared by exactly the nodes connected to it.
 
-    Randomised contraction: every node merges into the least of itself and its neighbours, under a
-    new hash order in each turn. The graph shrinks geometrically and never gains an edge.
+    Randomised contraction: under a new hash order in each turn, every node points at the least of
+    itself and its neighbours, and merges into the node that a few such pointers lead to. The graph
+    shrinks geometrically and never gains an edge.
     """
     edges, merges = materialize(edges), []
     while True:
-        order = f"struct(xxhash64({len(merges)}, {{0}}) AS rank, {{0}} AS name)"
-        least = f"min(least({order.format('node')}, {order.format('neighbour')})).name"
-        merge = materialize(edges.selectExpr(_BOTH_WAYS).groupBy("node").agg(*named(label=least)))
-        merges.append(merge)
-        contracted = (
-            _with_labels(edges, merge)
+        pointers = materialize(_least_neighbours(edges, seed=len(merges)))
+        merges.append(materialize(reduce(_follow, [pointers] * _HOPS_PER_TURN)))
+        ends = ["upstream_label", "downstream_label"]
+        edges, remaining = materialize_counted(
+            _with_labels(edges, merges[-1])
             .where("upstream_label != downstream_label")
-            .selectExpr(
-                "least(upstream_label, downstream_label) AS upstream",
-                "greatest(upstream_label, downstream_label) AS downstream",
-            )
+            .select(F.least(*ends).alias("upstream"), F.greatest(*ends).alias("downstream"))
+            .distinct()
         )
-        edges, left = materialize_measured(contracted.distinct(), edges="count(*)")
-        if not left["edges"]:
-            return reduce(_relabel, reversed(merges))
+        if not remaining:
+            return reduce(lambda later, earlier: _follow(earlier, later), reversed(merges))
 
 
 def cycle_groups(edges: DataFrame) -> DataFrame:
@@ -88,98 +85,107 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
     An edge between nodes that differ in either cannot lie on a cycle, and is dropped.
     """
     groups = [edges.selectExpr("upstream AS node", "upstream AS label").limit(0)]
-    edges, left = materialize_measured(edges, edges="count(*)")
-    while True:
-        for _ in range(_TRIMS_PER_TURN):
-            if left["edges"]:
-                edges, left = materialize_measured(_without_loose_ends(edges), edges="count(*)")
-        if not left["edges"]:
-            return reduce(DataFrame.unionByName, groups)
+    edges, remaining = _without_loose_ends(edges)
+    while remaining:
         ends = _least_ends(edges, seed=len(groups))
-        settled = ends.where("label.ancestor = label.descendant")
-        groups.append(settled.selectExpr("node", "label.ancestor AS label"))
-        undecided = _with_labels(edges, ends.where("label.ancestor != label.descendant"))
-        edges, left = materialize_measured(
-            undecided.where("upstream_label = downstream_label").select("upstream", "downstream"),
-            edges="count(*)",
+        is_settled = F.col("label.ancestor") == F.col("label.descendant")
+        groups.append(ends.where(is_settled).selectExpr("node", "label.ancestor AS label"))
+        edges, remaining = _without_loose_ends(
+            _with_labels(edges, ends.where(~is_settled))
+            .where("upstream_label = downstream_label")
+            .select("upstream", "downstream")
         )
+    return union_all(groups)
 
 
 def longest_depths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` with the ``depth`` of the longest path into it.
 
-    Nodes on a cycle or behind one give no row. Edges must join listed nodes. The loop works on
-    bounds "``node`` lies at least ``depth`` below ``parent``", where a null parent is the top. A
-    node without open parents is finished. A parent with a single open parent of its own is skipped
-    over, which halves every chain in each turn and never adds an open bound.
+    Nodes on a cycle or behind one give no row. Edges must join listed nodes.
+
+    The loop works on bounds "``node`` lies at least ``depth`` below ``parent``", where a null
+    parent stands for the top. A node is finished once it has no other bound. A parent with at most
+    one open bound of its own is skipped over, which halves every chain in each turn and never adds
+    an open bound. Unless a cycle is in the way, each turn finishes at least one more node.
     """
-    bounds = materialize(
-        nodes.selectExpr("node", "CAST(NULL AS string) AS parent", "0 AS depth").unionByName(
-            edges.selectExpr("downstream AS node", "upstream AS parent", "1 AS depth")
-        )
+    bounds = nodes.selectExpr("node", "CAST(NULL AS string) AS parent", "0 AS depth").unionByName(
+        edges.selectExpr("downstream AS node", "upstream AS parent", "1 AS depth")
     )
-    finished = []
+    is_finished, finished_before = F.col("open_bounds") == 0, 0
     while True:
-        summary, count = materialize_measured(
-            bounds.groupBy("node").agg(
-                *named(
-                    parents="count(parent)",
-                    top_depth="max(depth) FILTER (WHERE parent IS NULL)",
-                    grandparent="max(parent)",
-                    parent_depth="max(depth) FILTER (WHERE parent IS NOT NULL)",
-                )
-            ),
-            nodes="count(*)",
-            finished="count_if(parents = 0)",
+        bounds, found = materialize_measured(
+            bounds.groupBy("node", "parent")
+            .agg(F.max("depth").alias("depth"))
+            .withColumn("open_bounds", F.count("parent").over(Window.partitionBy("node"))),
+            finished=F.count_if(is_finished),
+            open=F.count_if(~is_finished),
         )
-        finished.append(summary.where("parents = 0").selectExpr("node", "top_depth AS depth"))
-        if count["finished"] in (0, count["nodes"]):
-            return reduce(DataFrame.unionByName, finished)
-        bounds = materialize(_skip_parents(bounds.join(finished[-1], "node", "left_anti"), summary))
+        if not found["open"] or found["finished"] == finished_before:
+            return bounds.where(is_finished).select("node", "depth")
+        bounds, finished_before = _skip_simple_parents(bounds), found["finished"]
 
 
-def _skip_parents(bounds: DataFrame, summary: DataFrame) -> DataFrame:
-    """Restate bounds in terms of the grandparent wherever the parent has at most one open parent.
+def _skip_simple_parents(bounds: DataFrame) -> DataFrame:
+    """Put a parent's own bounds in its place, wherever at most one of them is open.
 
     Depths double without end on a cycle. ``try_add`` lets them lapse, since they are never used.
     """
-    simple = summary.where("parents <= 1").withColumnRenamed("node", "parent")
-    restated = (
-        "stack(2, IF(parents IS NULL, parent, grandparent), "
-        "IF(parents IS NULL, depth, try_add(depth, parent_depth)), "
-        "NULL, try_add(depth, top_depth)) AS (parent, depth)"
+    shortcuts = bounds.where("open_bounds <= 1").select(
+        F.col("node").alias("parent"), F.struct("parent", "depth").alias("onward")
     )
-    return (
-        bounds.join(simple, "parent", "left")
-        .selectExpr("node", restated)
-        .groupBy("node", "parent")
-        .agg(*named(depth="max(depth)"))
+    restated = (
+        bounds.where("parent IS NOT NULL")
+        .join(shortcuts, "parent", "left")
+        .withColumn("onward", F.coalesce("onward", record(parent=F.col("parent"), depth=0)))
+        .select("node", "onward.parent", F.try_add("depth", "onward.depth").alias("depth"))
     )
+    return bounds.where("parent IS NULL").drop("open_bounds").unionByName(restated)
+
+
+def _shortest_of(paths: list[DataFrame]) -> tuple[DataFrame, int]:
+    """Store the shortest path of each pair, and tell the greatest depth among them."""
+    pairs = union_all(paths).groupBy("upstream", "downstream").agg(F.min("depth").alias("depth"))
+    pairs, found = materialize_measured(pairs, deepest=F.max("depth"))
+    return pairs, found["deepest"] or 0
+
+
+def _ranked(node: str, seed: int) -> Column:
+    """A node as a struct that sorts in a random order, which ``seed`` fixes."""
+    return record(rank=F.xxhash64(F.lit(seed), node), name=F.col(node))
 
 
-def _nearest(paths: list[DataFrame]) -> DataFrame:
-    together = reduce(DataFrame.unionByName, paths)
-    return together.groupBy("upstream", "downstream").agg(*named(depth="min(depth)"))
+def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    least_end = F.least(_ranked("upstream", seed), _ranked("downstream", seed))
+    ends = F.explode(F.array("upstream", "downstream"))
+    offers = edges.select(ends.alias("node"), least_end.alias("offer"))
+    return offers.groupBy("node").agg(F.min("offer")["name"].alias("label"))
+
+
+def _follow(labels: DataFrame, onward: DataFrame) -> DataFrame:
+    """Replace each label by the label that it has in ``onward``, if it has one there."""
+    onward = onward.selectExpr("node AS label", "label AS next_label")
+    followed = labels.join(onward, "label", "left")
+    return followed.select("node", F.coalesce("next_label", "label").alias("label"))
 
 
 def _with_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
     for end in ("upstream", "downstream"):
-        edges = edges.join(labels.selectExpr(f"node AS {end}", f"label AS {end}_label"), end)
+        edges = edges.join(labels.select("node", "label").toDF(end, f"{end}_label"), end)
     return edges
 
 
-def _relabel(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    onward = later.selectExpr("node AS label", "label AS merged")
-    return earlier.join(onward, "label", "left").selectExpr(
-        "node", "coalesce(merged, label) AS label"
-    )
-
-
-def _without_loose_ends(edges: DataFrame) -> DataFrame:
-    """Drop the edges that start where none arrives, or end where none leaves."""
-    entered = edges.selectExpr("downstream AS upstream").distinct()
-    exited = edges.selectExpr("upstream AS downstream").distinct()
-    return edges.join(entered, "upstream", "left_semi").join(exited, "downstream", "left_semi")
+def _without_loose_ends(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Drop edges that start where none arrives or end where none leaves, while that pays off."""
+    edges, remaining = materialize_counted(edges)
+    while before := remaining:
+        entered = edges.selectExpr("downstream AS upstream").distinct()
+        left = edges.selectExpr("upstream AS downstream").distinct()
+        edges, remaining = materialize_counted(
+            edges.join(entered, "upstream", "left_semi").join(left, "downstream", "left_semi")
+        )
+        if remaining > 0.7 * before:
+            break
+    return edges, remaining
 
 
 def _least_ends(edges: DataFrame, seed: int) -> DataFrame:
@@ -188,31 +194,28 @@ def _least_ends(edges: DataFrame, seed: int) -> DataFrame:
     A node learns from its neighbours and from the node that is its current best, so a good
     candidate jumps over the stretch that a worse one has already crossed.
     """
-    links = edges.selectExpr(
-        "stack(2, true, downstream, upstream, false, upstream, downstream) AS (up, node, teacher)"
-    )
-    nodes = edges.selectExpr("explode(array(upstream, downstream)) AS node").distinct()
-    known = nodes.selectExpr(
-        "explode(array(true, false)) AS up",
-        "node",
-        f"struct(xxhash64({seed}, node) AS rank, node AS name) AS best",
+    upstream, downstream = F.col("upstream"), F.col("downstream")
+    links = edges.select(
+        one_row_each(
+            record(looks_up=True, node=downstream, teacher=upstream),
+            record(looks_up=False, node=upstream, teacher=downstream),
+        )
     )
+    directions = F.explode(F.lit([True, False])).alias("looks_up")
+    known = links.select("node").distinct().select(directions, "node")
+    known = known.withColumn("best", _ranked("node", seed))
     while True:
-        lessons = (
-            links.unionByName(known.selectExpr("up", "node", "best.name AS teacher"))
-            .join(known.selectExpr("up", "node AS teacher", "best"), ["up", "teacher"])
-            .drop("teacher")
-        )
-        known, count = materialize_measured(
-            known.selectExpr("up", "node", "best", "best AS before")
-            .unionByName(lessons, allowMissingColumns=True)
-            .groupBy("up", "node")
-            .agg(*named(best="min(best)", improved="min(best) < min(before)")),
-            improved="count_if(improved)",
+        teachers = links.unionByName(known.selectExpr("looks_up", "node", "best.name AS teacher"))
+        lessons = teachers.join(known.withColumnRenamed("node", "teacher"), ["looks_up", "teacher"])
+        learned, found = materialize_measured(
+            union_all([known.withColumn("before", F.col("best")), lessons.drop("teacher")])
+            .groupBy("looks_up", "node")
+            .agg(F.min("best").alias("best"), (F.min("best") < F.min("before")).alias("improved")),
+            improved=F.count_if("improved"),
         )
-        if not count["improved"]:
-            ends = (
-                "struct(max(IF(up, best.name, NULL)) AS ancestor, "
-                "max(IF(up, NULL, best.name)) AS descendant)"
-            )
-            return materialize(known.groupBy("node").agg(*named(label=ends)))
+        known = learned.drop("improved")
+        if not found["improved"]:
+            break
+    looks_up, best = F.col("looks_up"), F.col("best.name")
+    ends = record(ancestor=F.max(F.when(looks_up, best)), descendant=F.max(F.when(~looks_up, best)))
+    return materialize(known.groupBy("node").agg(ends.alias("label")))

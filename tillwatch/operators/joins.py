@@ -1,6 +1,7 @@
-"""A many-to-one join that copes with a key holding any share of the rows."""
+"""A many-to-one join that copes with a key holding any share of the rows, and a wide union."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,15 +18,22 @@ def lookup_join(
     """Join ``rows`` (``inner`` or ``left``) to a ``lookup`` that has one row per key.
 
     The lookup is measured, and broadcast if it is small and the session allows broadcasts.
-    Otherwise ``rows`` are salted, and each lookup row is copied only to the salts that its key
-    really has: a hot key spreads over thousands of tasks, while rare keys are not copied at all.
+    Otherwise ``rows`` are salted with the number of their partition, and each lookup row is copied
+    only to the salts that its key really has. A hot key thus stays as spread out as it arrived,
+    while rare keys are not copied at all. The salts are stored, so a retried task sees the same.
     """
     keys = list(keys)
-    lookup, size = materialize_measured(lookup, bytes="sum(octet_length(to_json(struct(*))))")
+    row_bytes = F.octet_length(F.to_json(F.struct("*")))
+    lookup, size = materialize_measured(lookup, bytes=F.sum(row_bytes))
     threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     if (size["bytes"] or 0) <= MAX_BROADCAST_BYTES and not threshold.startswith("-"):
         return rows.join(F.broadcast(lookup), keys, how)
 
-    salted = materialize(rows.selectExpr("*", f"pmod(xxhash64(*), {_SALTS}) AS _salt"))
-    spread = salted.select(*keys, "_salt").distinct().join(lookup, keys)
-    return salted.join(spread, [*keys, "_salt"], how).drop("_salt")
+    salted = materialize(rows.withColumn("_salt", F.spark_partition_id() % _SALTS))
+    copies = salted.select(*keys, "_salt").distinct().join(lookup, keys)
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more DataFrames, matched by name; columns that a part lacks are null."""
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)

@@ -1,43 +1,48 @@
 """Picking the first rows of each group without sorting a group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import named, over
+from tillwatch.functions.columns import ColumnOrName
 
 _SHARDS = 256
 
 
-def first_row(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def first_row(rows: DataFrame, keys: Sequence[str], order: ColumnOrName) -> DataFrame:
     """Each key's row with the least ``order``, chosen map-side before the shuffle."""
-    return _extreme_row(rows, keys, "min_by", order)
+    return _extreme_row(rows, keys, F.min_by, order)
 
 
-def last_row(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def last_row(rows: DataFrame, keys: Sequence[str], order: ColumnOrName) -> DataFrame:
     """Each key's row with the greatest ``order``, chosen map-side before the shuffle."""
-    return _extreme_row(rows, keys, "max_by", order)
+    return _extreme_row(rows, keys, F.max_by, order)
 
 
 def top_rows(
-    rows: DataFrame, keys: Sequence[str], order: str, limit: int, shard_by: str
+    rows: DataFrame,
+    keys: Sequence[ColumnOrName],
+    order: Sequence[ColumnOrName],
+    limit: int,
+    shard_by: str | None = None,
 ) -> DataFrame:
     """The first ``limit`` rows of each key in ``order``, numbered from 1 in ``position``.
 
-    A key's rows are first ranked in shards of the column ``shard_by``, so the final ranking sees a
-    bounded number of candidates however large the key or the cluster is.
+    For a short list Spark sends only ``limit`` rows per key and task to the final ranking. For a
+    long one, name a column to ``shard_by``: each key is then ranked in shards first, so the final
+    ranking sees a bounded number of candidates however large the key or the cluster is.
     """
-    shard = f"pmod(xxhash64({shard_by}), {_SHARDS})"
-    for group in ([*keys, shard], keys):
-        rows = (
-            rows.drop("position")
-            .selectExpr("*", f"row_number() {over(group, order)} AS position")
-            .where(f"position <= {limit}")
-        )
-    return rows
-
-
-def _extreme_row(rows: DataFrame, keys: Sequence[str], pick: str, order: str) -> DataFrame:
-    others = ", ".join(column for column in rows.columns if column not in keys)
-    picked = rows.groupBy(*keys).agg(*named(_row=f"{pick}(struct({others}), {order})"))
-    return picked.selectExpr(*(c if c in keys else f"_row.{c} AS {c}" for c in rows.columns))
+    if shard_by:
+        sharded = rows.withColumn("_shard", F.pmod(F.xxhash64(shard_by), _SHARDS))
+        rows = top_rows(sharded, [*keys, "_shard"], order, limit).drop("_shard", "position")
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("position", position).where(F.col("position") <= limit)
+
+
+def _extreme_row(
+    rows: DataFrame, keys: Sequence[str], pick: Callable[..., Column], order: ColumnOrName
+) -> DataFrame:
+    others = F.struct(*(column for column in rows.columns if column not in keys))
+    picked = rows.groupBy(*keys).agg(pick(others, order).alias("_row"))
+    return picked.select(*keys, "_row.*").select(*rows.columns)

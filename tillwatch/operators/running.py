@@ -2,51 +2,56 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import named, over
+from tillwatch.functions.arithmetic import floor_div
+from tillwatch.functions.columns import Aggregate
 
 
 def running(
     rows: DataFrame,
     keys: Sequence[str],
-    position: str,
+    position: Column,
     block_size: int,
     *,
     inclusive: bool = True,
-    backward: bool = False,
-    **aggregates: tuple[str, str],
+    **totals: tuple[Aggregate, Column],
 ) -> DataFrame:
-    """Add to each row aggregates over its key's rows at earlier positions.
+    """Add to each row totals over its key's rows at earlier positions.
 
-    ``position`` is a non-null bigint expression. Each aggregate is ``name=(function, expression)``
-    with function ``sum``, ``min`` or ``max``. Rows at the same position count if ``inclusive``;
-    ``backward`` looks at later positions instead. A running maximum or minimum over a union of two
-    tables is an as-of join.
+    ``position`` is a non-null bigint; negate it to look ahead instead. Each total is
+    ``name=(aggregate, value)`` with ``F.sum``, ``F.min`` or ``F.max``. Rows at the same position
+    count if ``inclusive``. A running maximum over a union of two tables is an as-of join.
 
     A key is cut into blocks of ``block_size`` positions, which are sorted separately. Each block
     is handed one extra row with the total of the blocks before it, so only one row per block ever
     meets the rest of its key. ``rows`` is read twice.
     """
-    placed = rows.selectExpr(
-        "*",
-        f"{'-' if backward else ''}({position}) AS _position",
-        *(f"{value} AS {name}" for name, (_, value) in aggregates.items()),
-    ).selectExpr("*", f"_position div {block_size} AS _block")
-    totals = {name: f"{function}({name})" for name, (function, _) in aggregates.items()}
-
-    blocks_before = over(keys, "_block", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-    carried = (
+    values = {name: value for name, (_, value) in totals.items()}
+    combined = {name: aggregate(name) for name, (aggregate, _) in totals.items()}
+    placed = rows.withColumns(
+        {"_position": position, "_block": floor_div(position, block_size), **values}
+    )
+
+    earlier_blocks = (
+        Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    carried_over = (
         placed.groupBy(*keys, "_block")
-        .agg(*named(**totals))
-        .selectExpr(*keys, "_block", *(f"{t} {blocks_before} AS {n}" for n, t in totals.items()))
+        .agg(*(total.alias(name) for name, total in combined.items()))
+        .withColumns({name: total.over(earlier_blocks) for name, total in combined.items()})
     )
 
-    frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {'CURRENT ROW' if inclusive else '1 PRECEDING'}"
-    so_far = over([*keys, "_block"], "_position NULLS FIRST", frame)
+    # The row that is carried over has no position, which sorts it first in its block.
+    so_far = (
+        Window.partitionBy(*keys, "_block")
+        .orderBy(F.asc_nulls_first("_position"))
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+    )
     return (
-        placed.unionByName(carried, allowMissingColumns=True)
-        .selectExpr(*rows.columns, "_position", *(f"{t} {so_far} AS {n}" for n, t in totals.items()))
+        placed.unionByName(carried_over, allowMissingColumns=True)
+        .withColumns({name: total.over(so_far) for name, total in combined.items()})
         .where("_position IS NOT NULL")
-        .drop("_position")
+        .drop("_position", "_block")
     )

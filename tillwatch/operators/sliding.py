@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import named
-from tillwatch.functions.instants import slot_ceil, slot_time
+from tillwatch.functions.times import slot_ceil, slot_time
+from tillwatch.operators.spans import per_position
+
+_WINDOWS_PER_BLOCK = 16
 
 
 def sliding_totals(
@@ -14,20 +17,22 @@ def sliding_totals(
     time: str,
     range_seconds: int,
     step_seconds: int,
-    **measures: str,
+    **measures: Column,
 ) -> DataFrame:
     """Additive ``measures`` per key over ``(eval_time - range, eval_time]``, at every step.
 
-    Rows are aggregated per step first, and only those totals are copied to the windows that they
-    fall into. Empty windows give no row.
+    Rows are aggregated per step first. Those totals are copied to the windows that they fall into
+    only after the last shuffle. Empty windows give no row.
     """
     steps, remainder = divmod(range_seconds, step_seconds)
     if remainder or steps < 1:
         raise ValueError("the range must be a positive multiple of the step")
-    return (
-        rows.groupBy(*keys, *named(_slot=slot_ceil(time, step_seconds)))
-        .agg(*named(**measures))
-        .selectExpr("*", f"explode(sequence(_slot, _slot + {steps - 1})) AS _window")
-        .groupBy(*named(eval_time=slot_time("_window", step_seconds)), *keys)
-        .agg(*named(**{name: f"sum({name})" for name in measures}))
+    per_step = (
+        rows.groupBy(*keys, slot_ceil(time, step_seconds).alias("span_start"))
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .withColumn("span_end", F.col("span_start") + steps)
     )
+    sums = [F.sum(name).alias(name) for name in measures]
+    windows = per_position(per_step, keys, steps * _WINDOWS_PER_BLOCK, *sums)
+    eval_time = slot_time(F.col("position"), step_seconds).alias("eval_time")
+    return windows.select(eval_time, *keys, *measures)

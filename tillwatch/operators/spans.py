@@ -1,88 +1,114 @@
-"""Joining spans into maximal periods.
+"""Operators on spans ``[span_start, span_end)`` of bigint positions, such as microseconds or slots.
 
-A span is ``[span_start, span_end)`` in bigint positions, such as microseconds or grid slots.
-Spans are joined within blocks of positions first. Only the first and last period of a block can
-reach into another, so at most two rows per block meet the rest of their key.
-
-Other columns are summarised as ``column="sum" | "min" | "max" | "first" | "last"``.
+All of them work on blocks of ``block_size`` positions, so a key is never confined to one task.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from tillwatch.functions.arithmetic import floor_div
-from tillwatch.functions.expressions import named, over
+from tillwatch.functions.columns import Aggregate, ColumnOrName
+
+
+def of_first(column: ColumnOrName) -> Column:
+    """Summarise a column by its value in the first span of a period."""
+    return F.min_by(column, "span_start")
+
+
+def of_last(column: ColumnOrName) -> Column:
+    """Summarise a column by its value in the last span of a period."""
+    return F.max_by(column, "span_start")
+
+
+def cut_at_blocks(spans: DataFrame, block_size: int) -> DataFrame:
+    """Cut non-empty spans into one piece for each ``block`` that they reach into."""
+    start, end, block = F.col("span_start"), F.col("span_end"), F.col("block")
+    blocks = F.sequence(floor_div(start, block_size), floor_div(end - 1, block_size))
+    return spans.withColumn("block", F.explode(blocks)).withColumns(
+        {
+            "span_start": F.greatest(start, block * block_size),
+            "span_end": F.least(end, (block + 1) * block_size),
+        }
+    )
+
+
+def per_position(
+    spans: DataFrame, keys: Sequence[str], block_size: int, *aggregates: Column
+) -> DataFrame:
+    """Aggregate a key's short, non-empty spans at each ``position`` that one of them covers.
 
-_SUMMARIES = {
-    "sum": "sum({})",
-    "min": "min({})",
-    "max": "max({})",
-    "first": "min_by({}, span_start)",
-    "last": "max_by({}, span_start)",
-}
+    The spans are shuffled as they are and unrolled afterwards, inside the aggregating task.
+    """
+    positions = F.sequence("span_start", F.col("span_end") - 1)
+    return (
+        cut_at_blocks(spans, block_size)
+        .repartition(*keys, "block")
+        .withColumn("position", F.explode(positions))
+        .groupBy(*keys, "block", "position")
+        .agg(*aggregates)
+        .drop("block")
+    )
 
 
 def chain_spans(
-    spans: DataFrame, keys: Sequence[str], block_size: int, **summaries: str
+    spans: DataFrame, keys: Sequence[str], block_size: int, **summaries: Aggregate
 ) -> DataFrame:
     """Join spans of which each supersedes the one before it, as a renewed lease does.
 
     A span continues a period if it starts no later than its predecessor ends, and the period ends
     where its last span does. An empty span thus ends a period early. Starts must differ within a
-    key. Empty periods give no row.
+    key. Empty periods give no row. ``summaries`` keeps further columns, each through ``F.sum``,
+    ``F.min``, ``F.max``, :func:`of_first` or :func:`of_last`.
     """
-    blocked = spans.selectExpr("*", f"{floor_div('span_start', block_size)} AS _block")
-    return _chain_blocks(blocked, keys, summaries)
+    in_blocks = spans.withColumn("block", floor_div("span_start", block_size))
+    return _chain_blocks(in_blocks, keys, summaries)
 
 
 def union_spans(
-    spans: DataFrame, keys: Sequence[str], block_size: int, **summaries: str
+    spans: DataFrame, keys: Sequence[str], block_size: int, **summaries: Aggregate
 ) -> DataFrame:
     """The maximal periods that at least one of a key's non-empty spans covers.
 
-    A span counts once in every block that it crosses, so ``sum`` is no meaningful summary here.
+    A span counts once in every block that it crosses, so ``F.sum`` is no meaningful summary here.
     """
-    first, last = floor_div("span_start", block_size), floor_div("span_end - 1", block_size)
-    block = [*keys, "_block"]
-    pieces = (
-        spans.selectExpr("*", f"explode(sequence({first}, {last})) AS _block")
-        .selectExpr(
-            *block,
-            f"greatest(span_start, _block * {block_size}) AS span_start",
-            f"least(span_end, (_block + 1) * {block_size}) AS span_end",
-            *summaries,
-        )
-        .groupBy(*block, "span_start")
-        .agg(*named(span_end="max(span_end)", **_summarised(summaries)))
+    in_block = Window.partitionBy(*keys, "block").orderBy("span_start")
+    reaches = (
+        cut_at_blocks(spans, block_size)
+        .groupBy(*keys, "block", "span_start")
+        .agg(*_summarised({"span_end": F.max, **summaries}))
+        .withColumn("span_end", F.max("span_end").over(in_block))
     )
-    reach = f"max(span_end) {over(block, 'span_start')} AS span_end"
-    return _chain_blocks(pieces.selectExpr(*block, "span_start", reach, *summaries), keys, summaries)
+    return _chain_blocks(reaches, keys, summaries)
 
 
-def _chain_blocks(spans: DataFrame, keys: Sequence[str], summaries: Mapping[str, str]) -> DataFrame:
-    in_block = over([*keys, "_block"], "span_start")
-    at_edge = f"lag(span_start) {in_block} IS NULL OR lead(span_start) {in_block} IS NULL"
-    periods = _chain(spans, [*keys, "_block"], summaries).selectExpr(
-        "*", f"IF({at_edge}, NULL, _block) AS _inner_block"
-    )
-    return (
-        _chain(periods, [*keys, "_inner_block"], summaries)
-        .where("span_end > span_start")
-        .drop("_inner_block")
-    )
+def _chain_blocks(
+    spans: DataFrame, keys: Sequence[str], summaries: Mapping[str, Aggregate]
+) -> DataFrame:
+    """Chain within blocks, then across them.
+
+    Only the first and last period of a block can touch another block, so only those two meet the
+    rest of their key. The periods in between stay with their block.
+    """
+    group = [*keys, "block"]
+    in_block = Window.partitionBy(*group).orderBy("span_start")
+    is_inner = F.lag("block").over(in_block) == F.lead("block").over(in_block)
+    periods = _chain(spans, group, summaries).withColumn("block", F.when(is_inner, F.col("block")))
+    return _chain(periods, group, summaries).where("span_end > span_start").drop("block")
 
 
-def _chain(spans: DataFrame, keys: Sequence[str], summaries: Mapping[str, str]) -> DataFrame:
-    in_order = over(keys, "span_start")
+def _chain(spans: DataFrame, keys: Sequence[str], summaries: Mapping[str, Aggregate]) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy("span_start")
+    continues = F.col("span_start") <= F.lag("span_end").over(in_order)
     return (
-        spans.selectExpr("*", f"IF(span_start <= lag(span_end) {in_order}, 0, 1) AS _opens")
-        .selectExpr("*", f"sum(_opens) {in_order} AS _period")
+        spans.withColumn("_opens", F.when(continues, 0).otherwise(1))
+        .withColumn("_period", F.sum("_opens").over(in_order))
         .groupBy(*keys, "_period")
-        .agg(*named(**_summarised({"span_start": "min", "span_end": "last", **summaries})))
+        .agg(*_summarised({"span_start": F.min, "span_end": of_last, **summaries}))
         .drop("_period")
     )
 
 
-def _summarised(summaries: Mapping[str, str]) -> dict[str, str]:
-    return {column: _SUMMARIES[how].format(column) for column, how in summaries.items()}
+def _summarised(summaries: Mapping[str, Aggregate]) -> list[Column]:
+    return [aggregate(column).alias(column) for column, aggregate in summaries.items()]

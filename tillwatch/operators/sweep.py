@@ -42,5 +42,5 @@ def sweep_groups(
 
     # The step travels with the task, so executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[step.__module__])
-    ordered = rows.select(*keys, *columns).repartition(*keys).sortWithinPartitions(*keys, columns[0])
-    return ordered.mapInArrow(sweep, schema)
+    grouped = rows.select(*keys, *columns).repartition(*keys)
+    return grouped.sortWithinPartitions(*keys, columns[0]).mapInArrow(sweep, schema)

@@ -2,12 +2,15 @@
 
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from functools import partial, reduce
+from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import literal, named
+from tillwatch.functions.times import instant
 from tillwatch.lineage.emitting import EventFolder
+from tillwatch.operators.joins import union_all
 from tillwatch.operators.ranking import last_row
 from tillwatch.plans.run_state import RunState
 from tillwatch.quality.suite import check_models, raise_on_failure
@@ -39,12 +42,14 @@ class DailyRun:
         self.warehouse, self.run_id = warehouse, run_id or uuid.uuid4().hex
         self._products, self._models = products, with_tags(MODELS, tags)
         spark, folder = warehouse.spark, warehouse.folder
-        self.state = RunState(spark, f"{folder}/_runs")
-        self.events = EventFolder(spark, f"{folder}/lineage_events", warehouse.schema)
+        self.state = RunState(spark, f"{folder}/runs")
+        self.events = EventFolder(spark, f"{folder}/lineage_events", warehouse.schema.name)
         self.test_results = warehouse.table("test_results", schema=_RESULTS)
         self.docs = warehouse.table("docs", file_format="json")
 
-    def run(self, retry_delay_seconds: float = RETRY_DELAY_SECONDS, take_over: bool = False) -> None:
+    def run(
+        self, retry_delay_seconds: float = RETRY_DELAY_SECONDS, take_over: bool = False
+    ) -> None:
         """Do the run, or what is left of it if its ``run_id`` was started before.
 
         Raises :class:`~tillwatch.quality.suite.QualityError` when a gate stops it.
@@ -59,37 +64,27 @@ class DailyRun:
 
     def summary(self) -> DataFrame:
         """Per published model: what it holds now, and how it fared in this run's tests."""
-        contents = (
-            self.warehouse.read(model).selectExpr(
-                f"{literal(model.name)} AS model",
-                f"{literal(model.built_as)} AS built_as",
-                "count(*) AS row_count",
-                f"CAST(coalesce(sum({'total_amount' if model is STAGING else 'total_revenue'}), 0) "
-                "AS decimal(38, 2)) AS revenue",
+        # After a restart, a test's latest result counts.
+        results = self.test_results.read().where(F.col("run_id") == self.run_id)
+        tests = (
+            last_row(results, ["model", "column_name", "test"], "tested_at")
+            .groupBy("model")
+            .agg(
+                F.count("*").cast("int").alias("tests_run"),
+                F.count_if(F.col("status") == "fail").cast("int").alias("tests_failed"),
+                F.max(F.when(F.col("test") == "unique", F.col("failures"))).alias("repeated_ids"),
             )
-            for model in self._published()
         )
-        tests = self._latest_results().groupBy("model").agg(
-            *named(
-                tests_run="count(*)",
-                tests_failed="count_if(status = 'fail')",
-                repeated_ids="max(failures) FILTER (WHERE test = 'unique')",
-            )
+        status = (
+            F.when(F.col("tests_run") == 0, "skipped")
+            .when(F.col("tests_failed") > 0, "failed")
+            .otherwise("passed")
         )
         return (
-            reduce(DataFrame.unionByName, contents)
+            union_all(map(self._contents, self._published()))
             .join(tests, "model", "left")
-            .selectExpr(
-                "model",
-                "built_as",
-                "row_count",
-                "revenue",
-                "CAST(coalesce(tests_run, 0) AS int) AS tests_run",
-                "CAST(coalesce(tests_failed, 0) AS int) AS tests_failed",
-                "CASE WHEN tests_run IS NULL THEN 'skipped' WHEN tests_failed > 0 THEN 'failed' "
-                "ELSE 'passed' END AS status",
-                "repeated_ids",
-            )
+            .fillna(0, ["tests_run", "tests_failed"])
+            .withColumn("status", status)
         )
 
     def _steps(self) -> dict[str, Callable[[], None]]:
@@ -109,18 +104,22 @@ class DailyRun:
             self.build(model)
 
     def _test(self, models: Sequence[Model]) -> None:
-        results = check_models(models, self.warehouse.read)
-        stamp = named(run_id=literal(self.run_id), tested_at="current_timestamp()")
-        self.test_results.append(results.select("*", *stamp))
-        raise_on_failure(self._latest_results())
+        now = instant(datetime.now(UTC))
+        stamp = {"run_id": F.lit(self.run_id), "tested_at": now}
+        self.test_results.append(check_models(models, self.warehouse.read).withColumns(stamp))
+        raise_on_failure(self.test_results.read().where(F.col("tested_at") == now))
 
     def _document(self) -> None:
         self.docs.replace(self.warehouse.describe(self._published()).coalesce(1))
 
-    def _latest_results(self) -> DataFrame:
-        """This run's test results. After a restart, a test's latest one counts."""
-        results = self.test_results.read().where(f"run_id = {literal(self.run_id)}")
-        return last_row(results, ["model", "column_name", "test"], "tested_at")
-
     def _published(self) -> list[Model]:
-        return [m for m in MODELS if m.view_text or self.warehouse.table(m.name).exists()]
+        return [m for m in MODELS if m.built_as == "view" or self.warehouse.table(m.name).exists()]
+
+    def _contents(self, model: Model) -> DataFrame:
+        revenue = F.sum("total_amount" if model is STAGING else "total_revenue")
+        return self.warehouse.read(model).select(
+            F.lit(model.name).alias("model"),
+            F.lit(model.built_as).alias("built_as"),
+            F.count("*").alias("row_count"),
+            F.zeroifnull(revenue).cast("decimal(38, 2)").alias("revenue"),
+        )

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.alerts.evaluation import record_alerts
+from tillwatch.alerts.evaluation import firing_spans, record_alerts
 from tillwatch.alerts.from_lines import LINE_LABELS, alerts_from_lines
 from tillwatch.alerts.notifying import Outbox
-from tillwatch.alerts.routing import GROUP, ROUTING, Routing
+from tillwatch.alerts.settings import STANDARD, Alerting
 from tillwatch.metrics.mapping import standard_mappings
 from tillwatch.metrics.statsd import dropped_names
 from tillwatch.sources.tables import StoredTable
@@ -14,27 +14,16 @@ from tillwatch.sources.tables import StoredTable
 class MonitoringRun:
     """The tables ``dropped``, ``alerts`` and ``outbox`` below one folder."""
 
-    def __init__(self, spark: SparkSession, folder: str, routing: Routing = ROUTING):
+    def __init__(self, spark: SparkSession, folder: str, alerting: Alerting = STANDARD):
         self.dropped = StoredTable(spark, f"{folder}/dropped")
         self.alerts = StoredTable(spark, f"{folder}/alerts")
-        self.outbox = Outbox(spark, f"{folder}/outbox", routing)
+        self.outbox = Outbox(spark, f"{folder}/outbox", alerting.routing)
+        self._rules = alerting.rules
 
     def run(self, lines: DataFrame, mappings: DataFrame | None = None) -> None:
         """Count unusable lines, store the alerts and route them. A rerun sends nothing twice."""
         if mappings is None:
             mappings = standard_mappings(lines.sparkSession)
         self.dropped.replace(dropped_names(lines, mappings))
-        record_alerts(self.alerts, alerts_from_lines(lines), LINE_LABELS)
-        self.outbox.route(_firing_spans(self.alerts.read()))
-
-
-def _firing_spans(alerts: DataFrame) -> DataFrame:
-    concerning = "concat_ws(' on ', nullif(dag_id, ''), exporter)"
-    return alerts.selectExpr(
-        *GROUP,
-        "to_json(struct(exporter, dag_id)) AS subject",
-        "unix_micros(fired_at) AS span_start",
-        "unix_micros(resolved_at) AS span_end",
-        f"struct(project, concat(summary, ': ', {concerning}) AS summary, description, runbook, "
-        "dashboard) AS details",
-    )
+        record_alerts(self.alerts, alerts_from_lines(lines, self._rules), LINE_LABELS)
+        self.outbox.route(firing_spans(self.alerts.read(), LINE_LABELS))

@@ -1,10 +1,11 @@
-"""Whole jobs over a folder of input tables, run in scratch space, and drills of their safeguards."""
+"""Whole jobs over a folder of input tables, in scratch space, and drills of their safeguards."""
 
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import case_of
+from tillwatch.functions.columns import look_up
 from tillwatch.plans.daily import DailyRun
 from tillwatch.plans.monitoring import MonitoringRun
 from tillwatch.quality.suite import QualityError
@@ -50,7 +51,7 @@ def daily_run_gate_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     published = scratch_warehouse(spark, data_dir, "analytics_gate_drill")
     _run_to_gate(published, data_dir)
     feed = input_path(data_dir, "pos_feed")
-    on_feed = Warehouse(spark, published.folder, feed, SCHEMAS["pos_feed"], published.schema)
+    on_feed = Warehouse(spark, published.folder, feed, SCHEMAS["pos_feed"], published.schema.name)
     summary = _run_to_gate(on_feed, data_dir).summary()
     return summary.select("model", "status", "row_count", "revenue", "repeated_ids")
 
@@ -70,8 +71,8 @@ def daily_run_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         "run_staging": warehouse.read(STAGING).count(),
         "run_marts": sum(warehouse.read(mart).count() for mart in MARTS),
     }
-    row_count = f"CAST({case_of('step', stored_rows)} AS bigint) AS row_count"
-    return resumed.state.steps().selectExpr("step_no", "step", "attempts", "status", row_count)
+    row_count = look_up("step", stored_rows).cast("bigint").alias("row_count")
+    return resumed.state.steps().select("step_no", "step", "attempts", "status", row_count)
 
 
 def daily_run_lineage_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +80,8 @@ def daily_run_lineage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     run = DailyRun(scratch_warehouse(spark, data_dir, "analytics_lineage"))
     for model in MODELS:
         run.build(model)
-    events = run.events.read().selectExpr(f"inline(array(from_json(payload, '{_BUILD_EVENT}')))")
-    return events.selectExpr(
+    events = run.events.read().select(F.from_json("payload", _BUILD_EVENT).alias("event"))
+    return events.select("event.*").selectExpr(
         "job.name AS model",
         "eventType AS event_type",
         "inputs[0].name AS input_name",
@@ -96,12 +97,12 @@ def warehouse_catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     for model in MODELS:
         warehouse.build(model)
     row_counts = {model.name: warehouse.read(model).count() for model in MODELS}
-    return warehouse.describe(MODELS).selectExpr(
+    return warehouse.describe(MODELS).select(
         "model",
         "column_name",
         "ordinal",
         "table_kind",
-        f"CAST({case_of('model', row_counts)} AS bigint) AS row_count",
+        look_up("model", row_counts).cast("bigint").alias("row_count"),
         "data_type",
         "table_comment",
         "description",

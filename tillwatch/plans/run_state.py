@@ -1,22 +1,30 @@
 """The progress of a run, kept in files so that another process can take it up."""
 
 import copy
+import logging
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillwatch.operators.ranking import last_row
 from tillwatch.quality.suite import QualityError
 from tillwatch.sources.files import ConcurrentWriteError, Journal
 from tillwatch.sources.inputs import declared_rows
 
 MAX_RETRIES = 2
 
+_RUN = (
+    "run_id string, started_at double, steps array<struct<name string, "
+    "attempts array<struct<state string, started_at double, ended_at double>>>>"
+)
 _STEPS = (
     "run_id string, step_no int, step string, attempts int, status string, seconds double, "
     "error string"
 )
-_NOT_STARTED = {"attempts": 0, "status": "pending", "seconds": 0.0, "error": None}
+
+_log = logging.getLogger(__name__)
 
 
 class RunActiveError(RuntimeError):
@@ -28,25 +36,16 @@ class RetriesExhaustedError(RuntimeError):
 
 
 class RunState:
-    """The steps of the latest run on one output, and the claim that keeps other runs off it."""
+    """The steps of the runs on one output, and the claim that lets only one of them be active."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._journal = spark, Journal(spark, path)
+        self._spark, self._path, self._journal = spark, path, Journal(spark, path)
         self._number, self._run = 0, {}
 
-    def steps(self) -> DataFrame:
-        """Each step of the latest run, with its attempts, status and duration."""
-        run = self._journal.latest()[1]
-        rows = [
-            (run["run_id"], number, name, *(step[key] for key in _NOT_STARTED))
-            for number, (name, step) in enumerate(run.get("steps", {}).items(), start=1)
-        ]
-        return declared_rows(self._spark, rows, _STEPS)
-
     def carry_out(
         self,
         run_id: str,
-        steps: Mapping[str, Callable[[], None]],
+        actions: Mapping[str, Callable[[], None]],
         retry_delay_seconds: float = 0,
         take_over: bool = False,
     ) -> None:
@@ -55,43 +54,92 @@ class RunState:
         A step that fails for good skips the rest, and its error is raised. ``take_over`` ends the
         claim of a process that died; should it be alive after all, it fails at its next record.
         """
+        self._claim(run_id, actions, take_over)
+        try:
+            for step in self._run["steps"]:
+                while step["status"] != "success":
+                    self._attempt(step, actions[step["name"]])
+                    if step["status"] == "failed":
+                        time.sleep(retry_delay_seconds)
+        finally:
+            self._release()
+
+    def steps(self) -> DataFrame:
+        """Each step of the latest run, with its attempts, status, duration and last error."""
+        run, rows = self._journal.latest()[1], []
+        for number, step in enumerate(run.get("steps", []), start=1):
+            attempts = step["attempts"]
+            ended = [attempt for attempt in attempts if attempt["ended_at"]]
+            seconds = sum(attempt["ended_at"] - attempt["started_at"] for attempt in ended)
+            figures = len(attempts), step["status"], seconds, step["error"]
+            rows.append((run["run_id"], number, step["name"], *figures))
+        return declared_rows(self._spark, rows, _STEPS)
+
+    def attempts(self, workflow: str) -> DataFrame:
+        """Every attempt of all runs so far, as ``task_runs`` rows for the workflow reports."""
+        records = self._spark.read.json(self._path, _RUN).select("*", "_metadata.file_name")
+        return (
+            last_row(records, ["run_id"], "file_name")
+            .select("run_id", "started_at", F.inline("steps"))
+            .select("*", F.posexplode("attempts").alias("index", "attempt"))
+            .select(
+                F.xxhash64("run_id", "name", "index").alias("attempt_id"),
+                F.lit(workflow).alias("dag_id"),
+                "run_id",
+                F.timestamp_seconds("started_at").alias("scheduled_at"),
+                F.col("name").alias("task_id"),
+                (F.col("index") + 1).alias("try_number"),
+                F.col("attempt.state").alias("task_state"),
+                F.timestamp_seconds("attempt.started_at").alias("started_at"),
+                F.timestamp_seconds("attempt.ended_at").alias("ended_at"),
+            )
+        )
+
+    def _claim(self, run_id: str, names: Iterable[str], take_over: bool) -> None:
         self._number, latest = self._journal.latest()
         if latest.get("active") and not take_over:
             raise RunActiveError(f"run {latest['run_id']} is still active")
-        earlier = latest["steps"] if latest.get("run_id") == run_id else {}
-        progress = {name: copy.copy(earlier.get(name, _NOT_STARTED)) for name in steps}
-        self._run = {"run_id": run_id, "active": True, "steps": progress}
+        resumed = copy.deepcopy(latest) if latest.get("run_id") == run_id else {}
+        begun = {step["name"]: step for step in resumed.get("steps", [])}
+        self._run = {
+            "run_id": run_id,
+            "started_at": resumed.get("started_at", time.time()),
+            "active": True,
+            "steps": [
+                begun.get(name, {"name": name, "status": "pending", "error": None, "attempts": []})
+                for name in names
+            ],
+        }
         self._record()
-        try:
-            for name, action in steps.items():
-                while progress[name]["status"] != "success":
-                    self._attempt(name, action, retry_delay_seconds)
-        finally:
-            for step in progress.values():
-                ending = {"pending": "skipped", "running": "stopped"}
-                step["status"] = ending.get(step["status"], step["status"])
-            self._run["active"] = False
-            self._record()
-
-    def _attempt(self, name: str, action: Callable[[], None], retry_delay_seconds: float) -> None:
-        step = self._run["steps"][name]
-        if step["attempts"] > MAX_RETRIES:
-            raise RetriesExhaustedError(f"{name} was started {step['attempts']} times already")
-        step.update(attempts=step["attempts"] + 1, status="running", error=None)
+
+    def _attempt(self, step: dict, action: Callable[[], None]) -> None:
+        attempts = step["attempts"]
+        if len(attempts) > MAX_RETRIES:
+            raise RetriesExhaustedError(f"{step['name']} was started {len(attempts)} times already")
+        attempts.append({"state": "running", "started_at": time.time(), "ended_at": None})
+        step.update(status="running", error=None)
         self._record()
-        started = time.monotonic()
+        _log.info("step %s: attempt %d", step["name"], len(attempts))
+        outcome = "stopped"
         try:
             action()
-            step["status"] = "success"
+            outcome = "success"
         except Exception as error:
-            step.update(status="failed", error=str(error))
-            if isinstance(error, QualityError) or step["attempts"] > MAX_RETRIES:
+            outcome, step["error"] = "failed", str(error)
+            if isinstance(error, QualityError) or len(attempts) > MAX_RETRIES:
                 raise
+            _log.warning("step %s failed and will be retried: %s", step["name"], error)
         finally:
-            step["seconds"] += time.monotonic() - started
+            step["status"] = outcome
+            attempts[-1].update(state=outcome, ended_at=time.time())
+        self._record()
+
+    def _release(self) -> None:
+        for step in self._run["steps"]:
+            if step["status"] == "pending":
+                step["status"] = "skipped"
+        self._run["active"] = False
         self._record()
-        if step["status"] == "failed":
-            time.sleep(retry_delay_seconds)
 
     def _record(self) -> None:
         try:

@@ -31,8 +31,8 @@ def _tests_of(source: str) -> Iterator[tuple[str, str, str, str]]:
         for column in columns.split():
             yield model, column, "not_null", f"FROM {rows} WHERE {column} IS NULL"
         if "transaction_id" in columns:
-            repeats = f"SELECT 1 FROM {rows} GROUP BY transaction_id HAVING count(transaction_id) > 1"
-            yield model, "transaction_id", "unique", repeats
+            repeated = "GROUP BY transaction_id HAVING count(transaction_id) > 1"
+            yield model, "transaction_id", "unique", f"SELECT 1 FROM {rows} {repeated}"
     for column, values in _ACCEPTED.items():
         unlisted = f"SELECT DISTINCT {column} FROM {source} WHERE {column} NOT IN {values}"
         yield "source", column, "accepted_values", unlisted

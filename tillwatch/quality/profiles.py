@@ -1,40 +1,42 @@
 """Figures for the catalog's quality page."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import literal, named
-from tillwatch.functions.instants import utc_date
+from tillwatch.functions.columns import one_row_each, record
+from tillwatch.functions.sketches import distinct_sketch
+from tillwatch.functions.times import utc_date
 
 
 def daily_checks(feed: DataFrame) -> DataFrame:
     """Missing ids, negative totals and totals other than quantity times price, per arrival day."""
-    counts = named(
-        row_count="count(*)",
-        null_ids="count_if(transaction_id IS NULL)",
-        negative_totals="count_if(total_amount < 0)",
-        wrong_totals="count_if(total_amount != quantity * unit_price)",
-    )
+    total = F.col("total_amount")
+    has_failed = F.col("null_ids") + F.col("negative_totals") > 0
     return (
-        feed.groupBy(*named(received_date=utc_date("received_at")))
-        .agg(*counts)
-        .selectExpr("*", "IF(null_ids + negative_totals > 0, 'fail', 'pass') AS status")
+        feed.groupBy(utc_date("received_at").alias("received_date"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull("transaction_id")).alias("null_ids"),
+            F.count_if(total < 0).alias("negative_totals"),
+            F.count_if(total != F.col("quantity") * F.col("unit_price")).alias("wrong_totals"),
+        )
+        .withColumn("status", F.when(has_failed, "fail").otherwise("pass"))
     )
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Nulls, estimated distinct values and text lengths of every column, in one pass."""
-    profiles = ", ".join(_profile(name, kind == "string") for name, kind in rows.dtypes)
-    return rows.selectExpr(f"array({profiles}) AS profiles").selectExpr("inline(profiles)")
-
-
-def _profile(name: str, is_text: bool) -> str:
-    column = f"`{name}`"
-    sketch = f"hll_sketch_agg(IF({column} IS NULL, NULL, xxhash64({column})), 14)"
-    empty = f"count_if({column} = '')" if is_text else "CAST(NULL AS bigint)"
-    longest = f"max(char_length({column}))" if is_text else "CAST(NULL AS int)"
-    return (
-        f"struct({literal(name)} AS column_name, count(*) AS row_count, "
-        f"count_if({column} IS NULL) AS null_count, "
-        f"hll_sketch_estimate({sketch}) AS approx_distinct, "
-        f"{empty} AS empty_count, {longest} AS max_length)"
+    profiles = (_profile(name, is_text=kind == "string") for name, kind in rows.dtypes)
+    return rows.select(one_row_each(*profiles))
+
+
+def _profile(name: str, is_text: bool) -> Column:
+    column = F.col(f"`{name}`")
+    return record(
+        column_name=name,
+        row_count=F.count("*"),
+        null_count=F.count_if(column.isNull()),
+        approx_distinct=F.hll_sketch_estimate(distinct_sketch(column)),
+        empty_count=F.count_if(column == "") if is_text else F.lit(None).cast("bigint"),
+        max_length=F.max(F.length(column)) if is_text else F.lit(None).cast("int"),
     )

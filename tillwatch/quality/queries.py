@@ -1,6 +1,7 @@
 """Data-quality queries over a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.quality import profiles
 from tillwatch.quality.checks import failing_values
@@ -21,7 +22,7 @@ def quality_failing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's repeated ids and unlisted codes, with the message where each first occurs."""
     by_value = [(column, check) for column, check in SOURCE.checks if not check.counts_rows]
     feed = read_input(spark, data_dir, "pos_feed")
-    return failing_values(feed, by_value, first_feed_id="min(feed_id)")
+    return failing_values(feed, by_value, F.min("feed_id").alias("first_feed_id"))
 
 
 def quality_daily_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,20 @@
 """Expected daily revenue, against which a day of missing or inflated sales stands out."""
 
+from datetime import UTC, date, datetime, time, timedelta
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import literals, named
-from tillwatch.functions.instants import DAY, slot_floor, slot_time
+from tillwatch.functions.times import instant
+from tillwatch.sources.inputs import latest_time
 from tillwatch.sources.scratch import materialize
 
 # Prior variance of a weekday's factor around 1. A weekday whose revenue is this noisy gets half
 # of its apparent effect.
 _WEEKDAY_VARIANCE = 0.03
 
+_GROUP = ["region", "product_category"]
+
 
 def revenue_baseline(staged: DataFrame, training_weeks: int = 3) -> DataFrame:
     """Actual and expected revenue per region and category on each of the last seven dates.
@@ -18,46 +23,49 @@ def revenue_baseline(staged: DataFrame, training_weeks: int = 3) -> DataFrame:
     the week. The factors are learned from all groups together, and drawn towards 1 as far as few
     or uneven sales make them uncertain.
     """
-    day = slot_floor("transaction_at", DAY)
-    last_day = staged.selectExpr(f"max({day})").first()[0] or 0
-    first_scored = last_day - 6
-    training_days = 7 * training_weeks
-    daily = materialize(
-        staged.where(f"transaction_at >= {slot_time(f'{first_scored - training_days}L', DAY)}")
-        .groupBy("region", "product_category", *named(day=day))
-        .agg(*named(revenue="sum(total_amount)", variance="sum(pow(total_amount, 2))"))
-    )
-    factors = _weekday_factors(daily.where(f"day < {first_scored}"))
+    last_date = latest_time(staged, "transaction_at").date()
+    first_scored = last_date - timedelta(days=6)
+    daily = _daily_revenue(staged, since=first_scored - timedelta(weeks=training_weeks))
+    is_training, revenue = F.col("day") < first_scored, F.col("revenue")
+    factors = F.lit(_weekday_factors(daily.where(is_training)))
 
     # A training day informs all seven scored days; a scored day only itself.
-    scored_days = f"IF(day < {first_scored}, sequence({first_scored}L, {last_day}L), array(day))"
-    figures = named(
-        actual=f"coalesce(sum(revenue) FILTER (WHERE day >= {first_scored}), 0)",
-        trained=f"CAST(sum(revenue) FILTER (WHERE day < {first_scored}) AS double)",
-    )
+    scored_dates = F.sequence(F.lit(first_scored), F.lit(last_date))
+    informed = F.when(is_training, scored_dates).otherwise(F.array("day"))
+    actual = F.zeroifnull(F.sum(F.when(~is_training, revenue))).cast("decimal(25, 2)")
+    daily_mean = F.sum(F.when(is_training, revenue)).cast("double") / (7 * training_weeks)
     return (
-        daily.selectExpr("*", f"explode({scored_days}) AS scored_day")
-        .groupBy("scored_day", "region", "product_category")
-        .agg(*figures)
-        .where("trained IS NOT NULL")
-        .selectExpr(
-            "date_from_unix_date(CAST(scored_day AS int)) AS transaction_date",
-            "region",
-            "product_category",
-            "CAST(actual AS decimal(25, 2)) AS actual_revenue",
-            f"trained / {training_days} * {factors}[pmod(scored_day, 7)] AS expected_revenue",
+        daily.withColumn("transaction_date", F.explode(informed))
+        .groupBy("transaction_date", *_GROUP)
+        .agg(
+            actual.alias("actual_revenue"),
+            (daily_mean * F.get(factors, F.weekday("transaction_date"))).alias("expected_revenue"),
+        )
+        .where("expected_revenue IS NOT NULL")
+    )
+
+
+def _daily_revenue(staged: DataFrame, since: date) -> DataFrame:
+    """Each group's revenue per day, with its variance if purchases come independently."""
+    return materialize(
+        staged.where(F.col("transaction_at") >= instant(datetime.combine(since, time.min, UTC)))
+        .groupBy(*_GROUP, F.col("transaction_date").alias("day"))
+        .agg(
+            F.sum("total_amount").alias("revenue"),
+            F.sum(F.pow("total_amount", 2)).alias("variance"),
         )
     )
 
 
-def _weekday_factors(training: DataFrame) -> str:
-    """Seven factors as an SQL array, indexed by the day number modulo 7."""
-    weekdays = training.groupBy(*named(weekday="pmod(day, 7)")).agg(
-        *named(revenue="CAST(sum(revenue) AS double)", variance="sum(variance)")
+def _weekday_factors(training: DataFrame) -> list[float]:
+    """Seven factors, from Monday to Sunday."""
+    weekdays = (
+        training.groupBy(F.weekday("day").alias("weekday"))
+        .agg(F.sum("revenue").cast("double").alias("revenue"), F.sum("variance").alias("variance"))
+        .collect()
     )
-    totals = {row.weekday: row for row in weekdays.collect()}
-    mean = sum(row.revenue for row in totals.values()) / 7 or 1.0
-    noise = sum(row.variance for row in totals.values()) / 7 / mean**2
+    revenue = {row.weekday: row.revenue for row in weekdays}
+    mean = sum(revenue.values()) / 7 or 1.0
+    noise = sum(row.variance for row in weekdays) / 7 / mean**2
     trust = _WEEKDAY_VARIANCE / (_WEEKDAY_VARIANCE + noise)
-    observed = (totals[day].revenue / mean if day in totals else 0.0 for day in range(7))
-    return f"array({literals(1 + trust * (factor - 1) for factor in observed)})"
+    return [1 + trust * (revenue.get(weekday, 0.0) / mean - 1) for weekday in range(7)]

@@ -180,3 +180,30 @@ FROM weeks w LEFT JOIN weeks p
   ON p.week_start = w.week_start - 7 AND p.grain = w.grain
  AND p.region IS NOT DISTINCT FROM w.region
  AND p.product_category IS NOT DISTINCT FROM w.product_category"""
+
+CONSTRAINT_VIOLATIONS = """
+WITH sources AS (
+    SELECT 'pos_transactions' AS source_name, * EXCLUDE (insert_time) FROM pos_transactions
+    UNION ALL SELECT 'pos_feed', * EXCLUDE (feed_id, received_at) FROM pos_feed),
+cells AS (
+    FROM (SELECT COLUMNS(*)::varchar FROM sources)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE source_name)))),
+declared (column_name, longest) AS (
+    VALUES ('transaction_id', 36), ('pos_id', 10), ('product_id', 10), ('product_name', 100),
+           ('category', 30), ('region', 5), ('store_type', 20), ('quantity', NULL),
+           ('unit_price', NULL), ('total_amount', NULL), ('event_time', NULL)),
+checked AS (
+    SELECT *, unnest(['pos_transactions', 'pos_feed']) AS source_name
+    FROM (SELECT *, unnest(['missing_value', 'too_large', 'not_positive']) AS constraint_name
+          FROM declared)
+    WHERE CASE constraint_name
+          WHEN 'too_large' THEN longest IS NOT NULL OR column_name = 'quantity'
+          WHEN 'not_positive' THEN longest IS NULL AND column_name != 'event_time' ELSE true END)
+SELECT source_name, constraint_name, column_name,
+       count(cells.column_name) FILTER (CASE constraint_name
+           WHEN 'missing_value' THEN cell IS NULL
+           WHEN 'not_positive' THEN try_cast(cell AS double) <= 0
+           ELSE if(longest IS NULL, try_cast(cell AS bigint) NOT BETWEEN -32768 AND 32767,
+                   length(cell) > longest) END) AS violations,
+       count(cells.column_name) AS row_count
+FROM checked LEFT JOIN cells USING (source_name, column_name) GROUP BY ALL"""

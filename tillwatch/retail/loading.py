@@ -2,15 +2,16 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import named
-from tillwatch.functions.instants import utc_date
+from tillwatch.functions.columns import any_of, first_match, one_row_each, record
+from tillwatch.functions.times import utc_date
 from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.ranking import first_row
 from tillwatch.sources.inputs import SCHEMAS
 from tillwatch.sources.scratch import materialize
-from tillwatch.sources.tables import StoredTable
+from tillwatch.sources.tables import StoredTable, partitions_of
 
 # The text columns of the source table and their greatest lengths, in characters.
 TEXT_LIMITS = {
@@ -24,38 +25,48 @@ TEXT_LIMITS = {
 }
 _AMOUNTS = ("quantity", "unit_price", "total_amount")
 
-# Rules in the order in which they apply: for each, the columns it covers and how they break it.
-Rules = Mapping[str, Mapping[str, str]]
-TYPE_RULES: Rules = {
-    "missing_value": {c: f"{c} IS NULL" for c in (*TEXT_LIMITS, *_AMOUNTS, "event_time")},
-    "too_large": {c: f"char_length({c}) > {limit}" for c, limit in TEXT_LIMITS.items()}
-    | {"quantity": "try_cast(quantity AS smallint) IS NULL"},
-}
-STRICT_RULES: Rules = {**TYPE_RULES, "not_positive": {c: f"{c} <= 0" for c in _AMOUNTS}}
-
-_LINE_TOTAL = "try_cast(quantity * unit_price AS decimal(15, 2))"
-_NEEDS_BACKFILL = f"total_amount = 0 AND {_LINE_TOTAL} != 0"
-
-
-def validate(feed: DataFrame, rules: Rules) -> DataFrame:
-    """Add the first ``violation`` of each row, or null, and the ``bad_columns`` that cause it."""
-    violation, bad_columns = [], []
-    for rule, breaches in rules.items():
-        broken = " OR ".join(breaches.values())
-        offenders = ", ".join(f"IF({breaches[c]}, '{c}', NULL)" for c in sorted(breaches))
-        violation.append(f"WHEN {broken} THEN '{rule}'")
-        bad_columns.append(f"WHEN {broken} THEN concat_ws(',', {offenders})")
-    return feed.selectExpr(
-        "*",
-        f"CASE {' '.join(violation)} END AS violation",
-        f"CASE {' '.join(bad_columns)} ELSE '' END AS bad_columns",
+# Constraints in the order in which they apply: for each, its columns and how they break it.
+Constraints = Mapping[str, Mapping[str, Column]]
+
+
+def type_constraints() -> Constraints:
+    """What a row needs in order to fit the table's columns at all."""
+    too_long = {name: F.length(name) > limit for name, limit in TEXT_LIMITS.items()}
+    return {
+        "missing_value": {name: F.isnull(name) for name in (*TEXT_LIMITS, *_AMOUNTS, "event_time")},
+        "too_large": too_long | {"quantity": ~F.col("quantity").between(-(2**15), 2**15 - 1)},
+    }
+
+
+def strict_constraints() -> Constraints:
+    """The type constraints, and positive amounts."""
+    return {**type_constraints(), "not_positive": {name: F.col(name) <= 0 for name in _AMOUNTS}}
+
+
+def validate(rows: DataFrame, constraints: Constraints) -> DataFrame:
+    """Add the first ``violation`` of each row and the ``bad_columns`` that cause it, or nulls."""
+    verdicts = []
+    for constraint, breaches in constraints.items():
+        offenders = F.concat_ws(",", *(F.when(breaches[name], name) for name in sorted(breaches)))
+        verdict = record(violation=constraint, bad_columns=offenders)
+        verdicts.append((any_of(breaches.values()), verdict))
+    return rows.withColumn("verdict", first_match(verdicts)).select(*rows.columns, "verdict.*")
+
+
+def constraint_report(rows: DataFrame) -> DataFrame:
+    """How many rows break each strict constraint on each column, counted in one pass."""
+    counts = (
+        record(constraint_name=constraint, column_name=name, violations=F.count_if(breach))
+        for constraint, breaches in strict_constraints().items()
+        for name, breach in breaches.items()
     )
+    return rows.select(one_row_each(*counts), F.count("*").alias("row_count"))
 
 
 class SourceTable:
     """The stored ``pos_transactions`` table, one folder per purchase date, and its quarantine.
 
-    Both loads can be run again safely: they insert only absent keys, and never replace a row.
+    All loads can be run again safely: they insert only absent keys, and never replace a row.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -77,52 +88,51 @@ class SourceTable:
         self.table.insert_absent(_dated(transactions), ["transaction_id"])
 
     def bootstrap(self, feed: DataFrame) -> None:
-        """Insert the first fitting message of each absent id, then backfill zero totals."""
-        checked = validate(feed, TYPE_RULES)
-        self._quarantine(checked)
-        fitting = checked.where("violation IS NULL").drop("violation", "bad_columns")
-        self.mirror(_as_source_rows(first_row(fitting, ["transaction_id"], "feed_id")))
-        self.backfill_totals()
-
-    def backfill_totals(self) -> None:
-        """Set zero totals to quantity times price, rewriting only the dates that have one."""
-        due = self.table.read().where(_NEEDS_BACKFILL)
-        dates = due.selectExpr("collect_set(CAST(event_date AS string))").first()[0]
-        if dates:
-            (repaired,) = named(total_amount=f"IF({_NEEDS_BACKFILL}, {_LINE_TOTAL}, total_amount)")
-            self.table.replace(self.table.read(dates).withColumn("total_amount", repaired), dates)
+        """Insert the first fitting message of each absent id, and backfill zero totals.
+
+        A zero total becomes quantity times price where that fits. Only the dates that have such a
+        row are rewritten, in the same step as the insert.
+        """
+        fitting, _ = self._screen(feed, type_constraints())
+        line_total = (F.col("quantity") * F.col("unit_price")).try_cast("decimal(15, 2)")
+        needs_total = (F.col("total_amount") == 0) & (line_total != 0)
+        dates = self.table.read().where(needs_total).select(partitions_of("event_date")).first()[0]
+        rows = self._absent(fitting).drop("feed_id").unionByName(self.table.read(dates))
+        backfilled = F.when(needs_total, line_total).otherwise(F.col("total_amount"))
+        self.table.replace(rows.withColumn("total_amount", backfilled), dates)
 
     def load_strictly(self, feed: DataFrame) -> DataFrame:
         """Insert only rows that meet every constraint, and return the outcome of each message."""
-        checked = validate(feed, STRICT_RULES)
-        self._quarantine(checked)
-        valid = checked.where("violation IS NULL").drop("violation", "bad_columns")
-        inserted = materialize(
-            first_row(valid, ["transaction_id"], "feed_id").join(
-                self.table.read(), "transaction_id", "left_anti"
-            )
-        )
-        self.table.append(_dated(_as_source_rows(inserted)))
+        valid, refused = self._screen(feed, strict_constraints())
+        inserted = materialize(self._absent(valid))
+        self.table.append(inserted)
 
+        ids = ["feed_id", "transaction_id"]
         winners = inserted.selectExpr("transaction_id", "feed_id AS winner")
         outcome = (
-            "CASE WHEN winner IS NULL THEN 'already_present' "
-            "WHEN winner = feed_id THEN 'inserted' ELSE 'repeated' END AS outcome"
+            F.when(F.isnull("winner"), "already_present")
+            .when(F.col("winner") == F.col("feed_id"), "inserted")
+            .otherwise("repeated")
         )
-        ids = ["feed_id", "transaction_id"]
-        accepted = lookup_join(valid.select(*ids), winners, ["transaction_id"], "left")
-        refused = checked.where("violation IS NOT NULL")
-        return accepted.selectExpr(*ids, outcome, "'' AS bad_columns").unionByName(
-            refused.selectExpr(*ids, "violation AS outcome", "bad_columns")
+        return (
+            lookup_join(valid.select(*ids), winners, ["transaction_id"], "left")
+            .select(*ids, outcome.alias("outcome"), F.lit("").alias("bad_columns"))
+            .unionByName(refused.selectExpr(*ids, "violation AS outcome", "bad_columns"))
         )
 
-    def _quarantine(self, checked: DataFrame) -> None:
-        self.quarantine.insert_absent(checked.where("violation IS NOT NULL"), ["feed_id"])
-
+    def _screen(self, feed: DataFrame, constraints: Constraints) -> tuple[DataFrame, DataFrame]:
+        """Split the feed into valid and refused rows, and put the latter into quarantine."""
+        checked = validate(feed, constraints)
+        refused = checked.where("violation IS NOT NULL")
+        self.quarantine.insert_absent(refused, ["feed_id"])
+        return checked.where("violation IS NULL").select(*feed.columns), refused
 
-def _as_source_rows(messages: DataFrame) -> DataFrame:
-    return messages.withColumnRenamed("received_at", "insert_time").drop("feed_id")
+    def _absent(self, messages: DataFrame) -> DataFrame:
+        """The first message of each id that the table lacks, as a row for the table."""
+        firsts = first_row(messages, ["transaction_id"], "feed_id")
+        absent = firsts.join(self.table.read(), "transaction_id", "anti")
+        return _dated(absent.withColumnRenamed("received_at", "insert_time"))
 
 
 def _dated(transactions: DataFrame) -> DataFrame:
-    return transactions.selectExpr("*", f"{utc_date('event_time')} AS event_date")
+    return transactions.withColumn("event_date", utc_date("event_time"))

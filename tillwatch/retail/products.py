@@ -3,11 +3,13 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import named
 from tillwatch.sources.inputs import SCHEMAS
 from tillwatch.sources.tables import StoredTable
 
+_PRODUCTS = SCHEMAS["product_master"]
+
 # RFC 4180: a header line, and quotes doubled inside quoted values.
 _CSV = {"header": True, "escape": '"', "encoding": "UTF-8"}
 
@@ -17,7 +19,7 @@ def export_csv(rows: DataFrame, path: str) -> None:
     rows.write.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_CSV)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str = SCHEMAS["product_master"]) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str = _PRODUCTS) -> DataFrame:
     """Read CSV with a declared schema. A wrong header or a malformed value fails the job."""
     # Spark takes "" for null unless null is spelled otherwise, so spell it as no file does.
     null_text = uuid.uuid4().hex
@@ -32,32 +34,31 @@ def read_csv(spark: SparkSession, path: str, schema: str = SCHEMAS["product_mast
     )
 
 
-def refresh_from_csv(table: StoredTable, path: str, schema: str = SCHEMAS["product_master"]) -> None:
+def refresh_from_csv(table: StoredTable, path: str, schema: str = _PRODUCTS) -> None:
     """Replace a stored lookup table with a CSV file. A refused file leaves the table as it was."""
     table.replace(read_csv(table.spark, path, schema))
 
 
 def compare_with_master(source: DataFrame, master: DataFrame) -> DataFrame:
     """Each sold combination of id, name and category, with a verdict against the product list."""
-    sold = source.groupBy("product_id", "product_name", "category").agg(
-        *named(transactions="count(*)", revenue="sum(total_amount)")
+    sold_as = ["product_id", "product_name", "category"]
+    sold = source.groupBy(*sold_as).agg(
+        F.count("*").alias("transactions"), F.sum("total_amount").alias("revenue")
     )
     listed = master.selectExpr(
         "product_id", "product_name AS master_name", "category AS master_category"
     )
-    verdict = """
-        CASE WHEN master_name IS NULL THEN 'unknown_product'
-             WHEN product_name != master_name AND category != master_category THEN 'both_differ'
-             WHEN product_name != master_name THEN 'name_differs'
-             WHEN category != master_category THEN 'category_differs'
-             ELSE 'match' END AS verdict"""
-    return sold.join(listed, "product_id", "left").selectExpr(
-        "product_id",
-        "product_name",
-        "category",
-        "master_name",
-        "master_category",
-        verdict,
-        "transactions",
-        "revenue",
+    name_differs = F.col("product_name") != F.col("master_name")
+    category_differs = F.col("category") != F.col("master_category")
+    verdict = (
+        F.when(F.isnull("master_name"), "unknown_product")
+        .when(name_differs & category_differs, "both_differ")
+        .when(name_differs, "name_differs")
+        .when(category_differs, "category_differs")
+        .otherwise("match")
+    )
+    return (
+        sold.join(listed, "product_id", "left")
+        .withColumn("verdict", verdict)
+        .select(*sold_as, "master_name", "master_category", "verdict", "transactions", "revenue")
     )

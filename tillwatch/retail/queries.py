@@ -5,10 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.operators.joins import union_all
 from tillwatch.retail import baseline, marts, products, reports, staging
-from tillwatch.retail.loading import SourceTable
+from tillwatch.retail.loading import SourceTable, constraint_report
 from tillwatch.retail.models import MARTS, PRODUCT_MART, REGION_MART, SOURCE, STAGING, Model
-from tillwatch.retail.warehouse import scratch_warehouse
+from tillwatch.retail.warehouse import Warehouse, scratch_warehouse
 from tillwatch.sources.inputs import latest_time, read_input
 from tillwatch.sources.scratch import scratch_folder
 from tillwatch.sources.tables import StoredTable
@@ -22,8 +23,8 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stage_transactions(_source(spark, data_dir))
 
 
-def _source_copy(spark: SparkSession, data_dir: str) -> SourceTable:
-    table = SourceTable(spark, scratch_folder(spark, "source"))
+def _source_copy(spark: SparkSession, data_dir: str, folder: str) -> SourceTable:
+    table = SourceTable(spark, folder)
     table.mirror(_source(spark, data_dir))
     return table
 
@@ -36,14 +37,28 @@ def _built(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
 
 def source_bootstrap_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the source after the feed's absent ids were inserted and zero totals backfilled."""
-    table = _source_copy(spark, data_dir)
+    table = _source_copy(spark, data_dir, scratch_folder(spark, "source"))
     table.bootstrap(read_input(spark, data_dir, "pos_feed"))
     return table.read()
 
 
 def source_constrained_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of each feed message in a strict load into a copy of the source."""
-    return _source_copy(spark, data_dir).load_strictly(read_input(spark, data_dir, "pos_feed"))
+    folder = scratch_folder(spark, "source")
+    source = _source_copy(spark, data_dir, folder)
+    outcomes = source.load_strictly(read_input(spark, data_dir, "pos_feed"))
+    Warehouse(spark, folder, source.table.path, schema="analytics_strict_load").declare(SOURCE)
+    return outcomes
+
+
+def source_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of the source and of the feed break each constraint of the strict load."""
+    return union_all(
+        constraint_report(read_input(spark, data_dir, table)).select(
+            F.lit(table).alias("source_name"), "*"
+        )
+        for table in ("pos_transactions", "pos_feed")
+    )
 
 
 def source_verify_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,11 +95,11 @@ def mart_late_row_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product mart as of a day ago, refreshed with the rows that have arrived since."""
     source = _source(spark, data_dir)
     now = latest_time(source, "insert_time")
-    mart = marts.dated_mart(spark, scratch_folder(spark, "product-mart"))
-    marts.refresh_product_mart(mart, source, now - timedelta(hours=24))
-    dates = marts.refresh_product_mart(mart, source, now)
+    mart = marts.IncrementalMart(spark, scratch_folder(spark, "product-mart"))
+    mart.refresh(source, up_to=now - timedelta(hours=24))
+    dates = mart.refresh(source, up_to=now)
     return (
-        mart.read()
+        mart.table.read()
         .drop("total_units_sold", "avg_unit_price", "regions_sold_in", "store_types_sold_in")
         .withColumn("refreshed", F.col("transaction_date").cast("string").isin(dates))
     )

@@ -1,41 +1,41 @@
 """Dashboard figures from the source and from staging."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tillwatch.functions.arithmetic import percentage
-from tillwatch.functions.expressions import named, over
-from tillwatch.functions.instants import week_start
-
-# Sketches of 2 ** 14 registers: at most 16 KB each, for a standard error of about 0.8%.
-_SKETCH_BITS = 14
+from tillwatch.functions.columns import one_row_each, record
+from tillwatch.functions.sketches import distinct_sketch, percentiles
+from tillwatch.functions.times import week_start
 
 
 def revenue_by_region(source: DataFrame) -> DataFrame:
-    """Rows and revenue of each region, ranked, with the row count of the whole table."""
+    """Rows and revenue of each region, ranked, with the row count of the whole table.
+
+    Only the one row per region is ranked in a single task.
+    """
+    best_first = Window.orderBy(F.desc("revenue"), "region")
+    all_regions = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         source.groupBy("region")
-        .agg(*named(tx_count="count(*)", revenue="sum(total_amount)"))
-        .selectExpr(
-            "*",
-            "row_number() OVER (ORDER BY revenue DESC, region) AS revenue_rank",
-            "sum(tx_count) OVER () AS table_rows",
-        )
+        .agg(F.count("*").alias("tx_count"), F.sum("total_amount").alias("revenue"))
+        .withColumn("revenue_rank", F.row_number().over(best_first))
+        .withColumn("table_rows", F.sum("tx_count").over(all_regions))
         .orderBy("revenue_rank")
     )
 
 
 def hourly_profile(staged: DataFrame) -> DataFrame:
     """When each region sells: figures per weekday and hour, and their share of the region."""
-    figures = named(
-        transactions="count(*)",
-        high_value_transactions="count_if(transaction_tier = 'high_value')",
-        revenue="sum(total_amount)",
-    )
     return (
         staged.groupBy("region", "day_of_week", "transaction_hour")
-        .agg(*figures)
-        .selectExpr("*", f"sum(revenue) {over(['region'])} AS region_revenue")
-        .selectExpr("*", f"{percentage('revenue', 'region_revenue')} AS region_share_pct")
+        .agg(
+            F.count("*").alias("transactions"),
+            F.count_if(F.col("transaction_tier") == "high_value").alias("high_value_transactions"),
+            F.sum("total_amount").alias("revenue"),
+        )
+        .withColumn("region_revenue", F.sum("revenue").over(Window.partitionBy("region")))
+        .withColumn("region_share_pct", percentage("revenue", "region_revenue"))
         .drop("region_revenue")
     )
 
@@ -45,61 +45,61 @@ def weekly_rollup(staged: DataFrame) -> DataFrame:
 
     Sales are summed per terminal first, so only those sums are copied to the four grains.
     """
-    (week,) = named(week_start=week_start("transaction_date"))
-    per_terminal = staged.groupBy(week, "region", "product_category", "pos_id").agg(
-        *named(transactions="count(*)", revenue="sum(total_amount)")
-    )
-    grains = (
-        "stack(4, 'total', NULL, NULL, 'region', region, NULL, 'category', NULL, product_category, "
-        "'region_category', region, product_category) AS (grain, region, product_category)"
-    )
-    group = ["grain", "region", "product_category"]
-    figures = named(
-        transactions="sum(transactions)",
-        revenue="CAST(sum(revenue) AS decimal(25, 2))",
-        terminals="count(DISTINCT pos_id)",
-    )
-    week_before = over(group, "unix_date(week_start)", "RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING")
-    return (
-        per_terminal.selectExpr("week_start", grains, "pos_id", "transactions", "revenue")
-        .groupBy("week_start", *group)
-        .agg(*figures)
-        .selectExpr("*", f"max(revenue) {week_before} AS previous_revenue")
+    week, region, category = "week_start", "region", "product_category"
+    per_terminal = staged.groupBy(
+        week_start("transaction_date").alias(week), region, category, "pos_id"
+    ).agg(F.count("*").alias("transactions"), F.sum("total_amount").alias("revenue"))
+
+    # In the order of their grouping ids, which have a bit for each column that is left out.
+    grains = {
+        "region_category": [week, region, category],
+        "region": [week, region],
+        "category": [week, category],
+        "total": [week],
+    }
+    figures = per_terminal.groupingSets(list(grains.values()), week, region, category).agg(
+        F.get(F.lit(list(grains)), F.grouping_id().cast("int")).alias("grain"),
+        F.sum("transactions").alias("transactions"),
+        F.sum("revenue").cast("decimal(25, 2)").alias("revenue"),
+        F.count_distinct("pos_id").alias("terminals"),
     )
+    by_day = Window.partitionBy("grain", region, category).orderBy(F.unix_date(week))
+    return figures.select(
+        week, "grain", region, category, "transactions", "revenue", "terminals"
+    ).withColumn("previous_revenue", F.max("revenue").over(by_day.rangeBetween(-7, -7)))
 
 
 def value_quantiles(staged: DataFrame) -> DataFrame:
-    """The spread of transaction values per region and category, to a rank error of 0.05%."""
-    figures = named(
-        transactions="count(*)",
-        min_amount="min(total_amount)",
-        max_amount="max(total_amount)",
-        quantiles="percentile_approx(total_amount, array(0.5D, 0.9D, 0.99D), 2000)",
+    """The spread of transaction values per region and category."""
+    return staged.groupBy("region", "product_category").agg(
+        F.count("*").alias("transactions"),
+        F.min("total_amount").alias("min_amount"),
+        F.max("total_amount").alias("max_amount"),
+        *percentiles("total_amount", p50_amount=0.5, p90_amount=0.9, p99_amount=0.99),
     )
-    spread = named(p50_amount="quantiles[0]", p90_amount="quantiles[1]", p99_amount="quantiles[2]")
-    groups = staged.groupBy("region", "product_category").agg(*figures)
-    return groups.select("*", *spread).drop("quantiles")
 
 
 def daily_reach_sketches(staged: DataFrame) -> DataFrame:
     """Per product and date, a sketch of its terminals that can be merged into longer periods."""
-    # Hashing first lets an empty id count; the sketch would ignore empty text.
-    sketch = f"hll_sketch_agg(xxhash64(pos_id), {_SKETCH_BITS})"
     return staged.groupBy("product_id", "transaction_date").agg(
-        *named(transactions="count(*)", terminals=sketch)
+        F.count("*").alias("transactions"), distinct_sketch("pos_id").alias("terminals")
     )
 
 
 def terminal_reach(sketches: DataFrame) -> DataFrame:
     """Estimated terminals per product for each day, each week and all time, from daily sketches."""
-    periods = (
-        f"stack(3, 'day', transaction_date, 'week', {week_start('transaction_date')}, 'all', NULL) "
-        "AS (grain, period)"
+    periods = one_row_each(
+        record(grain="day", period=F.col("transaction_date")),
+        record(grain="week", period=week_start("transaction_date")),
+        record(grain="all", period=None),
     )
-    figures = named(
-        period_start="coalesce(period, min(transaction_date))",
-        transactions="sum(transactions)",
-        approx_terminals="hll_sketch_estimate(hll_union_agg(terminals))",
+    return (
+        sketches.select("*", periods)
+        .groupBy("product_id", "grain", "period")
+        .agg(
+            F.coalesce("period", F.min("transaction_date")).alias("period_start"),
+            F.sum("transactions").alias("transactions"),
+            F.hll_sketch_estimate(F.hll_union_agg("terminals")).alias("approx_terminals"),
+        )
+        .drop("period")
     )
-    groups = sketches.selectExpr("*", periods).groupBy("product_id", "grain", "period")
-    return groups.agg(*figures).drop("period")

@@ -1,13 +1,18 @@
-"""The staging model: valid transactions with region names, time dimensions and value tiers."""
+"""The staging model: valid transactions with region names, time dimensions and value tiers.
+
+The model is written in SQL because a catalog keeps a view as text. The same expressions serve the
+view, batches and streams.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, time
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import case_of, named
-from tillwatch.functions.instants import instant, utc_date, utc_hour, utc_weekday
+from tillwatch.functions.columns import is_true
+from tillwatch.functions.times import utc_date
 
 # Sales region codes and their display names.
 REGION_NAMES = {
@@ -28,7 +33,11 @@ _REQUIREMENTS = {
     "bad_quantity": "quantity > 0",
     "bad_amount": "total_amount > 0",
 }
-IS_VALID = " AND ".join(_REQUIREMENTS.values())
+_IS_VALID = " AND ".join(_REQUIREMENTS.values())
+
+# Counted from the epoch, so that the time zone of the session that reads the view doesn't matter.
+_UTC_DATE = "date_from_unix_date(CAST(floor(unix_seconds(event_time) / 86400) AS int))"
+_UTC_HOUR = "CAST(pmod(floor(unix_seconds(event_time) / 3600), 24) AS int)"
 
 
 @dataclass(frozen=True)
@@ -41,14 +50,14 @@ class Staging:
 
     def condition(self) -> str:
         """The filter on source rows. Every part of it can be pushed down to the scan."""
-        return f"{IS_VALID} AND {_on_or_after(self.min_date)}" if self.min_date else IS_VALID
+        return f"{_IS_VALID} AND {_on_or_after(self.min_date)}" if self.min_date else _IS_VALID
 
     def columns(self) -> list[str]:
         """The model's columns, as expressions over the source."""
-        tier = (
-            f"CASE WHEN total_amount >= {self.high_value_from} THEN 'high_value' "
-            f"WHEN total_amount >= {self.medium_value_from} THEN 'medium_value' "
-            "ELSE 'low_value' END"
+        names = " ".join(f"WHEN '{code}' THEN '{name}'" for code, name in REGION_NAMES.items())
+        tiers = (
+            f"WHEN total_amount >= {self.high_value_from} THEN 'high_value' "
+            f"WHEN total_amount >= {self.medium_value_from} THEN 'medium_value'"
         )
         return [
             "transaction_id",
@@ -60,13 +69,13 @@ class Staging:
             "unit_price",
             "total_amount",
             "region",
-            f"{case_of('region', REGION_NAMES, 'Unknown')} AS region_name",
+            f"CASE region {names} ELSE 'Unknown' END AS region_name",
             "store_type",
             "event_time AS transaction_at",
-            f"{utc_date('event_time')} AS transaction_date",
-            f"{utc_hour('event_time')} AS transaction_hour",
-            f"{utc_weekday('event_time')} AS day_of_week",
-            f"{tier} AS transaction_tier",
+            f"{_UTC_DATE} AS transaction_date",
+            f"{_UTC_HOUR} AS transaction_hour",
+            f"dayofweek({_UTC_DATE}) - 1 AS day_of_week",
+            f"CASE {tiers} ELSE 'low_value' END AS transaction_tier",
         ]
 
     def view_text(self, source_table: str) -> str:
@@ -81,26 +90,36 @@ def stage_transactions(
     return source.where(staging.condition()).selectExpr(*staging.columns(), *keep)
 
 
+def is_rejected() -> Column:
+    """Whether staging drops a source row as invalid. Never null."""
+    return ~is_true(F.expr(_IS_VALID))
+
+
 def rejected_rows(feed: DataFrame) -> DataFrame:
     """The feed rows that staging drops, with a flag for each reason."""
-    faults = [f"({needed}) IS NOT TRUE AS {fault}" for fault, needed in _REQUIREMENTS.items()]
-    return feed.where(f"({IS_VALID}) IS NOT TRUE").selectExpr(
-        "feed_id", "transaction_id", "pos_id", "quantity", "total_amount", *faults
+    faults = {fault: ~is_true(F.expr(needed)) for fault, needed in _REQUIREMENTS.items()}
+    return (
+        feed.where(is_rejected())
+        .select("feed_id", "transaction_id", "pos_id", "quantity", "total_amount")
+        .withColumns(faults)
     )
 
 
 def min_date_effect(source: DataFrame, min_date: date = MIN_TRANSACTION_DATE) -> DataFrame:
     """Per terminal, the valid rows and revenue that a minimum date would keep and cut."""
-    kept = _on_or_after(min_date)
-    figures = named(
-        kept_rows=f"count_if({kept})",
-        kept_revenue=f"sum(IF({kept}, total_amount, 0))",
-        cut_rows=f"count_if(NOT {kept})",
-        cut_revenue=f"sum(IF({kept}, 0, total_amount))",
-        first_kept_date=utc_date(f"min(IF({kept}, event_time, NULL))"),
+    is_kept, amount = F.expr(_on_or_after(min_date)), F.col("total_amount")
+    return (
+        source.where(_IS_VALID)
+        .groupBy("pos_id")
+        .agg(
+            F.count_if(is_kept).alias("kept_rows"),
+            F.sum(F.when(is_kept, amount).otherwise(0)).alias("kept_revenue"),
+            F.count_if(~is_kept).alias("cut_rows"),
+            F.sum(F.when(~is_kept, amount).otherwise(0)).alias("cut_revenue"),
+            utc_date(F.min(F.when(is_kept, F.col("event_time")))).alias("first_kept_date"),
+        )
     )
-    return source.where(IS_VALID).groupBy("pos_id").agg(*figures)
 
 
 def _on_or_after(day: date) -> str:
-    return f"event_time >= {instant(datetime.combine(day, time.min, UTC))}"
+    return f"event_time >= TIMESTAMP '{day.isoformat()} 00:00:00Z'"

@@ -3,27 +3,24 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.functions.expressions import literal
 from tillwatch.retail.models import SOURCE, Model
-from tillwatch.sources.inputs import SCHEMAS, declared_rows, input_path
+from tillwatch.retail.staging import Staging
+from tillwatch.sources.inputs import SCHEMAS, input_path
+from tillwatch.sources.metastore import CatalogSchema
 from tillwatch.sources.scratch import scratch_folder
 from tillwatch.sources.tables import StoredTable
 
 OUTPUT_SCHEMA = "analytics"
 
-_COLUMNS = (
-    "model string, column_name string, ordinal int, table_kind string, data_type string, "
-    "table_comment string, description string"
-)
-
 
 class Warehouse:
-    """A catalog schema whose tables keep their files below ``folder``.
+    """A catalog schema, created if absent, whose tables keep their files below ``folder``.
 
     ``source`` is the location of the transactions: plain Parquet, or a table written by the feed
-    loads. All tables are external, so changing their catalog entries never touches a file.
+    loads.
     """
 
     def __init__(
@@ -31,15 +28,15 @@ class Warehouse:
         spark: SparkSession,
         folder: str,
         source: str,
-        source_schema: str = SCHEMAS["pos_transactions"],
+        source_columns: str = SCHEMAS["pos_transactions"],
         schema: str = OUTPUT_SCHEMA,
+        staging: Staging = Staging(),
     ):
-        if not schema.isidentifier():
-            raise ValueError(f"not a schema name: {schema!r}")
-        self.spark, self.folder, self.schema = spark, str(folder), schema
-        self._source, self._source_schema = source, source_schema
+        self.spark, self.folder = spark, str(folder)
+        self.schema = CatalogSchema(spark, schema)
+        self._source, self._source_columns, self._staging = source, source_columns, staging
         self._declared: set[str] = set()
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {literal(self.table('').path)}")
+        self.schema.create_if_absent(self.folder)
 
     def table(self, name: str, **layout) -> StoredTable:
         """The stored table of this name."""
@@ -47,9 +44,24 @@ class Warehouse:
 
     def build(self, model: Model) -> None:
         """Replace a model. A table is written in full before its catalog entry is moved to it."""
-        if not model.view_text:
+        if model.built_as == "table":
             self.table(model.name).replace(model.build(self.read(model.parent)))
-        self._declare(model)
+        self.declare(model)
+
+    def declare(self, model: Model) -> None:
+        """Enter the source or a built model in the catalog, with its descriptions."""
+        comments = model.description, {field.name: field.description for field in model.fields}
+        if model.built_as == "view":
+            text = self._staging.view_text(self._entry(model.parent))
+            self.schema.declare_view(model.name, text, *comments)
+        elif model.built_as == "table":
+            self.schema.declare_stored(model.name, self.table(model.name), *comments)
+        elif (loaded := StoredTable(self.spark, self._source)).exists():
+            self.schema.declare_stored(SOURCE.name, loaded, *comments)
+        else:
+            columns = StructType.fromDDL(self._source_columns)
+            self.schema.declare_parquet(SOURCE.name, loaded.path, columns, *comments)
+        self._declared.add(model.name)
 
     def read(self, model: Model) -> DataFrame:
         """The source or a built model, through the catalog."""
@@ -57,84 +69,31 @@ class Warehouse:
 
     def describe(self, models: Iterable[Model]) -> DataFrame:
         """One row per column of ``models``, as the catalog reports it."""
-        rows = []
+        models = list(models)
         for model in models:
-            entry = self.spark.catalog.getTable(self._entry(model))
-            kind = "view" if entry.tableType == "VIEW" else "table"
-            for ordinal, column in enumerate(self.read(model).schema, start=1):
-                data_type, comment = column.dataType.simpleString(), column.metadata.get("comment")
-                rows.append(
-                    (entry.name, column.name, ordinal, kind, data_type, entry.description, comment)
-                )
-        return declared_rows(self.spark, rows, _COLUMNS)
+            self._entry(model)
+        return (
+            self.schema.scan([model.name for model in models])
+            .select("*", F.posexplode("table_fields").alias("index", "field"))
+            .select(
+                F.substring_index("table_fqn", ".", -1).alias("model"),
+                F.col("field.field_name").alias("column_name"),
+                (F.col("index") + 1).alias("ordinal"),
+                "table_kind",
+                "field.data_type",
+                F.col("description").alias("table_comment"),
+                "field.description",
+            )
+        )
 
     def _entry(self, model: Model) -> str:
         """The model's name in the catalog, which may have forgotten it since it was built."""
         if model.name not in self._declared:
-            self._declare(model)
-        return f"{self.schema}.{model.name}"
-
-    def _declare(self, model: Model) -> None:
-        if model is SOURCE:
-            self._declare_source()
-        elif model.view_text:
-            text = model.view_text(self._entry(model.parent))
-            columns = ", ".join(c + _comment(model, c) for c in self.spark.sql(text).columns)
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {self.schema}.{model.name} ({columns}) "
-                f"COMMENT {literal(model.description)} AS {text}"
-            )
-        else:
-            table = self.table(model.name)
-            self._declare_table(model, table.read().schema, f"{table.path}/{table.folders()[0]}")
-        self._declared.add(model.name)
-
-    def _declare_source(self) -> None:
-        stored = StoredTable(self.spark, self._source)
-        columns = StructType.fromDDL(self._source_schema)
-        if not stored.exists():
-            self._declare_table(SOURCE, columns, stored.path)
-            return
-        levels = [level for level in (stored.partition_by, "write_id") if level]
-        self._declare_table(SOURCE, columns, stored.path, levels)
-        partitions = " ".join(
-            "PARTITION ({}')".format(folder.replace("=", " = '").replace("/", "', "))
-            for folder in stored.folders()
-        )
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {self.schema}.{SOURCE.name} ADD {partitions}")
-
-    def _declare_table(
-        self, model: Model, columns: StructType, location: str, levels: Iterable[str] = ()
-    ) -> None:
-        name, sql = f"{self.schema}.{model.name}", self.spark.sql
-        wanted = [f"{c.name} {c.dataType.simpleString()}{_comment(model, c.name)}" for c in columns]
-        partitioning = ", ".join(f"{level} string" for level in levels)
-        if self.spark.catalog.tableExists(name):
-            entry = self.spark.catalog.getTable(name)
-            if entry.tableType != "EXTERNAL":
-                raise ValueError(f"{name} exists and is not an external table; use another schema")
-            unchanged = entry.description == model.description and wanted == [
-                f"{c.col_name} {c.data_type}" + (f" COMMENT {literal(c.comment)}" if c.comment else "")
-                for c in sql(f"DESCRIBE TABLE {name}").collect()
-            ]
-            if unchanged and not partitioning:
-                sql(f"ALTER TABLE {name} SET LOCATION {literal(location)}")
-                return
-            sql(f"DROP TABLE {name}")
-        sql(
-            f"CREATE TABLE {name} ({', '.join(wanted)}) USING parquet "
-            + (f"PARTITIONED BY ({partitioning}) " if partitioning else "")
-            + f"COMMENT {literal(model.description)} LOCATION {literal(location)}"
-        )
+            self.declare(model)
+        return self.schema.qualified(model.name)
 
 
 def scratch_warehouse(spark: SparkSession, data_dir: str, schema: str) -> Warehouse:
     """An empty warehouse in scratch space, over the transactions of a data folder."""
     source = input_path(data_dir, "pos_transactions")
     return Warehouse(spark, scratch_folder(spark, schema), source, schema=schema)
-
-
-def _comment(model: Model, column: str) -> str:
-    described = [field.description for field in model.fields if field.name == column]
-    return f" COMMENT {literal(described[0])}" if described else ""

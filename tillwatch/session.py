@@ -2,15 +2,26 @@
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+_AT_START = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply unless spark-submit or the caller sets them.
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
     # Parquet keeps statistics for this type, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_CLUSTER_DEFAULTS = {
+    # Streaming state may outgrow the executors' memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -26,4 +37,10 @@ def build_session(local_cores: int | None = None, **settings: str) -> SparkSessi
                 "spark.ui.showConsoleProgress": "false",
             }
         )
-    return builder.config(map=_SETTINGS | settings).getOrCreate()
+    spark = builder.config(map=_AT_START | settings).getOrCreate()
+
+    given, is_local = spark.sparkContext.getConf(), spark.sparkContext.master.startswith("local")
+    for name, value in (_DEFAULTS if is_local else _DEFAULTS | _CLUSTER_DEFAULTS).items():
+        if name not in settings and not given.contains(name):
+            spark.conf.set(name, value)
+    return spark

@@ -5,10 +5,11 @@ from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillwatch.functions.instants import from_micros
+from tillwatch.functions.times import from_micros
 
 _TRANSACTION = (
     "transaction_id string, pos_id string, product_id string, product_name string, "
@@ -58,15 +59,18 @@ SCHEMAS = {
     "lineage_events": "event_id bigint, received_at timestamp, payload string",
 }
 
+# The file formats that inputs may have. A JSON line that doesn't fit its schema fails the job.
+FORMATS = {"parquet": {}, "orc": {}, "json": {"mode": "FAILFAST"}}
+
 
 def input_path(data_dir: str, table: str) -> str:
     """Where a table lies in a data folder: a Parquet file, or a folder of them."""
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
-def read_as(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read Parquet at any path with the declared schema of ``table``."""
-    return spark.read.schema(SCHEMAS[table]).parquet(path)
+def read_as(spark: SparkSession, path: str, table: str, file_format: str = "parquet") -> DataFrame:
+    """Read files at any path with the declared schema of ``table``."""
+    return spark.read.load(path, file_format, SCHEMAS[table], **FORMATS[file_format])
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -83,4 +87,13 @@ def declared_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 
 def latest_time(rows: DataFrame, column: str) -> datetime:
     """The greatest time in a column, or the epoch for an empty table."""
-    return from_micros(rows.selectExpr(f"unix_micros(max({column}))").first()[0] or 0)
+    return from_micros(rows.select(F.unix_micros(F.max(column))).first()[0] or 0)
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that has so few splits that parsing it would leave most cores idle.
+
+    A large input has splits enough and is left as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 < cores else scan

@@ -1,8 +1,13 @@
 """Retention for tables that are stored in one folder per UTC day."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from tillwatch.functions.instants import from_micros, instant, to_micros
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwatch.functions.times import from_micros, instant, to_micros
+from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import StoredTable
 
 
@@ -13,8 +18,31 @@ def expire_before(table: StoredTable, time_column: str, cutoff: datetime) -> Non
     if it has an expired row. A stop halfway leaves the table as it was.
     """
     cutoff_day = from_micros(to_micros(cutoff)).date().isoformat()
-    expired = f"{time_column} < {instant(cutoff)}"
+    is_expired = F.col(time_column) < instant(cutoff)
     whole_days = [day for day in table.partitions() if day < cutoff_day]
-    split_days = [] if table.read([cutoff_day]).where(expired).isEmpty() else [cutoff_day]
+    split_days = [] if table.read([cutoff_day]).where(is_expired).isEmpty() else [cutoff_day]
     if whole_days or split_days:
-        table.replace(table.read(split_days).where(f"NOT {expired}"), whole_days + split_days)
+        table.replace(table.read(split_days).where(~is_expired), whole_days + split_days)
+
+
+def maintain(
+    table: StoredTable, time_column: str, cutoff: datetime, report_by: Sequence[str]
+) -> DataFrame:
+    """Expire old rows and merge small files; report ``before``, ``kept`` and ``oldest_kept``.
+
+    What is kept is read back from the table. Withdrawn files that this process wrote are removed;
+    :meth:`StoredTable.superseded` lists the others.
+    """
+    before = materialize(table.read().groupBy(*report_by).count())
+    expire_before(table, time_column, cutoff)
+    table.compact()
+    table.discard_own_superseded()
+    return (
+        before.unionByName(table.read().select(*report_by, time_column), allowMissingColumns=True)
+        .groupBy(*report_by)
+        .agg(
+            F.sum("count").alias("before"),
+            F.count(time_column).alias("kept"),
+            F.min(time_column).alias("oldest_kept"),
+        )
+    )

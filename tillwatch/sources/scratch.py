@@ -6,9 +6,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import named
 from tillwatch.sources.files import Folder
 
 _area: ContextVar[str] = ContextVar("scratch_area", default="tillwatch")
@@ -48,19 +48,27 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
         Folder(spark, shared_folder(spark)).remove_own(area)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, into shared storage, where they outlive any executor.
 
     They are written as Parquet, so readers prune columns and Spark plans the next joins from the
-    true size rather than from an estimate that is multiplied up in each turn of a loop.
+    true size rather than from an estimate that is multiplied up in each turn of a loop. The result
+    belongs to ``spark``, by default the session of ``rows``.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_folder(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """:func:`materialize`, with whole-table aggregates taken in the same pass."""
     observation = Observation()
-    return materialize(rows.observe(observation, *named(**measures))), observation.get
+    observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    return materialize(observed), observation.get
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`materialize`, with the number of rows."""
+    rows, found = materialize_measured(rows, rows_written=F.count("*"))
+    return rows, found["rows_written"]

@@ -15,20 +15,27 @@ import time
 import uuid
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwatch.functions.columns import ColumnOrName, as_column
 from tillwatch.sources.files import Folder, Journal
 from tillwatch.sources.scratch import materialize, materialize_measured
 
 SMALL_FILE_BYTES = 8 * 2**20
 
 
+def partitions_of(column: ColumnOrName) -> Column:
+    """The aggregate that lists the partitions, such as days, that a column's values fall into."""
+    return F.collect_set(as_column(column)).cast("array<string>")
+
+
 class StoredTable:
     """A table in a folder, with one writer at a time and any number of readers.
 
     Readers need only the path. Without ``schema``, a table takes that of the rows written.
-    ``partition_by`` names a non-null column of few values, such as a date or a bucket number.
+    ``partition_by`` names a non-null column of few values: a date or a bucket number.
     """
 
     def __init__(
@@ -50,9 +57,6 @@ class StoredTable:
         self._own_folders: set[str] = set()
         self._withdrawn_at: dict[str, float] = {}
 
-    def _published(self) -> dict:
-        return self._journal.latest()[1]
-
     def exists(self) -> bool:
         """Whether the table was ever published, be it empty."""
         return bool(self._published())
@@ -78,7 +82,7 @@ class StoredTable:
         paths = [f"{self.path}/{folder}" for folder in self.folders(partitions)]
         reader = self.spark.read.format(self._format).schema(schema)
         if paths and self.partition_by:
-            return reader.option("basePath", self.path).load(paths).selectExpr(*schema.names)
+            return reader.option("basePath", self.path).load(paths).select(*schema.names)
         return reader.load(paths)
 
     def create_if_absent(self) -> None:
@@ -103,33 +107,39 @@ class StoredTable:
         self._withdrawn_at |= dict.fromkeys(withdrawn & self._own_folders, time.monotonic())
         self._own_folders -= withdrawn
 
-    def insert_absent(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose non-null keys the table lacks, so that a rerun adds nothing."""
-        self.append(rows.join(self.read(), list(keys), "left_anti") if self.folders() else rows)
+    def insert_absent(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        partitions: Collection[str] | None = None,
+        among: Column | None = None,
+        **marks,
+    ) -> None:
+        """Add the rows whose non-null keys the table lacks, so that a rerun adds nothing.
+
+        If the caller knows where stored rows with these keys would be, ``partitions`` and the
+        condition ``among`` confine the comparison to that part of the table.
+        """
+        if self.folders(partitions):
+            stored = self.read(partitions)
+            rows = rows.join(stored if among is None else stored.where(among), list(keys), "anti")
+        self.append(rows, **marks)
 
     def replace_keys(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Rewrite the table with ``rows`` in place of the stored rows that have their keys."""
         if self.folders():
             rows = materialize(rows)
-            rows = rows.unionByName(self.read().join(rows, list(keys), "left_anti"))
+            rows = rows.unionByName(self.read().join(rows, list(keys), "anti"))
         self.replace(rows)
 
-    def upsert(
-        self, updates: DataFrame, merge: Callable[[DataFrame], DataFrame], **marks
-    ) -> Collection[str]:
-        """Rewrite the partitions that ``updates`` touch as ``merge(stored + updates)``; name them."""
-        if not self.folders():
-            self.replace(merge(updates), **marks)
-            return self.partitions()
-        updates, touched = self.with_partitions(updates)
-        self.replace(merge(updates.unionByName(self.read(touched))), touched, **marks)
-        return touched
-
-    def with_partitions(self, rows: DataFrame) -> tuple[DataFrame, set[str]]:
-        """Materialize ``rows`` and tell which partitions they fall into."""
-        values = f"collect_set(CAST({self.partition_by} AS string))"
-        rows, found = materialize_measured(rows, partitions=values)
-        return rows, set(found["partitions"])
+    def upsert(self, updates: DataFrame, merge: Callable[[DataFrame], DataFrame], **marks) -> None:
+        """Rewrite the partitions that ``updates`` touch as ``merge(stored rows + updates)``."""
+        touched: Collection[str] = ()
+        if self.folders():
+            updates, found = materialize_measured(updates, touched=partitions_of(self.partition_by))
+            touched = set(found["touched"])
+            updates = updates.unionByName(self.read(touched))
+        self.replace(merge(updates), touched, **marks)
 
     def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> list[str]:
         """Rewrite the partitions that consist of many small files, and return them."""
@@ -137,14 +147,18 @@ class StoredTable:
         for partition in self.partitions():
             usage = [self._folder.usage(folder) for folder in self.folders([partition])]
             files, size = map(sum, zip(*usage))
-            if files > math.ceil(size / small_file_bytes):
+            if files > max(1, math.ceil(size / small_file_bytes)):
                 scattered.append(partition)
         if scattered:
-            self.replace(self.read(scattered), scattered)
+            rows = self.read(scattered)
+            self.replace(rows if self.partition_by else rows.hint("rebalance"), scattered)
         return scattered
 
     def superseded(self) -> list[str]:
-        """The folders that the table doesn't use, for whoever frees its storage."""
+        """The folders that the table doesn't use, for whoever frees its storage.
+
+        The list includes those of a write that is under way, so ask while no writer runs.
+        """
         pattern = "*/write_id=*" if self.partition_by else "write_id=*"
         unused = set(self._folder.glob(pattern)) - set(self.folders())
         return [f"{self.path}/{folder}" for folder in sorted(unused)]
@@ -159,22 +173,27 @@ class StoredTable:
                 self._folder.remove_own(folder)
                 del self._withdrawn_at[folder]
 
+    def _published(self) -> dict:
+        return self._journal.latest()[1]
+
     def _write(self, rows: DataFrame) -> list[str]:
         write_id = uuid.uuid4().hex
         leaf = f"write_id={write_id}"
+        # The published list says what is complete, so no marker file is needed.
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
         if self.partition_by:
             # A rebalance gathers small partitions into few files and splits large ones over tasks.
             (
                 rows.hint("rebalance", self.partition_by)
-                .selectExpr("*", f"'{write_id}' AS write_id")
+                .withColumn("write_id", F.lit(write_id))
                 .sortWithinPartitions(self.partition_by, "write_id", *self._sort_by)
                 .write.partitionBy(self.partition_by, "write_id")
-                .save(self.path, self._format, mode="append")
+                .save(self.path, self._format, mode="append", **options)
             )
             written = self._folder.glob(f"*/{leaf}")
         else:
             ordered = rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
-            ordered.write.save(f"{self.path}/{leaf}", self._format)
+            ordered.write.save(f"{self.path}/{leaf}", self._format, **options)
             written = [leaf]
         self._own_folders.update(written)
         return written

@@ -1,20 +1,23 @@
 """Continuous rule evaluation, and continuous routing of alert posts."""
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwatch.alerts.episodes import join_post_spans, post_spans
-from tillwatch.alerts.evaluation import RuleGroup
+from tillwatch.alerts.episodes import SPAN, join_post_spans, post_spans
+from tillwatch.alerts.evaluation import state_changes
 from tillwatch.alerts.notifying import Outbox, decide, message_pages
-from tillwatch.alerts.routing import ALERT, GROUP, ROUTING, Routing
-from tillwatch.functions.expressions import literals, named
-from tillwatch.functions.instants import DAY, HOUR, MICROS, shifted, slot_floor, slot_time, utc_date
-from tillwatch.metrics.ranges import IS_FINITE, LABELS
-from tillwatch.operators.joins import lookup_join
-from tillwatch.sources.inputs import SCHEMAS
+from tillwatch.alerts.routing import GROUP, Routing
+from tillwatch.alerts.rules import RuleGroup
+from tillwatch.alerts.settings import STANDARD
+from tillwatch.functions.times import DAY, HOUR, MICROS, shifted, slot_floor, slot_time, utc_date
+from tillwatch.metrics.ranges import LABELS, usable_samples
+from tillwatch.metrics.samples import SampleStore, with_scrape_date
+from tillwatch.operators.joins import lookup_join, union_all
 from tillwatch.sources.scratch import materialize, materialize_measured
-from tillwatch.sources.tables import StoredTable
+from tillwatch.sources.tables import StoredTable, partitions_of
 from tillwatch.streaming.jobs import StreamJob, has_applied
 
 _CHANGES = (
@@ -26,6 +29,7 @@ _OPEN_SPANS = (
     "post_order decimal(38,0), notified_at bigint, details struct<project string, summary string, "
     "description string, runbook string, dashboard string>"
 )
+_HOUR_OF_SERIES = [*LABELS, "hour"]
 _BEGINNING, _END = -(2**62), 2**62
 
 
@@ -39,47 +43,47 @@ class AlertStates(StreamJob):
 
     input_table = "metric_samples"
 
-    def __init__(self, spark: SparkSession, folder: str, rules: RuleGroup = RuleGroup()):
-        samples = f"{SCHEMAS['metric_samples']}, scrape_date date"
-        self.samples = StoredTable(spark, f"{folder}/samples", samples, "scrape_date", ["scraped_at"])
-        self.changes = StoredTable(spark, f"{folder}/changes", _CHANGES, "change_date")
+    def __init__(self, spark: SparkSession, folder: str, rules: RuleGroup = STANDARD.rules):
+        self.samples = SampleStore(spark, f"{folder}/samples").table
+        self.changes = StoredTable(spark, f"{folder}/changes", _CHANGES, partition_by="change_date")
         self._rules = rules
         super().__init__(spark, folder, [self.samples, self.changes])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        memory = self._rules.memory_seconds
-        metrics = literals(signal.metric for signal in self._rules.used_signals.values())
-        batch = batch.where(f"metric IN ({metrics}) AND {IS_FINITE}")
+        batch = usable_samples(batch, [each.metric for each in self._rules.used_signals.values()])
         if not has_applied(self.samples, batch_id):
-            dated = batch.selectExpr("*", f"{utc_date('scraped_at')} AS scrape_date")
-            self.samples.append(dated, batch=batch_id)
+            self.samples.append(with_scrape_date(batch), batch=batch_id)
 
-        cell = [*LABELS, "hour"]
-        first, last = slot_floor("scraped_at", HOUR), slot_floor(shifted("scraped_at", memory), HOUR)
-        influenced = f"explode(sequence({first}, {last})) AS hour"
         stale, found = materialize_measured(
-            batch.selectExpr(*LABELS, influenced).distinct(),
-            days=f"collect_set(CAST({utc_date(slot_time('hour', HOUR))} AS string))",
-            earliest=f"coalesce(min(hour), 0) * {HOUR} - {memory}",
-        )
-        relevant = (
-            self.samples.read(_with_days_before(found["days"], memory // DAY + 1))
-            .where(f"scraped_at >= timestamp_seconds({found['earliest']})")
-            .selectExpr("*", influenced)
-            .join(stale, cell, "left_semi")
-            .select(*batch.columns)
+            batch.select(*LABELS, self._influenced_hours()).distinct(),
+            days=partitions_of(utc_date(slot_time(F.col("hour"), HOUR))),
+            first_hour=F.min("hour"),
         )
-        hour = f"{slot_floor('changed_at', HOUR)} AS hour"
-        fresh = self._rules.state_changes(relevant).selectExpr(
-            "*", f"{utc_date('changed_at')} AS change_date", hour
-        )
-        stored = self.changes.read(found["days"]).selectExpr("*", hour)
-        revised = fresh.join(stale, cell, "left_semi").unionByName(stored.join(stale, cell, "left_anti"))
-        self.changes.replace(revised, found["days"])
+        relevant = self._samples_behind(stale, found["days"], found["first_hour"])
+        placed = {"change_date": utc_date("changed_at"), "hour": slot_floor("changed_at", HOUR)}
+        fresh = state_changes(relevant, self._rules).withColumns(placed)
+        stored = self.changes.read(found["days"]).withColumns(placed)
+        revised = fresh.join(stale, _HOUR_OF_SERIES, "semi")
+        untouched = stored.join(stale, _HOUR_OF_SERIES, "anti")
+        self.changes.replace(revised.unionByName(untouched), found["days"])
 
     def read(self) -> DataFrame:
         return self.changes.read().drop("change_date")
 
+    def _influenced_hours(self) -> Column:
+        last = slot_floor(shifted("scraped_at", self._rules.memory_seconds), HOUR)
+        return F.explode(F.sequence(slot_floor("scraped_at", HOUR), last)).alias("hour")
+
+    def _samples_behind(self, stale: DataFrame, days: list[str], first_hour: int) -> DataFrame:
+        """The stored samples that can influence a stale hour."""
+        memory = self._rules.memory_seconds
+        return (
+            self.samples.read(_with_days_before(days, memory // DAY + 1))
+            .where(F.col("scraped_at") >= shifted(slot_time(F.lit(first_hour), HOUR), -memory))
+            .select("*", self._influenced_hours())
+            .join(stale, _HOUR_OF_SERIES, "semi")
+        )
+
 
 class AlertRouter(StreamJob):
     """Writes the messages that alert posts lead to, as time passes in the stream.
@@ -93,7 +97,11 @@ class AlertRouter(StreamJob):
     input_table = "alert_posts"
 
     def __init__(
-        self, spark: SparkSession, folder: str, routing: Routing = ROUTING, lateness_seconds: int = 0
+        self,
+        spark: SparkSession,
+        folder: str,
+        routing: Routing = STANDARD.routing,
+        lateness_seconds: int = 0,
     ):
         self.outbox = Outbox(spark, f"{folder}/outbox", routing)
         self.open_spans = StoredTable(spark, f"{folder}/open_spans", _OPEN_SPANS)
@@ -103,12 +111,11 @@ class AlertRouter(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if has_applied(self.open_spans, batch_id):
             return
-        clock = self.open_spans.mark("clock", _BEGINNING)
-        newest = batch.selectExpr("unix_micros(max(received_at))").first()[0]
-        posts = post_spans(batch, self._routing, not_before=clock)
-        spans = self.open_spans.read().unionByName(posts, allowMissingColumns=True)
+        clock = _clock_of(self.open_spans)
+        newest = batch.select(F.unix_micros(F.max("received_at"))).first()[0]
         until = clock if newest is None else max(clock, newest - self._lateness)
-        self._advance(spans, until, batch=batch_id)
+        posts = post_spans(batch, self._routing, not_before=clock)
+        self._advance(union_all([self.open_spans.read(), posts]), until, batch=batch_id)
 
     def drain(self) -> None:
         """Let time pass without further posts until every group is closed."""
@@ -118,37 +125,42 @@ class AlertRouter(StreamJob):
         return self.outbox.messages()
 
     def _advance(self, spans: DataFrame, until: int, **marks) -> None:
-        clock = self.open_spans.mark("clock", _BEGINNING)
-        episodes = materialize(
-            join_post_spans(spans.where(f"span_start < {until}"), "notified_at").select(
-                *ALERT, "span_start", "span_end", "notified_at", "details"
-            )
-        )
+        """Carry out the checks before ``until``, and keep what later ones will need."""
+        clock, has_begun = _clock_of(self.open_spans), F.col("span_start") < until
+        episodes = join_post_spans(spans.where(has_begun), "notified_at")
+        episodes = materialize(episodes.select(*SPAN, "notified_at", "details"))
         decisions, found = materialize_measured(
-            decide(episodes, self._routing, resume_at=clock).where(f"check_at < {until}"),
-            done=f"greatest(max(check_at) + 1, {clock})",
+            decide(episodes, self._routing, resume_at=clock).where(F.col("check_at") < until),
+            done=F.greatest(F.max("check_at") + 1, F.lit(clock)),
         )
         reached = found["done"] if until == _END else until
 
         # The outbox has a clock of its own, so a batch that is repeated sends nothing again.
-        unsent = decisions.where(f"check_at >= {self.outbox.table.mark('clock', _BEGINNING)}")
+        unsent = decisions.where(F.col("check_at") >= _clock_of(self.outbox.table))
         self.outbox.table.append(message_pages(unsent, episodes, self._routing), clock=reached)
 
-        decided = decisions.groupBy(*GROUP).agg(*named(decided_at="max(check_at)"))
-        outlasting = (
-            lookup_join(episodes, decided, GROUP, "left")
-            .where("(span_end <= decided_at) IS NOT TRUE")
-            .selectExpr(
-                "* EXCEPT (notified_at, decided_at)",
-                "IF(span_start <= decided_at, decided_at, NULL) AS notified_at",
-                "0 AS post_order",
-            )
-        )
-        still_open = outlasting.unionByName(spans.where(f"span_start >= {until}"))
+        still_open = _outlasting(episodes, decisions).unionByName(spans.where(~has_begun))
         self.open_spans.replace(still_open, clock=reached, **marks)
 
 
-def _with_days_before(days: list[str], count: int) -> set[str]:
+def _clock_of(table: StoredTable) -> int:
+    return table.mark("clock", _BEGINNING)
+
+
+def _outlasting(episodes: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The episodes that end after their group's last decision, noting if it listed them."""
+    decided = decisions.groupBy(*GROUP).agg(F.max("check_at").alias("decided_at"))
+    decided_at = F.col("decided_at")
+    return (
+        lookup_join(episodes, decided, GROUP, "left")
+        .where(decided_at.isNull() | (F.col("span_end") > decided_at))
+        .withColumn("notified_at", F.when(F.col("span_start") <= decided_at, decided_at))
+        .withColumn("post_order", F.lit(0))
+        .drop("decided_at")
+    )
+
+
+def _with_days_before(days: Iterable[str], count: int) -> set[str]:
     return {
         (date.fromisoformat(day) - timedelta(days=back)).isoformat()
         for day in days

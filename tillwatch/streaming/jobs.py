@@ -1,40 +1,38 @@
 """What all streaming jobs share: a file source, a saved position, and housekeeping.
 
-No job drops a row for being late. Each batch is merged into stored tables, and rewrites only the
-days or buckets that it touches. Spark repeats a batch that a stop interrupted, so every job's
-``apply`` either is idempotent or publishes the batch's number together with its effect.
+No job drops a row for being late, so none has a watermark. Each batch is merged into stored
+tables, and rewrites only the days or buckets that it touches. Spark repeats a batch that a stop
+interrupted, so every job's ``apply`` either is idempotent or publishes the batch's number together
+with its effect.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillwatch.functions.instants import HOUR
-from tillwatch.sources.inputs import SCHEMAS
-from tillwatch.sources.scratch import temporary_scratch
+from tillwatch.functions.times import HOUR
+from tillwatch.sources.inputs import FORMATS, SCHEMAS
+from tillwatch.sources.scratch import materialize, temporary_scratch
 from tillwatch.sources.tables import StoredTable
 
 MAX_BATCH_BYTES = 64 * 2**30
+BUCKETS = 16
 
 _BATCHES_PER_CLEANUP = 50
 _READER_GRACE_SECONDS = 2 * HOUR
 
 
 class StreamJob(ABC):
-    """A job that follows a folder of Parquet files and keeps its tables below ``folder``."""
+    """A job that follows a folder of arriving files and keeps its tables below ``folder``."""
 
     input_table: str
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str, tables: Sequence[StoredTable]):
         self.spark, self._folder, self._tables = spark, folder, tables
 
-    def prepare(self, arriving: DataFrame) -> DataFrame:
-        """The part of the job that runs on the stream itself, before batches are applied."""
-        return arriving
-
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch into the tables. Applying the latest batch again must change nothing."""
@@ -44,35 +42,66 @@ class StreamJob(ABC):
         """The result for all batches so far."""
 
     def start(
-        self, inbox: str, every_seconds: int | None = None, max_batch_bytes: int = MAX_BATCH_BYTES
+        self,
+        inbox: str,
+        every_seconds: int | None = None,
+        max_batch_bytes: int = MAX_BATCH_BYTES,
+        file_format: str = "parquet",
     ) -> StreamingQuery:
-        """Go on from the saved position: for good, or without an interval until it has caught up."""
-        arriving = (
-            self.spark.readStream.schema(SCHEMAS[self.input_table])
-            .option("maxBytesPerTrigger", max_batch_bytes)
-            .parquet(inbox)
-        )
-        trigger = (
-            {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
-        )
-        return (
-            self.prepare(arriving)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self._folder}/_position")
-            .foreachBatch(self._on_batch)
-            .trigger(**trigger)
-            .start()
-        )
+        """Follow the files in ``inbox``, taking in at most ``max_batch_bytes`` at a time."""
+        options = FORMATS[file_format] | {"maxBytesPerTrigger": max_batch_bytes}
+        schema = SCHEMAS[self.input_table]
+        arriving = self.spark.readStream.load(inbox, file_format, schema, **options)
+        return self.follow(arriving, every_seconds)
+
+    def follow(self, arriving: DataFrame, every_seconds: int | None = None) -> StreamingQuery:
+        """Follow any stream of the input table's rows, from the saved position on.
+
+        Without an interval, the job stops once it has caught up.
+        """
+        writer = self._writer(arriving).option("checkpointLocation", f"{self._folder}/_position")
+        if every_seconds:
+            writer = writer.trigger(processingTime=f"{every_seconds} seconds")
+        else:
+            writer = writer.trigger(availableNow=True)
+        return writer.foreachBatch(self._on_batch).start()
+
+    def _writer(self, arriving: DataFrame) -> DataStreamWriter:
+        return arriving.writeStream
+
+    def _take(self, batch: DataFrame) -> DataFrame:
+        return batch
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         with temporary_scratch(self.spark):
-            self.apply(batch, batch_id)
+            self.apply(self._take(batch), batch_id)
         if (batch_id + 1) % _BATCHES_PER_CLEANUP == 0:
             for table in self._tables:
                 table.compact()
                 table.discard_own_superseded(_READER_GRACE_SECONDS)
 
 
+class StatefulJob(StreamJob):
+    """A job that keeps an aggregation in Spark's state store. Its batches are the changed rows."""
+
+    @abstractmethod
+    def aggregate(self, arriving: DataFrame) -> DataFrame:
+        """The aggregation over all rows that have ever arrived."""
+
+    def _writer(self, arriving: DataFrame) -> DataStreamWriter:
+        return self.aggregate(arriving).writeStream.outputMode("update")
+
+    def _take(self, batch: DataFrame) -> DataFrame:
+        # The state advances only if the batch is computed in full. The stream's own session has
+        # adaptive execution switched off, so the rest of the work goes through the job's.
+        return materialize(batch, self.spark)
+
+
 def has_applied(table: StoredTable, batch_id: int) -> bool:
     """Whether a change with the mark ``batch=batch_id``, or a later one, is published."""
     return table.mark("batch", -1) >= batch_id
+
+
+def bucket_of(key: str, buckets: int) -> Column:
+    """The partition of a table that is kept by the hash of a key."""
+    return F.pmod(F.hash(key), buckets).cast("int")

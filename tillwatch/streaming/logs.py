@@ -1,17 +1,18 @@
 """Continuous log collection, and sliding counts of the collected lines."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import named
-from tillwatch.functions.instants import utc_date
+from tillwatch.functions.times import utc_date
 from tillwatch.logs.collecting import stored_lines
 from tillwatch.logs.panels import project_counts
 from tillwatch.logs.store import LogStore
 from tillwatch.sources.scratch import materialize, materialize_measured
-from tillwatch.sources.tables import StoredTable
+from tillwatch.sources.tables import StoredTable, partitions_of
 from tillwatch.streaming.jobs import StreamJob, has_applied
 
 _COUNTS = "eval_time timestamp, project string, lines bigint, errors bigint, eval_date date"
+_COUNTED = "log_id bigint, log_date date"
 
 
 class LogCollection(StreamJob):
@@ -40,33 +41,37 @@ class LogRates(StreamJob):
     input_table = "container_logs"
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.counts = StoredTable(spark, f"{folder}/counts", _COUNTS, "eval_date")
+        self.counts = StoredTable(spark, f"{folder}/counts", _COUNTS, partition_by="eval_date")
         self.counted = StoredTable(
-            spark, f"{folder}/counted", "log_id bigint, log_date date", "log_date", ["log_id"]
+            spark, f"{folder}/counted", _COUNTED, partition_by="log_date", sort_by=["log_id"]
         )
         super().__init__(spark, folder, [self.counts, self.counted])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        lines, found = materialize_measured(
-            stored_lines(batch, "log_date", "log_time", "project", "level"),
-            days="collect_set(CAST(log_date AS string))",
-            lowest="min(log_id)",
-        )
-        if self.counted.folders(found["days"]):
-            seen = self.counted.read(found["days"]).where(f"log_id >= {found['lowest']}")
-            lines = materialize(lines.join(seen, "log_id", "left_anti"))
+        lines = self._not_yet_counted(batch)
         # The counts go first: until the ids are noted, a repeat finds the same lines to be new.
         if not has_applied(self.counts, batch_id):
-            added = project_counts(lines, errors="count_if(level = 'ERROR')")
-            dated = added.selectExpr("*", f"{utc_date('eval_time')} AS eval_date")
+            added = project_counts(lines, errors=F.count_if(F.col("level") == "ERROR"))
+            dated = added.withColumn("eval_date", utc_date("eval_time"))
             self.counts.upsert(dated, _added_up, batch=batch_id)
         self.counted.append(lines)
 
     def read(self) -> DataFrame:
         return self.counts.read().drop("eval_date")
 
+    def _not_yet_counted(self, batch: DataFrame) -> DataFrame:
+        lines, found = materialize_measured(
+            stored_lines(batch, "log_date", "log_time", "project", "level"),
+            days=partitions_of("log_date"),
+            lowest=F.min("log_id"),
+        )
+        if not self.counted.folders(found["days"]):
+            return lines
+        seen = self.counted.read(found["days"]).where(F.col("log_id") >= found["lowest"])
+        return materialize(lines.join(seen, "log_id", "anti"))
+
 
 def _added_up(counts: DataFrame) -> DataFrame:
     return counts.groupBy("eval_date", "eval_time", "project").agg(
-        *named(lines="sum(lines)", errors="sum(errors)")
+        F.sum("lines").alias("lines"), F.sum("errors").alias("errors")
     )

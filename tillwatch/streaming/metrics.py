@@ -2,40 +2,46 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.functions.expressions import named
 from tillwatch.metrics.mapping import map_names, standard_mappings
-from tillwatch.metrics.statsd import TALLY, current_series, parse_lines
+from tillwatch.metrics.statsd import current_series, parse_lines, tally
 from tillwatch.operators.ranking import last_row
 from tillwatch.sources.tables import StoredTable
-from tillwatch.streaming.jobs import StreamJob
+from tillwatch.streaming.jobs import BUCKETS, StatefulJob, bucket_of
 
 _NAME = ["exporter", "raw_name", "kind"]
-_BUCKETS = 16
 
 
-class SeriesUpdates(StreamJob):
+class SeriesUpdates(StatefulJob):
     """Keeps the value of every counter, gauge and timer current.
 
-    Spark's state store holds one running tally per exporter and name. Each batch hands over the
-    tallies that changed; these are mapped to series and replace their stored predecessors.
+    The state holds one running tally per exporter and name. The tallies that a batch changed are
+    mapped to series and replace their stored predecessors. The table keeps the number of
+    ``buckets`` that it was created with.
     """
 
     input_table = "statsd_lines"
-    output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, mappings: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        mappings: DataFrame | None = None,
+        buckets: int = BUCKETS,
+    ):
         self.series = StoredTable(spark, f"{folder}/series", partition_by="bucket")
         self._mappings = standard_mappings(spark) if mappings is None else mappings
+        self._buckets = self.series.mark("buckets", buckets)
         super().__init__(spark, folder, [self.series])
 
-    def prepare(self, arriving: DataFrame) -> DataFrame:
-        return parse_lines(arriving).where("kind IS NOT NULL").groupBy(*_NAME).agg(*named(**TALLY))
+    def aggregate(self, arriving: DataFrame) -> DataFrame:
+        return parse_lines(arriving).where("kind IS NOT NULL").groupBy(*_NAME).agg(*tally())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changed = map_names(batch, self._mappings).where("metric IS NOT NULL").drop("buckets")
         self.series.upsert(
-            changed.selectExpr("*", f"pmod(hash(exporter), {_BUCKETS}) AS bucket"),
+            changed.withColumn("bucket", bucket_of("exporter", self._buckets)),
             lambda tallies: last_row(tallies, _NAME, "observations"),
+            buckets=self._buckets,
         )
 
     def read(self) -> DataFrame:

@@ -1,22 +1,24 @@
 """Feeding a stored table to a streaming job, to backfill it or to try it out."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillwatch.functions.times import from_micros, instant
 from tillwatch.sources.scratch import scratch_folder
 from tillwatch.streaming.jobs import StreamJob
 
 
 def replay(job: StreamJob, rows: DataFrame, arrival: str, deliveries: int = 2) -> None:
-    """Deliver ``rows`` as files, in equal stretches of their non-null ``arrival`` time.
+    """Deliver ``rows`` unchanged as files, in equal stretches of their non-null ``arrival`` time.
 
     The job is started for each delivery and stops after it, so it resumes from its saved position
     just as it would after an outage.
     """
-    at = f"unix_micros({arrival})"
-    first, last = rows.selectExpr(f"coalesce(min({at}), 0)", f"coalesce(max({at}), 0)").first()
+    ends = (F.zeroifnull(F.unix_micros(end(arrival))) for end in (F.min, F.max))
+    first, last = rows.select(*ends).first()
     stretch = (last - first) // deliveries + 1
     inbox = scratch_folder(job.spark, "inbox")
     for start in range(first, last + 1, stretch):
-        due = f"timestamp_micros({start}) AND timestamp_micros({start + stretch - 1})"
-        rows.where(f"{arrival} BETWEEN {due}").write.parquet(inbox, mode="append")
+        due = (instant(from_micros(micros)) for micros in (start, start + stretch - 1))
+        rows.where(F.col(arrival).between(*due)).write.parquet(inbox, mode="append")
         job.start(inbox).awaitTermination()

@@ -1,14 +1,13 @@
 """Continuous staging of the transaction feed, and hourly sales from it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import named
-from tillwatch.functions.instants import HOUR, slot_floor, slot_time, utc_date
-from tillwatch.operators.ranking import first_row
+from tillwatch.functions.times import HOUR, slot_floor, slot_time, utc_date
 from tillwatch.retail.staging import stage_transactions
-from tillwatch.sources.scratch import materialize, materialize_measured
-from tillwatch.sources.tables import StoredTable
-from tillwatch.streaming.jobs import StreamJob, has_applied
+from tillwatch.sources.scratch import materialize_measured
+from tillwatch.sources.tables import StoredTable, partitions_of
+from tillwatch.streaming.jobs import StatefulJob, has_applied
 
 _HOUR = ["sales_date", "hour_start", "region", "product_category"]
 _HOURLY = (
@@ -17,12 +16,13 @@ _HOURLY = (
 )
 
 
-class FeedStaging(StreamJob):
+class FeedStaging(StatefulJob):
     """Keeps each transaction once, as its valid message with the lowest ``feed_id`` tells it.
 
-    A message may come again after any delay, so ids are checked against the stored table rather
-    than against state that expires. New transactions are appended. A day is rewritten only in the
-    rare case that one of its rows is displaced by an earlier message.
+    A message may come again after any delay, so the state never expires. It knows each id's best
+    message and the day on which the id first arrived. New ids are appended without a look at the
+    stored table, and repeated ones are looked for only from that day on. A day is rewritten only in
+    the rare case that one of its rows is displaced by an earlier message.
     """
 
     input_table = "pos_feed"
@@ -31,44 +31,55 @@ class FeedStaging(StreamJob):
         self.staged = StoredTable(spark, f"{folder}/staged", partition_by="received_date")
         super().__init__(spark, folder, [self.staged, *derived])
 
+    def aggregate(self, arriving: DataFrame) -> DataFrame:
+        dated = arriving.withColumn("received_date", utc_date("received_at"))
+        staged = stage_transactions(dated, keep=["feed_id", "received_date"])
+        message = F.struct(*staged.drop("transaction_id").columns)
+        return staged.groupBy("transaction_id").agg(
+            F.min_by(message, "feed_id").alias("best"),
+            F.when(F.count("*") > 1, F.min("received_date")).alias("repeated_since"),
+        )
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        origin = ["feed_id", f"{utc_date('received_at')} AS received_date"]
-        firsts = first_row(stage_transactions(batch, keep=origin), ["transaction_id"], "feed_id")
-        winners, days = self._against_stored(materialize(firsts))
-        affected = self.staged.read(days) if days else winners.limit(0)
-        self.derive(winners, affected.join(winners, "transaction_id", "left_semi"), batch_id)
-        remaining = affected.join(winners, "transaction_id", "left_anti")
-        self.staged.replace(winners.unionByName(remaining), days)
+        if has_applied(self.staged, batch_id):
+            return
+        added, days = self._not_yet_stored(batch)
+        affected = self.staged.read(days) if days else added.limit(0)
+        self.derive(added, affected.join(added, "transaction_id", "semi"), batch_id)
+        remaining = affected.join(added, "transaction_id", "anti")
+        self.staged.replace(added.unionByName(remaining), days, batch=batch_id)
 
     def derive(self, added: DataFrame, displaced: DataFrame, batch_id: int) -> None:
         """Update derived tables. This precedes staging, so a repeat passes the same changes."""
 
     def read(self) -> DataFrame:
-        return self.staged.read().selectExpr(
-            "transaction_id", "feed_id", "* EXCEPT (transaction_id, feed_id, received_date)"
-        )
-
-    def _against_stored(self, firsts: DataFrame) -> tuple[DataFrame, list[str]]:
-        """The rows that are new or beat a stored one, and the days that hold the beaten ones."""
-        if not self.staged.folders():
-            return firsts, []
-        rivals = (
-            self.staged.read()
-            .join(firsts, "transaction_id", "left_semi")
-            .selectExpr("transaction_id", "feed_id AS rival_id", "received_date AS rival_date")
+        staged, ids = self.staged.read(), ["transaction_id", "feed_id"]
+        return staged.select(*ids, *staged.drop(*ids, "received_date").columns)
+
+    def _not_yet_stored(self, batch: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The best messages that the table lacks, and the days of the rows that they displace."""
+        best = batch.select("transaction_id", "best.*")
+        since = batch.select(F.min("repeated_since")).first()[0]
+        days = [day for day in self.staged.partitions() if since and day >= since.isoformat()]
+        if not days:
+            return best, []
+        stored = (
+            self.staged.read(days)
+            .join(batch.where("repeated_since IS NOT NULL"), "transaction_id", "semi")
+            .selectExpr("transaction_id", "feed_id AS stored_id", "received_date AS stored_on")
         )
-        winners, found = materialize_measured(
-            firsts.join(rivals, "transaction_id", "left").where("(rival_id <= feed_id) IS NOT TRUE"),
-            days="collect_set(CAST(rival_date AS string))",
+        compared = best.join(stored, "transaction_id", "left")
+        added, found = materialize_measured(
+            compared.where(~F.equal_null("stored_id", "feed_id")), days=partitions_of("stored_on")
         )
-        return winners.drop("rival_id", "rival_date"), found["days"]
+        return added.drop("stored_id", "stored_on"), found["days"]
 
 
 class HourlySales(FeedStaging):
     """Keeps sales per hour, region and category, by adding what staging gains and loses."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.hourly = StoredTable(spark, f"{folder}/hourly", _HOURLY, "sales_date")
+        self.hourly = StoredTable(spark, f"{folder}/hourly", _HOURLY, partition_by="sales_date")
         super().__init__(spark, folder, self.hourly)
 
     def derive(self, added: DataFrame, displaced: DataFrame, batch_id: int) -> None:
@@ -85,21 +96,20 @@ class HourlySales(FeedStaging):
 
 
 def _as_sales(staged: DataFrame, sign: int) -> DataFrame:
-    return staged.where("transaction_at IS NOT NULL").selectExpr(
-        "transaction_date AS sales_date",
-        f"{slot_time(slot_floor('transaction_at', HOUR), HOUR)} AS hour_start",
+    return staged.where("transaction_at IS NOT NULL").select(
+        F.col("transaction_date").alias("sales_date"),
+        slot_time(slot_floor("transaction_at", HOUR), HOUR).alias("hour_start"),
         "region",
         "product_category",
-        f"{sign} AS transactions",
-        f"{sign} * quantity AS units_sold",
-        f"{sign} * total_amount AS revenue",
+        F.lit(sign).alias("transactions"),
+        (F.col("quantity") * sign).alias("units_sold"),
+        (F.col("total_amount") * sign).alias("revenue"),
     )
 
 
 def _added_up(sales: DataFrame) -> DataFrame:
-    totals = named(
-        transactions="sum(transactions)",
-        units_sold="sum(units_sold)",
-        revenue="CAST(sum(revenue) AS decimal(25, 2))",
+    return sales.groupBy(*_HOUR).agg(
+        F.sum("transactions").alias("transactions"),
+        F.sum("units_sold").alias("units_sold"),
+        F.sum("revenue").cast("decimal(25, 2)").alias("revenue"),
     )
-    return sales.groupBy(*_HOUR).agg(*totals)

@@ -2,10 +2,11 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import literal, literals, named
-from tillwatch.functions.instants import instant, seconds_between, utc_weekday
+from tillwatch.functions.sketches import approximate_median
+from tillwatch.functions.times import instant, seconds_between, utc_date
 from tillwatch.operators.joins import lookup_join
 from tillwatch.sources.scratch import materialize_measured
 
@@ -14,6 +15,8 @@ SLOW_FACTOR = 3
 # A weekday with this many attempts gets half of its apparent effect.
 _WEEKDAY_PRIOR_ATTEMPTS = 30
 
+_TASK = ["dag_id", "task_id"]
+
 
 def expected_durations(attempts: DataFrame, recent_from: datetime) -> DataFrame:
     """Actual and expected seconds of the successful attempts scheduled from ``recent_from`` on.
@@ -23,42 +26,37 @@ def expected_durations(attempts: DataFrame, recent_from: datetime) -> DataFrame:
     that it looks for don't distort it. A task new to a workflow gets its level in other workflows,
     and a wholly new one the level of all tasks.
     """
-    timed = attempts.where("task_state = 'success' AND ended_at > started_at").selectExpr(
+    timed = attempts.where("task_state = 'success' AND ended_at > started_at").select(
         "attempt_id",
-        "dag_id",
-        "task_id",
+        *_TASK,
         "scheduled_at",
-        f"{utc_weekday('scheduled_at')} AS weekday",
-        f"{seconds_between('started_at', 'ended_at')} AS actual_seconds",
+        F.weekday(utc_date("scheduled_at")).alias("weekday"),
+        seconds_between("started_at", "ended_at").alias("actual_seconds"),
     )
-    task = ["dag_id", "task_id"]
-    training = timed.where(f"scheduled_at < {instant(recent_from)}")
-    rough = training.groupBy(*task).agg(*named(level=_median("ln(actual_seconds)")))
-    effect = _weekday_effect(lookup_join(training, rough, task))
+    is_recent = F.col("scheduled_at") >= instant(recent_from)
+    training, log_seconds = timed.where(~is_recent), F.ln("actual_seconds")
+    effect = _weekday_effect(lookup_join(training, _levels(training, log_seconds), _TASK))
     levels, overall = materialize_measured(
-        training.groupBy(*task).agg(*named(level=_median(f"ln(actual_seconds) - {effect}"))),
-        level="coalesce(avg(level), 0)",
+        _levels(training, log_seconds - effect), level=F.zeroifnull(F.avg("level"))
     )
-    elsewhere = levels.groupBy("task_id").agg(*named(level_elsewhere=_median("level")))
-
-    recent = lookup_join(timed.where(f"scheduled_at >= {instant(recent_from)}"), levels, task, "left")
-    level = f"coalesce(level, level_elsewhere, {literal(overall['level'])})"
-    return lookup_join(recent, elsewhere, ["task_id"], "left").selectExpr(
-        "attempt_id",
-        "actual_seconds",
-        f"exp({level} + {effect}) AS expected_seconds",
-        f"actual_seconds > {SLOW_FACTOR} * expected_seconds AS is_slow",
+    elsewhere = levels.groupBy("task_id").agg(approximate_median("level").alias("level_elsewhere"))
+
+    recent = lookup_join(timed.where(is_recent), levels, _TASK, "left")
+    level = F.coalesce("level", "level_elsewhere", F.lit(overall["level"]))
+    return (
+        lookup_join(recent, elsewhere, ["task_id"], "left")
+        .select("attempt_id", "actual_seconds", F.exp(level + effect).alias("expected_seconds"))
+        .withColumn("is_slow", F.col("actual_seconds") > SLOW_FACTOR * F.col("expected_seconds"))
     )
 
 
-def _median(value: str) -> str:
-    """The mean of the lower and upper median, from a sketch of bounded size."""
-    middle = f"percentile_approx({value}, array(0.4999D, 0.5001D), 1000)"
-    return f"({middle}[0] + {middle}[1]) / 2"
+def _levels(training: DataFrame, log_seconds: Column) -> DataFrame:
+    return training.groupBy(*_TASK).agg(approximate_median(log_seconds).alias("level"))
 
 
-def _weekday_effect(levelled: DataFrame) -> str:
-    """The SQL for a row's weekday effect: the shrunken median of what the levels leave over."""
-    shrunk = f"{_median('ln(actual_seconds) - level')} / (1 + {_WEEKDAY_PRIOR_ATTEMPTS} / count(*))"
-    effects = dict(levelled.groupBy("weekday").agg(*named(effect=shrunk)).collect())
-    return f"array({literals(effects.get(day, 0.0) for day in range(7))})[weekday]"
+def _weekday_effect(levelled: DataFrame) -> Column:
+    """A row's weekday effect: the shrunken median of what the levels leave over on that day."""
+    median = approximate_median(F.ln("actual_seconds") - F.col("level"))
+    shrunken = median / (1 + _WEEKDAY_PRIOR_ATTEMPTS / F.count("*"))
+    effects = dict(levelled.groupBy("weekday").agg(shrunken).collect())
+    return F.get(F.lit([effects.get(weekday, 0.0) for weekday in range(7)]), "weekday")

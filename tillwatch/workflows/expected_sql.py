@@ -48,3 +48,16 @@ FROM (
       ON subject = dag_id AND alertname = 'AirflowDagFailed' AND post_status = 'firing'
      AND received_at BETWEEN failed_at AND failed_at + INTERVAL 5 MINUTE
     GROUP BY ALL)"""
+
+SLO_ATTAINMENT = f"""
+WITH finished AS (
+    SELECT *, timezone('UTC', deadline)::date AS due_date, met_deadline AND NOT over_limit AS good
+    FROM ({RUN_SLO_REPORT}) WHERE run_state != 'running'),
+days AS (
+    SELECT dag_id, due_date, count(*) AS runs,
+           count(*) FILTER (run_state = 'failed') AS failed_runs,
+           count(*) FILTER (over_limit) AS slow_runs, count(*) FILTER (good) AS good_runs
+    FROM finished GROUP BY ALL)
+SELECT *, (SELECT avg(good::int) FROM finished
+           WHERE dag_id = days.dag_id AND days.due_date - due_date BETWEEN 0 AND 6) AS attainment
+FROM days"""

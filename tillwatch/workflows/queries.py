@@ -14,6 +14,11 @@ def dag_run_slo_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.run_slo_report(read_input(spark, data_dir, "task_runs"))
 
 
+def workflow_slo_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, the share of each workflow's runs in the last week that met every objective."""
+    return runs.slo_attainment(dag_run_slo_report(spark, data_dir))
+
+
 def task_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per task, what retries rescue and what they cost."""
     return runs.retry_report(read_input(spark, data_dir, "task_runs"))

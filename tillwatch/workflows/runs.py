@@ -1,10 +1,10 @@
 """Judging workflow runs, their retries, and the alerts that their failures raise."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillwatch.alerts.rules import RUN_FAILED, RUNS_TOO_SLOW
-from tillwatch.functions.expressions import literal, named
-from tillwatch.functions.instants import (
+from tillwatch.functions.columns import is_true
+from tillwatch.functions.times import (
     DAY,
     HOUR,
     MICROS,
@@ -13,83 +13,107 @@ from tillwatch.functions.instants import (
     shifted,
     slot_floor,
     slot_time,
+    utc_date,
 )
+from tillwatch.operators.joins import union_all
 from tillwatch.operators.running import running
 
+RUN_LIMIT_SECONDS = 5 * MINUTE
 DEADLINE_HOUR = 6
 MAX_TRIES = 3
+
+FAILURE_ALERT = "AirflowDagFailed"
 PROMISED_ALERT_SECONDS = 30
 ALERT_PATIENCE_SECONDS = 5 * MINUTE
 
-_TASK_OF_RUN = ["dag_id", "run_id", "task_id"]
-
-
-def _outcome_is(condition: str) -> str:
-    """Whether a task's last try meets a condition on its state."""
-    return f"max_by((task_state {condition}) IS TRUE, try_number)"
+_RUN = ["dag_id", "run_id"]
 
 
 def run_slo_report(
-    attempts: DataFrame, limit_seconds: float = RUNS_TOO_SLOW.limit, deadline_hour: int = DEADLINE_HOUR
+    attempts: DataFrame,
+    limit_seconds: float = RUN_LIMIT_SECONDS,
+    deadline_hour: int = DEADLINE_HOUR,
 ) -> DataFrame:
     """Each run's state and duration, against the duration limit and the next daily deadline."""
-    times = {
-        "scheduled_at": "min(scheduled_at)",
-        "started_at": "min(started_at)",
-        "ended_at": "max(ended_at)",
-    }
-    tasks = attempts.groupBy(*_TASK_OF_RUN).agg(
-        *named(
-            failed=_outcome_is("IN ('failed', 'upstream_failed')"),
-            succeeded=_outcome_is("= 'success'"),
-            **times,
-        )
+    times = [
+        F.min("scheduled_at").alias("scheduled_at"),
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+    ]
+    tasks = attempts.groupBy(*_RUN, "task_id").agg(
+        _outcome_in("failed", "upstream_failed").alias("failed"),
+        _outcome_in("success").alias("succeeded"),
+        *times,
     )
     state = (
-        "CASE WHEN bool_or(failed) THEN 'failed' WHEN bool_and(succeeded) THEN 'success' "
-        "ELSE 'running' END"
+        F.when(F.bool_or("failed"), "failed")
+        .when(F.bool_and("succeeded"), "success")
+        .otherwise("running")
     )
-    offset = deadline_hour * HOUR
-    next_day = f"{slot_floor(shifted('scheduled_at', -offset), DAY)} + 1"
-    ended = "IF(run_state = 'running', NULL, ended_at)"
+    runs = tasks.groupBy(*_RUN).agg(state.alias("run_state"), *times)
+
+    run_state, offset = F.col("run_state"), deadline_hour * HOUR
+    ended_at = F.when(run_state != "running", F.col("ended_at"))
+    duration = seconds_between("started_at", ended_at)
+    due_day = slot_floor(shifted("scheduled_at", -offset), DAY) + 1
+    deadline = shifted(slot_time(due_day, DAY), offset)
+    return runs.select(
+        *_RUN,
+        "run_state",
+        "started_at",
+        ended_at.alias("ended_at"),
+        duration.alias("duration_seconds"),
+        is_true(duration > limit_seconds).alias("over_limit"),
+        deadline.alias("deadline"),
+        is_true((run_state == "success") & (ended_at < deadline)).alias("met_deadline"),
+    )
+
+
+def slo_attainment(runs: DataFrame, trailing_days: int = 7) -> DataFrame:
+    """Per workflow and date of deadline, how many finished runs met every objective.
+
+    ``runs`` is a :func:`run_slo_report`. ``attainment`` is the share of good runs over the trailing
+    days, which shows a workflow drifting long before its mean duration sets off an alert.
+    """
+    is_good = F.col("met_deadline") & ~F.col("over_limit")
+    by_date = Window.partitionBy("dag_id").orderBy(F.unix_date("due_date"))
+    trailing = by_date.rangeBetween(1 - trailing_days, Window.currentRow)
     return (
-        tasks.groupBy("dag_id", "run_id")
-        .agg(*named(run_state=state, **times))
-        .selectExpr(
-            "dag_id",
-            "run_id",
-            "run_state",
-            "started_at",
-            f"{ended} AS ended_at",
-            f"{seconds_between('started_at', ended)} AS duration_seconds",
-            f"(duration_seconds > {limit_seconds}) IS TRUE AS over_limit",
-            f"{shifted(slot_time(next_day, DAY), offset)} AS deadline",
-            "(run_state = 'success' AND ended_at < deadline) IS TRUE AS met_deadline",
+        runs.where("run_state != 'running'")
+        .groupBy("dag_id", utc_date("deadline").alias("due_date"))
+        .agg(
+            F.count("*").alias("runs"),
+            F.count_if(F.col("run_state") == "failed").alias("failed_runs"),
+            F.count_if("over_limit").alias("slow_runs"),
+            F.count_if(is_good).alias("good_runs"),
         )
+        .withColumn("attainment", F.sum("good_runs").over(trailing) / F.sum("runs").over(trailing))
     )
 
 
 def retry_report(attempts: DataFrame, max_tries: int = MAX_TRIES) -> DataFrame:
     """Per task: how often retries rescue a run or run out, and the time lost in failed tries."""
-    lost = "greatest(unix_micros(ended_at) - unix_micros(started_at), 0)"
-    per_run = named(
-        attempts="count(*)",
-        failures="count_if(task_state = 'failed')",
-        last_try="max(try_number)",
-        succeeded=_outcome_is("= 'success'"),
-        failed=_outcome_is("= 'failed'"),
-        lost_micros=f"sum(IF(task_state = 'failed', {lost}, 0))",
+    has_failed = F.col("task_state") == "failed"
+    micros = F.greatest(F.unix_micros("ended_at") - F.unix_micros("started_at"), F.lit(0))
+    per_run = (
+        attempts.where("try_number >= 1")
+        .groupBy(*_RUN, "task_id")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(has_failed).alias("failures"),
+            (_outcome_in("success") & F.bool_or(has_failed)).alias("recovered"),
+            (_outcome_in("failed") & (F.max("try_number") >= max_tries)).alias("exhausted"),
+            F.sum(F.when(has_failed, micros).otherwise(0)).cast("double").alias("lost_micros"),
+        )
     )
-    per_task = named(
-        runs="count(*)",
-        attempts="sum(attempts)",
-        failed_attempts="sum(failures)",
-        recovered_runs="count_if(failures > 0 AND succeeded)",
-        exhausted_runs=f"count_if(failed AND last_try >= {max_tries})",
-        lost_seconds=f"sum(CAST(lost_micros AS double)) / {MICROS}",
+    return per_run.groupBy("dag_id", "task_id").agg(
+        F.count("*").alias("runs"),
+        F.sum("attempts").alias("attempts"),
+        F.sum("failures").alias("failed_attempts"),
+        F.count_if("recovered").alias("recovered_runs"),
+        F.count_if("exhausted").alias("exhausted_runs"),
+        (F.sum("lost_micros") / MICROS).alias("lost_seconds"),
     )
-    tried = attempts.where("try_number >= 1").groupBy(*_TASK_OF_RUN).agg(*per_run)
-    return tried.groupBy("dag_id", "task_id").agg(*per_task)
 
 
 def alert_latency(attempts: DataFrame, posts: DataFrame) -> DataFrame:
@@ -97,32 +121,44 @@ def alert_latency(attempts: DataFrame, posts: DataFrame) -> DataFrame:
 
     This is a forward as-of join, so a busy workflow's runs are never paired with its posts.
     """
-    failure_time = "max_by(IF(task_state = 'failed', ended_at, NULL), try_number)"
+    failed_at = F.when(F.col("task_state") == "failed", F.col("ended_at"))
     failures = (
-        attempts.groupBy(*_TASK_OF_RUN)
-        .agg(*named(at=failure_time))
+        attempts.groupBy(*_RUN, "task_id")
+        .agg(F.max_by(failed_at, "try_number").alias("at"))
         .where("at IS NOT NULL")
-        .groupBy("dag_id", "run_id")
-        .agg(*named(at="min(at)"))
+        .groupBy(*_RUN)
+        .agg(F.min("at").alias("at"))
+    )
+    alerts = (
+        posts.where((F.col("alertname") == FAILURE_ALERT) & (F.col("post_status") == "firing"))
+        .selectExpr("subject AS dag_id", "received_at AS at")
+        .distinct()
     )
-    alerts = posts.where(
-        f"alertname = {literal(RUN_FAILED.name)} AND post_status = 'firing'"
-    ).selectExpr("subject AS dag_id", "received_at AS at")
+    at, next_alert = F.col("at"), F.col("next_alert")
     ahead = running(
-        failures.unionByName(alerts.distinct(), allowMissingColumns=True),
+        union_all([failures, alerts]),
         ["dag_id"],
-        "unix_micros(at)",
+        -F.unix_micros(at),
         HOUR * MICROS,
-        backward=True,
-        next_alert=("min", "IF(run_id IS NULL, at, NULL)"),
+        next_alert=(F.min, F.when(F.isnull("run_id"), at)),
     )
-    in_time = f"next_alert <= {shifted('at', ALERT_PATIENCE_SECONDS)}"
-    return ahead.where("run_id IS NOT NULL").selectExpr(
-        "dag_id",
-        "run_id",
-        "at AS failed_at",
-        f"IF({in_time}, next_alert, NULL) AS alerted_at",
-        f"{seconds_between('at', 'alerted_at')} AS latency_seconds",
-        "CASE WHEN alerted_at IS NULL THEN 'missed' "
-        f"WHEN latency_seconds <= {PROMISED_ALERT_SECONDS} THEN 'on_time' ELSE 'late' END AS verdict",
+
+    alerted_at = F.when(next_alert <= shifted(at, ALERT_PATIENCE_SECONDS), next_alert)
+    latency = seconds_between(at, alerted_at)
+    verdict = (
+        F.when(alerted_at.isNull(), "missed")
+        .when(latency <= PROMISED_ALERT_SECONDS, "on_time")
+        .otherwise("late")
+    )
+    return ahead.where("run_id IS NOT NULL").select(
+        *_RUN,
+        at.alias("failed_at"),
+        alerted_at.alias("alerted_at"),
+        latency.alias("latency_seconds"),
+        verdict.alias("verdict"),
     )
+
+
+def _outcome_in(*states: str) -> Column:
+    """Whether a task's last try ended in one of ``states``."""
+    return F.max_by(is_true(F.col("task_state").isin(*states)), "try_number")
