@@ -9,8 +9,9 @@ from tillwatch.plans.daily import DailyRun
 from tillwatch.plans.run_state import RetriesExhaustedError, RunActiveError, RunState
 from tillwatch.quality.suite import QualityError
 from tillwatch.retail.models import MODELS, REGION_MART, SOURCE, STAGING
-from tillwatch.retail.warehouse import Warehouse
+from tillwatch.retail.warehouse import Warehouse, scratch_warehouse
 from tillwatch.sources.inputs import read_input
+from tillwatch.sources.scratch import temporary_scratch
 from tillwatch.workflows.runs import retry_report
 
 
@@ -85,6 +86,17 @@ def test_a_tag_selects_the_steps(warehouse_over):
     assert not run.warehouse.table(REGION_MART.name).exists()
 
 
+def test_a_trial_run_leaves_a_real_schema_alone_but_reuses_its_own(spark, odd_dir, warehouse_over):
+    warehouse_over("a").build(REGION_MART)
+    scratch_warehouse(spark, odd_dir, "tested").build(REGION_MART)
+    assert spark.table("tested.mart_sales_by_region").count() == 1
+
+    for _ in range(2):
+        with temporary_scratch(spark):
+            scratch_warehouse(spark, odd_dir, "trial").build(REGION_MART)
+            assert spark.table("trial.mart_sales_by_region").count() > 1
+
+
 def test_a_failed_build_emits_a_fail_event(warehouse_over, monkeypatch):
     run = DailyRun(warehouse_over("a"))
     monkeypatch.setattr(run.warehouse, "build", lambda model: Step(failures=1)())

@@ -211,6 +211,14 @@ def test_templates_mask_numbers_and_varying_words_but_not_levels(spark):
     }
 
 
+def test_values_learned_from_common_messages_are_masked_in_rare_ones(spark):
+    tables = ["stock", "promo", "stores", "returns"]
+    texts = [f"{verb} table {table}" for verb in ("merged", "locked") for table in tables]
+    rows = (raw_row(*row) for row in enumerate([*texts, "promo is gone", "table is gone"]))
+    mined = mine_templates(stored_lines(table_of(spark, "container_logs", rows)))
+    assert values(mined.where("lines = 1"), "template") == ["<*> is gone", "table is gone"]
+
+
 def test_templates_cover_every_stored_line_and_match_their_examples(spark, data_dir):
     lines = {row["log_id"]: row for row in run_sql(expected_sql.STORED_LINES, data_dir).to_pylist()}
     mined, per_service = records(queries.log_template_mining(spark, data_dir)), Counter()

@@ -22,7 +22,7 @@ ANNOTATIONS = ["team", "project", "summary", "description", "runbook", "dashboar
 
 def timeline(samples: DataFrame, rules: RuleGroup = STANDARD.rules) -> DataFrame:
     """Each rule's value, state and description at every instant at which it has a value."""
-    return _states(samples, rules).select(
+    return _with_states(_outcomes(samples, rules), rules).select(
         "alertname",
         *LABELS,
         _time_of(F.col("slot")).alias("eval_time"),
@@ -92,8 +92,18 @@ def firing_spans(alerts: DataFrame, labels: Sequence[str]) -> DataFrame:
     )
 
 
-def _states(samples: DataFrame, rules: RuleGroup) -> DataFrame:
+def _outcomes(samples: DataFrame, rules: RuleGroup) -> DataFrame:
     """Each block starts a hold early, which is all that it needs to know of the ones before."""
+    longest_hold = max(rule.hold_slots for rule in rules.rules)
+    return (
+        signal_values(samples, rules.used_signals, lead_in_slots=longest_hold)
+        .select(*LABELS, "block", "slot", rules.outcomes())
+        .where("rule_value IS NOT NULL")
+    )
+
+
+def _with_states(outcomes: DataFrame, rules: RuleGroup) -> DataFrame:
+    """Add ``alert_state``, and drop the slots by which each block started early."""
     slot, breached = F.col("slot"), F.col("breached")
     in_order = Window.partitionBy(*LABELS, "block", "alertname").orderBy("slot")
     was_breached = F.lag(F.when(breached, slot)).over(in_order).eqNullSafe(slot - 1)
@@ -102,12 +112,8 @@ def _states(samples: DataFrame, rules: RuleGroup) -> DataFrame:
         .when(slot - F.col("true_since") >= rules.setting("hold_slots"), "firing")
         .otherwise("pending")
     )
-    longest_hold = max(rule.hold_slots for rule in rules.rules)
     return (
-        signal_values(samples, rules.used_signals, lead_in_slots=longest_hold)
-        .select(*LABELS, "block", "slot", rules.outcomes())
-        .where("rule_value IS NOT NULL")
-        .withColumn("true_since", F.when(~was_breached, slot))
+        outcomes.withColumn("true_since", F.when(~was_breached, slot))
         .withColumn("true_since", F.max("true_since").over(in_order))
         .withColumn("alert_state", state)
         .where(slot >= F.col("block") * BLOCK_SLOTS)
@@ -118,8 +124,7 @@ def _breaches(samples: DataFrame, rules: RuleGroup) -> DataFrame:
     """All breaches, with the rule's value at the instant when it fired, if it did."""
     firing = F.when(F.col("alert_state") == "firing", F.struct("slot", "rule_value"))
     within_blocks = (
-        _states(samples, rules)
-        .where("breached")
+        _with_states(_outcomes(samples, rules).where("breached"), rules)
         .groupBy(*LABELS, "block", "alertname", "true_since")
         .agg(
             F.min("slot").alias("span_start"),

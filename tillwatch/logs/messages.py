@@ -36,77 +36,77 @@ def frequent_errors(lines: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
-def mine_templates(lines: DataFrame, min_variants: int = 4, passes: int = 2) -> DataFrame:
+def mine_templates(lines: DataFrame, min_variants: int = 4) -> DataFrame:
     """Count lines per service and template, with variable words shown as ``<*>``.
 
     Words with a digit are variable. So is a place where at least ``min_variants`` different words
-    occur in otherwise equal text. Masking one place can make more texts equal, hence ``passes``.
+    occur in otherwise equal text. A word that mostly stands in such places is taken for a value
+    everywhere, which also generalises messages too rare to show their variants.
+
     Each row of a multi-line entry is learned on its own and shown once, so stack traces that differ
     only in depth share a template.
     """
     # Lines that differ only in their numbers are counted together before any costlier step.
     entries = materialize(
-        lines.groupBy("service", F.regexp_replace("line", "[0-9]+", "0").alias("text")).agg(
-            F.count("*").alias("lines"), F.min("log_id").alias("first_log_id")
-        )
+        lines.groupBy("service", F.regexp_replace("line", "[0-9]+", "0").alias("text"))
+        .agg(F.count("*").alias("lines"), F.min("log_id").alias("first_log_id"))
+        .withColumn("text_id", F.sha1("text"))
     )
-    templates = _templates_of(entries.select("text").distinct(), min_variants, passes)
+    templates = _text_templates(entries.select("text_id", "text").distinct(), min_variants)
     return (
-        lookup_join(entries.withColumn("text_id", F.sha1("text")), templates, ["text_id"])
+        lookup_join(entries.drop("text"), templates, ["text_id"])
         .groupBy("template", "service")
         .agg(F.sum("lines").alias("lines"), F.min("first_log_id").alias("first_log_id"))
         .select(F.xxhash64("template").alias("template_id"), "*")
     )
 
 
-def _templates_of(texts: DataFrame, min_variants: int, passes: int) -> DataFrame:
-    """The ``template`` of each distinct text, under the text's digest."""
+def _text_templates(texts: DataFrame, min_variants: int) -> DataFrame:
+    """Split texts into rows, learn from the distinct *shapes* of those, and join them again."""
     masked = F.regexp_replace(F.rtrim("text", F.lit("\n")), _WORD_WITH_DIGIT, WILDCARD)
-    rows = F.posexplode(F.array_distinct(F.split(masked, "\n"))).alias("row_no", "shape")
-    rows = materialize(texts.select(F.sha1("text").alias("text_id"), rows))
-    learned = rows.select("shape").distinct().withColumn("template", F.col("shape"))
-    for _ in range(passes):
-        learned = _generalise(learned, min_variants)
-
+    numbered = F.posexplode(F.array_distinct(F.split(masked, "\n"))).alias("row_no", "shape")
+    rows = materialize(texts.select("text_id", numbered).withColumn("shape_id", F.sha1("shape")))
+    learned = _shape_templates(rows.select("shape_id", "shape").distinct(), min_variants)
     in_order = F.sort_array(F.collect_list(F.struct("row_no", "template")))["template"]
     return (
-        lookup_join(rows, learned, ["shape"])
+        lookup_join(rows.drop("shape"), learned, ["shape_id"])
         .groupBy("text_id")
         .agg(F.array_join(F.array_distinct(in_order), "\n").alias("template"))
     )
 
 
-def _generalise(learned: DataFrame, min_variants: int) -> DataFrame:
-    """Mask each word whose context, the rest of its row, occurs with enough different words.
+def _shape_templates(shapes: DataFrame, min_variants: int) -> DataFrame:
+    def masked_if_variable(word: Column, place: Column) -> Column:
+        return F.when(F.array_contains("places", place), WILDCARD).otherwise(word)
+
+    split = shapes.withColumn("tokens", F.regexp_extract_all("shape", F.lit(_WORD_OR_BREAK), 0))
+    variable = _variable_words(_words_in_context(split), min_variants)
+    places = variable.groupBy("shape_id").agg(F.collect_set("place").alias("places"))
+    template = F.array_join(F.transform("tokens", masked_if_variable), "")
+    return split.join(places, "shape_id", "left").select("shape_id", template.alias("template"))
+
 
-    A context is the row's hash with that word's part taken out again, so the work is linear in the
-    row's length and rows are never compared in pairs.
+def _words_in_context(split: DataFrame) -> DataFrame:
+    """Each word with its ``context``: the hash of its row with that word's part taken out again.
+
+    The work is thus linear in a row's length, and rows are never compared in pairs.
     """
-    tokens = F.regexp_extract_all("template", F.lit(_WORD_OR_BREAK), 0)
-    split = learned.select("shape", F.sha1("shape").alias("id"), tokens.alias("tokens"))
-    split = materialize(split)
     parts = F.transform("tokens", lambda word, place: F.xxhash64(place, word))
     row_hash = F.reduce(parts, F.lit(0).cast("bigint"), lambda one, other: one.bitwiseXOR(other))
     context = F.col("row_hash").bitwiseXOR(F.xxhash64("place", "word"))
-    words = (
+    return materialize(
         with_computed(split, row_hash=row_hash)
-        .select("id", "row_hash", F.posexplode("tokens").alias("place", "word"))
+        .select("shape_id", "row_hash", F.posexplode("tokens").alias("place", "word"))
         .where(~F.col("word").rlike(_NEVER_VARIABLE))
-        .select("id", "place", "word", context.alias("context"))
-    )
-    variable = (
-        words.groupBy("context")
-        .agg(F.count_distinct("word").alias("variants"))
-        .where(F.col("variants") >= min_variants)
+        .select("shape_id", "place", "word", context.alias("context"))
     )
-    places = (
-        lookup_join(words, variable, ["context"])
-        .groupBy("id")
-        .agg(F.collect_set("place").alias("places"))
-    )
-    template = F.array_join(F.transform("tokens", _masked_if_variable), "")
-    return split.join(places, "id", "left").select("shape", template.alias("template"))
 
 
-def _masked_if_variable(word: Column, place: Column) -> Column:
-    return F.when(F.array_contains("places", place), WILDCARD).otherwise(word)
+def _variable_words(words: DataFrame, min_variants: int) -> DataFrame:
+    varied = (F.count_distinct("word") >= min_variants).alias("place_varies")
+    contexts = words.groupBy("context").agg(varied).where("place_varies")
+    placed = lookup_join(words, contexts, ["context"], "left")
+
+    mostly_varied = (F.count("place_varies") * 2 > F.count("*")).alias("is_value")
+    value_words = placed.groupBy("word").agg(mostly_varied).where("is_value")
+    return lookup_join(placed, value_words, ["word"], "left").where("place_varies OR is_value")

@@ -1,5 +1,6 @@
 """Publishing models in a schema of Spark's catalog, and reading its metadata back."""
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from tillwatch.retail.models import SOURCE, Model
 from tillwatch.retail.staging import Staging
 from tillwatch.sources.inputs import SCHEMAS, input_path
 from tillwatch.sources.metastore import CatalogSchema
-from tillwatch.sources.scratch import scratch_folder
+from tillwatch.sources.scratch import is_scratch, scratch_folder
 from tillwatch.sources.tables import StoredTable
 
 OUTPUT_SCHEMA = "analytics"
@@ -94,6 +95,12 @@ class Warehouse:
 
 
 def scratch_warehouse(spark: SparkSession, data_dir: str, schema: str) -> Warehouse:
-    """An empty warehouse in scratch space, over the transactions of a data folder."""
+    """An empty warehouse in scratch space, over the transactions of a data folder.
+
+    If ``schema`` is taken by a real warehouse, that one is left alone and the name gets a suffix.
+    """
+    exists = spark.catalog.databaseExists(schema)
+    if exists and not is_scratch(spark, spark.catalog.getDatabase(schema).locationUri):
+        schema = f"{schema}_{uuid.uuid4().hex}"
     source = input_path(data_dir, "pos_transactions")
     return Warehouse(spark, scratch_folder(spark, schema), source, schema=schema)

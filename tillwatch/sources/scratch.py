@@ -1,5 +1,7 @@
 """Intermediate results in the shared folder that ``spark.checkpoint.dir`` names."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,7 +13,11 @@ from pyspark.sql import functions as F
 
 from tillwatch.sources.files import Folder
 
-_area: ContextVar[str] = ContextVar("scratch_area", default="tillwatch")
+# What is complete is known here without a marker file, so none is written.
+NO_MARKER_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+_ROOT = "tillwatch"
+_area: ContextVar[str] = ContextVar("scratch_area", default=_ROOT)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,9 +26,10 @@ def shared_folder(spark: SparkSession) -> str:
     active = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or active
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillwatch-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not active:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -33,13 +40,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{_area.get()}/{purpose}-{uuid.uuid4().hex}"
 
 
+def is_scratch(spark: SparkSession, path: str) -> bool:
+    """Whether a path lies where :func:`scratch_folder` puts things."""
+    root = Folder(spark, f"{shared_folder(spark)}/{_ROOT}")
+    return Folder(spark, path).path.startswith(f"{root.path}/")
+
+
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Keep this thread's scratch data in a new folder, and remove that folder afterwards.
 
     DataFrames that were made inside may depend on it, so results have to be stored inside too.
     """
-    area = f"tillwatch/temporary-{uuid.uuid4().hex}"
+    area = f"{_ROOT}/temporary-{uuid.uuid4().hex}"
     outer = _area.set(area)
     try:
         yield
@@ -57,7 +70,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = scratch_folder(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.options(**NO_MARKER_FILE).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

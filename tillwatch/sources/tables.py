@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch.functions.columns import ColumnOrName, as_column
 from tillwatch.sources.files import Folder, Journal
-from tillwatch.sources.scratch import materialize, materialize_measured
+from tillwatch.sources.scratch import NO_MARKER_FILE, materialize, materialize_measured
 
 SMALL_FILE_BYTES = 8 * 2**20
 
@@ -179,8 +179,6 @@ class StoredTable:
     def _write(self, rows: DataFrame) -> list[str]:
         write_id = uuid.uuid4().hex
         leaf = f"write_id={write_id}"
-        # The published list says what is complete, so no marker file is needed.
-        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
         if self.partition_by:
             # A rebalance gathers small partitions into few files and splits large ones over tasks.
             (
@@ -188,12 +186,12 @@ class StoredTable:
                 .withColumn("write_id", F.lit(write_id))
                 .sortWithinPartitions(self.partition_by, "write_id", *self._sort_by)
                 .write.partitionBy(self.partition_by, "write_id")
-                .save(self.path, self._format, mode="append", **options)
+                .save(self.path, self._format, mode="append", **NO_MARKER_FILE)
             )
             written = self._folder.glob(f"*/{leaf}")
         else:
             ordered = rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
-            ordered.write.save(f"{self.path}/{leaf}", self._format, **options)
+            ordered.write.save(f"{self.path}/{leaf}", self._format, **NO_MARKER_FILE)
             written = [leaf]
         self._own_folders.update(written)
         return written

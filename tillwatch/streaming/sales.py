@@ -20,9 +20,9 @@ class FeedStaging(StatefulJob):
     """Keeps each transaction once, as its valid message with the lowest ``feed_id`` tells it.
 
     A message may come again after any delay, so the state never expires. It knows each id's best
-    message and the day on which the id first arrived. New ids are appended without a look at the
-    stored table, and repeated ones are looked for only from that day on. A day is rewritten only in
-    the rare case that one of its rows is displaced by an earlier message.
+    message, and passes on only those that have just become the best. A new id is appended without
+    a look at the stored table. A repeated one is looked for from the day on which it first arrived,
+    and only a day that holds a displaced row is rewritten.
     """
 
     input_table = "pos_feed"
@@ -35,9 +35,17 @@ class FeedStaging(StatefulJob):
         dated = arriving.withColumn("received_date", utc_date("received_at"))
         staged = stage_transactions(dated, keep=["feed_id", "received_date"])
         message = F.struct(*staged.drop("transaction_id").columns)
-        return staged.groupBy("transaction_id").agg(
-            F.min_by(message, "feed_id").alias("best"),
-            F.when(F.count("*") > 1, F.min("received_date")).alias("repeated_since"),
+        # In a stream this is the time of the batch, and stays the same if the batch is repeated.
+        this_batch = F.current_timestamp()
+        return (
+            staged.withColumn("batch_time", this_batch)
+            .groupBy("transaction_id")
+            .agg(
+                F.min_by(message, "feed_id").alias("best"),
+                F.min_by("batch_time", "feed_id").alias("best_since"),
+                F.when(F.count("*") > 1, F.min("received_date")).alias("repeated_since"),
+            )
+            .where(F.col("best_since") == this_batch)
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
