@@ -64,6 +64,12 @@ def test_failed_tests_reach_the_caller(run):
     assert "failed tests: accepted_values on source." in printed
 
 
+def test_a_missing_input_is_refused_before_anything_is_written(run, tmp_path):
+    assert "nothing at" in run("daily-run --source OUT/typo --output OUT", REFUSED)
+    assert "does not exist" in run("ingest-logs --logs OUT/typo --store OUT", REFUSED)
+    assert not list(tmp_path.iterdir())
+
+
 def test_the_life_of_a_log_store(run, stored):
     assert "no log store" in run("search-logs --store OUT", REFUSED)
     run("ingest-logs --logs IN/container_logs.parquet --store OUT")

@@ -108,7 +108,7 @@ def test_files_of_another_run_are_listed_but_never_removed(spark, tmp_path, tabl
 
 def test_retention_keeps_a_row_exactly_at_the_cutoff(spark, tmp_path, table):
     table.append(rows_at(spark, 1, 29, 30, 31, 60))
-    report = retention.maintain(table, "time", at(hours=30), ["day"])
+    report = retention.maintain_and_report(table, "time", at(hours=30), ["day"])
 
     assert tuples(report) == [
         (date(2026, 7, 1), 1, 0, None),
@@ -117,7 +117,7 @@ def test_retention_keeps_a_row_exactly_at_the_cutoff(spark, tmp_path, table):
     ]
     assert sum(pq.ParquetFile(file).metadata.num_rows for file in parquet_files(tmp_path)) == 3
     folders = table.folders()
-    retention.maintain(table, "time", at(hours=30), ["day"])
+    retention.maintain(table, "time", at(hours=30))
     assert table.folders() == folders
 
 

@@ -80,7 +80,8 @@ def inhibition(spans: DataFrame, routing: Routing = STANDARD.routing) -> DataFra
     Inhibiting alerts are merged into periods first. Both ends of an episode then look up how much
     such time has passed so far, and the difference is the overlap.
     """
-    spans = materialize(spans.select(*SPAN))
+    is_involved = F.col("severity").isin(*routing.inhibits.keys(), *routing.inhibits.values())
+    spans = materialize(spans.where(is_involved).select(*SPAN))
     start, end, at = F.col("span_start"), F.col("span_end"), F.col("at")
     inhibiting = spans.withColumn("severity", routing.silenced()).where("severity IS NOT NULL")
     periods = union_spans(inhibiting, GROUP, BLOCK_MICROS).select(

@@ -1,9 +1,9 @@
 """Grouping, inhibiting and throttling active alerts into messages.
 
 When a group is checked depends only on whether any of its alerts is active, and whether a check
-sends depends only on whether the active set changed. Both facts are aggregated in parallel, so a
-group may hold any number of alerts; only the timers run per group. Nothing is delivered from here:
-messages go to an outbox table.
+sends depends only on the size and a 64-bit fingerprint of the active set. Both are aggregated in
+parallel, so a group may hold any number of alerts; only the timers run per group. Nothing is
+delivered from here: messages go to an outbox table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +38,10 @@ class Outbox:
         self.table, self.routing = StoredTable(spark, path, _OUTBOX), routing
 
     def route(self, spans: DataFrame) -> None:
-        """Write all messages that the active spans lead to, except those written before."""
+        """Write all messages that the active spans lead to, except those written before.
+
+        The spans are taken as final. While posts still arrive, use the streaming router instead.
+        """
         spans = materialize(spans.select(*SPAN, "details"))
         pages = message_pages(materialize(decide(spans, self.routing)), spans, self.routing)
         self.table.insert_absent(pages, [*GROUP, "sent_at"])
@@ -57,35 +60,21 @@ def decide(spans: DataFrame, routing: Routing, resume_at: int | None = None) ->
     checks = _checks(spans, routing, resume_at)
     if resume_at is not None:
         notified = spans.where("notified_at IS NOT NULL")
-        last_sent = notified.selectExpr(*GROUP, "0L AS check_no", "notified_at AS check_at")
+        last_sent = notified.selectExpr(*GROUP, "notified_at AS check_at")
         checks = checks.unionByName(last_sent.distinct())
     checks = materialize(checks)
 
-    # An alert that is active at a check is expected at the next; a mismatch is a change.
-    number, is_seen = F.col("check_no"), F.col("is_seen")
-    seen_and_expected = one_row_each(
-        record(check_no=number, is_seen=True), record(check_no=number + 1, is_seen=False)
-    )
-    comparisons = (
-        _active_at(spans.select(*SPAN), checks, "check_at", routing)
-        .select(*ALERT, seen_and_expected)
-        .groupBy(*ALERT, "check_no")
-        .agg(F.bool_or(is_seen).alias("is_active"), (F.count("*") == 1).alias("has_changed"))
-    )
-    findings = (
-        union_all([comparisons, checks])
-        .groupBy(*GROUP, "check_no")
-        .agg(
-            F.max("check_at").alias("at"),
-            F.count_if("is_active").alias("firing"),
-            F.bool_or("has_changed").alias("changed"),
-            routing.micros("repeat_seconds").alias("repeat"),
-        )
+    # The checks themselves are added so that those which find nothing have a row too.
+    found = union_all([_active_at(spans.select(*SPAN), checks, "check_at", routing), checks])
+    findings = found.groupBy(*GROUP, "check_at").agg(
+        F.count("subject").alias("firing"),
+        F.bit_xor(F.xxhash64("subject")).alias("fingerprint"),
+        routing.micros("repeat_seconds").alias("repeat"),
     )
     return sweep_groups(
         findings,
         GROUP,
-        ["at", "firing", "changed", "repeat"],
+        ["check_at", "firing", "fingerprint", "repeat"],
         timers.decisions,
         "check_at bigint, firing_alerts int, listed_at bigint, listed_alerts bigint",
     )
@@ -133,7 +122,7 @@ def delivery_delays(spans: DataFrame, routing: Routing = STANDARD.routing) -> Da
 
 
 def _checks(spans: DataFrame, routing: Routing, resume_at: int | None) -> DataFrame:
-    """Every check that takes place, numbered from 1 and without gaps within its group."""
+    """Every check that takes place."""
     interval = routing.check_seconds * MICROS
     start, end, severity = F.col("span_start"), F.col("span_end"), F.col("severity")
     due = start + routing.micros("wait_seconds")
@@ -155,15 +144,11 @@ def _checks(spans: DataFrame, routing: Routing, resume_at: int | None) -> DataFr
         GROUP,
         ["at", "activity", "inhibition", "due"],
         timers.check_series,
-        "first_no bigint, first_at bigint, checks bigint",
+        "first_at bigint, last_at bigint",
         interval=interval,
     )
-    nth = F.col("nth")
-    return series.withColumn("nth", F.explode(F.sequence(F.lit(0), F.col("checks") - 1))).select(
-        *GROUP,
-        (F.col("first_no") + nth).alias("check_no"),
-        (F.col("first_at") + nth * interval).alias("check_at"),
-    )
+    times = F.sequence("first_at", "last_at", F.lit(interval))
+    return series.select(*GROUP, F.explode(times).alias("check_at"))
 
 
 def _active_at(spans: DataFrame, instants: DataFrame, time: str, routing: Routing) -> DataFrame:

@@ -7,42 +7,40 @@ per check. Times are microseconds.
 from collections.abc import Iterable, Iterator
 
 
-def check_series(edges: Iterable[tuple], interval: int) -> Iterator[tuple[int, int, int]]:
-    """Yield ``(number, time, count)`` for each series of evenly spaced checks that take place.
+def check_series(edges: Iterable[tuple], interval: int) -> Iterator[tuple[int, int]]:
+    """Yield the times of the first and last check of each evenly spaced series that takes place.
 
     An edge is ``(time, change in activity, change in inhibition, first check)``; the last is when
     the group is first checked should this edge open it. Inhibited checks are skipped, and a check
     that finds nothing active closes the group.
     """
-    due, number, active, inhibited = None, 1, 0, 0
+    due, active, inhibited = None, 0, 0
     for time, activity, inhibition, first_check in edges:
         if due is not None and due < time:
-            passed = -((due - time) // interval)
+            last_due = due + (time - 1 - due) // interval * interval
             if not inhibited:
-                count = passed if active else 1
-                yield number, due, count
-                number += count
-            due = due + passed * interval if active or inhibited else None
+                yield due, last_due if active else due
+            due = last_due + interval if active or inhibited else None
         active += activity
         inhibited += inhibition
         if due is None:
             due = first_check
     if due is not None:
-        yield number, due, 1
+        yield due, due
 
 
 def decisions(checks: Iterable[tuple]) -> Iterator[tuple]:
     """Yield ``(time, firing, listed_at, listed)`` for each check that sends or closes the group.
 
-    A check is ``(time, firing alerts, whether they changed, repeat interval)``. A message lists the
+    A check is ``(time, firing alerts, their fingerprint, repeat interval)``. A message lists the
     ``listed`` alerts that were active at ``listed_at``: its own time while firing, and that of the
     message before once resolved. A check that closes the group in silence lists none.
     """
-    last_sent = None
-    for time, firing, changed, repeat in checks:
+    sent_at, sent_alerts, sent_fingerprint = nothing_sent = None, 0, None
+    for time, firing, fingerprint, repeat in checks:
         if not firing:
-            yield time, 0, *(last_sent or (None, 0))
-            last_sent = None
-        elif changed or time - last_sent[0] >= repeat:
-            last_sent = time, firing
-            yield time, firing, *last_sent
+            yield time, 0, sent_at, sent_alerts
+            sent_at, sent_alerts, sent_fingerprint = nothing_sent
+        elif (firing, fingerprint) != (sent_alerts, sent_fingerprint) or time - sent_at >= repeat:
+            yield time, firing, time, firing
+            sent_at, sent_alerts, sent_fingerprint = time, firing, fingerprint

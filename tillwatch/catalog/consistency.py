@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.catalog.fields import field_named, field_names, named_fields
-from tillwatch.functions.columns import record
 from tillwatch.functions.times import DAY, MICROS
 from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.running import running
@@ -13,10 +12,7 @@ from tillwatch.sources.scratch import materialize
 
 def schema_changes(scans: DataFrame) -> DataFrame:
     """The columns added, dropped or retyped from each scan of a table to its next."""
-    typed_names = F.transform(
-        "table_fields",
-        lambda field: record(field_name=field["field_name"], data_type=field["data_type"]),
-    )
+    typed_names = F.arrays_zip("table_fields.field_name", "table_fields.data_type")
     versions = (
         scans.where("table_fields IS NOT NULL")
         .select("table_fqn", "scanned_at", typed_names.alias("fields"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import ColumnOrName, is_true, one_row_each, record
+from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.ranking import top_rows
 from tillwatch.sources.scratch import materialize, materialize_measured
 from tillwatch.sources.tables import StoredTable
@@ -21,6 +22,8 @@ _WEIGHTS = {"name": 3.0, "summary": 2.0, "columns": 1.0}
 _FUZZY_LENGTHS = (4, 32)
 _FUZZY_SHARE = 0.6
 
+_MAX_NAMED_WORDS = 200
+
 # Latin letters with accents, folded to their base letter; combining accents are dropped.
 _BASE_LETTERS = {
     chr(code): base
@@ -85,7 +88,7 @@ class SearchIndex:
         asked = questions.select("question").distinct().withColumn("asked", words)
         meant = materialize(asked.join(self._readings(asked.select("asked").distinct()), "asked"))
         scores = (
-            meant.join(self.postings.read(), "word")
+            lookup_join(self._postings_of(meant), meant, ["word"])
             .groupBy("question", "table_fqn", "asked")
             .agg(F.max(F.col("rarity") * F.col("strength")).alias("score"))
             .groupBy("question", "table_fqn")
@@ -97,6 +100,13 @@ class SearchIndex:
         best = top_rows(scores, ["question"], [F.desc("score"), "table_fqn"], limit, "table_fqn")
         return best.select("question", "position", "table_fqn", "score", "matched_words")
 
+    def _postings_of(self, meant: DataFrame) -> DataFrame:
+        """Few words are named to the scan, which then skips most of the sorted postings."""
+        postings, words = self.postings.read(), meant.select("word").take(_MAX_NAMED_WORDS + 1)
+        if len(words) > _MAX_NAMED_WORDS:
+            return postings
+        return postings.where(F.col("word").isin([row.word for row in words]))
+
     def _readings(self, typed: DataFrame) -> DataFrame:
         """Each ``asked`` word as the index knows it, or else the words one typing error away.
 

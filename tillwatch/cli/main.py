@@ -5,6 +5,8 @@ import sys
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 import tillwatch
 from tillwatch.cli import general, governance, logs, monitoring, retail
 from tillwatch.plans.run_state import RetriesExhaustedError, RunActiveError
@@ -18,6 +20,7 @@ REFUSED, TESTS_FAILED, CANNOT_RUN = 2, 3, 4
 _STATUSES = {
     ValueError: REFUSED,
     FileNotFoundError: REFUSED,
+    AnalysisException: REFUSED,
     QualityError: TESTS_FAILED,
     RunActiveError: CANNOT_RUN,
     RetriesExhaustedError: CANNOT_RUN,

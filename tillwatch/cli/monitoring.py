@@ -43,8 +43,7 @@ def store_samples(spark: SparkSession, args: Namespace) -> None:
     """Add scraped samples to the day-wise store, and take expired ones out."""
     store = SampleStore(spark, f"{args.output}/samples")
     store.add(read_rows(spark, args.samples, "metric_samples", args.format))
-    report = store.maintain(args.now or datetime.now(UTC), timedelta(days=args.keep_days))
-    report.groupBy("scrape_job").sum("samples_deleted", "samples_kept").show()
+    store.maintain(args.now or datetime.now(UTC), timedelta(days=args.keep_days))
 
 
 @command(

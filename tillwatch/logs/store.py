@@ -55,7 +55,8 @@ class LogStore:
 
     def maintain(self, now: datetime, keep: timedelta = RETENTION) -> DataFrame:
         """Take out expired lines, merge each day's small files, and report per day."""
-        return retention.maintain(self.lines, "log_time", now - keep, ["log_date"]).selectExpr(
+        report = retention.maintain_and_report(self.lines, "log_time", now - keep, ["log_date"])
+        return report.selectExpr(
             "log_date",
             "before AS lines_before",
             "before - kept AS lines_deleted",

@@ -80,4 +80,4 @@ def metric_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     scraped = read_input(spark, data_dir, "metric_samples")
     store = samples.SampleStore(spark, scratch_folder(spark, "samples"))
     store.add(scraped)
-    return store.maintain(latest_time(scraped, "scraped_at"))
+    return store.maintain_and_report(latest_time(scraped, "scraped_at"))

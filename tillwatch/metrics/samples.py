@@ -38,9 +38,14 @@ class SampleStore:
             days = found["days"]
         self.table.insert_absent(rows, [*SERIES, "scraped_at"], days)
 
-    def maintain(self, now: datetime, keep: timedelta = RETENTION) -> DataFrame:
-        """Take out expired samples, merge each day's small files, and report per series."""
-        return retention.maintain(self.table, "scraped_at", now - keep, SERIES).selectExpr(
+    def maintain(self, now: datetime, keep: timedelta = RETENTION) -> None:
+        """Take out expired samples, and merge each day's small files."""
+        retention.maintain(self.table, "scraped_at", now - keep)
+
+    def maintain_and_report(self, now: datetime, keep: timedelta = RETENTION) -> DataFrame:
+        """Maintain the store, and read all of it to tell what each series lost and keeps."""
+        report = retention.maintain_and_report(self.table, "scraped_at", now - keep, SERIES)
+        return report.selectExpr(
             *SERIES, "before - kept AS samples_deleted", "kept AS samples_kept", "oldest_kept"
         )
 

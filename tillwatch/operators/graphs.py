@@ -16,6 +16,9 @@ from tillwatch.sources.scratch import materialize, materialize_counted, material
 
 _HOPS_PER_TURN = 4
 
+# Trimming goes on while a turn removes at least this share of the edges.
+_WORTHWHILE_TRIM = 0.3
+
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """All pairs of different nodes joined by a path, with the ``depth`` of the shortest one.
@@ -178,12 +181,17 @@ def _without_loose_ends(edges: DataFrame) -> tuple[DataFrame, int]:
     """Drop edges that start where none arrives or end where none leaves, while that pays off."""
     edges, remaining = materialize_counted(edges)
     while before := remaining:
-        entered = edges.selectExpr("downstream AS upstream").distinct()
-        left = edges.selectExpr("upstream AS downstream").distinct()
-        edges, remaining = materialize_counted(
-            edges.join(entered, "upstream", "left_semi").join(left, "downstream", "left_semi")
+        passed_through = materialize(
+            edges.select(F.posexplode(F.array("upstream", "downstream")).alias("end", "node"))
+            .groupBy("node")
+            .agg((F.min("end") < F.max("end")).alias("is_both"))
+            .where("is_both")
+            .select("node")
         )
-        if remaining > 0.7 * before:
+        for end in ("upstream", "downstream"):
+            edges = edges.join(passed_through.toDF(end), end, "semi")
+        edges, remaining = materialize_counted(edges)
+        if remaining > (1 - _WORTHWHILE_TRIM) * before:
             break
     return edges, remaining
 

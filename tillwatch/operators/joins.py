@@ -1,4 +1,4 @@
-"""A many-to-one join that copes with a key holding any share of the rows, and a wide union."""
+"""A lookup join that copes with a key holding any share of the rows, and a wide union."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -10,17 +10,18 @@ from tillwatch.sources.scratch import materialize, materialize_measured
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 _SALTS = 4096
+_RUN_BITS = 10
 
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` (``inner`` or ``left``) to a ``lookup`` that has one row per key.
+    """Join ``rows`` (``inner`` or ``left``) to a ``lookup`` that has few rows per key.
 
     The lookup is measured, and broadcast if it is small and the session allows broadcasts.
-    Otherwise ``rows`` are salted with the number of their partition, and each lookup row is copied
-    only to the salts that its key really has. A hot key thus stays as spread out as it arrived,
-    while rare keys are not copied at all. The salts are stored, so a retried task sees the same.
+    Otherwise each run of ``rows`` gets a salt, and each lookup row is copied only to the salts that
+    its key really has: a hot key spreads over thousands of tasks, while a rare one is not copied at
+    all. The salts are stored, so a retried task sees the same ones.
     """
     keys = list(keys)
     row_bytes = F.octet_length(F.to_json(F.struct("*")))
@@ -29,7 +30,8 @@ def lookup_join(
     if (size["bytes"] or 0) <= MAX_BROADCAST_BYTES and not threshold.startswith("-"):
         return rows.join(F.broadcast(lookup), keys, how)
 
-    salted = materialize(rows.withColumn("_salt", F.spark_partition_id() % _SALTS))
+    run = F.shiftright(F.monotonically_increasing_id(), _RUN_BITS)
+    salted = materialize(rows.withColumn("_salt", F.pmod(F.xxhash64(run), _SALTS)))
     copies = salted.select(*keys, "_salt").distinct().join(lookup, keys)
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch.retail.models import SOURCE, Model
 from tillwatch.retail.staging import Staging
+from tillwatch.sources.files import Folder
 from tillwatch.sources.inputs import SCHEMAS, input_path
 from tillwatch.sources.metastore import CatalogSchema
 from tillwatch.sources.scratch import is_scratch, scratch_folder
@@ -33,6 +34,8 @@ class Warehouse:
         schema: str = OUTPUT_SCHEMA,
         staging: Staging = Staging(),
     ):
+        # The catalog would take a missing source for an empty one, and the marts would follow.
+        Folder(spark, source).require()
         self.spark, self.folder = spark, str(folder)
         self.schema = CatalogSchema(spark, schema)
         self._source, self._source_columns, self._staging = source, source_columns, staging

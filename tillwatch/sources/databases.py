@@ -1,6 +1,6 @@
 """Reading from databases over JDBC: the source table, and the schemas for the catalog.
 
-The database's JDBC driver has to be on Spark's class path.
+The database's JDBC connector has to be on Spark's class path.
 """
 
 from collections.abc import Mapping

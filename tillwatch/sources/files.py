@@ -26,6 +26,11 @@ class Folder:
         """Whether a file or folder of this name is there."""
         return self._fs.exists(self._child(name))
 
+    def require(self) -> None:
+        """Raise ``FileNotFoundError`` unless there is something at this path."""
+        if not self.exists(""):
+            raise FileNotFoundError(f"there is nothing at {self.path}")
+
     def glob(self, pattern: str) -> list[str]:
         """The relative paths that match a pattern, sorted."""
         found = self._fs.globStatus(self._child(pattern)) or []
@@ -46,7 +51,11 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, content: dict) -> None:
-        """Create a file that appears whole or not at all, and refuse to replace one."""
+        """Create a file that appears whole or not at all, and refuse to replace one.
+
+        The refusal is atomic where renaming is, as on HDFS. Elsewhere it rests on a check just
+        before the renaming.
+        """
         draft = self._child(f".draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:

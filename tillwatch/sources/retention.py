@@ -11,11 +11,12 @@ from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import StoredTable
 
 
-def expire_before(table: StoredTable, time_column: str, cutoff: datetime) -> None:
-    """Take the rows older than ``cutoff`` out of the table, in one step.
+def maintain(table: StoredTable, time_column: str, cutoff: datetime) -> None:
+    """Take the rows older than ``cutoff`` out of the table, and merge its small files.
 
-    Whole days are withdrawn without being read; only the day of the cutoff is rewritten, and only
-    if it has an expired row. A stop halfway leaves the table as it was.
+    Whole days are withdrawn without being read; the day of the cutoff is rewritten if it has an
+    expired row. A stop halfway loses nothing. Withdrawn files that this process wrote are removed,
+    and :meth:`StoredTable.superseded` lists the others.
     """
     cutoff_day = from_micros(to_micros(cutoff)).date().isoformat()
     is_expired = F.col(time_column) < instant(cutoff)
@@ -23,20 +24,16 @@ def expire_before(table: StoredTable, time_column: str, cutoff: datetime) -> Non
     split_days = [] if table.read([cutoff_day]).where(is_expired).isEmpty() else [cutoff_day]
     if whole_days or split_days:
         table.replace(table.read(split_days).where(~is_expired), whole_days + split_days)
+    table.compact()
+    table.discard_own_superseded()
 
 
-def maintain(
+def maintain_and_report(
     table: StoredTable, time_column: str, cutoff: datetime, report_by: Sequence[str]
 ) -> DataFrame:
-    """Expire old rows and merge small files; report ``before``, ``kept`` and ``oldest_kept``.
-
-    What is kept is read back from the table. Withdrawn files that this process wrote are removed;
-    :meth:`StoredTable.superseded` lists the others.
-    """
+    """:func:`maintain`, with the rows ``before``, and ``kept`` and ``oldest_kept`` read back."""
     before = materialize(table.read().groupBy(*report_by).count())
-    expire_before(table, time_column, cutoff)
-    table.compact()
-    table.discard_own_superseded()
+    maintain(table, time_column, cutoff)
     return (
         before.unionByName(table.read().select(*report_by, time_column), allowMissingColumns=True)
         .groupBy(*report_by)
