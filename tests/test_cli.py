@@ -4,7 +4,7 @@ import shutil
 
 import pytest
 
-from tests.support import assert_matches_sql, at, values
+from tests.support import assert_matches_sql, at, purchase, table_of, values
 from tillwatch.alerts.evaluation import ANNOTATIONS
 from tillwatch.alerts.expected_sql import FIRED_ALERTS
 from tillwatch.alerts.settings import STANDARD_TEXT
@@ -64,6 +64,14 @@ def test_failed_tests_reach_the_caller(run):
     assert "failed tests: accepted_values on source." in printed
 
 
+def test_a_run_stopped_by_its_gate_ends_in_a_message_to_the_team(run, stored, spark, tmp_path):
+    table_of(spark, "pos_transactions", [purchase("twice")] * 2).write.parquet(f"{tmp_path}/source")
+    run("daily-run --source OUT/source --output OUT --schema gated", TESTS_FAILED)
+    run("monitor-runs --output OUT")
+    assert "[FIRING:1] AirflowDagFailed" in values(stored("monitoring/outbox"), "title")
+    assert stored("monitoring/dropped").isEmpty()
+
+
 def test_a_missing_input_is_refused_before_anything_is_written(run, tmp_path):
     assert "nothing at" in run("daily-run --source OUT/typo --output OUT", REFUSED)
     assert "does not exist" in run("ingest-logs --logs OUT/typo --store OUT", REFUSED)

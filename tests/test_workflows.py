@@ -8,6 +8,7 @@ import pytest
 from tests.support import at, input_records, records, table_of, tuples
 from tillwatch.workflows import queries
 from tillwatch.workflows.durations import expected_durations
+from tillwatch.workflows.reporting import metric_lines
 from tillwatch.workflows.runs import run_slo_report
 
 
@@ -40,6 +41,22 @@ def test_a_run_is_judged_by_the_last_try_of_each_task(spark):
     ]
 
 
+def test_finished_attempts_and_runs_become_metric_lines(spark):
+    attempts = [
+        attempt(0, 1.5, task_state="failed", started_at=None),
+        attempt(1, 4, run_id="run0", try_number=2),
+        attempt(2, task_state="running"),
+    ]
+    lines = metric_lines(table_of(spark, "task_runs", attempts), exporter="e")
+    assert lines.dtypes == table_of(spark, "statsd_lines", []).dtypes
+    assert tuples(lines, "received_at", "raw_line") == [
+        (at(1.5), "airflow.ti.failures:1|c"),
+        (at(4), "airflow.dag.daily.load.duration:4000|ms"),
+        (at(4), "airflow.dagrun.duration.success.daily:4000|ms"),
+        (at(4), "airflow.ti.successes:1|c"),
+    ]
+
+
 def test_expected_durations_rival_the_medians_on_held_out_attempts(spark, data_dir):
     attempts = input_records(data_dir, "task_runs")
     recent_from = max(row["scheduled_at"] for row in attempts) - timedelta(hours=168)

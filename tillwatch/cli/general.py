@@ -13,7 +13,7 @@ from tillwatch.sources.tables import StoredTable
 from tillwatch.streaming.alerts import AlertRouter, AlertStates
 from tillwatch.streaming.jobs import MAX_BATCH_BYTES, StreamJob
 from tillwatch.streaming.lineage import CurrentLineage
-from tillwatch.streaming.logs import LogCollection, LogRates
+from tillwatch.streaming.logs import LogCollection, LogIntake, LogRates
 from tillwatch.streaming.metrics import SeriesUpdates
 from tillwatch.streaming.sales import FeedStaging, HourlySales
 
@@ -22,6 +22,7 @@ _STREAMS: dict[str, Callable[[SparkSession, Namespace], StreamJob]] = {
     "hourly-sales": lambda spark, args: HourlySales(spark, args.output),
     "logs": lambda spark, args: LogCollection(spark, args.output),
     "log-rates": lambda spark, args: LogRates(spark, args.output),
+    "log-intake": lambda spark, args: LogIntake(spark, args.output),
     "series": lambda spark, args: SeriesUpdates(spark, args.output, chosen_mappings(spark, args)),
     "rules": lambda spark, args: AlertStates(spark, args.output, chosen_settings(args).rules),
     "router": lambda spark, args: AlertRouter(

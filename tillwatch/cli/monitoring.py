@@ -16,7 +16,9 @@ from tillwatch.metrics.mapping import standard_mappings
 from tillwatch.metrics.ranges import LABELS
 from tillwatch.metrics.samples import RETENTION, SampleStore
 from tillwatch.plans.monitoring import MonitoringRun
+from tillwatch.plans.run_state import RunState
 from tillwatch.sources.tables import StoredTable
+from tillwatch.workflows.reporting import metric_lines
 
 SETTINGS = option("--settings", "rules and routes of your own", type=Path, metavar="TOML")
 MAPPINGS = path("--mappings", "mapping rules of your own", required=False)
@@ -79,7 +81,15 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
     monitoring.run(lines, chosen_mappings(spark, args))
 
 
-COMMANDS = (export_metrics, store_samples, evaluate_rules, route_alerts, monitor)
+@command(path("--output", "the output folder of the daily run"), SETTINGS)
+def monitor_runs(spark: SparkSession, args: Namespace) -> None:
+    """Apply the rules to the daily run's own record of attempts, and write the messages."""
+    attempts = RunState(spark, f"{args.output}/runs").attempts(workflow="daily_run")
+    monitoring = MonitoringRun(spark, f"{args.output}/monitoring", chosen_settings(args))
+    monitoring.run(metric_lines(attempts, exporter="tillwatch"))
+
+
+COMMANDS = (export_metrics, store_samples, evaluate_rules, route_alerts, monitor, monitor_runs)
 
 
 def chosen_settings(args: Namespace) -> Alerting:

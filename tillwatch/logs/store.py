@@ -48,10 +48,7 @@ class LogStore:
         self.lines.insert_absent(rows.where(is_kept), ["log_id"], found["days"], among=same_ids)
         unreadable = rows.where(is_unreadable).select("log_id", "raw.*")
         self.quarantine.insert_absent(unreadable, ["log_id"], among=same_ids)
-
-        load = load or "{lines} lines, ids {lowest} to {highest}".format(**found)
-        counts = rows.groupBy(F.lit(load).alias("load"), "outcome").agg(F.count("*").alias("lines"))
-        self.outcomes.insert_absent(counts, ["load"])
+        self._count_once(rows, load or "{lines} lines, ids {lowest} to {highest}".format(**found))
 
     def maintain(self, now: datetime, keep: timedelta = RETENTION) -> DataFrame:
         """Take out expired lines, merge each day's small files, and report per day."""
@@ -63,3 +60,9 @@ class LogStore:
             "kept AS lines_kept",
             "oldest_kept",
         )
+
+    def _count_once(self, rows: DataFrame, load: str) -> None:
+        is_this_load = F.col("load") == load
+        if not self.outcomes.exists() or self.outcomes.read().where(is_this_load).isEmpty():
+            counts = rows.groupBy("outcome").agg(F.count("*").alias("lines"))
+            self.outcomes.append(counts.select(F.lit(load).alias("load"), "*"))

@@ -13,3 +13,9 @@ SELECT timezone('UTC', date_trunc('hour', timezone('UTC', transaction_at))) AS h
        product_category, count(*) AS transactions, sum(quantity)::bigint AS units_sold,
        sum(total_amount)::decimal(25, 2) AS revenue
 FROM ({STAGED_FEED}) WHERE transaction_at IS NOT NULL GROUP BY ALL"""
+
+INTAKE_PER_MINUTE = """
+SELECT date_trunc('minute', received_at) AS minute, container_name, count(*) AS lines,
+       coalesce(sum(strlen(envelope)), 0)::bigint AS bytes,
+       bytes / 60 / (10 * 1024 * 1024) AS share_of_limit
+FROM container_logs GROUP BY 1, 2"""

@@ -1,9 +1,9 @@
 """What all streaming jobs share: a file source, a saved position, and housekeeping.
 
-No job drops a row for being late, so none has a watermark. Each batch is merged into stored
-tables, and rewrites only the days or buckets that it touches. Spark repeats a batch that a stop
-interrupted, so every job's ``apply`` either is idempotent or publishes the batch's number together
-with its effect.
+Where rows must count however late they are, a job has no watermark. Each batch is merged into
+stored tables, and rewrites only the days or buckets that it touches. Spark repeats a batch that a
+stop interrupted, so every job's ``apply`` either is idempotent or publishes the batch's number
+together with its effect.
 """
 
 from abc import ABC, abstractmethod

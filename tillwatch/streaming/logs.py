@@ -1,15 +1,18 @@
-"""Continuous log collection, and sliding counts of the collected lines."""
+"""Continuous log collection, sliding counts of the collected lines, and the collector's load."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import utc_date
-from tillwatch.logs.collecting import stored_lines
+from tillwatch.functions.times import MINUTE, utc_date
+from tillwatch.logs.collecting import MAX_AGE_SECONDS, stored_lines
 from tillwatch.logs.panels import project_counts
 from tillwatch.logs.store import LogStore
+from tillwatch.operators.ranking import last_row
 from tillwatch.sources.scratch import materialize, materialize_measured
 from tillwatch.sources.tables import StoredTable, partitions_of
-from tillwatch.streaming.jobs import StreamJob, has_applied
+from tillwatch.streaming.jobs import StatefulJob, StreamJob, has_applied
+
+INTAKE_BYTES_PER_SECOND = 10 * 2**20
 
 _COUNTS = "eval_time timestamp, project string, lines bigint, errors bigint, eval_date date"
 _COUNTED = "log_id bigint, log_date date"
@@ -71,6 +74,39 @@ class LogRates(StreamJob):
         return materialize(lines.join(seen, "log_id", "anti"))
 
 
+class LogIntake(StatefulJob):
+    """Keeps what each container sends per minute, to show who uses up the intake limit.
+
+    This measures arrivals, copies and dropped lines included. A minute's state is released once
+    arrivals are 168 hours past it, the age from which the collector refuses lines too.
+    """
+
+    input_table = "container_logs"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.intake = StoredTable(spark, f"{folder}/intake", partition_by="received_date")
+        super().__init__(spark, folder, [self.intake])
+
+    def aggregate(self, arriving: DataFrame) -> DataFrame:
+        size = F.zeroifnull(F.octet_length("envelope"))
+        return (
+            arriving.withWatermark("received_at", f"{MAX_AGE_SECONDS} seconds")
+            .groupBy(F.window("received_at", "1 minute"), "container_name")
+            .agg(F.count("*").alias("lines"), F.sum(size).alias("bytes"))
+            .select(F.col("window.start").alias("minute"), "container_name", "lines", "bytes")
+        )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.intake.upsert(
+            batch.withColumn("received_date", utc_date("minute")),
+            lambda counts: last_row(counts, ["minute", "container_name"], "lines"),
+        )
+
+    def read(self) -> DataFrame:
+        share = F.col("bytes") / (MINUTE * INTAKE_BYTES_PER_SECOND)
+        return self.intake.read().drop("received_date").withColumn("share_of_limit", share)
+
+
 def _added_up(counts: DataFrame) -> DataFrame:
     return counts.groupBy("eval_date", "eval_time", "project").agg(
         F.sum("lines").alias("lines"), F.sum("errors").alias("errors")

@@ -11,7 +11,7 @@ from tillwatch.sources.scratch import scratch_folder
 from tillwatch.streaming.alerts import AlertRouter, AlertStates
 from tillwatch.streaming.jobs import StreamJob
 from tillwatch.streaming.lineage import CurrentLineage
-from tillwatch.streaming.logs import LogCollection, LogRates
+from tillwatch.streaming.logs import LogCollection, LogIntake, LogRates
 from tillwatch.streaming.metrics import SeriesUpdates
 from tillwatch.streaming.replay import replay
 from tillwatch.streaming.sales import FeedStaging, HourlySales
@@ -32,6 +32,11 @@ def stream_log_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(LogRates(spark, scratch_folder(spark, "log-rates")), data_dir)
 
 
+def stream_log_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and bytes that each container sends per minute, against the collector's limit."""
+    return _replayed(LogIntake(spark, scratch_folder(spark, "log-intake")), data_dir)
+
+
 def stream_pos_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged feed, with each transaction once however often it was delivered."""
     return _replayed(FeedStaging(spark, scratch_folder(spark, "feed-staging")), data_dir)
