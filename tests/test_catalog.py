@@ -3,8 +3,8 @@ from itertools import cycle
 
 import pytest
 
-from tests.support import assert_matches_sql, at, input_records, table_of, tuples
-from tillwatch.catalog import expected_sql, queries
+from tests.support import assert_matches_sql, at, input_records, table_of, tuples, values
+from tillwatch.catalog import expected_sql
 from tillwatch.catalog.scans import Catalog, current_tables
 from tillwatch.catalog.search import SearchIndex
 from tillwatch.sources.inputs import declared_rows, read_input
@@ -57,14 +57,15 @@ def test_accents_are_ignored_and_the_manifest_is_searched_too(best_tables):
     assert answers == [["db.summary"], ["db.summary"], ["db.stock"], [], []]
 
 
-def test_tables_are_found_again_by_their_mistyped_names(spark, sample_dir):
+def test_tables_are_found_again_by_their_mistyped_names(spark, sample_dir, tmp_path):
     scans = read_input(spark, sample_dir, "schema_scans")
-    names = [name for name, _ in tuples(current_tables(scans, "description"))]
-    wanted = {}
-    for name, place in zip(names[::5], cycle([1, 2, 3])):
+    tables, wanted = current_tables(scans, "description", "table_fields"), {}
+    for name, place in zip(values(tables, "table_fqn")[::5], cycle([1, 2, 3])):
         longest = max(re.findall("[a-z]+", name), key=len)
         wanted[name.replace(longest, longest[:place] + longest[place + 1 :])] = name
 
-    hits = tuples(queries.catalog_ranked_search(spark, sample_dir, list(wanted)))
+    index = SearchIndex(spark, str(tmp_path))
+    index.build(tables, read_input(spark, sample_dir, "model_nodes"))
+    hits = tuples(index.search(declared_rows(spark, zip(wanted), "question string")))
     found = [hit for hit in hits if hit[1] <= 3 and wanted[hit[0]] == hit[2]]
     assert len(found) >= 0.9 * len(wanted)

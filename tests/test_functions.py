@@ -9,6 +9,7 @@ from tests.support import at, plan_of, records, tuples, values
 from tillwatch.functions import times
 from tillwatch.functions.arithmetic import ceil_div, floor_div, rounded_ratio
 from tillwatch.functions.columns import look_up, sql_text, with_computed
+from tillwatch.functions.strict_json import may_contain
 from tillwatch.sources.inputs import declared_rows
 
 
@@ -89,3 +90,10 @@ def test_quoted_text_survives_sql(spark, text):
 def test_a_computed_column_is_not_copied_into_filters(spark):
     rows = with_computed(spark.range(9), digest=F.sha1(F.col("id").cast("string")))
     assert plan_of(rows.where("digest > '1' AND digest < 'f'")).count("sha1(") == 1
+
+
+def test_skipping_json_before_parsing_loses_no_escaped_text(spark):
+    texts = ['"ERROR"', r'"\u0045RROR"', r'"a\/b"']
+    rows = declared_rows(spark, zip(texts), "json string")
+    assert values(rows.where(may_contain("json", "ERROR")), "json") == texts[:2]
+    assert values(rows.where(may_contain("json", "a/b")), "json") == texts

@@ -11,6 +11,7 @@ from tillwatch.sources.inputs import declared_rows, read_input
 
 
 def test_unusable_entries_are_skipped_but_a_missing_essential_spoils_the_event(spark):
+    # Deliberately faulty events, made up for this test.
     inputs = [{"namespace": "db", "name": "a"}] * 2 + [{"namespace": "db", "name": 1}, None, "db.b"]
     event = {
         "eventType": "START",

@@ -142,6 +142,7 @@ def test_the_product_list_survives_csv(spark, tmp_path):
         assert tuples(table.read()) == tuples(master)
 
 
+# Deliberately faulty files, made up for this test.
 @pytest.mark.parametrize(
     "content",
     [

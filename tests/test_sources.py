@@ -152,6 +152,7 @@ def test_only_a_scan_with_few_splits_is_spread(spark):
 
 
 def test_json_that_does_not_fit_its_schema_is_refused(spark, tmp_path):
+    # A deliberately faulty line, made up for this test.
     (tmp_path / "lines.json").write_text('{"line_id": "seven"}\n')
     with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
         read_as(spark, str(tmp_path), "statsd_lines", "json").collect()

@@ -8,21 +8,14 @@ from pyspark.sql import functions as F
 
 from tillwatch.catalog import consistency, manifest
 from tillwatch.catalog.scans import Catalog, current_tables
-from tillwatch.catalog.search import SearchIndex, find_terms
+from tillwatch.catalog.search import find_terms
 from tillwatch.functions.times import instant
-from tillwatch.sources.inputs import declared_rows, latest_time, read_input
+from tillwatch.sources.inputs import latest_time, read_input
 from tillwatch.sources.scratch import scratch_folder
 from tillwatch.sources.tables import StoredTable
 
 _TERMS = ("revenue", "region", "tổng hợp")
 _TAGS = ("staging", "mart", "daily")
-_QUESTIONS = (
-    "daily revenue by region",
-    "weekly refunds per terminal",
-    "revnue and margin",
-    "delivery cuopon",
-    "ban tong hop orders",
-)
 
 
 def _current(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -59,16 +52,6 @@ def catalog_search(spark: SparkSession, data_dir: str, terms: Sequence[str] = _T
     return find_terms(_current(spark, data_dir, "engine_name", "description"), terms)
 
 
-def catalog_ranked_search(
-    spark: SparkSession, data_dir: str, questions: Sequence[str] = _QUESTIONS
-) -> DataFrame:
-    """The ten most relevant tables for each question, from an index of the whole catalog."""
-    index = SearchIndex(spark, scratch_folder(spark, "search-index"))
-    nodes = read_input(spark, data_dir, "model_nodes")
-    index.build(_current(spark, data_dir, "description"), nodes)
-    return index.search(declared_rows(spark, zip(questions), "question string"))
-
-
 def docs_generate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documentation set, published as JSON: what is documented, undocumented or gone."""
     nodes = read_input(spark, data_dir, "model_nodes")

@@ -1,12 +1,15 @@
 """JSON parsing that refuses what ``from_json`` alone would let through."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import ColumnOrName
+from tillwatch.functions.columns import ColumnOrName, any_of
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "_end_of_text"
+_HAS_SHORT_ESCAPE = re.compile(r'["\\/\x00-\x1f]')
 
 
 def json_objects(text: ColumnOrName, fields: str) -> Column:
@@ -27,3 +30,14 @@ def only_object(objects: ColumnOrName) -> Column:
 def json_string(value: Column) -> Column:
     """The text of a field declared as ``variant``, or null if it is not a JSON string."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def may_contain(json_column: str, *texts: str) -> Column:
+    """A filter that skips, before any parsing, the JSON whose strings cannot hold one of ``texts``.
+
+    JSON either shows such a text as it is, or hides some of it behind a Unicode escape. Texts that
+    it can spell in yet another way skip nothing.
+    """
+    if any(map(_HAS_SHORT_ESCAPE.search, texts)):
+        return F.lit(True)
+    return any_of(F.col(json_column).contains(text) for text in (*texts, "\\u"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import HOUR, instant, seconds_between, time_then_id
-from tillwatch.lineage.events import ENDS_RUN, IS_COMPLETE, observed_edges, with_edges
+from tillwatch.lineage.events import ends_run, is_complete, observed_edges, with_edges
 from tillwatch.operators import graphs
 from tillwatch.operators.joins import lookup_join, union_all
 from tillwatch.sources.scratch import materialize
@@ -54,9 +54,9 @@ def cycles(edges: DataFrame) -> DataFrame:
 def failure_impact(events: DataFrame) -> DataFrame:
     """The datasets whose latest build failed, and all that lie downstream of one."""
     endings = materialize(
-        events.where(ENDS_RUN).select("event_id", "event_type", "event_time", "inputs", "outputs")
+        events.where(ends_run()).select("event_id", "event_type", "event_time", "inputs", "outputs")
     )
-    last_completed = F.max_by(F.expr(IS_COMPLETE), time_then_id("event_time", "event_id"))
+    last_completed = F.max_by(is_complete(), time_then_id("event_time", "event_id"))
     broken = (
         endings.withColumn("node", F.explode("outputs"))
         .groupBy("node")
@@ -100,7 +100,7 @@ def change_impact(changes: DataFrame, events: DataFrame) -> DataFrame:
 
 def declared_vs_observed(events: DataFrame, declared: DataFrame) -> DataFrame:
     """Each edge that the manifest declares or a completed run shows, and which of the two."""
-    observed = with_edges(events.where(IS_COMPLETE).select("run_id", "inputs", "outputs"))
+    observed = with_edges(events.where(is_complete()).select("run_id", "inputs", "outputs"))
     runs, is_declared = F.count("run_id"), F.bool_or(F.isnull("run_id"))
     status = (
         F.when(runs == 0, "declared_only").when(is_declared, "confirmed").otherwise("observed_only")
@@ -138,7 +138,7 @@ def freshness(events: DataFrame, now: datetime, max_age_hours: float = MAX_AGE_H
 
 def _latest_builds(events: DataFrame) -> DataFrame:
     """Fold the runs that read and wrote the same datasets together, before any list is unrolled."""
-    completions = events.where(IS_COMPLETE).groupBy("inputs", "outputs")
+    completions = events.where(is_complete()).groupBy("inputs", "outputs")
     return materialize(completions.agg(F.max("event_time").alias("last_built")))
 
 

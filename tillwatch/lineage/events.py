@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import all_of, distinct_values, with_computed
-from tillwatch.functions.strict_json import json_objects, json_string, only_object
+from tillwatch.functions.strict_json import json_objects, json_string, may_contain, only_object
 from tillwatch.functions.times import parse_rfc3339, seconds_between
 
-IS_COMPLETE = "event_type = 'COMPLETE'"
-ENDS_RUN = "event_type IN ('COMPLETE', 'FAIL', 'ABORT')"
+COMPLETE = "COMPLETE"
+ENDINGS = (COMPLETE, "FAIL", "ABORT")
 
 _PAYLOAD = (
     "eventType variant, eventTime string, run struct<runId variant>, job struct<name variant>, "
@@ -39,11 +39,24 @@ def parse_events(raw: DataFrame) -> DataFrame:
     )
 
 
-def readable_events(raw: DataFrame) -> DataFrame:
-    """The fields of the readable events."""
+def readable_events(raw: DataFrame, *event_types: str) -> DataFrame:
+    """The fields of the readable events. Naming ``event_types`` saves parsing the others."""
+    if event_types:
+        candidates = readable_events(raw.where(may_contain("payload", *event_types)))
+        return candidates.where(F.col("event_type").isin(*event_types))
     return parse_events(raw).where("is_readable").drop("payload", "is_readable")
 
 
+def is_complete() -> Column:
+    """Whether an event tells of a successful run."""
+    return F.col("event_type") == COMPLETE
+
+
+def ends_run() -> Column:
+    """Whether an event tells of the end of a run, good or bad."""
+    return F.col("event_type").isin(*ENDINGS)
+
+
 def event_order() -> Column:
     """Events are ordered by their own time and then by id, never by their arrival."""
     return F.struct("event_time", "event_id")
@@ -51,9 +64,10 @@ def event_order() -> Column:
 
 def with_edges(events: DataFrame) -> DataFrame:
     """Replace ``inputs`` and ``outputs`` by one row per edge from an input to another output."""
+    # For a plain explode, Catalyst would compute each list once more to see whether it is empty.
     return (
-        events.withColumn("upstream", F.explode("inputs"))
-        .withColumn("downstream", F.explode("outputs"))
+        events.withColumn("upstream", F.explode_outer("inputs"))
+        .withColumn("downstream", F.explode_outer("outputs"))
         .where("upstream != downstream")
         .drop("inputs", "outputs")
     )
@@ -61,15 +75,15 @@ def with_edges(events: DataFrame) -> DataFrame:
 
 def observed_edges(events: DataFrame) -> DataFrame:
     """The distinct edges that completed runs have shown."""
-    return with_edges(events.where(IS_COMPLETE).select("inputs", "outputs")).distinct()
+    return with_edges(events.where(is_complete()).select("inputs", "outputs")).distinct()
 
 
 def run_states(events: DataFrame) -> DataFrame:
     """One row per run, by event time and whatever the order of arrival."""
-    time, ends_run = F.col("event_time"), F.expr(ENDS_RUN)
+    time = F.col("event_time")
     started_at = F.min(F.when(F.col("event_type") == "START", time))
-    ended_at = F.max(F.when(ends_run, time))
-    ending = F.max_by("event_type", F.when(ends_run, event_order()))
+    ended_at = F.max(F.when(ends_run(), time))
+    ending = F.max_by("event_type", F.when(ends_run(), event_order()))
     delivered_once = events.groupBy("run_id", "event_type", "event_time").agg(
         F.max_by("job_name", "event_id").alias("job_name"), F.max("event_id").alias("event_id")
     )

@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.catalog.consistency import schema_changes
 from tillwatch.catalog.manifest import declared_edges
 from tillwatch.lineage import analysis
-from tillwatch.lineage.events import observed_edges, readable_events, run_states
+from tillwatch.lineage.events import COMPLETE, ENDINGS, observed_edges, readable_events, run_states
 from tillwatch.lineage.store import LineageStore
 from tillwatch.sources.inputs import latest_time, read_input
 from tillwatch.sources.scratch import scratch_folder
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readable_events(read_input(spark, data_dir, "lineage_events"))
+def _events(spark: SparkSession, data_dir: str, *event_types: str) -> DataFrame:
+    return readable_events(read_input(spark, data_dir, "lineage_events"), *event_types)
 
 
 def lineage_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,37 +29,37 @@ def lineage_run_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lineage_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """All direct and indirect dependencies between datasets, with their distance."""
-    return analysis.closure(observed_edges(_events(spark, data_dir)))
+    return analysis.closure(observed_edges(_events(spark, data_dir, COMPLETE)))
 
 
 def lineage_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The independent groups of datasets that can be drawn, owned or moved together."""
-    return analysis.components(observed_edges(_events(spark, data_dir)))
+    return analysis.components(observed_edges(_events(spark, data_dir, COMPLETE)))
 
 
 def lineage_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The datasets that feed themselves through other datasets."""
-    return analysis.cycles(observed_edges(_events(spark, data_dir)))
+    return analysis.cycles(observed_edges(_events(spark, data_dir, COMPLETE)))
 
 
 def lineage_failure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The datasets whose latest build failed, and everything downstream that may be stale."""
-    return analysis.failure_impact(_events(spark, data_dir))
+    return analysis.failure_impact(_events(spark, data_dir, *ENDINGS))
 
 
 def schema_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The datasets downstream of dropped or retyped columns, and whether they have built since."""
     changes = schema_changes(read_input(spark, data_dir, "schema_scans"))
-    return analysis.change_impact(changes, _events(spark, data_dir))
+    return analysis.change_impact(changes, _events(spark, data_dir, COMPLETE))
 
 
 def lineage_declared_vs_observed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dependencies that runs confirm, never show, or add undeclared."""
     declared = declared_edges(read_input(spark, data_dir, "model_nodes"))
-    return analysis.declared_vs_observed(_events(spark, data_dir), declared)
+    return analysis.declared_vs_observed(_events(spark, data_dir, COMPLETE), declared)
 
 
 def dataset_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each built dataset's age at the last arrival, and whether its inputs are newer."""
     raw = read_input(spark, data_dir, "lineage_events")
-    return analysis.freshness(readable_events(raw), latest_time(raw, "received_at"))
+    return analysis.freshness(readable_events(raw, COMPLETE), latest_time(raw, "received_at"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.lineage.events import IS_COMPLETE, parse_events, with_edges
+from tillwatch.lineage.events import is_complete, parse_events, with_edges
 from tillwatch.sources.scratch import materialize_measured
 from tillwatch.sources.tables import StoredTable
 
@@ -19,7 +19,7 @@ def screen_events(raw: DataFrame, quarantine: StoredTable) -> tuple[DataFrame, C
     is_readable = F.col("is_readable")
     parsed, ids = materialize_measured(
         parse_events(raw)
-        .where(F.expr(IS_COMPLETE) | ~is_readable)
+        .where(is_complete() | ~is_readable)
         .withColumn("payload", F.when(~is_readable, F.col("payload"))),
         lowest=F.min("event_id"),
         highest=F.max("event_id"),

@@ -6,9 +6,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.alerts.episodes import alert_spans
+from tillwatch.functions.strict_json import may_contain
 from tillwatch.logs import collecting, evidence, levels, messages, panels, search
 from tillwatch.logs.dashboard import refresh_dashboard
-from tillwatch.logs.envelopes import possibly_containing
 from tillwatch.logs.store import LogStore
 from tillwatch.sources.inputs import latest_time, on_all_cores, read_input
 from tillwatch.sources.scratch import scratch_folder
@@ -23,7 +23,7 @@ def _lines(
 ) -> DataFrame:
     """The lines that a store would hold. Lines without a ``wanted`` text may be left out."""
     raw = _raw(spark, data_dir)
-    raw = possibly_containing(raw, *wanted) if wanted else on_all_cores(raw)
+    raw = raw.where(may_contain("envelope", *wanted)) if wanted else on_all_cores(raw)
     return collecting.stored_lines(raw, *columns)
 
 

@@ -31,7 +31,7 @@ def cumulative_buckets(tallies: DataFrame) -> DataFrame:
     series = ["exporter", "metric", "labels"]
     return (
         _histograms(tallies, series)
-        .select("*", F.posexplode("counts").alias("index", "cumulative_count"))
+        .select("*", F.posexplode_outer("counts").alias("index", "cumulative_count"))
         .select(
             *series,
             (F.col("index") + 1).alias("bucket_no"),
