@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import broadcasts_off, write_tables
 from tillwatch.session import build_session
 
 
@@ -50,7 +50,5 @@ def data_dir(request) -> str:
 
 @pytest.fixture
 def without_broadcasts(spark):
-    """Make every join take the path that it takes when both sides are large."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with broadcasts_off(spark):
+        yield

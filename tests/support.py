@@ -2,8 +2,8 @@
 
 import io
 import math
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -85,6 +85,16 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=key)
 
 
+@contextmanager
+def broadcasts_off(spark: SparkSession) -> Iterator[None]:
+    """Make every join take the path that it takes when both sides are large."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan, in full."""
     with redirect_stdout(io.StringIO()) as text:

@@ -8,7 +8,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import instant
 from tillwatch.lineage.emitting import EventFolder
 from tillwatch.operators.joins import union_all
 from tillwatch.operators.ranking import last_row
@@ -16,6 +15,7 @@ from tillwatch.plans.run_state import RunState
 from tillwatch.quality.suite import check_models, raise_on_failure
 from tillwatch.retail.models import MARTS, MODELS, STAGING, Model, with_tags
 from tillwatch.retail.warehouse import Warehouse
+from tillwatch.sources.inputs import declared_rows
 
 RETRY_DELAY_SECONDS = 120
 
@@ -104,10 +104,11 @@ class DailyRun:
             self.build(model)
 
     def _test(self, models: Sequence[Model]) -> None:
-        now = instant(datetime.now(UTC))
-        stamp = {"run_id": F.lit(self.run_id), "tested_at": now}
-        self.test_results.append(check_models(models, self.warehouse.read).withColumns(stamp))
-        raise_on_failure(self.test_results.read().where(F.col("tested_at") == now))
+        spark, stamp = self.warehouse.spark, (self.run_id, datetime.now(UTC))
+        one_per_test = check_models(models, self.warehouse.read).collect()
+        results = declared_rows(spark, (stamp + row for row in one_per_test), _RESULTS)
+        self.test_results.append(results.coalesce(1))
+        raise_on_failure(results)
 
     def _document(self) -> None:
         self.docs.replace(self.warehouse.describe(self._published()).coalesce(1))
