@@ -4,7 +4,7 @@ from itertools import cycle
 import pytest
 
 from tests.support import assert_matches_sql, at, input_records, table_of, tuples, values
-from tillwatch.catalog import expected_sql
+from tillwatch.catalog import expected_sql, search
 from tillwatch.catalog.scans import Catalog, current_tables
 from tillwatch.catalog.search import SearchIndex
 from tillwatch.sources.inputs import declared_rows, read_input
@@ -52,6 +52,12 @@ def test_one_typing_error_is_tolerated(best_tables):
     assert (one_error, two_errors) == ([["db.revenue", "db.orders"]] * 4, [])
 
 
+def test_many_words_are_answered_like_few(best_tables, monkeypatch):
+    few = best_tables("revenue", "stock")
+    monkeypatch.setattr(search, "_MAX_NAMED_WORDS", 1)
+    assert best_tables("revenue", "stock") == few
+
+
 def test_accents_are_ignored_and_the_manifest_is_searched_too(best_tables):
     answers = best_tables("tong hop", "don", "shelves", "gone", "")
     assert answers == [["db.summary"], ["db.summary"], ["db.stock"], [], []]

@@ -17,11 +17,11 @@ from tillwatch.logs.expected_sql import LINES_AND_ERRORS_BY_PROJECT, STORED_LINE
 from tillwatch.metrics.expected_sql import CURRENT_SERIES
 from tillwatch.sources.files import Journal
 from tillwatch.sources.inputs import read_input
-from tillwatch.streaming import queries
+from tillwatch.streaming import jobs, queries
 from tillwatch.streaming.alerts import AlertRouter, AlertStates
 from tillwatch.streaming.expected_sql import HOURLY_SALES, STAGED_FEED
 from tillwatch.streaming.lineage import CurrentLineage
-from tillwatch.streaming.logs import LogCollection, LogRates
+from tillwatch.streaming.logs import LogCollection, LogIntake, LogRates
 from tillwatch.streaming.metrics import SeriesUpdates
 from tillwatch.streaming.sales import FeedStaging, HourlySales
 
@@ -51,7 +51,9 @@ class Rig:
 
     def deliver(self, rows: list[dict]) -> None:
         table = table_of(self._spark, self.job().input_table, rows).toArrow()
-        pq.write_table(table, self.inbox / f"{next(self._numbers)}.parquet")
+        draft = self._folder / f"{next(self._numbers)}.parquet"
+        pq.write_table(table, draft)
+        draft.rename(self.inbox / draft.name)
 
     def run(self) -> None:
         self.job().start(str(self.inbox)).awaitTermination()
@@ -138,6 +140,36 @@ def test_new_transactions_leave_the_stored_days_alone(rig):
     assert values(rig.job().read(), "feed_id") == [1, 2]
 
 
+def test_a_running_job_merges_and_removes_its_own_small_files(rig, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "_BATCHES_PER_CLEANUP", 3)
+    monkeypatch.setattr(jobs, "_READER_GRACE_SECONDS", 0)
+    rig.use(FeedStaging)
+    running = rig.job().start(str(rig.inbox), every_seconds=1)
+    try:
+        for feed_id in range(3):
+            rig.deliver([purchase(f"t{feed_id}", feed_id=feed_id)])
+            running.processAllAvailable()
+    finally:
+        running.stop()
+
+    assert values(rig.job().read(), "feed_id") == [0, 1, 2]
+    assert len(list((tmp_path / "job" / "staged").rglob("*.parquet"))) == 1
+
+
+def test_intake_is_counted_once_and_until_its_minute_is_a_week_old(rig):
+    def arrival(**delay) -> dict:
+        return {"container_name": "/a", "received_at": at(**delay), "envelope": "é"}
+
+    rig.use(LogIntake)
+    rig.deliver([arrival(hours=0), arrival(hours=2), arrival(hours=169)])
+    rig.run()
+    rig.deliver([arrival(hours=0), arrival(hours=2, seconds=59)])
+    rig.crash_after_first_change()
+    rig.run()
+    counted = tuples(rig.job().read(), "minute", "lines", "bytes")
+    assert counted == [(at(), 1, 2), (at(hours=2), 2, 4), (at(hours=169), 1, 2)]
+
+
 def test_the_intake_of_a_batch_is_limited_and_json_can_arrive(rig):
     rig.use(LogCollection)
     envelope = json.dumps({"log": "DEBUG x", "time": at().isoformat()})

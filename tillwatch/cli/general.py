@@ -11,7 +11,7 @@ from tillwatch.cli.arguments import FORMAT, OUTPUT, ROWS, SAVE_TO, command, deli
 from tillwatch.cli.monitoring import MAPPINGS, SETTINGS, chosen_mappings, chosen_settings
 from tillwatch.sources.tables import StoredTable
 from tillwatch.streaming.alerts import AlertRouter, AlertStates
-from tillwatch.streaming.jobs import MAX_BATCH_BYTES, StreamJob
+from tillwatch.streaming.jobs import BUCKETS, MAX_BATCH_BYTES, StreamJob
 from tillwatch.streaming.lineage import CurrentLineage
 from tillwatch.streaming.logs import LogCollection, LogIntake, LogRates
 from tillwatch.streaming.metrics import SeriesUpdates
@@ -23,12 +23,14 @@ _STREAMS: dict[str, Callable[[SparkSession, Namespace], StreamJob]] = {
     "logs": lambda spark, args: LogCollection(spark, args.output),
     "log-rates": lambda spark, args: LogRates(spark, args.output),
     "log-intake": lambda spark, args: LogIntake(spark, args.output),
-    "series": lambda spark, args: SeriesUpdates(spark, args.output, chosen_mappings(spark, args)),
+    "series": lambda spark, args: SeriesUpdates(
+        spark, args.output, chosen_mappings(spark, args), args.buckets
+    ),
     "rules": lambda spark, args: AlertStates(spark, args.output, chosen_settings(args).rules),
     "router": lambda spark, args: AlertRouter(
         spark, args.output, chosen_settings(args).routing, args.lateness
     ),
-    "lineage": lambda spark, args: CurrentLineage(spark, args.output),
+    "lineage": lambda spark, args: CurrentLineage(spark, args.output, args.buckets),
 }
 
 _AREAS = "retail quality plans logs metrics alerts workflows catalog lineage streaming".split()
@@ -53,6 +55,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     option("--every", "seconds between batches; by default, stop on catching up", type=int),
     option("--max-batch-bytes", "the most to take in at once", type=int, default=MAX_BATCH_BYTES),
     option("--lateness", "seconds that the router waits for late posts", type=int, default=0),
+    option("--buckets", "folders of a new series or lineage table", type=int, default=BUCKETS),
     SETTINGS,
     MAPPINGS,
     FORMAT,

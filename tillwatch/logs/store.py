@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.logs.collecting import LINE_COLUMNS, LINE_SCHEMA, with_outcome
 from tillwatch.sources import retention
+from tillwatch.sources.inputs import on_all_cores
 from tillwatch.sources.scratch import materialize_measured
 from tillwatch.sources.tables import StoredTable, partitions_of
 
@@ -32,7 +33,7 @@ class LogStore:
         is_kept, is_unreadable = F.col("outcome") == "stored", F.col("outcome") == "unreadable"
         as_received = F.struct("container_name", "received_at", "envelope")
         rows, found = materialize_measured(
-            with_outcome(raw)
+            with_outcome(on_all_cores(raw))
             .select(*LINE_COLUMNS, "outcome", F.when(is_unreadable, as_received).alias("raw"))
             # Dropped lines are only counted, so their text stays out of the shuffle.
             .withColumn("line", F.when(is_kept, F.col("line")))

@@ -66,9 +66,10 @@ class FeedStaging(StatefulJob):
 
     def _not_yet_stored(self, batch: DataFrame) -> tuple[DataFrame, list[str]]:
         """The best messages that the table lacks, and the days of the rows that they displace."""
-        best = batch.select("transaction_id", "best.*")
-        since = batch.select(F.min("repeated_since")).first()[0]
-        days = [day for day in self.staged.partitions() if since and day >= since.isoformat()]
+        best, days = batch.select("transaction_id", "best.*"), self.staged.partitions()
+        if days:
+            since = batch.select(F.min("repeated_since")).first()[0]
+            days = [day for day in days if since and day >= since.isoformat()]
         if not days:
             return best, []
         stored = (
