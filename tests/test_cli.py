@@ -18,10 +18,12 @@ from tillwatch.sources.tables import StoredTable
 @pytest.fixture
 def run(spark, data_root, tmp_path, capsys):
     """Runs a command line in which IN and OUT stand for folders, and returns what it printed."""
+    folders = {"IN": data_root / "sf0.001", "OUT": tmp_path}
 
     def run_command(line: str, status: int = 0) -> str:
-        line = line.replace("IN", str(data_root / "sf0.001")).replace("OUT", str(tmp_path))
-        assert main(line.split()) == status
+        words = (word.partition("/") for word in line.split())
+        arguments = [f"{folders.get(first, first)}{slash}{rest}" for first, slash, rest in words]
+        assert main(arguments) == status
         return "".join(capsys.readouterr())
 
     return run_command

@@ -56,10 +56,10 @@ def test_a_minimum_date_starts_at_midnight_utc(spark):
 
 def test_the_region_mart_takes_one_shuffle_of_a_filtered_and_pruned_scan(spark, sample_dir):
     source = read_input(spark, sample_dir, "pos_transactions")
-    staged = stage_transactions(source, Staging(min_date=date(2024, 1, 1)))
+    staged = stage_transactions(source, Staging(min_date=date(2024, 1, 1), keyed_source=True))
     plan = plan_of(marts.sales_by_region(staged))
     assert "GreaterThan(quantity,0)" in plan and "GreaterThanOrEqual(event_time" in plan
-    assert "product_name" not in plan
+    assert "product_name" not in plan and "transaction_id" not in plan
     assert plan.count("hashpartitioning") == 1
 
 

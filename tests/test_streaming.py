@@ -51,9 +51,7 @@ class Rig:
 
     def deliver(self, rows: list[dict]) -> None:
         table = table_of(self._spark, self.job().input_table, rows).toArrow()
-        draft = self._folder / f"{next(self._numbers)}.parquet"
-        pq.write_table(table, draft)
-        draft.rename(self.inbox / draft.name)
+        pq.write_table(table, self.inbox / f"{next(self._numbers)}.parquet")
 
     def run(self) -> None:
         self.job().start(str(self.inbox)).awaitTermination()
@@ -144,11 +142,11 @@ def test_a_running_job_merges_and_removes_its_own_small_files(rig, tmp_path, mon
     monkeypatch.setattr(jobs, "_BATCHES_PER_CLEANUP", 3)
     monkeypatch.setattr(jobs, "_READER_GRACE_SECONDS", 0)
     rig.use(FeedStaging)
-    running = rig.job().start(str(rig.inbox), every_seconds=1)
+    for feed_id in range(3):
+        rig.deliver([purchase(f"t{feed_id}", feed_id=feed_id)])
+    running = rig.job().start(str(rig.inbox), every_seconds=1, max_batch_bytes=1)
     try:
-        for feed_id in range(3):
-            rig.deliver([purchase(f"t{feed_id}", feed_id=feed_id)])
-            running.processAllAvailable()
+        running.processAllAvailable()
     finally:
         running.stop()
 

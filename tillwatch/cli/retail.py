@@ -22,6 +22,7 @@ from tillwatch.sources.tables import StoredTable
 _SOURCE = path("--source", "the transactions: Parquet, or the table that the loads keep")
 _SCHEMA = option("--schema", "the catalog schema to publish in", default=OUTPUT_SCHEMA)
 _TAGS = option("--tag", "only the models with this tag; can be repeated", action="append")
+_KEYED = option("--keyed-source", "trust that no id is missing; reads less", action="store_true")
 _MARTS = {mart.name: mart for mart in MARTS}
 
 
@@ -67,13 +68,14 @@ def load_products(spark: SparkSession, args: Namespace) -> None:
     _TAGS,
     _SCHEMA,
     option("--min-date", "stage no earlier purchases", type=date.fromisoformat, metavar="DATE"),
+    _KEYED,
     option("--run-id", "the run's name; give it again to resume the run"),
     option("--take-over", "end the claim of a run whose process died", action="store_true"),
     option("--retry-delay", "seconds before a retry", type=float, default=RETRY_DELAY_SECONDS),
 )
 def daily_run(spark: SparkSession, args: Namespace) -> None:
     """Build, test and document staging and both marts. A failed test stops the later steps."""
-    staging = Staging(min_date=args.min_date)
+    staging = Staging(min_date=args.min_date, keyed_source=args.keyed_source)
     warehouse = Warehouse(spark, args.output, args.source, schema=args.schema, staging=staging)
     product_list = products.read_csv(spark, args.products) if args.products else None
     run = DailyRun(warehouse, product_list, args.tag, args.run_id)
@@ -97,12 +99,14 @@ def run_tests(spark: SparkSession, args: Namespace) -> None:
     _SOURCE,
     OUTPUT,
     moment("--up-to", "take in the rows inserted by then; by default all"),
+    _KEYED,
     FORMAT,
 )
 def refresh_mart(spark: SparkSession, args: Namespace) -> None:
     """Keep a mart by date, rebuilding only the dates on which rows have arrived."""
     source = read_rows(spark, args.source, SOURCE.name, args.format)
-    mart = IncrementalMart(spark, f"{args.output}/{args.mart}_by_date", _MARTS[args.mart].build)
+    folder, staging = f"{args.output}/{args.mart}_by_date", Staging(keyed_source=args.keyed_source)
+    mart = IncrementalMart(spark, folder, _MARTS[args.mart].build, staging)
     dates = mart.refresh(source, args.up_to or latest_time(source, "insert_time"))
     print(f"rebuilt {len(dates)} dates")
 

@@ -14,6 +14,7 @@ from tillwatch.functions.times import (
 )
 from tillwatch.metrics.mapping import map_names
 from tillwatch.operators.running import running
+from tillwatch.sources.scratch import materialize
 
 SERIES = ["exporter", "metric", "labels", "kind"]
 SCRAPE_SECONDS = 10
@@ -126,10 +127,9 @@ def gauge_averages(mapped: DataFrame) -> DataFrame:
     """
     gauge = ["exporter", "metric", "labels"]
     time, level = F.col("received_at"), F.col("level")
+    instants = mapped.where("kind = 'g'").groupBy(*gauge, "received_at")
     levels = running(
-        mapped.where("kind = 'g'")
-        .groupBy(*gauge, "received_at")
-        .agg(F.max_by("number", "line_id").alias("level")),
+        materialize(instants.agg(F.max_by("number", "line_id").alias("level"))),
         gauge,
         -F.unix_micros(time),
         HOUR * MICROS,

@@ -10,6 +10,7 @@ from tillwatch.plans.daily import DailyRun
 from tillwatch.plans.monitoring import MonitoringRun
 from tillwatch.quality.suite import QualityError
 from tillwatch.retail.models import MARTS, MODELS, STAGING, Model
+from tillwatch.retail.staging import KEYED
 from tillwatch.retail.warehouse import OUTPUT_SCHEMA, Warehouse, scratch_warehouse
 from tillwatch.sources.inputs import SCHEMAS, input_path, read_input
 from tillwatch.sources.scratch import scratch_folder
@@ -77,7 +78,7 @@ def daily_run_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_run_lineage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The START and COMPLETE events that building the three models writes."""
-    run = DailyRun(scratch_warehouse(spark, data_dir, "analytics_lineage"))
+    run = DailyRun(scratch_warehouse(spark, data_dir, "analytics_lineage", KEYED))
     for model in MODELS:
         run.build(model)
     events = run.events.read().select(F.from_json("payload", _BUILD_EVENT).alias("event"))
@@ -93,7 +94,7 @@ def daily_run_lineage_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns, types and comments that the catalog reports for the three built models."""
-    warehouse = scratch_warehouse(spark, data_dir, "analytics_scan")
+    warehouse = scratch_warehouse(spark, data_dir, "analytics_scan", KEYED)
     for model in MODELS:
         warehouse.build(model)
     row_counts = {model.name: warehouse.read(model).count() for model in MODELS}

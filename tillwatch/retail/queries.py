@@ -9,6 +9,7 @@ from tillwatch.operators.joins import union_all
 from tillwatch.retail import baseline, marts, products, reports, staging
 from tillwatch.retail.loading import SourceTable, constraint_report
 from tillwatch.retail.models import MARTS, PRODUCT_MART, REGION_MART, SOURCE, STAGING, Model
+from tillwatch.retail.staging import KEYED
 from tillwatch.retail.warehouse import Warehouse, scratch_warehouse
 from tillwatch.sources.inputs import latest_time, read_input
 from tillwatch.sources.scratch import scratch_folder
@@ -20,7 +21,7 @@ def _source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.stage_transactions(_source(spark, data_dir))
+    return staging.stage_transactions(_source(spark, data_dir), KEYED)
 
 
 def _source_copy(spark: SparkSession, data_dir: str, folder: str) -> SourceTable:
@@ -30,7 +31,7 @@ def _source_copy(spark: SparkSession, data_dir: str, folder: str) -> SourceTable
 
 
 def _built(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
-    warehouse = scratch_warehouse(spark, data_dir, f"analytics_{model.name}")
+    warehouse = scratch_warehouse(spark, data_dir, f"analytics_{model.name}", KEYED)
     warehouse.build(model)
     return warehouse.read(model)
 
@@ -95,7 +96,7 @@ def mart_late_row_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product mart as of a day ago, refreshed with the rows that have arrived since."""
     source = _source(spark, data_dir)
     now = latest_time(source, "insert_time")
-    mart = marts.IncrementalMart(spark, scratch_folder(spark, "product-mart"))
+    mart = marts.IncrementalMart(spark, scratch_folder(spark, "product-mart"), staging=KEYED)
     mart.refresh(source, up_to=now - timedelta(hours=24))
     dates = mart.refresh(source, up_to=now)
     return (
@@ -107,10 +108,10 @@ def mart_late_row_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, whether each built mart and the rejected rows add up to the source."""
-    warehouse = scratch_warehouse(spark, data_dir, "analytics_reconciliation")
+    warehouse = scratch_warehouse(spark, data_dir, "analytics_reconciliation", KEYED)
     for mart in MARTS:
         warehouse.build(mart)
-    return marts.reconcile(*map(warehouse.read, (SOURCE, REGION_MART, PRODUCT_MART)))
+    return marts.reconcile(*map(warehouse.read, (SOURCE, REGION_MART, PRODUCT_MART)), KEYED)
 
 
 def product_master_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

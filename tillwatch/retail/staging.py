@@ -33,7 +33,6 @@ _REQUIREMENTS = {
     "bad_quantity": "quantity > 0",
     "bad_amount": "total_amount > 0",
 }
-_IS_VALID = " AND ".join(_REQUIREMENTS.values())
 
 # Counted from the epoch, so that the time zone of the session that reads the view doesn't matter.
 _UTC_DATE = "date_from_unix_date(CAST(floor(unix_seconds(event_time) / 86400) AS int))"
@@ -42,15 +41,29 @@ _UTC_HOUR = "CAST(pmod(floor(unix_seconds(event_time) / 3600), 24) AS int)"
 
 @dataclass(frozen=True)
 class Staging:
-    """The settings of the staging model. No minimum date applies unless one is given."""
+    """The settings of the staging model. No minimum date applies unless one is given.
+
+    A ``keyed_source`` enforces its primary key. Its ids then need no check, which spares marts and
+    reports the reading of the table's largest column.
+    """
 
     high_value_from: int = 500_000
     medium_value_from: int = 100_000
     min_date: date | None = None
+    keyed_source: bool = False
 
     def condition(self) -> str:
         """The filter on source rows. Every part of it can be pushed down to the scan."""
-        return f"{_IS_VALID} AND {_on_or_after(self.min_date)}" if self.min_date else _IS_VALID
+        needed = dict(_REQUIREMENTS)
+        if self.keyed_source:
+            del needed["missing_id"]
+        if self.min_date:
+            needed["too_early"] = _on_or_after(self.min_date)
+        return " AND ".join(needed.values())
+
+    def is_rejected(self) -> Column:
+        """Whether the model drops a source row. Never null."""
+        return ~is_true(F.expr(self.condition()))
 
     def columns(self) -> list[str]:
         """The model's columns, as expressions over the source."""
@@ -83,6 +96,9 @@ class Staging:
         return f"SELECT {', '.join(self.columns())} FROM {source_table} WHERE {self.condition()}"
 
 
+KEYED = Staging(keyed_source=True)
+
+
 def stage_transactions(
     source: DataFrame, staging: Staging = Staging(), keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -90,16 +106,11 @@ def stage_transactions(
     return source.where(staging.condition()).selectExpr(*staging.columns(), *keep)
 
 
-def is_rejected() -> Column:
-    """Whether staging drops a source row as invalid. Never null."""
-    return ~is_true(F.expr(_IS_VALID))
-
-
 def rejected_rows(feed: DataFrame) -> DataFrame:
     """The feed rows that staging drops, with a flag for each reason."""
     faults = {fault: ~is_true(F.expr(needed)) for fault, needed in _REQUIREMENTS.items()}
     return (
-        feed.where(is_rejected())
+        feed.where(Staging().is_rejected())
         .select("feed_id", "transaction_id", "pos_id", "quantity", "total_amount")
         .withColumns(faults)
     )
@@ -109,7 +120,7 @@ def min_date_effect(source: DataFrame, min_date: date = MIN_TRANSACTION_DATE) ->
     """Per terminal, the valid rows and revenue that a minimum date would keep and cut."""
     is_kept, amount = F.expr(_on_or_after(min_date)), F.col("total_amount")
     return (
-        source.where(_IS_VALID)
+        source.where(KEYED.condition())
         .groupBy("pos_id")
         .agg(
             F.count_if(is_kept).alias("kept_rows"),

@@ -97,7 +97,9 @@ class Warehouse:
         return self.schema.qualified(model.name)
 
 
-def scratch_warehouse(spark: SparkSession, data_dir: str, schema: str) -> Warehouse:
+def scratch_warehouse(
+    spark: SparkSession, data_dir: str, schema: str, staging: Staging = Staging()
+) -> Warehouse:
     """An empty warehouse in scratch space, over the transactions of a data folder.
 
     If ``schema`` is taken by a real warehouse, that one is left alone and the name gets a suffix.
@@ -106,4 +108,4 @@ def scratch_warehouse(spark: SparkSession, data_dir: str, schema: str) -> Wareho
     if exists and not is_scratch(spark, spark.catalog.getDatabase(schema).locationUri):
         schema = f"{schema}_{uuid.uuid4().hex}"
     source = input_path(data_dir, "pos_transactions")
-    return Warehouse(spark, scratch_folder(spark, schema), source, schema=schema)
+    return Warehouse(spark, scratch_folder(spark, schema), source, schema=schema, staging=staging)
