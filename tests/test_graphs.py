@@ -56,14 +56,20 @@ def groups_of(labelled) -> set[frozenset]:
     return {frozenset(group) for group in groups.values() if len(group) > 1}
 
 
+def all_distances(links) -> list[tuple]:
+    found = ((node, *path) for node in nodes_of(links) for path in distances(links, node).items())
+    return sorted(path for path in found if path[2])
+
+
 def test_shortest_paths(links, edges):
-    expected = [
-        (start, end, depth)
-        for start in nodes_of(links)
-        for end, depth in distances(links, start).items()
-        if depth
-    ]
-    assert tuples(graphs.shortest_paths(edges)) == sorted(expected)
+    assert tuples(graphs.shortest_paths(edges)) == all_distances(links)
+
+
+def test_shortest_paths_through_a_hub_and_on_along_a_chain(spark):
+    spokes = {link for n in range(25) for link in (("hub", f"n{n}"), (f"n{n}", "hub"))}
+    links = spokes | {("n0", "tail0")} | {(f"tail{n}", f"tail{n + 1}") for n in range(9)}
+    edges = declared_rows(spark, sorted(links), "upstream string, downstream string")
+    assert tuples(graphs.shortest_paths(edges)) == all_distances(links)
 
 
 def test_paths_from_some_origins(spark, links, edges):

@@ -24,17 +24,21 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """All pairs of different nodes joined by a path, with the ``depth`` of the shortest one.
 
     Once all distances up to ``d`` are known, any distance up to ``2d`` is a pair at exactly ``d``
-    followed by a known pair. The number of turns is thus logarithmic in the depth.
+    followed by a known pair, so a long chain takes a logarithmic number of turns. Where such pairs
+    far outnumber the edges, as around a hub, that would find each longer pair over and over; they
+    are then extended by single edges instead.
     """
-    paths, reach = materialize(edges.select("upstream", "downstream", F.lit(1).alias("depth"))), 1
-    while True:
-        heads = paths.where(F.col("depth") == reach).selectExpr("upstream", "downstream AS via")
-        tails = paths.withColumnRenamed("upstream", "via")
-        longer = heads.join(tails, "via").where("upstream != downstream").drop("via")
-        paths, deepest = _shortest_of([paths, longer.withColumn("depth", F.col("depth") + reach)])
-        reach *= 2
-        if deepest < reach:
-            return paths
+    direct = edges.selectExpr("upstream", "downstream", "1 AS depth")
+    paths, edge_count = materialize_counted(direct)
+    reach, pairs_at_reach, depth = 1, edge_count, F.col("depth")
+    while pairs_at_reach:
+        stride = reach if pairs_at_reach <= 2 * edge_count else 1
+        heads = paths.where(depth == reach).selectExpr("upstream", "downstream AS via")
+        tails = paths.where(depth <= stride).withColumnRenamed("upstream", "via")
+        longer = heads.join(tails, "via").where("upstream != downstream")
+        longer, reach = longer.withColumn("depth", depth + reach), reach + stride
+        paths, pairs_at_reach = _shortest_of([paths, longer], reach)
+    return paths
 
 
 def paths_from(edges: DataFrame, origins: DataFrame) -> DataFrame:
@@ -44,18 +48,17 @@ def paths_from(edges: DataFrame, origins: DataFrame) -> DataFrame:
     of its result rather than that of the whole graph's closure.
     """
     steps = materialize(edges.selectExpr("upstream AS via", "downstream"))
-    paths = materialize(origins.selectExpr("node AS upstream", "node AS downstream", "0 AS depth"))
-    reach = 0
-    while True:
+    starts, reach = origins.selectExpr("node AS upstream", "node AS downstream", "0 AS depth"), 0
+    paths, pairs_at_reach = materialize_counted(starts)
+    while pairs_at_reach:
         frontier, found = paths.where(F.col("depth") == reach), [paths]
         for _ in range(_HOPS_PER_TURN):
             ends = frontier.selectExpr("upstream", "downstream AS via", "depth + 1 AS depth")
             frontier = ends.join(steps, "via").drop("via").distinct()
             found.append(frontier)
-        paths, deepest = _shortest_of(found)
         reach += _HOPS_PER_TURN
-        if deepest < reach:
-            return paths
+        paths, pairs_at_reach = _shortest_of(found, reach)
+    return paths
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:
@@ -145,11 +148,11 @@ def _skip_simple_parents(bounds: DataFrame) -> DataFrame:
     return bounds.where("parent IS NULL").drop("open_bounds").unionByName(restated)
 
 
-def _shortest_of(paths: list[DataFrame]) -> tuple[DataFrame, int]:
-    """Store the shortest path of each pair, and tell the greatest depth among them."""
+def _shortest_of(paths: list[DataFrame], reach: int) -> tuple[DataFrame, int]:
+    """Store the shortest path of each pair, and count those of length ``reach``."""
     pairs = union_all(paths).groupBy("upstream", "downstream").agg(F.min("depth").alias("depth"))
-    pairs, found = materialize_measured(pairs, deepest=F.max("depth"))
-    return pairs, found["deepest"] or 0
+    pairs, found = materialize_measured(pairs, at_reach=F.count_if(F.col("depth") == reach))
+    return pairs, found["at_reach"]
 
 
 def _ranked(node: str, seed: int) -> Column:
