@@ -79,6 +79,18 @@ def test_paths_from_some_origins(spark, links, edges):
     assert tuples(paths) == sorted(expected)
 
 
+@pytest.mark.parametrize("every", [1, 23])
+def test_what_some_origins_or_more_than_one_pack_of_them_reach(spark, links, edges, every):
+    origins, arrivals = [*nodes_of(links)[::every], "isolated"], defaultdict(list)
+    for origin in origins:
+        for node, depth in distances(links, origin).items():
+            arrivals[node].append((depth, origin))
+
+    starts = declared_rows(spark, zip(origins), "node string").coalesce(1)
+    expected = sorted((node, len(found), *min(found)) for node, found in arrivals.items())
+    assert tuples(graphs.reached_from(edges, starts)) == expected
+
+
 def test_connected_groups(links, edges):
     both_ways = links | {(b, a) for a, b in links}
     expected = {frozenset(distances(both_ways, node)) for node in nodes_of(links)}

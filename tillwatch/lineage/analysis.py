@@ -63,14 +63,11 @@ def failure_impact(events: DataFrame) -> DataFrame:
         .agg(last_completed.alias("is_sound"))
         .where("NOT is_sound")
     )
-    return (
-        graphs.paths_from(observed_edges(endings), broken)
-        .groupBy(F.col("downstream").alias("dataset"))
-        .agg(
-            F.min("depth").alias("distance"),
-            F.min(F.struct("depth", "upstream"))["upstream"].alias("nearest_broken"),
-            F.count_if(F.col("depth") > 0).alias("broken_upstream"),
-        )
+    return graphs.reached_from(observed_edges(endings), broken).selectExpr(
+        "node AS dataset",
+        "depth AS distance",
+        "nearest AS nearest_broken",
+        "IF(depth = 0, origins - 1, origins) AS broken_upstream",
     )
 
 

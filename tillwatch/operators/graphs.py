@@ -61,6 +61,43 @@ def paths_from(edges: DataFrame, origins: DataFrame) -> DataFrame:
     return paths
 
 
+def reached_from(edges: DataFrame, origins: DataFrame) -> DataFrame:
+    """Each ``node`` that the distinct nodes of ``origins`` reach, themselves included.
+
+    It comes with the number of ``origins`` that reach it, and the ``depth`` and name of the
+    ``nearest``, the first by name among equals. Origins travel in packs of 64, as the bits of one
+    number, so a node behind a hub needs a row per pack and not per origin.
+    """
+    steps = materialize(edges.selectExpr("upstream AS node", "downstream"))
+    known, advancing = materialize_counted(
+        origins.select("node", F.monotonically_increasing_id().alias("number"))
+        .selectExpr("node", "number DIV 64 AS pack", "shiftleft(1L, int(number % 64)) AS bits")
+        .withColumns({"best": record(depth=0, nearest=F.col("node")), "fresh": F.col("bits")})
+    )
+    best = F.min("best")
+    one_further = best.withField("depth", best["depth"] + 1)
+    while advancing:
+        hops = [known.where("fresh != 0").withColumn("bits", F.col("fresh"))]
+        for _ in range(_HOPS_PER_TURN):
+            moved = hops[-1].join(steps, "node").groupBy("pack", F.col("downstream").alias("node"))
+            hops.append(moved.agg(F.bit_or("bits").alias("bits"), one_further.alias("best")))
+
+        # Only what the last hop brought for the first time has yet to be passed on.
+        arrivals = union_all([known, *hops[1:-1], hops[-1].withColumnRenamed("bits", "last_bits")])
+        earlier, last = (F.zeroifnull(F.bit_or(bits)) for bits in ("bits", "last_bits"))
+        known, found = materialize_measured(
+            arrivals.groupBy("pack", "node").agg(
+                earlier.bitwiseOR(last).alias("bits"),
+                last.bitwiseAND(F.bitwise_not(earlier)).alias("fresh"),
+                best.alias("best"),
+            ),
+            advancing=F.count_if(F.col("fresh") != 0),
+        )
+        advancing = found["advancing"]
+    reached = known.groupBy("node").agg(F.sum(F.bit_count("bits")), best)
+    return reached.toDF("node", "origins", "best").select("node", "origins", "best.*")
+
+
 def connected_groups(edges: DataFrame) -> DataFrame:
     """Each ``node`` on an edge, with a ``label`` shared by exactly the nodes connected to it.
 
