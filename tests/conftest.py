@@ -10,8 +10,12 @@ from tillwatch.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving and a half-hour offset, which must not matter."""
+    """A session in a zone with daylight saving and a half-hour offset, which must not matter.
+
+    As on a cluster, a failed task is tried again.
+    """
     settings = {
+        "spark.master": "local[4, 2]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.session.timeZone": "America/St_Johns",

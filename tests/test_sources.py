@@ -4,15 +4,22 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import at, purchase, records, table_of, tuples, values
+from tillwatch.operators.joins import lookup_join
 from tillwatch.sources import retention
 from tillwatch.sources.databases import as_scan, as_transactions
 from tillwatch.sources.files import ConcurrentWriteError, Journal
 from tillwatch.sources.inputs import declared_rows, on_all_cores, read_as
 from tillwatch.sources.metastore import CatalogSchema
-from tillwatch.sources.scratch import materialize, shared_folder, temporary_scratch
+from tillwatch.sources.scratch import (
+    materialize,
+    materialize_counted,
+    shared_folder,
+    temporary_scratch,
+)
 from tillwatch.sources.tables import StoredTable
 
 _ROWS = "id bigint, time timestamp, day date"
@@ -68,6 +75,22 @@ def test_a_failed_write_changes_neither_rows_nor_marks(spark, table):
     assert (values(table.read(), "id"), table.mark("batch")) == ([1], 1)
 
 
+def test_lost_tasks_are_neither_written_nor_counted_twice(spark, tmp_path, without_broadcasts):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor was lost")
+
+    rows = spark.range(60_000, numPartitions=3).mapInArrow(lose_first_attempt, "id bigint")
+    table = StoredTable(spark, str(tmp_path))
+    table.append(rows)
+    assert values(table.read(), "id") == list(range(60_000))
+    assert materialize_counted(rows)[1] == 60_000
+
+    keyed, lookup = rows.withColumn("key", F.lit(0)), spark.range(2).toDF("key")
+    assert values(lookup_join(keyed, lookup, ["key"]), "id") == list(range(60_000))
+
+
 def test_inserting_absent_keys_twice_adds_them_once(spark, table):
     table.insert_absent(rows_at(spark, 1, 2), ["id"])
     table.insert_absent(rows_at(spark, 2, 3), ["id"], ["2026-07-01"], among=F.col("id") >= 2)
