@@ -1,6 +1,6 @@
 from datetime import date
 from pathlib import Path
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -162,10 +162,14 @@ def test_temporary_scratch_removes_only_its_own_data(spark):
     assert kept.count() == 3
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_a_local_session_may_leave_the_shared_folder_unset():
+    def session(master: str, conf: dict) -> Mock:
+        return Mock(conf=conf, sparkContext=Mock(master=master, getCheckpointDir=lambda: None))
+
+    assert shared_folder(session("yarn", {"spark.checkpoint.dir": "hdfs:///a/"})) == "hdfs:///a"
+    assert Path(shared_folder(session("local[2]", {}))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(session("yarn", {}))
 
 
 def test_only_a_scan_with_few_splits_is_spread(spark):

@@ -9,7 +9,7 @@ from tillwatch.operators.joins import union_all
 from tillwatch.retail import baseline, marts, products, reports, staging
 from tillwatch.retail.loading import SourceTable, constraint_report
 from tillwatch.retail.models import MARTS, PRODUCT_MART, REGION_MART, SOURCE, STAGING, Model
-from tillwatch.retail.staging import KEYED
+from tillwatch.retail.staging import KEYED, Staging
 from tillwatch.retail.warehouse import Warehouse, scratch_warehouse
 from tillwatch.sources.inputs import latest_time, read_input
 from tillwatch.sources.scratch import scratch_folder
@@ -30,8 +30,8 @@ def _source_copy(spark: SparkSession, data_dir: str, folder: str) -> SourceTable
     return table
 
 
-def _built(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
-    warehouse = scratch_warehouse(spark, data_dir, f"analytics_{model.name}", KEYED)
+def _built(spark: SparkSession, data_dir: str, model: Model, settings: Staging) -> DataFrame:
+    warehouse = scratch_warehouse(spark, data_dir, f"analytics_{model.name}", settings)
     warehouse.build(model)
     return warehouse.read(model)
 
@@ -69,7 +69,7 @@ def source_verify_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stg_pos_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging view: valid transactions with region names, time dimensions and tiers."""
-    return _built(spark, data_dir, STAGING)
+    return _built(spark, data_dir, STAGING, Staging())
 
 
 def stg_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,12 +84,12 @@ def stg_since_min_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored mart of daily sales by region, category and store type."""
-    return _built(spark, data_dir, REGION_MART)
+    return _built(spark, data_dir, REGION_MART, KEYED)
 
 
 def mart_product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored mart of daily product sales, reach, rank and share."""
-    return _built(spark, data_dir, PRODUCT_MART)
+    return _built(spark, data_dir, PRODUCT_MART, KEYED)
 
 
 def mart_late_row_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
