@@ -156,7 +156,7 @@ def _prefix_tokens(batches: Batches) -> KeyedSpans:
             tokens, offsets = flat_lists(batch["prefix"].slice(first, 1024))
             place = ranges(0, np.diff(offsets))
             places = Spans(first + owners(offsets), place, place + 1)
-            yield batch["doc_id"].to_numpy(), places, tokens.view(np.uint64)
+            yield batch["doc_id"].to_numpy(), places, tokens.to_numpy().view(np.uint64)
 
 
 @stored_step

@@ -168,9 +168,11 @@ def windows_seen_earlier(pieces: DataFrame, window: int) -> DataFrame:
             return pieces.select("doc_id", "starts", F.array().cast(SPANS).alias("spans")).limit(0)
         answers = _sort_everywhere(blocks, turn, found["open"])
         answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-        blocks = answered.applyInArrow(turn.reranked, f"{_BLOCK_FIELDS}, block bigint")
+        blocks = answered.applyInArrow(
+            lambda block, packets: turn.reranked(block, packets), f"{_BLOCK_FIELDS}, block bigint"
+        )
     schema = f"doc_id bigint, starts array<int>, spans {SPANS}"
-    return answered.applyInArrow(turn.later_windows, schema)
+    return answered.applyInArrow(lambda block, packets: turn.later_windows(block, packets), schema)
 
 
 def _into_blocks(batches: Batches) -> Batches:
@@ -197,7 +199,7 @@ def _sort_everywhere(blocks: DataFrame, turn: _Turn, open_positions: int) -> Dat
     sample = np.sort(_comparable(np.array([c.to_numpy() for c in sampled.toArrow().columns])))
     splitters = np.unique(sample[:: len(sample) // ranges + 1])
     packets = blocks.mapInArrow(partial(turn.packets, splitters), _PACKETS)
-    return packets.groupBy("range").applyInArrow(turn.answers, _PACKETS)
+    return packets.groupBy("range").applyInArrow(lambda group: turn.answers(group), _PACKETS)
 
 
 def _sort_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
