@@ -1,4 +1,4 @@
-"""From raw documents to token ids: keep known languages, cut boilerplate, deduplicate, decontaminate.
+"""From raw documents to the token ids of a clean, deduplicated and decontaminated corpus.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All
 but the last return the documents that they keep, with the columns that they were given.

@@ -1,8 +1,8 @@
 """Telling which slots of a site's wrapper hold its articles, and reading them off a page.
 
 The article is where the site's pages have the most text of their own, that is text which is not
-linked and does not recur. That is judged over all sampled pages, so a very short article is found in
-the same place as the long ones.
+linked and does not recur. That is judged over all sampled pages, so a very short article is found
+in the same place as the long ones.
 """
 
 from collections import Counter
@@ -80,7 +80,8 @@ class ArticleReader:
         if not is_container or (_repeats(term) and tags[TEXT] == 1 and not _repeats_inside(term)):
             return weight * (_LIST_WEIGHT if tag == "li" else 1)
         has_headline = any(inner.label.tag == "h1" for inner in term.terms)
-        self._scores[term] = weight / term.occurrences * _MARKED_FACTOR ** (is_marked + has_headline)
+        favour = _MARKED_FACTOR ** (is_marked + has_headline)
+        self._scores[term] = favour * weight / term.occurrences
         return 0
 
     def _article(self, matches: dict[Node, Term]) -> str:
@@ -107,7 +108,9 @@ class ArticleReader:
                     found = [node]
         return found
 
-    def _blocks(self, node: Node, matches: dict[Node, Term], protected: set[Term]) -> Iterator[Node]:
+    def _blocks(
+        self, node: Node, matches: dict[Node, Term], protected: set[Term]
+    ) -> Iterator[Node]:
         """The texts below a node, but for furniture, noise and the template's literals."""
         term = matches.get(node)
         if term is None:
@@ -115,7 +118,8 @@ class ArticleReader:
                 return
         elif term not in protected and (term in self._furniture or term in self._noise):
             return
-        if node.text and (node.parent.label.tag in HEADINGS or not self._wrapper.is_literal(node.text)):
+        is_literal = self._wrapper.is_literal
+        if node.text and (node.parent.label.tag in HEADINGS or not is_literal(node.text)):
             yield node
         for child in node.children:
             yield from self._blocks(child, matches, protected)

@@ -26,8 +26,8 @@ class Transducer:
 
     A nondeterministic machine would guess where the token that it is reading began. This one
     follows all guesses at once, and emits the tokens on which they agree. Its state is the bytes
-    not yet emitted: a lookahead that the vocabulary bounds, whatever the length of the input. States
-    and transitions are made only when the input first needs them.
+    not yet emitted: a lookahead that the vocabulary bounds, whatever the length of the input.
+    States and transitions are made only when the input first needs them.
     """
 
     def __init__(self, ranks: dict[bytes, int]):

@@ -61,9 +61,9 @@ def benchmark_overlaps(
     Gives ``doc_id``, ``item_id``, and of the longest stretch within the allowed substitutions its
     ``first_token`` in the document (from 0), its ``n_tokens``, and ``n_substituted`` among them.
 
-    Null and empty texts overlap nothing. Repeated items count once, and an item without an id counts
-    too. Documents without an id are dropped, an id that repeats counts once with its greatest text,
-    and other columns are ignored.
+    Null and empty texts overlap nothing. Repeated items count once, and an item without an id
+    counts too. Documents without an id are dropped, an id that repeats counts once with its
+    greatest text, and other columns are ignored.
     """
     return _overlaps(one_row_per_id(docs.select("doc_id", "text")), benchmark, seeds)
 
@@ -71,7 +71,7 @@ def benchmark_overlaps(
 def contamination_report(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:
-    """For each ``doc_id``: whether it has :func:`benchmark_overlaps`, of how many items, how long."""
+    """Per ``doc_id``: whether it has :func:`benchmark_overlaps`, of how many items, how long."""
     found = benchmark_overlaps(docs, benchmark, seeds).groupBy("doc_id")
     found = found.agg(
         F.count_distinct(F.struct("item_id")).alias("n_items"), F.max("n_tokens").alias("longest")
@@ -157,13 +157,17 @@ def _verified(aligned: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """Compare the ``written`` tokens with the item's, and keep the alignments that overlap."""
     written, tokens, misses = F.col("written"), F.col("tokens"), F.col("misses")
     skipped, compared = F.col("start") - F.col("shift"), F.size(written)
-    differing = F.filter(F.sequence(F.lit(0), compared - 1), lambda n: written[n] != tokens[skipped + n])
+    differing = F.filter(
+        F.sequence(F.lit(0), compared - 1), lambda n: written[n] != tokens[skipped + n]
+    )
 
     def stretch_after(miss: Column, number: Column) -> Column:
         end = F.coalesce(F.get(misses, number + seeds.substitutions), compared)
         substituted = F.least(F.lit(seeds.substitutions), F.size(misses) - number)
         return record(
-            n_tokens=end - miss - 1, first_token=F.col("start") + miss + 1, n_substituted=substituted
+            n_tokens=end - miss - 1,
+            first_token=F.col("start") + miss + 1,
+            n_substituted=substituted,
         )
 
     longest = F.array_max(F.transform(F.array_prepend(misses, -1), stretch_after))
@@ -171,5 +175,6 @@ def _verified(aligned: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     return (
         with_computed(with_computed(aligned, misses=differing), longest=longest)
         .where((F.col("longest.n_tokens") >= seeds.window) | is_whole_item)
-        .select("doc_id", "item_id", "longest.first_token", "longest.n_tokens", "longest.n_substituted")
+        .select("doc_id", "item_id", "longest.*")
+        .select("doc_id", "item_id", "first_token", "n_tokens", "n_substituted")
     )

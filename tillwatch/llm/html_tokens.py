@@ -27,10 +27,10 @@ FURNITURE_TAGS = frozenset(
     "video".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies share sidebar social "
-    "sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies footer header masthead menu modal "
+    "nav navbar navigation newsletter notice pagination popup promo related replies share sidebar "
+    "social sponsor sponsored subscribe toolbar widget".split()
 )
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -71,7 +71,7 @@ class Label(NamedTuple):
 
 
 class Node:
-    """An element with its ``children``, or a ``text`` of which so many characters are ``linked``."""
+    """An element with its ``children``, or a ``text`` with so many ``linked`` characters."""
 
     __slots__ = ("label", "parent", "children", "text", "linked")
 
@@ -158,7 +158,8 @@ class _Page:
             self._close()
         if not attributes.endswith("/"):
             parent = self._open[-1][1]
-            too_deep = len(self._open) > _MAX_DEPTH and label.is_furniture <= parent.label.is_furniture
+            opens_furniture = label.is_furniture and not parent.label.is_furniture
+            too_deep = len(self._open) > _MAX_DEPTH and not opens_furniture
             self._open.append((tag, parent if too_deep else Node(label, parent)))
             self._open_tags[tag] += 1
 

@@ -66,10 +66,13 @@ def jaccard_components(
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
     texts = one_row_per_id(docs.select("doc_id", text_bytes()))
-    return _components(texts, shingle_words, Fraction(threshold).limit_denominator(), tile_documents)
+    exact_threshold = Fraction(threshold).limit_denominator()
+    return _components(texts, shingle_words, exact_threshold, tile_documents)
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+) -> DataFrame:
     """Keep the first document of each of the :func:`jaccard_components`, with all its columns."""
     components = jaccard_components(docs, shingle_words, threshold)
     later = components.where("doc_id != component_id").select("doc_id")
@@ -85,7 +88,9 @@ def _components(texts: DataFrame, width: int, threshold: Fraction, tile: int) ->
         tokens=F.zeroifnull(F.sum(F.size("prefix"))),
     )
     members = sketches.select("doc_id", "n_shingles", "digest")
-    members = with_totals(members, "digest", "doc_id", first=(F.min, doc_id), copies=(F.sum, F.lit(1)))
+    members = with_totals(
+        members, "digest", "doc_id", first=(F.min, doc_id), copies=(F.sum, F.lit(1))
+    )
     members = materialize(members.drop("digest"))
     distinct = members.where("doc_id = first AND n_shingles > 0").drop("first")
 
@@ -121,7 +126,8 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
             lists.append(window_hashes(hashes[start:stop], stop - start))
     values, row = np.concatenate(lists), owners(offsets_of(list(map(len, lists))))
     distinct = run_offsets(values, row)[:-1]
-    return values[distinct].view(np.int64), np.searchsorted(row[distinct], np.arange(len(lists) + 1))
+    offsets = np.searchsorted(row[distinct], np.arange(len(lists) + 1))
+    return values[distinct].view(np.int64), offsets
 
 
 def _sketch(width: int, threshold: Fraction, batches: Batches) -> Batches:
@@ -169,7 +175,9 @@ def _blocks(sketches: DataFrame, prefix_tokens: int) -> DataFrame:
     """
     prefixes = sketches.select("doc_id", "prefix")
     shared = spans_with_shared_keys(prefixes, "doc_id", _prefix_tokens, prefix_tokens)
-    parts = F.transform("spans", lambda span: F.slice("prefix", span.start + 1, span.stop - span.start))
+    parts = F.transform(
+        "spans", lambda span: F.slice("prefix", span.start + 1, span.stop - span.start)
+    )
     tokens = materialize(
         sketches.join(shared, "doc_id")
         .where(total_length("spans") >= F.col("certain"))
@@ -198,7 +206,7 @@ def _tiled(members: DataFrame, tile_documents: int) -> DataFrame:
 
 @stored_step
 def _links(texts: DataFrame, placed: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Rows ``(doc_id, root, links)``: in some unit, a set has so many links and reaches ``root``."""
+    """Rows ``(doc_id, root, links)``: in a unit, a set has so many links and reaches ``root``."""
 
     def shingled(batches: Batches) -> Batches:
         for batch in small_batches(batches):
@@ -218,7 +226,9 @@ def _links(texts: DataFrame, placed: DataFrame, width: int, threshold: Fraction)
         .repartition("block", "low", "high")
         .sortWithinPartitions("block", "low", "high", "doc_id")
     )
-    return units.mapInArrow(partial(_join_units, threshold), "doc_id bigint, root bigint, links bigint")
+    return units.mapInArrow(
+        partial(_join_units, threshold), "doc_id bigint, root bigint, links bigint"
+    )
 
 
 def _join_units(threshold: Fraction, batches: Batches) -> Batches:

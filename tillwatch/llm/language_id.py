@@ -80,9 +80,10 @@ def identify_languages(
     """For every row, ``lang_pred``, its calibrated probability ``score``, and ``rejected``.
 
     Only ``text`` is looked at, and all of it. A guess below ``min_confidence`` is rejected, as for
-    an unknown script or a few ambiguous letters. A null text or one without a letter is ``und`` with
-    score 0, and so is every text if no language was learned. Rows are judged one by one, whatever
-    their ids, and come back whole as the struct ``original``, so none of their names can clash.
+    an unknown script or a few ambiguous letters. A null text or one without a letter is ``und``
+    with score 0, and so is every text if no language was learned. Rows are judged one by one,
+    whatever their ids, and come back whole as the struct ``original``, so none of their names can
+    clash.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -27,8 +27,8 @@ def remove_boilerplate_lines(
     """Cut every line that documents of at least ``min_sites`` different sites have.
 
     Lines end at line feeds and are compared without outer white space. Blank lines always stay, and
-    a null site is no site. Gives ``doc_id``, the remaining ``text``, ``n_lines``, ``n_removed``, and
-    the whole input row as the struct ``original``, so none of its names can clash.
+    a null site is no site. Gives ``doc_id``, the remaining ``text``, ``n_lines``, ``n_removed``,
+    and the whole input row as the struct ``original``, so none of its names can clash.
 
     A null text stays null and has no lines. Rows without an id are dropped, and an id that repeats
     counts once with its greatest text.
@@ -44,9 +44,10 @@ def remove_boilerplate_lines(
     # The stretches between the cut lines, which takes linear time however many there are.
     after, before = F.array_prepend(cut, 0), F.array_append(cut, F.size(lines) + 1)
     kept = F.flatten(F.zip_with(after, before, lambda a, b: F.slice(lines, a + 1, b - a - 1)))
+    text = F.when(cut.isNull(), F.col("original.text")).otherwise(F.array_join(kept, "\n"))
     return marked.withColumn("lines", F.split("original.text", "\n")).select(
         "doc_id",
-        F.when(cut.isNull(), F.col("original.text")).otherwise(F.array_join(kept, "\n")).alias("text"),
+        text.alias("text"),
         F.zeroifnull(F.array_size(lines)).cast("bigint").alias("n_lines"),
         F.zeroifnull(F.array_size(cut)).cast("bigint").alias("n_removed"),
         "original",
@@ -85,7 +86,8 @@ def _boilerplate_by_document(docs: DataFrame, min_sites: int, sketch_bits: int)
     found = lookup_join(
         lines.drop("site"), widespread_lines(lines, min_sites, sketch_bits), ["line_hash"]
     )
-    return found.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.col("index") + 1)).alias("cut"))
+    numbers = F.sort_array(F.collect_list(F.col("index") + 1))
+    return found.groupBy("doc_id").agg(numbers.alias("cut"))
 
 
 def _digest(line: str) -> Column:

@@ -41,7 +41,8 @@ class Search:
 
     The hashes are fitted on ``sample_vectors`` vectors. The number of probes, ``max_probes`` at
     most, is the least with which ``sample_queries`` queries find ``recall`` of the neighbours that
-    comparing them with every vector gives. Buckets are scanned in slices of about ``slice_vectors``.
+    comparing them with every vector gives. Buckets are scanned in slices of about
+    ``slice_vectors``.
     """
 
     tables: int = 4
@@ -77,7 +78,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 @stored_step
 def _neighbours(vectors: DataFrame, queries: DataFrame, k: int, search: Search) -> DataFrame:
-    # Of equal vectors, only the first k, or one more if the query is among them, can be in a result.
+    # Of equal vectors, only the first k, and one in place of the query, can be in a result.
     squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     vectors, found = materialize_measured(
         top_rows(vectors, ["embedding"], ["vec_id"], k + 1).drop("position"),
@@ -112,7 +113,7 @@ def _tuned(
     width: int,
     max_norm: float,
 ) -> tuple[StableHashes, int]:
-    """Add hashes until probed buckets hold a few times sqrt(count), or the recall is out of reach."""
+    """Add hashes until a bucket holds a few times sqrt(count), or the recall is out of reach."""
     sample = _matrix(_sample(vectors, search.sample_vectors), width)
     family = StableHashes.draw(sample, max_norm, search.tables, _MAX_HASHES)
     truth = _true_neighbours(vectors, trial, k, width)
@@ -136,7 +137,7 @@ def _tuned(
 
 
 def _true_neighbours(vectors: DataFrame, trial: pa.Table, k: int, width: int) -> pa.Table:
-    """The ``embedding`` of the ``k`` nearest of each trial query, from one pass over all vectors."""
+    """The ``embedding`` of each trial query's ``k`` nearest, from one pass over all vectors."""
 
     def compare(batches: Batches) -> Batches:
         queries = trial["vec_id"].to_numpy(), _matrix(trial, width)

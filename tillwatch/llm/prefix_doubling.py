@@ -118,7 +118,8 @@ class _Turn:
         if self.is_last:
             per_run = np.minimum.reduceat(columns[2][order], runs[:-1])
         else:
-            per_run = ((packets["range"][0].as_py() << 31) + np.arange(len(sizes))) * 2 + (sizes > 1)
+            ranks = (packets["range"][0].as_py() << 31) + np.arange(len(sizes))
+            per_run = 2 * ranks + (sizes > 1)
         answers = np.empty(len(order), np.int64)
         answers[order] = np.repeat(per_run, sizes)
         ends = offsets_of([part.shape[1] for part in parts])

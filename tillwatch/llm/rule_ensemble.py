@@ -66,12 +66,14 @@ def fit_rule_ensemble(
     depth: int = 3,
     penalty: float = 3e-4,
 ) -> RuleEnsemble:
-    """Fit labels of 0 and 1. A greater ``penalty`` leaves fewer rules; one class alone leaves none."""
+    """Fit labels of 0 and 1. A greater ``penalty`` leaves fewer rules, and one class alone none."""
     prior = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     if len(np.unique(labels)) < 2:
         return RuleEnsemble(prior, {})
     # Of the rules that select the same examples, the shortest stays.
-    proposed = sorted(_boosted_paths(columns, labels, prior, trees, depth), key=lambda p: -len(p[0]))
+    proposed = sorted(
+        _boosted_paths(columns, labels, prior, trees, depth), key=lambda p: -len(p[0])
+    )
     rules = {selected.tobytes(): rule for rule, selected in proposed}
     if not rules:
         return RuleEnsemble(prior, {})
@@ -83,7 +85,7 @@ def fit_rule_ensemble(
 def _boosted_paths(
     columns: dict[str, np.ndarray], labels: np.ndarray, prior: float, trees: int, depth: int
 ) -> Iterator[tuple[Rule, np.ndarray]]:
-    """Grow gradient-boosted trees, and give the rule and the examples of each node but the roots."""
+    """Grow gradient-boosted trees, and give the rule and examples of each node but the roots."""
     limits = {name: _split_limits(values) for name, values in columns.items()}
     bins = {name: np.searchsorted(limits[name], values) for name, values in columns.items()}
     random, log_odds = np.random.default_rng(0), np.full(len(labels), prior)
@@ -96,7 +98,8 @@ def _boosted_paths(
             rule, selected = nodes.pop()
             inside = {name: bins[name][selected] for name in usable if len(rule) < depth}
             if not (split := _best_split(inside, slope[selected], curvature[selected])):
-                log_odds[selected] += _SHRINKAGE * slope[selected].sum() / (curvature[selected].sum() + 1)
+                newton_step = slope[selected].sum() / (curvature[selected].sum() + 1)
+                log_odds[selected] += _SHRINKAGE * newton_step
                 continue
             name, goes_left = split
             values = columns[name][selected]

@@ -56,7 +56,8 @@ class Level:
 def similar_pairs(left: Level, right: Level, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of nodes whose Jaccard similarity may reach ``threshold``; of leaves, that does.
 
-    A level that is paired with itself gives each pair in one order only, a node and itself included.
+    A level that is paired with itself gives each pair in one order only, a node and itself
+    included.
     """
     if max(len(left), len(right)) <= _FAN_OUT:
         above = np.zeros((2, 1), np.int64)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import (
     Batches,
-    flat_bytes,
     offsets_of,
     owners,
     ranges,
@@ -155,7 +154,8 @@ def _original_windows(window: int, batches: Batches) -> Batches:
     for batch, _ in whole_groups(small_batches(batches, max_bytes=2**18), "bucket"):
         words = Words.of(batch["text"])
         windows = _each_window(words, window)
-        spelled = sliding_window_view(words.codes, window)[words.offsets[windows.row] + windows.start]
+        starts = words.offsets[windows.row] + windows.start
+        spelled = sliding_window_view(words.codes, window)[starts]
         _, first, which = np.unique(
             spelled.view(f"V{spelled.strides[0]}").ravel(), return_index=True, return_inverse=True
         )

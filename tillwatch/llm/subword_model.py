@@ -72,7 +72,8 @@ class SubwordModel:
         targets = np.eye(classes + 1, dtype=np.float32)
         steps = max(500, epochs * len(examples) // _BATCH)
         for rate in np.linspace(learning_rate, 0, steps, endpoint=False, dtype=np.float32):
-            chosen, length = random.integers(len(examples), size=_BATCH), int(random.choice(_STRETCHES))
+            chosen = random.integers(len(examples), size=_BATCH)
+            length = int(random.choice(_STRETCHES))
             start = random.integers(examples.shape[1] - length + 1)
             ids, wanted = examples[chosen, start : start + length], labels[chosen]
             ids[:2], wanted[:2] = random.integers(buckets, size=(2, length)), classes

@@ -72,8 +72,8 @@ def _measure(texts: pa.Array) -> dict[str, np.ndarray]:
     def total(of_distinct_words: np.ndarray) -> np.ndarray:
         return list_sums(of_distinct_words.astype(np.float64)[codes], words.offsets)
 
-    def per_text(rows: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, minlength=len(texts))
+    def per_text(rows: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+        return np.bincount(rows, weights, minlength=len(texts))
 
     data, ends = flat_bytes(texts)
     lines = 1 + np.diff(np.searchsorted(np.flatnonzero(data == ord("\n")), ends))
@@ -100,7 +100,7 @@ def _measure(texts: pa.Array) -> dict[str, np.ndarray]:
         "doubled_word_share": per_text(row[1:][is_doubled]) * per_word,
         "distinct_word_share": per_text(word_rows) * per_word,
         "top_word_share": top_frequency * per_word,
-        "repeated_trigram_share": np.bincount(trigram_rows, trigram_counts - 1, len(texts)) * per_word,
+        "repeated_trigram_share": per_text(trigram_rows, trigram_counts - 1) * per_word,
     }
 
 

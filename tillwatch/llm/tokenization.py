@@ -84,7 +84,9 @@ class Tokenizer:
         return pa.array([by_id.get(n, unknown) for n in range(max(by_id) + 2)], pa.large_binary())
 
 
-def encode_documents(docs: DataFrame, tokenizer: Tokenizer, decode_again: bool = False) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer: Tokenizer, decode_again: bool = False
+) -> DataFrame:
     """For every row, its ``doc_id``, ``n_tokens`` and packed ``token_ids``, as trainers read them.
 
     With ``decode_again``, the same pass adds the ids' ``decoded`` text, to verify them against the
@@ -106,7 +108,7 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer, decode_again: bool =
 
 
 def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """For every row, its ``doc_id`` and the ``text`` of its packed ``token_ids``; empty for null."""
+    """Every row's ``doc_id`` and the ``text`` of its packed ``token_ids``; empty for null."""
     shared = encoded.sparkSession.sparkContext.broadcast(tokenizer)
 
     def decode(batches: Batches) -> Batches:
