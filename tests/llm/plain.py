@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations, groupby
+from operator import ne
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -56,7 +57,7 @@ def overlaps(text: str | None, item: str | None, window: int = 13, substitutions
     if len(wanted) < window:
         window, substitutions = len(wanted), 0
     return window >= 7 and any(
-        sum(a != b for a, b in zip(written[n : n + window], wanted[m : m + window])) <= substitutions
+        sum(map(ne, written[n : n + window], wanted[m : m + window])) <= substitutions
         for n in range(len(written) - window + 1)
         for m in range(len(wanted) - window + 1)
     )
