@@ -1,11 +1,12 @@
 """The graph algorithms against breadth-first search in plain Python."""
 
+import re
 from collections import defaultdict
 from random import Random
 
 import pytest
 
-from tests.support import tuples
+from tests.support import plan_of, tuples
 from tillwatch.operators import graphs
 from tillwatch.sources.inputs import declared_rows
 
@@ -113,3 +114,23 @@ def test_longest_depths(spark, links, edges):
 
     nodes = declared_rows(spark, zip(parents), "node string")
     assert tuples(graphs.longest_depths(nodes, edges)) == sorted(depths.items())
+
+
+def test_hubs_are_cut_up_without_adaptive_help_and_nothing_is_written_twice(
+    spark, monkeypatch, without_broadcasts
+):
+    links = {link for n in range(12) for link in ((f"in{n}", "hub"), ("hub", f"out{n}"))}
+    edges = declared_rows(spark, sorted(links), "upstream string, downstream string")
+    written, store = [], graphs.materialize_measured
+
+    def noting(rows, **measures):
+        stored, found = store(rows, **measures)
+        written.append((plan_of(rows), stored.count()))
+        return stored, found
+
+    for name, value in {"_HUB_EDGES": 3, "_HUB_ROWS": 3, "materialize_measured": noting}.items():
+        monkeypatch.setattr(graphs, name, value)
+    assert tuples(graphs.shortest_paths(edges)) == all_distances(links)
+    assert [count for _, count in written] == [144, 0]
+    assert re.search(r"hashpartitioning\(via#\d+, _salt_0#\d+, _salt_1#", written[0][0])
+    assert groups_of(graphs.connected_groups(edges)) == {frozenset(nodes_of(links))}

@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import assert_matches_sql, at, input_records, table_of, tuples
 from tillwatch.lineage import expected_sql
-from tillwatch.lineage.analysis import neighbourhood
+from tillwatch.lineage.analysis import change_impact, neighbourhood
 from tillwatch.lineage.events import parse_events
 from tillwatch.lineage.store import LineageStore
 from tillwatch.sources.inputs import declared_rows, read_input
@@ -58,3 +58,24 @@ def test_the_neighbourhood_of_a_dataset(spark):
         ("downstream", "report", 2),
         ("upstream", "raw", 1),
     ]
+
+
+def test_change_impact_names_each_dataset_once_with_its_nearest_cause(spark):
+    builds = [(["a"], ["b"], 5), (["b", "x"], ["c"], 1), (["c"], ["d"], 9), (["y"], ["z"], 9)]
+    events = declared_rows(
+        spark,
+        [("COMPLETE", inputs, outputs, at(days=day)) for inputs, outputs, day in builds],
+        "event_type string, inputs array<string>, outputs array<string>, event_time timestamp",
+    )
+    changes = declared_rows(
+        spark,
+        [("a", "dropped", at(days=2)), ("x", "retyped", at(days=3)), ("y", "added", at(days=3))],
+        "table_fqn string, change_kind string, scanned_at timestamp",
+    )
+    assert tuples(change_impact(changes, events).drop("changed_at")) == [
+        ("a", 0, "a", 0, False),
+        ("b", 1, "a", 1, True),
+        ("c", 1, "x", 2, False),
+        ("d", 2, "x", 2, True),
+        ("x", 0, "x", 0, False),
+    ]

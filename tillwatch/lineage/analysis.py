@@ -72,26 +72,27 @@ def failure_impact(events: DataFrame) -> DataFrame:
 
 
 def change_impact(changes: DataFrame, events: DataFrame) -> DataFrame:
-    """The datasets downstream of each table that lost or retyped a column.
+    """The tables that lost or retyped a column, and each dataset downstream of one, once.
 
     ``changes`` are the catalog's schema changes. A dataset that was not ``rebuilt_since`` the
-    table's latest such change has yet to show that it still builds.
+    latest such change of its nearest changed table has yet to show that it still builds.
     """
     changed = materialize(
         changes.where("change_kind != 'added'")
-        .groupBy("table_fqn")
-        .agg(F.max("scanned_at").alias("changed_at"), F.count("*").alias("breaking_changes"))
+        .groupBy(F.col("table_fqn").alias("nearest"))
+        .agg(F.max("scanned_at").alias("changed_at"))
     )
     builds = _latest_builds(events)
     edges = with_edges(builds).select("upstream", "downstream").distinct()
-    reached = (
-        graphs.paths_from(edges, changed.selectExpr("table_fqn AS node"))
-        .where("depth > 0")
-        .selectExpr("upstream AS table_fqn", "downstream AS dataset", "depth AS distance")
-    )
-    dated = lookup_join(lookup_join(reached, changed, ["table_fqn"]), _built(builds), ["dataset"])
-    return dated.selectExpr(
-        *reached.columns, *changed.columns[1:], "last_built > changed_at AS rebuilt_since"
+    reached = graphs.reached_from(edges, changed.selectExpr("nearest AS node"))
+    reached = lookup_join(reached.withColumnRenamed("node", "dataset"), changed, ["nearest"])
+    return lookup_join(reached, _built(builds), ["dataset"], "left").selectExpr(
+        "dataset",
+        "depth AS distance",
+        "nearest AS nearest_changed",
+        "IF(depth = 0, origins - 1, origins) AS changed_upstream",
+        "changed_at",
+        "coalesce(last_built > changed_at, false) AS rebuilt_since",
     )
 
 

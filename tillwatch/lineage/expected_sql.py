@@ -111,10 +111,17 @@ FROM aged"""
 
 CHANGE_IMPACT = f"""{_GRAPH},
 changed AS (
-    SELECT table_fqn, max(scanned_at) AS changed_at, count(*) AS breaking_changes
-    FROM ({SCHEMA_CHANGES}) WHERE change_kind IN ('dropped', 'retyped') GROUP BY ALL)
-SELECT table_fqn, downstream AS dataset, depth AS distance, changed_at, breaking_changes,
+    SELECT table_fqn, max(scanned_at) AS changed_at
+    FROM ({SCHEMA_CHANGES}) WHERE change_kind IN ('dropped', 'retyped') GROUP BY ALL),
+affected AS (
+    SELECT downstream, min(depth) AS distance,
+           first(upstream ORDER BY depth, upstream) AS table_fqn,
+           count(*) FILTER (upstream != downstream) AS changed_upstream
+    FROM (FROM paths WHERE upstream IN (SELECT table_fqn FROM changed)
+          UNION ALL SELECT table_fqn, table_fqn, 0 FROM changed)
+    GROUP BY downstream)
+SELECT downstream AS dataset, distance, table_fqn AS nearest_changed, changed_upstream, changed_at,
        EXISTS (FROM run_events JOIN outputs USING (event_id)
                WHERE event_type = 'COMPLETE' AND outputs.dataset = downstream
                  AND event_time > changed_at) AS rebuilt_since
-FROM changed JOIN paths ON upstream = table_fqn"""
+FROM affected JOIN changed USING (table_fqn)"""

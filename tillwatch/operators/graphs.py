@@ -1,21 +1,25 @@
 """Graph algorithms as loops of joins over distinct edges ``(upstream, downstream)``.
 
 Each loop runs until its result is complete, whatever the depth. Every turn is written to shared
-storage, which keeps plans short and survives the loss of executors. Joins read those written
-tables directly, which is the shape in which adaptive execution splits the partition of a hub.
+storage, which keeps plans short and survives the loss of executors. The searches write
+only what a turn has newly found, and joins cut the rows of a hub into parts.
 """
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import one_row_each, record
-from tillwatch.operators.joins import union_all
+from tillwatch.operators.joins import hot_values, salted_join, union_all
 from tillwatch.sources.scratch import materialize, materialize_counted, materialize_measured
 
 _HOPS_PER_TURN = 4
 
+# So many rows of one node share a task: where both sides of a join multiply, and in a lookup.
+_HUB_EDGES, _HUB_ROWS = 2000, 200_000
+
 # Trimming goes on while a turn removes at least this share of the edges.
 _WORTHWHILE_TRIM = 0.3
 
@@ -29,16 +33,18 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     are then extended by single edges instead.
     """
     direct = edges.selectExpr("upstream", "downstream", "1 AS depth")
-    paths, edge_count = materialize_counted(direct)
+    newest, edge_count = materialize_counted(direct)
+    join, found = _join_at_hubs(newest, edge_count), [newest]
     reach, pairs_at_reach, depth = 1, edge_count, F.col("depth")
     while pairs_at_reach:
         stride = reach if pairs_at_reach <= 2 * edge_count else 1
-        heads = paths.where(depth == reach).selectExpr("upstream", "downstream AS via")
-        tails = paths.where(depth <= stride).withColumnRenamed("upstream", "via")
-        longer = heads.join(tails, "via").where("upstream != downstream")
+        heads = newest.where(depth == reach).selectExpr("upstream", "downstream AS via")
+        tails = (found[0] if stride == 1 else union_all(found)).withColumnRenamed("upstream", "via")
+        longer = join(heads, tails, ["via"]).where("upstream != downstream")
         longer, reach = longer.withColumn("depth", depth + reach), reach + stride
-        paths, pairs_at_reach = _shortest_of([paths, longer], reach)
-    return paths
+        newest, pairs_at_reach = _new_pairs([longer], found, reach)
+        found.append(newest)
+    return union_all(found)
 
 
 def paths_from(edges: DataFrame, origins: DataFrame) -> DataFrame:
@@ -47,18 +53,20 @@ def paths_from(edges: DataFrame, origins: DataFrame) -> DataFrame:
     An origin reaches itself at depth 0. The search is breadth-first, so its work follows the size
     of its result rather than that of the whole graph's closure.
     """
-    steps = materialize(edges.selectExpr("upstream AS via", "downstream"))
+    edges, edge_count = materialize_counted(edges.select("upstream", "downstream"))
+    join, steps = _join_at_hubs(edges, edge_count), edges.toDF("via", "downstream")
     starts, reach = origins.selectExpr("node AS upstream", "node AS downstream", "0 AS depth"), 0
-    paths, pairs_at_reach = materialize_counted(starts)
+    newest, pairs_at_reach = materialize_counted(starts)
+    found = [newest]
     while pairs_at_reach:
-        frontier, found = paths.where(F.col("depth") == reach), [paths]
+        hops = [newest.where(F.col("depth") == reach)]
         for _ in range(_HOPS_PER_TURN):
-            ends = frontier.selectExpr("upstream", "downstream AS via", "depth + 1 AS depth")
-            frontier = ends.join(steps, "via").drop("via").distinct()
-            found.append(frontier)
+            ends = hops[-1].selectExpr("upstream", "downstream AS via", "depth + 1 AS depth")
+            hops.append(join(ends, steps, ["via"]).drop("via").distinct())
         reach += _HOPS_PER_TURN
-        paths, pairs_at_reach = _shortest_of(found, reach)
-    return paths
+        newest, pairs_at_reach = _new_pairs(hops[1:], found, reach)
+        found.append(newest)
+    return union_all(found)
 
 
 def reached_from(edges: DataFrame, origins: DataFrame) -> DataFrame:
@@ -68,32 +76,35 @@ def reached_from(edges: DataFrame, origins: DataFrame) -> DataFrame:
     ``nearest``, the first by name among equals. Origins travel in packs of 64, as the bits of one
     number, so a node behind a hub needs a row per pack and not per origin.
     """
-    steps = materialize(edges.selectExpr("upstream AS node", "downstream"))
-    known, advancing = materialize_counted(
+    edges, edge_count = materialize_counted(edges.select("upstream", "downstream"))
+    join, steps = _join_at_hubs(edges, edge_count), edges.toDF("node", "downstream")
+    newest, advancing = materialize_counted(
         origins.select("node", F.monotonically_increasing_id().alias("number"))
         .selectExpr("node", "number DIV 64 AS pack", "shiftleft(1L, int(number % 64)) AS bits")
         .withColumns({"best": record(depth=0, nearest=F.col("node")), "fresh": F.col("bits")})
     )
-    best = F.min("best")
+    known, best = newest, F.min("best")
     one_further = best.withField("depth", best["depth"] + 1)
     while advancing:
-        hops = [known.where("fresh != 0").withColumn("bits", F.col("fresh"))]
+        hops = [newest.where("fresh != 0").withColumn("bits", F.col("fresh"))]
         for _ in range(_HOPS_PER_TURN):
-            moved = hops[-1].join(steps, "node").groupBy("pack", F.col("downstream").alias("node"))
+            moved = join(hops[-1], steps, ["node"])
+            moved = moved.groupBy("pack", F.col("downstream").alias("node"))
             hops.append(moved.agg(F.bit_or("bits").alias("bits"), one_further.alias("best")))
 
         # Only what the last hop brought for the first time has yet to be passed on.
-        arrivals = union_all([known, *hops[1:-1], hops[-1].withColumnRenamed("bits", "last_bits")])
-        earlier, last = (F.zeroifnull(F.bit_or(bits)) for bits in ("bits", "last_bits"))
-        known, found = materialize_measured(
-            arrivals.groupBy("pack", "node").agg(
-                earlier.bitwiseOR(last).alias("bits"),
-                last.bitwiseAND(F.bitwise_not(earlier)).alias("fresh"),
-                best.alias("best"),
-            ),
-            advancing=F.count_if(F.col("fresh") != 0),
+        before = known.selectExpr("pack", "node", "bits AS old_bits")
+        arrivals = union_all([before, *hops[1:-1], hops[-1].withColumnRenamed("bits", "last_bits")])
+        old, early, last = (F.zeroifnull(F.bit_or(b)) for b in ("old_bits", "bits", "last_bits"))
+        gained = arrivals.groupBy("pack", "node").agg(
+            early.bitwiseOR(last).bitwiseAND(F.bitwise_not(old)).alias("bits"),
+            last.bitwiseAND(F.bitwise_not(old.bitwiseOR(early))).alias("fresh"),
+            best.alias("best"),
+        )
+        newest, found = materialize_measured(
+            gained.where("bits != 0"), advancing=F.count_if(F.col("fresh") != 0)
         )
-        advancing = found["advancing"]
+        known, advancing = known.unionByName(newest), found["advancing"]
     reached = known.groupBy("node").agg(F.sum(F.bit_count("bits")), best)
     return reached.toDF("node", "origins", "best").select("node", "origins", "best.*")
 
@@ -105,19 +116,22 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     itself and its neighbours, and merges into the node that a few such pointers lead to. The graph
     shrinks geometrically and never gains an edge.
     """
-    edges, merges = materialize(edges), []
+    (edges, edge_count), merges = materialize_counted(edges), []
     while True:
-        pointers = materialize(_least_neighbours(edges, seed=len(merges)))
-        merges.append(materialize(reduce(_follow, [pointers] * _HOPS_PER_TURN)))
+        pointers, nodes = materialize_counted(_least_neighbours(edges, seed=len(merges)))
+        follow = _follower(pointers, nodes)
+        labels = reduce(lambda onward, _: follow(onward), range(1, _HOPS_PER_TURN), pointers)
+        labels = materialize(labels)
         ends = ["upstream_label", "downstream_label"]
-        edges, remaining = materialize_counted(
-            _with_labels(edges, merges[-1])
+        edges, edge_count = materialize_counted(
+            _with_labels(edges, edge_count, labels)
             .where("upstream_label != downstream_label")
             .select(F.least(*ends).alias("upstream"), F.greatest(*ends).alias("downstream"))
             .distinct()
         )
-        if not remaining:
-            return reduce(lambda later, earlier: _follow(earlier, later), reversed(merges))
+        if not edge_count:
+            return reduce(lambda later, follow: follow(later), reversed(merges), labels)
+        merges.append(_follower(labels, nodes))
 
 
 def cycle_groups(edges: DataFrame) -> DataFrame:
@@ -130,11 +144,11 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
     groups = [edges.selectExpr("upstream AS node", "upstream AS label").limit(0)]
     edges, remaining = _without_loose_ends(edges)
     while remaining:
-        ends = _least_ends(edges, seed=len(groups))
+        ends = _least_ends(edges, remaining, seed=len(groups))
         is_settled = F.col("label.ancestor") == F.col("label.descendant")
         groups.append(ends.where(is_settled).selectExpr("node", "label.ancestor AS label"))
         edges, remaining = _without_loose_ends(
-            _with_labels(edges, ends.where(~is_settled))
+            _with_labels(edges, remaining, ends.where(~is_settled))
             .where("upstream_label = downstream_label")
             .select("upstream", "downstream")
         )
@@ -165,10 +179,10 @@ def longest_depths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         )
         if not found["open"] or found["finished"] == finished_before:
             return bounds.where(is_finished).select("node", "depth")
-        bounds, finished_before = _skip_simple_parents(bounds), found["finished"]
+        bounds, finished_before = _skip_simple_parents(bounds, found["open"]), found["finished"]
 
 
-def _skip_simple_parents(bounds: DataFrame) -> DataFrame:
+def _skip_simple_parents(bounds: DataFrame, open_count: int) -> DataFrame:
     """Put a parent's own bounds in its place, wherever at most one of them is open.
 
     Depths double without end on a cycle. ``try_add`` lets them lapse, since they are never used.
@@ -177,18 +191,34 @@ def _skip_simple_parents(bounds: DataFrame) -> DataFrame:
         F.col("node").alias("parent"), F.struct("parent", "depth").alias("onward")
     )
     restated = (
-        bounds.where("parent IS NOT NULL")
-        .join(shortcuts, "parent", "left")
+        _look_up(bounds.where("parent IS NOT NULL"), open_count, shortcuts, ["parent"], "left")
         .withColumn("onward", F.coalesce("onward", record(parent=F.col("parent"), depth=0)))
         .select("node", "onward.parent", F.try_add("depth", "onward.depth").alias("depth"))
     )
     return bounds.where("parent IS NULL").drop("open_bounds").unionByName(restated)
 
 
-def _shortest_of(paths: list[DataFrame], reach: int) -> tuple[DataFrame, int]:
-    """Store the shortest path of each pair, and count those of length ``reach``."""
-    pairs = union_all(paths).groupBy("upstream", "downstream").agg(F.min("depth").alias("depth"))
-    pairs, found = materialize_measured(pairs, at_reach=F.count_if(F.col("depth") == reach))
+def _join_at_hubs(edges: DataFrame, edge_count: int) -> Callable[..., DataFrame]:
+    """A join of what arrives at a node with what leaves it, cut up as its edges suggest."""
+    arriving, leaving = (
+        hot_values(edges, end, edge_count, _HUB_EDGES) for end in ("downstream", "upstream")
+    )
+    return partial(salted_join, left_parts=arriving, right_parts=leaving)
+
+
+def _look_up(
+    rows: DataFrame, row_count: int, per_node: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
+    return salted_join(rows, per_node, keys, how, hot_values(rows, keys[0], row_count, _HUB_ROWS))
+
+
+def _new_pairs(paths: list[DataFrame], known: list[DataFrame], reach: int) -> tuple[DataFrame, int]:
+    """Store the shortest path of each new pair, and count those of length ``reach``."""
+    pair = ["upstream", "downstream"]
+    pairs = union_all(paths).groupBy(*pair).agg(F.min("depth").alias("depth"))
+    pairs, found = materialize_measured(
+        pairs.join(union_all(known), pair, "anti"), at_reach=F.count_if(F.col("depth") == reach)
+    )
     return pairs, found["at_reach"]
 
 
@@ -204,17 +234,25 @@ def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["name"].alias("label"))
 
 
-def _follow(labels: DataFrame, onward: DataFrame) -> DataFrame:
-    """Replace each label by the label that it has in ``onward``, if it has one there."""
-    onward = onward.selectExpr("node AS label", "label AS next_label")
-    followed = labels.join(onward, "label", "left")
-    return followed.select("node", F.coalesce("next_label", "label").alias("label"))
+def _follower(labels: DataFrame, nodes: int) -> Callable[[DataFrame], DataFrame]:
+    """A function that replaces each label by the label that it has in ``onward``, if it has one."""
+    hot = hot_values(labels, "label", nodes, _HUB_ROWS)
+
+    def follow(onward: DataFrame) -> DataFrame:
+        onward = onward.selectExpr("node AS label", "label AS next_label")
+        followed = salted_join(labels, onward, ["label"], "left", hot)
+        return followed.select("node", F.coalesce("next_label", "label").alias("label"))
+
+    return follow
 
 
-def _with_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def _with_labels(edges: DataFrame, edge_count: int, labels: DataFrame) -> DataFrame:
+    labelled = edges
     for end in ("upstream", "downstream"):
-        edges = edges.join(labels.select("node", "label").toDF(end, f"{end}_label"), end)
-    return edges
+        of_end = labels.select("node", "label").toDF(end, f"{end}_label")
+        hot = hot_values(edges, end, edge_count, _HUB_ROWS)
+        labelled = salted_join(labelled, of_end, [end], left_parts=hot)
+    return labelled
 
 
 def _without_loose_ends(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -229,14 +267,14 @@ def _without_loose_ends(edges: DataFrame) -> tuple[DataFrame, int]:
             .select("node")
         )
         for end in ("upstream", "downstream"):
-            edges = edges.join(passed_through.toDF(end), end, "semi")
+            edges = _look_up(edges, before, passed_through.toDF(end), [end], "semi")
         edges, remaining = materialize_counted(edges)
         if remaining > (1 - _WORTHWHILE_TRIM) * before:
             break
     return edges, remaining
 
 
-def _least_ends(edges: DataFrame, seed: int) -> DataFrame:
+def _least_ends(edges: DataFrame, edge_count: int, seed: int) -> DataFrame:
     """Label each node with its least ``ancestor`` and ``descendant`` in hash order, itself too.
 
     A node learns from its neighbours and from the node that is its current best, so a good
@@ -254,7 +292,8 @@ def _least_ends(edges: DataFrame, seed: int) -> DataFrame:
     known = known.withColumn("best", _ranked("node", seed))
     while True:
         teachers = links.unionByName(known.selectExpr("looks_up", "node", "best.name AS teacher"))
-        lessons = teachers.join(known.withColumnRenamed("node", "teacher"), ["looks_up", "teacher"])
+        taught = known.withColumnRenamed("node", "teacher")
+        lessons = _look_up(teachers, 2 * edge_count, taught, ["teacher", "looks_up"])
         learned, found = materialize_measured(
             union_all([known.withColumn("before", F.col("best")), lessons.drop("teacher")])
             .groupBy("looks_up", "node")

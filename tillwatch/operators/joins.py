@@ -1,6 +1,6 @@
-"""A lookup join that copes with a key holding any share of the rows, and a wide union."""
+"""Joins that cope with a key holding any share of the rows, and a wide union."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,9 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 _SALTS = 4096
 _RUN_BITS = 10
 
+# Beyond so many hot values, no further one can hold more than that fraction of the rows.
+_MAX_HOT_VALUES = 1000
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -36,6 +39,43 @@ def lookup_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def hot_values(rows: DataFrame, column: str, row_count: int, rows_per_part: int) -> dict:
+    """A column's values that are too frequent for one task, each with the parts that it needs.
+
+    ``row_count`` spares a table that is too small to have any the look.
+    """
+    if row_count <= rows_per_part:
+        return {}
+    parts = F.least(F.ceil(F.count(column) / rows_per_part), F.lit(_SALTS)).alias("parts")
+    counted = rows.groupBy(column).agg(parts).where("parts > 1")
+    return dict(counted.orderBy(F.desc("parts")).take(_MAX_HOT_VALUES))
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    left_parts: Mapping | None = None,
+    right_parts: Mapping | None = None,
+) -> DataFrame:
+    """Join with each side's :func:`hot_values` of the first key cut into parts.
+
+    The other side's rows of such a value are copied to every part, so a value that is hot on both
+    sides spreads over a grid of tasks. Only an inner join may cut the right side.
+    """
+    keys, sides, salts = list(keys), [left, right], []
+    for side, hot in enumerate([left_parts, right_parts]):
+        if hot:
+            listed = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+            parts, salt = F.coalesce(F.try_element_at(listed, keys[0]), F.lit(1)), f"_salt_{side}"
+            own, every = F.hash(*sides[side].columns), F.sequence(F.lit(0), parts - 1)
+            sides[side] = sides[side].withColumn(salt, F.pmod(own, parts))
+            sides[1 - side] = sides[1 - side].withColumn(salt, F.explode(every))
+            salts.append(salt)
+    return sides[0].join(sides[1], keys + salts, how).drop(*salts)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames, matched by name; columns that a part lacks are null."""
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
