@@ -5,7 +5,7 @@ from collections.abc import Callable, Collection, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.lineage.emitting import EventFolder
@@ -46,6 +46,7 @@ class DailyRun:
         self.events = EventFolder(spark, f"{folder}/lineage_events", warehouse.schema.name)
         self.test_results = warehouse.table("test_results", schema=_RESULTS)
         self.docs = warehouse.table("docs", file_format="json")
+        self._built: dict[str, dict] = {}
 
     def run(
         self, retry_delay_seconds: float = RETRY_DELAY_SECONDS, take_over: bool = False
@@ -59,8 +60,8 @@ class DailyRun:
     def build(self, model: Model) -> None:
         """Publish one model between its lineage events."""
         with self.events.run(model.name, [model.parent.name]) as statistics:
-            self.warehouse.build(model)
-            statistics["rowCount"] = self.warehouse.read(model).count()
+            self._built[model.name] = self.warehouse.build(model, *_totals(model))
+            statistics["rowCount"] = self._built[model.name]["row_count"]
 
     def summary(self) -> DataFrame:
         """Per published model: what it holds now, and how it fared in this run's tests."""
@@ -117,10 +118,19 @@ class DailyRun:
         return [m for m in MODELS if m.built_as == "view" or self.warehouse.table(m.name).exists()]
 
     def _contents(self, model: Model) -> DataFrame:
-        revenue = F.sum("total_amount" if model is STAGING else "total_revenue")
-        return self.warehouse.read(model).select(
-            F.lit(model.name).alias("model"),
-            F.lit(model.built_as).alias("built_as"),
-            F.count("*").alias("row_count"),
-            F.zeroifnull(revenue).cast("decimal(38, 2)").alias("revenue"),
-        )
+        """A model that was not built here is read for its totals."""
+        if built := self._built.get(model.name):
+            totals = declared_rows(
+                self.warehouse.spark,
+                [(built["row_count"], built["revenue"])],
+                "row_count bigint, revenue decimal(38, 2)",
+            )
+        else:
+            totals = self.warehouse.read(model).select(*_totals(model))
+        named = F.lit(model.name).alias("model"), F.lit(model.built_as).alias("built_as")
+        return totals.select(*named, "*")
+
+
+def _totals(model: Model) -> list[Column]:
+    revenue = F.zeroifnull(F.sum("total_amount" if model is STAGING else "total_revenue"))
+    return [F.count("*").alias("row_count"), revenue.cast("decimal(38, 2)").alias("revenue")]

@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,11 +46,18 @@ class Warehouse:
         """The stored table of this name."""
         return StoredTable(self.spark, f"{self.folder}/{name}", **layout)
 
-    def build(self, model: Model) -> None:
-        """Replace a model. A table is written in full before its catalog entry is moved to it."""
-        if model.built_as == "table":
-            self.table(model.name).replace(model.build(self.read(model.parent)))
+    def build(self, model: Model, *totals: Column) -> dict:
+        """Replace a model, and return the named aggregates ``totals`` of its rows.
+
+        A table is measured as it is written, and in full before its catalog entry is moved to it.
+        """
+        if model.built_as != "table":
+            self.declare(model)
+            return self.read(model).select(*totals).first().asDict() if totals else {}
+        rows, observation = model.build(self.read(model.parent)), Observation()
+        self.table(model.name).replace(rows.observe(observation, *totals) if totals else rows)
         self.declare(model)
+        return observation.get if totals else {}
 
     def declare(self, model: Model) -> None:
         """Enter the source or a built model in the catalog, with its descriptions."""
@@ -98,7 +105,11 @@ class Warehouse:
 
 
 def scratch_warehouse(
-    spark: SparkSession, data_dir: str, schema: str, staging: Staging = Staging()
+    spark: SparkSession,
+    data_dir: str,
+    schema: str,
+    staging: Staging = Staging(),
+    source: str = "pos_transactions",
 ) -> Warehouse:
     """An empty warehouse in scratch space, over the transactions of a data folder.
 
@@ -107,5 +118,5 @@ def scratch_warehouse(
     exists = spark.catalog.databaseExists(schema)
     if exists and not is_scratch(spark, spark.catalog.getDatabase(schema).locationUri):
         schema = f"{schema}_{uuid.uuid4().hex}"
-    source = input_path(data_dir, "pos_transactions")
-    return Warehouse(spark, scratch_folder(spark, schema), source, schema=schema, staging=staging)
+    folder, location = scratch_folder(spark, schema), input_path(data_dir, source)
+    return Warehouse(spark, folder, location, SCHEMAS[source], schema, staging)
