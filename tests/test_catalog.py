@@ -4,7 +4,7 @@ from itertools import cycle
 import pytest
 
 from tests.support import assert_matches_sql, at, input_records, table_of, tuples, values
-from tillwatch.catalog import expected_sql, search
+from tillwatch.catalog import expected_sql, manifest, search
 from tillwatch.catalog.scans import Catalog, current_tables
 from tillwatch.catalog.search import SearchIndex
 from tillwatch.sources.inputs import declared_rows, read_input
@@ -75,3 +75,17 @@ def test_tables_are_found_again_by_their_mistyped_names(spark, sample_dir, tmp_p
     hits = tuples(index.search(declared_rows(spark, zip(wanted), "question string")))
     found = [hit for hit in hits if hit[1] <= 3 and wanted[hit[0]] == hit[2]]
     assert len(found) >= 0.9 * len(wanted)
+
+
+def test_coverage_worked_out_by_hand(spark):
+    docs = [
+        {"field_name": "id", "description": "The key", "tests": ["unique"]},
+        {"field_name": "gone", "description": "Dropped", "tests": ["not_null"]},
+        {"field_name": "blank", "description": " "},
+    ]
+    fields = [{"field_name": name} for name in ("id", "blank", "bare")]
+    fields.append({"field_name": "commented", "description": "From the database"})
+    nodes = table_of(spark, "model_nodes", [{"table_fqn": "db.shop.a", "field_docs": docs}])
+    tables = table_of(spark, "schema_scans", [{"table_fqn": "db.shop.a", "table_fields": fields}])
+    covered = manifest.coverage(manifest.documentation(nodes, tables))
+    assert tuples(covered) == [("db.shop", 1, 4, 2, 1, 1, 50)]

@@ -9,7 +9,7 @@ from tillwatch.metrics.exporting import SeriesExport
 from tillwatch.metrics.mapping import map_names, standard_mappings
 from tillwatch.metrics.ranges import extrapolated_increase
 from tillwatch.metrics.samples import SampleStore, target_availability
-from tillwatch.metrics.statsd import parse_lines
+from tillwatch.metrics.statsd import gauge_averages, parse_lines
 from tillwatch.sources.inputs import read_input
 
 
@@ -31,6 +31,25 @@ def test_joining_many_rules_maps_as_inlining_few_does(spark, odd_dir):
     assert tuples(joined, *inlined.columns) == tuples(inlined)
 
 
+def test_a_star_without_a_label_name_gives_no_label_on_either_path(spark):
+    rule = {"rule_order": 1, "name_pattern": "a.*.*", "metric": "m", "label_names": ["x", None]}
+    lines = parse_lines(table_of(spark, "statsd_lines", [{"raw_line": "a.b.c:1|c"}]))
+    for max_inline_rules in (1, 0):
+        mapped = map_names(lines, table_of(spark, "metric_mappings", [rule]), max_inline_rules)
+        assert values(mapped, "labels") == ["x=b"]
+
+
+def test_a_gauge_keeps_its_last_level_until_its_exporter_falls_silent(spark):
+    gauge = "airflow.executor.open_slots"
+    sent = {0: f"{gauge}:8|g", 10: f"{gauge}:0|g", 40: "unmapped:1|c"}
+    rows = (
+        {"line_id": seconds, "exporter": "e", "received_at": at(seconds), "raw_line": line}
+        for seconds, line in sent.items()
+    )
+    averages = gauge_averages(table_of(spark, "statsd_lines", rows), standard_mappings(spark))
+    assert tuples(averages, *averages.columns[3:]) == [(40.0, 2.0, 8.0, 30.0)]
+
+
 def test_the_export_publishes_series_buckets_and_drops_the_same_each_time(spark, tmp_path):
     raw_lines = [
         "airflow.dagrun.schedule_delay.daily:5000|ms",

@@ -17,7 +17,7 @@ from tests.support import (
 )
 from tillwatch.retail import marts, products, queries
 from tillwatch.retail.baseline import revenue_baseline
-from tillwatch.retail.loading import SourceTable
+from tillwatch.retail.loading import SourceTable, constraint_report
 from tillwatch.retail.staging import Staging, stage_transactions
 from tillwatch.sources.inputs import read_input
 from tillwatch.sources.tables import StoredTable
@@ -149,8 +149,9 @@ def test_the_product_list_survives_csv(spark, tmp_path):
         "product_id,name,category,list_price\nA,Milk,dairy,1\n",
         "product_id,name,category,list_price\n",
         "product_id,product_name,category,list_price\nA,Milk,dairy,cheap\n",
+        "",
     ],
-    ids=["wrong header", "only a wrong header", "bad price"],
+    ids=["wrong header", "only a wrong header", "bad price", "no bytes"],
 )
 def test_a_refused_csv_leaves_the_product_list_as_it_was(spark, tmp_path, content):
     table = StoredTable(spark, f"{tmp_path}/list")
@@ -221,3 +222,17 @@ def test_the_revenue_baseline_learns_nothing_from_the_scored_week(spark):
         return tuples(baseline, "region", "expected_revenue")
 
     assert expected(1) == expected(10**9) == [("HN", 100.0)] * 7
+
+
+def test_the_constraint_report_counts_every_breach_of_a_row(spark):
+    rows = [
+        purchase("sound"),
+        purchase(None, quantity=-40_000),
+        purchase("b", quantity=0, region="far away"),
+    ]
+    assert tuples(constraint_report(table_of(spark, "pos_feed", rows)).where("violations > 0")) == [
+        ("missing_value", "transaction_id", 1, 3),
+        ("not_positive", "quantity", 2, 3),
+        ("too_large", "quantity", 1, 3),
+        ("too_large", "region", 1, 3),
+    ]

@@ -9,7 +9,7 @@ from tests.support import at, input_records, records, table_of, tuples
 from tillwatch.workflows import queries
 from tillwatch.workflows.durations import expected_durations
 from tillwatch.workflows.reporting import metric_lines
-from tillwatch.workflows.runs import run_slo_report
+from tillwatch.workflows.runs import run_slo_report, slo_attainment
 
 
 def attempt(number: int, seconds: float = 10, **changes) -> dict:
@@ -91,3 +91,14 @@ def test_slow_attempts_are_flagged_also_in_unseen_workflows(spark):
     flagged = expected_durations(table_of(spark, "task_runs", attempts), at(weeks=1))
     ten = pytest.approx(10)
     assert tuples(flagged) == [(5, 29, ten, False), (6, 31, ten, True), (7, 31, ten, True)]
+
+
+def test_attainment_is_the_share_of_good_runs_in_the_trailing_week(spark):
+    def on_day(day: int, seconds: float = 10, **changes) -> dict:
+        times = {"scheduled_at": at(days=day), "started_at": at(days=day)}
+        return attempt(day, ended_at=at(seconds, days=day), **times, **changes)
+
+    attempts = [on_day(0), on_day(1, 301), on_day(6, task_state="failed"), on_day(7), on_day(8)]
+    days = slo_attainment(run_slo_report(table_of(spark, "task_runs", attempts)))
+    shares = [share for _, share in tuples(days, "due_date", "attainment")]
+    assert shares == [1, 1 / 2, 1 / 3, 1 / 3, 2 / 3]

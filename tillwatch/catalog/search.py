@@ -2,6 +2,7 @@
 
 import unicodedata
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,7 @@ _K1, _B = 1.2, 0.75
 # What an occurrence counts, by where it is.
 _WEIGHTS = {"name": 3.0, "summary": 2.0, "columns": 1.0}
 
-# Words of these lengths tolerate one typing error, at this share of their score.
-_FUZZY_LENGTHS = (4, 32)
+# A word that is one typing error away earns this share of its score.
 _FUZZY_SHARE = 0.6
 
 _MAX_NAMED_WORDS = 200
@@ -57,9 +57,14 @@ def find_terms(tables: DataFrame, terms: Sequence[str]) -> DataFrame:
 
 
 class SearchIndex:
-    """An inverted index of the catalog, scored with BM25, blind to case and accents."""
+    """An inverted index of the catalog, scored with BM25, blind to case and accents.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Words of ``min_fuzzy_length`` letters or more tolerate one typing error. Shorter ones have too
+    many such neighbours for a guess to help.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, min_fuzzy_length: int = 4):
+        self._min_fuzzy_length = min_fuzzy_length
         self.postings = StoredTable(spark, f"{folder}/postings", sort_by=["word"])
         self.vocabulary = StoredTable(spark, f"{folder}/vocabulary")
 
@@ -112,10 +117,11 @@ class SearchIndex:
 
         Such words share a spelling with one letter left out, which makes the match an equi-join.
         """
-        known = self.vocabulary.read().withColumn("spelling", F.explode(_spellings("word")))
+        spellings = partial(_spellings, min_length=self._min_fuzzy_length)
+        known = self.vocabulary.read().withColumn("spelling", F.explode(spellings("word")))
         same_letters = F.sort_array(F.split("asked", "")) == F.sort_array(F.split("word", ""))
         near = materialize(
-            typed.withColumn("spelling", F.explode(_spellings("asked")))
+            typed.withColumn("spelling", F.explode(spellings("asked")))
             .join(known, "spelling")
             .where((F.levenshtein("asked", "word") <= 1) | same_letters)
             .drop("spelling")
@@ -148,9 +154,8 @@ def _words(*texts: ColumnOrName) -> Column:
     return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _spellings(word: str) -> Column:
-    """The word itself and, if its length allows for an error, each with one letter left out."""
-    places = F.sequence(F.lit(1), F.length(word))
-    shortened = F.transform(places, lambda place: F.overlay(word, F.lit(""), place, 1))
-    tolerant = F.length(word).between(*_FUZZY_LENGTHS)
-    return F.when(tolerant, F.array_union(F.array(word), shortened)).otherwise(F.array(word))
+def _spellings(word: str, min_length: int) -> Column:
+    """Hashes of the word itself and, if it is long enough, of each with one letter left out."""
+    places, whole = F.sequence(F.lit(1), F.length(word)), F.array(F.xxhash64(word))
+    shortened = F.transform(places, lambda place: F.xxhash64(F.overlay(word, F.lit(""), place, 1)))
+    return F.when(F.length(word) >= min_length, F.array_union(whole, shortened)).otherwise(whole)

@@ -144,12 +144,13 @@ FROM (SELECT DISTINCT *, scraped_at < max(scraped_at) OVER () - INTERVAL 360 HOU
 GROUP BY ALL"""
 
 GAUGE_AVERAGES = f"""{_MAPPED},
+last_lines AS (SELECT exporter, max(received_at) AS last_line FROM statsd_lines GROUP BY ALL),
 levels AS (
-    SELECT *, (lead(epoch_us(received_at)) OVER (PARTITION BY exporter, metric, labels
-                                                 ORDER BY received_at, line_id)
-               - epoch_us(received_at)) / 1e6 AS seconds
-    FROM mapped WHERE kind = 'g')
+    SELECT *, lead(received_at) OVER (PARTITION BY exporter, metric, labels
+                                      ORDER BY received_at, line_id) AS next_line,
+           (epoch_us(coalesce(next_line, last_line)) - epoch_us(received_at)) / 1e6 AS seconds
+    FROM mapped JOIN last_lines USING (exporter) WHERE kind = 'g')
 SELECT exporter, metric, labels, coalesce(sum(seconds), 0) AS observed_seconds,
-       sum(number * seconds) / sum(seconds) AS mean_level, max(number) AS max_level,
+       sum(number * seconds) / nullif(sum(seconds), 0) AS mean_level, max(number) AS max_level,
        coalesce(sum(seconds) FILTER (number = 0), 0) AS seconds_at_zero
-FROM levels WHERE seconds IS DISTINCT FROM 0 GROUP BY ALL"""
+FROM levels WHERE next_line IS DISTINCT FROM received_at GROUP BY ALL"""

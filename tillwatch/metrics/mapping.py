@@ -87,7 +87,7 @@ def map_names(
 ) -> DataFrame:
     """Add ``metric``, ``labels`` and ``buckets`` of the first rule that matches ``raw_name``.
 
-    All three are null if no rule matches.
+    All three are null if no rule matches. A star whose label name is null gives no label.
     """
     listed = mappings.orderBy("rule_order").select(*Mapping._fields).take(max_inline_rules + 1)
     if not 0 < len(listed) <= max_inline_rules:
@@ -113,8 +113,8 @@ def map_names(
 
 def _labels(rule: Mapping) -> Column:
     stars = (n for n, part in enumerate(rule.name_pattern.split("."), start=1) if part == "*")
-    pairs = zip(rule.label_names, map(name_segment, stars))
-    return F.concat_ws(",", *(F.concat(F.lit(f"{label}="), value) for label, value in pairs))
+    pairs = zip(map(F.lit, rule.label_names), map(name_segment, stars))
+    return F.concat_ws(",", *(F.concat(label, F.lit("="), value) for label, value in pairs))
 
 
 def _matched_by_join(rows: DataFrame, mappings: DataFrame) -> DataFrame:

@@ -57,7 +57,8 @@ def metric_scrape_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gauge_time_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time-weighted mean of each gauge, to show which pools and executors run out of slots."""
-    return statsd.gauge_averages(_mapped(spark, data_dir))
+    tables = (read_input(spark, data_dir, name) for name in ("statsd_lines", "metric_mappings"))
+    return statsd.gauge_averages(*tables)
 
 
 def scheduler_heartbeat_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from tillwatch.functions.times import (
     time_then_id,
 )
 from tillwatch.metrics.mapping import map_names
+from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.running import running
 from tillwatch.sources.scratch import materialize
 
@@ -119,15 +120,15 @@ def scrape_snapshots(mapped: DataFrame, scrape_seconds: int = SCRAPE_SECONDS) ->
     )
 
 
-def gauge_averages(mapped: DataFrame) -> DataFrame:
+def gauge_averages(lines: DataFrame, mappings: DataFrame) -> DataFrame:
     """Each gauge's mean level, weighted by how long each level lasted, and its time at zero.
 
-    A level lasts until the gauge's next line, so the last one has no weight. For a pool's open
-    slots, the time at zero is the time for which the pool was full.
+    A level lasts until the gauge's next line, and the last one until its exporter's last line of
+    any kind. For a pool's open slots, the time at zero is the time for which the pool was full.
     """
     gauge = ["exporter", "metric", "labels"]
     time, level = F.col("received_at"), F.col("level")
-    instants = mapped.where("kind = 'g'").groupBy(*gauge, "received_at")
+    instants = mapped_lines(lines, mappings).where("kind = 'g'").groupBy(*gauge, "received_at")
     levels = running(
         materialize(instants.agg(F.max_by("number", "line_id").alias("level"))),
         gauge,
@@ -136,7 +137,9 @@ def gauge_averages(mapped: DataFrame) -> DataFrame:
         inclusive=False,
         next_time=(F.min, time),
     )
-    seconds = F.zeroifnull(seconds_between(time, "next_time"))
+    last_lines = lines.groupBy("exporter").agg(F.max(time).alias("last_line"))
+    levels = lookup_join(levels, last_lines, ["exporter"])
+    seconds = seconds_between(time, F.coalesce("next_time", "last_line"))
     return levels.groupBy(*gauge).agg(
         F.sum(seconds).alias("observed_seconds"),
         F.try_divide(F.sum(level * seconds), F.sum(seconds)).alias("mean_level"),

@@ -20,7 +20,9 @@ def export_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: str = _PRODUCTS) -> DataFrame:
-    """Read CSV with a declared schema. A wrong header or a malformed value fails the job."""
+    """Read CSV with a declared schema. A missing or wrong header, or a bad value, fails the job."""
+    if spark.read.text(path).where("trim(value) != ''").isEmpty():
+        raise ValueError(f"{path} has no header line")
     # Spark takes "" for null unless null is spelled otherwise, so spell it as no file does.
     null_text = uuid.uuid4().hex
     return spark.read.csv(
