@@ -58,6 +58,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "model_nodes": [_node(dice, number) for number in range(40)],
         "schema_scans": dice.with_copies(_scans(dice)),
         "lineage_events": [_event(dice, event_id) for event_id in dice.sample(range(160), 160)],
+        "silences": [_silence(dice, silence_id) for silence_id in range(150)],
     }
 
 
@@ -295,3 +296,22 @@ def _event(dice: _Dice, event_id: int) -> dict:
         "outputs": [dataset(number), dataset(dice.pick(*[number] * 5, dice.choice(family)))],
     }
     return {"event_id": event_id, "received_at": dice.time(48), "payload": _damaged(dice, content)}
+
+
+def _silence(dice: _Dice, silence_id: int) -> dict:
+    def matcher() -> dict | None:
+        label = dice.pick("alertname", "severity", "subject", "subject", "project", "team")
+        value = _post(dice, 0).get(label) or ""
+        pattern = dice.pick("{}", "{:.2}.*", "x|{}", "{}x?", "(y|{})", ".+").format(value)
+        operator, text = dice.pick(("=", value), ("!=", value), ("=~", pattern), ("!~", pattern))
+        sound = {"label_name": label, "match_op": operator, "label_value": text}
+        faults = ({"match_op": "=="}, {"label_value": None}, {"match_op": "!~", "label_value": "["})
+        return dice.pick(None, *(sound | fault for fault in faults), *[sound] * 40)
+
+    start = dice.time()
+    return {
+        "silence_id": silence_id,
+        "matchers": dice.some([matcher() for _ in range(9)], 4),
+        "starts_at": dice.pick(None, *[start] * 20),
+        "ends_at": start + timedelta(seconds=dice.pick(-30, 0, 30, 300, 300, 600, 1200)),
+    }

@@ -1,5 +1,6 @@
 """Alert routing done the obvious way, check by check, to compare the Spark jobs with."""
 
+import re
 from collections import defaultdict
 from datetime import timedelta
 from itertools import groupby, zip_longest
@@ -8,8 +9,8 @@ FIVE_MINUTES = timedelta(minutes=5)
 _WAIT_SECONDS = {"critical": 10, "warning": 60}
 
 
-def active_periods(posts: list[dict]) -> list[tuple]:
-    """``(alertname, severity, subject, start, end)`` for each firing post that has an effect."""
+def active_periods(posts: list[dict], *labels: str) -> list[tuple]:
+    """``(alertname, severity, subject, start, end, *labels)`` for each effective firing post."""
 
     def alert_of(post: dict) -> tuple:
         return post["alertname"], post["severity"] or "", post["subject"]
@@ -23,18 +24,52 @@ def active_periods(posts: list[dict]) -> list[tuple]:
             if following:
                 end = min(end, following["received_at"])
             if post["post_status"] == "firing" and start < end:
-                periods.append((*alert, start, end))
+                periods.append((*alert, start, end, *map(post.get, labels)))
     return periods
 
 
-def messages(periods: list[tuple]) -> list[tuple]:
-    """``(alertname, severity, sent_at, active subjects)`` for each message, in that order."""
-    groups = defaultdict(list)
-    for name, severity, *period in periods:
-        groups[name, severity].append(period)
+def is_valid(silence: dict) -> bool:
+    try:
+        for matcher in silence["matchers"]:
+            if None in matcher.values() or matcher["match_op"] not in ("=", "!=", "=~", "!~"):
+                return False
+            if "~" in matcher["match_op"]:
+                re.compile(matcher["label_value"])
+        return bool(silence["matchers"]) and silence["starts_at"] < silence["ends_at"]
+    except (TypeError, AttributeError, re.error):
+        return False
 
-    def active(group: tuple, time) -> set:
-        return {subject for subject, start, end in groups.get(group, []) if start <= time < end}
+
+def audible_periods(posts: list[dict], silences: list[dict]) -> list[tuple]:
+    """What the valid silences leave of the :func:`active_periods`."""
+
+    def holds(labels: dict, label_name: str, match_op: str, label_value: str) -> bool:
+        found = labels.get(label_name) or ""
+        fits = re.fullmatch(label_value, found) if "~" in match_op else found == label_value
+        return bool(fits) == (match_op in ("=", "=~"))
+
+    valid, audible = list(filter(is_valid, silences)), []
+    for *alert, start, end, project in active_periods(posts, "project"):
+        labels = dict(zip(("alertname", "severity", "subject"), alert), project=project)
+        left = [(start, end)]
+        for silence in valid:
+            if all(holds(labels, **matcher) for matcher in silence["matchers"]):
+                before = [(a, min(b, silence["starts_at"])) for a, b in left]
+                after = [(max(a, silence["ends_at"]), b) for a, b in left]
+                left = [(a, b) for a, b in before + after if a < b]
+        audible += [(*alert, *period) for period in left]
+    return audible
+
+
+def messages(periods: list[tuple], audible: list[tuple] | None = None) -> list[tuple]:
+    """``(alertname, severity, sent_at, firing subjects)`` for each message, in that order."""
+    present, groups = defaultdict(list), defaultdict(list)
+    for grouped, listed in ((present, periods), (groups, periods if audible is None else audible)):
+        for name, severity, *period in listed:
+            grouped[name, severity].append(period)
+
+    def active(members: list, time) -> set:
+        return {subject for subject, start, end in members if start <= time < end}
 
     sent = []
     for (name, severity), members in sorted(groups.items()):
@@ -44,8 +79,9 @@ def messages(periods: list[tuple]) -> list[tuple]:
             check = starts[0] + timedelta(seconds=_WAIT_SECONDS.get(severity, 30))
             last_set, last_time = set(), None
             while True:
-                if not (severity == "warning" and active((name, "critical"), check)):
-                    now = active((name, severity), check)
+                now = active(members, check)
+                is_inhibited = severity == "warning" and active(present[name, "critical"], check)
+                if not is_inhibited and (now or not active(present[name, severity], check)):
                     if now != last_set or (now and check - last_time >= repeat):
                         sent.append((name, severity, check, now))
                         last_set, last_time = now, check

@@ -16,14 +16,15 @@ from tests.support import (
     values,
 )
 from tillwatch.alerts import expected_sql, queries
-from tillwatch.alerts.episodes import alert_spans, episodes
-from tillwatch.alerts.evaluation import alerts_from_samples, record_alerts, state_changes
+from tillwatch.alerts.episodes import active_groups, alert_spans, episodes, inhibition
+from tillwatch.alerts.evaluation import evaluate_and_record, state_changes
 from tillwatch.alerts.from_lines import alerts_from_lines
 from tillwatch.alerts.notifying import Outbox
+from tillwatch.alerts.rendering import message_bodies
 from tillwatch.alerts.settings import STANDARD, STANDARD_TEXT, parse_settings
-from tillwatch.metrics.ranges import LABELS
+from tillwatch.alerts.silences import SilencedRouting
 from tillwatch.plans.monitoring import MonitoringRun
-from tillwatch.plans.queries import slo_monitoring_run
+from tillwatch.plans.queries import daily_run_failure_alert, slo_monitoring_run
 from tillwatch.sources.tables import StoredTable
 
 
@@ -72,11 +73,23 @@ def test_a_rule_fires_only_once_it_has_held_also_across_midnight(spark):
 def test_evaluating_again_with_more_samples_updates_the_stored_alert(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     for readings, resolved_at in [({0: 0}, 330), ({0: 0}, 330), ({0: 0, 300: 0, 400: 1}, 420)]:
-        record_alerts(table, alerts_from_samples(up_samples(spark, readings)), LABELS)
+        evaluate_and_record(table, up_samples(spark, readings))
         stored = tuples(table.read(), "summary", "fired_at", "resolved_at")
         assert stored == [("The scheduler cannot be reached", at(120), at(resolved_at))]
 
 
+def test_late_samples_move_or_undo_a_stored_alert_and_leave_older_ones(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    for readings, beginnings in [
+        ({-9000: 0}, [-9000]),
+        ({60: 0, 120: 0}, [-9000, 60]),
+        ({0: 0, 60: 0, 120: 0}, [-9000, 0]),
+        ({0: 0, 60: 0, 70: 1, 120: 0, 130: 1}, [-9000]),
+    ]:
+        evaluate_and_record(table, up_samples(spark, readings))
+        assert values(table.read(), "active_at") == [at(seconds) for seconds in beginnings]
+
+
 def test_the_timeline_matches_sql_and_describes_each_breach(spark, data_dir):
     timeline = queries.alert_state_timeline(spark, data_dir)
     assert_matches_sql(timeline.drop("description"), expected_sql.WARNING_TIMELINE, data_dir)
@@ -213,3 +226,91 @@ def test_monitoring_again_stores_and_sends_nothing_twice(spark, tmp_path):
     assert monitoring.alerts.read().count() == 1
     openings = [body.splitlines()[0] for body in values(monitoring.outbox.table.read(), "body")]
     assert openings == ["*Alert:* A workflow run failed: e, daily"] * 2
+
+
+def test_more_posts_replace_a_message_that_was_only_a_guess(spark, tmp_path):
+    posts = [(seconds, "critical", name, "firing") for seconds, name in zip([0, 200, 250], "aab")]
+    outbox = Outbox(spark, str(tmp_path))
+    for known in (posts[:1], posts):
+        outbox.route(alert_spans(posts_of(spark, *known)))
+    sent = tuples(outbox.messages(), "sent_at", "firing_alerts")
+    assert sent == [(at(10), 1), (at(310), 2), (at(610), 0)]
+
+
+def test_inhibition_groups_and_bodies_worked_out_by_hand(spark):
+    warnings = [(seconds, "warning", name, "firing") for seconds, name in [(0, "b"), (250, "a")]]
+    spans = alert_spans(posts_of(spark, *warnings, (100, "critical", "c", "firing")))
+    inhibited = inhibition(spans)
+    assert tuples(inhibited, "subject", "inhibited_seconds", "inhibition", "first_free_at") == [
+        ("a", 150.0, "some", at(400)),
+        ("b", 200.0, "some", at(0)),
+    ]
+    assert tuples(active_groups(spans), "eval_time", "subjects", "receiver", "wait_seconds") == [
+        (at(0), "b", "slack-alerts", 60),
+        (at(300), "a", "slack-alerts", 60),
+        (at(300), "c", "slack-critical", 10),
+    ]
+    opening = (
+        "*Alert:* about c\n*Severity:* `critical`\n*Project:* \n*Description:*\n\n"
+        "*Started:* 2026-07-01 00:01:40 UTC\n"
+    )
+    assert tuples(message_bodies(spans).where("subject = 'c'"), "status", "body") == [
+        ("firing", f"{opening}---"),
+        ("resolved", f"{opening}*Resolved:* 2026-07-01 00:06:40 UTC\n---"),
+    ]
+
+
+def test_members_follow_from_the_plain_router(spark, data_dir):
+    periods = plain_router.active_periods(input_records(data_dir, "alert_posts"))
+    known = run_sql(expected_sql.EPISODES, data_dir).to_pylist()
+    known = [tuple(row.values())[:5] for row in known]
+    expected, listed_before = [], set()
+    for name, severity, sent_at, firing in plain_router.messages(periods):
+        for subject in firing | listed_before:
+            alert = name, severity, subject
+            start, end = max(row[3:] for row in known if row[:3] == alert and row[3] <= sent_at)
+            status = ("firing", start, None) if subject in firing else ("resolved", start, end)
+            expected.append((name, severity, sent_at, subject, *status))
+        listed_before = firing
+    assert tuples(queries.alert_message_members(spark, data_dir).drop("body")) == sorted(expected)
+
+
+def test_silenced_messages_equal_those_of_the_plain_router(spark, data_dir):
+    posts, silences = (input_records(data_dir, table) for table in ("alert_posts", "silences"))
+    periods, expected = plain_router.active_periods(posts), []
+    audible = plain_router.audible_periods(posts, silences)
+    sent = plain_router.messages(periods, audible)
+    for name, severity, time, firing in plain_router.counted(sent):
+        active = sum(row[:2] == (name, severity) and row[3] <= time < row[4] for row in periods)
+        message = receiver_of(severity), title_of(name, firing), firing, active - firing
+        expected.append((name, severity, time, *message))
+    assert audible != periods and tuples(queries.alert_silences(spark, data_dir)) == expected
+
+
+def test_a_message_lists_a_resolved_member_but_never_a_muted_one(spark, tmp_path):
+    posts = [(0, "critical", name, "firing") for name in "abc"]
+    posts += [(200, "critical", name, "firing") for name in "ab"]
+    matcher = {"label_name": "subject", "match_op": "=~", "label_value": "x|b+"}
+    period = {"starts_at": at(100), "ends_at": at(days=9999)}
+    silence = period | {"silence_id": 1, "matchers": [matcher]}
+    unclosed = silence | {"silence_id": 2, "matchers": [matcher | {"label_value": "[a"}]}
+    routing = SilencedRouting(spark, str(tmp_path))
+    routing.run(posts_of(spark, *posts), table_of(spark, "silences", [silence, unclosed]))
+
+    assert tuples(routing.quarantine.read(), "silence_id", "fault") == [(2, "malformed_expression")]
+    assert tuples(routing.muted.read()) == [("Lag", "critical", "b", 1, at(100), at(500))]
+    sent = tuples(routing.outbox.table.read(), "sent_at", "firing_alerts", "muted_alerts", "body")
+    assert [(*counts, re.findall(r"about (\w)", body)) for *counts, body in sent] == [
+        (at(10), 3, 0, ["a", "b", "c"]),
+        (at(310), 1, 1, ["a", "c"]),
+        (at(610), 0, 0, ["a"]),
+    ]
+
+
+def test_a_daily_run_that_its_gate_stops_reports_itself(spark, sample_dir):
+    failed, sound = records(daily_run_failure_alert(spark, sample_dir).orderBy("source_name"))
+    shown = ("run_state", "failed_step", "steps_succeeded", "title", "receiver")
+    assert [sound[name] for name in (*shown, "sent_at")] == ["success", None, 6, None, None, None]
+    told = "[FIRING:1] AirflowDagFailed", "slack-critical"
+    assert [failed[name] for name in shown] == ["failed", "test_staging", 2, *told]
+    assert failed["sent_at"].timestamp() == -(-failed["ended_at"].timestamp() // 30) * 30 + 10

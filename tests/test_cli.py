@@ -91,8 +91,9 @@ def test_the_life_of_a_log_store(run, stored):
     levels = stored("dashboard/figures").where("panel = 'level_distribution'")
     in_july = within(stored("lines"), at(), at(days=30)).where("project IS NOT NULL")
     assert sum(values(levels, "amount")) == in_july.count() > 0
+    assert not stored("dashboard/series").isEmpty()
 
-    run("maintain-logs --store OUT --now 2026-07-31 --keep-days 10")
+    assert "waiting: 1 files" in run("maintain-logs --store OUT --now 2026-07-31 --keep-days 10")
     assert str(min(values(stored("lines"), "log_date"))) == "2026-07-21"
     assert "log_date=2026-07-20" in run("list-superseded OUT/lines")
 
@@ -119,6 +120,7 @@ def test_a_stream_catches_up_and_stops(run, stored, data_root, tmp_path):
     shutil.copy(data_root / "sf0.001" / "lineage_events.parquet", tmp_path / "inbox")
     run("stream lineage --inbox OUT/inbox --output OUT")
     assert stored("jobs").count() > 0
+    assert "as_of" in run("show-stream lineage --output OUT")
 
 
 def test_a_named_query_can_be_saved(run, stored, data_root):

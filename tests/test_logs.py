@@ -94,6 +94,21 @@ def test_ingest_accounts_for_every_line_and_adds_none_twice(spark, store):
     assert tuples(store.lines.read(), "log_id", "level") == [(1, "info"), (2, "debug"), (7, "WARN")]
     assert store.lines.partitions() == ["2026-06-24", "2026-07-01"]
     assert tuples(store.quarantine.read(), "log_id", "envelope") == [(5, "not JSON")]
+    counted = dict(tuples(store.outcomes.read().groupBy("outcome").sum("lines")))
+    assert (counted["stored"], sum(counted.values())) == (3, 7)
+
+
+def test_the_newest_lines_are_picked_before_any_shuffle(spark, sample_dir):
+    for query in (queries.panel_error_stream, queries.panel_container_tails):
+        steps = re.findall(r"^\(\d+\) (\w+)", plan_of(query(spark, sample_dir)), re.MULTILINE)
+        assert steps.index("WindowGroupLimit") < steps.index("Exchange")
+
+
+def test_ingest_shuffles_the_lines_once(spark, store, monkeypatch):
+    plans = []
+    monkeypatch.setattr(store.lines, "append", lambda rows, arranged: plans.append(plan_of(rows)))
+    store.ingest(table_of(spark, "container_logs", [raw_row(1, "kept")]))
+    assert len(re.findall(r"^\(\d+\) Exchange", plans[0], re.MULTILINE)) == 1
 
 
 def test_maintenance_merges_files_without_changing_a_line(spark, store):

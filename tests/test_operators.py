@@ -110,8 +110,8 @@ def test_a_sliding_window_excludes_its_start_and_includes_its_end(spark):
     windows = sliding_totals(rows, ["key"], "time", 120, 60, n=F.count("*"))
     assert tuples(windows) == [(at(60), "a", 1), (at(120), "a", 2), (at(180), "a", 1)]
 
-    with pytest.raises(ValueError, match="multiple"):
-        sliding_totals(rows, ["key"], "time", 90, 60, n=F.count("*"))
+    with pytest.raises(ValueError, match="positive"):
+        sliding_totals(rows, ["key"], "time", 90, 0, n=F.count("*"))
 
 
 @pytest.mark.parametrize("shard_by", [None, "value"])

@@ -8,12 +8,14 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import at, purchase, records, table_of, tuples, values
+from tillwatch.functions.times import to_micros
 from tillwatch.operators.joins import lookup_join
 from tillwatch.sources import retention
 from tillwatch.sources.databases import as_scan, as_transactions
 from tillwatch.sources.files import ConcurrentWriteError, Journal
 from tillwatch.sources.inputs import declared_rows, on_all_cores, read_as
 from tillwatch.sources.metastore import CatalogSchema
+from tillwatch.sources.revising import MergedTable, replace_since
 from tillwatch.sources.scratch import (
     materialize,
     materialize_counted,
@@ -97,12 +99,36 @@ def test_inserting_absent_keys_twice_adds_them_once(spark, table):
     assert values(table.read(), "id") == [1, 2, 3]
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table):
-    table.append(rows_at(spark, 1, 30))
-    second_day = table.folders(["2026-07-02"])
-    table.upsert(rows_at(spark, 1, 2), lambda rows: rows.distinct())
-    assert values(table.read(), "id") == [1, 2, 30]
-    assert table.folders(["2026-07-02"]) == second_day
+def test_replacing_from_a_time_on_leaves_earlier_days_alone(spark, table):
+    table.append(rows_at(spark, 1, 29, 30, 60))
+    first_day = table.folders(["2026-07-01"])
+    replace_since(table, rows_at(spark, 31), F.unix_micros("time"), to_micros(at(hours=30)))
+    assert values(table.read(), "id") == [1, 29, 31]
+    assert table.folders(["2026-07-01"]) == first_day
+
+
+def test_compacting_appended_changes_merges_them_for_good(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), lambda rows: rows.distinct())
+    for hours in ([1, 2], [2, 3]):
+        table.append(rows_at(spark, *hours))
+    assert values(table.read(), "id") == [1, 2, 3]
+    table.compact()
+    assert values(table.read_changes(), "id") == [1, 2, 3]
+
+
+def test_reclaiming_waits_for_the_delay_and_frees_only_its_own_files(spark, tmp_path, table):
+    table.append(rows_at(spark, 1))
+    later_run = StoredTable(spark, str(tmp_path))
+    later_run.append(rows_at(spark, 30, 60))
+    retention.expire(later_run, "time", at(hours=48))
+    statuses = [
+        [folder.status for folder in retention.reclaim(later_run, at(hours=hours))]
+        for hours in (70, 71, 72, 72)
+    ]
+    assert statuses == [["waiting"] * 2] * 2 + [["left to delete", "freed"], ["left to delete"]]
+    assert len(parquet_files(tmp_path)) == 2
+    (left,) = retention.reclaim(StoredTable(spark, str(tmp_path)), at(hours=99))
+    assert left.withdrawn_at == at(hours=70) and left.files == 1 and left.size > 0
 
 
 @pytest.mark.parametrize("partition_by", ["day", None])
@@ -228,7 +254,14 @@ def test_an_information_schema_becomes_a_scan(spark):
         "db",
         "postgres",
         at(),
+        declared_rows(
+            spark,
+            [("shop", "sales", "", "All sales", ""), ("shop", "sales", "id", "", "shop.orders.id")],
+            f"{named}, column_name string, description string, target string",
+        ),
     )
+    noted = tuples(scan.where("table_kind = 'table'"), "description", "table_fields.refers_to")
+    assert noted == [("All sales", ["db.shop.orders.id", None])]
     assert scan.dtypes == table_of(spark, "schema_scans", []).dtypes
     assert tuples(scan, "table_fqn", "table_kind", "table_fields.field_name") == [
         ("db.shop.none", "view", None),

@@ -1,8 +1,7 @@
 """Streams under bad conditions: rows in any order, copies in other batches, and crashes."""
 
 import json
-from datetime import timedelta
-from itertools import count, pairwise
+from itertools import count
 from random import Random
 
 import pyarrow.parquet as pq
@@ -10,16 +9,29 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import plain_router
-from tests.support import assert_matches_sql, at, input_records, purchase, table_of, tuples, values
-from tillwatch.alerts.expected_sql import STATE_CHANGES
+from tests.support import (
+    assert_matches_sql,
+    at,
+    input_records,
+    purchase,
+    run_sql,
+    table_of,
+    tuples,
+    values,
+)
+from tillwatch.alerts.episodes import alert_spans
+from tillwatch.alerts.evaluation import alerts_from_samples, firing_spans
+from tillwatch.alerts.expected_sql import FIRED_ALERTS, STATE_CHANGES
+from tillwatch.alerts.notifying import Outbox
 from tillwatch.lineage.expected_sql import CURRENT_EDGES
 from tillwatch.logs.expected_sql import LINES_AND_ERRORS_BY_PROJECT, STORED_LINES
 from tillwatch.metrics.expected_sql import CURRENT_SERIES
+from tillwatch.metrics.ranges import LABELS
 from tillwatch.sources.files import Journal
 from tillwatch.sources.inputs import read_input
 from tillwatch.streaming import jobs, queries
-from tillwatch.streaming.alerts import AlertRouter, AlertStates
-from tillwatch.streaming.expected_sql import HOURLY_SALES, STAGED_FEED
+from tillwatch.streaming.alerts import AlertRouter, AlertStates, SloMonitoring
+from tillwatch.streaming.expected_sql import HOURLY_SALES, INTAKE_PER_MINUTE, STAGED_FEED
 from tillwatch.streaming.lineage import CurrentLineage
 from tillwatch.streaming.logs import LogCollection, LogIntake, LogRates
 from tillwatch.streaming.metrics import SeriesUpdates
@@ -28,6 +40,7 @@ from tillwatch.streaming.sales import FeedStaging, HourlySales
 _EXPECTED = {
     LogCollection: STORED_LINES,
     LogRates: LINES_AND_ERRORS_BY_PROJECT,
+    LogIntake: INTAKE_PER_MINUTE,
     FeedStaging: STAGED_FEED,
     HourlySales: HOURLY_SALES,
     SeriesUpdates: CURRENT_SERIES,
@@ -54,7 +67,8 @@ class Rig:
         pq.write_table(table, self.inbox / f"{next(self._numbers)}.parquet")
 
     def run(self) -> None:
-        self.job().start(str(self.inbox)).awaitTermination()
+        """Catch up, one file at a time."""
+        self.job().start(str(self.inbox), max_batch_bytes=1).awaitTermination()
 
     def crash_after_first_change(self) -> None:
         """Run until one table has published its part of a batch, and no further."""
@@ -81,7 +95,8 @@ def test_shuffled_batches_and_a_crash_do_not_change_the_result(spark, odd_dir, r
     rows = input_records(odd_dir, kind.input_table)
     Random(2).shuffle(rows)
 
-    rig.deliver(rows[1::3] + rows[2::3])
+    rig.deliver(rows[1::3])
+    rig.deliver(rows[2::3])
     rig.run()
     rig.deliver(rows[::3])
     rig.crash_after_first_change()
@@ -94,25 +109,70 @@ def test_the_replayed_router_equals_the_plain_one(spark, data_dir):
     assert tuples(sent) == plain_router.route(input_records(data_dir, "alert_posts"))
 
 
-def test_the_router_sends_as_it_goes_and_nothing_twice_after_a_crash(odd_dir, rig):
-    random = Random(4)
+def test_replayed_monitoring_equals_sql_rules_and_the_plain_router(spark, sample_dir):
+    alerts = map(dict.values, run_sql(FIRED_ALERTS, sample_dir).to_pylist())
+    periods = [(name, level, tuple(labels), a, b) for name, level, *labels, _, a, b, _ in alerts]
+    sent = tuples(queries.stream_slo_monitoring(spark, sample_dir), *_MESSAGE)
+    assert sent == plain_router.counted(plain_router.messages(periods))
+
+
+@pytest.mark.parametrize(
+    ("kind", "time", "spans_of"),
+    [
+        (AlertRouter, "received_at", alert_spans),
+        (SloMonitoring, "scraped_at", lambda rows: firing_spans(alerts_from_samples(rows), LABELS)),
+    ],
+    ids=["posts", "samples"],
+)
+def test_after_late_rows_and_a_crash_the_outbox_is_that_of_one_batch_run(
+    spark, odd_dir, rig, tmp_path, kind, time, spans_of
+):
+    """Each file reaches back into the one before, so open groups are picked up halfway."""
+    rows, random = input_records(odd_dir, kind.input_table), Random(4)
+    rows.sort(key=lambda row: row[time].timestamp() + random.randrange(1200))
+    third = len(rows) // 3
+    rig.use(kind)
+    rig.deliver(rows[:third])
+    rig.deliver(rows[third : 2 * third])
+    rig.run()
+    assert not rig.job().read().isEmpty()
+    rig.deliver(rows[2 * third :])
+    rig.crash_after_first_change()
+    rig.run()
+
+    at_once = Outbox(spark, f"{tmp_path}/at_once")
+    at_once.route(spans_of(read_input(spark, odd_dir, kind.input_table)))
+    assert tuples(rig.job().outbox.table.read()) == tuples(at_once.table.read())
+
+
+def test_the_router_keeps_a_repeat_timer_when_its_posts_come_newest_first(rig):
     lasting = {"alertname": "Down", "severity": "critical", "subject": "a", "post_status": "firing"}
-    posts = input_records(odd_dir, "alert_posts")[:250]
-    posts += [lasting | {"post_id": 900 + n, "received_at": at(n * 240)} for n in range(-25, 25)]
-    posts.sort(key=lambda post: post["received_at"] + timedelta(seconds=random.randrange(90)))
-    rig.use(AlertRouter, lateness_seconds=90)
-
-    sent_so_far = []
-    for start, end in pairwise([0, 60, 150, 300]):
-        rig.deliver(posts[start:end])
-        if start == 60:
-            rig.crash_after_first_change()
+    posts = [lasting | {"post_id": n, "received_at": at(n * 240)} for n in range(-25, 25)]
+    rig.use(AlertRouter)
+    for part in (posts[20:40], posts[:20], posts[40:]):
+        rig.deliver(part)
+    rig.run()
+    assert tuples(rig.job().read(), *_MESSAGE) == plain_router.route(posts)
+
+
+@pytest.mark.parametrize("kind", [SeriesUpdates, CurrentLineage, AlertStates])
+def test_a_small_batch_writes_little_however_much_is_stored(sample_dir, rig, tmp_path, kind):
+    rows, written = input_records(sample_dir, kind.input_table), []
+    rig.use(kind)
+    for part in (rows[3:], rows[:3]):
+        rig.deliver(part)
         rig.run()
-        sent_so_far.append(rig.job().read().count())
-    rig.job().drain()
+        files = (tmp_path / "job").rglob("*.parquet")
+        written.append(sum(pq.read_metadata(file).num_rows for file in files))
+    assert written[0] > 100 and written[1] - written[0] < 10
 
-    assert 0 < sent_so_far[0] < sent_so_far[1] < sent_so_far[2]
-    assert tuples(rig.job().outbox.table.read(), *_MESSAGE) == plain_router.route(posts)
+
+def test_the_staging_state_holds_no_payload(spark, rig, tmp_path):
+    rig.use(FeedStaging)
+    rig.deliver([purchase("a", feed_id=5), purchase("a", feed_id=4)])
+    rig.run()
+    state = spark.read.format("statestore").load(f"{tmp_path}/job/_position")
+    assert tuples(state, "key.*", "value.*") == [("a", 4, 2, at().date())]
 
 
 def test_an_earlier_message_moves_a_sale_to_its_own_hour(rig):
@@ -154,7 +214,7 @@ def test_a_running_job_merges_and_removes_its_own_small_files(rig, tmp_path, mon
     assert len(list((tmp_path / "job" / "staged").rglob("*.parquet"))) == 1
 
 
-def test_intake_is_counted_once_and_until_its_minute_is_a_week_old(rig):
+def test_intake_is_counted_once_however_late(rig):
     def arrival(**delay) -> dict:
         return {"container_name": "/a", "received_at": at(**delay), "envelope": "é"}
 
@@ -165,7 +225,7 @@ def test_intake_is_counted_once_and_until_its_minute_is_a_week_old(rig):
     rig.crash_after_first_change()
     rig.run()
     counted = tuples(rig.job().read(), "minute", "lines", "bytes")
-    assert counted == [(at(), 1, 2), (at(hours=2), 2, 4), (at(hours=169), 1, 2)]
+    assert counted == [(at(), 2, 4), (at(hours=2), 2, 4), (at(hours=169), 1, 2)]
 
 
 def test_the_intake_of_a_batch_is_limited_and_json_can_arrive(rig):

@@ -19,15 +19,13 @@ from tillwatch.sources.scratch import materialize
 BLOCK_MICROS = HOUR * MICROS
 SPAN = [*ALERT, "span_start", "span_end"]
 
+# The end of a span that lasts until another one supersedes it.
+FOREVER = 2**62
 
-def post_spans(
-    posts: DataFrame, routing: Routing = STANDARD.routing, not_before: int | None = None
-) -> DataFrame:
-    """Each post as a span: a firing one lasts until it times out, any other is empty.
 
-    Posts from before ``not_before`` take effect only then.
-    """
-    start = F.greatest(F.unix_micros("received_at"), F.lit(not_before))
+def post_spans(posts: DataFrame, routing: Routing = STANDARD.routing) -> DataFrame:
+    """Each post as a span: a firing one lasts until it times out, any other is empty."""
+    start = F.unix_micros("received_at")
     lasts = F.when(F.col("post_status") == "firing", routing.resolve_seconds * MICROS).otherwise(0)
     return posts.fillna({"severity": ""}).select(
         *ALERT,
@@ -38,23 +36,19 @@ def post_spans(
     )
 
 
-def join_post_spans(spans: DataFrame, *carried: str) -> DataFrame:
-    """Join the spans of posts into episodes, keeping the first value of the ``carried`` columns.
-
-    Of an alert's posts at the same instant, the last decides.
-    """
-    kept = ("details", *carried)
+def join_post_spans(spans: DataFrame) -> DataFrame:
+    """Join the spans of posts into episodes. Of posts at one instant, the last decides."""
     is_firing = F.col("span_end") > F.col("span_start")
     per_instant = (
         spans.groupBy(*ALERT, "span_start")
         .agg(
-            *(F.max_by(column, "post_order").alias(column) for column in ("span_end", *kept)),
+            *(F.max_by(column, "post_order").alias(column) for column in ("span_end", "details")),
             F.count_if(is_firing).alias("firing_posts"),
         )
         .withColumn("firing_posts", F.when(is_firing, F.col("firing_posts")).otherwise(0))
         .withColumn("timed_out", is_firing)
     )
-    summaries = dict.fromkeys(kept, of_first) | {"firing_posts": F.sum, "timed_out": of_last}
+    summaries = {"details": of_first, "firing_posts": F.sum, "timed_out": of_last}
     return chain_spans(per_instant, ALERT, BLOCK_MICROS, **summaries)
 
 
@@ -117,19 +111,28 @@ def inhibition(spans: DataFrame, routing: Routing = STANDARD.routing) -> DataFra
     )
 
 
+def group_members(spans: DataFrame, routing: Routing = STANDARD.routing) -> DataFrame:
+    """Each alert that is active at each multiple of the check interval, and its receiver."""
+    step = routing.check_seconds * MICROS
+    first, last = ceil_div("span_start", step), ceil_div("span_end", step) - 1
+    return (
+        spans.where(first <= last)
+        .withColumn("slot", F.explode(F.sequence(first, last)))
+        .select(slot_time(F.col("slot"), routing.check_seconds).alias("eval_time"), *ALERT)
+        .withColumn("receiver", routing.setting("receiver"))
+    )
+
+
 def active_groups(spans: DataFrame, routing: Routing = STANDARD.routing) -> DataFrame:
     """The groups with an active alert at each multiple of the check interval, and their routes.
 
     ``subjects`` is one text per group and instant, so it grows with the alerts that are active at
-    once. Leave it out of the selection, and Spark computes only the map-side counts.
+    once. For large groups, leave it out of the selection, or use :func:`group_members`.
     """
-    step = routing.check_seconds * MICROS
-    first, last = ceil_div("span_start", step), ceil_div("span_end", step) - 1
     route = {name: routing.setting(name) for name in ("receiver", "wait_seconds", "repeat_seconds")}
     return (
-        spans.where(first <= last)
-        .select(*ALERT, F.explode(F.sequence(first, last)).alias("slot"))
-        .groupBy(slot_time(F.col("slot"), routing.check_seconds).alias("eval_time"), *GROUP)
+        group_members(spans, routing)
+        .groupBy("eval_time", *GROUP)
         .agg(
             F.count("*").cast("int").alias("alerts"),
             F.array_join(F.sort_array(F.collect_list("subject")), ",").alias("subjects"),

@@ -8,13 +8,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.alerts.episodes import FOREVER
 from tillwatch.alerts.routing import GROUP
 from tillwatch.alerts.rules import RuleGroup
 from tillwatch.alerts.settings import STANDARD
-from tillwatch.functions.columns import one_row_each, record
-from tillwatch.functions.times import slot_time
+from tillwatch.functions.columns import is_true, one_row_each, record
+from tillwatch.functions.times import shifted, slot_time
 from tillwatch.metrics.ranges import BLOCK_SLOTS, LABELS, STEP_SECONDS, signal_values
+from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.spans import chain_spans
+from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import StoredTable
 
 ANNOTATIONS = ["team", "project", "summary", "description", "runbook", "dashboard"]
@@ -39,6 +42,11 @@ def alerts_from_samples(samples: DataFrame, rules: RuleGroup = STANDARD.rules) -
 
 def state_changes(samples: DataFrame, rules: RuleGroup = STANDARD.rules) -> DataFrame:
     """Every change between inactive, pending and firing, up to the last one after the data."""
+    return valued_state_changes(samples, rules).drop("fired_value")
+
+
+def valued_state_changes(samples: DataFrame, rules: RuleGroup = STANDARD.rules) -> DataFrame:
+    """The :func:`state_changes`, with the ``fired_value`` of each change to firing."""
     start, end = F.col("span_start"), F.col("span_end")
     fires = start + rules.setting("hold_slots")
     changes = one_row_each(
@@ -48,9 +56,15 @@ def state_changes(samples: DataFrame, rules: RuleGroup = STANDARD.rules) -> Data
     )
     return (
         _breaches(samples, rules)
-        .select("alertname", *LABELS, changes)
+        .select("alertname", *LABELS, "fired_value", changes)
         .where("slot IS NOT NULL")
-        .select("alertname", *LABELS, _time_of(F.col("slot")).alias("changed_at"), "new_state")
+        .select(
+            "alertname",
+            *LABELS,
+            _time_of(F.col("slot")).alias("changed_at"),
+            "new_state",
+            F.when(F.col("new_state") == "firing", F.col("fired_value")).alias("fired_value"),
+        )
     )
 
 
@@ -58,7 +72,6 @@ def fired_alerts(breaches: DataFrame, labels: Sequence[str], rules: RuleGroup) -
     """Turn the breaches that outlast their rule's hold into annotated alerts."""
     start, end = F.col("span_start"), F.col("span_end")
     fires = start + rules.setting("hold_slots")
-    annotations = {name: rules.setting(name) for name in ANNOTATIONS}
     return (
         breaches.where(fires < end)
         .select(
@@ -70,24 +83,73 @@ def fired_alerts(breaches: DataFrame, labels: Sequence[str], rules: RuleGroup) -
             _time_of(end).alias("resolved_at"),
             "fired_value",
         )
-        .withColumns(annotations | {"description": rules.described("fired_value")})
+        .withColumns(_annotations(rules))
     )
 
 
-def record_alerts(table: StoredTable, alerts: DataFrame, labels: Sequence[str]) -> None:
-    """Store alerts. One that is stored already is updated, as more data may have moved its end."""
-    table.replace_keys(alerts, ["alertname", *labels, "active_at"])
+def evaluated_ranges(
+    rows: DataFrame, keys: Sequence[str], time: str, rules: RuleGroup = STANDARD.rules
+) -> DataFrame:
+    """Per key, the stretch of time in which an evaluation of ``rows`` can let a breach begin."""
+    last = shifted(F.max(time), rules.memory_seconds)
+    return rows.groupBy(*keys).agg(F.min(time).alias("range_start"), last.alias("range_end"))
+
+
+def record_alerts(
+    table: StoredTable, alerts: DataFrame, labels: Sequence[str], evaluated: DataFrame
+) -> None:
+    """Store alerts in place of those that began within the :func:`evaluated_ranges`.
+
+    More data can move either end of an alert, or undo it. One that began before its range stays,
+    unless a new alert overlaps it.
+    """
+    if table.folders():
+        alerts, alert = materialize(alerts), ["alertname", *labels]
+        beginnings = alerts.groupBy(*alert).agg(F.min("active_at").alias("first_new"))
+        stored = lookup_join(table.read(), evaluated, evaluated.columns[:-2], "left")
+        is_outdated = F.expr(
+            "active_at BETWEEN range_start AND range_end "
+            "OR active_at <= first_new AND first_new < resolved_at"
+        )
+        kept = lookup_join(stored, beginnings, alert, "left").where(~is_true(is_outdated))
+        alerts = alerts.unionByName(kept.select(*alerts.columns))
+    table.replace(alerts)
+
+
+def evaluate_and_record(
+    table: StoredTable, samples: DataFrame, rules: RuleGroup = STANDARD.rules
+) -> None:
+    """Store the :func:`alerts_from_samples`, in place of what fewer of these samples had shown."""
+    evaluated = evaluated_ranges(samples, LABELS, "scraped_at", rules)
+    record_alerts(table, alerts_from_samples(samples, rules), LABELS, evaluated)
 
 
 def firing_spans(alerts: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Fired alerts as the spans that the router takes. Their labels become the subject."""
+    return _as_spans(alerts, labels, F.unix_micros("fired_at"), F.unix_micros("resolved_at"))
+
+
+def change_spans(changes: DataFrame, rules: RuleGroup) -> DataFrame:
+    """The :func:`valued_state_changes` as spans of posts: firing lasts until the next change."""
+    time = F.unix_micros("changed_at")
+    end = F.when(F.col("new_state") == "firing", FOREVER).otherwise(time)
+    annotated = changes.withColumns({"severity": rules.setting("severity"), **_annotations(rules)})
+    return _as_spans(annotated, LABELS, time, end).withColumn("post_order", F.lit(0))
+
+
+def _annotations(rules: RuleGroup) -> dict[str, Column]:
+    settings = {name: rules.setting(name) for name in ANNOTATIONS}
+    return settings | {"description": rules.described("fired_value")}
+
+
+def _as_spans(alerts: DataFrame, labels: Sequence[str], start: Column, end: Column) -> DataFrame:
     concerning = F.concat_ws(", ", *(F.nullif(label, F.lit("")) for label in labels))
     summary = F.concat_ws(": ", "summary", concerning).alias("summary")
     return alerts.select(
         *GROUP,
         F.to_json(F.struct(*labels)).alias("subject"),
-        F.unix_micros("fired_at").alias("span_start"),
-        F.unix_micros("resolved_at").alias("span_end"),
+        start.alias("span_start"),
+        end.alias("span_end"),
         F.struct("project", summary, "description", "runbook", "dashboard").alias("details"),
     )
 

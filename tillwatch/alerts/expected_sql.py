@@ -162,3 +162,10 @@ SELECT alertname, severity, subject, starts_at, status,
 FROM (SELECT *, unnest(['firing', 'resolved']) AS status FROM episodes)
 JOIN posts USING (alertname, severity, subject) WHERE received_at = starts_at
 QUALIFY post_id = max(post_id) OVER (PARTITION BY alertname, severity, subject, starts_at)"""
+
+GROUP_MEMBERS = f"""
+SELECT to_timestamp(unnest(range((epoch_us(starts_at) + 299999999) // 300000000,
+                                 (epoch_us(ends_at) + 299999999) // 300000000)) * 300) AS eval_time,
+       alertname, severity, subject,
+       if(severity = 'critical', 'slack-critical', 'slack-alerts') AS receiver
+FROM ({EPISODES})"""

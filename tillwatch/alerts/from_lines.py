@@ -7,7 +7,7 @@ the events themselves are counted. An exporter's rules end five minutes after it
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.alerts.evaluation import fired_alerts
+from tillwatch.alerts.evaluation import evaluated_ranges, fired_alerts, record_alerts
 from tillwatch.alerts.rules import RuleGroup
 from tillwatch.alerts.settings import STANDARD
 from tillwatch.functions.columns import first_match, look_up, with_computed
@@ -19,6 +19,7 @@ from tillwatch.operators.joins import lookup_join, union_all
 from tillwatch.operators.running import running
 from tillwatch.operators.spans import chain_spans, of_first, per_position
 from tillwatch.sources.scratch import materialize
+from tillwatch.sources.tables import StoredTable
 
 LINE_LABELS = ["exporter", "dag_id"]
 LINGER_SECONDS = 5 * MINUTE
@@ -67,6 +68,14 @@ def alerts_from_lines(lines: DataFrame, rules: RuleGroup = STANDARD.rules) -> Da
     return fired_alerts(breaches, LINE_LABELS, rules)
 
 
+def count_and_record(
+    table: StoredTable, lines: DataFrame, rules: RuleGroup = STANDARD.rules
+) -> None:
+    """Store the :func:`alerts_from_lines`, in place of what fewer of these lines had shown."""
+    evaluated = evaluated_ranges(lines, ["exporter"], "received_at", rules)
+    record_alerts(table, alerts_from_lines(lines, rules), LINE_LABELS, evaluated)
+
+
 def _events_per_slot(lines: DataFrame, in_range: RuleGroup) -> DataFrame:
     """Sum up the lines that count at the same instants. Others only show that an exporter lives."""
     kind, is_event = F.col("kind"), F.isnotnull("signal")

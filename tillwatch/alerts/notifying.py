@@ -4,9 +4,11 @@ When a group is checked depends only on whether any of its alerts is active, and
 sends depends only on the size and a 64-bit fingerprint of the active set. Both are aggregated in
 parallel, so a group may hold any number of alerts; only the timers run per group. Nothing is
 delivered from here: messages go to an outbox table.
+
+Where silences apply, ``audible`` holds the parts of the active spans that are not muted.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.alerts import timers
@@ -15,81 +17,138 @@ from tillwatch.alerts.rendering import alert_block, title
 from tillwatch.alerts.routing import ALERT, GROUP, Routing
 from tillwatch.alerts.settings import STANDARD
 from tillwatch.functions.arithmetic import ceil_div, floor_div
-from tillwatch.functions.columns import one_row_each, record
-from tillwatch.functions.times import MICROS
-from tillwatch.operators.joins import union_all
+from tillwatch.functions.columns import is_true, one_row_each, record
+from tillwatch.functions.times import MICROS, utc_date
+from tillwatch.operators.joins import lookup_join, union_all
+from tillwatch.operators.ranking import first_row
 from tillwatch.operators.spans import of_first, union_spans
 from tillwatch.operators.sweep import sweep_groups
+from tillwatch.sources.revising import replace_since
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import StoredTable
 
 ALERTS_PER_PAGE = 50
 
+DECISION = (
+    "check_at bigint, opened_at bigint, firing_alerts int, muted_alerts int, previous_at bigint, "
+    "previous_alerts int"
+)
 _OUTBOX = (
     "alertname string, severity string, sent_at timestamp, receiver string, firing_alerts int, "
-    "title string, color string, page int, body string"
+    "muted_alerts int, title string, color string, page int, body string, sent_date date"
 )
+_MESSAGE = [*GROUP, "check_at", "firing_alerts", "muted_alerts", "previous_alerts"]
 
 
 class Outbox:
-    """The messages to deliver. A message that lists many alerts takes several rows, its pages."""
+    """The messages to deliver, by day. A message that lists many alerts takes several rows.
+
+    It always holds what the alerts known so far lead to, up to the close of every group. So a
+    message is provisional until its ``sent_at`` has passed, and only then due for delivery.
+    """
 
     def __init__(self, spark: SparkSession, path: str, routing: Routing = STANDARD.routing):
-        self.table, self.routing = StoredTable(spark, path, _OUTBOX), routing
+        self.table, self.routing = StoredTable(spark, path, _OUTBOX, "sent_date"), routing
 
-    def route(self, spans: DataFrame) -> None:
-        """Write all messages that the active spans lead to, except those written before.
+    def route(self, spans: DataFrame, audible: DataFrame | None = None) -> DataFrame:
+        """Publish the messages that all active spans lead to, and return their :func:`members`.
 
-        The spans are taken as final. While posts still arrive, use the streaming router instead.
+        They take the place of those that an earlier call derived from fewer spans.
         """
         spans = materialize(spans.select(*SPAN, "details"))
-        pages = message_pages(materialize(decide(spans, self.routing)), spans, self.routing)
-        self.table.insert_absent(pages, [*GROUP, "sent_at"])
+        decisions = decide(spans, self.routing, audible)
+        listed = members(decisions, spans, self.routing, audible)
+        self.table.replace(message_pages(listed, self.routing))
+        return listed
+
+    def revise(self, decisions: DataFrame, spans: DataFrame, since: int) -> None:
+        """Put the messages of ``decisions`` in place of those from ``since`` on."""
+        pages = message_pages(members(decisions, spans, self.routing), self.routing)
+        replace_since(self.table, pages, F.unix_micros("sent_at"), since)
 
     def messages(self) -> DataFrame:
         """One row per message, without its body."""
-        return self.table.read().drop("page", "body").distinct()
+        return self.table.read().drop("muted_alerts", "page", "body", "sent_date").distinct()
 
 
-def decide(spans: DataFrame, routing: Routing, resume_at: int | None = None) -> DataFrame:
-    """The checks at which a group sends or closes; see :func:`tillwatch.alerts.timers.decisions`.
+def decide(spans: DataFrame, routing: Routing, audible: DataFrame | None = None) -> DataFrame:
+    """The checks at which a group sends or closes; see :func:`timers.decisions`."""
+    spans = _with_roles(spans.select(*SPAN), audible)
+    return _decisions(spans, _checks(_edges(spans, routing), routing), routing)
 
-    To go on from ``resume_at``, pass the spans that outlast their group's last decision before it.
-    Those that this decision listed as firing carry its time in ``notified_at``.
+
+def decide_again(spans: DataFrame, routing: Routing, since: int, outdated: DataFrame) -> DataFrame:
+    """The decisions from ``since`` on, for spans that have not changed before that time.
+
+    ``outdated`` holds the former decisions from then on. The first one of a group tells whether it
+    was open, in which rhythm it is checked, and when it last sent; ``spans`` must reach back so
+    far.
     """
-    checks = _checks(spans, routing, resume_at)
-    if resume_at is not None:
-        notified = spans.where("notified_at IS NOT NULL")
-        last_sent = notified.selectExpr(*GROUP, "notified_at AS check_at")
-        checks = checks.unionByName(last_sent.distinct())
-    checks = materialize(checks)
+    interval, opened_at = routing.check_seconds * MICROS, F.col("opened_at")
+    open_groups = first_row(outdated, GROUP, "check_at").where(opened_at < since)
+    first_check = opened_at + routing.micros("wait_seconds")
+    due = F.greatest(first_check, F.pmod(first_check - since, F.lit(interval)) + since)
+    reopenings = open_groups.select("alertname", one_row_each(_edge(opened_at, due=due)))
+    last_messages = open_groups.selectExpr(*GROUP, "previous_at AS check_at", "opened_at").dropna()
 
-    # The checks themselves are added so that those which find nothing have a row too.
-    found = union_all([_active_at(spans.select(*SPAN), checks, "check_at", routing), checks])
-    findings = found.groupBy(*GROUP, "check_at").agg(
-        F.count("subject").alias("firing"),
-        F.bit_xor(F.xxhash64("subject")).alias("fingerprint"),
-        routing.micros("repeat_seconds").alias("repeat"),
+    spans = _with_roles(spans.select(*SPAN), None)
+    ahead = spans.where(F.col("span_end") > since)
+    ahead = ahead.withColumn("span_start", F.greatest("span_start", F.lit(since)))
+    checks = _checks(_edges(ahead, routing).unionByName(reopenings), routing)
+    decisions = _decisions(spans, checks.unionByName(last_messages), routing)
+    return decisions.where(F.col("check_at") >= since)
+
+
+def members(
+    decisions: DataFrame, spans: DataFrame, routing: Routing, audible: DataFrame | None = None
+) -> DataFrame:
+    """Each alert that a message lists, whether it ``is_firing``, and its latest span by then.
+
+    A message lists the alerts that are firing, and those that were in the message before and have
+    ended since. A muted alert is neither.
+    """
+    is_audible, is_present = F.col("is_audible"), F.col("is_present")
+    sending = decisions.where("firing_alerts > 0 OR previous_at IS NOT NULL")
+    since = F.coalesce("previous_at", "check_at")
+    span = F.struct("span_start", "span_end", "details")
+    return (
+        _active_during(_with_roles(spans, audible), sending, since, routing)
+        .groupBy(*_MESSAGE, "subject")
+        .agg(
+            F.bool_or(is_audible & _covers("check_at")).alias("is_firing"),
+            F.bool_or(is_audible & _covers("previous_at")).alias("was_firing"),
+            F.bool_or(is_present & _covers("check_at")).alias("is_active"),
+            F.max_by(span, F.when(is_present, F.col("span_start"))).alias("latest"),
+        )
+        .where("is_firing OR (was_firing AND NOT is_active)")
+        .select(*_MESSAGE, "subject", "is_firing", "latest.*")
+        .withColumn("body", alert_block(F.col("firing_alerts") == 0))
     )
-    return sweep_groups(
-        findings,
-        GROUP,
-        ["check_at", "firing", "fingerprint", "repeat"],
-        timers.decisions,
-        "check_at bigint, firing_alerts int, listed_at bigint, listed_alerts bigint",
+
+
+def member_report(listed: DataFrame) -> DataFrame:
+    """The :func:`members` of all messages, with their status and times as readers see them."""
+    is_firing = F.col("is_firing")
+    return listed.select(
+        *GROUP,
+        F.timestamp_micros("check_at").alias("sent_at"),
+        "subject",
+        F.when(is_firing, "firing").otherwise("resolved").alias("member_status"),
+        F.timestamp_micros("span_start").alias("starts_at"),
+        F.when(~is_firing, F.timestamp_micros("span_end")).alias("ends_at"),
+        "body",
     )
 
 
-def message_pages(decisions: DataFrame, spans: DataFrame, routing: Routing) -> DataFrame:
-    """The outbox rows of the decisions that send. A page holds about 50 alerts at most."""
-    is_resolved = F.col("firing_alerts") == 0
-    page = F.pmod(F.xxhash64("subject"), ceil_div("listed_alerts", ALERTS_PER_PAGE)) + 1
-    blocks = F.collect_list(record(subject=F.col("subject"), text=alert_block(is_resolved)))
-    color = F.when(is_resolved, routing.setting("resolved_color"))
+def message_pages(listed: DataFrame, routing: Routing) -> DataFrame:
+    """The outbox rows for :func:`members`. A page holds about 50 firing alerts at most."""
+    pages = ceil_div(F.greatest("firing_alerts", "previous_alerts"), ALERTS_PER_PAGE)
+    page = F.pmod(F.xxhash64("subject"), pages) + 1
+    blocks = F.sort_array(F.collect_list(F.struct("subject", "body")))
+    color = F.when(F.col("firing_alerts") == 0, routing.setting("resolved_color"))
     return (
-        _active_at(spans, decisions.where("listed_at IS NOT NULL"), "listed_at", routing)
-        .groupBy(*GROUP, "check_at", "firing_alerts", page.cast("int").alias("page"))
-        .agg(F.array_join(F.sort_array(blocks)["text"], "\n").alias("body"))
+        listed.groupBy(*_MESSAGE, page.cast("int").alias("page"))
+        .agg(F.array_join(blocks["body"], "\n").alias("body"))
         .withColumns(
             {
                 "sent_at": F.timestamp_micros("check_at"),
@@ -98,6 +157,7 @@ def message_pages(decisions: DataFrame, spans: DataFrame, routing: Routing) -> D
                 "color": color.otherwise(routing.setting("firing_color")),
             }
         )
+        .withColumn("sent_date", utc_date("sent_at"))
     )
 
 
@@ -110,7 +170,7 @@ def delivery_delays(spans: DataFrame, routing: Routing = STANDARD.routing) -> Da
     sent = decide(spans, routing).where("firing_alerts > 0").select(*GROUP, "check_at")
     first_sent = F.min("check_at")
     return (
-        union_all([spans, _active_at(spans, sent, "check_at", routing)])
+        union_all([spans, _active_during(spans, sent, F.col("check_at"), routing)])
         .groupBy(*ALERT, "span_start")
         .agg(
             F.timestamp_micros("span_start").alias("starts_at"),
@@ -121,46 +181,84 @@ def delivery_delays(spans: DataFrame, routing: Routing = STANDARD.routing) -> Da
     )
 
 
-def _checks(spans: DataFrame, routing: Routing, resume_at: int | None) -> DataFrame:
-    """Every check that takes place."""
-    interval = routing.check_seconds * MICROS
-    start, end, severity = F.col("span_start"), F.col("span_end"), F.col("severity")
-    due = start + routing.micros("wait_seconds")
-    if resume_at is not None:
-        # The checks since the last decision changed nothing: keep their rhythm and leave them out.
-        due = F.coalesce("notified_at", due)
-        due = F.greatest(due, F.pmod(due - resume_at, F.lit(interval)) + resume_at)
-    busy = union_spans(spans.withColumn("due", due), GROUP, BLOCK_MICROS, due=of_first)
-
-    silenced = routing.silenced()
+def _with_roles(spans: DataFrame, audible: DataFrame | None) -> DataFrame:
+    present = spans.withColumns({"is_present": F.lit(True), "is_audible": F.lit(audible is None)})
+    if audible is None:
+        return present
+    roles = {"is_present": F.lit(False), "is_audible": F.lit(True)}
+    return union_all([present, audible.select(*SPAN).withColumns(roles)])
+
+
+def _covers(time: str) -> Column:
+    return is_true((F.col("span_start") <= F.col(time)) & (F.col(time) < F.col("span_end")))
+
+
+def _edge(at: Column, **changes: object) -> Column:
+    unchanged = {"audibility": 0, "presence": 0, "inhibition": 0, "due": None}
+    return record(at=at, **({"severity": F.col("severity")} | unchanged | changes))
+
+
+def _edges(spans: DataFrame, routing: Routing) -> DataFrame:
+    """Where each group's merged periods begin and end, and those of the group that inhibits it."""
+    start, end, silenced = F.col("span_start"), F.col("span_end"), routing.silenced()
+    audible, present = (F.col(role).cast("int") for role in ("is_audible", "is_present"))
+    due = F.when(F.col("is_audible"), start + routing.micros("wait_seconds"))
+    keys = [*GROUP, "is_audible", "is_present"]
+    busy = union_spans(spans.withColumn("due", due), keys, BLOCK_MICROS, due=of_first)
     edges = one_row_each(
-        record(severity=severity, at=start, activity=1, inhibition=0, due=F.col("due")),
-        record(severity=severity, at=end, activity=-1, inhibition=0, due=None),
-        record(severity=silenced, at=start, activity=0, inhibition=1, due=None),
-        record(severity=silenced, at=end, activity=0, inhibition=-1, due=None),
+        _edge(start, audibility=audible, presence=present, due=F.col("due")),
+        _edge(end, audibility=-audible, presence=-present),
+        _edge(start, severity=silenced, inhibition=1),
+        _edge(end, severity=silenced, inhibition=-1),
     )
+    return busy.select("alertname", edges).where("severity IS NOT NULL")
+
+
+def _checks(edges: DataFrame, routing: Routing) -> DataFrame:
+    """Every check that takes place."""
+    interval = routing.check_seconds * MICROS
     series = sweep_groups(
-        busy.select("alertname", edges).where("severity IS NOT NULL"),
+        edges,
         GROUP,
-        ["at", "activity", "inhibition", "due"],
+        ["at", "audibility", "presence", "inhibition", "due"],
         timers.check_series,
-        "first_at bigint, last_at bigint",
+        "opened_at bigint, first_at bigint, last_at bigint",
         interval=interval,
     )
     times = F.sequence("first_at", "last_at", F.lit(interval))
-    return series.select(*GROUP, F.explode(times).alias("check_at"))
+    return series.select(*GROUP, "opened_at", F.explode(times).alias("check_at"))
+
+
+def _decisions(spans: DataFrame, checks: DataFrame, routing: Routing) -> DataFrame:
+    checks, firing = materialize(checks), F.count_if("is_audible")
+    # The checks themselves are added so that those which find nothing have a row too.
+    found = union_all([_active_during(spans, checks, F.col("check_at"), routing), checks])
+    findings = found.groupBy(*GROUP, "check_at", "opened_at").agg(
+        firing.alias("firing"),
+        (F.count_if("is_present") - firing).alias("muted"),
+        F.bit_xor(F.when(F.col("is_audible"), F.xxhash64("subject"))).alias("fingerprint"),
+        routing.micros("repeat_seconds").alias("repeat"),
+    )
+    columns = ["check_at", "opened_at", "firing", "muted", "fingerprint", "repeat"]
+    return sweep_groups(findings, GROUP, columns, timers.decisions, DECISION)
 
 
-def _active_at(spans: DataFrame, instants: DataFrame, time: str, routing: Routing) -> DataFrame:
-    """Join a group's instants to its alerts that are active then.
+def _active_during(
+    spans: DataFrame, checks: DataFrame, since: Column, routing: Routing
+) -> DataFrame:
+    """Join each check, once, to its group's spans that reach into ``[since, check_at]``.
 
-    The join is on cells of one check interval, each of which holds only a few instants.
+    The join is on cells of one check interval. A cell holds only a few checks, so the spans of an
+    alert storm need not meet in one task.
     """
-    cell = routing.check_seconds * MICROS
-    start, end, at = F.col("span_start"), F.col("span_end"), F.col(time)
-    cells = F.sequence(floor_div(start, cell), floor_div(end - 1, cell))
-    return (
-        spans.withColumn("cell", F.explode(cells))
-        .join(instants.withColumn("cell", floor_div(at, cell)), [*GROUP, "cell"])
-        .where((start <= at) & (at < end))
-    )
+    size = routing.check_seconds * MICROS
+    start, end, at = F.col("span_start"), F.col("span_end"), F.col("check_at")
+
+    def in_cells(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+        cells = F.sequence(floor_div(first, size), floor_div(last, size))
+        return rows.withColumn("cell", F.explode(cells))
+
+    spans, checks = in_cells(spans, start, end - 1), in_cells(checks, since, at)
+    met = lookup_join(spans, checks, [*GROUP, "cell"])
+    is_first_meeting = F.col("cell") == floor_div(F.greatest(start, since), size)
+    return met.where((start <= at) & (since < end) & is_first_meeting)

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.alerts import episodes
-from tillwatch.alerts.evaluation import ANNOTATIONS, alerts_from_samples, record_alerts, timeline
-from tillwatch.alerts.from_lines import LINE_LABELS, alerts_from_lines
-from tillwatch.alerts.notifying import Outbox, delivery_delays
+from tillwatch.alerts.evaluation import ANNOTATIONS, evaluate_and_record, timeline
+from tillwatch.alerts.from_lines import count_and_record
+from tillwatch.alerts.notifying import Outbox, delivery_delays, member_report
 from tillwatch.alerts.rendering import message_bodies
 from tillwatch.alerts.settings import STANDARD
-from tillwatch.metrics.ranges import LABELS
+from tillwatch.alerts.silences import SilencedRouting
 from tillwatch.sources.inputs import read_input
 from tillwatch.sources.scratch import scratch_folder
 from tillwatch.sources.tables import StoredTable
@@ -21,8 +21,7 @@ def _spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_rules_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each of the four service-level rules fired and resolved on the scraped samples."""
     table = StoredTable(spark, scratch_folder(spark, "alerts"))
-    alerts = alerts_from_samples(read_input(spark, data_dir, "metric_samples"))
-    record_alerts(table, alerts, LABELS)
+    evaluate_and_record(table, read_input(spark, data_dir, "metric_samples"))
     return table.read().drop(*ANNOTATIONS)
 
 
@@ -35,8 +34,7 @@ def alert_state_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def slo_alerts_from_statsd(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that fire when events are counted exactly, straight from raw metric lines."""
     table = StoredTable(spark, scratch_folder(spark, "alerts"))
-    alerts = alerts_from_lines(read_input(spark, data_dir, "statsd_lines"))
-    record_alerts(table, alerts, LINE_LABELS)
+    count_and_record(table, read_input(spark, data_dir, "statsd_lines"))
     return table.read().drop("fired_value", *ANNOTATIONS)
 
 
@@ -55,6 +53,11 @@ def alert_routing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.active_groups(_spans(spark, data_dir))
 
 
+def alert_group_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The active alerts every five minutes, a row each, for groups too large to list in a text."""
+    return episodes.group_members(_spans(spark, data_dir))
+
+
 def alert_message_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text block that messages show for each episode."""
     return message_bodies(_spans(spark, data_dir))
@@ -67,6 +70,19 @@ def alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     return outbox.messages().drop("firing_alerts")
 
 
+def alert_message_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every alert that each message lists, also those that ended while their group still fires."""
+    outbox = Outbox(spark, scratch_folder(spark, "outbox"))
+    return member_report(outbox.route(_spans(spark, data_dir)))
+
+
+def alert_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that still go out when maintenance periods mute the alerts that they match."""
+    routing = SilencedRouting(spark, scratch_folder(spark, "silenced"))
+    routing.run(*(read_input(spark, data_dir, table) for table in ("alert_posts", "silences")))
+    return routing.messages()
+
+
 def alert_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long grouping and inhibition held each episode back, and which were never reported."""
     return delivery_delays(_spans(spark, data_dir))

@@ -7,40 +7,40 @@ per check. Times are microseconds.
 from collections.abc import Iterable, Iterator
 
 
-def check_series(edges: Iterable[tuple], interval: int) -> Iterator[tuple[int, int]]:
-    """Yield the times of the first and last check of each evenly spaced series that takes place.
+def check_series(edges: Iterable[tuple], interval: int) -> Iterator[tuple[int, int, int]]:
+    """Yield ``(opened_at, first, last)`` for each evenly spaced series of checks that takes place.
 
-    An edge is ``(time, change in activity, change in inhibition, first check)``; the last is when
-    the group is first checked should this edge open it. Inhibited checks are skipped, and a check
-    that finds nothing active closes the group.
+    An edge is a time, the changes in how many periods are audible, present (muted or not) and
+    inhibiting, and when the group is first checked should this edge open it. A check is skipped if
+    it is inhibited or finds only muted alerts, and one that finds nothing closes the group.
     """
-    due, active, inhibited = None, 0, 0
-    for time, activity, inhibition, first_check in edges:
+    opened_at, due, audible, present, inhibited = None, None, 0, 0, 0
+    for time, audibility, presence, inhibition, first_check in edges:
         if due is not None and due < time:
             last_due = due + (time - 1 - due) // interval * interval
-            if not inhibited:
-                yield due, last_due if active else due
-            due = last_due + interval if active or inhibited else None
-        active += activity
+            is_skipped = inhibited or (present and not audible)
+            if not is_skipped:
+                yield opened_at, due, last_due if audible else due
+            due = last_due + interval if audible or is_skipped else None
+        audible += audibility
+        present += presence
         inhibited += inhibition
         if due is None:
-            due = first_check
+            opened_at, due = time, first_check
     if due is not None:
-        yield due, due
+        yield opened_at, due, due
 
 
 def decisions(checks: Iterable[tuple]) -> Iterator[tuple]:
-    """Yield ``(time, firing, listed_at, listed)`` for each check that sends or closes the group.
+    """Yield each check that sends or closes the group, with the time and size of the last message.
 
-    A check is ``(time, firing alerts, their fingerprint, repeat interval)``. A message lists the
-    ``listed`` alerts that were active at ``listed_at``: its own time while firing, and that of the
-    message before once resolved. A check that closes the group in silence lists none.
+    A check is ``(time, opened_at, firing alerts, muted alerts, fingerprint of the firing ones,
+    repeat interval)``. One that finds nothing and follows no message closes the group in silence.
     """
     sent_at, sent_alerts, sent_fingerprint = nothing_sent = None, 0, None
-    for time, firing, fingerprint, repeat in checks:
-        if not firing:
-            yield time, 0, sent_at, sent_alerts
-            sent_at, sent_alerts, sent_fingerprint = nothing_sent
-        elif (firing, fingerprint) != (sent_alerts, sent_fingerprint) or time - sent_at >= repeat:
-            yield time, firing, time, firing
-            sent_at, sent_alerts, sent_fingerprint = time, firing, fingerprint
+    for time, opened_at, firing, muted, fingerprint, repeat in checks:
+        has_changed = (firing, fingerprint) != (sent_alerts, sent_fingerprint)
+        if not firing or has_changed or time - sent_at >= repeat:
+            yield time, opened_at, firing, muted, sent_at, sent_alerts
+            sent = (time, firing, fingerprint) if firing else nothing_sent
+            sent_at, sent_alerts, sent_fingerprint = sent

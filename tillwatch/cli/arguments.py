@@ -3,12 +3,13 @@
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillwatch.sources.inputs import FORMATS, SCHEMAS, read_as
+from tillwatch.sources.retention import reclaim
 from tillwatch.sources.tables import StoredTable
 
 Option = Callable[[ArgumentParser], object]
@@ -52,6 +53,7 @@ OUTPUT = path("--output", "the folder below which the job keeps its tables")
 FORMAT = option("--format", "the format of the input files", choices=FORMATS, default="parquet")
 SAVE_TO = path("--save-to", "store the whole result here instead of printing some", required=False)
 ROWS = option("--rows", "how many rows to print", type=int, default=20)
+DELAY = option("--delay-hours", "how long readers may use withdrawn files", type=float, default=2)
 
 
 def read_rows(spark: SparkSession, location: str, table: str, file_format: str) -> DataFrame:
@@ -70,6 +72,12 @@ def deliver(result: DataFrame, args: Namespace) -> None:
         result.show(args.rows, truncate=False)
 
 
+def print_withdrawn(table: StoredTable, now: datetime, args: Namespace) -> None:
+    """Print the folders that a table no longer uses, their size, and whether ``DELAY`` is up."""
+    for folder in reclaim(table, now, timedelta(hours=args.delay_hours)):
+        print(folder)
+
+
 def _parse_time(text: str) -> datetime:
     parsed = datetime.fromisoformat(text)
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.cli.arguments import FORMAT, OUTPUT, ROWS, SAVE_TO, command, deliver, option, path
 from tillwatch.cli.monitoring import MAPPINGS, SETTINGS, chosen_mappings, chosen_settings
 from tillwatch.sources.tables import StoredTable
-from tillwatch.streaming.alerts import AlertRouter, AlertStates
-from tillwatch.streaming.jobs import BUCKETS, MAX_BATCH_BYTES, StreamJob
+from tillwatch.streaming.alerts import AlertRouter, AlertStates, SloMonitoring
+from tillwatch.streaming.jobs import MAX_BATCH_BYTES, StreamJob
 from tillwatch.streaming.lineage import CurrentLineage
 from tillwatch.streaming.logs import LogCollection, LogIntake, LogRates
 from tillwatch.streaming.metrics import SeriesUpdates
@@ -23,17 +23,15 @@ _STREAMS: dict[str, Callable[[SparkSession, Namespace], StreamJob]] = {
     "logs": lambda spark, args: LogCollection(spark, args.output),
     "log-rates": lambda spark, args: LogRates(spark, args.output),
     "log-intake": lambda spark, args: LogIntake(spark, args.output),
-    "series": lambda spark, args: SeriesUpdates(
-        spark, args.output, chosen_mappings(spark, args), args.buckets
-    ),
+    "series": lambda spark, args: SeriesUpdates(spark, args.output, chosen_mappings(spark, args)),
     "rules": lambda spark, args: AlertStates(spark, args.output, chosen_settings(args).rules),
-    "router": lambda spark, args: AlertRouter(
-        spark, args.output, chosen_settings(args).routing, args.lateness
-    ),
-    "lineage": lambda spark, args: CurrentLineage(spark, args.output, args.buckets),
+    "router": lambda spark, args: AlertRouter(spark, args.output, chosen_settings(args).routing),
+    "monitoring": lambda spark, args: SloMonitoring(spark, args.output, chosen_settings(args)),
+    "lineage": lambda spark, args: CurrentLineage(spark, args.output),
 }
 
 _AREAS = "retail quality plans logs metrics alerts workflows catalog lineage streaming".split()
+_STREAM = option("name", "which job", choices=_STREAMS)
 _TABLE = option("table", "the folder of a stored table")
 
 
@@ -49,13 +47,11 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 @command(
-    option("name", "which job", choices=_STREAMS),
+    _STREAM,
     path("--inbox", "the folder in which files arrive"),
     OUTPUT,
     option("--every", "seconds between batches; by default, stop on catching up", type=int),
     option("--max-batch-bytes", "the most to take in at once", type=int, default=MAX_BATCH_BYTES),
-    option("--lateness", "seconds that the router waits for late posts", type=int, default=0),
-    option("--buckets", "folders of a new series or lineage table", type=int, default=BUCKETS),
     SETTINGS,
     MAPPINGS,
     FORMAT,
@@ -66,6 +62,12 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     job.start(args.inbox, args.every, args.max_batch_bytes, args.format).awaitTermination()
 
 
+@command(_STREAM, OUTPUT, SETTINGS, MAPPINGS, FORMAT, SAVE_TO, ROWS)
+def show_stream(spark: SparkSession, args: Namespace) -> None:
+    """Print or save what a streaming job has come to so far, with its appended changes merged."""
+    deliver(_STREAMS[args.name](spark, args).read(), args)
+
+
 @command(
     option("name", "one of: %(choices)s", choices=named_queries(), metavar="NAME"),
     path("--data", "a folder that holds each input table as NAME.parquet"),
@@ -90,4 +92,4 @@ def list_superseded(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
-COMMANDS = (stream, query, show, list_superseded)
+COMMANDS = (stream, show_stream, query, show, list_superseded)

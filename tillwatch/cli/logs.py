@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.cli.arguments import (
+    DELAY,
     FORMAT,
     OUTPUT,
     ROWS,
@@ -16,6 +17,7 @@ from tillwatch.cli.arguments import (
     moment,
     option,
     path,
+    print_withdrawn,
     read_rows,
 )
 from tillwatch.logs import dashboard, search
@@ -37,19 +39,30 @@ def ingest_logs(spark: SparkSession, args: Namespace) -> None:
     _STORE,
     option("--keep-days", "the retention", type=float, default=RETENTION.days),
     moment("--now", "the time from which the retention counts back"),
+    DELAY,
     SAVE_TO,
     ROWS,
 )
 def maintain_logs(spark: SparkSession, args: Namespace) -> None:
     """Take expired lines out of the store, and merge each day's small files."""
     now, keep = args.now or datetime.now(UTC), timedelta(days=args.keep_days)
-    deliver(_existing_store(spark, args).maintain(now, keep).orderBy("log_date"), args)
+    store = _existing_store(spark, args)
+    deliver(store.maintain(now, keep).orderBy("log_date"), args)
+    print_withdrawn(store.lines, now, args)
 
 
-@command(_STORE, OUTPUT, _START, _END)
+@command(
+    _STORE,
+    OUTPUT,
+    _START,
+    _END,
+    option("--step", "seconds between the points of the two rate series", type=int, default=60),
+)
 def refresh_dashboard(spark: SparkSession, args: Namespace) -> None:
     """Write all nine panels of the log dashboard for a time range."""
-    dashboard.refresh_dashboard(_existing_store(spark, args), args.output, *_range(args))
+    store, (start, end) = _existing_store(spark, args), _range(args)
+    dashboard.refresh_dashboard(store, args.output, start, end)
+    dashboard.refresh_series(store, args.output, start, end, args.step)
 
 
 @command(

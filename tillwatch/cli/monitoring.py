@@ -6,11 +6,22 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.alerts.episodes import alert_spans
-from tillwatch.alerts.evaluation import alerts_from_samples, firing_spans, record_alerts
+from tillwatch.alerts.evaluation import evaluate_and_record, firing_spans
 from tillwatch.alerts.notifying import Outbox
+from tillwatch.alerts.router import PostRouter
 from tillwatch.alerts.settings import STANDARD, Alerting, parse_settings
-from tillwatch.cli.arguments import FORMAT, OUTPUT, command, moment, option, path, read_rows
+from tillwatch.alerts.silences import SilencedRouting
+from tillwatch.cli.arguments import (
+    DELAY,
+    FORMAT,
+    OUTPUT,
+    command,
+    moment,
+    option,
+    path,
+    print_withdrawn,
+    read_rows,
+)
 from tillwatch.metrics.exporting import SeriesExport
 from tillwatch.metrics.mapping import standard_mappings
 from tillwatch.metrics.ranges import LABELS
@@ -24,6 +35,7 @@ SETTINGS = option("--settings", "rules and routes of your own", type=Path, metav
 MAPPINGS = path("--mappings", "mapping rules of your own", required=False)
 
 _LINES = path("--lines", "raw metric lines")
+_POSTS = path("--posts", "alerts as rule servers post them")
 _SAMPLES = path("--samples", "scraped samples")
 
 
@@ -39,13 +51,16 @@ def export_metrics(spark: SparkSession, args: Namespace) -> None:
     OUTPUT,
     option("--keep-days", "the retention", type=float, default=RETENTION.days),
     moment("--now", "the time from which the retention counts back"),
+    DELAY,
     FORMAT,
 )
 def store_samples(spark: SparkSession, args: Namespace) -> None:
     """Add scraped samples to the day-wise store, and take expired ones out."""
     store = SampleStore(spark, f"{args.output}/samples")
     store.add(read_rows(spark, args.samples, "metric_samples", args.format))
-    store.maintain(args.now or datetime.now(UTC), timedelta(days=args.keep_days))
+    now = args.now or datetime.now(UTC)
+    store.maintain(now, timedelta(days=args.keep_days))
+    print_withdrawn(store.table, now, args)
 
 
 @command(
@@ -59,18 +74,26 @@ def evaluate_rules(spark: SparkSession, args: Namespace) -> None:
     """Apply the service-level rules to scraped samples, and store the alerts that fired."""
     settings, alerts = chosen_settings(args), StoredTable(spark, f"{args.output}/alerts")
     samples = read_rows(spark, args.samples, "metric_samples", args.format)
-    record_alerts(alerts, alerts_from_samples(samples, settings.rules), LABELS)
+    evaluate_and_record(alerts, samples, settings.rules)
     if args.route:
         outbox = Outbox(spark, f"{args.output}/outbox", settings.routing)
         outbox.route(firing_spans(alerts.read(), LABELS))
 
 
-@command(path("--posts", "alerts as rule servers post them"), OUTPUT, SETTINGS, FORMAT)
+@command(_POSTS, OUTPUT, SETTINGS, FORMAT)
 def route_alerts(spark: SparkSession, args: Namespace) -> None:
     """Group, inhibit and throttle posted alerts, and write their messages to the outbox."""
-    routing = chosen_settings(args).routing
-    spans = alert_spans(read_rows(spark, args.posts, "alert_posts", args.format), routing)
-    Outbox(spark, f"{args.output}/outbox", routing).route(spans)
+    router = PostRouter(spark, args.output, chosen_settings(args).routing)
+    router.take(read_rows(spark, args.posts, "alert_posts", args.format))
+
+
+@command(_POSTS, path("--silences", "maintenance periods"), OUTPUT, SETTINGS, FORMAT)
+def route_silenced(spark: SparkSession, args: Namespace) -> None:
+    """Route all posted alerts anew, and mute those that a maintenance period matches."""
+    SilencedRouting(spark, args.output, chosen_settings(args).routing).run(
+        read_rows(spark, args.posts, "alert_posts", args.format),
+        read_rows(spark, args.silences, "silences", args.format),
+    )
 
 
 @command(_LINES, OUTPUT, SETTINGS, MAPPINGS, FORMAT)
@@ -89,7 +112,15 @@ def monitor_runs(spark: SparkSession, args: Namespace) -> None:
     monitoring.run(metric_lines(attempts, exporter="tillwatch"))
 
 
-COMMANDS = (export_metrics, store_samples, evaluate_rules, route_alerts, monitor, monitor_runs)
+COMMANDS = (
+    export_metrics,
+    store_samples,
+    evaluate_rules,
+    route_alerts,
+    route_silenced,
+    monitor,
+    monitor_runs,
+)
 
 
 def chosen_settings(args: Namespace) -> Alerting:

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from tillwatch.cli.arguments import FORMAT, OUTPUT, command, moment, option, path, read_rows
 from tillwatch.plans.daily import RETRY_DELAY_SECONDS, DailyRun
+from tillwatch.plans.monitoring import MonitoredDailyRun
 from tillwatch.quality.suite import raise_on_failure, run_suite
 from tillwatch.retail import products
 from tillwatch.retail.loading import SourceTable
@@ -72,6 +73,7 @@ def load_products(spark: SparkSession, args: Namespace) -> None:
     option("--run-id", "the run's name; give it again to resume the run"),
     option("--take-over", "end the claim of a run whose process died", action="store_true"),
     option("--retry-delay", "seconds before a retry", type=float, default=RETRY_DELAY_SECONDS),
+    option("--monitor", "also store the run's metrics and alert on them", action="store_true"),
 )
 def daily_run(spark: SparkSession, args: Namespace) -> None:
     """Build, test and document staging and both marts. A failed test stops the later steps."""
@@ -80,7 +82,8 @@ def daily_run(spark: SparkSession, args: Namespace) -> None:
     product_list = products.read_csv(spark, args.products) if args.products else None
     run = DailyRun(warehouse, product_list, args.tag, args.run_id)
     try:
-        run.run(args.retry_delay, args.take_over)
+        job = MonitoredDailyRun(run) if args.monitor else run
+        job.run(retry_delay_seconds=args.retry_delay, take_over=args.take_over)
     finally:
         run.state.steps().show(truncate=80)
 

@@ -90,5 +90,8 @@ def utc_text(time: ColumnOrName) -> Column:
 
 
 def parse_rfc3339(text: Column) -> Column:
-    """Read an RFC 3339 time, cut to microseconds. Any other text gives null."""
+    """Read an RFC 3339 time, cut to microseconds. Any other text gives null.
+
+    So do a leap second and an offset beyond 18 hours, which Spark's timestamps cannot express.
+    """
     return F.when(text.rlike(rf"(?i)\A{RFC_3339}\z"), F.upper(text).try_cast("timestamp"))

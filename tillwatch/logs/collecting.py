@@ -70,8 +70,12 @@ def stored_lines(raw: DataFrame, *columns: str) -> DataFrame:
     Only the named columns go through the shuffle that removes copies, and later filters on them
     are applied before it.
     """
-    kept = _readable(raw).where(~_is_debug() & ~_is_too_old())
-    return kept.select("log_id", *(columns or LINE_COLUMNS[1:])).distinct()
+    return kept_lines(raw).select("log_id", *(columns or LINE_COLUMNS[1:])).distinct()
+
+
+def kept_lines(raw: DataFrame) -> DataFrame:
+    """The lines that the store would keep, with the copies that it would not."""
+    return _readable(raw).where(~_is_debug() & ~_is_too_old())
 
 
 def drop_counts(raw: DataFrame) -> DataFrame:

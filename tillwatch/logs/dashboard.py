@@ -5,11 +5,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.columns import one_row_each, record
 from tillwatch.functions.times import instant
 from tillwatch.logs import panels
 from tillwatch.logs.search import within
 from tillwatch.logs.store import LogStore
 from tillwatch.operators.joins import union_all
+from tillwatch.operators.sliding import sliding_totals
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import StoredTable
 
@@ -30,6 +32,31 @@ def refresh_dashboard(store: LogStore, output: str, start: datetime, end: dateti
     return figures.read()
 
 
+def refresh_series(
+    store: LogStore, output: str, start: datetime, end: datetime, step_seconds: int
+) -> DataFrame:
+    """Write and return the table ``series``: both rates at every step in ``(start, end]``.
+
+    A point covers the five minutes before it, whatever the step. An empty one gives no row.
+    """
+    lines = within(store.lines.read(), start, end, lead_seconds=panels.RATE_SECONDS)
+    failing = F.when(F.col("level") == "ERROR", F.coalesce("service", F.lit("")))
+    labels = one_row_each(
+        record(panel="volume_by_project", label=F.col("project")),
+        record(panel="error_rate_by_service", label=failing),
+    )
+    counted = lines.select("log_time", labels).where("label IS NOT NULL")
+    keys = ["panel", "label"]
+    points = sliding_totals(
+        counted, keys, "log_time", panels.RATE_SECONDS, step_seconds, lines=F.count("*")
+    )
+    time, rate = F.col("eval_time"), F.col("lines") / panels.RATE_SECONDS
+    in_range = points.where((time > instant(start)) & (time <= instant(end)))
+    series = StoredTable(store.lines.spark, f"{output}/series", sort_by=[*keys, "eval_time"])
+    series.replace(in_range.select(*keys, time, rate.alias("lines_per_second")))
+    return series.read()
+
+
 def _list_panels(lines: DataFrame) -> DataFrame:
     entry = ["position", "log_id", "log_time", "level"]
     errors = panels.error_stream(lines).selectExpr(

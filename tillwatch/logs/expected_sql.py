@@ -157,3 +157,19 @@ FROM task_runs LEFT JOIN stored
   ON regexp_extract(line, 'dag_id=(\w*)', 1) = dag_id AND contains(line, 'dag_id=')
  AND log_time BETWEEN started_at AND ended_at + INTERVAL 60 SECOND
 WHERE task_state = 'failed' GROUP BY ALL"""
+
+RATE_SERIES = f"""{_LINES},
+labelled AS (
+    SELECT 'volume_by_project' AS panel, project AS label, log_time, now
+    FROM stored WHERE project IS NOT NULL
+    UNION ALL SELECT 'error_rate_by_service', coalesce(service, ''), log_time, now
+    FROM stored WHERE level = 'ERROR'),
+points AS (
+    SELECT *, to_timestamp(unnest(range(epoch_us(log_time) // 1000000 // step * step,
+                                        epoch_us(log_time) // 1000000 + 301, step))) AS eval_time
+    FROM labelled, (VALUES (1, 15), (721, 1200)) AS requests(range_hours, step))
+SELECT range_hours, panel, label, eval_time, count(*) / 300 AS lines_per_second
+FROM points
+WHERE log_time <= eval_time AND log_time > eval_time - INTERVAL 5 MINUTE
+  AND eval_time <= now AND eval_time > now - to_hours(range_hours)
+GROUP BY ALL"""

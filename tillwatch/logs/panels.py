@@ -1,4 +1,4 @@
-"""The panels of the log dashboard, over labelled lines that are free of copies."""
+"""The panels of the log dashboard, over labelled lines. Only the two lists tolerate copies."""
 
 from collections.abc import Sequence
 
@@ -13,6 +13,7 @@ from tillwatch.operators.sliding import sliding_totals
 RATE_SECONDS = 5 * MINUTE
 MAX_LINES = 1000
 TOP_CONTAINERS = 10
+_SHARDS = 256
 
 # The levels of the error list, and the containers that have a list of their own.
 ALARMING_LEVELS = ("ERROR", "WARN", "CRITICAL", "FATAL")
@@ -106,4 +107,13 @@ def _hourly_lines(lines: DataFrame, label: str, step_seconds: int) -> DataFrame:
 
 
 def _newest(lines: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    return top_rows(lines, keys, [F.desc("log_time"), F.desc("log_id")], limit, shard_by="log_id")
+    """Copies rank alike, so each task picks its newest lines before any text is shuffled."""
+    order = [F.desc("log_time"), F.desc("log_id")]
+    in_shard = Window.partitionBy(*keys, "shard").orderBy(*order)
+    candidates = (
+        lines.select("log_id", "log_time", "container", "level", "line")
+        .withColumn("shard", F.spark_partition_id() % _SHARDS)
+        .withColumn("place", F.dense_rank().over(in_shard))
+        .where(F.col("place") <= limit)
+    )
+    return top_rows(candidates.drop("shard", "place").distinct(), keys, order, limit)

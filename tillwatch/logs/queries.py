@@ -4,12 +4,15 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.alerts.episodes import alert_spans
 from tillwatch.functions.strict_json import may_contain
+from tillwatch.functions.times import MINUTE
 from tillwatch.logs import collecting, evidence, levels, messages, panels, search
-from tillwatch.logs.dashboard import refresh_dashboard
+from tillwatch.logs.dashboard import refresh_dashboard, refresh_series
 from tillwatch.logs.store import LogStore
+from tillwatch.operators.joins import union_all
 from tillwatch.sources.inputs import latest_time, on_all_cores, read_input
 from tillwatch.sources.scratch import scratch_folder
 
@@ -56,6 +59,17 @@ def log_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_dashboard(_filled_store(spark, data_dir), output, now - timedelta(hours=1), now)
 
 
+def log_dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both rate panels as series: one hour every 15 seconds, and 721 hours every 20 minutes."""
+    now, store = latest_time(_raw(spark, data_dir), "received_at"), _filled_store(spark, data_dir)
+    return union_all(
+        refresh_series(
+            store, scratch_folder(spark, "log-series"), now - timedelta(hours=hours), now, step
+        ).select(F.lit(hours).alias("range_hours"), "*")
+        for hours, step in {1: 15, 721: 20 * MINUTE}.items()
+    )
+
+
 def log_retention_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, what the store's maintenance takes out and keeps under a retention of 14 days."""
     now = latest_time(_raw(spark, data_dir), "received_at")
@@ -104,13 +118,13 @@ def panel_top_containers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_error_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest 1000 errors and warnings of all services."""
-    shown = ["log_time", "container", "level", "line"]
-    return panels.error_stream(_lines(spark, data_dir, *shown, wanted=panels.ALARMING_LEVELS))
+    raw = _raw(spark, data_dir).where(may_contain("envelope", *panels.ALARMING_LEVELS))
+    return panels.error_stream(collecting.kept_lines(raw))
 
 
 def panel_container_tails(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest 1000 lines of each watched container."""
-    return panels.container_tails(_lines(spark, data_dir, "log_time", "container", "level", "line"))
+    return panels.container_tails(collecting.kept_lines(_raw(spark, data_dir)))
 
 
 def log_level_audit(spark: SparkSession, data_dir: str) -> DataFrame:

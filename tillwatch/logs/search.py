@@ -12,11 +12,15 @@ from tillwatch.functions.times import instant, utc_date
 MAX_RANGE = timedelta(hours=721)
 
 
-def within(lines: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The lines in ``(start, end]``. In the store, only the folders of those days are read."""
+def within(lines: DataFrame, start: datetime, end: datetime, lead_seconds: int = 0) -> DataFrame:
+    """The lines in ``(start, end]``, and in ``lead_seconds`` before it for windows that look back.
+
+    In the store, only the folders of those days are read.
+    """
     if not timedelta(0) < end - start <= MAX_RANGE:
         raise ValueError(f"the range must be positive and at most 721 hours, not {end - start}")
-    first, last, time = instant(start), instant(end), F.col("log_time")
+    first, last = instant(start - timedelta(seconds=lead_seconds)), instant(end)
+    time = F.col("log_time")
     on_those_days = F.col("log_date").between(utc_date(first), utc_date(last))
     return lines.where(on_those_days & (time > first) & (time <= last))
 

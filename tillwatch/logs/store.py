@@ -2,10 +2,11 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.logs.collecting import LINE_COLUMNS, LINE_SCHEMA, with_outcome
+from tillwatch.operators.joins import union_all
 from tillwatch.sources import retention
 from tillwatch.sources.inputs import on_all_cores
 from tillwatch.sources.scratch import materialize_measured
@@ -13,43 +14,51 @@ from tillwatch.sources.tables import StoredTable, partitions_of
 
 RETENTION = timedelta(days=14)
 
+# A day's lines are written in stretches of 2**18 consecutive ids, which splits a busy day.
+_STRETCH_BITS = 18
+
 
 class LogStore:
-    """The tables ``lines``, ``quarantine`` and ``outcomes`` below one folder."""
+    """The tables ``lines``, ``quarantine``, ``seen`` and ``outcomes`` below one folder.
+
+    ``seen`` has the id and outcome of every line, dropped ones too, in numbered ingests.
+    ``outcomes`` counts them and notes how far it has come, so a stop between the two is made good
+    the next time.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.lines = StoredTable(
             spark, f"{folder}/lines", LINE_SCHEMA, partition_by="log_date", sort_by=["log_time"]
         )
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
+        self.seen = StoredTable(spark, f"{folder}/seen", sort_by=["log_id"])
         self.outcomes = StoredTable(spark, f"{folder}/outcomes")
 
     def ingest(self, raw: DataFrame, load: str | None = None) -> None:
-        """Collect raw container output. Lines that are stored already are not added again.
+        """Collect raw container output. A line is stored and counted once, whichever loads have it.
 
-        Envelopes are parsed once. The lines of each ``load`` are counted by outcome; by default a
-        load is named after its number of lines and the range of their ids.
+        Envelopes are parsed once, and their text is shuffled once. New lines are counted by outcome
+        under the name of their ``load``, by default the range of its ids.
         """
         is_kept, is_unreadable = F.col("outcome") == "stored", F.col("outcome") == "unreadable"
         as_received = F.struct("container_name", "received_at", "envelope")
         rows, found = materialize_measured(
             with_outcome(on_all_cores(raw))
             .select(*LINE_COLUMNS, "outcome", F.when(is_unreadable, as_received).alias("raw"))
-            # Dropped lines are only counted, so their text stays out of the shuffle.
-            .withColumn("line", F.when(is_kept, F.col("line")))
-            .distinct(),
+            .withColumn("line", F.when(is_kept, F.col("line"))),
+            self.lines.spark,
             days=partitions_of(F.when(is_kept, F.col("log_date"))),
-            lines=F.count("*"),
             lowest=F.min("log_id"),
             highest=F.max("log_id"),
         )
 
         # A copy has the day and id of its original, so only that part of a table is compared.
         same_ids = F.col("log_id").between(found["lowest"], found["highest"])
-        self.lines.insert_absent(rows.where(is_kept), ["log_id"], found["days"], among=same_ids)
-        unreadable = rows.where(is_unreadable).select("log_id", "raw.*")
+        stored = self.lines.read(found["days"]).where(same_ids)
+        self.lines.append(_new_lines(rows.where(is_kept), stored), arranged=True)
+        unreadable = rows.where(is_unreadable).select("log_id", "raw.*").distinct()
         self.quarantine.insert_absent(unreadable, ["log_id"], among=same_ids)
-        self._count_once(rows, load or "{lines} lines, ids {lowest} to {highest}".format(**found))
+        self._count_new(rows, same_ids, load or "ids {lowest} to {highest}".format(**found))
 
     def maintain(self, now: datetime, keep: timedelta = RETENTION) -> DataFrame:
         """Take out expired lines, merge each day's small files, and report per day."""
@@ -62,8 +71,24 @@ class LogStore:
             "oldest_kept",
         )
 
-    def _count_once(self, rows: DataFrame, load: str) -> None:
-        is_this_load = F.col("load") == load
-        if not self.outcomes.exists() or self.outcomes.read().where(is_this_load).isEmpty():
-            counts = rows.groupBy("outcome").agg(F.count("*").alias("lines"))
-            self.outcomes.append(counts.select(F.lit(load).alias("load"), "*"))
+    def _count_new(self, rows: DataFrame, same_ids: Column, load: str) -> None:
+        number = self.seen.mark("ingest", 0) + 1
+        ids = rows.select("log_id", "outcome").distinct()
+        ids = ids.withColumns({"load": F.lit(load), "ingest": F.lit(number)})
+        self.seen.insert_absent(ids, ["log_id"], among=same_ids, ingest=number)
+        uncounted = self.seen.read().where(F.col("ingest") > self.outcomes.mark("ingest", 0))
+        counts = uncounted.groupBy("load", "outcome").agg(F.count("*").alias("lines"))
+        self.outcomes.append(counts, ingest=number)
+
+
+def _new_lines(arriving: DataFrame, stored: DataFrame) -> DataFrame:
+    """Drop copies and stored lines in the one shuffle that also arranges the rest for writing."""
+    stretch = ["log_date", "stretch"]
+    stored_first = Window.partitionBy(*stretch, "log_id").orderBy(F.asc_nulls_first("outcome"))
+    return (
+        union_all([arriving, stored.select("log_date", "log_id")])
+        .withColumn("stretch", F.shiftright("log_id", _STRETCH_BITS))
+        .repartition(*stretch)
+        .withColumn("copy", F.row_number().over(stored_first))
+        .where("copy = 1 AND outcome IS NOT NULL")
+    )

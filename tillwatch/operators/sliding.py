@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import slot_ceil, slot_time
+from tillwatch.functions.times import shifted, slot_ceil, slot_time
 from tillwatch.operators.spans import per_position
 
 _WINDOWS_PER_BLOCK = 16
@@ -24,15 +24,17 @@ def sliding_totals(
     Rows are aggregated per step first. Those totals are copied to the windows that they fall into
     only after the last shuffle. Empty windows give no row.
     """
-    steps, remainder = divmod(range_seconds, step_seconds)
-    if remainder or steps < 1:
-        raise ValueError("the range must be a positive multiple of the step")
+    if range_seconds < 1 or step_seconds < 1:
+        raise ValueError("the range and the step must be positive")
+    first = slot_ceil(time, step_seconds)
+    beyond = slot_ceil(shifted(time, range_seconds), step_seconds)
     per_step = (
-        rows.groupBy(*keys, slot_ceil(time, step_seconds).alias("span_start"))
+        rows.groupBy(*keys, first.alias("span_start"), beyond.alias("span_end"))
         .agg(*(measure.alias(name) for name, measure in measures.items()))
-        .withColumn("span_end", F.col("span_start") + steps)
+        .where("span_start < span_end")
     )
     sums = [F.sum(name).alias(name) for name in measures]
+    steps = max(1, range_seconds // step_seconds)
     windows = per_position(per_step, keys, steps * _WINDOWS_PER_BLOCK, *sums)
     eval_time = slot_time(F.col("position"), step_seconds).alias("eval_time")
     return windows.select(eval_time, *keys, *measures)

@@ -1,5 +1,6 @@
 """What the daily run and its drills return, stated plainly in DuckDB's SQL for the tests."""
 
+from tillwatch.logs.expected_sql import STORED_LINES
 from tillwatch.quality.expected_sql import TEST_RESULTS
 from tillwatch.retail.expected_sql import staged_from
 
@@ -48,3 +49,20 @@ SELECT step_no, step, attempts, 'success' AS status,
 FROM (VALUES (1, 'load_reference', 1), (2, 'run_staging', 1), (3, 'test_staging', 1),
              (4, 'run_marts', 2), (5, 'test_marts', 1), (6, 'generate_docs', 1))
      steps (step_no, step, attempts)"""
+
+RECLAIMED_ROWS = f"""
+WITH aged AS (
+    SELECT 'logs' AS store_name, log_time AS time,
+           (SELECT max(received_at) FROM container_logs) - INTERVAL 336 HOUR AS first_cutoff
+    FROM ({STORED_LINES})
+    UNION ALL SELECT 'metrics', scraped_at, max(scraped_at) OVER () - INTERVAL 360 HOUR
+    FROM (SELECT DISTINCT * FROM metric_samples)),
+judged AS (
+    SELECT *, time >= first_cutoff + to_hours(pass_no - 1) AS is_readable,
+           pass_no = 3 AND time < first_cutoff AS is_deleted
+    FROM aged, (VALUES (1), (2), (3)) AS passes(pass_no))
+SELECT store_name, pass_no, timezone('UTC', time)::date AS row_date,
+       count(*) FILTER (is_readable) AS readable_rows,
+       count(*) FILTER (NOT is_readable AND NOT is_deleted) AS waiting_rows,
+       count(*) FILTER (is_deleted) AS deleted_rows
+FROM judged GROUP BY ALL"""

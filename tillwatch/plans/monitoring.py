@@ -1,14 +1,18 @@
 """The monitoring job, from raw metric lines to the messages that the team receives."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwatch.alerts.evaluation import firing_spans, record_alerts
-from tillwatch.alerts.from_lines import LINE_LABELS, alerts_from_lines
+from tillwatch.alerts.evaluation import firing_spans
+from tillwatch.alerts.from_lines import LINE_LABELS, count_and_record
 from tillwatch.alerts.notifying import Outbox
 from tillwatch.alerts.settings import STANDARD, Alerting
 from tillwatch.metrics.mapping import standard_mappings
-from tillwatch.metrics.statsd import dropped_names
+from tillwatch.metrics.statsd import dropped_names, parse_lines
+from tillwatch.operators.joins import union_all
+from tillwatch.plans.daily import DailyRun
 from tillwatch.sources.tables import StoredTable
+from tillwatch.workflows.reporting import metric_lines
 
 
 class MonitoringRun:
@@ -21,9 +25,48 @@ class MonitoringRun:
         self._rules = alerting.rules
 
     def run(self, lines: DataFrame, mappings: DataFrame | None = None) -> None:
-        """Count unusable lines, store the alerts and route them. A rerun sends nothing twice."""
+        """Count unusable lines, store the alerts and route them.
+
+        A rerun on more lines gives what a first run on all of them would, and nothing twice.
+        """
         if mappings is None:
             mappings = standard_mappings(lines.sparkSession)
         self.dropped.replace(dropped_names(lines, mappings))
-        record_alerts(self.alerts, alerts_from_lines(lines, self._rules), LINE_LABELS)
+        count_and_record(self.alerts, lines, self._rules)
         self.outbox.route(firing_spans(self.alerts.read(), LINE_LABELS))
+
+
+class MonitoredDailyRun:
+    """A daily run that reports on itself, so that a failure reaches the team as a message."""
+
+    def __init__(self, daily: DailyRun, workflow: str = "daily_run", alerting: Alerting = STANDARD):
+        warehouse = daily.warehouse
+        self.daily, self._workflow = daily, workflow
+        self.lines = warehouse.table("metric_lines")
+        self.monitoring = MonitoringRun(warehouse.spark, f"{warehouse.folder}/monitoring", alerting)
+
+    def run(self, **options) -> None:
+        """Do :meth:`DailyRun.run`. However it ends, store its metric lines and alert on them."""
+        try:
+            self.daily.run(**options)
+        finally:
+            self.lines.replace(metric_lines(self.daily.state.attempts(self._workflow), "tillwatch"))
+            self.monitoring.run(self.lines.read())
+
+    def outcome(self, failure_rule: str = "AirflowDagFailed") -> DataFrame:
+        """What the stored lines say of the run, with the first message on its failure."""
+        name, time = F.col("raw_name"), F.col("received_at")
+        run_end = F.when(name.startswith("airflow.dagrun.duration."), time)
+        successes = F.sum(F.when(name == "airflow.ti.successes", F.col("number")))
+        facts = [
+            parse_lines(self.lines.read()),
+            self.daily.state.steps().where("status = 'failed'"),
+            self.monitoring.outbox.messages().where(F.col("alertname") == failure_rule),
+        ]
+        return union_all(facts).select(
+            F.split_part(F.max_by(name, run_end), F.lit("."), F.lit(4)).alias("run_state"),
+            F.max("step").alias("failed_step"),
+            F.zeroifnull(successes).cast("int").alias("steps_succeeded"),
+            F.max(run_end).alias("ended_at"),
+            *(F.min_by(part, "sent_at").alias(part) for part in ("title", "receiver", "sent_at")),
+        )

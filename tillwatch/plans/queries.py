@@ -1,18 +1,25 @@
 """Whole jobs over a folder of input tables, in scratch space, and drills of their safeguards."""
 
 from contextlib import suppress
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import look_up
+from tillwatch.logs import store as logs
+from tillwatch.logs.collecting import stored_lines
+from tillwatch.metrics import samples
+from tillwatch.metrics.ranges import SERIES
+from tillwatch.operators.joins import union_all
 from tillwatch.plans.daily import DailyRun
-from tillwatch.plans.monitoring import MonitoringRun
+from tillwatch.plans.monitoring import MonitoredDailyRun, MonitoringRun
 from tillwatch.quality.suite import QualityError
 from tillwatch.retail.models import MARTS, MODELS, STAGING, Model
 from tillwatch.retail.staging import KEYED
 from tillwatch.retail.warehouse import OUTPUT_SCHEMA, Warehouse, scratch_warehouse
-from tillwatch.sources.inputs import SCHEMAS, input_path, read_input
+from tillwatch.sources.inputs import SCHEMAS, input_path, latest_time, on_all_cores, read_input
+from tillwatch.sources.retention import audited_passes
 from tillwatch.sources.scratch import scratch_folder
 
 _BUILD_EVENT = (
@@ -115,3 +122,46 @@ def slo_monitoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
     monitoring = MonitoringRun(spark, scratch_folder(spark, "monitoring"))
     monitoring.run(read_input(spark, data_dir, "statsd_lines"))
     return monitoring.outbox.messages().drop("color")
+
+
+def daily_run_failure_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a self-monitored daily run ends on the source and on the raw feed, and who is told."""
+    products, outcomes = read_input(spark, data_dir, "product_master"), []
+    for source in ("pos_transactions", "pos_feed"):
+        warehouse = scratch_warehouse(spark, data_dir, f"monitored_{source}", source=source)
+        run = MonitoredDailyRun(DailyRun(warehouse, products), workflow=source)
+        with suppress(QualityError):
+            run.run(retry_delay_seconds=0)
+        staged_rows = F.lit(warehouse.read(STAGING).count()).cast("bigint").alias("staged_rows")
+        outcome = run.outcome()
+        how, told = outcome.columns[:3], outcome.columns[3:]
+        name = F.lit(source).alias("source_name")
+        outcomes.append(outcome.select(name, *how, staged_rows, *told))
+    return union_all(outcomes)
+
+
+def store_space_reclaim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the logs and samples that three hourly retention passes keep, hide and delete."""
+    raw = read_input(spark, data_dir, "container_logs")
+    scraped = read_input(spark, data_dir, "metric_samples")
+    lines = logs.LogStore(spark, scratch_folder(spark, "log-store")).lines
+    lines.append(stored_lines(on_all_cores(raw)))
+    store = samples.SampleStore(spark, scratch_folder(spark, "samples"))
+    store.add(scraped)
+
+    def hourly_from(rows: DataFrame, time: str) -> list[datetime]:
+        now = latest_time(rows, time)
+        return [now + timedelta(hours=hours) for hours in range(3)]
+
+    sample, sample_clock = [*SERIES, "scraped_at"], hourly_from(scraped, "scraped_at")
+    audits = {
+        "logs": audited_passes(
+            lines, ["log_id"], "log_time", logs.RETENTION, hourly_from(raw, "received_at")
+        ),
+        "metrics": audited_passes(
+            store.table, sample, "scraped_at", samples.RETENTION, sample_clock
+        ),
+    }
+    return union_all(
+        audit.select(F.lit(name).alias("store_name"), "*") for name, audit in audits.items()
+    )

@@ -12,12 +12,37 @@ from pyspark.sql.types import StructType
 
 from tillwatch.functions.columns import look_up, record
 from tillwatch.functions.times import instant
-from tillwatch.sources.inputs import SCHEMAS
+from tillwatch.sources.inputs import SCHEMAS, declared_rows
 
 # The table types of the standard information schema, and the schemas that hold no user tables.
 _TABLE_KINDS = {"BASE TABLE": "table", "VIEW": "view", "MATERIALIZED VIEW": "materialized_view"}
 _SYSTEM_SCHEMAS = ("information_schema", "pg_catalog", "system")
 
+# Where each engine keeps the comments and foreign keys that its information schema does not show.
+_NOTES = {
+    "postgres": """
+        SELECT n.nspname AS table_schema, t.relname AS table_name,
+               coalesce(a.attname, '') AS column_name, d.description, '' AS target
+        FROM pg_description d
+        JOIN pg_class t ON t.oid = d.objoid AND d.classoid = 'pg_class'::regclass
+        JOIN pg_namespace n ON n.oid = t.relnamespace
+        LEFT JOIN pg_attribute a ON a.attrelid = t.oid AND a.attnum = d.objsubid
+        UNION ALL
+        SELECT k.table_schema, k.table_name, k.column_name, '',
+               concat_ws('.', u.table_schema, u.table_name, u.column_name)
+        FROM information_schema.referential_constraints r
+        JOIN information_schema.key_column_usage k USING (constraint_schema, constraint_name)
+        JOIN information_schema.key_column_usage u
+          ON u.constraint_schema = r.unique_constraint_schema
+         AND u.constraint_name = r.unique_constraint_name
+         AND u.ordinal_position = k.position_in_unique_constraint""",
+    "clickhouse": """
+        SELECT database AS table_schema, name AS table_name, '' AS column_name,
+               comment AS description, '' AS target
+        FROM system.tables
+        UNION ALL SELECT database, table, name, comment, '' FROM system.columns""",
+}
+
 
 def read_transactions(
     spark: SparkSession,
@@ -55,26 +80,49 @@ def scan_database(
     scanned_at: datetime,
     properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """One scan of a database that has an information schema, as ``schema_scans`` rows."""
-    tables, columns = (
-        spark.read.jdbc(url, f"information_schema.{view}", properties=dict(properties or {}))
-        for view in ("tables", "columns")
-    )
+    """One scan of a database that has an information schema, as ``schema_scans`` rows.
+
+    Descriptions and foreign keys come with it as far as the engine keeps them.
+    """
     engine = url.split(":")[1].replace("postgresql", "postgres")
-    return as_scan(tables, columns, service, engine, scanned_at)
+
+    def read(source: str) -> DataFrame:
+        return spark.read.jdbc(url, source, properties=dict(properties or {}))
+
+    tables, columns = (read(f"information_schema.{view}") for view in ("tables", "columns"))
+    notes = read(f"({_NOTES[engine]}) AS notes") if engine in _NOTES else None
+    return as_scan(tables, columns, service, engine, scanned_at, notes)
 
 
 def as_scan(
-    tables: DataFrame, columns: DataFrame, service: str, engine: str, scanned_at: datetime
+    tables: DataFrame,
+    columns: DataFrame,
+    service: str,
+    engine: str,
+    scanned_at: datetime,
+    notes: DataFrame | None = None,
 ) -> DataFrame:
-    """Assemble the information schema's two views. They tell no descriptions or foreign keys."""
+    """Assemble the information schema's two views.
+
+    ``notes`` adds a ``description`` or a foreign key ``target``, as ``schema.table.column``, to a
+    ``column_name``, or to the table itself where that is empty. Of several, the least counts.
+    """
     table = ["table_schema", "table_name"]
-    unknown = F.lit(None).cast("string")
+    column = [*table, "column_name"]
+    if notes is None:
+        fields = ", ".join(f"{name} string" for name in (*column, "description", "target"))
+        notes = declared_rows(tables.sparkSession, [], fields)
+    notes = notes.groupBy(*column).agg(
+        *(F.min(F.nullif(name, F.lit(""))).alias(name) for name in ("description", "target"))
+    )
+    columns = columns.select(*column, "ordinal_position", "data_type").join(notes, column, "left")
+    on_tables = notes.where("column_name = ''")
+    tables = tables.select(*table, "table_type").join(on_tables, table, "left")
     field = record(
         field_name=F.col("column_name"),
         data_type=F.col("data_type"),
-        description=unknown,
-        refers_to=unknown,
+        description=F.col("description"),
+        refers_to=F.concat(F.lit(f"{service}."), "target"),
     )
     in_order = F.sort_array(F.collect_list(record(place=F.col("ordinal_position"), field=field)))
     fields = columns.groupBy(*table).agg(in_order["field"].alias("table_fields"))
@@ -87,7 +135,7 @@ def as_scan(
             F.lit(engine).alias("engine_name"),
             instant(scanned_at).alias("scanned_at"),
             look_up("table_type", _TABLE_KINDS).alias("table_kind"),
-            unknown.alias("description"),
+            "description",
             "table_fields",
         )
     )

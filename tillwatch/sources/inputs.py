@@ -41,6 +41,11 @@ SCHEMAS = {
         "subject string, project string, post_status string, "
         "annotations struct<summary string, description string, runbook string, dashboard string>"
     ),
+    "silences": (
+        "silence_id bigint, "
+        "matchers array<struct<label_name string, match_op string, label_value string>>, "
+        "starts_at timestamp, ends_at timestamp, reason string"
+    ),
     "task_runs": (
         "attempt_id bigint, dag_id string, run_id string, scheduled_at timestamp, "
         "task_id string, try_number int, task_state string, started_at timestamp, "

@@ -1,22 +1,46 @@
-"""Retention for tables that are stored in one folder per UTC day."""
+"""Retention for tables that are stored in one folder per UTC day.
 
+Expired rows are hidden from readers at once. Their files stay for a delay, which lets running
+readers finish.
+"""
+
+import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import from_micros, instant, to_micros
+from tillwatch.operators.joins import union_all
+from tillwatch.sources.files import Folder
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import StoredTable
 
+DELETE_DELAY = timedelta(hours=2)
+
+_log = logging.getLogger(__name__)
+
+
+class Withdrawn(NamedTuple):
+    """A folder that a table no longer uses. Its ``status`` is freed, waiting or left to delete."""
+
+    path: str
+    withdrawn_at: datetime
+    files: int
+    size: int
+    status: str
+
+    def __str__(self) -> str:
+        return f"{self.status}: {self.files} files, {self.size} bytes in {self.path}"
 
-def maintain(table: StoredTable, time_column: str, cutoff: datetime) -> None:
-    """Take the rows older than ``cutoff`` out of the table, and merge its small files.
+
+def expire(table: StoredTable, time_column: str, cutoff: datetime) -> None:
+    """Hide the rows older than ``cutoff``, and merge the table's small files.
 
     Whole days are withdrawn without being read; the day of the cutoff is rewritten if it has an
-    expired row. A stop halfway loses nothing. Withdrawn files that this process wrote are removed,
-    and :meth:`StoredTable.superseded` lists the others.
+    expired row. A stop halfway loses nothing.
     """
     cutoff_day = from_micros(to_micros(cutoff)).date().isoformat()
     is_expired = F.col(time_column) < instant(cutoff)
@@ -25,6 +49,32 @@ def maintain(table: StoredTable, time_column: str, cutoff: datetime) -> None:
     if whole_days or split_days:
         table.replace(table.read(split_days).where(~is_expired), whole_days + split_days)
     table.compact()
+
+
+def reclaim(table: StoredTable, now: datetime, delay: timedelta = DELETE_DELAY) -> list[Withdrawn]:
+    """Note in the table since when each folder is unused, and free those for which ``delay`` is up.
+
+    Only folders that this very object wrote are ever removed. Those of earlier runs are reported as
+    left to delete, for the storage's own clean-up. Repeating a call changes nothing.
+    """
+    root, noted = Folder(table.spark, table.path), table.mark("withdrawn_at", {})
+    unused = [path.removeprefix(f"{table.path}/") for path in table.superseded()]
+    since = {folder: noted.get(folder, to_micros(now)) for folder in unused}
+    if since != noted:
+        table.note(withdrawn_at=since)
+
+    report = []
+    for folder, micros in since.items():
+        usage, status = root.usage(folder), "waiting"
+        if micros <= to_micros(now - delay):
+            status = "freed" if table.discard_if_own(folder) else "left to delete"
+        report.append(Withdrawn(f"{table.path}/{folder}", from_micros(micros), *usage, status))
+    return report
+
+
+def maintain(table: StoredTable, time_column: str, cutoff: datetime) -> None:
+    """:func:`expire`, and remove at once the withdrawn files that this object wrote."""
+    expire(table, time_column, cutoff)
     table.discard_own_superseded()
 
 
@@ -43,3 +93,42 @@ def maintain_and_report(
             F.min(time_column).alias("oldest_kept"),
         )
     )
+
+
+def rows_in_storage(table: StoredTable, keys: Sequence[str]) -> DataFrame:
+    """Per ``row_date``, the distinct rows that are ``readable``, and those hidden but in a file."""
+    found = table.read().withColumn("is_readable", F.lit(True))
+    if unused := table.superseded():
+        reader = table.spark.read.schema(table.read().schema).option("basePath", table.path)
+        found = found.unionByName(reader.parquet(*unused), allowMissingColumns=True)
+    return (
+        found.groupBy(F.col(table.partition_by).alias("row_date"), *keys)
+        .agg(F.max("is_readable").alias("is_readable"))
+        .groupBy("row_date")
+        .agg(
+            F.count("is_readable").alias("readable_rows"),
+            F.count_if(F.isnull("is_readable")).alias("waiting_rows"),
+        )
+    )
+
+
+def audited_passes(
+    table: StoredTable,
+    keys: Sequence[str],
+    time_column: str,
+    keep: timedelta,
+    clock: Sequence[datetime],
+    delay: timedelta = DELETE_DELAY,
+) -> DataFrame:
+    """Expire and reclaim at each time of ``clock``, and count what is left in the files."""
+    original = materialize(rows_in_storage(table, keys))
+    original = original.selectExpr("row_date", "readable_rows + waiting_rows AS original")
+    audits = []
+    for number, now in enumerate(clock, start=1):
+        expire(table, time_column, now - keep)
+        for folder in reclaim(table, now, delay):
+            _log.info("pass %d, %s", number, folder)
+        left = original.join(materialize(rows_in_storage(table, keys)), "row_date", "left")
+        audits.append(left.fillna(0).select(F.lit(number).alias("pass_no"), "*"))
+    deleted = F.expr("original - readable_rows - waiting_rows")
+    return union_all(audits).withColumn("deleted_rows", deleted).drop("original")

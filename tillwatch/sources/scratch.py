@@ -74,11 +74,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(
+    rows: DataFrame, spark: SparkSession | None = None, /, **measures: Column
+) -> tuple[DataFrame, dict]:
     """:func:`materialize`, with whole-table aggregates taken in the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-    return materialize(observed), observation.get
+    return materialize(observed, spark), observation.get
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:

@@ -13,7 +13,7 @@ that it was made cannot come apart.
 import math
 import time
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch.functions.columns import ColumnOrName, as_column
 from tillwatch.sources.files import Folder, Journal
-from tillwatch.sources.scratch import NO_MARKER_FILE, materialize, materialize_measured
+from tillwatch.sources.scratch import NO_MARKER_FILE
 
 SMALL_FILE_BYTES = 8 * 2**20
 
@@ -91,18 +91,32 @@ class StoredTable:
         if not published:
             self._publish(number, self._schema, [], {})
 
-    def append(self, rows: DataFrame, **marks) -> None:
+    def note(self, **marks) -> None:
+        """Publish marks for an existing table, without changing its rows."""
+        number, published = self._journal.latest()
+        self._journal.append(published | {"marks": published["marks"] | marks}, number)
+
+    def append(self, rows: DataFrame, arranged: bool = False, **marks) -> None:
         """Add rows."""
-        self.replace(rows, partitions=(), **marks)
+        self.replace(rows, (), arranged, **marks)
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, **marks) -> None:
-        """Add ``rows`` and withdraw the earlier rows of ``partitions`` (default: all), at once."""
+    def replace(
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+        arranged: bool = False,
+        **marks,
+    ) -> None:
+        """Add ``rows`` and withdraw the earlier rows of ``partitions`` (default: all), at once.
+
+        Rows that are ``arranged`` by partition already are written without another shuffle.
+        """
         number, published = self._journal.latest()
         withdrawn = set(self.folders(partitions))
         kept = [folder for folder in published.get("folders", []) if folder not in withdrawn]
         schema = self._schema or (StructType.fromJson(published["schema"]) if kept else None)
         rows = rows.to(schema) if schema else rows
-        written = self._write(rows)
+        written = self._write(rows, arranged)
         self._publish(number, rows.schema, kept + written, published.get("marks", {}) | marks)
         self._withdrawn_at |= dict.fromkeys(withdrawn & self._own_folders, time.monotonic())
         self._own_folders -= withdrawn
@@ -125,22 +139,6 @@ class StoredTable:
             rows = rows.join(stored if among is None else stored.where(among), list(keys), "anti")
         self.append(rows, **marks)
 
-    def replace_keys(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Rewrite the table with ``rows`` in place of the stored rows that have their keys."""
-        if self.folders():
-            rows = materialize(rows)
-            rows = rows.unionByName(self.read().join(rows, list(keys), "anti"))
-        self.replace(rows)
-
-    def upsert(self, updates: DataFrame, merge: Callable[[DataFrame], DataFrame], **marks) -> None:
-        """Rewrite the partitions that ``updates`` touch as ``merge(stored rows + updates)``."""
-        touched: Collection[str] = ()
-        if self.folders():
-            updates, found = materialize_measured(updates, touched=partitions_of(self.partition_by))
-            touched = set(found["touched"])
-            updates = updates.unionByName(self.read(touched))
-        self.replace(merge(updates), touched, **marks)
-
     def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> list[str]:
         """Rewrite the partitions that consist of many small files, and return them."""
         scattered = []
@@ -170,20 +168,26 @@ class StoredTable:
         """
         for folder, withdrawn_at in list(self._withdrawn_at.items()):
             if time.monotonic() - withdrawn_at >= grace_seconds:
-                self._folder.remove_own(folder)
-                del self._withdrawn_at[folder]
+                self.discard_if_own(folder)
+
+    def discard_if_own(self, folder: str) -> bool:
+        """Remove one folder if this object wrote and later withdrew it, and tell whether it did."""
+        is_own = self._withdrawn_at.pop(folder, None) is not None
+        if is_own:
+            self._folder.remove_own(folder)
+        return is_own
 
     def _published(self) -> dict:
         return self._journal.latest()[1]
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, arranged: bool) -> list[str]:
         write_id = uuid.uuid4().hex
         leaf = f"write_id={write_id}"
         if self.partition_by:
             # A rebalance gathers small partitions into few files and splits large ones over tasks.
+            rows = rows if arranged else rows.hint("rebalance", self.partition_by)
             (
-                rows.hint("rebalance", self.partition_by)
-                .withColumn("write_id", F.lit(write_id))
+                rows.withColumn("write_id", F.lit(write_id))
                 .sortWithinPartitions(self.partition_by, "write_id", *self._sort_by)
                 .write.partitionBy(self.partition_by, "write_id")
                 .save(self.path, self._format, mode="append", **NO_MARKER_FILE)

@@ -1,168 +1,141 @@
-"""Continuous rule evaluation, and continuous routing of alert posts."""
-
-from collections.abc import Iterable
-from datetime import date, timedelta
+"""Continuous rule evaluation, continuous routing of alert posts, and both in one job."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.alerts.episodes import SPAN, join_post_spans, post_spans
-from tillwatch.alerts.evaluation import state_changes
-from tillwatch.alerts.notifying import Outbox, decide, message_pages
-from tillwatch.alerts.routing import GROUP, Routing
+from tillwatch.alerts.episodes import FOREVER
+from tillwatch.alerts.evaluation import change_spans, valued_state_changes
+from tillwatch.alerts.router import PostRouter, Router
+from tillwatch.alerts.routing import Routing
 from tillwatch.alerts.rules import RuleGroup
-from tillwatch.alerts.settings import STANDARD
-from tillwatch.functions.times import DAY, HOUR, MICROS, shifted, slot_floor, slot_time, utc_date
-from tillwatch.metrics.ranges import LABELS, usable_samples
+from tillwatch.alerts.settings import STANDARD, Alerting
+from tillwatch.functions.times import MICROS, MINUTE, slot_floor, slot_time, utc_date
+from tillwatch.metrics.ranges import LABELS, SERIES, usable_samples
 from tillwatch.metrics.samples import SampleStore, with_scrape_date
-from tillwatch.operators.joins import lookup_join, union_all
-from tillwatch.sources.scratch import materialize, materialize_measured
+from tillwatch.sources.revising import MergedTable, read_since
+from tillwatch.sources.scratch import materialize_measured
 from tillwatch.sources.tables import StoredTable, partitions_of
-from tillwatch.streaming.jobs import StreamJob, has_applied
+from tillwatch.streaming.jobs import StreamJob
 
 _CHANGES = (
     "alertname string, target_name string, scrape_job string, dag_id string, "
-    "changed_at timestamp, new_state string, change_date date"
-)
-_OPEN_SPANS = (
-    "alertname string, severity string, subject string, span_start bigint, span_end bigint, "
-    "post_order decimal(38,0), notified_at bigint, details struct<project string, summary string, "
-    "description string, runbook string, dashboard string>"
+    "changed_at timestamp, new_state string, fired_value double, change_date date, sign bigint"
 )
-_HOUR_OF_SERIES = [*LABELS, "hour"]
-_BEGINNING, _END = -(2**62), 2**62
+
+# Series are evaluated again in cells of this length.
+_CELL_SECONDS = 2 * MINUTE
+_CELL = [*LABELS, "cell"]
 
 
 class AlertStates(StreamJob):
     """Keeps every change of the rules' states, for samples that arrive in any order.
 
     A change depends only on the samples of its label set in the last range plus hold, about twenty
-    minutes. Each batch is stored, and the hours of the label sets that it can influence are
-    evaluated again. Changes that lie beyond a series' newest sample are thus revised as it goes on.
+    minutes. So much of each label set is evaluated again after its new samples, and the differences
+    are appended: changes that are new, and retractions of those that have turned out wrong.
     """
 
     input_table = "metric_samples"
 
-    def __init__(self, spark: SparkSession, folder: str, rules: RuleGroup = STANDARD.rules):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rules: RuleGroup = STANDARD.rules,
+        *derived: StoredTable,
+    ):
         self.samples = SampleStore(spark, f"{folder}/samples").table
-        self.changes = StoredTable(spark, f"{folder}/changes", _CHANGES, partition_by="change_date")
+        self.changes = MergedTable(
+            spark, f"{folder}/changes", _netted, schema=_CHANGES, partition_by="change_date"
+        )
         self._rules = rules
-        super().__init__(spark, folder, [self.samples, self.changes])
+        super().__init__(spark, folder, [self.samples, self.changes, *derived])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         batch = usable_samples(batch, [each.metric for each in self._rules.used_signals.values()])
-        if not has_applied(self.samples, batch_id):
-            self.samples.append(with_scrape_date(batch), batch=batch_id)
+        cells, found = materialize_measured(
+            self._cells_around(batch),
+            self.spark,
+            days=partitions_of(utc_date(_start_of(F.col("cell")))),
+            first=F.min("cell"),
+            first_stale=F.min(F.when(F.col("is_stale"), F.col("cell"))),
+        )
+        if not (days := found["days"]):
+            return
+        is_near = F.col("scraped_at") >= _start_of(F.lit(found["first"]))
+        new = with_scrape_date(batch.distinct())
+        self.samples.insert_absent(new, [*SERIES, "scraped_at"], days, among=is_near)
 
-        stale, found = materialize_measured(
-            batch.select(*LABELS, self._influenced_hours()).distinct(),
-            days=partitions_of(utc_date(slot_time(F.col("hour"), HOUR))),
-            first_hour=F.min("hour"),
+        samples = _within(self.samples.read(days).where(is_near), "scraped_at", cells)
+        fresh = valued_state_changes(samples, self._rules).withColumns(
+            {"change_date": utc_date("changed_at"), "sign": F.lit(1)}
         )
-        relevant = self._samples_behind(stale, found["days"], found["first_hour"])
-        placed = {"change_date": utc_date("changed_at"), "hour": slot_floor("changed_at", HOUR)}
-        fresh = state_changes(relevant, self._rules).withColumns(placed)
-        stored = self.changes.read(found["days"]).withColumns(placed)
-        revised = fresh.join(stale, _HOUR_OF_SERIES, "semi")
-        untouched = stored.join(stale, _HOUR_OF_SERIES, "anti")
-        self.changes.replace(revised.unionByName(untouched), found["days"])
+        retracted = self.changes.read_changes(days).withColumn("sign", -F.col("sign"))
+        revisions = _within(fresh.unionByName(retracted), "changed_at", cells.where("is_stale"))
+        self.changes.append(_netted(revisions))
+        self.derive(found["first_stale"] * _CELL_SECONDS * MICROS)
 
-    def read(self) -> DataFrame:
-        return self.changes.read().drop("change_date")
+    def derive(self, since: int) -> None:
+        """Update derived tables, now that changes from this many microseconds on may differ."""
 
-    def _influenced_hours(self) -> Column:
-        last = slot_floor(shifted("scraped_at", self._rules.memory_seconds), HOUR)
-        return F.explode(F.sequence(slot_floor("scraped_at", HOUR), last)).alias("hour")
+    def read(self) -> DataFrame:
+        return self.changes.read().drop("fired_value", "change_date", "sign")
 
-    def _samples_behind(self, stale: DataFrame, days: list[str], first_hour: int) -> DataFrame:
-        """The stored samples that can influence a stale hour."""
-        memory = self._rules.memory_seconds
+    def _cells_around(self, batch: DataFrame) -> DataFrame:
+        """The cells that the samples make stale, and those on whose samples these depend."""
+        reach = -(-self._rules.memory_seconds // _CELL_SECONDS)
+        touched = F.col("touched")
         return (
-            self.samples.read(_with_days_before(days, memory // DAY + 1))
-            .where(F.col("scraped_at") >= shifted(slot_time(F.lit(first_hour), HOUR), -memory))
-            .select("*", self._influenced_hours())
-            .join(stale, _HOUR_OF_SERIES, "semi")
+            batch.select(*LABELS, slot_floor("scraped_at", _CELL_SECONDS).alias("touched"))
+            .distinct()
+            .withColumn("cell", F.explode(F.sequence(touched - reach, touched + reach)))
+            .groupBy(*_CELL)
+            .agg(F.bool_or(F.col("cell") >= touched).alias("is_stale"))
         )
 
 
-class AlertRouter(StreamJob):
-    """Writes the messages that alert posts lead to, as time passes in the stream.
+class SloMonitoring(AlertStates):
+    """Goes from arriving samples to the outbox, and supersedes messages that prove wrong."""
 
-    The router's clock is the newest ``received_at`` less ``lateness_seconds``, and every check
-    before it is carried out. A message cannot be taken back, so a post that arrives behind the
-    clock takes effect at the clock. Between batches the router keeps only the posts ahead of the
-    clock and the episodes that outlast their group's last decision; its timers follow from those.
-    """
+    def __init__(self, spark: SparkSession, folder: str, alerting: Alerting = STANDARD):
+        self._router = Router(spark, folder, alerting.routing)
+        self.outbox = self._router.outbox
+        super().__init__(spark, folder, alerting.rules, *self._router.tables)
 
-    input_table = "alert_posts"
+    def derive(self, since: int) -> None:
+        changes = read_since(self.changes, F.unix_micros("changed_at"), since)
+        self._router.revise(change_spans(changes, self._rules), since, lasting_until=FOREVER)
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        routing: Routing = STANDARD.routing,
-        lateness_seconds: int = 0,
-    ):
-        self.outbox = Outbox(spark, f"{folder}/outbox", routing)
-        self.open_spans = StoredTable(spark, f"{folder}/open_spans", _OPEN_SPANS)
-        self._routing, self._lateness = routing, lateness_seconds * MICROS
-        super().__init__(spark, folder, [self.outbox.table, self.open_spans])
+    def read(self) -> DataFrame:
+        return self.outbox.messages()
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if has_applied(self.open_spans, batch_id):
-            return
-        clock = _clock_of(self.open_spans)
-        newest = batch.select(F.unix_micros(F.max("received_at"))).first()[0]
-        until = clock if newest is None else max(clock, newest - self._lateness)
-        posts = post_spans(batch, self._routing, not_before=clock)
-        self._advance(union_all([self.open_spans.read(), posts]), until, batch=batch_id)
 
-    def drain(self) -> None:
-        """Let time pass without further posts until every group is closed."""
-        self._advance(self.open_spans.read(), _END)
+class AlertRouter(StreamJob):
+    """Keeps the outbox equal to what all posts so far lead to, whatever their order of arrival."""
 
-    def read(self) -> DataFrame:
-        return self.outbox.messages()
+    input_table = "alert_posts"
 
-    def _advance(self, spans: DataFrame, until: int, **marks) -> None:
-        """Carry out the checks before ``until``, and keep what later ones will need."""
-        clock, has_begun = _clock_of(self.open_spans), F.col("span_start") < until
-        episodes = join_post_spans(spans.where(has_begun), "notified_at")
-        episodes = materialize(episodes.select(*SPAN, "notified_at", "details"))
-        decisions, found = materialize_measured(
-            decide(episodes, self._routing, resume_at=clock).where(F.col("check_at") < until),
-            done=F.greatest(F.max("check_at") + 1, F.lit(clock)),
-        )
-        reached = found["done"] if until == _END else until
+    def __init__(self, spark: SparkSession, folder: str, routing: Routing = STANDARD.routing):
+        self._router = PostRouter(spark, folder, routing)
+        self.outbox = self._router.outbox
+        super().__init__(spark, folder, self._router.tables)
 
-        # The outbox has a clock of its own, so a batch that is repeated sends nothing again.
-        unsent = decisions.where(F.col("check_at") >= _clock_of(self.outbox.table))
-        self.outbox.table.append(message_pages(unsent, episodes, self._routing), clock=reached)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._router.take(batch)
 
-        still_open = _outlasting(episodes, decisions).unionByName(spans.where(~has_begun))
-        self.open_spans.replace(still_open, clock=reached, **marks)
+    def read(self) -> DataFrame:
+        return self.outbox.messages()
 
 
-def _clock_of(table: StoredTable) -> int:
-    return table.mark("clock", _BEGINNING)
+def _start_of(cell: Column) -> Column:
+    return slot_time(cell, _CELL_SECONDS)
 
 
-def _outlasting(episodes: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The episodes that end after their group's last decision, noting if it listed them."""
-    decided = decisions.groupBy(*GROUP).agg(F.max("check_at").alias("decided_at"))
-    decided_at = F.col("decided_at")
-    return (
-        lookup_join(episodes, decided, GROUP, "left")
-        .where(decided_at.isNull() | (F.col("span_end") > decided_at))
-        .withColumn("notified_at", F.when(F.col("span_start") <= decided_at, decided_at))
-        .withColumn("post_order", F.lit(0))
-        .drop("decided_at")
-    )
+def _within(rows: DataFrame, time: str, cells: DataFrame) -> DataFrame:
+    placed = rows.withColumn("cell", slot_floor(time, _CELL_SECONDS))
+    return placed.join(cells, _CELL, "semi").select(*rows.columns)
 
 
-def _with_days_before(days: Iterable[str], count: int) -> set[str]:
-    return {
-        (date.fromisoformat(day) - timedelta(days=back)).isoformat()
-        for day in days
-        for back in range(count + 1)
-    }
+def _netted(changes: DataFrame) -> DataFrame:
+    summed = changes.groupBy(*changes.drop("sign").columns).agg(F.sum("sign").alias("sign"))
+    return summed.where("sign != 0")

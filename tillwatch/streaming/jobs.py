@@ -1,16 +1,15 @@
 """What all streaming jobs share: a file source, a saved position, and housekeeping.
 
-Where rows must count however late they are, a job has no watermark. Each batch is merged into
-stored tables, and rewrites only the days or buckets that it touches. Spark repeats a batch that a
-stop interrupted, so every job's ``apply`` either is idempotent or publishes the batch's number
-together with its effect.
+Rows count however late they are and however a backlog is cut into batches, so no job has a
+watermark. A batch appends what it changes, or rewrites the days that it touches. Spark repeats a
+batch that a stop interrupted, so every job's ``apply`` either is idempotent or publishes the
+batch's number together with its effect.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwatch.functions.times import HOUR
@@ -19,7 +18,6 @@ from tillwatch.sources.scratch import materialize, temporary_scratch
 from tillwatch.sources.tables import StoredTable
 
 MAX_BATCH_BYTES = 64 * 2**30
-BUCKETS = 16
 
 _BATCHES_PER_CLEANUP = 50
 _READER_GRACE_SECONDS = 2 * HOUR
@@ -100,8 +98,3 @@ class StatefulJob(StreamJob):
 def has_applied(table: StoredTable, batch_id: int) -> bool:
     """Whether a change with the mark ``batch=batch_id``, or a later one, is published."""
     return table.mark("batch", -1) >= batch_id
-
-
-def bucket_of(key: str, buckets: int) -> Column:
-    """The partition of a table that is kept by the hash of a key."""
-    return F.pmod(F.hash(key), buckets).cast("int")

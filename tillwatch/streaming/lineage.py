@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.lineage.events import event_order, with_edges
 from tillwatch.lineage.store import screen_events
 from tillwatch.operators.ranking import last_row
+from tillwatch.sources.revising import MergedTable
 from tillwatch.sources.tables import StoredTable
-from tillwatch.streaming.jobs import BUCKETS, StreamJob, bucket_of
+from tillwatch.streaming.jobs import StreamJob
 
 _JOBS = (
     "job_name string, event_time timestamp, event_id bigint, run_id string, "
-    "inputs array<string>, outputs array<string>, bucket int"
+    "inputs array<string>, outputs array<string>"
 )
 
 
@@ -18,27 +19,26 @@ class CurrentLineage(StreamJob):
     """Keeps the edges of each job's latest completed run.
 
     A job is one row with its lists of inputs and outputs. So a run without edges still replaces the
-    earlier ones, and still shuts out an older event that arrives late. The table keeps the number
-    of ``buckets`` that it was created with.
+    earlier ones, and still shuts out an older event that arrives late. A batch appends a row for
+    each of its jobs.
     """
 
     input_table = "lineage_events"
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
-        self.jobs = StoredTable(spark, f"{folder}/jobs", _JOBS, partition_by="bucket")
+    def __init__(self, spark: SparkSession, folder: str):
+        self.jobs = MergedTable(spark, f"{folder}/jobs", _latest, schema=_JOBS)
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
-        self._buckets = self.jobs.mark("buckets", buckets)
         super().__init__(spark, folder, [self.jobs, self.quarantine])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         completions, _ = screen_events(batch, self.quarantine)
-        self.jobs.upsert(
-            completions.withColumn("bucket", bucket_of("job_name", self._buckets)),
-            lambda runs: last_row(runs, ["job_name"], event_order()),
-            buckets=self._buckets,
-        )
+        self.jobs.append(_latest(completions))
 
     def read(self) -> DataFrame:
         return with_edges(self.jobs.read()).selectExpr(
             "job_name", "upstream", "downstream", "event_time AS as_of"
         )
+
+
+def _latest(runs: DataFrame) -> DataFrame:
+    return last_row(runs, ["job_name"], event_order())

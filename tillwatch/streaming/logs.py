@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import MINUTE, utc_date
-from tillwatch.logs.collecting import MAX_AGE_SECONDS, stored_lines
+from tillwatch.functions.times import MINUTE, slot_floor, slot_time, utc_date
+from tillwatch.logs.collecting import stored_lines
 from tillwatch.logs.panels import project_counts
 from tillwatch.logs.store import LogStore
-from tillwatch.operators.ranking import last_row
+from tillwatch.sources.revising import MergedTable
 from tillwatch.sources.scratch import materialize, materialize_measured
 from tillwatch.sources.tables import StoredTable, partitions_of
-from tillwatch.streaming.jobs import StatefulJob, StreamJob, has_applied
+from tillwatch.streaming.jobs import StreamJob, has_applied
 
 INTAKE_BYTES_PER_SECOND = 10 * 2**20
 
@@ -25,7 +25,7 @@ class LogCollection(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         self.store = LogStore(spark, folder)
-        tables = [self.store.lines, self.store.quarantine, self.store.outcomes]
+        tables = [self.store.lines, self.store.quarantine, self.store.seen, self.store.outcomes]
         super().__init__(spark, folder, tables)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -44,7 +44,9 @@ class LogRates(StreamJob):
     input_table = "container_logs"
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.counts = StoredTable(spark, f"{folder}/counts", _COUNTS, partition_by="eval_date")
+        self.counts = MergedTable(
+            spark, f"{folder}/counts", _added_up, schema=_COUNTS, partition_by="eval_date"
+        )
         self.counted = StoredTable(
             spark, f"{folder}/counted", _COUNTED, partition_by="log_date", sort_by=["log_id"]
         )
@@ -56,7 +58,7 @@ class LogRates(StreamJob):
         if not has_applied(self.counts, batch_id):
             added = project_counts(lines, errors=F.count_if(F.col("level") == "ERROR"))
             dated = added.withColumn("eval_date", utc_date("eval_time"))
-            self.counts.upsert(dated, _added_up, batch=batch_id)
+            self.counts.append(dated, batch=batch_id)
         self.counted.append(lines)
 
     def read(self) -> DataFrame:
@@ -74,39 +76,39 @@ class LogRates(StreamJob):
         return materialize(lines.join(seen, "log_id", "anti"))
 
 
-class LogIntake(StatefulJob):
+class LogIntake(StreamJob):
     """Keeps what each container sends per minute, to show who uses up the intake limit.
 
-    This measures arrivals, copies and dropped lines included. A minute's state is released once
-    arrivals are 168 hours past it, the age from which the collector refuses lines too.
+    This measures arrivals, copies and dropped lines included. Each batch appends its own counts.
     """
 
     input_table = "container_logs"
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.intake = StoredTable(spark, f"{folder}/intake", partition_by="received_date")
+        self.intake = MergedTable(spark, f"{folder}/intake", _intake, partition_by="received_date")
         super().__init__(spark, folder, [self.intake])
 
-    def aggregate(self, arriving: DataFrame) -> DataFrame:
-        size = F.zeroifnull(F.octet_length("envelope"))
-        return (
-            arriving.withWatermark("received_at", f"{MAX_AGE_SECONDS} seconds")
-            .groupBy(F.window("received_at", "1 minute"), "container_name")
-            .agg(F.count("*").alias("lines"), F.sum(size).alias("bytes"))
-            .select(F.col("window.start").alias("minute"), "container_name", "lines", "bytes")
-        )
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.intake.upsert(
-            batch.withColumn("received_date", utc_date("minute")),
-            lambda counts: last_row(counts, ["minute", "container_name"], "lines"),
-        )
+        arrivals = {
+            "received_date": utc_date("received_at"),
+            "minute": slot_time(slot_floor("received_at", MINUTE), MINUTE),
+            "lines": F.lit(1),
+            "bytes": F.zeroifnull(F.octet_length("envelope")),
+        }
+        if not has_applied(self.intake, batch_id):
+            self.intake.append(_intake(batch.withColumns(arrivals)), batch=batch_id)
 
     def read(self) -> DataFrame:
         share = F.col("bytes") / (MINUTE * INTAKE_BYTES_PER_SECOND)
         return self.intake.read().drop("received_date").withColumn("share_of_limit", share)
 
 
+def _intake(arrivals: DataFrame) -> DataFrame:
+    return arrivals.groupBy("received_date", "minute", "container_name").agg(
+        F.sum("lines").alias("lines"), F.sum("bytes").alias("bytes")
+    )
+
+
 def _added_up(counts: DataFrame) -> DataFrame:
     return counts.groupBy("eval_date", "eval_time", "project").agg(
         F.sum("lines").alias("lines"), F.sum("errors").alias("errors")

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.metrics.mapping import map_names, standard_mappings
 from tillwatch.metrics.statsd import current_series, parse_lines, tally
 from tillwatch.operators.ranking import last_row
-from tillwatch.sources.tables import StoredTable
-from tillwatch.streaming.jobs import BUCKETS, StatefulJob, bucket_of
+from tillwatch.sources.revising import MergedTable
+from tillwatch.streaming.jobs import StatefulJob
 
 _NAME = ["exporter", "raw_name", "kind"]
 
@@ -15,34 +15,24 @@ class SeriesUpdates(StatefulJob):
     """Keeps the value of every counter, gauge and timer current.
 
     The state holds one running tally per exporter and name. The tallies that a batch changed are
-    mapped to series and replace their stored predecessors. The table keeps the number of
-    ``buckets`` that it was created with.
+    mapped to series and appended, and the one with the most observations counts.
     """
 
     input_table = "statsd_lines"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        mappings: DataFrame | None = None,
-        buckets: int = BUCKETS,
-    ):
-        self.series = StoredTable(spark, f"{folder}/series", partition_by="bucket")
+    def __init__(self, spark: SparkSession, folder: str, mappings: DataFrame | None = None):
+        self.series = MergedTable(
+            spark, f"{folder}/series", lambda tallies: last_row(tallies, _NAME, "observations")
+        )
         self._mappings = standard_mappings(spark) if mappings is None else mappings
-        self._buckets = self.series.mark("buckets", buckets)
         super().__init__(spark, folder, [self.series])
 
     def aggregate(self, arriving: DataFrame) -> DataFrame:
         return parse_lines(arriving).where("kind IS NOT NULL").groupBy(*_NAME).agg(*tally())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed = map_names(batch, self._mappings).where("metric IS NOT NULL").drop("buckets")
-        self.series.upsert(
-            changed.withColumn("bucket", bucket_of("exporter", self._buckets)),
-            lambda tallies: last_row(tallies, _NAME, "observations"),
-            buckets=self._buckets,
-        )
+        changed = map_names(batch, self._mappings).where("metric IS NOT NULL")
+        self.series.append(changed.drop("buckets"))
 
     def read(self) -> DataFrame:
         return current_series(self.series.read())

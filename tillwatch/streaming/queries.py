@@ -5,10 +5,13 @@ what the job has stored in the end.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillwatch.functions.columns import ColumnOrName
+from tillwatch.functions.times import DAY, shifted
 from tillwatch.sources.inputs import read_input
 from tillwatch.sources.scratch import scratch_folder
-from tillwatch.streaming.alerts import AlertRouter, AlertStates
+from tillwatch.streaming.alerts import AlertRouter, AlertStates, SloMonitoring
 from tillwatch.streaming.jobs import StreamJob
 from tillwatch.streaming.lineage import CurrentLineage
 from tillwatch.streaming.logs import LogCollection, LogIntake, LogRates
@@ -17,7 +20,7 @@ from tillwatch.streaming.replay import replay
 from tillwatch.streaming.sales import FeedStaging, HourlySales
 
 
-def _replayed(job: StreamJob, data_dir: str, arrival: str = "received_at") -> DataFrame:
+def _replayed(job: StreamJob, data_dir: str, arrival: ColumnOrName = "received_at") -> DataFrame:
     replay(job, read_input(job.spark, data_dir, job.input_table), arrival)
     return job.read()
 
@@ -67,6 +70,12 @@ def stream_alert_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages in the outbox once all posts have arrived and every group has closed."""
     router = AlertRouter(spark, scratch_folder(spark, "router"))
-    replay(router, read_input(spark, data_dir, router.input_table), "received_at")
-    router.drain()
-    return router.read().select("alertname", "severity", "sent_at", "firing_alerts")
+    return _replayed(router, data_dir).select("alertname", "severity", "sent_at", "firing_alerts")
+
+
+def stream_slo_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that the four rules lead to when every twentieth sample arrives a week late."""
+    job = SloMonitoring(spark, scratch_folder(spark, "slo-monitoring"))
+    is_late = F.xxhash64("metric", "scraped_at") % 20 == 0
+    arrival = F.when(is_late, shifted("scraped_at", 7 * DAY)).otherwise(F.col("scraped_at"))
+    return _replayed(job, data_dir, arrival)

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.columns import ColumnOrName, as_column
 from tillwatch.functions.times import from_micros, instant
 from tillwatch.sources.scratch import scratch_folder
 from tillwatch.streaming.jobs import StreamJob
 
 
-def replay(job: StreamJob, rows: DataFrame, arrival: str, deliveries: int = 2) -> None:
+def replay(job: StreamJob, rows: DataFrame, arrival: ColumnOrName, deliveries: int = 2) -> None:
     """Deliver ``rows`` unchanged as files, in equal stretches of their non-null ``arrival`` time.
 
     The job is started for each delivery and stops after it, so it resumes from its saved position
@@ -20,5 +21,5 @@ def replay(job: StreamJob, rows: DataFrame, arrival: str, deliveries: int = 2) -
     inbox = scratch_folder(job.spark, "inbox")
     for start in range(first, last + 1, stretch):
         due = (instant(from_micros(micros)) for micros in (start, start + stretch - 1))
-        rows.where(F.col(arrival).between(*due)).write.parquet(inbox, mode="append")
+        rows.where(as_column(arrival).between(*due)).write.parquet(inbox, mode="append")
         job.start(inbox).awaitTermination()

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import HOUR, slot_floor, slot_time, utc_date
+from tillwatch.operators.joins import union_all
 from tillwatch.retail.staging import stage_transactions
+from tillwatch.sources.revising import MergedTable
 from tillwatch.sources.scratch import materialize_measured
 from tillwatch.sources.tables import StoredTable, partitions_of
 from tillwatch.streaming.jobs import StatefulJob, has_applied
@@ -19,10 +21,10 @@ _HOURLY = (
 class FeedStaging(StatefulJob):
     """Keeps each transaction once, as its valid message with the lowest ``feed_id`` tells it.
 
-    A message may come again after any delay, so the state never expires. It knows each id's best
-    message, and passes on only those that have just become the best. A new id is appended without
-    a look at the stored table. A repeated one is looked for from the day on which it first arrived,
-    and only a day that holds a displaced row is rewritten.
+    A message may come again after any delay, so the state never expires. It holds no payload: for
+    each id only the lowest ``feed_id``, a count and the day of the first arrival. A new id is
+    appended without a look at the stored table. A repeated one is looked for from that day on, and
+    only a day that holds a displaced row is rewritten.
     """
 
     input_table = "pos_feed"
@@ -32,21 +34,14 @@ class FeedStaging(StatefulJob):
         super().__init__(spark, folder, [self.staged, *derived])
 
     def aggregate(self, arriving: DataFrame) -> DataFrame:
+        """The batch's messages, and for each of their ids a row that says which one is the best."""
         dated = arriving.withColumn("received_date", utc_date("received_at"))
-        staged = stage_transactions(dated, keep=["feed_id", "received_date"])
-        message = F.struct(*staged.drop("transaction_id").columns)
-        # In a stream this is the time of the batch, and stays the same if the batch is repeated.
-        this_batch = F.current_timestamp()
-        return (
-            staged.withColumn("batch_time", this_batch)
-            .groupBy("transaction_id")
-            .agg(
-                F.min_by(message, "feed_id").alias("best"),
-                F.min_by("batch_time", "feed_id").alias("best_since"),
-                F.when(F.count("*") > 1, F.min("received_date")).alias("repeated_since"),
-            )
-            .where(F.col("best_since") == this_batch)
+        messages = stage_transactions(dated, keep=["feed_id", "received_date"])
+        verdicts = messages.groupBy("transaction_id").agg(
+            F.min("feed_id").alias("best_id"),
+            F.when(F.count("*") > 1, F.min("received_date")).alias("repeated_since"),
         )
+        return union_all([messages, verdicts])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if has_applied(self.staged, batch_id):
@@ -66,8 +61,10 @@ class FeedStaging(StatefulJob):
 
     def _not_yet_stored(self, batch: DataFrame) -> tuple[DataFrame, list[str]]:
         """The best messages that the table lacks, and the days of the rows that they displace."""
-        best, days = batch.select("transaction_id", "best.*"), self.staged.partitions()
-        if days:
+        winners = batch.selectExpr("best_id AS feed_id")
+        messages = batch.drop("best_id", "repeated_since")
+        best = messages.join(winners, "feed_id", "semi").dropDuplicates(["feed_id"])
+        if days := self.staged.partitions():
             since = batch.select(F.min("repeated_since")).first()[0]
             days = [day for day in days if since and day >= since.isoformat()]
         if not days:
@@ -88,17 +85,19 @@ class HourlySales(FeedStaging):
     """Keeps sales per hour, region and category, by adding what staging gains and loses."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.hourly = StoredTable(spark, f"{folder}/hourly", _HOURLY, partition_by="sales_date")
+        self.hourly = MergedTable(
+            spark,
+            f"{folder}/hourly",
+            lambda changes: _added_up(changes).where("transactions > 0"),
+            schema=_HOURLY,
+            partition_by="sales_date",
+        )
         super().__init__(spark, folder, self.hourly)
 
     def derive(self, added: DataFrame, displaced: DataFrame, batch_id: int) -> None:
         if not has_applied(self.hourly, batch_id):
             changes = _as_sales(added, 1).unionByName(_as_sales(displaced, -1))
-            self.hourly.upsert(
-                _added_up(changes),
-                lambda sales: _added_up(sales).where("transactions > 0"),
-                batch=batch_id,
-            )
+            self.hourly.append(_added_up(changes), batch=batch_id)
 
     def read(self) -> DataFrame:
         return self.hourly.read().drop("sales_date")
