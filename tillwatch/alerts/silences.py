@@ -23,6 +23,7 @@ from tillwatch.operators.joins import lookup_join, union_all
 from tillwatch.operators.running import running
 from tillwatch.operators.spans import chain_spans, union_spans
 from tillwatch.sources.scratch import materialize
+from tillwatch.sources.shipping import ship_package
 from tillwatch.sources.tables import StoredTable
 
 # A post's labels, from the one with the fewest values to the one with the most.
@@ -63,6 +64,7 @@ def with_faults(silences: DataFrame) -> DataFrame:
     def is_incomplete(matcher: Column) -> Column:
         return F.isnull(F.concat(matcher.label_name, matcher.match_op, matcher.label_value))
 
+    ship_package(silences.sparkSession)
     expressions = F.filter("matchers", lambda matcher: matcher.match_op.isin("=~", "!~"))
     fault = first_match(
         [

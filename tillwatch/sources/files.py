@@ -51,6 +51,10 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, content: dict) -> None:
+        """:meth:`create` a file that holds one JSON object."""
+        self.create(name, json.dumps(content).encode() + b"\n")
+
+    def create(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all, and refuse to replace one.
 
         The refusal is atomic where renaming is, as on HDFS. Elsewhere it rests on a check just
@@ -59,7 +63,7 @@ class Folder:
         draft = self._child(f".draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(json.dumps(content).encode() + b"\n")
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(name) or not self._fs.rename(draft, self._child(name)):
