@@ -13,6 +13,7 @@ from tillwatch.llm.subword_model import SubwordModel, subwords
 from tillwatch.llm.tables import one_row_per_id, readable_text
 from tillwatch.llm.words import Words
 from tillwatch.operators.ranking import top_rows
+from tillwatch.sources.shipping import ship_package
 
 UNDETERMINED = "und"
 
@@ -49,6 +50,7 @@ def train_language_model(
     most ``per_language`` of one. An eighth is set aside for calibration if the sample can spare it.
     Documents without an id, a language or a letter teach nothing, and a repeated id counts once.
     """
+    ship_package(docs.sparkSession)
     labelled = one_row_per_id(docs.select("doc_id", "lang", "text").where("lang IS NOT NULL"))
     order = [F.xxhash64("doc_id", "lang"), "doc_id"]
     ranked = top_rows(labelled.select("doc_id", "lang"), ["lang"], order, per_language, "doc_id")
@@ -85,6 +87,7 @@ def identify_languages(
     whatever their ids, and come back whole as the struct ``original``, so none of their names can
     clash.
     """
+    ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import Aggregate
 from tillwatch.sources.scratch import scratch_folder, temporary_scratch
+from tillwatch.sources.shipping import ship_package
 
 # Every job of a step ends in a written table, so its shuffle files are never read again.
 _STEP_SETTINGS = {
@@ -27,6 +28,7 @@ def stored_step(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     @wraps(step)
     def run(rows: DataFrame, *arguments, **options) -> DataFrame:
         spark = rows.sparkSession
+        ship_package(spark)
         path = scratch_folder(spark, step.__name__.strip("_"))
         with temporary_scratch(spark), _settings(spark, _STEP_SETTINGS):
             result = step(rows, *arguments, **options)

@@ -18,6 +18,7 @@ from tillwatch.llm.arrays import (
 )
 from tillwatch.llm.tables import readable_text
 from tillwatch.llm.words import Words
+from tillwatch.sources.shipping import ship_package
 
 STATISTICS = (
     "n_words",
@@ -49,6 +50,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         for batch in small_batches(batches):
             yield pa.record_batch({"doc_id": batch["doc_id"]} | _measure(batch["text"]))
 
+    ship_package(docs.sparkSession)
     schema = ", ".join(["doc_id bigint", *(f"{name} double" for name in STATISTICS)])
     return docs.select(F.col("doc_id").cast("bigint"), readable_text()).mapInArrow(measure, schema)
 

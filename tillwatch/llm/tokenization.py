@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillwatch.llm.arrays import Batches, flat_bytes, small_batches
 from tillwatch.llm.bpe_transducer import Transducer, Utf8Stream, parse_ranks
 from tillwatch.llm.tables import readable_text
+from tillwatch.sources.shipping import ship_package
 
 # Contractions, words, numbers, other signs and white space. No token crosses two matches.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -92,6 +93,7 @@ def encode_documents(
     With ``decode_again``, the same pass adds the ids' ``decoded`` text, to verify them against the
     input. A null text is empty. Null and repeated ids are passed on, and other columns are ignored.
     """
+    ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Batches) -> Batches:
@@ -109,6 +111,7 @@ def encode_documents(
 
 def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Every row's ``doc_id`` and the ``text`` of its packed ``token_ids``; empty for null."""
+    ship_package(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(tokenizer)
 
     def decode(batches: Batches) -> Batches:
