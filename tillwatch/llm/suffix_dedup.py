@@ -111,8 +111,9 @@ def _cut_pieces(window: int, batches: Batches) -> Batches:
         offsets = offsets_of(suspects.length)
 
         runs, keys = minimiser_runs(data, offsets, window, _stretch(window))
-        keys = scramble(keys)
-        is_cut = (runs.start == 0) | (keys < np.minimum(np.roll(keys, 1), np.roll(keys, -1)))
+        keys, is_first = scramble(keys), runs.start == 0
+        is_dip = (keys < np.minimum(np.roll(keys, 1), np.roll(keys, -1))) & ~np.roll(is_first, -1)
+        is_cut = is_first | is_dip
         pieces = Spans(runs.row[is_cut], runs.start[is_cut], runs.stop[np.roll(is_cut, -1)])
         pieces = pieces.split(_MAX_PIECE_WINDOWS).extended(window - 1)
         yield piece_rows(
