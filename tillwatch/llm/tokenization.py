@@ -3,7 +3,7 @@
 import os
 import struct
 from collections.abc import Iterable, Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
-_REMEMBERED_PIECES = 2**18
+_REMEMBERED_PIECES, _REMEMBERED_BYTES = 2**18, 48
 _IDS_AT_ONCE = 2**16
 
 
@@ -51,7 +51,7 @@ class Tokenizer:
 
     def encode(self, text: str) -> bytes:
         """The packed ids of a text, without special tokens."""
-        return b"".join(map(self._encode_piece, self._pattern.findall(text)))
+        return b"".join(map(self._pieces.__getitem__, self._pattern.findall(text)))
 
     def decode_stream(self, parts: Iterable[bytes]) -> Iterator[str]:
         """The text of packed ids that arrive in parts. An unknown id becomes U+FFFD."""
@@ -68,15 +68,8 @@ class Tokenizer:
         return "".join(self.decode_stream(parts))
 
     @cached_property
-    def _encode_piece(self):
-        transducer = Transducer(self._ranks)
-
-        @lru_cache(_REMEMBERED_PIECES)
-        def encode_piece(piece: str) -> bytes:
-            ids = transducer.encode(piece.encode())
-            return struct.pack(f"<{len(ids)}I", *ids)
-
-        return encode_piece
+    def _pieces(self) -> "_RecentPieces":
+        return _RecentPieces(Transducer(self._ranks))
 
     @cached_property
     def _tokens(self) -> pa.Array:
@@ -85,6 +78,25 @@ class Tokenizer:
         return pa.array([by_id.get(n, unknown) for n in range(max(by_id) + 2)], pa.large_binary())
 
 
+class _RecentPieces(dict):
+    """The packed ids of pieces. Short ones are remembered, in two generations of bounded size."""
+
+    def __init__(self, transducer: Transducer):
+        super().__init__()
+        self._transducer, self._older = transducer, {}
+
+    def __missing__(self, piece: str) -> bytes:
+        if (packed := self._older.get(piece)) is None:
+            ids = self._transducer.encode(piece.encode())
+            packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self) >= _REMEMBERED_PIECES:
+            self._older = self.copy()
+            self.clear()
+        if len(packed) <= _REMEMBERED_BYTES:
+            self[piece] = packed
+        return packed
+
+
 def encode_documents(
     docs: DataFrame, tokenizer: Tokenizer, decode_again: bool = False
 ) -> DataFrame:
