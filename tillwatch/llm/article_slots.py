@@ -1,8 +1,8 @@
 """Telling which slots of a site's wrapper hold its articles, and reading them off a page.
 
-The article is where the site's pages have the most text of their own, that is text which is not
-linked and does not recur. That is judged over all sampled pages, so a very short article is found
-in the same place as the long ones.
+The *core* of an article is the container with the most running text of its own, that is text which
+is neither linked nor recurring, and the closer after the headline the better. This is judged over
+all sampled pages, so a very short article is found in the same place as the long ones.
 """
 
 from collections import Counter
@@ -13,10 +13,13 @@ from tillwatch.llm.wrappers import Term, Wrapper
 
 # Recurring text counts a little, or a site whose pages are near copies would have no article.
 _RECURRING_WEIGHT = 0.02
-_LIST_WEIGHT = 0.5
 
-# How much an <article> or <main> around a container, or a headline in it, speaks for it.
-_MARKED_FACTOR = 3
+# How much an <article> or <main> around a container speaks for it, and how much a place before the
+# headline or the look of a comment thread speaks against it.
+_MARKED, _UNLIKELY = 3, 0.03
+
+# So many characters of other text between the headline and a container halve its score.
+_HALVING_DISTANCE = 100
 
 # The share of linked or recurring text from which a part of the article's region is left out.
 _NOISY, _NOISY_PROSE = 0.5, 0.95
@@ -27,126 +30,186 @@ class ArticleReader:
 
     def __init__(self, wrapper: Wrapper):
         self._wrapper = wrapper
-        self._scores: dict[Term, float] = {}
         self._furniture: set[Term] = set()
         self._noise: set[Term] = set()
-        self._judge(wrapper.root, is_marked=False)
+        self._running: set[Term] = set()
+        self._scores: dict[Term, float] = {}
+        self._mark_furniture(wrapper.root)
+        self._headline = self._find_headline()
+        self._distances = self._distances_from_headline()
+        self._weigh(wrapper.root, [], factor=1)
 
     def read(self, page: Node) -> str:
         """The article's blocks in page order, with one space between them.
 
-        A page whose text lies mostly outside the expression first generalises a copy of it.
+        A page with much text outside the expression first generalises a copy of it.
         """
         matches = self._wrapper.match(page)
         text = self._article(matches)
-        unknown = (child for node in matches for child in node.children if child not in matches)
-        unexplained = sum(
-            len(block.text) - block.linked
-            for node in unknown
-            if matches[node.parent] not in self._furniture
-            for block in self._blocks(node, matches, set())
-        )
-        if 2 * unexplained <= len(text):
+        explained = (node for node, term in matches.items() if term not in self._furniture)
+        unknown = (child for node in explained for child in node.children if child not in matches)
+        blocks = (block for node in unknown for block in self._blocks(node, matches))
+        if 2 * sum(len(block.text) for block in blocks) <= len(text):
             return text
         wider = Wrapper.from_json(self._wrapper.to_json())
         wider.generalise(page)
         return ArticleReader(wider)._article(wider.match(page))
 
-    def _judge(self, term: Term, is_marked: bool) -> float:
-        """Score containers and mark noise. Returns the weight that the container above inherits."""
-        tag, inside = term.label.tag, list(term.walk())
-        tags = Counter(inner.label.tag for inner in inside)
-        if term.label.is_furniture and not _wraps_article(tag, tags):
-            self._furniture.update(inside)
-            return 0
-        if tag == TEXT:
-            weight = term.characters - term.linked - (1 - _RECURRING_WEIGHT) * term.recurring
+    def _mark_furniture(self, term: Term) -> None:
+        """A form, or an element with a misleading name, is spared if it holds the whole article."""
+        if term.label.is_furniture and (term.label.tag in FURNITURE_TAGS or not _has_article(term)):
+            self._furniture.update(term.walk())
         else:
-            is_marked |= tag in ("article", "main") and not _repeats(term)
-            weight = sum(self._judge(inner, is_marked) for inner in term.terms)
+            for inner in term.terms:
+                self._mark_furniture(inner)
+
+    def _find_headline(self) -> Term | None:
+        """The heading that page titles repeat, or else an <h1> that differs from page to page."""
+        terms = list(self._wrapper.root.walk())
+        articles = (t for t in terms if t.label.tag == "article" and t not in self._furniture)
+        outside = self._furniture.difference(*(article.walk() for article in articles))
+
+        def evidence(heading: Term) -> tuple[int, int]:
+            own = sum(s.characters - 2 * (s.recurring + s.linked) for s in heading.walk())
+            if own <= 0 or (heading in outside and heading.pages == 1):
+                return 0, 0
+            return heading.titles, own * (heading.label.tag == "h1" and heading not in outside)
+
+        headings = (term for term in terms if term.label.tag in HEADINGS)
+        best = max(headings, key=evidence, default=None)
+        return best if best and any(evidence(best)) else None
+
+    def _distances_from_headline(self) -> dict[Term, float]:
+        """For each term from the headline on, how much text a page has between the two."""
+        root, distances, passed = self._wrapper.root, {}, 0
+        headline = set(self._headline.walk()) if self._headline else set()
+        for term in root.walk():
+            if distances or term is self._headline:
+                distances[term] = passed / root.pages
+                passed += _own_text(term) * (term not in self._furniture and term not in headline)
+        return distances
+
+    def _weigh(self, term: Term, siblings: list[Term], factor: float) -> float:
+        """Score containers and mark noise. Returns the running text that the parent gets."""
+        if term in self._furniture:
+            return 0
+        tag = term.label.tag
+        is_thread = _is_thread(term) and self._headline not in term.walk()
+        if is_thread or (tag in ("article", "main") and not _repeats(term)):
+            factor *= _UNLIKELY if is_thread else _MARKED
+        weights = {inner: self._weigh(inner, term.terms, factor) for inner in term.terms}
+        weight = _own_text(term) + sum(weights.values())
+        self._mark_noise(term, is_thread, weights)
+
+        if tag not in CONTAINERS | {"form"} or (_is_passage(term, siblings) and not is_thread):
+            self._running.add(term)
+            return 0 if term is self._headline else weight
+        if self._headline:
+            first = next((inner for inner in term.walk() if inner in self._distances), None)
+            factor *= 1 / (1 + self._distances[first] / _HALVING_DISTANCE) if first else _UNLIKELY
+        self._scores[term] = factor * weight / term.occurrences
+        return 0
 
-        slots = [inner for inner in inside if inner.characters and inner not in self._furniture]
-        noise = sum(slot.linked + slot.recurring for slot in slots)
+    def _mark_noise(self, term: Term, is_thread: bool, weights: dict[Term, float]) -> None:
+        tag = term.label.tag
+        inside = [inner for inner in term.walk() if inner not in self._furniture]
+        noise = sum(slot.linked + slot.recurring for slot in inside)
         limit = _NOISY_PROSE if tag in (TEXT, "p") and not term.label.name else _NOISY
-        if tag in HEADINGS:
-            self._noise.difference_update(inside)
-        elif noise > limit * sum(slot.characters for slot in slots) or _is_thread(term):
+        is_noisy = noise > limit * sum(slot.characters for slot in inside)
+        if is_thread or (is_noisy and tag not in HEADINGS):
             self._noise.add(term)
-        elif tag in ("table", "ul", "ol", "dl", "blockquote"):
-            self._noise.difference_update(inside)
-
-        # A container that comes once per paragraph is a paragraph itself.
-        is_container = tag in CONTAINERS or tag == "form"
-        if not is_container or (_repeats(term) and tags[TEXT] == 1 and not _repeats_inside(term)):
-            return weight * (_LIST_WEIGHT if tag == "li" else 1)
-        has_headline = any(inner.label.tag == "h1" for inner in term.terms)
-        favour = _MARKED_FACTOR ** (is_marked + has_headline)
-        self._scores[term] = favour * weight / term.occurrences
-        return 0
+        elif tag in HEADINGS | {"table", "ul", "ol", "dl", "blockquote"}:
+            self._noise.difference_update(inner for inner in inside if inner not in self._scores)
+
+        # Where the text is in proper paragraphs, boxes of bare text between them are insertions.
+        boxes = [inner for inner in weights if _is_text_box(inner)]
+        if 2 * sum(weights[box] for box in boxes) < sum(weights.values()):
+            self._noise.update(box for box in boxes if box.label.name)
 
     def _article(self, matches: dict[Node, Term]) -> str:
         core = max(matches, key=lambda node: self._scores.get(matches[node], -1))
-        lineage = list(core.lineage())
-        single = [node for node in lineage if not _repeats(matches[node])]
-        region = next((node for node in single if node.label.tag == "article"), single[0])
-        protected = {matches[node] for node in lineage}
-        parts = [region]
-        if not any(node.label.tag == "h1" for node in region.walk()):
-            parts[:0] = self._headline_before(region, matches)
-        blocks = (block for part in parts for block in self._blocks(part, matches, protected))
+        around = [node for node in core.lineage() if not _repeats(matches[node])]
+        region = next((node for node in around if node.label.tag == "article"), around[0])
+        blocks = list(self._region_blocks(region, set(core.lineage()), matches))
+        headline = next((node for node, term in matches.items() if term is self._headline), None)
+        if headline:
+            blocks[:0] = [node for node in headline.walk() if node.text and node not in blocks]
         return " ".join(block.text for block in blocks)
 
-    def _headline_before(self, region: Node, matches: dict[Node, Term]) -> list[Node]:
-        """The last headline before the region, if it is nearby and not the same on many pages."""
-        nearby, found = list(region.lineage())[1:3], []
-        for node, term in matches.items():
-            if node is region:
+    def _region_blocks(self, node: Node, path: set[Node], matches: dict) -> Iterator[Node]:
+        """The texts around the ``path`` to the core, but for boxes after the last running text."""
+        branch = {matches[child] for child in node.children if child in path}
+        children = list(node.children)
+        while children and (last := matches.get(children[-1])):
+            if last in branch or last in self._running:
                 break
-            if node.label.tag == "h1" and term not in self._furniture:
-                own = sum(slot.characters - 2 * slot.recurring for slot in term.walk())
-                if own > 0 and (term.pages > 1 or node.parent in nearby):
-                    found = [node]
-        return found
-
-    def _blocks(
-        self, node: Node, matches: dict[Node, Term], protected: set[Term]
-    ) -> Iterator[Node]:
+            children.pop()
+        for child in children:
+            if child in path:
+                yield from self._region_blocks(child, path, matches)
+            else:
+                yield from self._blocks(child, matches)
+
+    def _blocks(self, node: Node, matches: dict[Node, Term]) -> Iterator[Node]:
         """The texts below a node, but for furniture, noise and the template's literals."""
-        term = matches.get(node)
-        if term is None:
-            if node.label.is_furniture or node.linked > _NOISY_PROSE * len(node.text):
+        if term := matches.get(node):
+            if term in self._furniture or term in self._noise:
                 return
-        elif term not in protected and (term in self._furniture or term in self._noise):
+        elif node.label.is_furniture or node.linked > _NOISY_PROSE * len(node.text):
             return
         is_literal = self._wrapper.is_literal
         if node.text and (node.parent.label.tag in HEADINGS or not is_literal(node.text)):
             yield node
         for child in node.children:
-            yield from self._blocks(child, matches, protected)
+            yield from self._blocks(child, matches)
 
 
-def _wraps_article(tag: str, tags_inside: Counter) -> bool:
-    """Whether a form, or an element with a misleading name, really holds the whole article."""
-    has_article = tags_inside["main"] or (tags_inside["h1"] and tags_inside["p"])
-    return tag not in FURNITURE_TAGS and bool(has_article)
+def _own_text(slot: Term) -> float:
+    return slot.characters - slot.linked - (1 - _RECURRING_WEIGHT) * slot.recurring
+
+
+def _tags(term: Term) -> Counter:
+    return Counter(inner.label.tag for inner in term.walk())
+
+
+def _has_article(term: Term) -> bool:
+    paragraphs = sum(inner.occurrences for inner in term.walk() if inner.label.tag == "p")
+    tags = _tags(term)
+    return tags["main"] > 0 or (tags["h1"] > 0 and paragraphs > term.occurrences)
 
 
 def _repeats(term: Term) -> bool:
     return term.occurrences > 1.2 * term.pages
 
 
-def _repeats_inside(term: Term) -> bool:
-    return any(inner.occurrences > 1.2 * term.occurrences for inner in term.walk())
+def _is_text_box(term: Term) -> bool:
+    return term.label.tag == "div" and [inner.label.tag for inner in term.terms] == [TEXT]
+
+
+def _is_passage(term: Term, siblings: list[Term]) -> bool:
+    """Whether a container is one of several paragraphs or sections of the text around it."""
+    if _is_text_box(term):
+        headings = (other.label.tag in HEADINGS for other in siblings)
+        return _repeats(term) or (not term.label.name and any(headings))
+    tags = _tags(term)
+    is_section = term.label.tag == "section" or (tags["h2"] + tags["h3"] > 0 and term.repeated)
+    if _repeats(term):
+        return is_section or tags[TEXT] == 1
+    return is_section and any(other is not term and other.label == term.label for other in siblings)
 
 
 def _is_thread(term: Term) -> bool:
-    """Whether a term is or lists records of several fields without headings, as comments are."""
+    """Whether a container looks like comments: a list of records, or a box with a form."""
 
     def is_record(record: Term) -> bool:
-        tags = Counter(inner.label.tag for inner in record.walk())
-        is_boxed = record.label.tag in ("div", "article") and record.repeated and _repeats(record)
-        return is_boxed and tags[TEXT] > 1 and not (tags["h2"] or tags["h3"])
-
-    body = [inner for inner in term.terms if inner.label.tag not in HEADINGS]
-    body = [inner for inner in body if not inner.label.is_furniture]
-    return is_record(term) or (bool(body) and all(map(is_record, body)))
+        if record.label.tag not in ("div", "article") or not (record.repeated and _repeats(record)):
+            return False
+        tags = _tags(record)
+        return tags[TEXT] > 1 and not (tags["h2"] or tags["h3"])
+
+    tags = [inner.label.tag for inner in term.terms]
+    if term.label.tag not in ("div", "section", "article") or not tags:
+        return False
+    body = [t for t in term.terms if t.label.tag not in HEADINGS and not t.label.is_furniture]
+    invites_replies = tags[0] in HEADINGS - {"h1"} and "form" in tags
+    return invites_replies or is_record(term) or (bool(body) and all(map(is_record, body)))

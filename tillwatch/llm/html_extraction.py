@@ -1,6 +1,5 @@
 """Extracting the main text of web pages with a wrapper that is inferred for each host."""
 
-import re
 from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import Batches, small_batches
 from tillwatch.llm.article_slots import ArticleReader
-from tillwatch.llm.html_tokens import Node, parse
+from tillwatch.llm.html_tokens import Page, parse
 from tillwatch.llm.steps import stored_step
 from tillwatch.llm.tables import readable_text
 from tillwatch.llm.wrappers import Wrapper
@@ -19,7 +18,6 @@ from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.ranking import top_rows
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
-_TITLE = re.compile(r"<title[^<>]*>([^<]*)", re.IGNORECASE)
 
 # Pages with one title and this share of words in common are copies, and teach only once.
 _COPY_LIKENESS = 0.6
@@ -73,18 +71,15 @@ def _infer(batches: Batches) -> Batches:
         yield pa.RecordBatch.from_pylist([columns])
 
 
-def _without_copies(sample: list[str]) -> list[Node]:
+def _without_copies(sample: list[str]) -> list[Page]:
     """Parse the pages, and drop copies, whose article would otherwise pass for the template."""
-    kept: list[tuple[list[str], set[str], Node]] = []
-    for html in sample:
-        page, title = parse(html), _TITLE.findall(html)[:1]
+    kept: dict[Page, set[str]] = {}
+    for page in map(parse, sample):
         words = {word for node in page.walk() for word in node.text.split()}
-        if not any(
-            title == other_title and len(words & other) >= _COPY_LIKENESS * len(words | other)
-            for other_title, other, _ in kept
-        ):
-            kept.append((title, words, page))
-    return [page for _, _, page in kept]
+        namesakes = (other for earlier, other in kept.items() if earlier.title == page.title)
+        if all(len(words & other) < _COPY_LIKENESS * len(words | other) for other in namesakes):
+            kept[page] = words
+    return list(kept)
 
 
 @lru_cache(256)

@@ -56,6 +56,7 @@ _TOKEN = re.compile(
            | [!?][^>]*+>? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_TITLE = re.compile(r"<title[^<>]*>([^<]*)", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -100,9 +101,18 @@ class Node:
 _TEXT_LABEL = Label(TEXT)
 
 
-def parse(html: str) -> Node:
-    """The root of a page. Missing end tags are supplied and stray ones ignored."""
-    page, parts = _Page(), iter(_TOKEN.split(html))
+class Page(Node):
+    """The root of a page's tree, with the page's ``title``."""
+
+    def __init__(self, title: str):
+        super().__init__(Label("#page"))
+        self.title = title
+
+
+def parse(html: str) -> Page:
+    """The tree of a page. Missing end tags are supplied and stray ones ignored."""
+    title = " ".join(_decoded(found[1]).split()) if (found := _TITLE.search(html)) else ""
+    page, parts = _TreeBuilder(title), iter(_TOKEN.split(html))
     page.add_text(next(parts))
     for _, is_end, tag, attributes, text in zip(parts, parts, parts, parts, parts):
         if is_end:
@@ -115,11 +125,15 @@ def parse(html: str) -> Node:
     return page.root
 
 
-class _Page:
+def _decoded(text: str) -> str:
+    return unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
+
+
+class _TreeBuilder:
     """The tree so far, with the open elements and the text that is being gathered."""
 
-    def __init__(self):
-        self.root = Node(Label("#page"))
+    def __init__(self, title: str):
+        self.root = Page(title)
         self._open = [("#page", self.root)]
         self._open_tags = Counter()
         self._pieces: list[str] = []
@@ -128,7 +142,7 @@ class _Page:
 
     def add_text(self, text: str) -> None:
         if "&" in text:
-            text = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
+            text = _decoded(text)
         self._pieces.append(text)
         if self._link_depth:
             self._linked += len(text.strip())

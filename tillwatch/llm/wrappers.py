@@ -12,7 +12,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-from tillwatch.llm.html_tokens import CONTAINERS, TEXT, Label, Node
+from tillwatch.llm.html_tokens import CONTAINERS, TEXT, Label, Node, Page
 
 # How many terms alignment looks back for a repeat, and ahead past optional ones.
 _REACH = 48
@@ -30,6 +30,7 @@ class Term:
 
     Neighbours in one repeated group are all ``repeated``, and all but the first ``continues``. Of a
     slot's ``characters``, so many were ``linked``, and so many others ``recurring`` across pages.
+    Of a heading's characters, so many stood in the ``titles`` of their pages too.
     """
 
     label: Label
@@ -42,6 +43,7 @@ class Term:
     characters: int = 0
     linked: int = 0
     recurring: int = 0
+    titles: int = 0
 
     def __str__(self) -> str:
         if self.label.tag == TEXT:
@@ -69,7 +71,7 @@ class Wrapper:
     literals: frozenset[int]
 
     @classmethod
-    def infer(cls, pages: list[Node]) -> "Wrapper":
+    def infer(cls, pages: list[Page]) -> "Wrapper":
         """Generalise over the pages of one site."""
         seen = Counter(text for page in pages for text in {node.text for node in page.walk()})
         recurring = {text for text, count in seen.items() if text and count > 1}
@@ -80,13 +82,15 @@ class Wrapper:
             wrapper.generalise(page, recurring)
         return wrapper
 
-    def generalise(self, page: Node, recurring: set[str] = frozenset()) -> None:
+    def generalise(self, page: Page, recurring: set[str] = frozenset()) -> None:
         """Change the expression as little as it takes to match one more page."""
         matches = {}
         _align(self.root, page, matches, learn=True)
         for node, term in matches.items():
             term.characters += len(node.text)
             term.linked += node.linked
+            if node.text and node.text in page.title:
+                matches[node.parent].titles += len(node.text)
             if node.text in recurring or self.is_literal(node.text):
                 term.recurring += len(node.text) - node.linked
         for term in set(matches.values()):
@@ -180,12 +184,13 @@ def _counterpart(terms: list[Term], at: int, nodes: list[Node], index: int) -> i
     if is_distinctive and len(candidates) == 1 and candidates[0] > at:
         return candidates[0]
 
-    shape, fitting = _shape(node, "children"), []
+    shape, fitting = _shape(node), []
     for position in candidates:
-        known = _shape(terms[position], "terms")
-        likeness = (len(shape & known) + 0.1) / (len(shape | known) + 0.1)
+        usual = _usual_shape(terms[position])
+        common = sum(usual.get(part, 0) for part in shape)
+        likeness = (common + 0.1) / (len(shape) + sum(usual.values()) - common + 0.1)
         if position > at or (terms[position].repeated and position in _group(terms, at)):
-            fits = is_distinctive or likeness >= _MATCHING or shape <= known
+            fits = is_distinctive or likeness >= _MATCHING or shape <= usual.keys()
         else:
             square = [term.label for term in terms[position : at + 1]]
             comes_again = square == [other.label for other in nodes[index : index + len(square)]]
@@ -195,8 +200,17 @@ def _counterpart(terms: list[Term], at: int, nodes: list[Node], index: int) -> i
     return max(fitting)[-1] if fitting else None
 
 
-def _shape(parent: Node | Term, inside: str) -> set:
-    """The labels of the two levels below a node or term."""
-    children = getattr(parent, inside)
-    deeper = {(child.label, inner.label) for child in children for inner in getattr(child, inside)}
-    return deeper | {child.label for child in children}
+def _shape(node: Node) -> set:
+    """The labels of the two levels below a node."""
+    deeper = {(child.label, inner.label) for child in node.children for inner in child.children}
+    return deeper | {child.label for child in node.children}
+
+
+def _usual_shape(term: Term) -> dict:
+    """The parts of the shapes that a term has matched, each with its share of the pages."""
+    parts = [(child.label, child) for child in term.terms]
+    parts += [((child.label, inner.label), inner) for child in term.terms for inner in child.terms]
+    shares = {}
+    for part, below in parts:
+        shares[part] = max(shares.get(part, 0), (below.pages + 1) / (term.pages + 1))
+    return shares
