@@ -4,9 +4,12 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 but the last return the documents that they keep, with the columns that they were given.
 """
 
+import sys
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.llm.command_line import run_from_command_line
 from tillwatch.llm.decontamination import drop_contaminated
 from tillwatch.llm.jaccard_join import drop_near_duplicates
 from tillwatch.llm.language_id import identify_languages, train_language_model
@@ -70,3 +73,7 @@ def _amended(rows: DataFrame, **changes: Column) -> DataFrame:
     for name, value in changes.items():
         document = document.withField(name, value)
     return rows.select(document.alias("document")).select("document.*")
+
+
+if __name__ == "__main__":
+    run_from_command_line({"pipeline": run}, ["pipeline", *sys.argv[1:]])
