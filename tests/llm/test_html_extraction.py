@@ -82,7 +82,7 @@ def test_a_wrapper_reads_unseen_pages_of_its_site_and_adapts_to_a_redesign(layou
         ("<article><p>one<span class=ad><span>no</span>no</span> two</p></article>", "one two"),
         ("<article><h2>Head</h2><ul><li>a<li>b</ul><pre>c</pre></div></article>", "Head a b c"),
         ("<article><header><h1>Title</h1><p>By Kim</header><p>Text</article>", "Title Text"),
-        ("<h1>T</h1><section><h2>a</h2>b</section><section>c</section><div><p>no no", "T a b c"),
+        ("<h1>T</h1><section><h2>a</h2>b</section><section>cd</section><div><p>not", "T a b cd"),
         ("<nav>Home</nav><footer>Imprint</footer>", ""),
         ("plain text", "plain text"),
         ("<div>" * 5000 + "deep", "deep"),
