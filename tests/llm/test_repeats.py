@@ -32,8 +32,12 @@ def test_removed_bytes_equal_brute_force(spark):
     ]
 
 
-@pytest.mark.parametrize("window", [3, 17])
-def test_prefix_doubling_alone_finds_the_windows_of_earlier_documents(spark, window):
+@pytest.mark.parametrize("window, block_positions", [(3, 2**19), (17, 500), (17, 1)])
+def test_prefix_doubling_alone_finds_the_windows_of_earlier_documents(
+    spark, monkeypatch, window, block_positions
+):
+    """Tiny blocks give the sort as many ranges, and as small packets, as a large corpus does."""
+    monkeypatch.setattr("tillwatch.llm.prefix_doubling._BLOCK_POSITIONS", block_positions)
     draw = np.random.default_rng(window)
     alphabet = np.array([0, 255], np.uint8)
     data = {n: draw.choice(alphabet, draw.integers(400)).tobytes() for n in range(20)}

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import (
     Batches,
+    binary_column,
     eight_bytes,
     flat_bytes,
     list_column,
@@ -34,7 +35,12 @@ from tillwatch.llm.steps import shuffle_partitions, stored_step
 from tillwatch.sources.scratch import materialize_measured
 
 _BLOCK_POSITIONS = 2**19
-_SAMPLES_PER_RANGE = 64
+
+# The sort's ranges are cut at a sample of the pairs, which these bound.
+_MAX_RANGES, _SAMPLES_PER_RANGE, _MAX_SAMPLES = 2**20, 64, 2**23
+
+# With more ranges than this, a packet is too small to be worth compressing by itself.
+_MAX_COMPRESSED_RANGES = 2**11
 
 # A first rank is the suffix's own first bytes: as many as leave a 64-bit number non-negative.
 _FIRST_REACH = 7
@@ -47,6 +53,35 @@ _BLOCK_FIELDS = (
 _PACKETS = "block bigint, range bigint, numbers binary"
 
 
+@stored_step
+def windows_seen_earlier(pieces: DataFrame, window: int) -> DataFrame:
+    """The ``spans`` of each piece's windows that a piece with a smaller ``doc_id`` has too.
+
+    ``pieces`` has ``text`` (binary), ``doc_id`` and ``starts``; the last two are passed on. A piece
+    without such windows gives no row. No hash is involved, so the answer is exact.
+    """
+    reach, offsets = min(_FIRST_REACH, window), []
+    while reach < window or not offsets:
+        offsets.append(min(reach, window - reach))
+        reach += offsets[-1]
+
+    blocks = pieces.mapInArrow(_into_blocks, _BLOCK_FIELDS)
+    blocks = blocks.withColumn("block", F.monotonically_increasing_id())
+    for number in range(len(offsets)):
+        blocks, found = materialize_measured(blocks.where("open > 0"), open=F.sum("open"))
+        if not found["open"]:
+            return pieces.select("doc_id", "starts", F.array().cast(SPANS).alias("spans")).limit(0)
+        ranges = max(shuffle_partitions(blocks), found["open"] // _BLOCK_POSITIONS + 1)
+        turn = _Turn(window, tuple(offsets[number:]), number == 0, min(ranges, _MAX_RANGES))
+        answers = _sort_everywhere(blocks, turn, found["open"])
+        answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+        blocks = answered.applyInArrow(
+            lambda block, packets: turn.reranked(block, packets), f"{_BLOCK_FIELDS}, block bigint"
+        )
+    schema = f"doc_id bigint, starts array<int>, spans {SPANS}"
+    return answered.applyInArrow(lambda block, packets: turn.later_windows(block, packets), schema)
+
+
 @dataclass(frozen=True)
 class _Turn:
     """One doubling. ``offsets`` holds its own offset and those of the turns still to come."""
@@ -54,55 +89,33 @@ class _Turn:
     window: int
     offsets: tuple[int, ...]
     is_first: bool
+    ranges: int
 
     @property
     def is_last(self) -> bool:
         return len(self.offsets) == 1
 
-    def pairs(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The positions that a possibly repeated window still depends on, and their rank pairs."""
-        ranks = _unpack(block["ranks"][0])
-        if self.is_first:
-            padded = np.concatenate([ranks.astype(np.uint8), np.zeros(7, np.uint8)])
-            reach = self.window - sum(self.offsets)
-            ranks = (eight_bytes(padded) >> 8 * (8 - reach)).view(np.int64)
-        ends = _piece_offsets(block)
-        needed = ranks != _UNIQUE
-        for offset in self.offsets:
-            needed &= np.roll(needed, -offset)
-        needed &= np.arange(len(ranks)) + self.window <= np.repeat(ends[1:], np.diff(ends))
-        for offset in self.offsets[1:]:
-            needed |= np.roll(needed, offset)
-        positions = np.flatnonzero(needed)
-        return positions, np.stack([ranks[positions], ranks[positions + self.offsets[0]]])
-
-    def sorted_pairs(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Those positions in the order of their pairs, the runs of equal pairs, and each pair."""
-        positions, pairs = self.pairs(block)
-        order, runs = _sort_pairs(pairs)
-        return positions[order], runs, pairs.take(order[runs[:-1]], axis=1)
-
-    def sample(self, stride: int, batches: Batches) -> Batches:
-        """Every ``stride``-th pair, from which the ranges of the sort are chosen."""
+    def sample(self, share: float, batches: Batches) -> Batches:
+        """That share of all pairs, from which the ranges of the sort are chosen."""
         for block in _each_block(batches):
-            first, second = self.pairs(block)[1][:, ::stride]
-            yield pa.record_batch({"first": first, "second": second})
+            pairs, random = self._pairs(block)[1], np.random.default_rng(block["block"][0].as_py())
+            drawn = random.choice(pairs, random.binomial(len(pairs), share))
+            yield pa.record_batch({"first": drawn[:, 0], "second": drawn[:, 1]})
 
     def packets(self, splitters: np.ndarray, batches: Batches) -> Batches:
         """Each block's distinct pairs by range; at last, each with its first document."""
         for block in _each_block(batches):
-            positions, runs, pairs = self.sorted_pairs(block)
-            cuts = np.array([0, *np.searchsorted(_comparable(pairs), splitters), pairs.shape[1]])
-            if self.is_last and len(positions):
+            positions, runs, pairs = self._sorted_pairs(block)
+            cuts = np.r_[0, np.searchsorted(_comparable(pairs), splitters), len(pairs)]
+            if self.is_last and len(pairs):
                 doc_ids = block["doc_ids"][0].values.to_numpy()[owners(_piece_offsets(block))]
-                pairs = np.vstack([pairs, np.minimum.reduceat(doc_ids[positions], runs[:-1])])
+                pairs = np.column_stack([pairs, np.minimum.reduceat(doc_ids[positions], runs[:-1])])
             filled = np.flatnonzero(np.diff(cuts))
-            numbers = [_pack(pairs[:, cuts[n] : cuts[n + 1]]) for n in filled]
             yield pa.record_batch(
                 {
                     "block": pa.repeat(block["block"][0], len(filled)),
                     "range": filled,
-                    "numbers": pa.array(numbers, pa.binary()),
+                    "numbers": self._packed(pairs, np.r_[cuts[filled], len(pairs)]),
                 }
             )
 
@@ -111,69 +124,76 @@ class _Turn:
 
         In the last turn, it gets the first document that has it instead.
         """
-        parts = [_unpack(packet).reshape(2 + self.is_last, -1) for packet in packets["numbers"]]
-        columns = np.hstack(parts)
-        order, runs = _sort_pairs(columns[:2])
+        pairs, ends = self._unpacked(packets, width=2 + self.is_last)
+        order, runs = _sort_pairs(pairs)
         sizes = np.diff(runs)
         if self.is_last:
-            per_run = np.minimum.reduceat(columns[2][order], runs[:-1])
+            per_run = np.minimum.reduceat(pairs[order, 2], runs[:-1])
         else:
             ranks = (packets["range"][0].as_py() << 31) + np.arange(len(sizes))
             per_run = 2 * ranks + (sizes > 1)
-        answers = np.empty(len(order), np.int64)
-        answers[order] = np.repeat(per_run, sizes)
-        ends = offsets_of([part.shape[1] for part in parts])
-        numbers = [_pack(answers[start:stop]) for start, stop in pairwise(ends)]
-        return pa.table({"block": packets["block"], "range": packets["range"], "numbers": numbers})
+        answers = np.empty((len(order), 1), np.int64)
+        answers[order, 0] = np.repeat(per_run, sizes)
+        return packets.drop_columns("numbers").append_column("numbers", self._packed(answers, ends))
 
     def reranked(self, block: pa.Table, packets: pa.Table) -> pa.Table:
         """The block with its new ranks, and without the suffixes that have become unique."""
-        positions, runs, _ = self.sorted_pairs(block)
-        answers, sizes = _in_order(packets), np.diff(runs)
+        positions, runs, _ = self._sorted_pairs(block)
+        answers, sizes = self._in_order(packets), np.diff(runs)
         is_open = (answers & 1 == 1) | (sizes > 1)
         ranks = np.full(_piece_offsets(block)[-1], _UNIQUE)
         ranks[positions] = np.repeat(np.where(is_open, answers >> 1, _UNIQUE), sizes)
-        changed = {"ranks": [_pack(ranks)], "open": [sizes[is_open].sum()]}
+        changed = {"ranks": [_compress(ranks[:, None])], "open": [sizes[is_open].sum()]}
         return pa.table({name: changed.get(name, block[name]) for name in block.column_names})
 
     def later_windows(self, block: pa.Table, packets: pa.Table) -> pa.Table:
         """The block's windows whose first document is not their own."""
-        positions, runs, _ = self.sorted_pairs(block)
+        positions, runs, _ = self._sorted_pairs(block)
         doc_ids, offsets = block["doc_ids"][0].values, _piece_offsets(block)
         piece = owners(offsets)[positions]
         start = positions - offsets[piece]
-        is_later = np.repeat(_in_order(packets), np.diff(runs)) < doc_ids.to_numpy()[piece]
+        is_later = np.repeat(self._in_order(packets), np.diff(runs)) < doc_ids.to_numpy()[piece]
         spans = Spans(piece, start, start + 1).where(is_later).merged()
         columns = {"doc_id": doc_ids, "starts": block["starts"][0].values}
         return pa.table(columns | {"spans": spans.column(len(doc_ids))}).take(np.unique(spans.row))
 
+    def _pairs(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The positions that a possibly repeated window still depends on, and their rank pairs."""
+        ranks = _decompress(block["ranks"][0], width=1).ravel()
+        if self.is_first:
+            padded = np.concatenate([ranks.astype(np.uint8), np.zeros(7, np.uint8)])
+            reach = self.window - sum(self.offsets)
+            ranks = (eight_bytes(padded) >> 8 * (8 - reach)).view(np.int64)
+        ends = _piece_offsets(block)
+        needed = ranks != _UNIQUE
+        for offset in self.offsets:
+            needed &= np.roll(needed, -offset)
+        needed &= np.arange(len(ranks)) + self.window <= np.repeat(ends[1:], np.diff(ends))
+        for offset in self.offsets[1:]:
+            needed |= np.roll(needed, offset)
+        positions = np.flatnonzero(needed)
+        return positions, np.column_stack([ranks[positions], ranks[positions + self.offsets[0]]])
 
-@stored_step
-def windows_seen_earlier(pieces: DataFrame, window: int) -> DataFrame:
-    """The ``spans`` of each piece's windows that a piece with a smaller ``doc_id`` has too.
+    def _sorted_pairs(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Those positions in the order of their pairs, the runs of equal pairs, and each pair."""
+        positions, pairs = self._pairs(block)
+        order, runs = _sort_pairs(pairs)
+        return positions[order], runs, pairs.take(order[runs[:-1]], axis=0)
 
-    ``pieces`` has ``text`` (binary), ``doc_id`` and ``starts``; the last two are passed on. A piece
-    without such windows gives no row. No hash is involved, so the answer is exact.
-    """
-    reach, offsets = min(_FIRST_REACH, window), []
-    while reach < window or not offsets:
-        offsets.append(min(reach, window - reach))
-        reach += offsets[-1]
+    def _packed(self, rows: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        if self.ranges > _MAX_COMPRESSED_RANGES:
+            return binary_column(rows.ravel(), offsets * rows.shape[1])
+        return pa.array([_compress(rows[a:b]) for a, b in pairwise(offsets)], pa.binary())
 
-    blocks = pieces.mapInArrow(_into_blocks, _BLOCK_FIELDS)
-    blocks = blocks.withColumn("block", F.monotonically_increasing_id())
-    for number in range(len(offsets)):
-        turn = _Turn(window, tuple(offsets[number:]), is_first=number == 0)
-        blocks, found = materialize_measured(blocks.where("open > 0"), open=F.sum("open"))
-        if not found["open"]:
-            return pieces.select("doc_id", "starts", F.array().cast(SPANS).alias("spans")).limit(0)
-        answers = _sort_everywhere(blocks, turn, found["open"])
-        answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-        blocks = answered.applyInArrow(
-            lambda block, packets: turn.reranked(block, packets), f"{_BLOCK_FIELDS}, block bigint"
-        )
-    schema = f"doc_id bigint, starts array<int>, spans {SPANS}"
-    return answered.applyInArrow(lambda block, packets: turn.later_windows(block, packets), schema)
+    def _unpacked(self, packets: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+        if self.ranges > _MAX_COMPRESSED_RANGES or not packets.num_rows:
+            data, offsets = flat_bytes(packets["numbers"])
+            return data.view(np.int64).reshape(-1, width), offsets // (8 * width)
+        parts = [_decompress(packet, width) for packet in packets["numbers"]]
+        return np.concatenate(parts), offsets_of(list(map(len, parts)))
+
+    def _in_order(self, packets: pa.Table) -> np.ndarray:
+        return self._unpacked(packets.sort_by("range"), width=1)[0].ravel()
 
 
 def _into_blocks(batches: Batches) -> Batches:
@@ -186,7 +206,7 @@ def _into_blocks(batches: Batches) -> Batches:
                     "doc_ids": list_column(batch["doc_id"][start:stop], whole),
                     "starts": list_column(batch["starts"][start:stop], whole),
                     "lengths": list_column(np.diff(offsets[start : stop + 1]), whole),
-                    "ranks": [_pack(data[offsets[start] : offsets[stop]])],
+                    "ranks": [_compress(data[offsets[start] : offsets[stop], None])],
                     "open": [offsets[stop] - offsets[start]],
                 }
             )
@@ -194,25 +214,24 @@ def _into_blocks(batches: Batches) -> Batches:
 
 def _sort_everywhere(blocks: DataFrame, turn: _Turn, open_positions: int) -> DataFrame:
     """A sample sort of all blocks' pairs, which answers each packet of pairs in its own order."""
-    ranges = max(shuffle_partitions(blocks), open_positions // _BLOCK_POSITIONS + 1)
-    stride = open_positions // (ranges * _SAMPLES_PER_RANGE) + 1
-    sampled = blocks.mapInArrow(partial(turn.sample, stride), "first bigint, second bigint")
-    sample = np.sort(_comparable(np.array([c.to_numpy() for c in sampled.toArrow().columns])))
-    splitters = np.unique(sample[:: len(sample) // ranges + 1])
+    share = min(turn.ranges * _SAMPLES_PER_RANGE, _MAX_SAMPLES, open_positions) / open_positions
+    sampled = blocks.mapInArrow(partial(turn.sample, share), "first bigint, second bigint")
+    sample = np.sort(_comparable(np.column_stack(sampled.toArrow().columns)))
+    splitters = np.unique(sample[:: len(sample) // turn.ranges + 1])
     packets = blocks.mapInArrow(partial(turn.packets, splitters), _PACKETS)
     return packets.groupBy("range").applyInArrow(lambda group: turn.answers(group), _PACKETS)
 
 
 def _sort_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order of the pairs, and the offsets of the runs of equal ones in that order."""
-    first, second = pairs
+    first, second = np.ascontiguousarray(pairs.T[:2])
     order = np.argsort(second)
     order = order[stable_order(np.unique(first, return_inverse=True)[1][order])]
     return order, run_offsets(first[order], second[order])
 
 
 def _comparable(pairs: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(pairs.T, ">i8").view("S16").ravel()
+    return np.ascontiguousarray(pairs, ">i8").view("S16").ravel()
 
 
 def _each_block(batches: Batches) -> Batches:
@@ -223,17 +242,12 @@ def _piece_offsets(block: pa.Table) -> np.ndarray:
     return offsets_of(block["lengths"][0].values.to_numpy())
 
 
-def _in_order(packets: pa.Table) -> np.ndarray:
-    answers = map(_unpack, packets.sort_by("range")["numbers"])
-    return np.concatenate([np.empty(0, np.int64), *answers])
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress numbers byte plane by byte plane, since their high bytes hardly vary."""
-    planes = np.ascontiguousarray(numbers, "<i8").reshape(-1, 1).view(np.uint8).T
-    return zstandard.compress(np.ascontiguousarray(planes), 1)
+def _compress(rows: np.ndarray) -> bytes:
+    """Compress rows of numbers byte plane by byte plane, since their high bytes hardly vary."""
+    planes = np.ascontiguousarray(rows, "<i8").view(np.uint8).T
+    return zstandard.compress(planes.tobytes(), 1)
 
 
-def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(8, -1)
-    return np.stack(planes, axis=1).view("<i8").ravel()
+def _decompress(packed: pa.BinaryScalar, width: int) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(8 * width, -1)
+    return np.ascontiguousarray(planes.T).view("<i8")
