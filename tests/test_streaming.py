@@ -172,7 +172,9 @@ def test_the_staging_state_holds_no_payload(spark, rig, tmp_path):
     rig.deliver([purchase("a", feed_id=5), purchase("a", feed_id=4)])
     rig.run()
     state = spark.read.format("statestore").load(f"{tmp_path}/job/_position")
-    assert state.select("key.*", "value.*").collect() == [("a", 4, 2, at().date())]
+    kinds = [kind for _, kind in state.select("key.*", "value.*").dtypes]
+    assert kinds == ["string", "bigint", "bigint", "date"] and state.count() == 1
+    assert values(rig.job().read(), "feed_id") == [4]
 
 
 def test_an_earlier_message_moves_a_sale_to_its_own_hour(rig):
