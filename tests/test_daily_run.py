@@ -99,7 +99,7 @@ def test_a_trial_run_leaves_a_real_schema_alone_but_reuses_its_own(spark, odd_di
 
 def test_a_failed_build_emits_a_fail_event(warehouse_over, monkeypatch):
     run = DailyRun(warehouse_over("a"))
-    monkeypatch.setattr(run.warehouse, "build", lambda model: Step(failures=1)())
+    monkeypatch.setattr(run.warehouse, "build", lambda model, *totals: Step(failures=1)())
     with pytest.raises(OSError):
         run.build(STAGING)
 

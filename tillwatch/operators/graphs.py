@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import one_row_each, record
-from tillwatch.operators.joins import hot_values, salted_join, union_all
+from tillwatch.operators.joins import hot_values, salted_join, stored_lookup, union_all
 from tillwatch.sources.scratch import materialize, materialize_counted, materialize_measured
 
 _HOPS_PER_TURN = 4
@@ -118,10 +118,10 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     """
     (edges, edge_count), merges = materialize_counted(edges), []
     while True:
-        pointers, nodes = materialize_counted(_least_neighbours(edges, seed=len(merges)))
+        pointers, nodes, _ = stored_lookup(_least_neighbours(edges, seed=len(merges)))
         follow = _follower(pointers, nodes)
         labels = reduce(lambda onward, _: follow(onward), range(1, _HOPS_PER_TURN), pointers)
-        labels = materialize(labels)
+        labels, _, _ = stored_lookup(labels)
         ends = ["upstream_label", "downstream_label"]
         edges, edge_count = materialize_counted(
             _with_labels(edges, edge_count, labels)

@@ -27,11 +27,9 @@ def lookup_join(
     all. The salts are stored, so a retried task sees the same ones.
     """
     keys = list(keys)
-    row_bytes = F.octet_length(F.to_json(F.struct("*")))
-    lookup, size = materialize_measured(lookup, bytes=F.sum(row_bytes))
-    threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    if (size["bytes"] or 0) <= MAX_BROADCAST_BYTES and not threshold.startswith("-"):
-        return rows.join(F.broadcast(lookup), keys, how)
+    lookup, _, is_broadcast = stored_lookup(lookup)
+    if is_broadcast:
+        return rows.join(lookup, keys, how)
 
     run = F.shiftright(F.monotonically_increasing_id(), _RUN_BITS)
     salted = materialize(rows.withColumn("_salt", F.pmod(F.xxhash64(run), _SALTS)))
@@ -39,6 +37,15 @@ def lookup_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def stored_lookup(lookup: DataFrame) -> tuple[DataFrame, int, bool]:
+    """Store and measure a table. Gives it, its rows, and whether it is marked for broadcast."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*")))
+    lookup, size = materialize_measured(lookup, count=F.count("*"), bytes=F.sum(row_bytes))
+    threshold = lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    is_small = (size["bytes"] or 0) <= MAX_BROADCAST_BYTES and not threshold.startswith("-")
+    return F.broadcast(lookup) if is_small else lookup, size["count"], is_small
+
+
 def hot_values(rows: DataFrame, column: str, row_count: int, rows_per_part: int) -> dict:
     """A column's values that are too frequent for one task, each with the parts that it needs.
 
