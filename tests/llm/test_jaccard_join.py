@@ -12,7 +12,7 @@ from tillwatch.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from tillwatch.llm.signature_trees import Level, shared_bitmaps, similar_pairs
 
 
-def test_components_and_link_counts_equal_brute_force_across_many_tiles(spark):
+def test_components_and_links_equal_brute_force_across_many_tiles(spark, without_broadcasts):
     words = [f"w{n}" for n in range(23)]
     # 17 shingles of 20 are exactly the threshold, and 16 of 20 only connect through them.
     at_the_limit = {901: words, 902: words[:20], 903: words[:19], 904: words[5:]}

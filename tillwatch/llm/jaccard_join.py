@@ -41,7 +41,8 @@ from tillwatch.llm.steps import stored_step, with_totals
 from tillwatch.llm.tables import one_row_per_id, text_bytes
 from tillwatch.llm.words import Words
 from tillwatch.operators.graphs import connected_groups
-from tillwatch.sources.scratch import materialize, materialize_measured
+from tillwatch.operators.joins import lookup_join
+from tillwatch.sources.scratch import materialize
 
 # A tile has room for about so many shingles per document that it may hold.
 _SHINGLES_PER_DOCUMENT = 512
@@ -82,36 +83,37 @@ def drop_near_duplicates(
 
 @stored_step
 def _components(texts: DataFrame, width: int, threshold: Fraction, tile: int) -> DataFrame:
-    doc_id = F.col("doc_id")
-    sketches, found = materialize_measured(
-        texts.mapInArrow(partial(_sketch, width, threshold), _SKETCHES),
-        tokens=F.zeroifnull(F.sum(F.size("prefix"))),
-    )
-    members = sketches.select("doc_id", "n_shingles", "digest")
-    members = with_totals(
-        members, "digest", "doc_id", first=(F.min, doc_id), copies=(F.sum, F.lit(1))
-    )
-    members = materialize(members.drop("digest"))
-    distinct = members.where("doc_id = first AND n_shingles > 0").drop("first")
-
-    blocks = _blocks(sketches.join(distinct.select("doc_id"), "doc_id"), found["tokens"])
-    links = _links(texts, _tiled(blocks.join(distinct, "doc_id"), tile), width, threshold)
+    sketches = _sketches(texts, width, threshold)
+    blocks = _blocks(sketches.where("doc_id = first AND n_shingles > 0"))
+    links = _links(texts, _tiled(blocks, tile), width, threshold)
 
     edges = links.where("doc_id != root").selectExpr("root AS upstream", "doc_id AS downstream")
-    groups = connected_groups(edges.distinct())
-    groups = with_totals(materialize(groups), "label", "node", component=(F.min, F.col("node")))
-    counts = links.groupBy(doc_id.alias("node")).agg(F.sum("links").alias("links"))
-    outcomes = groups.join(counts, "node").selectExpr("node AS doc_id", "component", "links")
-
-    # A set's outcome lies with its first document, and the totals pass it on to the copies.
-    members = materialize(members.join(outcomes, "doc_id", "left"))
-    passed_on = {"least": (F.min, F.col("component")), "others": (F.max, F.col("links"))}
-    return with_totals(members, "first", "doc_id", **passed_on).selectExpr(
+    groups = materialize(connected_groups(edges))
+    names = groups.groupBy("label").agg(F.min("node").alias("component"))
+    counts = links.groupBy(F.col("doc_id").alias("node")).agg(F.sum("links").alias("links"))
+    outcomes = lookup_join(groups, names, ["label"]).join(counts, "node")
+    outcomes = outcomes.selectExpr("node AS first", "component", "links")
+    members = sketches.select("doc_id", "n_shingles", "first", "copies")
+    return lookup_join(members, outcomes, ["first"], "left").selectExpr(
         "doc_id",
         "n_shingles",
-        "if(n_shingles = 0, doc_id, coalesce(least, first)) AS component_id",
-        "if(n_shingles = 0, 0, copies - 1 + zeroifnull(others)) AS n_links",
+        "coalesce(component, first) AS component_id",
+        "copies - 1 + zeroifnull(links) AS n_links",
+    )
+
+
+@stored_step
+def _sketches(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """Each document's sketch, with the ``first`` and the number of ``copies`` of its set."""
+    sketches = materialize(texts.mapInArrow(partial(_sketch, width, threshold), _SKETCHES))
+    repeated = (
+        sketches.where("n_shingles > 0")
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+        .where("copies > 1")
     )
+    marked = lookup_join(sketches, repeated, ["digest"], "left").drop("digest")
+    return marked.withColumn("first", F.coalesce("first", "doc_id")).fillna({"copies": 1})
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -166,14 +168,15 @@ def _prefix_tokens(batches: Batches) -> KeyedSpans:
 
 
 @stored_step
-def _blocks(sketches: DataFrame, prefix_tokens: int) -> DataFrame:
-    """Rows ``(doc_id, block)`` in which any two similar sets have a block in common.
+def _blocks(sketches: DataFrame) -> DataFrame:
+    """A row per set and ``block``, such that any two similar sets have a block in common.
 
     As a pair has ``certain`` tokens in common, each set can leave out its ``certain - 1`` most
     frequent ones, which is where boilerplate goes. A token's block is named after the first set
     that has it, so the many tokens of a family of near copies make one block or few.
     """
-    prefixes = sketches.select("doc_id", "prefix")
+    prefixes, about_set = sketches.select("doc_id", "prefix"), ["doc_id", "n_shingles", "copies"]
+    prefix_tokens = prefixes.select(F.zeroifnull(F.sum(F.size("prefix")))).first()[0]
     shared = spans_with_shared_keys(prefixes, "doc_id", _prefix_tokens, prefix_tokens)
     parts = F.transform(
         "spans", lambda span: F.slice("prefix", span.start + 1, span.stop - span.start)
@@ -181,7 +184,7 @@ def _blocks(sketches: DataFrame, prefix_tokens: int) -> DataFrame:
     tokens = materialize(
         sketches.join(shared, "doc_id")
         .where(total_length("spans") >= F.col("certain"))
-        .select("doc_id", "certain", F.explode(F.flatten(parts)).alias("token"))
+        .select(*about_set, "certain", F.explode(F.flatten(parts)).alias("token"))
     )
     counted = with_totals(
         tokens, "token", "doc_id", sets=(F.sum, F.lit(1)), block=(F.min, F.col("doc_id"))
@@ -189,19 +192,17 @@ def _blocks(sketches: DataFrame, prefix_tokens: int) -> DataFrame:
     by_rarity = F.sort_array(F.collect_list(F.struct("sets", "block")))
     rarest = F.slice(by_rarity, 1, F.count("*") - F.col("certain") + 1)
     blocks = F.array_distinct(F.filter(rarest, lambda token: token.sets > 1)["block"])
-    chosen = counted.repartition("doc_id").groupBy("doc_id", "certain").agg(blocks.alias("blocks"))
-    return chosen.select("doc_id", F.explode("blocks").alias("block"))
+    by_set = counted.repartition("doc_id").groupBy(*about_set, "certain")
+    return by_set.agg(blocks.alias("blocks")).select(*about_set, F.explode("blocks").alias("block"))
 
 
 def _tiled(members: DataFrame, tile_documents: int) -> DataFrame:
     """For each document, the ``places``: its blocks, and into how many tiles each is cut."""
-    weight = F.greatest("n_shingles", F.lit(_SHINGLES_PER_DOCUMENT))
-    sized = with_totals(
-        materialize(members), "block", "doc_id", sets=(F.sum, F.lit(1)), weight=(F.sum, weight)
-    )
-    tiles = F.least("sets", F.ceil(F.col("weight") / (tile_documents * _SHINGLES_PER_DOCUMENT)))
-    places = F.collect_list(F.struct("block", tiles.alias("tiles")))
-    return sized.where("sets > 1").groupBy("doc_id", "copies").agg(places.alias("places"))
+    sets, weight = F.count("*"), F.sum(F.greatest("n_shingles", F.lit(_SHINGLES_PER_DOCUMENT)))
+    tiles = F.least(sets, F.ceil(weight / (tile_documents * _SHINGLES_PER_DOCUMENT)))
+    sizes = members.groupBy("block").agg(F.when(sets > 1, tiles).alias("tiles")).dropna()
+    places = F.collect_list(F.struct("block", "tiles")).alias("places")
+    return lookup_join(members, sizes, ["block"]).groupBy("doc_id", "copies").agg(places)
 
 
 @stored_step
