@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.columns import record, with_computed
 from tillwatch.llm.steps import stored_step
 from tillwatch.llm.tables import one_row_per_id, readable_text
-from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.joins import lookup_join, stored_lookup
 from tillwatch.sources.scratch import materialize
 
 # The Bloom filter over the benchmark's seeds has at most so many 64-bit words.
@@ -95,7 +95,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents without :func:`benchmark_overlaps`, with all their columns."""
     docs = one_row_per_id(docs)
-    found = _overlaps(docs, benchmark, seeds).select("doc_id")
+    found, _, _ = stored_lookup(_overlaps(docs, benchmark, seeds).select("doc_id"))
     return docs.join(found, docs["doc_id"] == found["doc_id"], "anti")
 
 
@@ -112,7 +112,8 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
         _maybe_among(probes.select("doc_id", "position", "seed"), index), index, ["seed"]
     )
     alignment = F.expr("struct(item, length, position - item_position AS shift)")
-    alignments = materialize(hits.groupBy("doc_id").agg(F.collect_set(alignment).alias("found")))
+    alignments = hits.groupBy("doc_id").agg(F.collect_set(alignment).alias("found"))
+    alignments, _, _ = stored_lookup(alignments)
 
     start = F.greatest("shift", F.lit(0))
     under_item = F.slice("tokens", start + 1, F.col("shift") + F.col("length") - start)

@@ -37,11 +37,11 @@ from tillwatch.llm.arrays import (
 from tillwatch.llm.shared_keys import KeyedSpans, spans_with_shared_keys
 from tillwatch.llm.signature_trees import Level, shared_bitmaps, similar_pairs
 from tillwatch.llm.spans import Spans, total_length
-from tillwatch.llm.steps import stored_step, with_totals
+from tillwatch.llm.steps import stored_step, with_findings, with_totals
 from tillwatch.llm.tables import one_row_per_id, text_bytes
 from tillwatch.llm.words import Words
 from tillwatch.operators.graphs import connected_groups
-from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.joins import lookup_join, stored_lookup
 from tillwatch.sources.scratch import materialize
 
 # A tile has room for about so many shingles per document that it may hold.
@@ -76,7 +76,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the first document of each of the :func:`jaccard_components`, with all its columns."""
     components = jaccard_components(docs, shingle_words, threshold)
-    later = components.where("doc_id != component_id").select("doc_id")
+    later, _, _ = stored_lookup(components.where("doc_id != component_id").select("doc_id"))
     docs = one_row_per_id(docs)
     return docs.join(later, docs["doc_id"] == later["doc_id"], "anti")
 
@@ -182,7 +182,7 @@ def _blocks(sketches: DataFrame) -> DataFrame:
         "spans", lambda span: F.slice("prefix", span.start + 1, span.stop - span.start)
     )
     tokens = materialize(
-        sketches.join(shared, "doc_id")
+        with_findings(sketches, shared)
         .where(total_length("spans") >= F.col("certain"))
         .select(*about_set, "certain", F.explode(F.flatten(parts)).alias("token"))
     )
@@ -215,7 +215,7 @@ def _links(texts: DataFrame, placed: DataFrame, width: int, threshold: Fraction)
             yield batch.select(["doc_id", "copies", "places"]).append_column("tokens", tokens)
 
     schema = "doc_id bigint, copies bigint, places array<struct<block bigint, tiles bigint>>"
-    sets = texts.join(placed, "doc_id").mapInArrow(shingled, f"{schema}, tokens binary")
+    sets = with_findings(texts, placed).mapInArrow(shingled, f"{schema}, tokens binary")
     tile, block = F.pmod(F.xxhash64("doc_id"), "tiles"), F.col("block")
     units = (
         sets.select("*", F.inline("places"))

@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.steps import stored_step
+from tillwatch.llm.steps import stored_step, with_findings
 from tillwatch.llm.tables import one_row_per_id
 from tillwatch.operators.joins import lookup_join
 from tillwatch.sources.scratch import materialize
@@ -37,9 +37,8 @@ def remove_boilerplate_lines(
         raise ValueError("min_sites must be positive")
     docs = one_row_per_id(docs)
     sited = docs.select("doc_id", "text", F.col(site).alias("site"))
-    marked = docs.select("doc_id", F.struct("*").alias("original")).join(
-        _boilerplate_by_document(sited, min_sites, sketch_bits), "doc_id", "left"
-    )
+    findings = _boilerplate_by_document(sited, min_sites, sketch_bits)
+    marked = with_findings(docs.select("doc_id", F.struct("*").alias("original")), findings, "left")
     lines, cut = F.col("lines"), F.col("cut")
     # The stretches between the cut lines, which takes linear time however many there are.
     after, before = F.array_prepend(cut, 0), F.array_append(cut, F.size(lines) + 1)

@@ -43,6 +43,15 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def with_findings(docs: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join documents to a row of findings each, of which there are about as many as documents.
+
+    Such a table compresses so well that its size on disk must not decide on a broadcast. Hashing
+    each partition of it also spares the texts a sort.
+    """
+    return docs.join(findings.hint("shuffle_hash"), "doc_id", how)
+
+
 def with_totals(
     rows: DataFrame, key: str, spread_by: str, **totals: tuple[Aggregate, Column]
 ) -> DataFrame:
