@@ -114,11 +114,12 @@ def connected_groups(edges: DataFrame) -> DataFrame:
 
     Randomised contraction: under a new hash order in each turn, every node points at the least of
     itself and its neighbours, and merges into the node that a few such pointers lead to. The graph
-    shrinks geometrically and never gains an edge.
+    shrinks geometrically and never gains an edge. The first turn goes by the nodes' own order,
+    which at once settles the groups whose members all have an edge to their least one.
     """
     (edges, edge_count), merges = materialize_counted(edges), []
     while True:
-        pointers, nodes, _ = stored_lookup(_least_neighbours(edges, seed=len(merges)))
+        pointers, nodes, _ = stored_lookup(_least_neighbours(edges, seed=len(merges) or None))
         follow = _follower(pointers, nodes)
         labels = reduce(lambda onward, _: follow(onward), range(1, _HOPS_PER_TURN), pointers)
         labels, _, _ = stored_lookup(labels)
@@ -222,12 +223,12 @@ def _new_pairs(paths: list[DataFrame], known: list[DataFrame], reach: int) -> tu
     return pairs, found["at_reach"]
 
 
-def _ranked(node: str, seed: int) -> Column:
-    """A node as a struct that sorts in a random order, which ``seed`` fixes."""
-    return record(rank=F.xxhash64(F.lit(seed), node), name=F.col(node))
+def _ranked(node: str, seed: int | None) -> Column:
+    """A node as a struct that sorts in the random order of a ``seed``, or else by name."""
+    return record(rank=0 if seed is None else F.xxhash64(F.lit(seed), node), name=F.col(node))
 
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _least_neighbours(edges: DataFrame, seed: int | None) -> DataFrame:
     least_end = F.least(_ranked("upstream", seed), _ranked("downstream", seed))
     ends = F.explode(F.array("upstream", "downstream"))
     offers = edges.select(ends.alias("node"), least_end.alias("offer"))
