@@ -23,7 +23,7 @@ from tillwatch.llm.arrays import (
 )
 from tillwatch.llm.shared_keys import KeyedSpans, spans_with_shared_keys
 from tillwatch.llm.spans import SPANS, Spans
-from tillwatch.llm.steps import stored_step, with_totals
+from tillwatch.llm.steps import stored_step, with_findings, with_totals
 from tillwatch.llm.tables import one_row_per_id, text_bytes
 from tillwatch.llm.windows import (
     PIECES,
@@ -58,7 +58,7 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("window must be positive")
     texts = one_row_per_id(docs.select("doc_id", text_bytes()))
-    judged = texts.join(_votes_on_windows(texts, window, max_bucket), "doc_id", "left")
+    judged = with_findings(texts, _votes_on_windows(texts, window, max_bucket), "left")
     schema = f"doc_id bigint, n_words bigint, removed {SPANS}, text binary"
     shortened = judged.mapInArrow(partial(_cut_out, window), schema)
     return shortened.withColumn("text", F.col("text").cast("string"))
@@ -73,7 +73,7 @@ def _votes_on_windows(texts: DataFrame, window: int, max_bucket: int) -> DataFra
     words = (texts.select(F.sum(F.length("text"))).first()[0] or 0) // _TYPICAL_WORD_BYTES
     expected_runs = 2 * words // (window - _stretch(window) + 2)
     suspects = spans_with_shared_keys(texts, "doc_id", minimisers, expected_runs)
-    packed = texts.join(suspects, "doc_id").mapInArrow(
+    packed = with_findings(texts, suspects).mapInArrow(
         partial(_super_kmers, window), f"{PIECES}, bucket bigint"
     )
     pieces = materialize(first_pieces(packed))
