@@ -1,28 +1,27 @@
 """Making this package importable on executors, for the jobs that run Python there."""
 
-import io
 import uuid
 import zipfile
 from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from tillwatch.sources.files import Folder
-from tillwatch.sources.scratch import shared_folder
-
 _PACKAGE = Path(__file__).parents[1]
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Send the package to all executors through the shared folder, unless it has been sent."""
+    """Send the package to all executors, present and future, unless it has been sent.
+
+    The archive lies among the application's own files, which Spark serves for as long as it runs.
+    """
     context = spark.sparkContext
     if not _PACKAGE.is_dir() or any(f"/{_PACKAGE.name}-code-" in f for f in context.listFiles):
         return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
+    folder = Path(SparkFiles.getRootDirectory(), "outgoing")
+    folder.mkdir(exist_ok=True)
+    path = folder / f"{_PACKAGE.name}-code-{uuid.uuid4().hex}.zip"
+    with zipfile.ZipFile(path, "w") as archive:
         for file in (*_PACKAGE.rglob("*.py"), *_PACKAGE.rglob("*.toml")):
             archive.writestr(file.relative_to(_PACKAGE.parent).as_posix(), file.read_bytes())
-    folder = Folder(spark, shared_folder(spark))
-    name = f"{_PACKAGE.name}-code-{uuid.uuid4().hex}.zip"
-    folder.create(name, content.getvalue())
-    context.addPyFile(f"{folder.path}/{name}")
+    context.addPyFile(str(path))
