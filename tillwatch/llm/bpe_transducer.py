@@ -36,8 +36,10 @@ class Transducer:
         self._ranks = ranks
         self._unfinished = {token[:end] for token in ranks for end in range(len(token))}
         self.step = lru_cache(_MAX_TRANSITIONS)(self._transition)
-        self._encoding = lru_cache(_MAX_TRANSITIONS // 4)(self._extend_encoding)
-        self._is_encoding = lru_cache(_MAX_TRANSITIONS // 4)(self._survives_merging)
+        self._encoding = lru_cache(_MAX_TRANSITIONS // 8)(self._extend_encoding)
+        self._is_encoding = lru_cache(_MAX_TRANSITIONS // 8)(self._survives_merging)
+        # Many transitions end alike, and keep one copy of their next state and their output.
+        self._shared = lru_cache(_MAX_TRANSITIONS // 32)(lambda value: value)
 
     def encode(self, piece: bytes) -> list[int]:
         """The ids for one piece of text. A piece that is itself a token is not taken apart."""
@@ -64,7 +66,7 @@ class Transducer:
                 break
             agreed.append(self._ranks[one])
             pending = pending[len(one) :]
-        return pending, tuple(agreed)
+        return self._shared(pending), self._shared(tuple(agreed))
 
     def _extend_encoding(self, text: bytes) -> Tokens:
         """The encoding of ``text``: that of a prefix, and the one last token that fits it."""
