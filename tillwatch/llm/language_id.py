@@ -20,6 +20,9 @@ UNDETERMINED = "und"
 # An example is so many runs of so many consecutive subwords, spread evenly over a whole text.
 _RUNS, _RUN_LENGTH = 32, 32
 
+# A language's sample is drawn from a few documents of each shard, so no task sees all of them.
+_SHARDS = 256
+
 _CALIBRATION_SHARE = 8
 _MIN_CALIBRATION_EXAMPLES = 10
 
@@ -53,7 +56,9 @@ def train_language_model(
     ship_package(docs.sparkSession)
     labelled = one_row_per_id(docs.select("doc_id", "lang", "text").where("lang IS NOT NULL"))
     order = [F.xxhash64("doc_id", "lang"), "doc_id"]
-    ranked = top_rows(labelled.select("doc_id", "lang"), ["lang"], order, per_language, "doc_id")
+    ids = labelled.select("doc_id", "lang", F.pmod(F.xxhash64("doc_id"), _SHARDS).alias("shard"))
+    shortlist = top_rows(ids, ["lang", "shard"], order, 4 * per_language // _SHARDS + 1)
+    ranked = top_rows(shortlist.select("doc_id", "lang"), ["lang"], order, per_language)
     chosen = ranked.orderBy("position", "lang").limit(max_examples).drop("lang")
     sample = (
         labelled.join(F.broadcast(chosen), "doc_id")
