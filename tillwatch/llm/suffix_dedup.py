@@ -24,7 +24,7 @@ from tillwatch.llm.arrays import (
 from tillwatch.llm.prefix_doubling import windows_seen_earlier
 from tillwatch.llm.shared_keys import KeyedSpans, spans_with_shared_keys
 from tillwatch.llm.spans import SPANS, Spans
-from tillwatch.llm.steps import stored_step
+from tillwatch.llm.steps import stored_step, with_findings
 from tillwatch.llm.tables import one_row_per_id, text_bytes
 from tillwatch.llm.windows import (
     PIECES,
@@ -53,7 +53,7 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 50) -> DataFrame:
     if min_length < 1:
         raise ValueError("min_length must be positive")
     texts = one_row_per_id(docs.select("doc_id", text_bytes()))
-    judged = texts.join(_votes_on_windows(texts, min_length), "doc_id", "left")
+    judged = with_findings(texts, _votes_on_windows(texts, min_length), "left")
     schema = f"doc_id bigint, n_bytes bigint, removed {SPANS}, kept binary"
     return judged.mapInArrow(partial(_cut_out, min_length), schema)
 
@@ -64,7 +64,7 @@ def _votes_on_windows(texts: DataFrame, window: int) -> DataFrame:
     all_windows = F.zeroifnull(F.sum(F.greatest(window_count, F.lit(0))))
     suspects = _possible_repeats(texts, "doc_id", window, texts.select(all_windows).first()[0])
 
-    pieces = texts.join(suspects, "doc_id").mapInArrow(partial(_cut_pieces, window), PIECES)
+    pieces = with_findings(texts, suspects).mapInArrow(partial(_cut_pieces, window), PIECES)
     pieces, found = materialize_measured(
         first_pieces(pieces).withColumn("piece", F.monotonically_increasing_id()),
         windows=all_windows,
