@@ -1,9 +1,12 @@
 import codecs
 import os
 import struct
+import sys
+import unicodedata
 from functools import cache
 from pathlib import Path
 
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -47,6 +50,13 @@ def test_ids_equal_tiktoken_and_decode_one_at_a_time(text):
     assert "".join(own.decode_stream(packed([token]) for token in ids)) == text
 
 
+def test_recent_letters_and_digits_are_split_as_tiktoken_splits_them():
+    own, public = both_tokenizers()
+    letters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = [f"{letter}'s" for letter in letters if unicodedata.category(letter) == "Cn"]
+    assert not [text for text in texts if own.encode(text) != packed(public.encode_ordinary(text))]
+
+
 @thorough
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", min_size=1))
 def test_the_transducer_follows_any_ranks_however_odd(merges, text):

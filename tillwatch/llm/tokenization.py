@@ -1,6 +1,7 @@
 """Encoding a corpus into byte-level BPE ids, and decoding it again. Neither needs a shuffle."""
 
 import os
+import re
 import struct
 from collections.abc import Iterable, Iterator
 from functools import cached_property
@@ -21,6 +22,21 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
+# The code points, in hexadecimal, that have become letters or digits since Unicode 16. The `regex`
+# package knows them, but tiktoken splits them like other signs, and its ids are the ones to match.
+_RECENT_LETTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_RECENT_RANGES = re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _RECENT_LETTERS)
+
+# One wide range goes first, since scanning for it is many times faster than trying them all.
+_RECENT_LETTER = re.compile(f"[{_RECENT_RANGES[0]}-{_RECENT_RANGES[-1]}](?<=[{_RECENT_RANGES}])")
+
 _REMEMBERED_PIECES, _REMEMBERED_BYTES = 2**18, 48
 _IDS_AT_ONCE = 2**16
 
@@ -51,7 +67,7 @@ class Tokenizer:
 
     def encode(self, text: str) -> bytes:
         """The packed ids of a text, without special tokens."""
-        return b"".join(map(self._pieces.__getitem__, self._pattern.findall(text)))
+        return b"".join(map(self._pieces.__getitem__, self._split(text)))
 
     def decode_stream(self, parts: Iterable[bytes]) -> Iterator[str]:
         """The text of packed ids that arrive in parts. An unknown id becomes U+FFFD."""
@@ -67,6 +83,12 @@ class Tokenizer:
         parts = (packed[start : start + size] for start in range(0, len(packed), size))
         return "".join(self.decode_stream(parts))
 
+    def _split(self, text: str) -> list[str]:
+        masked, found = _RECENT_LETTER.subn("\N{REPLACEMENT CHARACTER}", text)
+        if not found:
+            return self._pattern.findall(text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
     @cached_property
     def _pieces(self) -> "_RecentPieces":
         return _RecentPieces(Transducer(self._ranks))
