@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import vocabulary, with_clashing_columns
 from tests.support import in_order, tuples
 from tillwatch.llm.article_slots import ArticleReader
-from tillwatch.llm.html_extraction import extract_main_text
+from tillwatch.llm.html_extraction import extract_main_text, infer_wrappers
 from tillwatch.llm.html_tokens import parse
 from tillwatch.llm.wrappers import Wrapper
 from tillwatch.sources.inputs import declared_rows
@@ -116,5 +116,60 @@ def test_every_row_gets_its_text_when_wrappers_are_joined_by_shuffle(spark, with
     )
 
 
+def crawl_of(spark, sites: dict[str, list[str]]):
+    pages = [(host, html) for host, site in sites.items() for html in site]
+    rows = [(n, f"https://{host}.example/{n}", html) for n, (host, html) in enumerate(pages)]
+    return declared_rows(spark, rows, PAGES)
+
+
+def test_a_wrapper_counts_every_page_of_its_host_whatever_its_size(spark):
+    site = [
+        f"<title>T{n}</title><h1>T{n}</h1>"
+        + f"<section><p>text {n} <a href=/>link</a></section>" * (1 if n % 10 else 5)
+        + f"<div class=foot><p>Imprint<p>Offer {n % 7}</div>"
+        for n in range(300)
+    ]
+    site[1] = site[1].replace("text", "long " * 2**18)
+    [stored] = infer_wrappers(crawl_of(spark, {"site": site})).collect()
+    assert Wrapper.from_json(stored.wrapper).root.pages == 300
+    assert stored.wrapper == Wrapper.infer(list(map(parse, site))).to_json()
+
+
+def test_wrappers_merged_from_many_parts_read_every_page(spark):
+    draw = random.Random(12)
+    sites = {
+        f"site{n}": [made_up_page(layout, draw) for _ in range(400)]
+        for n, layout in enumerate(LAYOUTS)
+    }
+    sites["copies"] = [made_up_page(LAYOUTS[0], draw)] * 400
+    anchors = ("".join(draw.choices("bcdfgh", k=12)) for _ in range(400))
+    page = "<title>{0}</title><article><h2 id={0}>On {0}</h2><p>All about {0}</article>"
+    sites["anchors"] = [(page.format(name), f"On {name} All about {name}") for name in anchors]
+    pages = crawl_of(spark, {host: [html for html, _ in site] for host, site in sites.items()})
+
+    wrappers = infer_wrappers(pages, pages_per_part=10)
+    texts = [text for site in sites.values() for _, text in site]
+    assert tuples(extract_main_text(pages, wrappers), "page_id", "text") == list(enumerate(texts))
+    expressions = dict(tuples(wrappers, "host", "expression"))
+    assert expressions["anchors.example"] == "<article><h2>#TEXT</h2><p>#TEXT</p></article>"
+
+
+def test_a_long_article_keeps_all_sections_on_a_site_of_short_ones():
+    def page(n: int, sections: int) -> str:
+        body = "".join(f"<section><p>Part {k} of {n}</section>" for k in range(sections))
+        return f"<title>T{n}</title><h1>T{n}</h1>{body}"
+
+    reader = ArticleReader(Wrapper.infer([parse(page(n, 1 if n else 3)) for n in range(30)]))
+    assert reader.read(parse(page(0, 3))) == "T0 Part 0 of 0 Part 1 of 0 Part 2 of 0"
+
+
+def test_a_list_of_text_is_kept_where_other_pages_have_a_list_of_links():
+    page = "<article><h1>T{0}</h1><p>The text of article {0}</p><ul><li>{1}</ul></article>"
+    site = [page.format(n, "<a href=/>More</a>" if n else "Two eggs") for n in range(30)]
+    reader = ArticleReader(Wrapper.infer(list(map(parse, site))))
+    assert reader.read(parse(site[0])) == "T0 The text of article 0 Two eggs"
+    assert reader.read(parse(site[1])) == "T1 The text of article 1"
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert extract_main_text(declared_rows(spark, [], PAGES)).isEmpty()

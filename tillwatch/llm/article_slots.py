@@ -2,14 +2,14 @@
 
 The *core* of an article is the container with the most running text of its own, that is text which
 is neither linked nor recurring, and the closer after the headline the better. This is judged over
-all sampled pages, so a very short article is found in the same place as the long ones.
+all of a site's pages, so a very short article is found in the same place as the long ones.
 """
 
 from collections import Counter
 from collections.abc import Iterator
 
 from tillwatch.llm.html_tokens import CONTAINERS, FURNITURE_TAGS, HEADINGS, TEXT, Node
-from tillwatch.llm.wrappers import Term, Wrapper
+from tillwatch.llm.wrappers import COMMON_SHARE, Term, Wrapper
 
 # Recurring text counts a little, or a site whose pages are near copies would have no article.
 _RECURRING_WEIGHT = 0.02
@@ -24,12 +24,16 @@ _HALVING_DISTANCE = 100
 # The share of linked or recurring text from which a part of the article's region is left out.
 _NOISY, _NOISY_PROSE = 0.5, 0.95
 
+# Elements that are kept or left out as a whole.
+_COMPOUNDS = frozenset({"table", "ul", "ol", "dl", "blockquote"})
+
 
 class ArticleReader:
     """Reads the main text off the pages of one site."""
 
     def __init__(self, wrapper: Wrapper):
         self._wrapper = wrapper
+        self._names = {term.label.name for term in wrapper.root.walk()}
         self._furniture: set[Term] = set()
         self._noise: set[Term] = set()
         self._running: set[Term] = set()
@@ -44,6 +48,7 @@ class ArticleReader:
 
         A page with much text outside the expression first generalises a copy of it.
         """
+        self._forget_rare_names(page)
         matches = self._wrapper.match(page)
         text = self._article(matches)
         explained = (node for node, term in matches.items() if term not in self._furniture)
@@ -55,6 +60,13 @@ class ArticleReader:
         wider.generalise(page)
         return ArticleReader(wider)._article(wider.match(page))
 
+    def _forget_rare_names(self, page: Node) -> None:
+        """An element whose name is rare on the site goes by its tag, as it did in learning."""
+        if COMMON_SHARE * self._wrapper.root.pages > 1:
+            for node in page.walk():
+                if node.label.name not in self._names:
+                    node.label = node.label._replace(name="")
+
     def _mark_furniture(self, term: Term) -> None:
         """A form, or an element with a misleading name, is spared if it holds the whole article."""
         if term.label.is_furniture and (term.label.tag in FURNITURE_TAGS or not _has_article(term)):
@@ -118,7 +130,7 @@ class ArticleReader:
         is_noisy = noise > limit * sum(slot.characters for slot in inside)
         if is_thread or (is_noisy and tag not in HEADINGS):
             self._noise.add(term)
-        elif tag in HEADINGS | {"table", "ul", "ol", "dl", "blockquote"}:
+        elif tag in HEADINGS | _COMPOUNDS:
             self._noise.difference_update(inner for inner in inside if inner not in self._scores)
 
         # Where the text is in proper paragraphs, boxes of bare text between them are insertions.
@@ -128,9 +140,11 @@ class ArticleReader:
 
     def _article(self, matches: dict[Node, Term]) -> str:
         core = max(matches, key=lambda node: self._scores.get(matches[node], -1))
-        around = [node for node in core.lineage() if not _repeats(matches[node])]
+        paths = [set(node.lineage()) for node, term in matches.items() if term is matches[core]]
+        shared = set.intersection(*paths)
+        around = [node for node in core.lineage() if node in shared and not _repeats(matches[node])]
         region = next((node for node in around if node.label.tag == "article"), around[0])
-        blocks = list(self._region_blocks(region, set(core.lineage()), matches))
+        blocks = list(self._region_blocks(region, set.union(*paths), matches))
         headline = next((node for node, term in matches.items() if term is self._headline), None)
         if headline:
             blocks[:0] = [node for node in headline.walk() if node.text and node not in blocks]
@@ -153,7 +167,11 @@ class ArticleReader:
     def _blocks(self, node: Node, matches: dict[Node, Term]) -> Iterator[Node]:
         """The texts below a node, but for furniture, noise and the template's literals."""
         if term := matches.get(node):
-            if term in self._furniture or term in self._noise:
+            if term in self._furniture:
+                return
+            if term in self._noise:
+                if _is_text_in_place_of_links(node, term):
+                    yield from self._blocks(node, {})
                 return
         elif node.label.is_furniture or node.linked > _NOISY_PROSE * len(node.text):
             return
@@ -182,6 +200,15 @@ def _repeats(term: Term) -> bool:
     return term.occurrences > 1.2 * term.pages
 
 
+def _is_text_in_place_of_links(node: Node, term: Term) -> bool:
+    """Whether a page has a list or table of text where the site mostly has one of links."""
+    if term.label.tag not in _COMPOUNDS:
+        return False
+    on_site = sum(slot.linked - _NOISY * slot.characters for slot in term.walk())
+    on_page = sum(inner.linked - _NOISY * len(inner.text) for inner in node.walk())
+    return on_site > 0 > on_page
+
+
 def _is_text_box(term: Term) -> bool:
     return term.label.tag == "div" and [inner.label.tag for inner in term.terms] == [TEXT]
 

@@ -1,6 +1,9 @@
 """Extracting the main text of web pages with a wrapper that is inferred for each host."""
 
-from functools import lru_cache
+import json
+import zlib
+from collections.abc import Iterable, Iterator
+from functools import lru_cache, reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -10,35 +13,54 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import Batches, small_batches
 from tillwatch.llm.article_slots import ArticleReader
-from tillwatch.llm.html_tokens import Page, parse
+from tillwatch.llm.html_tokens import parse
 from tillwatch.llm.steps import stored_step
 from tillwatch.llm.tables import readable_text
-from tillwatch.llm.wrappers import Wrapper
+from tillwatch.llm.wrappers import COMMON_SHARE, Wrapper, outline_of, page_counts
 from tillwatch.operators.joins import lookup_join
-from tillwatch.operators.ranking import top_rows
+from tillwatch.sources.scratch import materialize, materialize_measured
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 
 # Pages with one title and this share of words in common are copies, and teach only once.
 _COPY_LIKENESS = 0.6
 
+# So many partial wrappers of a host are merged in one task.
+_FAN_IN = 32
+
+_OUTLINED = "host string, part bigint, draw bigint, title string, words array<int>, outline string"
+_COUNTS = "array<struct<is_name: boolean, checksum: bigint, pages: bigint>>"
+_PARTS = f"host string, part bigint, n_pages bigint, outlines string, counts {_COUNTS}"
+_PARTIAL = "host string, part bigint, wrapper string"
+
 
 @stored_step
 def infer_wrappers(
-    pages: DataFrame, pages_per_host: int = 24, max_page_bytes: int = 2**20
+    pages: DataFrame, pages_per_part: int = 128, bytes_per_part: int = 2**24
 ) -> DataFrame:
     """Each ``host`` with its ``wrapper``, and that wrapper's readable ``expression``.
 
-    A template shows in a few pages, so a host of any size is learned from ``pages_per_host`` of
-    them, chosen by hash before the shuffle among those of at most ``max_page_bytes``.
+    A host is learned from all its pages, whatever their number and size. They are dealt by hash
+    into parts of about ``pages_per_part`` and ``bytes_per_part`` at most, and only their outlines
+    and word checksums are shuffled. Texts and names are counted over the whole host, each part is
+    aligned by itself, and the partial wrappers are merged, which sums their statistics.
     """
-    usable = _with_host(pages).where(
-        F.col("host").isNotNull() & F.octet_length("html").between(1, max_page_bytes)
-    )
-    drawn = usable.select("host", "html", F.xxhash64("url", "html").alias("draw"))
-    sample = top_rows(drawn, ["host"], ["draw"], pages_per_host)
-    by_host = sample.sortWithinPartitions("host", "draw").select("host", "html")
-    return by_host.mapInArrow(_infer, "host string, wrapper string, expression string")
+    usable = _with_host(pages).where(F.col("host").isNotNull() & (F.col("html") != ""))
+    load = F.greatest(F.count("*") / pages_per_part, F.sum(F.octet_length("html")) / bytes_per_part)
+    sizes = usable.groupBy("host").agg(F.ceil(load).alias("n_parts"))
+    sizes, largest = materialize_measured(sizes, n_parts=F.max("n_parts"))
+    dealt = lookup_join(usable, sizes, ["host"]).withColumn("draw", F.xxhash64("url", "html"))
+    dealt = dealt.select("host", F.pmod("draw", "n_parts").alias("part"), "draw", "html")
+    outlined = dealt.mapInArrow(_outline, _OUTLINED)
+    parts = materialize(_by_part(outlined, "draw").mapInArrow(_gather, _PARTS))
+
+    informed = lookup_join(parts.drop("counts"), _host_counts(parts), ["host"])
+    wrappers, n_parts = _by_part(informed).mapInArrow(_infer, _PARTIAL), largest["n_parts"] or 1
+    while True:
+        wrappers = wrappers.selectExpr("host", f"part DIV {_FAN_IN} part", "part rank", "wrapper")
+        wrappers = _by_part(wrappers, "rank").mapInArrow(_merge, f"{_PARTIAL}, expression string")
+        if (n_parts := -(-n_parts // _FAN_IN)) == 1:
+            return wrappers.drop("part")
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -63,23 +85,89 @@ def _with_host(pages: DataFrame) -> DataFrame:
     return pages.select(page_id, "url", readable_text("html"), host.alias("host"))
 
 
+def _by_part(rows: DataFrame, *order: str) -> DataFrame:
+    return rows.repartition("host", "part").sortWithinPartitions("host", "part", *order)
+
+
+def _parts(batches: Batches, column: str) -> Iterator[tuple[tuple[str, int], Iterator[dict]]]:
+    rows = (row for batch in small_batches(batches, column) for row in batch.to_pylist())
+    return groupby(rows, itemgetter("host", "part"))
+
+
+def _outline(batches: Batches) -> Batches:
+    for batch in small_batches(batches, "html"):
+        titles, words, outlines = [], [], []
+        for page in map(parse, batch["html"].to_pylist()):
+            text = " ".join(node.text for node in page.walk())
+            titles.append(page.title)
+            words.append(list(map(zlib.crc32, set(text.encode().split()))))
+            outlines.append(json.dumps(outline_of(page), separators=(",", ":")))
+        checksums = pa.array(words, pa.list_(pa.uint32())).view(pa.list_(pa.int32()))
+        yield (
+            batch.drop_columns("html")
+            .append_column("title", pa.array(titles))
+            .append_column("words", checksums)
+            .append_column("outline", pa.array(outlines))
+        )
+
+
+def _gather(batches: Batches) -> Batches:
+    count = pa.struct({"is_name": pa.bool_(), "checksum": pa.int64(), "pages": pa.int64()})
+    for (host, part), pages in _parts(batches, "outline"):
+        outlines = list(_without_copies(pages))
+        texts, names = page_counts(map(json.loads, outlines))
+        counts = [(False, *text) for text in texts.items()] + [(True, *n) for n in names.items()]
+        row = {"host": host, "part": part, "n_pages": len(outlines)}
+        batch = pa.RecordBatch.from_pylist([row | {"outlines": f"[{','.join(outlines)}]"}])
+        yield batch.append_column("counts", pa.array([counts], pa.list_(count)))
+
+
+def _without_copies(pages: Iterable[dict]) -> Iterator[str]:
+    """The pages' outlines but for copies, whose article would otherwise pass for the template."""
+    kept: dict[str, list[set[int]]] = {}
+    for page in pages:
+        words, namesakes = set(page["words"]), kept.setdefault(page["title"], [])
+        if all(len(words & other) < _COPY_LIKENESS * len(words | other) for other in namesakes):
+            namesakes.append(words)
+            yield page["outline"]
+
+
+def _host_counts(parts: DataFrame) -> DataFrame:
+    """Per host, its ``site_pages``, and on how many of them each ``common`` text and name is.
+
+    Copies are recognised within a part, so a text recurs only if some part has it on two pages.
+    """
+    totals = parts.groupBy("host").agg(F.sum("n_pages").alias("site_pages"))
+    counted = (
+        parts.select("host", F.inline("counts"))
+        .groupBy("host", "is_name", "checksum")
+        .agg(F.sum("pages").alias("pages"), F.max("pages").alias("in_one_part"))
+        .where("is_name OR in_one_part > 1")
+    )
+    common = (
+        lookup_join(counted, totals, ["host"])
+        .where(F.col("pages") >= COMMON_SHARE * F.col("site_pages"))
+        .groupBy("host")
+        .agg(F.collect_list(F.struct("is_name", "checksum", "pages")).alias("common"))
+    )
+    return totals.join(common, "host", "left")
+
+
 def _infer(batches: Batches) -> Batches:
-    rows = (row for batch in small_batches(batches, "html") for row in batch.to_pylist())
-    for host, sample in groupby(rows, itemgetter("host")):
-        wrapper = Wrapper.infer(_without_copies([row["html"] for row in sample]))
-        columns = {"host": host, "wrapper": wrapper.to_json(), "expression": str(wrapper.root)}
+    for (host, part), (row,) in _parts(batches, "outlines"):
+        texts, names = {}, {}
+        for count in row["common"] or []:
+            (names if count["is_name"] else texts)[count["checksum"]] = count["pages"]
+        wrapper = Wrapper.of_part(json.loads(row["outlines"]), row["site_pages"], texts, names)
+        columns = {"host": host, "part": part, "wrapper": wrapper.to_json()}
         yield pa.RecordBatch.from_pylist([columns])
 
 
-def _without_copies(sample: list[str]) -> list[Page]:
-    """Parse the pages, and drop copies, whose article would otherwise pass for the template."""
-    kept: dict[Page, set[str]] = {}
-    for page in map(parse, sample):
-        words = {word for node in page.walk() for word in node.text.split()}
-        namesakes = (other for earlier, other in kept.items() if earlier.title == page.title)
-        if all(len(words & other) < _COPY_LIKENESS * len(words | other) for other in namesakes):
-            kept[page] = words
-    return list(kept)
+def _merge(batches: Batches) -> Batches:
+    for (host, part), rows in _parts(batches, "wrapper"):
+        wrapper = reduce(Wrapper.merge, (Wrapper.from_json(row["wrapper"]) for row in rows))
+        columns = {"host": host, "part": part, "wrapper": wrapper.to_json()}
+        yield pa.RecordBatch.from_pylist([columns | {"expression": str(wrapper.root)}])
 
 
 @lru_cache(256)

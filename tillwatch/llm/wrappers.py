@@ -3,13 +3,14 @@
 This follows Crescenzi, Mecca and Merialdo, "RoadRunner". The expression starts empty and is aligned
 with one page after the other. Texts that differ make a *slot*. Where tags differ, either something
 that was matched before comes again, which makes a *repeated* group, or one side has something that
-the other lacks, which makes it *optional*. There are no alternatives.
+the other lacks, which makes it *optional*. There are no alternatives. Expressions that were learned
+from different pages of a site are merged by aligning them with each other.
 """
 
 import json
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 from tillwatch.llm.html_tokens import CONTAINERS, TEXT, Label, Node, Page
@@ -23,6 +24,14 @@ _MATCHING, _REPEATING = 0.25, 0.6
 # A text is a literal of the template if this share of the pages has it, and at least so many.
 _LITERAL_SHARE, _LITERAL_PAGES = 0.8, 5
 
+# A text or an element's name is common if this share of the pages has it. On a large site, two
+# pages have the same table cell or anchor by chance, which says nothing about the template.
+COMMON_SHARE = 0.03
+
+# A page without its wording. For each node below the root: its parent's number, its label, and of
+# its text the checksum, the length, the linked characters and those that the title repeats.
+Outline = list[tuple[int, Label, int, int, int, int]]
+
 
 @dataclass(eq=False)
 class Term:
@@ -73,26 +82,45 @@ class Wrapper:
     @classmethod
     def infer(cls, pages: list[Page]) -> "Wrapper":
         """Generalise over the pages of one site."""
-        seen = Counter(text for page in pages for text in {node.text for node in page.walk()})
-        recurring = {text for text, count in seen.items() if text and count > 1}
-        enough = max(_LITERAL_SHARE * len(pages), _LITERAL_PAGES)
-        literals = (text for text in recurring if seen[text] >= enough)
-        wrapper = cls(Term(Label("#page")), frozenset(map(_checksum, literals)))
-        for page in pages:
-            wrapper.generalise(page, recurring)
+        outlines = list(map(outline_of, pages))
+        return cls.of_part(outlines, len(pages), *page_counts(outlines))
+
+    @classmethod
+    def of_part(
+        cls, outlines: list[Outline], site_pages: int, texts: dict[int, int], names: dict[int, int]
+    ) -> "Wrapper":
+        """Generalise over some of a site's pages, given the :func:`page_counts` of all of them."""
+        common = COMMON_SHARE * site_pages
+        recurring = {text for text, count in texts.items() if count >= max(common, 2)}
+        enough = max(_LITERAL_SHARE * site_pages, _LITERAL_PAGES)
+        wrapper = cls(Term(Label("#page")), frozenset(t for t in recurring if texts[t] >= enough))
+        for outline in outlines:
+            nodes = [Node(wrapper.root.label)]
+            for parent, (tag, name, is_furniture), *_ in outline:
+                is_rare = name and names.get(_checksum(name), 0) < common
+                nodes.append(Node(Label(tag, "" if is_rare else name, is_furniture), nodes[parent]))
+            wrapper._learn(nodes, outline, recurring)
         return wrapper
 
-    def generalise(self, page: Page, recurring: set[str] = frozenset()) -> None:
+    def generalise(self, page: Page) -> None:
         """Change the expression as little as it takes to match one more page."""
+        self._learn(list(page.walk()), outline_of(page), self.literals)
+
+    def merge(self, other: "Wrapper") -> "Wrapper":
+        """Take in the terms and statistics of a wrapper for other pages of the same site."""
+        _merge(self.root, other.root)
+        return self
+
+    def _learn(self, nodes: list[Node], outline: Outline, recurring: set[int]) -> None:
         matches = {}
-        _align(self.root, page, matches, learn=True)
-        for node, term in matches.items():
-            term.characters += len(node.text)
-            term.linked += node.linked
-            if node.text and node.text in page.title:
-                matches[node.parent].titles += len(node.text)
-            if node.text in recurring or self.is_literal(node.text):
-                term.recurring += len(node.text) - node.linked
+        _align(self.root, nodes[0], matches, learn=True)
+        for node, (_, _, text, characters, linked, in_title) in zip(nodes[1:], outline):
+            if characters:
+                term = matches[node]
+                term.characters += characters
+                term.linked += linked
+                term.recurring += (characters - linked) * (text in recurring)
+                matches[node.parent].titles += in_title
         for term in set(matches.values()):
             term.pages += 1
 
@@ -121,6 +149,26 @@ class Wrapper:
         return cls(term(*root), frozenset(literals))
 
 
+def outline_of(page: Page) -> Outline:
+    """All that a wrapper learns from a page."""
+    numbers = {node: number for number, node in enumerate(page.walk())}
+    outline = []
+    for node in list(numbers)[1:]:
+        text, size = _checksum(node.text), len(node.text)
+        in_title = size * (node.text in page.title)
+        outline.append((numbers[node.parent], node.label, text, size, node.linked, in_title))
+    return outline
+
+
+def page_counts(outlines: Iterable[Outline]) -> tuple[Counter, Counter]:
+    """How many pages have each text, and each name of an element; both by checksum."""
+    texts, names = Counter(), Counter()
+    for outline in outlines:
+        texts.update({text for _, _, text, characters, _, _ in outline if characters})
+        names.update({_checksum(name) for _, (_, name, _), *_ in outline if name})
+    return texts, names
+
+
 def _checksum(text: str) -> int:
     return zlib.crc32(text.encode())
 
@@ -150,6 +198,57 @@ def _align(term: Term, node: Node, matches: dict[Node, Term], learn: bool) -> No
         _note_jump(terms, at, _group(terms, at).stop)
 
 
+def _merge(term: Term, other: Term) -> None:
+    """Add ``other`` to a term. No two of its inner terms go to one, so no page counts twice."""
+    terms, at, used = term.terms, -1, set()
+    for inner, twin in zip(other.terms, _twins(terms, other.terms)):
+        if twin:
+            found = terms.index(twin)
+            _note_jump(terms, at, found)
+            _merge(twin, inner)
+        else:
+            found = at + 1
+            inner.optional = True
+            if found < len(terms) and terms[found].continues:
+                inner.repeated = inner.continues = True
+            terms.insert(found, inner)
+        if inner.continues and at < found:
+            _note_jump(terms, found, at)
+        at = found
+        used.add(terms[at])
+    for inner in terms:
+        inner.optional |= inner not in used
+    term.optional |= other.optional
+    term.repeated |= other.repeated
+    for name in ("pages", "occurrences", "characters", "linked", "recurring", "titles"):
+        setattr(term, name, getattr(term, name) + getattr(other, name))
+
+
+def _twins(terms: list[Term], others: list[Term]) -> list[Term | None]:
+    """For each of ``others`` its own counterpart among ``terms``, the likest pairs first."""
+    shapes, pairs = {term: _usual_shape(term) for term in terms + others}, []
+    for index, other in enumerate(others):
+        for position, term in enumerate(terms):
+            if term.label == other.label:
+                ours, theirs = shapes[term], shapes[other]
+                common = sum(min(share, ours.get(part, 0)) for part, share in theirs.items())
+                either = sum(ours.values()) + sum(theirs.values()) - common
+                likeness = (common + 0.1) / (either + 0.1)
+                by_label = term.label.tag not in CONTAINERS or _is_distinctive(term.label)
+                if by_label or likeness >= _MATCHING or theirs.keys() <= ours.keys():
+                    pairs.append((-likeness, abs(position - index), index, position))
+    twins, taken = [None] * len(others), set()
+    for _, _, index, position in sorted(pairs):
+        if not twins[index] and position not in taken:
+            twins[index] = terms[position]
+            taken.add(position)
+    return twins
+
+
+def _is_distinctive(label: Label) -> bool:
+    return bool(label.name) or label.tag in ("article", "main")
+
+
 def _group(terms: list[Term], at: int) -> range:
     """The positions of the repeated group that ``at`` is in; only ``at`` outside of any."""
     first, stop = at, at + 1
@@ -180,7 +279,7 @@ def _counterpart(terms: list[Term], at: int, nodes: list[Node], index: int) -> i
     candidates = [position for position in nearby if terms[position].label == node.label]
     if node.label.tag not in CONTAINERS or not candidates:
         return candidates[-1] if candidates else None
-    is_distinctive = bool(node.label.name) or node.label.tag in ("article", "main")
+    is_distinctive = _is_distinctive(node.label)
     if is_distinctive and len(candidates) == 1 and candidates[0] > at:
         return candidates[0]
 
