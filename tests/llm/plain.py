@@ -52,11 +52,11 @@ def jaccard_groups(texts: dict[int, str | None], width: int, threshold: str) ->
 
 
 def overlaps(text: str | None, item: str | None, window: int = 13, substitutions: int = 2) -> bool:
-    """Whether a text has a window of the item with few tokens replaced, or a short item whole."""
+    """Whether a text has a window of the item, or all of a short one, with few tokens replaced."""
     written, wanted = (re.findall(r"[^\W_]+", (part or "").lower()) for part in (text, item))
     if len(wanted) < window:
-        window, substitutions = len(wanted), 0
-    return window >= 7 and any(
+        window, substitutions = len(wanted), len(wanted) * substitutions // window
+    return window > 0 and any(
         sum(map(ne, written[n : n + window], wanted[m : m + window])) <= substitutions
         for n in range(len(written) - window + 1)
         for m in range(len(wanted) - window + 1)

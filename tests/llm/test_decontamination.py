@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import pytest
 
@@ -47,6 +48,22 @@ def test_an_overlap_is_located_at_the_end_of_a_long_text(spark):
     ]
 
 
+def test_a_short_item_is_its_own_window_with_substitutions_in_proportion(spark):
+    # The items and their corrupted copies are made up for the test.
+    items = {length: [f"w{length}x{n}" for n in range(length)] for length in range(1, 14)}
+    texts, expected = [], []
+    for length, item in items.items():
+        allowed = 0 if length < 7 else 1 if length < 13 else 2
+        for replaced in (at for count in range(3) for at in combinations(range(length), count)):
+            if len(replaced) <= allowed:
+                expected.append((len(texts), length, 1, length, len(replaced)))
+            leaked = ["other" if n in replaced else word for n, word in enumerate(item)]
+            texts.append(" ".join(["before", *leaked]))
+    benchmark = benchmark_of(spark, [(length, " ".join(item)) for length, item in items.items()])
+    docs = untidy_documents(spark, dict(enumerate(texts)))
+    assert tuples(benchmark_overlaps(docs, benchmark)) == expected
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     docs = untidy_documents(spark, dict(enumerate(ODD_TEXTS)))
     kept = drop_contaminated(docs, benchmark_of(spark, []))

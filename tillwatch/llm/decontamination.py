@@ -15,7 +15,7 @@ from tillwatch.functions.columns import record, with_computed
 from tillwatch.llm.steps import stored_step
 from tillwatch.llm.tables import one_row_per_id, readable_text
 from tillwatch.operators.joins import lookup_join, stored_lookup
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import materialize_measured
 
 # The Bloom filter over the benchmark's seeds has at most so many 64-bit words.
 _FILTER_WORDS = 2**20
@@ -26,8 +26,8 @@ class SpacedSeeds:
     """What counts as an overlap, and masks that are sure to hit every one.
 
     An overlap is ``window`` consecutive tokens of an item that stand in a document with at most
-    ``substitutions`` of them replaced. A shorter item must stand there whole and unchanged, and one
-    that is shorter than every mask is too common a phrase to count.
+    ``substitutions`` of them replaced. A shorter item is its own window, with substitutions in
+    proportion, rounded down: by default one from 7 tokens on, and none below.
     """
 
     window: int = 13
@@ -51,6 +51,13 @@ class SpacedSeeds:
         """For each mask, the positions that it hashes."""
         return [[n for n, mark in enumerate(mask) if mark == "#"] for mask in self.masks]
 
+    def piece_length(self, length: int) -> int:
+        """The tokens in a seed of an item that is shorter than the window.
+
+        Such an item is cut into more pieces than it may have substitutions, so one stays intact.
+        """
+        return length // (length * self.substitutions // self.window + 1)
+
 
 def benchmark_overlaps(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
@@ -103,11 +110,13 @@ def drop_contaminated(
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     docs = docs.select("doc_id", "text")
     items = benchmark.select("item_id", _token_hashes().alias("tokens")).distinct()
-    items = materialize(items.withColumn("item", F.monotonically_increasing_id()))
-    index = _with_seeds(items, seeds).selectExpr(
-        "seed", "item", "position AS item_position", "size(tokens) AS length"
+    length = F.size("tokens")
+    items, found = materialize_measured(
+        items.withColumn("item", F.monotonically_increasing_id()),
+        short_lengths=F.collect_set(F.when(length.between(1, seeds.window - 1), length)),
     )
-    probes = _with_seeds(docs.withColumn("tokens", _token_hashes()), seeds)
+    index, masks = _seed_index(items, seeds, found["short_lengths"])
+    probes = _with_seeds(docs.withColumn("tokens", _token_hashes()), masks)
     hits = lookup_join(
         _maybe_among(probes.select("doc_id", "position", "seed"), index), index, ["seed"]
     )
@@ -130,15 +139,30 @@ def _token_hashes() -> Column:
     return F.transform(F.array_remove(tokens, ""), lambda token: F.xxhash64(token))
 
 
-def _with_seeds(rows: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+def _seed_index(
+    items: DataFrame, seeds: SpacedSeeds, short_lengths: list[int]
+) -> tuple[DataFrame, list[list[int]]]:
+    """The items' seeds, and the masks that find them; lighter ones only if an item needs them."""
+    length, masks = F.size("tokens"), seeds.offsets
+    seeded = _with_seeds(items.where(length >= seeds.window), masks)
+    for piece in sorted(set(map(seeds.piece_length, short_lengths))):
+        lengths = [short for short in short_lengths if seeds.piece_length(short) == piece]
+        masks.append(list(range(piece)))
+        pieces = _with_seeds(items.where(length.isin(lengths)), masks[-1:])
+        seeded = seeded.unionByName(pieces.where(F.col("position") % piece == 0))
+    index = seeded.selectExpr("seed", "item", "position AS item_position", "size(tokens) AS length")
+    return index, masks
+
+
+def _with_seeds(rows: DataFrame, masks: list[list[int]]) -> DataFrame:
     """A row with a ``seed`` for each ``position`` in ``tokens`` and each mask that fits there."""
     tokens, position = F.col("tokens"), F.col("position")
     hashes = [
         F.when(
             position + offsets[-1] < F.size(tokens),
-            F.xxhash64(F.lit(number), *(tokens[position + offset] for offset in offsets)),
+            F.xxhash64(F.xxhash64(F.lit(offsets)), *(tokens[position + n] for n in offsets)),
         )
-        for number, offsets in enumerate(seeds.offsets)
+        for offsets in masks
     ]
     # The outer form keeps Catalyst from tokenising a second time to filter out empty lists.
     placed = rows.select("*", F.posexplode_outer(tokens).alias("position", "token"))
@@ -161,10 +185,12 @@ def _verified(aligned: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     differing = F.filter(
         F.sequence(F.lit(0), compared - 1), lambda n: written[n] != tokens[skipped + n]
     )
+    window = F.least(F.size(tokens), F.lit(seeds.window))
+    allowed = F.floor(window * seeds.substitutions / seeds.window).cast("int")
 
     def stretch_after(miss: Column, number: Column) -> Column:
-        end = F.coalesce(F.get(misses, number + seeds.substitutions), compared)
-        substituted = F.least(F.lit(seeds.substitutions), F.size(misses) - number)
+        end = F.coalesce(F.get(misses, number + allowed), compared)
+        substituted = F.least(allowed, F.size(misses) - number)
         return record(
             n_tokens=end - miss - 1,
             first_token=F.col("start") + miss + 1,
@@ -172,10 +198,9 @@ def _verified(aligned: DataFrame, seeds: SpacedSeeds) -> DataFrame:
         )
 
     longest = F.array_max(F.transform(F.array_prepend(misses, -1), stretch_after))
-    is_whole_item = (compared == F.size(tokens)) & (F.size(misses) == 0)
     return (
         with_computed(with_computed(aligned, misses=differing), longest=longest)
-        .where((F.col("longest.n_tokens") >= seeds.window) | is_whole_item)
+        .where(F.col("longest.n_tokens") >= window)
         .select("doc_id", "item_id", "longest.*")
         .select("doc_id", "item_id", "first_token", "n_tokens", "n_substituted")
     )

@@ -28,7 +28,7 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether each document has 13 tokens of a benchmark item, at most two of them replaced."""
+    """Whether each document has 13 tokens of a benchmark item, or a shorter one, nearly intact."""
     docs, benchmark = (read_table(spark, sf_dir, table) for table in ("documents", "benchmark"))
     return contamination_report(docs, benchmark)
 
