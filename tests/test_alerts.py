@@ -16,13 +16,14 @@ from tests.support import (
     values,
 )
 from tillwatch.alerts import expected_sql, queries
-from tillwatch.alerts.episodes import active_groups, alert_spans, episodes, inhibition
+from tillwatch.alerts.episodes import active_groups, alert_spans, episodes, inhibition, post_spans
 from tillwatch.alerts.evaluation import evaluate_and_record, state_changes
 from tillwatch.alerts.from_lines import alerts_from_lines
 from tillwatch.alerts.notifying import Outbox
 from tillwatch.alerts.rendering import message_bodies
 from tillwatch.alerts.settings import STANDARD, STANDARD_TEXT, parse_settings
-from tillwatch.alerts.silences import SilencedRouting
+from tillwatch.alerts.silences import SilencedRouting, muted_periods
+from tillwatch.operators.joins import lookup_join
 from tillwatch.plans.monitoring import MonitoringRun
 from tillwatch.plans.queries import daily_run_failure_alert, slo_monitoring_run
 from tillwatch.sources.tables import StoredTable
@@ -307,6 +308,27 @@ def test_a_message_lists_a_resolved_member_but_never_a_muted_one(spark, tmp_path
     ]
 
 
+def test_silences_of_one_frequent_subject_are_not_paired_with_all_its_alerts(spark, monkeypatch):
+    alerts = [{"alertname": f"Lag{number}", "subject": "busy"} for number in range(20)]
+    post = {"received_at": at(), "severity": "critical", "post_status": "firing"}
+    posts, silences, joined = [], [], []
+    for number, labels in enumerate(alerts):
+        matchers = [{"label_name": k, "match_op": "=", "label_value": v} for k, v in labels.items()]
+        period = {"starts_at": at(10), "ends_at": at(20)}
+        posts.append(post | labels | {"post_id": number})
+        silences.append(period | {"silence_id": number, "matchers": matchers})
+
+    def noting(*arguments):
+        joined.append(lookup_join(*arguments))
+        return joined[-1]
+
+    monkeypatch.setattr("tillwatch.alerts.silences.lookup_join", noting)
+    spans = post_spans(table_of(spark, "alert_posts", posts), STANDARD.routing)
+    muted = muted_periods(spans, table_of(spark, "silences", silences))
+    assert tuples(muted, "silence_id", "alertname") == [(n, f"Lag{n}") for n in range(20)]
+    assert max(rows.count() for rows in joined) <= 2 * len(silences)
+
+
 def test_a_daily_run_that_its_gate_stops_reports_itself(spark, sample_dir):
     failed, sound = records(daily_run_failure_alert(spark, sample_dir).orderBy("source_name"))
     shown = ("run_state", "failed_step", "steps_succeeded", "title", "receiver")

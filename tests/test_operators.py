@@ -145,6 +145,16 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, monkeypatch, how, i
     assert tuples(joined) == tuples(rows.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_large_lookup_join_broadcasts_nothing_however_small_its_files(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10)
+    rows = declared_rows(spark, random_rows(), _ROWS)
+    lookup = declared_rows(spark, [("hot", 1), ("", 2)], "key string, found int")
+
+    joined = joins.lookup_join(rows, lookup, ["key"], how)
+    assert joined.collect() and "Broadcast" not in plan_of(joined)
+
+
 def test_a_sweep_sees_each_group_in_order_across_arrow_batches(spark):
     def count_in_order(rows, start):
         count, previous = start, -1

@@ -20,6 +20,7 @@ from tillwatch.functions.arithmetic import floor_div
 from tillwatch.functions.columns import first_match, is_true, look_up, one_row_each, record
 from tillwatch.functions.times import DAY, MICROS
 from tillwatch.operators.joins import lookup_join, union_all
+from tillwatch.operators.ranking import first_row
 from tillwatch.operators.running import running
 from tillwatch.operators.spans import chain_spans, union_spans
 from tillwatch.sources.scratch import materialize
@@ -84,8 +85,8 @@ def muted_periods(spans: DataFrame, silences: DataFrame) -> DataFrame:
     """For spans of posts and valid silences, each alert's maximal muted periods per silence."""
     start, end, day = F.col("span_start"), F.col("span_end"), DAY * MICROS
     stretches = materialize(_stretches(spans))
-    label_sets = stretches.groupBy(*_LABELS).agg(
-        F.min(start).alias("first"), F.max(end).alias("last")
+    label_sets = materialize(
+        stretches.groupBy(*_LABELS).agg(F.min(start).alias("first"), F.max(end).alias("last"))
     )
     # A silence may last for decades, so it is cut to the time in which the alert is known.
     in_force = _matches(label_sets, silences).select(
@@ -142,25 +143,39 @@ def _stretches(spans: DataFrame) -> DataFrame:
 
 
 def _matches(label_sets: DataFrame, silences: DataFrame) -> DataFrame:
-    """Pair label sets with the silences that match them.
+    """Pair label sets with the silences that match them."""
 
-    A silence is filed under its most telling matcher: a label's value, or how the alternatives of
-    an expression begin. Only those that demand neither of any label are tried on every label set.
+    def value_of(matcher: Column) -> Column:
+        values = {label: F.coalesce(label, F.lit("")) for label in _LABELS}
+        return look_up(matcher.label_name, values, "")
+
+    tests = F.transform("matchers", lambda matcher: matcher.withField("found", value_of(matcher)))
+    candidates = _candidates(label_sets, silences.drop("reason", "fault"))
+    return candidates.where(F.arrow_udf(_all_hold, "boolean")(tests))
+
+
+def _candidates(label_sets: DataFrame, silences: DataFrame) -> DataFrame:
+    """Pair each silence with the label sets that its most telling matcher leaves possible.
+
+    A matcher demands a label's value, or one of the beginnings of an expression's alternatives.
+    The demand that the fewest label sets meet is used, so a frequent value does not pair all its
+    silences with all its alerts. Only a silence without any demand is tried on every label set.
     """
     keys = [F.lit("")]
     for label in _LABELS:
         keys.append(F.concat(F.lit(f"{label}="), label))
         keys += [_prefix_key(F.lit(label), F.col(label), F.lit(n)) for n in _PREFIX_LENGTHS]
     asking = label_sets.withColumn("key", F.explode(F.array_distinct(F.array(*keys))))
-    most_telling = F.array_max(F.transform("matchers", _filing))
-    filed = silences.withColumn("key", F.explode(most_telling["keys"]))
-    candidates = lookup_join(asking, filed.drop("reason", "fault"), ["key"]).drop("key").distinct()
-
-    def value_of(matcher: Column) -> Column:
-        return look_up(matcher.label_name, {label: F.col(label) for label in _LABELS}, "")
-
-    tests = F.transform("matchers", lambda matcher: matcher.withField("found", value_of(matcher)))
-    return candidates.where(F.arrow_udf(_all_hold, "boolean")(tests))
+    demands = silences.withColumn("keys", F.explode_outer(F.transform("matchers", _filing)))
+    demands = demands.withColumn("key", F.explode("keys"))
+    weighed = (
+        lookup_join(demands, asking.groupBy("key").count(), ["key"], "left")
+        .groupBy(*silences.columns, "keys")
+        .agg(F.zeroifnull(F.sum("count")).alias("met"))
+    )
+    most_telling = first_row(weighed, silences.columns, "met").where("met > 0")
+    filed = most_telling.select(*silences.columns, F.explode("keys").alias("key"))
+    return lookup_join(asking, filed, ["key"]).drop("key").distinct()
 
 
 def _prefix_key(label: Column, text: Column, length: Column) -> Column:
@@ -168,9 +183,9 @@ def _prefix_key(label: Column, text: Column, length: Column) -> Column:
 
 
 def _filing(matcher: Column) -> Column:
-    """How telling a matcher is, and keys of which a label set needs one for it to hold."""
+    """The keys of which a label set needs one for a matcher to hold."""
     label, value = matcher.label_name, matcher.label_value
-    variety = F.array_position(F.lit(_LABELS), label)
+    is_known = label.isin(*_LABELS)
 
     def key_of(start: Column) -> Column:
         fitting = F.filter(F.lit(list(_PREFIX_LENGTHS)), lambda length: length <= F.length(start))
@@ -178,12 +193,12 @@ def _filing(matcher: Column) -> Column:
 
     alternatives = F.split(value, r"\|")
     starts = F.transform(alternatives, lambda part: F.regexp_extract(part, _LITERAL_START, 0))
-    by_value = record(worth=2 * variety, keys=F.array(F.concat(label, F.lit("="), value)))
-    by_start = record(worth=2 * variety - 1, keys=F.array_distinct(F.transform(starts, key_of)))
+    by_value = F.array(F.concat(label, F.lit("="), value))
+    by_start = F.array_distinct(F.transform(starts, key_of))
     return (
-        F.when((variety > 0) & (matcher.match_op == "="), by_value)
-        .when((variety > 0) & (matcher.match_op == "=~") & ~F.array_contains(starts, ""), by_start)
-        .otherwise(record(worth=0, keys=[""]))
+        F.when(is_known & (matcher.match_op == "="), by_value)
+        .when(is_known & (matcher.match_op == "=~") & ~F.array_contains(starts, ""), by_start)
+        .otherwise(F.lit([""]))
     )
 
 
