@@ -84,6 +84,15 @@ def test_aggregates_per_covered_position(spark):
     assert tuples(result) == in_order((*where, count) for where, count in depth.items())
 
 
+@pytest.mark.parametrize("keys", [100, 400])
+def test_more_positions_take_more_tasks_and_not_larger_ones(spark, monkeypatch, keys):
+    monkeypatch.setattr("tillwatch.operators.spans._POSITIONS_PER_TASK", 500)
+    spans = spark.range(keys).selectExpr("id AS key", "0L AS span_start", "32L AS span_end")
+    positions = per_position(spans, ["key"], 8, F.count("*"))
+    per_task = Counter(tuples(positions.select(F.spark_partition_id())))
+    assert per_task.total() == 32 * keys and max(per_task.values()) < 750
+
+
 def test_spans_covering_each_point(spark):
     random = Random(3)
     starts = [random.randrange(-96, 96) for _ in range(40)]

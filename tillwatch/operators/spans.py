@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.arithmetic import floor_div
 from tillwatch.functions.columns import Aggregate, ColumnOrName
+from tillwatch.sources.scratch import materialize_measured
+
+_POSITIONS_PER_TASK = 2**19
 
 
 def of_first(column: ColumnOrName) -> Column:
@@ -39,13 +42,17 @@ def per_position(
 ) -> DataFrame:
     """Aggregate a key's short, non-empty spans at each ``position`` that one of them covers.
 
-    The spans are shuffled as they are and unrolled afterwards, inside the aggregating task.
+    The spans are shuffled as they are and unrolled afterwards, inside the aggregating task. Spark
+    would size that task by the shuffled bytes, which say little about the unrolled rows. So the
+    spans are stored and measured first, and the number of tasks follows their total length.
     """
-    positions = F.sequence("span_start", F.col("span_end") - 1)
+    start, end = F.col("span_start"), F.col("span_end")
+    spans, found = materialize_measured(spans, positions=F.zeroifnull(F.sum(end - start)))
+    cores = spans.sparkSession.sparkContext.defaultParallelism
     return (
         cut_at_blocks(spans, block_size)
-        .repartition(*keys, "block")
-        .withColumn("position", F.explode(positions))
+        .repartition(max(cores, found["positions"] // _POSITIONS_PER_TASK + 1), *keys, "block")
+        .withColumn("position", F.explode(F.sequence(start, end - 1)))
         .groupBy(*keys, "block", "position")
         .agg(*aggregates)
         .drop("block")
