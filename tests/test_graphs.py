@@ -134,3 +134,18 @@ def test_hubs_are_cut_up_without_adaptive_help_and_nothing_is_written_twice(
     assert [count for _, count in written] == [144, 0]
     assert re.search(r"hashpartitioning\(via#\d+, _salt_0#\d+, _salt_1#", written[0][0])
     assert groups_of(graphs.connected_groups(edges)) == {frozenset(nodes_of(links))}
+
+
+def test_a_search_passes_neither_edges_nor_findings_through_a_broadcast(spark, monkeypatch):
+    chain = [(f"n{n}", f"n{n + 1}") for n in range(5)]
+    edges = declared_rows(spark, chain, "upstream string, downstream string")
+    plans, store = [], graphs.materialize_measured
+
+    def noting(rows, **measures):
+        plans.append(plan_of(rows))
+        return store(rows, **measures)
+
+    monkeypatch.setattr(graphs, "materialize_measured", noting)
+    reached = graphs.reached_from(edges, declared_rows(spark, [("n0",)], "node string"))
+    assert tuples(reached, "node", "depth") == [(f"n{n}", n) for n in range(6)]
+    assert plans and not any("Broadcast" in plan for plan in plans)

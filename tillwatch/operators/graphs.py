@@ -6,7 +6,7 @@ only what a turn has newly found, and joins cut the rows of a hub into parts.
 """
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -200,11 +200,19 @@ def _skip_simple_parents(bounds: DataFrame, open_count: int) -> DataFrame:
 
 
 def _join_at_hubs(edges: DataFrame, edge_count: int) -> Callable[..., DataFrame]:
-    """A join of what arrives at a node with what leaves it, cut up as its edges suggest."""
+    """A join of what arrives at a node with what leaves it, cut up as its edges suggest.
+
+    It always shuffles. Edges compress so well that Spark would broadcast them by their file size,
+    and so pass the whole graph through the driver again in every turn.
+    """
     arriving, leaving = (
         hot_values(edges, end, edge_count, _HUB_EDGES) for end in ("downstream", "upstream")
     )
-    return partial(salted_join, left_parts=arriving, right_parts=leaving)
+
+    def join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        return salted_join(left, right.hint("merge"), keys, "inner", arriving, leaving)
+
+    return join
 
 
 def _look_up(
