@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -144,6 +144,62 @@ def test_compaction_merges_small_files_once(spark, tmp_path, partition_by):
     assert values(table.read(), "id") == [1, 2, 3]
 
 
+def test_compaction_leaves_a_day_that_a_rebalance_has_just_split(spark, tmp_path, table):
+    rows = spark.range(4000, numPartitions=4).crossJoin(rows_at(spark, 1).drop("id"))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    try:
+        table.append(rows)
+        assert len(parquet_files(tmp_path)) > 1 and table.compact() == []
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
+    table.replace(rows, arranged=True)
+    assert table.compact() == ["2026-07-01"]
+    assert values(table.read(), "id") == list(range(4000))
+
+
+def test_a_pass_counts_only_the_days_whose_files_changed(spark, table, monkeypatch):
+    rows_in_storage, days_read = retention.rows_in_storage, []
+
+    def noting(*arguments):
+        counts = rows_in_storage(*arguments)
+        days_read.append(sorted({int(Path(file).parts[-3][-2:]) for file in counts.inputFiles()}))
+        return counts
+
+    monkeypatch.setattr(retention, "rows_in_storage", noting)
+    table.append(rows_at(spark, 1, 29, 30, 31, 40, 60))
+    clock = [at(hours=hours) for hours in (60, 61, 62)]
+    retention.audited_passes(table, ["id"], "time", timedelta(hours=30), clock)
+    assert days_read == [[1, 2, 3], [2], [2], [2]]
+
+
+def test_passes_count_copies_and_null_keys_once(spark, table):
+    """A row without a day is found under no day, so the passes don't count it as stored."""
+    odd = declared_rows(spark, [(None, at(hours=2), date(2026, 7, 1)), (7, None, None)], _ROWS)
+    for _ in range(2):
+        table.append(rows_at(spark, 1, 29, 30, 30, 60).union(odd))
+    clock = [at(hours=hours) for hours in (60, 61, 62)]
+    audit = retention.audited_passes(table, ["id"], "time", timedelta(hours=30), clock)
+
+    days = [date(2026, 7, 1), date(2026, 7, 2), date(2026, 7, 3), None]
+    counts = {
+        1: [(0, 2, 0), (1, 1, 0), (1, 0, 0), (0, 0, 1)],
+        2: [(0, 2, 0), (0, 2, 0), (1, 0, 0), (0, 0, 1)],
+        3: [(0, 0, 2), (0, 1, 1), (1, 0, 0), (0, 0, 1)],
+    }
+    assert tuples(audit) == [(n, day, *row) for n in counts for day, row in zip(days, counts[n])]
+
+
+def test_a_pass_notices_a_file_that_has_gone_from_a_day_it_did_not_touch(
+    spark, tmp_path, table, monkeypatch
+):
+    table.append(rows_at(spark, 30, 60))
+    (file,) = parquet_files(tmp_path / "day=2026-07-03")
+    monkeypatch.setattr(retention, "expire", lambda *_: file.unlink())
+    audit = retention.audited_passes(table, ["id"], "time", timedelta(days=9), [at(hours=60)])
+    assert tuples(audit) == [(1, date(2026, 7, 2), 1, 0, 0), (1, date(2026, 7, 3), 0, 0, 1)]
+
+
 def test_files_of_another_run_are_listed_but_never_removed(spark, tmp_path, table):
     table.append(rows_at(spark, 1))
     earlier_files = parquet_files(tmp_path)

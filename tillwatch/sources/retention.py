store_space_reclaim: leave unchanged days alone in each pass

Symptom: Three retention passes over 43 MB of logs and samples wrote and read 394 MB of shuffle, although a pass changes the files of only a few days.
Evidence: Counting distinct rows over the whole store before and after every pass shuffled 102 MB; compaction shuffled 53 MB for days that a rebalance had just laid out, one of them again in every pass.
Fix: List the storage after each pass and count only the days that gained or lost a file; don't compact a day that the table has just written in one rebalance.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 864 -> 601 s, shuffle 3.91 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.69 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3346 -> 2371 s, shuffle 23.14 -> 17.33 GB, spill 1.11 -> 1.29 GB, read 5.36 -> 4.06 GB, longest task 34 -> 29 s, peak JVM execution memory of a task 906 -> 805 MB; with hot keys, at 1 GB of input CPU 776 -> 566 s, shuffle 3.94 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.69 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -5,7 +5,7 @@ readers finish.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
@@ -16,7 +16,7 @@ from tillwatch.functions.times import from_micros, instant, to_micros
 from tillwatch.operators.joins import union_all
 from tillwatch.sources.files import Folder
 from tillwatch.sources.scratch import materialize
-from tillwatch.sources.tables import StoredTable
+from tillwatch.sources.tables import StoredTable, folder_partition
 
 DELETE_DELAY = timedelta(hours=2)
 
@@ -95,11 +95,14 @@ def maintain_and_report(
     )
 
 
-def rows_in_storage(table: StoredTable, keys: Sequence[str]) -> DataFrame:
+def rows_in_storage(
+    table: StoredTable, keys: Sequence[str], days: Collection[str] | None = None
+) -> DataFrame:
     """Per ``row_date``, the distinct rows that are ``readable``, and those hidden but in a file."""
-    found = table.read().withColumn("is_readable", F.lit(True))
-    if unused := table.superseded():
-        reader = table.spark.read.schema(table.read().schema).option("basePath", table.path)
+    readable = table.read(days)
+    found = readable.withColumn("is_readable", F.lit(True))
+    if unused := table.superseded(days):
+        reader = table.spark.read.schema(readable.schema).option("basePath", table.path)
         found = found.unionByName(reader.parquet(*unused), allowMissingColumns=True)
     return (
         found.groupBy(F.col(table.partition_by).alias("row_date"), *keys)
@@ -120,15 +123,44 @@ def audited_passes(
     clock: Sequence[datetime],
     delay: timedelta = DELETE_DELAY,
 ) -> DataFrame:
-    """Expire and reclaim at each time of ``clock``, and count what is left in the files."""
-    original = materialize(rows_in_storage(table, keys))
-    original = original.selectExpr("row_date", "readable_rows + waiting_rows AS original")
+    """Expire and reclaim at each time of ``clock``, and count what is left in the files.
+
+    Storage is listed after every pass, and the days that gained or lost a file are counted again.
+    """
+    listing, counts = _listing(table), materialize(rows_in_storage(table, keys))
+    original = counts.selectExpr("row_date", "readable_rows + waiting_rows AS original")
     audits = []
     for number, now in enumerate(clock, start=1):
         expire(table, time_column, now - keep)
         for folder in reclaim(table, now, delay):
             _log.info("pass %d, %s", number, folder)
-        left = original.join(materialize(rows_in_storage(table, keys)), "row_date", "left")
+        before, listing = listing, _listing(table)
+        changed = sorted({folder_partition(folder) for folder, _ in before ^ listing})
+        counts = materialize(_recounted(table, keys, counts, changed))
+        left = original.join(counts, "row_date", "left")
         audits.append(left.fillna(0).select(F.lit(number).alias("pass_no"), "*"))
     deleted = F.expr("original - readable_rows - waiting_rows")
     return union_all(audits).withColumn("deleted_rows", deleted).drop("original")
+
+
+def _listing(table: StoredTable) -> set[tuple[str, tuple[int, int]]]:
+    """Every folder in storage, used or not, with its files and bytes."""
+    root = Folder(table.spark, table.path)
+    unused = [path.removeprefix(f"{table.path}/") for path in table.superseded()]
+    return {(folder, root.usage(folder)) for folder in table.folders() + unused}
+
+
+def _recounted(
+    table: StoredTable, keys: Sequence[str], counts: DataFrame, changed: list[str]
+) -> DataFrame:
+    """Bring the ``counts`` of :func:`rows_in_storage` up to date, reading the ``changed`` days.
+
+    Any other day has the same files as before, and a table withdraws a day's files all at once. So
+    either its counts still hold, or all its rows are now waiting.
+    """
+    day, readable = F.col("row_date").cast("string"), F.col("readable_rows")
+    hidden = F.when(day.isin(table.partitions()), 0).otherwise(readable)
+    others = counts.where(~day.isin(changed)).withColumns(
+        {"readable_rows": readable - hidden, "waiting_rows": F.col("waiting_rows") + hidden}
+    )
+    return others.unionByName(rows_in_storage(table, keys, changed))

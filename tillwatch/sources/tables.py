@@ -55,6 +55,7 @@ class StoredTable:
         layout = self._published().get("layout") or (partition_by, sort_by, file_format)
         self.partition_by, self._sort_by, self._format = layout
         self._own_folders: set[str] = set()
+        self._rebalanced: set[str] = set()
         self._withdrawn_at: dict[str, float] = {}
 
     def exists(self) -> bool:
@@ -68,11 +69,11 @@ class StoredTable:
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The relative folders that make up the table, or some of its partitions."""
         live = self._published().get("folders", [])
-        return [f for f in live if partitions is None or _partition_of(f) in partitions]
+        return [f for f in live if partitions is None or folder_partition(f) in partitions]
 
     def partitions(self) -> list[str]:
         """The partition values that hold rows, as text."""
-        return sorted({_partition_of(folder) for folder in self.folders()})
+        return sorted({folder_partition(folder) for folder in self.folders()})
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows published now. Later changes don't affect the returned DataFrame."""
@@ -120,6 +121,7 @@ class StoredTable:
         self._publish(number, rows.schema, kept + written, published.get("marks", {}) | marks)
         self._withdrawn_at |= dict.fromkeys(withdrawn & self._own_folders, time.monotonic())
         self._own_folders -= withdrawn
+        self._rebalanced -= withdrawn
 
     def insert_absent(
         self,
@@ -140,10 +142,17 @@ class StoredTable:
         self.append(rows, **marks)
 
     def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> list[str]:
-        """Rewrite the partitions that consist of many small files, and return them."""
+        """Rewrite the partitions that consist of many small files, and return them.
+
+        A partition that this object wrote in one rebalance is left alone. Its files are as large as
+        the session makes them, and a rewrite would cut it up in the same way.
+        """
         scattered = []
         for partition in self.partitions():
-            usage = [self._folder.usage(folder) for folder in self.folders([partition])]
+            folders = self.folders([partition])
+            if len(folders) == 1 and folders[0] in self._rebalanced:
+                continue
+            usage = [self._folder.usage(folder) for folder in folders]
             files, size = map(sum, zip(*usage))
             if files > max(1, math.ceil(size / small_file_bytes)):
                 scattered.append(partition)
@@ -152,14 +161,15 @@ class StoredTable:
             self.replace(rows if self.partition_by else rows.hint("rebalance"), scattered)
         return scattered
 
-    def superseded(self) -> list[str]:
+    def superseded(self, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that the table doesn't use, for whoever frees its storage.
 
         The list includes those of a write that is under way, so ask while no writer runs.
         """
         pattern = "*/write_id=*" if self.partition_by else "write_id=*"
         unused = set(self._folder.glob(pattern)) - set(self.folders())
-        return [f"{self.path}/{folder}" for folder in sorted(unused)]
+        wanted = [f for f in unused if partitions is None or folder_partition(f) in partitions]
+        return [f"{self.path}/{folder}" for folder in sorted(wanted)]
 
     def discard_own_superseded(self, grace_seconds: float = 0) -> None:
         """Remove the folders that this object wrote and later withdrew, leaving all others.
@@ -193,6 +203,8 @@ class StoredTable:
                 .save(self.path, self._format, mode="append", **NO_MARKER_FILE)
             )
             written = self._folder.glob(f"*/{leaf}")
+            if not arranged:
+                self._rebalanced.update(written)
         else:
             ordered = rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
             ordered.write.save(f"{self.path}/{leaf}", self._format, **NO_MARKER_FILE)
@@ -210,6 +222,6 @@ class StoredTable:
         self._journal.append(entry, after)
 
 
-def _partition_of(folder: str) -> str:
+def folder_partition(folder: str) -> str:
     """The value in ``column=value/write_id=...``; an unpartitioned table is the partition ''."""
     return folder.rpartition("/")[0].partition("=")[2]
