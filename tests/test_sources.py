@@ -99,6 +99,18 @@ def test_inserting_absent_keys_twice_adds_them_once(spark, table):
     assert values(table.read(), "id") == [1, 2, 3]
 
 
+def test_dropping_copies_while_inserting_equals_inserting_distinct_rows(spark, tmp_path):
+    one, other = (StoredTable(spark, f"{tmp_path}/{name}", _ROWS, "day") for name in "ab")
+    day, keys = date(2026, 7, 1), ["day", "id"]
+    first = [(1, at(1), day), (1, at(2), day), (1, None, day), (None, at(3), day)]
+    for batch in (first * 2, [], [*first, (1, at(4), day), (2, None, day)] * 2):
+        rows = declared_rows(spark, batch, _ROWS)
+        one.insert_absent(rows, keys, drop_copies=True)
+        other.insert_absent(rows.distinct(), keys)
+    assert tuples(one.read()) == tuples(other.read())
+    assert values(one.read(), "id") == [1, 1, 1, 2, None, None]
+
+
 def test_replacing_from_a_time_on_leaves_earlier_days_alone(spark, table):
     table.append(rows_at(spark, 1, 29, 30, 60))
     first_day = table.folders(["2026-07-01"])

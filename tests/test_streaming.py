@@ -1,18 +1,21 @@
 """Streams under bad conditions: rows in any order, copies in other batches, and crashes."""
 
 import json
+import re
 from itertools import count
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tests import plain_router
 from tests.support import (
     assert_matches_sql,
     at,
     input_records,
+    plan_of,
     purchase,
     run_sql,
     table_of,
@@ -20,7 +23,7 @@ from tests.support import (
     values,
 )
 from tillwatch.alerts.episodes import alert_spans
-from tillwatch.alerts.evaluation import alerts_from_samples, firing_spans
+from tillwatch.alerts.evaluation import alerts_from_samples, firing_spans, state_changes
 from tillwatch.alerts.expected_sql import FIRED_ALERTS, STATE_CHANGES
 from tillwatch.alerts.notifying import Outbox
 from tillwatch.lineage.expected_sql import CURRENT_EDGES
@@ -167,6 +170,45 @@ def test_a_small_batch_writes_little_however_much_is_stored(sample_dir, rig, tmp
     assert written[0] > 100 and written[1] - written[0] < 10
 
 
+def failed_runs(seconds: int, value: float | None, **changes) -> dict:
+    """A sample of the counter of failed runs."""
+    labels = {"target_name": "t", "scrape_job": "j", "dag_id": "d"}
+    sample = {"metric": "airflow_dagrun_duration_failed_count", "sample_value": value}
+    return labels | sample | {"scraped_at": at(seconds)} | changes
+
+
+def test_samples_are_shuffled_once_for_the_store_and_never_for_copies_alone(
+    spark, tmp_path, monkeypatch
+):
+    job, save, shuffles = AlertStates(spark, str(tmp_path)), DataFrameWriter.save, {}
+
+    def noting(writer, path, *arguments, **options):
+        shuffles[path] = re.findall(r"Arguments: (\w+partitioning.*)", plan_of(writer._df))
+        save(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", noting)
+    for number in range(2):
+        job.apply(table_of(spark, "metric_samples", [failed_runs(number, 0.0)] * 2), number)
+        assert len(shuffles[job.samples.path]) == 1
+        assert not any("sample_value" in keys for keys in shuffles[job.changes.path])
+
+
+def test_copies_nulls_and_an_empty_batch_leave_the_states_as_in_one_batch_run(spark, tmp_path):
+    """A sample with a null label is stored once per batch, and never evaluated."""
+    first = [failed_runs(0, 1.0), failed_runs(10, None), failed_runs(20, float("nan"))]
+    first += [failed_runs(0, 1.0, dag_id=None), failed_runs(10, 5.0, dag_id=None)]
+    second = [*first, failed_runs(40, 3.0), failed_runs(50, 9.0, metric=None)]
+    job = AlertStates(spark, str(tmp_path))
+    for number, batch in enumerate([first * 2, [], second * 2]):
+        job.apply(table_of(spark, "metric_samples", batch), number)
+
+    stored = tuples(job.samples.read(), "dag_id", "sample_value")
+    assert stored == [("d", 1.0), ("d", 3.0), *[(None, 1.0)] * 2, *[(None, 5.0)] * 2]
+    assert values(job.read(), "new_state") == ["firing", "inactive"]
+    labelled = table_of(spark, "metric_samples", second).dropna(subset=LABELS)
+    assert tuples(job.read()) == tuples(state_changes(labelled))
+
+
 def test_the_staging_state_holds_no_payload(spark, rig, tmp_path):
     rig.use(FeedStaging)
     rig.deliver([purchase("a", feed_id=5), purchase("a", feed_id=4)])

stream_slo_monitoring: drop repeated samples only once

Symptom: Monitoring 1.2 M samples wrote and read 121 MB of shuffle, because every usable sample was shuffled five times.
Evidence: Storing a batch took separate shuffles to drop copies, skip stored samples and lay out the days (51 MB); evaluation then shuffled the already distinct store for copies again, which also scattered each series before the shuffle into blocks (72 MB).
Fix: Drop copies and stored samples in the one range shuffle that arranges a batch for writing, and evaluate the store without looking for copies, in tasks whose number follows the time to evaluate.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 878 -> 735 s, shuffle 1.35 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.36 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 839 -> 242 MB; at 6 GB of input CPU 3082 -> 2336 s, shuffle 12.17 -> 4.58 GB, spill 0.51 -> 0.36 GB, read 1.82 -> 2.03 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 1183 -> 1183 MB; with hot keys, at 1 GB of input CPU 848 -> 769 s, shuffle 1.35 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.36 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 839 -> 242 MB.

@@ -45,8 +45,13 @@ def state_changes(samples: DataFrame, rules: RuleGroup = STANDARD.rules) -> Data
     return valued_state_changes(samples, rules).drop("fired_value")
 
 
-def valued_state_changes(samples: DataFrame, rules: RuleGroup = STANDARD.rules) -> DataFrame:
-    """The :func:`state_changes`, with the ``fired_value`` of each change to firing."""
+def valued_state_changes(
+    samples: DataFrame, rules: RuleGroup = STANDARD.rules, **options
+) -> DataFrame:
+    """The :func:`state_changes`, with the ``fired_value`` of each change to firing.
+
+    ``options`` are those of :func:`signal_values`.
+    """
     start, end = F.col("span_start"), F.col("span_end")
     fires = start + rules.setting("hold_slots")
     changes = one_row_each(
@@ -55,7 +60,7 @@ def valued_state_changes(samples: DataFrame, rules: RuleGroup = STANDARD.rules)
         record(new_state="inactive", slot=end),
     )
     return (
-        _breaches(samples, rules)
+        _breaches(samples, rules, **options)
         .select("alertname", *LABELS, "fired_value", changes)
         .where("slot IS NOT NULL")
         .select(
@@ -154,11 +159,11 @@ def _as_spans(alerts: DataFrame, labels: Sequence[str], start: Column, end: Colu
     )
 
 
-def _outcomes(samples: DataFrame, rules: RuleGroup) -> DataFrame:
+def _outcomes(samples: DataFrame, rules: RuleGroup, **options) -> DataFrame:
     """Each block starts a hold early, which is all that it needs to know of the ones before."""
     longest_hold = max(rule.hold_slots for rule in rules.rules)
     return (
-        signal_values(samples, rules.used_signals, lead_in_slots=longest_hold)
+        signal_values(samples, rules.used_signals, lead_in_slots=longest_hold, **options)
         .select(*LABELS, "block", "slot", rules.outcomes())
         .where("rule_value IS NOT NULL")
     )
@@ -182,11 +187,11 @@ def _with_states(outcomes: DataFrame, rules: RuleGroup) -> DataFrame:
     )
 
 
-def _breaches(samples: DataFrame, rules: RuleGroup) -> DataFrame:
+def _breaches(samples: DataFrame, rules: RuleGroup, **options) -> DataFrame:
     """All breaches, with the rule's value at the instant when it fired, if it did."""
     firing = F.when(F.col("alert_state") == "firing", F.struct("slot", "rule_value"))
     within_blocks = (
-        _with_states(_outcomes(samples, rules).where("breached"), rules)
+        _with_states(_outcomes(samples, rules, **options).where("breached"), rules)
         .groupBy(*LABELS, "block", "alertname", "true_since")
         .agg(
             F.min("slot").alias("span_start"),

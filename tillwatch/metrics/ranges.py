@@ -66,11 +66,17 @@ def usable_samples(samples: DataFrame, metrics: Sequence[str]) -> DataFrame:
 
 
 def signal_values(
-    samples: DataFrame, signals: Mapping[str, Signal], lead_in_slots: int = 0
+    samples: DataFrame,
+    signals: Mapping[str, Signal],
+    lead_in_slots: int = 0,
+    has_copies: bool = True,
+    tasks: int | None = None,
 ) -> DataFrame:
     """One column per signal, for each label set, ``block`` and ``slot`` at which one is defined.
 
     Each block also repeats the ``lead_in_slots`` before it, for callers that look back further.
+    ``has_copies=False`` spares samples that are known to be distinct a shuffle. The blocks are
+    dealt out to ``tasks``, by default as many as Spark chooses for their shuffled bytes.
     """
     uses: dict[str, list[Column]] = {}
     for number, signal in enumerate(signals.values()):
@@ -80,7 +86,7 @@ def signal_values(
 
     # Samples that count at the same instants are summed up before those are unrolled.
     contributions = (
-        _in_blocks(samples, list(uses), reach)
+        _in_blocks(samples, list(uses), reach, has_copies, tasks)
         .select("*", F.inline(look_up("metric", {m: F.array(*each) for m, each in uses.items()})))
         .groupBy(*LABELS, "block", "signal", "first_slot", "last_slot")
         .agg(F.sum("amount").alias("amount"))
@@ -133,18 +139,23 @@ def extrapolated_increase(
     ).withColumn("rate_per_second", F.col("increase") / seconds)
 
 
-def _in_blocks(samples: DataFrame, metrics: Sequence[str], reach_seconds: int) -> DataFrame:
+def _in_blocks(
+    samples: DataFrame,
+    metrics: Sequence[str],
+    reach_seconds: int,
+    has_copies: bool = True,
+    tasks: int | None = None,
+) -> DataFrame:
     """Distinct usable samples in each block that they matter to, beside their neighbours."""
     last_slot = _last_slot_holding("scraped_at", max(reach_seconds, STEP_SECONDS))
     blocks = F.sequence(floor_div("first_slot", BLOCK_SLOTS), floor_div(last_slot, BLOCK_SLOTS))
     in_order = Window.partitionBy(*LABELS, "block", "metric").orderBy("scraped_at")
+    usable = usable_samples(samples, metrics).select(*SERIES, "scraped_at", "sample_value")
     return (
-        usable_samples(samples, metrics)
-        .select(*SERIES, "scraped_at", "sample_value")
-        .distinct()
+        (usable.distinct() if has_copies else usable)
         .withColumn("first_slot", slot_ceil("scraped_at", STEP_SECONDS))
         .withColumn("block", F.explode(blocks))
-        .repartition(*LABELS, "block")
+        .repartition(*([tasks] if tasks else []), *LABELS, "block")
         .withColumns(
             {
                 "previous_at": F.lag("scraped_at").over(in_order),

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.sources.scratch import materialize, materialize_measured
@@ -86,6 +86,25 @@ def salted_join(
     return sides[0].join(sides[1], keys + salts, how).drop(*salts)
 
 
+def distinct_anti_join(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct ``rows`` whose keys are not ``known``, sorted, with a range of keys per task.
+
+    One shuffle and one sort do all three. Ranges are cut by numbers of rows, so a frequent value
+    of any one key column spreads over tasks. As in a join, a key with a null is never known.
+    """
+    others = [column for column in rows.columns if column not in keys]
+    known = known.select(*keys).dropna().withColumn("_is_new", F.lit(False))
+    known_first = Window.partitionBy(*keys).orderBy("_is_new", *others)
+    is_first_copy = F.row_number().over(known_first) == F.rank().over(known_first)
+    return (
+        union_all([rows.withColumn("_is_new", F.lit(True)), known])
+        .repartitionByRange(*keys)
+        .withColumn("_is_new", F.first("_is_new").over(known_first) & is_first_copy)
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames, matched by name; columns that a part lacks are null."""
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.functions.columns import ColumnOrName, as_column
+from tillwatch.operators.joins import distinct_anti_join
 from tillwatch.sources.files import Folder, Journal
 from tillwatch.sources.scratch import NO_MARKER_FILE
 
@@ -129,17 +130,27 @@ class StoredTable:
         keys: Sequence[str],
         partitions: Collection[str] | None = None,
         among: Column | None = None,
+        drop_copies: bool = False,
         **marks,
     ) -> None:
         """Add the rows whose non-null keys the table lacks, so that a rerun adds nothing.
 
         If the caller knows where stored rows with these keys would be, ``partitions`` and the
         condition ``among`` confine the comparison to that part of the table.
+
+        With ``drop_copies``, equal rows are added once, and the shuffle that finds them also
+        arranges the rest for writing. For that, ``keys`` should begin with the columns that the
+        table is partitioned and sorted by.
         """
-        if self.folders(partitions):
-            stored = self.read(partitions)
-            rows = rows.join(stored if among is None else stored.where(among), list(keys), "anti")
-        self.append(rows, **marks)
+        has_rows = bool(self.folders(partitions))
+        stored = self.read(partitions) if has_rows else rows.limit(0)
+        if has_rows and among is not None:
+            stored = stored.where(among)
+        if drop_copies:
+            rows = distinct_anti_join(rows, stored, keys)
+        elif has_rows:
+            rows = rows.join(stored, list(keys), "anti")
+        self.append(rows, arranged=drop_copies, **marks)
 
     def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> list[str]:
         """Rewrite the partitions that consist of many small files, and return them.

@@ -26,6 +26,11 @@ _CHANGES = (
 _CELL_SECONDS = 2 * MINUTE
 _CELL = [*LABELS, "cell"]
 
+# Sorted samples compress so well that their shuffled bytes say little about a task's memory.
+_CELLS_PER_TASK = 2**12
+
+_SAMPLE = ["scrape_date", "scraped_at", *SERIES]
+
 
 class AlertStates(StreamJob):
     """Keeps every change of the rules' states, for samples that arrive in any order.
@@ -57,19 +62,21 @@ class AlertStates(StreamJob):
             self._cells_around(batch),
             self.spark,
             days=partitions_of(utc_date(_start_of(F.col("cell")))),
+            count=F.count("*"),
             first=F.min("cell"),
             first_stale=F.min(F.when(F.col("is_stale"), F.col("cell"))),
         )
         if not (days := found["days"]):
             return
         is_near = F.col("scraped_at") >= _start_of(F.lit(found["first"]))
-        new = with_scrape_date(batch.distinct())
-        self.samples.insert_absent(new, [*SERIES, "scraped_at"], days, among=is_near)
+        new = with_scrape_date(batch)
+        self.samples.insert_absent(new, _SAMPLE, days, among=is_near, drop_copies=True)
 
         samples = _within(self.samples.read(days).where(is_near), "scraped_at", cells)
-        fresh = valued_state_changes(samples, self._rules).withColumns(
-            {"change_date": utc_date("changed_at"), "sign": F.lit(1)}
-        )
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = max(cores, found["count"] // _CELLS_PER_TASK + 1)
+        fresh = valued_state_changes(samples, self._rules, has_copies=False, tasks=tasks)
+        fresh = fresh.withColumns({"change_date": utc_date("changed_at"), "sign": F.lit(1)})
         retracted = self.changes.read_changes(days).withColumn("sign", -F.col("sign"))
         revisions = _within(fresh.unionByName(retracted), "changed_at", cells.where("is_stale"))
         self.changes.append(_netted(revisions))
