@@ -9,6 +9,7 @@ from tests.support import (
     assert_matches_sql,
     at,
     input_records,
+    plan_of,
     records,
     run_sql,
     table_of,
@@ -26,6 +27,7 @@ from tillwatch.alerts.silences import SilencedRouting, muted_periods
 from tillwatch.operators.joins import lookup_join
 from tillwatch.plans.monitoring import MonitoringRun
 from tillwatch.plans.queries import daily_run_failure_alert, slo_monitoring_run
+from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import StoredTable
 
 
@@ -329,6 +331,62 @@ def test_silences_of_one_frequent_subject_are_not_paired_with_all_its_alerts(spa
     assert max(rows.count() for rows in joined) <= 2 * len(silences)
 
 
+def shuffle_keys(rows) -> list[set[str]]:
+    """The columns that each shuffle of a plan deals its rows out by."""
+    shuffles = re.findall(r"Arguments: hashpartitioning(.*)", plan_of(rows))
+    return [set(re.findall(r"(\w+)#", keys)) for keys in shuffles]
+
+
+def test_posts_and_silences_take_no_shuffle_just_for_their_ties_and_demands(spark, monkeypatch):
+    posts = posts_of(spark, *[(0, "critical", "a", "firing")] * 2)
+    matcher = {"label_name": "subject", "match_op": "=~", "label_value": "a|b"}
+    silence = {"silence_id": 1, "matchers": [matcher], "starts_at": at(), "ends_at": at(20)}
+    shuffles = shuffle_keys(alert_spans(posts))
+    assert len(shuffles) == 2
+
+    def noting(rows, *arguments):
+        shuffles.extend(shuffle_keys(rows))
+        return materialize(rows, *arguments)
+
+    for module in ("alerts.silences", "sources.scratch"):
+        monkeypatch.setattr(f"tillwatch.{module}.materialize", noting)
+    muted_periods(post_spans(posts), table_of(spark, "silences", [silence]))
+    assert not any(keys & {"span_start", "keys"} for keys in shuffles)
+    assert sum("_block" in keys for keys in shuffles) == 2
+    assert sum("matchers" in keys for keys in shuffles) == 2
+
+
+def test_the_last_post_of_an_instant_decides_among_copies_and_nulls(spark):
+    post = {"alertname": "Lag", "subject": "a", "post_status": "firing"}
+    posts = [
+        post | {"post_id": 2, "received_at": at(3500)},
+        post | {"post_id": 1, "received_at": at(3500), "project": "p", "post_status": "resolved"},
+        post | {"post_id": 4, "received_at": at(3700), "project": "p"},
+        post | {"post_id": 3, "received_at": at(3700)},
+        post | {"post_id": None, "received_at": at(3700), "post_status": "resolved"},
+        post | {"post_id": 6, "received_at": at(3800), "post_status": None},
+        post | {"post_id": 5, "received_at": at(3800)},
+        post | {"post_id": 7, "received_at": None},
+        post | {"post_id": None, "received_at": at(9000)},
+        post | {"post_id": 8, "received_at": at(), "subject": None},
+    ]
+    matchers = [
+        {"label_name": "project", "match_op": "=", "label_value": ""},
+        {"label_name": "alertname", "match_op": "=~", "label_value": "Lag|L.*"},
+    ]
+    silence = {"silence_id": 1, "matchers": matchers * 2, "starts_at": at(), "ends_at": at(days=1)}
+    posts = table_of(spark, "alert_posts", posts * 2)
+    silences = table_of(spark, "silences", [silence, silence, silence | {"silence_id": None}])
+
+    assert tuples(episodes(alert_spans(posts))) == [
+        ("Lag", "", "a", at(3500), at(3800), "resolved", 6),
+        ("Lag", "", None, at(), at(300), "timeout", 2),
+    ]
+    assert tuples(muted_periods(post_spans(posts), silences)) == [
+        ("Lag", "", "a", silence_id, at(3500), at(3700)) for silence_id in (1, None)
+    ]
+
+
 def test_a_daily_run_that_its_gate_stops_reports_itself(spark, sample_dir):
     failed, sound = records(daily_run_failure_alert(spark, sample_dir).orderBy("source_name"))
     shown = ("run_state", "failed_step", "steps_succeeded", "title", "receiver")

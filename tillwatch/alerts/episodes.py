@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tillwatch.alerts.routing import ALERT, GROUP, Routing
 from tillwatch.alerts.settings import STANDARD
-from tillwatch.functions.arithmetic import ceil_div
+from tillwatch.functions.arithmetic import ceil_div, floor_div
 from tillwatch.functions.columns import one_row_each, record
 from tillwatch.functions.times import HOUR, MICROS, slot_time, time_then_id
 from tillwatch.operators.joins import union_all
+from tillwatch.operators.ranking import merge_ties
 from tillwatch.operators.running import running
 from tillwatch.operators.spans import chain_spans, of_first, of_last, union_spans
 from tillwatch.sources.scratch import materialize
@@ -40,16 +41,19 @@ def join_post_spans(spans: DataFrame) -> DataFrame:
     """Join the spans of posts into episodes. Of posts at one instant, the last decides."""
     is_firing = F.col("span_end") > F.col("span_start")
     per_instant = (
-        spans.groupBy(*ALERT, "span_start")
-        .agg(
-            *(F.max_by(column, "post_order").alias(column) for column in ("span_end", "details")),
-            F.count_if(is_firing).alias("firing_posts"),
+        merge_ties(
+            spans.withColumn("block", floor_div("span_start", BLOCK_MICROS)),
+            [*ALERT, "block"],
+            "span_start",
+            span_end=F.max_by("span_end", "post_order"),
+            details=F.max_by("details", "post_order"),
+            firing_posts=F.count_if(is_firing),
         )
         .withColumn("firing_posts", F.when(is_firing, F.col("firing_posts")).otherwise(0))
         .withColumn("timed_out", is_firing)
     )
     summaries = {"details": of_first, "firing_posts": F.sum, "timed_out": of_last}
-    return chain_spans(per_instant, ALERT, BLOCK_MICROS, **summaries)
+    return chain_spans(per_instant, ALERT, block_size=None, **summaries)
 
 
 def alert_spans(posts: DataFrame, routing: Routing = STANDARD.routing) -> DataFrame:

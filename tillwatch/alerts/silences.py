@@ -9,7 +9,7 @@ import warnings
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.alerts.episodes import BLOCK_MICROS, FOREVER, SPAN, join_post_spans, post_spans
@@ -20,7 +20,7 @@ from tillwatch.functions.arithmetic import floor_div
 from tillwatch.functions.columns import first_match, is_true, look_up, one_row_each, record
 from tillwatch.functions.times import DAY, MICROS
 from tillwatch.operators.joins import lookup_join, union_all
-from tillwatch.operators.ranking import first_row
+from tillwatch.operators.ranking import first_row, merge_ties
 from tillwatch.operators.running import running
 from tillwatch.operators.spans import chain_spans, union_spans
 from tillwatch.sources.scratch import materialize
@@ -133,13 +133,19 @@ def audible_spans(episodes: DataFrame, muted: DataFrame) -> DataFrame:
 def _stretches(spans: DataFrame) -> DataFrame:
     """Each post's labels, and its span up to the alert's next post."""
     start = F.col("span_start")
-    instants = spans.groupBy(*ALERT, start).agg(
-        F.max_by("span_end", "post_order").alias("span_end"),
-        F.coalesce(F.max_by("details.project", "post_order"), F.lit("")).alias("project"),
+    posts = spans.select(*SPAN, "post_order", "details.project")
+    followed = running(
+        posts, ALERT, -start, BLOCK_MICROS, inclusive=False, keep_place=True, next=(F.min, start)
     )
-    followed = running(instants, ALERT, -start, BLOCK_MICROS, inclusive=False, next=(F.min, start))
-    stretches = followed.withColumn("span_end", F.least("span_end", "next")).drop("next")
-    return stretches.where("span_start < span_end")
+    instants = merge_ties(
+        followed,
+        [*ALERT, "_block"],
+        "_position",
+        span_end=F.max_by("span_end", "post_order"),
+        project=F.max_by("project", "post_order"),
+    )
+    stretches = instants.withColumn("span_end", F.least("span_end", "next")).fillna({"project": ""})
+    return stretches.select(*SPAN, "project").where("span_start < span_end")
 
 
 def _matches(label_sets: DataFrame, silences: DataFrame) -> DataFrame:
@@ -168,10 +174,12 @@ def _candidates(label_sets: DataFrame, silences: DataFrame) -> DataFrame:
     asking = label_sets.withColumn("key", F.explode(F.array_distinct(F.array(*keys))))
     demands = silences.withColumn("keys", F.explode_outer(F.transform("matchers", _filing)))
     demands = demands.withColumn("key", F.explode("keys"))
+    of_demand = Window.partitionBy(*silences.columns, "keys")
     weighed = (
         lookup_join(demands, asking.groupBy("key").count(), ["key"], "left")
-        .groupBy(*silences.columns, "keys")
-        .agg(F.zeroifnull(F.sum("count")).alias("met"))
+        .repartition(*silences.columns)
+        .withColumn("met", F.zeroifnull(F.sum("count").over(of_demand)))
+        .drop("key", "count")
     )
     most_telling = first_row(weighed, silences.columns, "met").where("met > 0")
     filed = most_telling.select(*silences.columns, F.explode("keys").alias("key"))

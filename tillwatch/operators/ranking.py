@@ -40,6 +40,21 @@ def top_rows(
     return rows.withColumn("position", position).where(F.col("position") <= limit)
 
 
+def merge_ties(rows: DataFrame, keys: Sequence[str], order: str, **aggregates: Column) -> DataFrame:
+    """Keep one of a key's rows that tie in ``order``, with ``aggregates`` over all of them.
+
+    Unlike a grouping, this shares its shuffle and its sort with windows of the same keys and order.
+    A key is sorted in one task, so include a block of time in ``keys``.
+    """
+    in_order, ties = Window.partitionBy(*keys).orderBy(order), Window.partitionBy(*keys, order)
+    return (
+        rows.withColumn("_is_first", F.row_number().over(in_order) == F.rank().over(in_order))
+        .withColumns({name: aggregate.over(ties) for name, aggregate in aggregates.items()})
+        .where("_is_first")
+        .drop("_is_first")
+    )
+
+
 def _extreme_row(
     rows: DataFrame, keys: Sequence[str], pick: Callable[..., Column], order: ColumnOrName
 ) -> DataFrame:

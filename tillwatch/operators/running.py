@@ -16,6 +16,7 @@ def running(
     block_size: int,
     *,
     inclusive: bool = True,
+    keep_place: bool = False,
     **totals: tuple[Aggregate, Column],
 ) -> DataFrame:
     """Add to each row totals over its key's rows at earlier positions.
@@ -26,7 +27,8 @@ def running(
 
     A key is cut into blocks of ``block_size`` positions, which are sorted separately. Each block
     is handed one extra row with the total of the blocks before it, so only one row per block ever
-    meets the rest of its key. ``rows`` is read twice.
+    meets the rest of its key. ``rows`` is read twice. ``keep_place`` leaves in the columns
+    ``_block`` and ``_position``; a window over the keys and these needs no further shuffle or sort.
     """
     values = {name: value for name, (_, value) in totals.items()}
     combined = {name: aggregate(name) for name, (aggregate, _) in totals.items()}
@@ -49,9 +51,9 @@ def running(
         .orderBy(F.asc_nulls_first("_position"))
         .rangeBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     )
-    return (
+    totalled = (
         placed.unionByName(carried_over, allowMissingColumns=True)
         .withColumns({name: total.over(so_far) for name, total in combined.items()})
         .where("_position IS NOT NULL")
-        .drop("_position", "_block")
     )
+    return totalled if keep_place else totalled.drop("_position", "_block")

@@ -60,7 +60,7 @@ def per_position(
 
 
 def chain_spans(
-    spans: DataFrame, keys: Sequence[str], block_size: int, **summaries: Aggregate
+    spans: DataFrame, keys: Sequence[str], block_size: int | None, **summaries: Aggregate
 ) -> DataFrame:
     """Join spans of which each supersedes the one before it, as a renewed lease does.
 
@@ -68,9 +68,13 @@ def chain_spans(
     where its last span does. An empty span thus ends a period early. Starts must differ within a
     key. Empty periods give no row. ``summaries`` keeps further columns, each through ``F.sum``,
     ``F.min``, ``F.max``, :func:`of_first` or :func:`of_last`.
+
+    Without a ``block_size`` the spans bring the ``block`` of their start, which spares a shuffle if
+    they are partitioned by it and the keys already.
     """
-    in_blocks = spans.withColumn("block", floor_div("span_start", block_size))
-    return _chain_blocks(in_blocks, keys, summaries)
+    if block_size is not None:
+        spans = spans.withColumn("block", floor_div("span_start", block_size))
+    return _chain_blocks(spans, keys, summaries)
 
 
 def union_spans(
